@@ -1,0 +1,73 @@
+"""The output contract of a long export: every company has exactly the attributes' ids."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from firmfold.catalog import Catalog, with_sr_no
+from firmfold.functions.text import or_empty, trimmed
+from firmfold.model import CELLS
+from firmfold.operators.reshape import export_companies
+from firmfold.runtime import require_columns
+
+IDS_SHOWN = 10
+
+
+def _id_counts(catalog: Catalog) -> list[Column]:
+    """Aggregates over a company's distinct sr_no values."""
+    return [F.count("sr_no").alias("id_count"), F.count_if(catalog.knows()).alias("known_count")]
+
+
+def _set_ok(catalog: Catalog) -> Column:
+    return (F.col("id_count") == len(catalog)) & (F.col("known_count") == len(catalog))
+
+
+def id_set_check(export: DataFrame, catalog: Catalog, shown: int = IDS_SHOWN) -> DataFrame:
+    """Per exported company: whether its ids are right, and the lowest ``shown`` absent and extra ones."""
+    ids = export_companies(export).where("sr_no IS NOT NULL").select("company_name", "sr_no").distinct()
+    known = F.collect_list(F.when(catalog.knows(), F.col("sr_no")))
+    counted = ids.groupBy("company_name").agg(*_id_counts(catalog), known.alias("known"))
+    extras = (
+        ids.where(~catalog.knows())
+        .withColumn("place", F.row_number().over(Window.partitionBy("company_name").orderBy("sr_no")))
+        .where(F.col("place") <= shown)
+        .groupBy("company_name")
+        .agg(F.sort_array(F.collect_list("sr_no")).alias("extra_ids"))
+    )
+    return counted.join(extras, "company_name", "left").select(
+        "company_name",
+        "id_count",
+        (F.col("id_count") == len(catalog)).alias("count_ok"),
+        _set_ok(catalog).alias("set_ok"),
+        F.slice(F.array_except(catalog.all_sr_nos(), "known"), 1, shown).alias("missing_ids"),
+        F.coalesce("extra_ids", F.array()).alias("extra_ids"),
+    )
+
+
+def company_verdicts(ids: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per company, whether it ``passed``, from one row per company and sr_no (null for ids that aren't numeric)."""
+    counted = ids.groupBy("company_name").agg(F.count("*").alias("size"), *_id_counts(catalog))
+    return counted.select("company_name", (_set_ok(catalog) & (F.col("size") == len(catalog))).alias("passed"))
+
+
+def export_gate(export: DataFrame, catalog: Catalog) -> DataFrame:
+    """Five checks of the export as a whole, each with its number of offenders, in one pass."""
+    require_columns(export.columns, ["company_name", *CELLS], "the export")
+    ids = with_sr_no(export).groupBy(or_empty(trimmed("company_name")).alias("company_name"), "sr_no").count()
+    per_name = ids.groupBy("company_name").agg(
+        F.sum(F.when(F.isnull("sr_no"), F.col("count"))).alias("not_numeric"), *_id_counts(catalog)
+    )
+    is_company = (F.col("company_name") != "") & (F.col("id_count") > 0)
+    offenders = {
+        "has_rows": F.count("*") == 0,
+        "has_companies": F.count_if(is_company) == 0,
+        "numeric_ids": F.coalesce(F.sum("not_numeric"), F.lit(0)),
+        "id_count": F.count_if(is_company & (F.col("id_count") != len(catalog))),
+        "id_set": F.count_if(is_company & ~_set_ok(catalog)),
+    }
+    totals = per_name.agg(*(count.cast("bigint").alias(name) for name, count in offenders.items()))
+    return totals.unpivot([], list(offenders), "check_name", "offenders").withColumn("passed", F.col("offenders") == 0)
+
+
+def gate_verdicts(export: DataFrame, catalog: Catalog) -> dict[str, bool]:
+    """Whether each check of the ``export_gate`` passed, for a job's report."""
+    return {row.check_name: row.passed for row in export_gate(export, catalog).collect()}
