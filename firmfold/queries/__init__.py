@@ -8,6 +8,7 @@ import re
 from importlib.resources import files
 
 _SQL = files(__name__) / "sql"
+_INNERMOST = re.compile(r"\{\{(\w+)(?: ((?:(?!\{\{).)*?))?\}\}", re.DOTALL)
 
 
 def stated_in_sql() -> list[str]:
@@ -15,11 +16,15 @@ def stated_in_sql() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _SQL.iterdir() if entry.name.endswith(".sql"))
 
 
-def expected_sql(name: str) -> str:
+def expected_sql(name: str, argument: str | None = None) -> str:
     """DuckDB SQL over the input tables that states what the named query returns.
 
-    It is written for plainness rather than speed. ``{{other}}`` stands for the file of that name.
+    It is written for plainness rather than speed. ``{{other}}`` stands for another query or a file
+    in ``sql/parts``; in ``{{other argument}}`` the argument takes the place of that file's ``<it>``.
     """
-    text = _SQL.joinpath(*f"{name}.sql".split("/")).read_text(encoding="utf-8")
-    statement = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    return re.sub(r"\{\{([\w/]+)\}\}", lambda included: expected_sql(included[1]), statement)
+    file = next(path for path in (_SQL / f"{name}.sql", _SQL / "parts" / f"{name}.sql") if path.is_file())
+    lines = file.read_text(encoding="utf-8").splitlines()
+    sql = "\n".join(line for line in lines if not line.startswith("--")).replace("<it>", argument or "")
+    while _INNERMOST.search(sql):
+        sql = _INNERMOST.sub(lambda included: f"({expected_sql(*included.groups())})", sql)
+    return sql
