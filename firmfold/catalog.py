@@ -175,16 +175,25 @@ class Catalog:
 
     def known_rows(self, rows: DataFrame, *traits: str) -> DataFrame:
         """The rows whose id is an attribute's, with ``sr_no`` and the named traits."""
-        return self.join(with_sr_no(rows), *traits)
+        # A key that is never null spares the join a null filter, which would parse every id a second time.
+        return self.join(with_sr_no(rows).fillna(-1, "sr_no"), *traits)
 
-    def knows(self, name: str = "sr_no") -> Column:
-        """Whether the named column holds an attribute's number; false for null."""
-        return F.expr(f"coalesce({name} IN ({', '.join(f'{n}L' for n in self.sr_nos)}), false)")
+    def knows_sql(self, number: str) -> str:
+        """SQL for whether a number is an attribute's; false for null."""
+        return f"coalesce({number} IN ({', '.join(f'{n}L' for n in self.sr_nos)}), false)"
+
+    def knows(self) -> Column:
+        """Whether the ``sr_no`` column holds an attribute's number; false for null."""
+        return F.expr(self.knows_sql("sr_no"))
 
     def all_sr_nos(self) -> Column:
         """The constant array of all attribute numbers."""
         return constant(self.sr_nos, "array<bigint>")
 
     def grid(self, owners: DataFrame) -> DataFrame:
-        """Each row of ``owners`` once per attribute."""
-        return owners.withColumn("sr_no", F.explode(self.all_sr_nos()))
+        """Each row of ``owners`` once per attribute.
+
+        Partitions that were sized for the owners would be far too few for this many rows.
+        """
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return owners.repartition(partitions, *owners.columns).withColumn("sr_no", F.explode(self.all_sr_nos()))

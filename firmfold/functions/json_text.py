@@ -1,28 +1,31 @@
 """JSON that others wrote: strict about syntax, lenient about the types inside."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = uuid.uuid4().hex
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 _ISO_OFFSET = r"(?<=\d:\d\d|\.\d{1,18})(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
-def one_json_value(text: Column) -> Column:
-    """The text as a variant; null unless the whole text is exactly one JSON value.
+def parse_document(text: Column) -> Column:
+    """A text parsed for ``json_get``.
 
-    Spark stops reading after the first value and ignores what follows. So the text is parsed as the
-    first element of a list, and the end mark must turn out to be the second and last.
+    Spark stops reading after the first JSON value and ignores what follows. So the text is parsed as
+    the start of a list, and it was exactly one value if the end mark turns out to come second.
     """
-    end = "\uffffend of document"
-    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f',"{end}"]]')))
-    lists = F.try_variant_get(wrapped, "$", "array<array<variant>>")
-    whole = F.filter(lists, lambda pair: (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == end))
-    return F.get(F.get(whole, 0), 0)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
 
+def json_get(document: str, path: str, data_type: str) -> Column:
+    """The part of a parsed document at a path such as '.rows', or at '' for all of it.
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+    Null if the text wasn't exactly one JSON value, or the part is absent or not of that type.
+    """
+    whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
+    return F.when(whole, F.try_variant_get(document, f"$[0]{path}", data_type))
 
 
 def has_type(value: Column, *types: str) -> Column:

@@ -42,8 +42,9 @@ def all_years(text: Column | str) -> Column:
 
 def bare_figure(text: Column | str) -> Column:
     """The number left once signs and unit letters are deleted, unscaled: '$2.45 B' is 2.45."""
-    rest = F.regexp_replace(text, r"(?U)[\s$,+%<>KMBTkmbt]+", "")
-    return F.regexp_substr(rest, F.lit(WHOLLY_NUMBER)).cast("double")
+    deleted = r"\s$,+%<>KMBTkmbt"
+    figure = F.regexp_substr(F.regexp_replace(text, f"(?U)[{deleted}]+", ""), F.lit(WHOLLY_NUMBER))
+    return F.when(F.rlike(text, F.lit(rf"(?U)\A[{deleted}0-9.-]++\z")), figure.cast("double"))
 
 
 def unit_factor(text: Column | str) -> Column:

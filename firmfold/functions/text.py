@@ -55,14 +55,22 @@ def is_blank(text: Column | str) -> Column:
     return or_empty(trimmed(text)) == ""
 
 
+def _is_one_of(text: Column | str, recase: str, words: tuple[str, ...]) -> Column:
+    """Whether a text is null or, recased, one of the words. A named column is recased only if short enough."""
+    if not isinstance(text, str):
+        return F.call_function(recase, or_empty(text)).isin(*words)
+    name, most_bytes = sql_name(text), 3 * max(map(len, words))
+    return F.expr(f"coalesce(octet_length({name}) <= {most_bytes} AND {recase}({name}) IN {words}, true)")
+
+
 def is_missing(trimmed_text: Column | str) -> Column:
     """A trimmed value that says nothing: null, or one of ``MISSING_WORDS`` in any case."""
-    return F.lower(or_empty(trimmed_text)).isin(*MISSING_WORDS)
+    return _is_one_of(trimmed_text, "lower", MISSING_WORDS)
 
 
 def is_populated(trimmed_text: Column | str) -> Column:
     """A trimmed sheet cell that holds something, even if that is only 'Not Found'."""
-    return ~F.upper(or_empty(trimmed_text)).isin(*EMPTY_CELL_WORDS)
+    return ~_is_one_of(trimmed_text, "upper", EMPTY_CELL_WORDS)
 
 
 def id_number(text: Column | str) -> Column:

@@ -20,7 +20,7 @@ from firmfold.functions.text import trimmed
 from firmfold.model import PROVIDERS
 from firmfold.operators.golden import PAIR, winner, with_merit
 from firmfold.operators.grouping import latest, lookup
-from firmfold.runtime import checkpoint, concurrently
+from firmfold.runtime import checkpoint, concurrently, staged
 from firmfold.sinks.folder import OutputFolder, Outputs
 from firmfold.sources.replies import parse_reviews, picked_rows
 
@@ -112,8 +112,8 @@ def learn_choice(
     parsed = picked_rows(parse_reviews(reviews.dropDuplicates(["review_id"]), catalog))
     values, picks = concurrently(
         spark,
-        lambda: checkpoint(describe_values(candidates, catalog, providers)),
-        lambda: checkpoint(parsed.select(*PAIR, trimmed("value").alias("text"), "review_id", "row_pos", "received_at")),
+        lambda: staged(describe_values(candidates, catalog, providers)),
+        lambda: staged(parsed.select(*PAIR, trimmed("value").alias("text"), "review_id", "row_pos", "received_at")),
     )
     seen = reviews.where(earlier).select("company_name").distinct()
     held_out = lookup(picks.where(~earlier), seen, ["company_name"], "left_anti")

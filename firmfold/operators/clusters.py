@@ -1,8 +1,10 @@
 """Companies that a chain of shared contact details ties together."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from firmfold.runtime import checkpoint
 
 CONTACT_COLUMNS = ("website_url", "linkedin_url", "primary_contact_email")
 
+CHUNK_SIZE = 1_000_000
+
 
 def _renamed(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
@@ -20,28 +24,59 @@ def _renamed(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _as_stars(edges: DataFrame, step: int, chunk_size: int) -> DataFrame:
+    """Equivalent edges in which each task has tied every ``node`` that it holds to a ``hub``.
+
+    The hub is the node with the lowest ``lot`` among those that the task's own edges connect it to.
+    A task holds about ``chunk_size`` edges at a time.
+    """
+
+    def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        (lots, nodes), ends = np.unique([np.r_[lot_a, lot_b], np.r_[a, b]], axis=1, return_inverse=True)
+        ends, hub = ends.reshape(2, -1), np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(hub, ends.max(axis=0), ends.min(axis=0))
+            while (hub != hub[hub]).any():
+                hub = hub[hub]
+            ends = hub[ends]
+        return pa.record_batch({"node": nodes, "hub": nodes[hub], "lot": lots[hub]})
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            for start in range(0, len(batch), chunk_size):
+                chunk.append(batch.slice(start, chunk_size))
+                if sum(map(len, chunk)) >= chunk_size:
+                    yield stars(chunk)
+                    chunk = []
+        if chunk:
+            yield stars(chunk)
+
+    drawn = edges.select("a", "b", *(F.xxhash64(end, F.lit(step)) for end in "ab"))
+    return drawn.mapInArrow(in_task, "node bigint, hub bigint, lot bigint")
+
+
+def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """A ``label`` for each ``node`` of the edges (``a``, ``b``), equal exactly for connected nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node takes the name
-    of the neighbour, or itself, with the lowest hash, and edges within one name vanish. Each step
-    removes a fixed share of the nodes in expectation, so even a long chain needs only
-    logarithmically many, and a hub is handled by a partial aggregate like any other node.
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020), with each task first
+    merging what its own edges connect. Every node takes the name of its hub with the lowest lot, and
+    edges within one name vanish. Each step removes a fixed share of the nodes in expectation, so
+    even a long chain needs only logarithmically many.
     """
     levels = []
     for step in count():
-        edges = checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
+        stars = checkpoint(_as_stars(edges.where("a != b"), step, chunk_size))
+        if stars.isEmpty():
             break
-        lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("name")) for end in "ab"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-        labels = checkpoint(offers.groupBy("node").agg(F.min_by("offer.name", "offer.lot").alias("label")))
+        labels = stars.groupBy("node").agg(F.min(F.struct("lot", "hub"))["hub"].alias("label"))
         levels.append(labels)
-        edges = _renamed(_renamed(edges, "a", labels), "b", labels)
+        edges = _renamed(_renamed(stars.selectExpr("node AS a", "hub AS b"), "a", labels), "b", labels)
 
     final = levels.pop() if levels else edges.selectExpr("a AS node", "b AS label")
     for labels in reversed(levels):
-        final = _renamed(labels, "label", final)
+        final = checkpoint(_renamed(labels, "label", final))
     return final
 
 

@@ -34,7 +34,7 @@ def with_merit(candidates: DataFrame, catalog: Catalog) -> DataFrame:
 
 def winner(columns: Sequence[str], arrival: Sequence[str] = ("row_id",)) -> Column:
     """Aggregate to the named columns of the row with most merit; ties go to the first to arrive."""
-    return F.min_by(F.struct(*columns), F.struct(-F.col("merit"), *arrival)).alias("winner")
+    return F.min(F.struct((-F.col("merit")).alias("demerit"), *dict.fromkeys([*arrival, *columns]))).alias("winner")
 
 
 def companies_of(candidates: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
+def gather(frame: DataFrame, keys: Sequence[str], entry: Column, name: str) -> DataFrame:
+    """Per key, the sorted array of its rows' ``entry``. Only for groups that make up one document.
+
+    The entry is computed beforehand, in generated code; inside ``collect_list`` it would be interpreted.
+    """
+    entries = computed_once(frame, _entry=entry)
+    return entries.groupBy(*keys).agg(F.sort_array(F.collect_list("_entry")).alias(name))
+
+
 def latest(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Per key, the row that is last in ``order``. Each task reduces its own rows before the shuffle."""
     rest = ", ".join(sql_name(name) for name in frame.columns if name not in keys)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.functions.providers import payload_path, provider_rank, requested_providers
@@ -39,20 +39,16 @@ def merge_payloads(payloads: DataFrame, providers: Sequence[str] = PROVIDERS) ->
     )
 
 
-def payload_state() -> Column:
-    """A parsed payload as 'unreadable', 'failed', 'empty' or 'ok'."""
-    return (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.isnotnull("error"), "failed")
-        .when(F.size("rows") == 0, "empty")
-        .otherwise("ok")
-    )
-
-
 def provider_coverage(company_list: DataFrame, payloads: DataFrame, providers: str | Sequence[str]) -> DataFrame:
     """The ``status`` of the file that each requested provider should have left for each listed company."""
     due = calls_due(company_list, providers).withColumn("path", payload_path())
-    found = payloads.select("path", "readable", F.col("company_name").alias("owner"), payload_state().alias("state"))
-    foreign = F.col("readable") & (F.col("owner") != trimmed("company_name"))
-    status = F.when(foreign, "other_company").otherwise(F.coalesce("state", F.lit("absent")))
+    found = payloads.selectExpr("path", "readable", "company_name AS owner", "error", "size(rows) AS size")
+    status = (
+        F.when(F.isnull("readable"), "absent")
+        .when(~F.col("readable"), "unreadable")
+        .when(F.col("owner") != trimmed("company_name"), "other_company")
+        .when(F.isnotnull("error"), "failed")
+        .when(F.col("size") == 0, "empty")
+        .otherwise("ok")
+    )
     return lookup(due, found, ["path"]).select("company_name", "provider", "path", status.alias("status"))

@@ -1,4 +1,4 @@
-"""Profiles of the flat sheet by column and by record. Each reads the sheet once."""
+"""Profiles of the flat sheet by column and by record."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from firmfold.functions.literals import constant, sql_array
 from firmfold.functions.numbers import WHOLLY_NUMBER, bare_figure, first_number, unit_factor
 from firmfold.functions.text import is_missing, is_populated, trimmed_cells
 from firmfold.operators.reshape import attribute_columns, populated_cells, sheet_cells
+from firmfold.runtime import checkpoint
 
 # The values of nature_of_company that mark a company as private.
 PRIVATE_NATURES = ("Private", "Privately Held", "Subsidiary", "Partnership")
@@ -63,17 +64,31 @@ def record_coverage(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def column_extremes(sheet: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column, the records with the highest and the lowest bare figure; without figures, its first record."""
-    columns = attribute_columns(sheet) if columns is None else columns
-    cells = populated_cells(sheet, columns, "name").withColumn("figure", bare_figure("cell"))
-    shown = F.struct("row_no", "name", "cell", "figure")
+def extreme_rows(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and ``direction``, the ``row_no`` with the extreme bare ``figure``; without any, its first record."""
+    figures = (
+        populated_cells(sheet, columns)
+        .groupBy("position", "column_name", bare_figure("cell").alias("figure"))
+        .agg(F.min("row_no").alias("row_no"))
+    )
+
+    def first_by(rank: Column) -> Column:
+        return F.min(F.struct(F.isnull("figure").alias("none"), rank.alias("rank"), "row_no", "figure"))
+
+    column = ["position", "column_name"]
+    ends = figures.groupBy(*column).agg(first_by(-F.col("figure")).alias("max"), first_by(F.col("figure")).alias("min"))
+    return ends.unpivot(column, ["max", "min"], "direction", "end").select(*column, "direction", "end.row_no", "end.figure")
 
-    def first_by(figure: Column) -> Column:
-        return F.min_by(shown, F.struct(figure.isNull(), figure, "row_no"))
 
-    ends = cells.groupBy("column_name").agg(first_by(-F.col("figure")).alias("max"), first_by(F.col("figure")).alias("min"))
-    return ends.unpivot("column_name", ["max", "min"], "direction", "end").select("column_name", "direction", "end.*")
+def column_extremes(sheet: DataFrame) -> DataFrame:
+    """The ``extreme_rows`` of all attribute columns, with their record's name and cell.
+
+    Texts are fetched in a second pass, for the two rows per column, so that the first needs no sort.
+    """
+    columns = attribute_columns(sheet)
+    return sheet.join(F.broadcast(checkpoint(extreme_rows(sheet, columns))), "row_no").selectExpr(
+        "column_name", "direction", "row_no", "name", f"{sql_array(columns)}[position] AS cell", "figure"
+    )
 
 
 def type_conformance(sheet: DataFrame, catalog: Catalog) -> DataFrame:

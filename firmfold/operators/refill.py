@@ -1,8 +1,7 @@
 """Asking again for attributes that failed, and laying the answers over the earlier rows.
 
-A *slot* is one attribute of one delivery. What happens to a slot depends only on the same attribute
+A *SLOT* is one attribute of one delivery. What happens to a slot depends only on the same attribute
 in the company's other deliveries, so retries work on the few open slots and not on all rows.
-The last of a delivery's ``keys`` is always ``provider``; the others name the company.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +27,14 @@ from firmfold.operators.validation import (
 from firmfold.runtime import checkpoint
 
 ANSWER_KEYS = ("company_name", "asked", "sr_no")
+SLOT = (*DELIVERY, "sr_no")
+
+_COMPANY_IN_RUN = ["run_id", "company_name"]
+
+
+def retry_stage(number: int) -> str:
+    """The stage under which the answers to a retry are recorded."""
+    return f"round{number}"
 
 
 def cleaned_answer() -> Column:
@@ -49,40 +56,32 @@ def refill_values(answers: DataFrame, stage: str) -> DataFrame:
     return latest_answers(answers, stage).select(*ANSWER_KEYS, cleaned_answer().alias("new_value"))
 
 
-def _shared_failures(failures: DataFrame, deliveries: DataFrame, catalog: Catalog, keys: Sequence[str]) -> DataFrame:
+def _shared_failures(failures: DataFrame, deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     """Each of ``deliveries`` once per attribute that fails in any delivery of its company."""
-    company = list(keys[:-1])
-    failing = failures.where(catalog.knows()).groupBy(*company).agg(F.collect_set("sr_no").alias("sr_nos"))
-    return deliveries.join(failing, company).select(*keys, F.explode("sr_nos").alias("sr_no"))
+    failing = failures.where(catalog.knows()).groupBy(*_COMPANY_IN_RUN).agg(F.collect_set("sr_no").alias("sr_nos"))
+    return deliveries.join(failing, _COMPANY_IN_RUN).select(*DELIVERY, F.explode("sr_nos").alias("sr_no"))
 
 
 def worklist(rows: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """What to ask again: an attribute that fails for any provider goes to all of the company's providers."""
-    slot = [*DELIVERY, "sr_no"]
     texts = F.sort_array(F.collect_list(F.struct(issue_order().alias("place"), "issue")))["issue"]
-    failures = checkpoint(row_issues(rows, catalog).groupBy(*slot).agg(F.array_join(texts, "; ").alias("own_issues")))
+    failures = checkpoint(row_issues(rows, catalog).groupBy(*SLOT).agg(F.array_join(texts, "; ").alias("own_issues")))
     deliveries = rows.select(*DELIVERY).distinct().where(provider_key().isin(*providers))
-    requests = _shared_failures(failures, deliveries, catalog, DELIVERY).join(failures, slot, "left")
+    requests = _shared_failures(failures, deliveries, catalog).join(failures, list(SLOT), "left")
     return catalog.join(requests, "spec_parameter", "data_type").selectExpr(
-        *slot, "spec_parameter AS parameter", "data_type", "coalesce(own_issues, 'N/A') AS own_issues"
+        *SLOT, "spec_parameter AS parameter", "data_type", "coalesce(own_issues, 'N/A') AS own_issues"
     )
 
 
-def open_slots(
-    rows: DataFrame,
-    outline: DataFrame,
-    catalog: Catalog,
-    providers: Sequence[str] = PROVIDERS,
-    keys: Sequence[str] = DELIVERY,
-) -> DataFrame:
+def open_slots(rows: DataFrame, outline: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """The slots that have issues or will be asked for again, before any retry.
 
     ``asked`` is the provider to ask, or null for a delivery that retries never change.
     """
-    failures = checkpoint(attribute_issues(rows, outline, catalog, keys))
+    failures = checkpoint(attribute_issues(rows, outline, catalog))
     asked = F.when(provider_key().isin(*providers), provider_key())
-    requested = _shared_failures(failures, outline.where(asked.isNotNull()), catalog, keys)
-    slots = failures.join(requested, [*keys, "sr_no"], "full").fillna(0, ["issues", "issues_if_kept"])
+    requested = _shared_failures(failures, outline.where(asked.isNotNull()), catalog)
+    slots = failures.join(requested, list(SLOT), "full").fillna(0, ["issues", "issues_if_kept"])
     return slots.withColumns(
         {
             "asked": asked,
@@ -94,10 +93,10 @@ def open_slots(
     )
 
 
-def _retry(slots: DataFrame, answers: DataFrame, catalog: Catalog, keys: Sequence[str], number: int) -> DataFrame:
+def _retry(slots: DataFrame, answers: DataFrame, catalog: Catalog, number: int) -> DataFrame:
     """The slots after one retry. ``failed_in`` and ``refilled_in`` hold the last retry that saw either."""
-    failing = F.max("issues").over(Window.partitionBy(*keys[:-1], "sr_no")) > 0
-    offered = lookup(slots.withColumn("failing", failing), refill_values(answers, f"round{number}"), ANSWER_KEYS)
+    failing = F.max("issues").over(Window.partitionBy(*_COMPANY_IN_RUN, "sr_no")) > 0
+    offered = lookup(slots.withColumn("failing", failing), refill_values(answers, retry_stage(number)), ANSWER_KEYS)
     taken = F.col("failing") & F.isnotnull("new_value")
     refilled = catalog.join(offered, "required", "spec_parameter", how="left").withColumns(
         {
@@ -124,27 +123,25 @@ class Retry(NamedTuple):
     issues_left: int
 
 
-def retries(
-    slots: DataFrame, answers: DataFrame, catalog: Catalog, limit: int, keys: Sequence[str] = DELIVERY
-) -> Iterator[Retry]:
-    """Apply the answers of stage 'round1', then 'round2' and so on until no issue remains or ``limit`` is hit."""
+def retries(slots: DataFrame, answers: DataFrame, catalog: Catalog, limit: int) -> Iterator[Retry]:
+    """Apply the answers of one ``retry_stage`` after another until no issue remains or ``limit`` is hit."""
     for number in range(1, max(limit, 1) + 1):
-        slots = checkpoint(_retry(slots, answers, catalog, keys, number))
+        slots = checkpoint(_retry(slots, answers, catalog, number))
         before, left = slots.selectExpr("coalesce(sum(issues_before), 0)", "coalesce(sum(issues), 0)").first()
         yield Retry(number, slots, before, left)
         if not left:
             return
 
 
-def retry_outcome(slots: DataFrame, deliveries: DataFrame, keys: Sequence[str] = DELIVERY) -> DataFrame:
+def retry_outcome(slots: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery: its issues before and after, the retries its company needed, and its refills."""
-    counted = slots.unionByName(deliveries.select(*keys), allowMissingColumns=True).groupBy(*keys).agg(
+    counted = slots.unionByName(deliveries.select(*DELIVERY), allowMissingColumns=True).groupBy(*DELIVERY).agg(
         F.sum("issues_before").alias("issues_before"),
         F.sum("issues").alias("issues_after"),
         F.max("failed_in").alias("rounds"),
         F.count_if(F.col("refilled_in") > 0).alias("refilled"),
     )
-    rounds = F.max("rounds").over(Window.partitionBy(*keys[:-1]))
+    rounds = F.max("rounds").over(Window.partitionBy(*_COMPANY_IN_RUN))
     return counted.withColumn("rounds", rounds).fillna(0, ["issues_before", "issues_after", "rounds"])
 
 
@@ -161,11 +158,11 @@ def answer_rows(answered: DataFrame, catalog: Catalog, keys: Sequence[str] = DEL
     )
 
 
-def overlay(rows: DataFrame, patch: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:
+def overlay(rows: DataFrame, patch: DataFrame, catalog: Catalog) -> DataFrame:
     """At most one row per slot: that of ``patch``, else the last of ``rows``. Unknown ids are dropped."""
-    kept = catalog.known_rows(rows).select(*keys, "sr_no", *CONTENT, "row_id", F.lit(False).alias("refilled"))
+    kept = catalog.known_rows(rows).select(*SLOT, *CONTENT, "row_id", F.lit(False).alias("refilled"))
     last = F.max_by(F.struct(*CONTENT, "row_id", "refilled"), F.struct("refilled", "row_id"))
-    return kept.unionByName(patch).groupBy(*keys, "sr_no").agg(last.alias("row")).select(*keys, "sr_no", "row.*")
+    return kept.unionByName(patch).groupBy(*SLOT).agg(last.alias("row")).select(*SLOT, "row.*")
 
 
 def provider_error() -> Column:

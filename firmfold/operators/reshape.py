@@ -13,7 +13,7 @@ from firmfold.catalog import LABELS, Catalog, own_labels, with_sr_no
 from firmfold.functions.literals import constant, sql_array, sql_name
 from firmfold.functions.text import is_missing, is_populated, or_empty, trim_sql, trimmed
 from firmfold.model import CONTENT, OPTIONAL_COLUMNS, SHEET_KEYS
-from firmfold.operators.grouping import number_rows
+from firmfold.operators.grouping import gather, number_rows
 from firmfold.operators.validation import cell_fault, required_gap
 
 # What the flat sheet shows where a contact address is no address.
@@ -21,14 +21,14 @@ PLACEHOLDER_EMAIL = "info@example.com"
 SHEET_SOURCE = "sample_csv"
 
 
-def nest_rows(rows: DataFrame, keys: Sequence[str], catalog: Catalog, extras: Sequence[str] = ()) -> DataFrame:
-    """Per key, ``rows``: its rows by sr_no, each with its ``fault``, ``gap`` and the ``extras``.
+def nested_row(*extras: str) -> Column:
+    """A row that is joined to its attribute's ``required`` as one value, with its ``fault`` and ``gap``."""
+    return F.struct("sr_no", *CONTENT, cell_fault().alias("fault"), required_gap().alias("gap"), *extras)
+
 
-    The input has at most one row per key and attribute, which bounds the array.
-    """
-    row = F.struct("sr_no", *CONTENT, cell_fault().alias("fault"), required_gap().alias("gap"), *extras)
-    packed = catalog.join(rows, "required").select(*keys, row.alias("row"))
-    return packed.groupBy(*keys).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+def nest_rows(rows: DataFrame, keys: Sequence[str], catalog: Catalog, extras: Sequence[str] = ()) -> DataFrame:
+    """Per key, ``rows``: its ``nested_row`` values by sr_no. At most one row per key and attribute may come in."""
+    return gather(catalog.join(rows, "required"), keys, nested_row(*extras), "rows")
 
 
 def named(values: Column, catalog: Catalog) -> Column:

@@ -23,14 +23,21 @@ def _not_decimal(text: str) -> str:
     return f"NOT replace({text}, ',') RLIKE {sql_text(WHOLLY_NUMBER)}"
 
 
+def _pattern_test(patterns: list[tuple[int, str]]) -> str:
+    """SQL that finds the row's ``pattern_no`` by bisection and tests ``tested``; null if there is none."""
+    if len(patterns) < 2:
+        return "".join(f"IF(pattern_no = {n}, tested RLIKE {sql_text(p)}, NULL)" for n, p in patterns) or "true"
+    lower, upper = patterns[: len(patterns) // 2], patterns[len(patterns) // 2 :]
+    return f"IF(pattern_no < {upper[0][0]}, {_pattern_test(lower)}, {_pattern_test(upper)})"
+
+
 def _field_tests(catalog: Catalog) -> dict[str, str]:
     """SQL for each field issue's message, and for whether ``text`` has it.
 
-    Each pattern is a constant in a branch of its own: a pattern read from a column would be compiled
-    anew for every row.
+    Each pattern is a constant, as one read from a column would be compiled anew for every row. They
+    sit in a lambda to stay out of the generated method, which would get too long for the JIT.
     """
-    branches = "".join(f" WHEN {number} THEN text RLIKE {sql_text(p)}" for number, p in catalog.patterns.items())
-    matches = f"CASE pattern_no{branches} ELSE true END" if branches else "true"
+    matches = f"forall(array(text), tested -> {_pattern_test(sorted(catalog.patterns.items()))})"
     return {
         "concat('length<', minimum_element)": "minimum_element > length(text)",
         "concat('length>', maximum_element)": "maximum_element < length(text)",

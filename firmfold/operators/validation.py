@@ -8,7 +8,6 @@ The issues are offered at three levels of detail, because coarser ones need far
 ``row_issues``, ``attribute_issues`` and ``delivery_issues``.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -78,23 +77,28 @@ def _attribute_bits(catalog: Catalog, counts: str = "true") -> dict[str, Column]
     }
 
 
-def _absent_from(words: Column, catalog: Catalog) -> Column:
-    """The numbers of the attributes whose bit is not set in an array of words."""
-    return F.filter(catalog.all_sr_nos(), lambda _, at: F.getbit(words[F.shiftright(at, 6)], at % 64) == 0)
+def _absent_from(words: str, catalog: Catalog) -> Column:
+    """The numbers of the attributes whose bit is not set in the named array of words. Full words are skipped."""
+    parts = []
+    for word, start in enumerate(range(0, len(catalog), 64)):
+        sr_nos = catalog.sr_nos[start : start + 64]
+        unset = f"filter(array({', '.join(f'{n}L' for n in sr_nos)}), (n, at) -> getbit({words}[{word}], at) = 0)"
+        parts.append(f"IF(bit_count({words}[{word}]) = {len(sr_nos)}, array(), {unset})")
+    return F.expr(f"concat({', '.join(parts)})")
 
 
-def row_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:
-    """One row per issue: the keys, ``block``, ``sr_no``, ``row_pos`` and ``issue``.
+def row_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per issue: its delivery, ``block``, ``sr_no``, ``row_pos`` and ``issue``.
 
     A row's verdict depends on two things about the rows before it: how many there are and which
     attributes they settled. Both are running totals, taken within a block of row ids and carried
     over from a summary of the earlier blocks, so that no task sorts a whole oversized delivery.
     """
     bits = _attribute_bits(catalog, "fault IS NULL")
-    segment = [*keys, "block"]
+    segment = [*DELIVERY, "block"]
     checked = check_rows(rows, catalog).withColumns({"block": id_block("row_id"), **bits})
 
-    delivery = Window.partitionBy(*keys)
+    delivery = Window.partitionBy(*DELIVERY)
     earlier_blocks = delivery.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         checked.groupBy(*segment)
@@ -118,7 +122,7 @@ def row_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY
                 "settled_here": F.array(*(F.bit_or(bit).over(earlier_rows) for bit in bits.values())),
             }
         )
-        .join(carried, segment)
+        .join(carried.hint("merge"), segment)
     )
 
     row_pos = (F.col("rows_before") + F.col("place")).cast("int")
@@ -137,16 +141,17 @@ def row_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY
         .when(F.col("gap"), F.array(issue(own, nowhere, F.lit(REQUIRED_MISSING))))
         .otherwise(F.array())
     )
-    absent = F.transform(_absent_from(F.col("settled_ever"), catalog), lambda n: issue(n, nowhere, F.lit(MISSING_ROW)))
+    absent = F.transform(_absent_from("settled_ever", catalog), lambda n: issue(n, nowhere, F.lit(MISSING_ROW)))
     of_delivery = F.when(row_pos == 1, absent).otherwise(F.array())
-    return placed.select(*segment, F.inline(F.concat(of_row, of_delivery)))
+    notable = placed.where(F.isnotnull("fault") | F.col("gap") | (row_pos == 1) | settled)
+    return notable.select(*segment, F.inline(F.concat(of_row, of_delivery)))
 
 
-def sequenced_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:
+def sequenced_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """``row_issues`` with ``seq``, which counts a delivery's issues per sr_no in ``issue_order``."""
-    issues = checkpoint(row_issues(rows, catalog, keys).drop("block"))
-    numbered = number_within(issues, [*keys, "sr_no"], issue_order(), "seq")
-    return numbered.select(*keys, "sr_no", F.col("seq").cast("int"), "row_pos", "issue")
+    issues = checkpoint(row_issues(rows, catalog).drop("block"))
+    numbered = number_within(issues, [*DELIVERY, "sr_no"], issue_order(), "seq")
+    return numbered.select(*DELIVERY, "sr_no", F.col("seq").cast("int"), "row_pos", "issue")
 
 
 def issue_digest(rows: DataFrame, catalog: Catalog, shown: int = DIGEST_MESSAGES) -> DataFrame:
@@ -166,24 +171,15 @@ def issue_digest(rows: DataFrame, catalog: Catalog, shown: int = DIGEST_MESSAGES
     )
 
 
-def delivery_outline(
-    rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY, expected: DataFrame | None = None
-) -> DataFrame:
-    """Per delivery, ``absent``: the attributes that none of its rows names. Reads only keys and ids.
-
-    ``expected`` lists deliveries that count even if they have no rows.
-    """
+def delivery_outline(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per delivery, ``absent``: the attributes that none of its rows names. No cell but the id is read."""
     bits = _attribute_bits(catalog)
-    named = catalog.join(with_sr_no(rows), "position", how="left").select(*keys, "position")
-    if expected is not None:
-        named = named.unionByName(expected.select(*keys), allowMissingColumns=True)
-    seen = named.groupBy(*keys).agg(F.array(*map(F.bit_or, bits.values())).alias("seen"))
-    return seen.select(*keys, _absent_from(F.col("seen"), catalog).alias("absent"))
+    named = catalog.join(with_sr_no(rows), "position", how="left")
+    seen = named.groupBy(*DELIVERY).agg(F.array(*map(F.bit_or, bits.values())).alias("seen"))
+    return seen.select(*DELIVERY, _absent_from("seen", catalog).alias("absent"))
 
 
-def attribute_issues(
-    rows: DataFrame, outline: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY
-) -> DataFrame:
+def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per delivery and sr_no with issues, given the rows' ``delivery_outline``.
 
     ``issues`` is their number. ``issues_if_kept`` is what would remain of them if the attribute
@@ -192,7 +188,7 @@ def attribute_issues(
     sound_id = F.when(F.isnull("fault"), F.col("row_id"))
     named = (
         check_rows(rows, catalog)
-        .groupBy(*keys, "sr_no")
+        .groupBy(*DELIVERY, "sr_no")
         .agg(
             F.count("*").alias("size"),
             F.min_by("gap", sound_id).alias("accepted_gap"),
@@ -207,12 +203,12 @@ def attribute_issues(
         .otherwise(size - 1 + F.col("accepted_gap").cast("int"))
     )
     if_kept = F.when(known, F.col("of_last_row")).otherwise(0)
-    present = named.select(*keys, "sr_no", issues.alias("issues"), if_kept.alias("issues_if_kept"))
-    absent = outline.selectExpr(*keys, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
+    present = named.select(*DELIVERY, "sr_no", issues.alias("issues"), if_kept.alias("issues_if_kept"))
+    absent = outline.selectExpr(*DELIVERY, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
     return present.where("issues > 0").unionByName(absent)
 
 
-def delivery_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:
+def delivery_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Per delivery, its ``row_count`` and ``issue_count``.
 
     Each accepted row saves two issues: its own as a surplus row, and its attribute's as a missing
@@ -223,12 +219,12 @@ def delivery_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DEL
     gap = F.min_by(F.col("gap").cast("int"), F.when(F.isnull("fault"), F.col("row_id")))
     return (
         check_rows(rows, catalog)
-        .groupBy(*keys, F.when(F.col("required"), F.col("sr_no")))
+        .groupBy(*DELIVERY, F.when(F.col("required"), F.col("sr_no")))
         .agg(
             F.count("*").alias("size"),
             (F.count("sr_no") - 2 * reduce(add, accepted) + F.coalesce(gap, F.lit(0))).alias("balance"),
         )
-        .groupBy(*keys)
+        .groupBy(*DELIVERY)
         .agg(F.sum("size").alias("row_count"), (F.sum("balance") + len(catalog)).alias("issue_count"))
     )
 

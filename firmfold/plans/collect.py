@@ -1,63 +1,23 @@
 """The collect job: from raw provider replies to checked and refilled payloads."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.functions.json_text import iso_time
-from firmfold.functions.providers import api_source, payload_path, requested_providers
+from firmfold.functions.providers import payload_path, requested_providers
 from firmfold.functions.text import file_name
-from firmfold.model import CONTENT, PROVIDERS
-from firmfold.operators.grouping import computed_once, latest
-from firmfold.operators.payloads import calls_due, merge_payloads
-from firmfold.operators.refill import ANSWER_KEYS, answer_rows, overlay, placeholder_rows, provider_error, refill_values
-from firmfold.operators.reshape import nest_rows
-from firmfold.operators.validation import attribute_issues, delivery_outline, nested_issue_messages
-from firmfold.runtime import cached, checkpoint, concurrently
+from firmfold.model import PROVIDERS
+from firmfold.operators.collection import CALL, REFILLED, collect_calls
+from firmfold.operators.payloads import merge_payloads
+from firmfold.operators.refill import provider_error
+from firmfold.runtime import cached, concurrently
 from firmfold.sinks.documents import file_rows, validation_block
 from firmfold.sinks.exports import write_json
 from firmfold.sinks.folder import Change, OutputFolder
 from firmfold.sources.payloads import FILE_ROWS, parse_payloads
-from firmfold.sources.replies import markdown_rows
-
-CALL = ("company_name", "provider")
-NO_RESPONSE = "no response"
-
-
-class Collected(NamedTuple):
-    """One row per call, with its ``generated_at`` and ``error``; and at most one row per call and attribute."""
-
-    calls: DataFrame
-    rows: DataFrame
-
-
-def collect_rows(
-    company_list: DataFrame, responses: DataFrame, answers: DataFrame, catalog: Catalog, providers: Sequence[str]
-) -> Collected:
-    """Parse the last reply of each call that is due and refill what fails with the 'collect' answers.
-
-    A row's ``origin`` is 'parsed', 'refill', or 'failed' for the placeholders of a failed call.
-    """
-    newest = calls_due(company_list, providers).join(latest(responses, CALL, "response_id"), list(CALL), "left")
-    error = F.when(F.isnull("response_id"), NO_RESPONSE).otherwise(F.col("error"))
-    replies = checkpoint(newest.select(*CALL, F.col("received_at").alias("generated_at"), error.alias("error"), "body"))
-    answered = replies.where("error IS NULL").select(*CALL, "body")
-
-    source = api_source(F.col("provider"))
-    known = catalog.known_rows(markdown_rows(answered)).withColumn("source", source)
-    parsed = checkpoint(known.select(*CALL, "sr_no", *CONTENT, F.col("row_pos").cast("bigint").alias("row_id")))
-    failures = attribute_issues(parsed, delivery_outline(parsed, catalog, CALL, answered), catalog, CALL)
-    refills = failures.withColumn("asked", F.col("provider")).join(refill_values(answers, "collect"), list(ANSWER_KEYS))
-    patch = answer_rows(refills.withColumnRenamed("new_value", "value"), catalog, CALL)
-
-    origin = F.when(F.col("refilled"), "refill").otherwise("parsed")
-    given = overlay(parsed, patch, catalog, CALL).select(*CALL, "sr_no", *CONTENT, origin.alias("origin"))
-    stand_ins = placeholder_rows(replies.where("error IS NOT NULL").select(*CALL), catalog)
-    rows = given.unionByName(stand_ins.withColumns({"source": source, "origin": F.lit("failed")}))
-    return Collected(replies.drop("body"), rows)
 
 
 def _documents(payloads: DataFrame, *head: str) -> DataFrame:
@@ -75,26 +35,23 @@ def _write_merged(change: Change, merged: DataFrame) -> None:
     write_json(documents, change.new_path("merged_json"))
 
 
-def write_payloads(change: Change, collected: Collected, catalog: Catalog, providers: Sequence[str]) -> None:
-    """Check the rows again and write 'provider_json' and 'merged_json', one document per line.
+def write_payloads(change: Change, calls: DataFrame, providers: Sequence[str]) -> None:
+    """Write collected calls as 'provider_json' and, merged per company, as 'merged_json': one document per line.
 
     The placeholders of a failed call count as one issue, its error, unless some were refilled since.
     """
-    nested = collected.calls.join(nest_rows(collected.rows, CALL, catalog, ["origin"]), list(CALL), "left")
-    filled = nested.withColumn("rows", F.coalesce("rows", F.array()))
-    untouched = F.isnotnull("error") & ~F.array_contains("rows.origin", "refill")
-    issues = F.when(untouched, F.array(provider_error())).otherwise(nested_issue_messages(F.col("rows"), catalog))
-    described = computed_once(filled, issues=issues).withColumns({"rows": file_rows("rows"), "path": payload_path()})
-    payloads = checkpoint(described)
-    *_, totals = concurrently(
+    untouched = F.isnotnull("error") & ~F.array_contains("rows.origin", REFILLED)
+    issues = F.when(untouched, F.array(provider_error())).otherwise(F.col("issues"))
+    payloads = calls.withColumns({"issues": issues, "rows": file_rows("rows"), "path": payload_path()})
+    totals = payloads.selectExpr(
+        "count(*) AS payloads", "count(error) AS failed_calls", "coalesce(sum(size(issues)), 0) AS payload_issues"
+    )
+    concurrently(
         change.spark,
         lambda: write_json(_documents(payloads, "path", *CALL, "error"), change.new_path("provider_json")),
         lambda: _write_merged(change, merge_payloads(payloads, providers)),
-        payloads.selectExpr(
-            "count(*) AS payloads", "count(error) AS failed_calls", "coalesce(sum(size(issues)), 0) AS payload_issues"
-        ).first,
+        lambda: change.report.update(totals.first().asDict()),
     )
-    change.report.update(totals.asDict())
 
 
 def collect_payloads(
@@ -105,13 +62,12 @@ def collect_payloads(
     output: str,
     providers: str | Sequence[str] = PROVIDERS,
 ) -> OutputFolder:
-    """Write the 'rows' of every listed company and provider, a payload for each, and one merged per company."""
+    """Write the table 'calls' of every listed company and provider, a payload for each, and one per company."""
     catalog, providers = Catalog.checked(specs), requested_providers(providers)
-    calls, rows = collect_rows(company_list, responses, answers, catalog, providers)
     folder = OutputFolder(specs.sparkSession, output)
     with folder.commit() as change:
-        change.replace("rows", rows)
-        write_payloads(change, Collected(calls, change.table("rows")), catalog, providers)
+        change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
+        write_payloads(change, change.table("calls"), providers)
     return folder
 
 

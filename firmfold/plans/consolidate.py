@@ -21,7 +21,7 @@ from firmfold.operators.review import prefer_reviewed
 from firmfold.operators.strict import with_strict_errors
 from firmfold.operators.validation import nested_issue_messages
 from firmfold.plans.publish import publish
-from firmfold.runtime import cached, checkpoint, concurrently
+from firmfold.runtime import cached, concurrently, staged
 from firmfold.sinks.documents import file_rows, validation_block
 from firmfold.sinks.exports import write_json, write_long_csv, write_wide
 from firmfold.sinks.folder import Change, OutputFolder, Outputs
@@ -207,7 +207,7 @@ def repair_export(
     catalog = Catalog.checked(specs)
     exported, before = concurrently(
         catalog.spark,
-        lambda: checkpoint(last_rows(export_companies(export), CONTENT)),
+        lambda: staged(last_rows(export_companies(export), CONTENT)),
         lambda: gate_verdicts(export, catalog),
     )
     undated = company_verdicts(exported, catalog).withColumn("generated_at", F.lit(None).cast("timestamp_ntz"))

@@ -71,14 +71,15 @@ def upsert_sheet_batches(spark: SparkSession, batches: Batches, target: str) ->
 
 def merge_candidate_batches(batches: Batches, catalog: Catalog, target: str) -> OutputFolder:
     """Keep the best row per company and attribute. A batch writes only the rows that beat the stored ones."""
+    best = ["merit", "row_id", "value", "source"]
 
     def apply(change: Change, candidates: DataFrame, day: date) -> None:
         change.create(BEST_ROWS, _BEST_ROWS_SCHEMA, PAIR)
-        offers = with_merit(candidates, catalog).groupBy(*PAIR).agg(winner(["merit", "row_id", "value", "source"]))
+        offers = with_merit(candidates, catalog).groupBy(*PAIR).agg(winner(best))
         better = change.with_stored(BEST_ROWS, offers, "merit", "row_id", "versions").where(
             "stored IS NULL OR (-winner.merit, winner.row_id) < (-stored.merit, stored.row_id)"
         )
         history = ["coalesce(stored.versions, 0) + 1 AS versions", f"DATE '{day.isoformat()}' AS changed_in"]
-        change.upsert(BEST_ROWS, better.selectExpr(*PAIR, "winner.*", *history), PAIR)
+        change.upsert(BEST_ROWS, better.selectExpr(*PAIR, *(f"winner.{name}" for name in best), *history), PAIR)
 
     return _apply_batches(catalog.spark, batches, target, apply)

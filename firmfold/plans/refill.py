@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog, with_sr_no
 from firmfold.functions.providers import provider_key, requested_providers
-from firmfold.model import CELLS, DELIVERY, PROVIDERS
-from firmfold.operators.refill import Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
+from firmfold.model import CELLS, PROVIDERS
+from firmfold.operators.refill import SLOT, Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
 from firmfold.operators.validation import delivery_outline, triage_rows
 from firmfold.runtime import checkpoint, concurrently
 from firmfold.sinks.folder import Change, OutputFolder
 
-_SLOT = (*DELIVERY, "sr_no")
-_ROW_COLUMNS = (*_SLOT, "row_id", *CELLS, "refilled")
+_ROW_COLUMNS = (*SLOT, "row_id", *CELLS, "refilled")
 
 
 def triage(candidates: DataFrame, catalog: Catalog, output: str) -> OutputFolder:
@@ -44,15 +43,15 @@ def _write_rows(change: Change, retry: Retry, candidates: DataFrame, catalog: Ca
 
     patch = answer_rows(retry.slots.where(F.col("refilled_in") == retry.number), catalog)
     if retry.number > 1:
-        change.upsert("rows", stored(patch), _SLOT)
+        change.upsert("rows", stored(patch), SLOT)
         return
     asked = provider_key().isin(*providers)
     others = with_sr_no(candidates.where(~asked)).withColumn("refilled", F.lit(False)).select(*_ROW_COLUMNS)
-    change.replace("rows", stored(overlay(candidates.where(asked), patch, catalog)).unionByName(others), _SLOT)
+    change.replace("rows", stored(overlay(candidates.where(asked), patch, catalog)).unionByName(others), SLOT)
 
 
 def _write_failing_ids(change: Change, retry: Retry) -> None:
-    failing = retry.slots.where(F.col("failed_in") == retry.number).selectExpr("failed_in AS retry", *_SLOT)
+    failing = retry.slots.where(F.col("failed_in") == retry.number).selectExpr("failed_in AS retry", *SLOT)
     write = change.replace if retry.number == 1 else change.append
     write("failing_ids", failing)
 

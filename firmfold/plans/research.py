@@ -8,44 +8,44 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.providers import provider_rank, requested_providers
 from firmfold.model import PROVIDERS
+from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
-from firmfold.operators.payloads import payload_state
-from firmfold.operators.refill import answer_rows, open_slots, repair, retries
+from firmfold.operators.payloads import calls_due
+from firmfold.operators.refill import repair
 from firmfold.operators.review import prefer_reviewed
-from firmfold.operators.validation import delivery_outline
-from firmfold.plans.collect import CALL, Collected, collect_rows, write_payloads
+from firmfold.plans.collect import write_payloads
 from firmfold.plans.consolidate import export_profiles, numbered
 from firmfold.plans.publish import publish
-from firmfold.runtime import checkpoint, concurrently
+from firmfold.runtime import concurrently
 from firmfold.sinks.folder import Change, OutputFolder
-from firmfold.sources.payloads import parse_payloads, read_payload_lines
+from firmfold.sources.payloads import read_payload_lines
 
 
-def _retry_failures(
-    change: Change, collected: Collected, answers: DataFrame, catalog: Catalog, providers: Sequence[str], limit: int
-) -> None:
-    """Store the collected 'rows' as they are after the retries."""
-    slot = [*CALL, "sr_no"]
-    rows = checkpoint(collected.rows)
-    outline = delivery_outline(rows, catalog, CALL, collected.calls)
-    slots = open_slots(rows.withColumn("row_id", F.col("sr_no")), outline, catalog, providers, CALL)
-    *_, last = retries(slots, answers, catalog, limit, CALL)
-    patch = answer_rows(last.slots.where("refilled_in > 0"), catalog, CALL).withColumn("origin", F.lit("refill"))
-    change.replace("rows", rows.join(patch, slot, "left_anti").unionByName(patch.select(*rows.columns)))
-    change.report.update(
-        issues_before_retries=last.issues_before,
-        issues_after_retries=last.issues_left,
-        retries_run=last.number if last.issues_before else 0,
-    )
+def _retry_failures(change: Change, answers: DataFrame, catalog: Catalog, limit: int) -> None:
+    """Retry the stored 'calls' until they have no issues or ``limit`` is hit."""
+
+    def issue_total() -> int:
+        return change.table("calls").selectExpr("coalesce(sum(size(issues)), 0)").first()[0]
 
+    totals = [issue_total()]
+    while totals[-1] and len(totals) <= limit:
+        change.replace("calls", retry_calls(change.table("calls"), answers, catalog, len(totals)))
+        totals.append(issue_total())
+    change.report.update(issues_before=totals[0], issues_after_each_retry=totals[1:], retries_run=len(totals) - 1)
 
-def _check_coverage(change: Change, calls: DataFrame) -> None:
-    """Count the written payloads by state, and the calls that left none."""
-    written = parse_payloads(read_payload_lines(change.spark, change.path("provider_json")))
-    states = dict(written.groupBy(payload_state()).count().collect())
-    states["absent"] = calls.count() - sum(states.values())
-    change.report["provider_coverage"] = states
-    change.report["coverage_passed"] = not any(count for state, count in states.items() if state != "ok")
+
+def _check_coverage(change: Change, due: DataFrame) -> None:
+    """Count the calls that were due by the state of their written payload."""
+    schema = "company_name string, provider string, row_count int, error string"
+    written = change.spark.read.schema(schema).json(change.path("provider_json"))
+    state = (
+        F.when(F.isnull("row_count"), "absent")
+        .when(F.isnotnull("error"), "failed")
+        .when(F.col("row_count") == 0, "empty")
+        .otherwise("ok")
+    )
+    states = dict(due.join(written, list(CALL), "left").groupBy(state).count().collect())
+    change.report.update(provider_coverage=states, coverage_passed=set(states) <= {"ok"})
 
 
 def research(
@@ -68,22 +68,21 @@ def research(
     the run; only an unsound attribute sheet does, before anything is written.
     """
     catalog, providers = Catalog.checked(specs), requested_providers(providers)
-    collected = collect_rows(company_list, responses, answers, catalog, providers)
     folder = OutputFolder(catalog.spark, output)
     with folder.commit() as change:
+        change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
+        listed = companies_of(change.table("calls"))
         companies, _ = concurrently(
-            catalog.spark,
-            lambda: numbered(companies_of(collected.calls), first_id),
-            lambda: _retry_failures(change, collected, answers, catalog, providers, retry_limit),
+            catalog.spark, lambda: numbered(listed, first_id), lambda: _retry_failures(change, answers, catalog, retry_limit)
         )
-        rows = change.table("rows")
+        calls = change.table("calls")
 
         def store_payloads() -> None:
-            write_payloads(change, Collected(collected.calls, rows), catalog, providers)
-            _check_coverage(change, collected.calls)
+            write_payloads(change, calls, providers)
+            _check_coverage(change, calls_due(company_list, providers))
 
         def store_profiles() -> None:
-            chosen = golden_record(rows.withColumn("row_id", provider_rank(providers)), catalog, companies)
+            chosen = golden_record(call_rows(calls).withColumn("row_id", provider_rank(providers)), catalog, companies)
             if reviews is not None:
                 chosen = prefer_reviewed(chosen, reviews, catalog)
             method = BY_RULE if reviews is None else BY_REVIEW

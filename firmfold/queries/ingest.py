@@ -7,7 +7,7 @@ from firmfold.model import CELLS, CONTENT
 from firmfold.operators.specs import with_spec_issues
 from firmfold.plans import intake
 from firmfold.plans.collect import merge_payload_files
-from firmfold.runtime import scratch_path
+from firmfold.runtime import scratch_path, spread
 from firmfold.sinks.exports import write_json
 from firmfold.sources.payloads import current_files, read_payload_archive
 from firmfold.sources.replies import markdown_rows
@@ -17,7 +17,7 @@ from firmfold.sources.uploads import parse_sheet_files, parse_spec_files, sheet_
 
 def uploads_of_kind(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     """The uploaded files of one kind: 'spec', 'list' or 'sheet'."""
-    return read_table(spark, tables, "input_files").where(F.col("kind") == kind)
+    return spread(read_table(spark, tables, "input_files").where(F.col("kind") == kind), "upload_id")
 
 
 def archived_payloads(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.literals import sql_array
 from firmfold.model import CONTENT
+from firmfold.operators.collection import call_rows
 from firmfold.operators.golden import BY_REVIEW, PAIR
 from firmfold.operators.reshape import attribute_columns
 from firmfold.plans import incremental
@@ -35,7 +36,8 @@ def full_research_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def collect_provider_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """The rows of each listed company's payloads: parsed, refilled, or standing in for a failed call."""
-    return collect_payloads(*read_tables(spark, tables, *_COLLECT_INPUTS), scratch_path(spark, "collected")).table("rows")
+    outputs = collect_payloads(*read_tables(spark, tables, *_COLLECT_INPUTS), scratch_path(spark, "collected"))
+    return call_rows(outputs.table("calls"))
 
 
 def consolidate_profiles(spark: SparkSession, tables: str) -> DataFrame:

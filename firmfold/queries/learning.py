@@ -8,7 +8,7 @@ from firmfold.learning.candidate_choice import learn_choice
 from firmfold.learning.category_fill import learn_categories
 from firmfold.learning.refill_yield import learn_yield
 from firmfold.runtime import scratch_path
-from firmfold.sources.tables import read_catalog, read_sheet, read_table, read_tables
+from firmfold.sources.tables import read_catalog, read_table, read_tables, read_whole_sheet
 
 TRAINING_CUTOFF = datetime(2026, 5, 1)
 
@@ -22,7 +22,7 @@ def learned_candidate_choice(spark: SparkSession, tables: str, cutoff: datetime
 
 def learned_category_fill(spark: SparkSession, tables: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Each sheet record's own category, if legal, beside the suggested one."""
-    learned = learn_categories(read_sheet(spark, tables), scratch_path(spark, "categories"), cutoff)
+    learned = learn_categories(read_whole_sheet(spark, tables), scratch_path(spark, "categories"), cutoff)
     return learned.table("suggestions").select("row_no", "label", "predicted", "confidence")
 
 

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.operators import clusters, links, profiling, similar_names
 from firmfold.operators.strict import wide_record_errors
-from firmfold.sources.tables import read_catalog, read_sheet, read_table
+from firmfold.sources.tables import read_catalog, read_sheet, read_table, read_whole_sheet
 
 
 def column_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """How complete each column is, overall and among private companies."""
-    return profiling.column_completeness(read_sheet(spark, tables), read_catalog(spark, tables))
+    return profiling.column_completeness(read_whole_sheet(spark, tables), read_catalog(spark, tables))
 
 
 def record_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's populated cells and required gaps."""
-    return profiling.record_coverage(read_sheet(spark, tables), read_catalog(spark, tables))
+    return profiling.record_coverage(read_whole_sheet(spark, tables), read_catalog(spark, tables))
 
 
 def column_extremes(spark: SparkSession, tables: str) -> DataFrame:
     """The records with each column's highest and lowest figure."""
-    return profiling.column_extremes(read_sheet(spark, tables))
+    return profiling.column_extremes(read_whole_sheet(spark, tables))
 
 
 def type_conformance(spark: SparkSession, tables: str) -> DataFrame:
     """What each column holds, against its declared type."""
-    return profiling.type_conformance(read_sheet(spark, tables), read_catalog(spark, tables))
+    return profiling.type_conformance(read_whole_sheet(spark, tables), read_catalog(spark, tables))
 
 
 def sheet_amounts(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,7 +39,7 @@ def duplicate_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def wide_record_checks(spark: SparkSession, tables: str) -> DataFrame:
     """Each record against the required flags, types and patterns of all attributes."""
-    return wide_record_errors(read_sheet(spark, tables), read_catalog(spark, tables))
+    return wide_record_errors(read_whole_sheet(spark, tables), read_catalog(spark, tables))
 
 
 def url_probe_outcomes(spark: SparkSession, tables: str) -> DataFrame:

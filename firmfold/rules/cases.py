@@ -16,7 +16,7 @@ from firmfold.functions.numbers import WHOLLY_NUMBER
 from firmfold.functions.text import is_populated, trimmed_cells
 from firmfold.operators.grouping import computed_once
 from firmfold.operators.links import probe_outcomes, sheet_links
-from firmfold.operators.profiling import column_extremes
+from firmfold.operators.profiling import extreme_rows
 from firmfold.operators.reshape import attribute_columns
 from firmfold.rules.configured import SPOT_CHECK_SIZE, RuleBook, first_rows
 from firmfold.rules.grading import ACCEPTABLE, FAIL, PASS, WARNING, Rule, grade
@@ -285,7 +285,7 @@ def _extreme_suite(book: RuleBook) -> Suite:
         for direction, columns in EXTREME_CASES.items()
         for column in columns
     ]
-    extremes = column_extremes(book.sheet, sorted({case.rule for case in cases if case.runnable}))
+    extremes = extreme_rows(book.sheet, sorted({case.rule for case in cases if case.runnable}))
     return _hits(extremes.withColumnRenamed("column_name", "rule"), cases, graded=False)
 
 

@@ -26,6 +26,7 @@ from firmfold.functions.literals import constant, sql_text
 from firmfold.functions.numbers import all_numbers, all_years, first_number
 from firmfold.functions.patterns import anchored
 from firmfold.functions.text import is_populated
+from firmfold.operators.grouping import computed_once
 from firmfold.operators.links import cell_url
 from firmfold.operators.reshape import sheet_cells
 
@@ -101,4 +102,4 @@ def grade(
     cells = cells if every_cell else cells.where("populated")
     for name, data_type in (details or {}).items():
         cells = cells.withColumn(name, _per_rule((rule.details[name] for rule in rules), data_type))
-    return cells.withColumn("status", _per_rule(map(_status, rules), "string"))
+    return computed_once(cells, status=_per_rule(map(_status, rules), "string"))

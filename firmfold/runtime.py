@@ -40,6 +40,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: for large rows of which later steps read few columns."""
+    path = scratch_path(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def spread(table: DataFrame, unique_id: str) -> DataFrame:
+    """Deal a freshly read table out to all cores if its files make too few tasks. Large tables are left alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if 2 * table.select(unique_id).rdd.getNumPartitions() > cores else table.repartition(cores, unique_id)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the actions of one block. Partitions lost with an executor are recomputed."""

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from firmfold.functions.providers import provider_rank
 from firmfold.functions.text import or_empty, trimmed
 from firmfold.model import CELLS, CONTENT, DELIVERY, HEADERS, PROVIDERS
+from firmfold.operators.grouping import gather
 
 
-def file_rows(rows: Column | str) -> Column:
-    """Nested rows under the names that files give the six cells."""
-
-    def renamed(row: Column) -> Column:
-        cells = (row[name].alias(HEADERS[name]) for name in CONTENT)
-        return F.struct(row["sr_no"].cast("string").alias(HEADERS["id"]), *cells)
-
-    return F.transform(rows, renamed)
+def file_rows(rows: str) -> Column:
+    """A column of nested rows under the names that files give the six cells."""
+    ids = F.col(f"{rows}.sr_no").cast("array<string>").alias(HEADERS["id"])
+    return F.arrays_zip(ids, *(F.col(f"{rows}.{name}").alias(HEADERS[name]) for name in CONTENT))
 
 
 def validation_block(phase: str, issues: Column | str) -> Column:
@@ -35,23 +32,16 @@ def markdown_tables(rows: DataFrame) -> DataFrame:
     head = "".join(f"| {' | '.join(cells)} |\n" for cells in (HEADERS.values(), ["---"] * len(HEADERS)))
     joined = F.concat_ws(" | ", *(or_empty(trimmed(name)) for name in CELLS))
     line = F.concat(F.lit("| "), F.replace(joined, F.lit("\n"), F.lit(" ")), F.lit(" |"))
-    lines = F.sort_array(F.collect_list("entry"))["line"]
-    return (
-        rows.select(*DELIVERY, F.struct("row_id", line.alias("line")).alias("entry"))
-        .groupBy(*DELIVERY)
-        .agg(F.count("*").alias("row_count"), F.concat(F.lit(head), F.array_join(lines, "\n")).alias("markdown"))
-    )
+    tables = gather(rows, DELIVERY, F.struct("row_id", line.alias("line")), "entries")
+    markdown = F.concat(F.lit(head), F.array_join("entries.line", "\n"))
+    return tables.select(*DELIVERY, F.size("entries").cast("bigint").alias("row_count"), markdown.alias("markdown"))
 
 
 def review_requests(rows: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """Per run and company, all candidates in provider order as the JSON document that goes out for review."""
     element = F.struct(*(or_empty(name).alias(header) for name, header in HEADERS.items()))
     entry = F.struct(provider_rank(providers).alias("rank"), "row_id", element.alias("element"))
-    bundled = (
-        rows.select("run_id", "company_name", entry.alias("entry"))
-        .groupBy("run_id", "company_name")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
+    bundled = gather(rows, ["run_id", "company_name"], entry, "entries")
     return bundled.selectExpr(
         "run_id",
         "company_name",

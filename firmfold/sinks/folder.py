@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold.errors import ConcurrentCommitError, InputError
@@ -56,9 +57,10 @@ class Outputs:
         """A table's current rows: for each key, those of the last upsert that held it."""
         entry = self._manifest["outputs"][name]
         keys, parts = entry["keys"], entry["parts"]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_PART, "string"))
+        schema = StructType.fromJson(entry["schema"])
         if not parts:
-            return reader.parquet().drop(_PART)
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        reader = self.spark.read.schema(schema.add(_PART, "string"))
         rows = reader.load(self.paths(name), entry["format"], basePath=f"{self.root}/{name}")
         if keys and len(parts) > 1:
             newest = rows.where(F.col(_PART) > parts[0]).groupBy(*keys).agg(F.max(_PART).alias(_PART))
@@ -183,7 +185,9 @@ class OutputFolder(Outputs):
         """Publish everything written to the yielded change together, unless the block raises."""
         change = Change(self.spark, self.root, self._manifest)
         yield change
-        manifest = change._manifest | ({} if batch is None else {"batch": batch})
+        self._publish(change._manifest | ({} if batch is None else {"batch": batch}))
+
+    def _publish(self, manifest: dict[str, Any]) -> None:
         draft = self._as_path(f"{self.root}/commits/{uuid.uuid4().hex}.draft")
         final = self._as_path(f"{self.root}/commits/{manifest['version']:010d}.json")
         stream = self._files.create(draft, False)

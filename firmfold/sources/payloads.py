@@ -6,7 +6,7 @@ The readers return *files*, rows with ``path`` and ``content``, whatever the fol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.json_text import one_json_value, utc_time
+from firmfold.functions.json_text import json_get, parse_document, utc_time
 from firmfold.functions.text import or_empty, trimmed
 from firmfold.model import CELLS, HEADERS
 from firmfold.operators.grouping import computed_once, latest
@@ -49,16 +49,16 @@ def current_files(writes: DataFrame) -> DataFrame:
 def parse_payloads(files: DataFrame) -> DataFrame:
     """Add ``readable`` and the payload's fields to each file. A field of the wrong type reads as absent."""
     schema = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in PAYLOAD_FIELDS.items()) + ">"
-    parsed = computed_once(files, document=one_json_value(F.col("content")))
-    return parsed.withColumn("payload", F.try_variant_get("document", "$", schema)).select(
+    parsed = computed_once(files, document=parse_document(F.col("content")))
+    return parsed.withColumn("payload", json_get("document", "", schema)).select(
         *files.columns,
         F.isnotnull("payload").alias("readable"),
         or_empty(trimmed(F.col("payload.company_name"))).alias("company_name"),
         or_empty(trimmed(F.col("payload.provider"))).alias("provider"),
         utc_time(F.col("payload.generated_at")).alias("generated_at"),
         F.coalesce("payload.row_count", F.lit(0)).alias("row_count"),
-        F.coalesce(F.try_variant_get("document", "$.rows", FILE_ROWS).cast(_ROWS), F.array()).alias("rows"),
-        F.coalesce(F.try_variant_get("document", "$.validation", "string"), F.lit("{}")).alias("validation"),
+        F.coalesce(json_get("document", ".rows", FILE_ROWS).cast(_ROWS), F.array()).alias("rows"),
+        F.coalesce(json_get("document", ".validation", "string"), F.lit("{}")).alias("validation"),
         F.coalesce("payload.validation.issue_count", F.lit(0)).alias("issue_count"),
         F.coalesce("payload.validation.issues", F.array()).alias("issues"),
         "payload.error",

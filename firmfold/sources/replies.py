@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.functions.delimited import fields
-from firmfold.functions.json_text import has_type, one_json_value
+from firmfold.functions.json_text import has_type, json_get, parse_document
 from firmfold.functions.text import id_number, or_empty, trim_sql, trimmed, unfenced
 from firmfold.model import CELLS, CONTENT, HEADERS
 from firmfold.operators.grouping import computed_once
@@ -52,16 +52,17 @@ def markdown_rows(responses: DataFrame) -> DataFrame:
 
 def parse_reviews(reviews: DataFrame, catalog: Catalog) -> DataFrame:
     """Replace ``body`` by ``picks``: its elements with a known ID, or null if the review doesn't parse."""
-    elements = F.try_variant_get(one_json_value(unfenced("body", "json")), "$.rows", _PICKS)
+    parsed = computed_once(reviews, document=parse_document(unfenced("body", "json")))
+    elements = json_get("document", ".rows", _PICKS)
 
     def pick(element: Column, index: Column) -> Column:
         sr_no = F.when(has_type(element["ID"], "STRING", "BIGINT"), id_number(element["ID"].cast("string")))
         cells = (element[HEADERS[name]].alias(name) for name in CONTENT)
         return F.struct((index + 1).alias("row_pos"), sr_no.alias("sr_no"), *cells)
 
-    known = catalog.all_sr_nos()
-    picks = F.filter(F.transform(elements, pick), lambda row: F.array_contains(known, row["sr_no"]))
-    return computed_once(reviews, picks=picks).drop("body")
+    known = F.expr(f"filter(elements, pick -> {catalog.knows_sql('pick.sr_no')})")
+    picked = computed_once(parsed.withColumn("elements", F.transform(elements, pick)), picks=known)
+    return picked.drop("body", "document", "elements")
 
 
 def picked_rows(parsed_reviews: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.catalog import Catalog
+from firmfold.runtime import spread
 
 _CELLS = "id string, category string, ac string, parameter string, value string, source string"
 
@@ -58,6 +59,11 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "company_sheet"))
 
 
+def read_whole_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet for work on all of its cells, which even for a small file is worth all cores."""
+    return spread(read_sheet(spark, folder), "row_no")
+
+
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     """The attribute sheet in force."""
     return Catalog.of(read_table(spark, folder, "attribute_specs"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.delimited import BYTE_ORDER_MARK, decoded, encoding_of, fields, records, utf8_text
-from firmfold.functions.json_text import has_type, is_object, one_json_value
+from firmfold.functions.json_text import has_type, json_get, parse_document
 from firmfold.functions.literals import sql_text
 from firmfold.functions.text import WHITE_SPACE, trim_sql, trimmed
 from firmfold.model import CORE_COLUMNS
@@ -51,20 +51,18 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(files, ["path"], "upload_id")
 
 
-def _json_entries(document: Column, key: str, element: str) -> Column:
-    """The list that a document is, or holds under ``key``; empty for an object without it; else null."""
+def _json_entries(key: str, element: str) -> Column:
+    """The list that ``document`` is, or holds under ``key``; empty for an object without it; else null."""
     kind = f"array<{element}>"
-    lacks_key = is_object(document) & F.try_variant_get(document, f"$.{key}", "variant").isNull()
-    return F.coalesce(
-        F.try_variant_get(document, "$", kind), F.try_variant_get(document, f"$.{key}", kind), F.when(lacks_key, F.array())
-    )
+    lacks_key = ~F.map_contains_key(json_get("document", "", "map<string,boolean>"), key)
+    return F.coalesce(json_get("document", "", kind), json_get("document", f".{key}", kind), F.when(lacks_key, F.array()))
 
 
 def company_list_entries(uploads: DataFrame) -> DataFrame:
     """One row per entry of each JSON company list, or per rejected file; ``problem`` says what is wrong."""
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    parsed = computed_once(uploads, document=one_json_value(text))
-    files = parsed.select("upload_id", "path", _json_entries(F.col("document"), "companies", "variant").alias("entries"))
+    parsed = computed_once(uploads, document=parse_document(text))
+    files = parsed.select("upload_id", "path", _json_entries("companies", "variant").alias("entries"))
     entries = files.selectExpr("upload_id", "path", "entries IS NULL AS rejected", "entries").selectExpr(
         "upload_id", "path", "rejected", "posexplode_outer(entries)"
     )
@@ -93,8 +91,8 @@ def _delimited_spec_entries(texts: DataFrame) -> DataFrame:
 
 
 def _json_spec_entries(texts: DataFrame) -> DataFrame:
-    parsed = computed_once(texts, document=one_json_value(F.col("text")))
-    objects = _json_entries(F.col("document"), "parameters", "map<string,string>")
+    parsed = computed_once(texts, document=parse_document(F.col("text")))
+    objects = _json_entries("parameters", "map<string,string>")
     return parsed.select("upload_id", "path", F.transform(objects, F.map_entries).alias("entries"))
 
 

@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,47 @@ from pyspark.sql.types import StructType
 from firmfold.queries import expected_sql
 from firmfold.sources.tables import SCHEMAS
 
+NOON = datetime(2026, 3, 1, 12)
+
+
+def spec(sr_no: int, column_name: str, **settings) -> dict:
+    """An attribute that allows anything, apart from the given settings."""
+    labels = {"parameter": column_name.title(), "category": "Basics", "ac": "Atomic", "data_type": "TEXT"}
+    return {"sr_no": str(sr_no), "column_name": column_name, "nullability": "", "regex_pattern": "", **labels, **settings}
+
+
+SPECS = [
+    spec(1, "name", nullability="NOT NULL"),
+    spec(2, "incorporation_year", data_type="INTEGER", regex_pattern="`(19|20)`", minimum_element=4),
+    spec(10, "countries", ac="Composite", regex_pattern="^(Peru|Chad|Fiji)$"),
+]
+
+
+def candidate(row_id: int, given_id: str | None, value: str | None, **cells) -> dict:
+    """A candidate row that is sound, apart from the given cells."""
+    delivery = {"run_id": 1, "company_name": "Acme", "provider": "vexlo", "generated_at": NOON}
+    labels = {"category": "Basics", "ac": "Atomic", "parameter": "Label", "source": "site"}
+    return {"row_id": row_id, "id": given_id, "value": value, **delivery, **labels, **cells}
+
+
+def answer(answer_id: int, sr_no: int, stage: str, text: str | None, **cells) -> dict:
+    """A refill answer from vexlo about Acme, unless the cells say otherwise."""
+    asked = {"company_name": "Acme", "provider": "vexlo", "sr_no": str(sr_no), "answered_at": NOON}
+    return {"answer_id": answer_id, "stage": stage, "answer": text, **asked, **cells}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
 
 def data_folder(scale: str) -> str:
     """The folder of the input tables at a scale, such as 'sf0.01'."""
