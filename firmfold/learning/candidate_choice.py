@@ -52,12 +52,8 @@ def fit(values: DataFrame, picks: DataFrame, providers: Sequence[str] = PROVIDER
     indexes = range(len(names))
     last = latest(picks.select(*_VALUE, "review_id", "row_pos"), PAIR, F.struct("review_id", -F.col("row_pos")))
     marked = lookup(values, last.select(*PAIR, F.col("text").alias("picked")), PAIR, "inner")
-    contrasts = marked.groupBy(*PAIR).agg(
-        *(
-            F.expr(f"avg(IF(text = picked, features[{i}], NULL)) - avg(IF(text != picked, features[{i}], NULL)) AS f{i}")
-            for i in indexes
-        )
-    )
+    contrast = "avg(IF(text = picked, features[{0}], NULL)) - avg(IF(text != picked, features[{0}], NULL)) AS f{0}"
+    contrasts = marked.groupBy(*PAIR).agg(*(F.expr(contrast.format(i)) for i in indexes))
     mirrored = contrasts.where("f0 IS NOT NULL").selectExpr("*", "explode(array(1D, -1D)) AS label")
     examples = checkpoint(mirrored.selectExpr("label", *(f"label * f{i} AS f{i}" for i in indexes)))
     if examples.isEmpty():

@@ -38,7 +38,8 @@ def _label() -> Column:
 
 
 def _clues(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = sheet_cells(sheet, columns, "company_id", "exported_at", _label()).withColumn("number", first_number("text"))
+    cells = sheet_cells(sheet, columns, "company_id", "exported_at", _label())
+    cells = cells.withColumn("number", first_number("text"))
     number = F.col("number")
     magnitude = F.floor(F.signum(number) * F.least(F.log10(1 + F.abs(number) * unit_factor("text")), F.lit(30)) * 1.5)
     is_year = F.col("column_name").endswith("year") & number.between(1800, 2199)
@@ -75,7 +76,8 @@ def suggest_categories(sheet: DataFrame, training: DataFrame) -> DataFrame:
 
     inputs = [name for name in attribute_columns(sheet) if name != "category"]
     evidence = _clues(labelled, inputs).where("clue IS NOT NULL").select("company_id", "label", "column_name", "clue")
-    counts = checkpoint(evidence.distinct().groupBy("column_name", "clue").agg(_per_class(), F.count("*").alias("size")))
+    per_clue = evidence.distinct().groupBy("column_name", "clue")
+    counts = checkpoint(per_clue.agg(_per_class(), F.count("*").alias("size")))
     columns = _telling_columns(counts, shares) or inputs[:1]
 
     known = [k for k in _CLASSES if shares[k] > 0]
@@ -109,7 +111,9 @@ def learn_categories(sheet: DataFrame, output: str, cutoff: datetime) -> OutputF
         suggestions = change.table("suggestions")
         seen = suggestions.where(earlier)
         commonest = seen.select(F.mode("label", deterministic=True)).first()[0]
-        held_out = lookup(suggestions.where("label IS NOT NULL"), seen.select("company_id").distinct(), ["company_id"], "left_anti")
+        held_out = lookup(
+            suggestions.where("label IS NOT NULL"), seen.select("company_id").distinct(), ["company_id"], "left_anti"
+        )
         figures = held_out.select(
             F.count("*").alias("test_cases"),
             F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),

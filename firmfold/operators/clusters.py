@@ -94,5 +94,7 @@ def company_clusters(sheet: DataFrame, columns: Sequence[str] = CONTACT_COLUMNS)
     edges = lookup(uses, uses.groupBy(*contact).agg(F.min("a").alias("b")), contact, "inner")
     companies = sheet.select("company_id").distinct().withColumn("label", F.col("company_id"))
     labelled = checkpoint(_renamed(companies, "label", connected_components(edges)))
-    clusters = labelled.groupBy("label").agg(F.min("company_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = labelled.groupBy("label").agg(
+        F.min("company_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return lookup(labelled, clusters, ["label"], "inner").drop("label")

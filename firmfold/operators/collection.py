@@ -46,8 +46,9 @@ def _parsed_rows(replies: DataFrame, catalog: Catalog) -> DataFrame:
 def _refilled(calls: DataFrame, answers: DataFrame, stage: str, catalog: Catalog) -> DataFrame:
     """Lay a stage's answers over the attributes that each call lists as ``failing``."""
     values = refill_values(answers, stage).withColumns({"provider": F.col("asked"), "value": F.col("new_value")})
-    offers = nest_rows(answer_rows(values, catalog, CALL).withColumn("origin", F.lit(REFILLED)), CALL, catalog, ["origin"])
-    offered = calls.join(offers.withColumnRenamed("rows", "offers"), list(CALL), "left")
+    answered = answer_rows(values, catalog, CALL).withColumn("origin", F.lit(REFILLED))
+    offers = nest_rows(answered, CALL, catalog, ["origin"]).withColumnRenamed("rows", "offers")
+    offered = calls.join(offers, list(CALL), "left")
     taken = computed_once(offered, taken=F.coalesce(F.array_intersect("offers.sr_no", "failing"), F.array()))
     kept = F.filter("rows", lambda row: ~F.array_contains("taken", row["sr_no"]))
     new = F.filter("offers", lambda row: F.array_contains("taken", row["sr_no"]))
@@ -69,9 +70,12 @@ def collect_calls(
     due = calls_due(company_list, providers)
     newest = latest(responses.select(*CALL, "response_id", "received_at", "error"), CALL, "response_id")
     error = F.when(F.isnull("response_id"), NO_RESPONSE).otherwise(F.col("error"))
-    calls = due.join(newest, list(CALL), "left").select(*CALL, F.col("received_at").alias("generated_at"), error.alias("error"))
+    calls = due.join(newest, list(CALL), "left").select(
+        *CALL, F.col("received_at").alias("generated_at"), error.alias("error")
+    )
 
-    replies = latest(responses.select(*CALL, "response_id", "body"), CALL, "response_id").join(due, list(CALL), "left_semi")
+    bodies = latest(responses.select(*CALL, "response_id", "body"), CALL, "response_id")
+    replies = bodies.join(due, list(CALL), "left_semi")
     answered = calls.where("error IS NULL").join(_parsed_rows(replies, catalog), list(CALL), "left")
     settled = F.coalesce(F.array_except(F.expr(_FINE_IDS), "repeated"), F.array())
     judged = answered.withColumns(

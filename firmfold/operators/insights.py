@@ -74,7 +74,9 @@ def top_items(candidates: DataFrame, catalog: Catalog, places: int = 10) -> Data
     """Per list attribute, the items named for most companies."""
     lists = stated_values(candidates, catalog, "composite").where("composite")
     named = lists.select(*PAIR, F.explode(items("text")).alias("item")).where(~is_missing("item"))
-    counted = named.groupBy("sr_no", F.lower("item").alias("item")).agg(F.count_distinct("company_name").alias("companies"))
+    counted = named.groupBy("sr_no", F.lower("item").alias("item")).agg(
+        F.count_distinct("company_name").alias("companies")
+    )
     place = F.row_number().over(Window.partitionBy("sr_no").orderBy(F.desc("companies"), "item"))
     return counted.select("sr_no", place.alias("place"), "item", "companies").where(F.col("place") <= places)
 

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmfold.catalog import Catalog
 from firmfold.functions.providers import payload_path, provider_rank, requested_providers
 from firmfold.functions.text import trimmed
 from firmfold.model import PROVIDERS
-from firmfold.operators.grouping import lookup
+from firmfold.operators.grouping import gather, lookup
+from firmfold.operators.validation import delivery_issues
 
 
 def listed_companies(company_list: DataFrame) -> DataFrame:
@@ -26,13 +28,10 @@ def merge_payloads(payloads: DataFrame, providers: Sequence[str] = PROVIDERS) ->
 
     Pass only current payloads: a company then has one per provider, however often it was researched.
     """
-    part = F.struct(provider_rank(providers).alias("rank"), "path", "provider", "rows", "issues")
-    gathered = payloads.select("company_name", "generated_at", part.alias("part")).groupBy("company_name").agg(
-        F.max("generated_at").alias("generated_at"), F.sort_array(F.collect_list("part")).alias("parts")
-    )
-    return gathered.selectExpr(
+    part = F.struct(provider_rank(providers).alias("rank"), "path", "provider", "generated_at", "rows", "issues")
+    return gather(payloads, ["company_name"], part, "parts").selectExpr(
         "company_name",
-        "generated_at",
+        "array_max(parts.generated_at) AS generated_at",
         "parts.provider AS providers",
         "flatten(parts.rows) AS rows",
         "flatten(parts.issues) AS issues",
@@ -52,3 +51,21 @@ def provider_coverage(company_list: DataFrame, payloads: DataFrame, providers: s
         .otherwise("ok")
     )
     return lookup(due, found, ["path"]).select("company_name", "provider", "path", status.alias("status"))
+
+
+def recount_payloads(payloads: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per readable payload file: the row and issue counts that it declares, beside those of checking it afresh."""
+    declared = payloads.where("readable").selectExpr(
+        "path",
+        "company_name",
+        "provider",
+        "row_count AS declared_rows",
+        "size(rows) AS actual_rows",
+        "issue_count AS declared_issues",
+        "rows",
+    )
+    file = declared.drop("rows").columns
+    rows = declared.select(*file, F.posexplode_outer("rows").alias("row_id", "row")).select("*", "row.*")
+    counted = delivery_issues(rows, catalog, file)
+    stale = "declared_rows != actual_rows OR declared_issues != issue_count"
+    return counted.selectExpr(*file, "issue_count AS actual_issues", f"{stale} AS stale")

@@ -16,7 +16,7 @@ from firmfold.runtime import checkpoint
 PRIVATE_NATURES = ("Private", "Privately Held", "Subsidiary", "Partnership")
 
 # The columns that hold an amount of money.
-MONEY_COLUMNS = ("annual_revenue", "annual_profit", "valuation", "total_capital_raised", "burn_rate", "tam", "sam", "som")
+MONEY_COLUMNS = tuple("annual_revenue annual_profit valuation total_capital_raised burn_rate tam sam som".split())
 
 # A record with fewer populated cells is too thin to rely on.
 MIN_POPULATED = 20
@@ -44,15 +44,15 @@ def column_completeness(sheet: DataFrame, catalog: Catalog) -> DataFrame:
         F.count_if("private").alias("private_rows"),
         F.count_if(populated & F.col("private")).alias("private_populated"),
     )
-    return catalog.frame("position", "column_name", "required").join(counted, "position", "left").drop("position").fillna(0)
+    attributes = catalog.frame("position", "column_name", "required")
+    return attributes.join(counted, "position", "left").drop("position").fillna(0)
 
 
 def record_coverage(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     """Per record: its populated cells, whether they suffice, and the required columns that it leaves empty."""
     required = [attribute.column_name for attribute in catalog.attributes if attribute.required]
-    gaps = F.zip_with(
-        constant(required, "array<string>"), trimmed_cells(required), lambda name, text: F.when(~is_populated(text), name)
-    )
+    names = constant(required, "array<string>")
+    gaps = F.zip_with(names, trimmed_cells(required), lambda name, text: F.when(~is_populated(text), name))
     counted = sheet.select(
         "row_no",
         "company_id",
@@ -77,7 +77,9 @@ def extreme_rows(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     column = ["position", "column_name"]
     ends = figures.groupBy(*column).agg(first_by(-F.col("figure")).alias("max"), first_by(F.col("figure")).alias("min"))
-    return ends.unpivot(column, ["max", "min"], "direction", "end").select(*column, "direction", "end.row_no", "end.figure")
+    return ends.unpivot(column, ["max", "min"], "direction", "end").select(
+        *column, "direction", "end.row_no", "end.figure"
+    )
 
 
 def column_extremes(sheet: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def type_conformance(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     kinds = populated_cells(sheet, catalog.columns).groupBy("position", found.alias("found")).agg(
         F.count("*").alias("cells"), F.min("row_no").alias("first")
     )
-    attributes = catalog.frame("position", "column_name", "wants_integer", "wants_decimal").withColumn("declared", declared)
+    traits = catalog.frame("position", "column_name", "wants_integer", "wants_decimal")
+    attributes = traits.withColumn("declared", declared)
     violates = "found != declared AND NOT (found = 'integer' AND declared = 'decimal')"
     return attributes.join(kinds, "position", "left").groupBy("column_name", "declared").agg(
         *(F.expr(f"sum(IF(found = '{kind}', cells, 0)) AS {kind}_cells") for kind in ("integer", "decimal", "text")),
@@ -112,7 +115,9 @@ def amounts(sheet: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFra
     """Per populated money cell: its first ``figure``, and that figure scaled by the unit that follows it."""
     cells = populated_cells(sheet, columns).withColumn("text", F.replace(F.col("text"), F.lit("$")))
     amount = F.col("figure") * unit_factor("text")
-    return cells.withColumn("figure", first_number("text")).select("row_no", "column_name", "figure", amount.alias("amount"))
+    return cells.withColumn("figure", first_number("text")).select(
+        "row_no", "column_name", "figure", amount.alias("amount")
+    )
 
 
 def duplicate_records(sheet: DataFrame) -> DataFrame:

@@ -73,7 +73,9 @@ def worklist(rows: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVI
     )
 
 
-def open_slots(rows: DataFrame, outline: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
+def open_slots(
+    rows: DataFrame, outline: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS
+) -> DataFrame:
     """The slots that have issues or will be asked for again, before any retry.
 
     ``asked`` is the provider to ask, or null for a delivery that retries never change.

@@ -85,9 +85,10 @@ def wide_records(export: DataFrame, catalog: Catalog, first_id: int = 1) -> Data
 def _sheet_cell(column: Column, text: Column) -> Column:
     """A trimmed value in the form that the sheet's rules expect of its column."""
     digits = F.regexp_replace(text, "[^0-9]", "")
+    with_scheme = F.concat(F.lit("https://"), F.ltrim(text, F.lit("/")))
     return (
         F.when(is_missing(text), "")
-        .when(column.endswith("_url") & ~text.rlike("^https?://"), F.concat(F.lit("https://"), F.ltrim(text, F.lit("/"))))
+        .when(column.endswith("_url") & ~text.rlike("^https?://"), with_scheme)
         .when(column.contains("email") & ~text.contains("@"), PLACEHOLDER_EMAIL)
         .when((column == "incorporation_year") & (F.length(digits) >= 4), F.substring(digits, 1, 4))
         .otherwise(text)
@@ -95,12 +96,12 @@ def _sheet_cell(column: Column, text: Column) -> Column:
 
 
 def flat_records(export: DataFrame, catalog: Catalog) -> DataFrame:
-    """A long export as cleaned wide records for the flat sheet."""
+    """A long export as cleaned wide records for the flat sheet, in the order in which its companies first appear."""
     values = catalog.join(last_rows(export_companies(export)), "column_name")
     cleaned = values.withColumn("text", trimmed("value")).withColumn(
         "value", _sheet_cell(F.col("column_name"), F.col("text"))
     )
-    return _pivoted(cleaned, catalog).drop("first_line")
+    return _pivoted(cleaned, catalog).orderBy("first_line").drop("first_line")
 
 
 def attribute_columns(sheet: DataFrame) -> list[str]:

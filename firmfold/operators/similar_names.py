@@ -67,9 +67,8 @@ def similar_pairs(names: DataFrame, threshold: float = 0.8, lot_size: int = LOT_
     by_pairs = (needed(2 * size) >= 2) & (size <= MAX_PAIRED_GRAMS)
     filed = _signatures(ordered, needed(2 * size), ~by_pairs, by_pairs)
     smallest_partner = F.ceil(size * threshold - _SLACK)
-    seeking = _signatures(
-        ordered, smallest_partner, (smallest_partner < 2) | (size > MAX_PAIRED_GRAMS), smallest_partner <= MAX_PAIRED_GRAMS
-    )
+    may_meet_singles = (smallest_partner < 2) | (size > MAX_PAIRED_GRAMS)
+    seeking = _signatures(ordered, smallest_partner, may_meet_singles, smallest_partner <= MAX_PAIRED_GRAMS)
 
     lots = filed.groupBy("signature").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
     small = lookup(filed, lots, ["signature"], "inner").withColumn("lot", F.pmod(F.xxhash64("name"), "lots") + 1)

@@ -60,7 +60,8 @@ def _iterate_by_joins(line_ups: DataFrame, steps: int) -> DataFrame:
     agreeing = F.sum("trust").over(Window.partitionBy("sr_no", "line_up", "camp"))
     present = F.sum("trust").over(Window.partitionBy("sr_no", "line_up"))
     for _ in range(steps):
-        weighed = lookup(line_ups, trust, keys).repartition("sr_no", "line_up").withColumn("support", agreeing / present)
+        members = lookup(line_ups, trust, keys).repartition("sr_no", "line_up")
+        weighed = members.withColumn("support", agreeing / present)
         mean = F.expr("sum(support * companies) / sum(companies)")
         trust = checkpoint(weighed.groupBy(*keys).agg(F.sum("companies").alias("claims"), mean.alias("trust")))
     return trust

@@ -8,6 +8,7 @@ The issues are offered at three levels of detail, because coarser ones need far
 ``row_issues``, ``attribute_issues`` and ``delivery_issues``.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -208,8 +209,8 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
     return present.where("issues > 0").unionByName(absent)
 
 
-def delivery_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per delivery, its ``row_count`` and ``issue_count``.
+def delivery_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:
+    """Per delivery, as told apart by ``keys``, its ``row_count`` and ``issue_count``.
 
     Each accepted row saves two issues: its own as a surplus row, and its attribute's as a missing
     one. Which of several rows was accepted matters only for required attributes, so all others are
@@ -219,12 +220,12 @@ def delivery_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     gap = F.min_by(F.col("gap").cast("int"), F.when(F.isnull("fault"), F.col("row_id")))
     return (
         check_rows(rows, catalog)
-        .groupBy(*DELIVERY, F.when(F.col("required"), F.col("sr_no")))
+        .groupBy(*keys, F.when(F.col("required"), F.col("sr_no")))
         .agg(
             F.count("*").alias("size"),
             (F.count("sr_no") - 2 * reduce(add, accepted) + F.coalesce(gap, F.lit(0))).alias("balance"),
         )
-        .groupBy(*DELIVERY)
+        .groupBy(*keys)
         .agg(F.sum("size").alias("row_count"), (F.sum("balance") + len(catalog)).alias("issue_count"))
     )
 

@@ -123,7 +123,9 @@ def export_profiles(
     }
     report = change.report
     report["export_checks"] = {}
-    concurrently(change.spark, lambda: _write_run_header(change, catalog, method, strict), *(writers[e] for e in exports))
+    concurrently(
+        change.spark, lambda: _write_run_header(change, catalog, method, strict), *(writers[e] for e in exports)
+    )
     report["passed"] = report["row_issues"] == 0 and all(report["export_checks"].values())
 
 

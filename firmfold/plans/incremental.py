@@ -50,7 +50,9 @@ def _apply_batches(
 
 def upsert_payload_batches(spark: SparkSession, batches: Batches, target: str) -> OutputFolder:
     """Keep the latest payload per company and provider: the highest file_id of the latest batch."""
-    return _apply_batches(spark, batches, target, lambda change, files, day: upsert_payloads(change, files, "file_id", day))
+    return _apply_batches(
+        spark, batches, target, lambda change, files, day: upsert_payloads(change, files, "file_id", day)
+    )
 
 
 def upsert_sheet_batches(spark: SparkSession, batches: Batches, target: str) -> OutputFolder:

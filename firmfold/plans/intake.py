@@ -28,7 +28,11 @@ def _sort_out(parsed: DataFrame, output: str, name: str, usable: Selection, reje
 def load_attribute_sheets(uploads: DataFrame, output: str) -> OutputFolder:
     """Write the records of uploaded attribute sheets as 'specs'."""
     return _sort_out(
-        parse_spec_files(uploads), output, "specs", spec_records, lambda files: files.where("problem IS NOT NULL").drop("specs")
+        parse_spec_files(uploads),
+        output,
+        "specs",
+        spec_records,
+        lambda specs: specs.where("problem IS NOT NULL AND record_no = 1").select("upload_id", "path", "problem"),
     )
 
 
@@ -46,7 +50,9 @@ def load_company_lists(uploads: DataFrame, output: str) -> OutputFolder:
 def load_payload_rows(files: DataFrame, output: str) -> OutputFolder:
     """Write the rows of payload files in long form as 'rows'."""
     parsed = parse_payloads(files).select("path", "readable", "company_name", "provider", "generated_at", "rows")
-    return _sort_out(parsed, output, "rows", payload_rows, lambda payloads: payloads.where("NOT readable").select("path"))
+    return _sort_out(
+        parsed, output, "rows", payload_rows, lambda payloads: payloads.where("NOT readable").select("path")
+    )
 
 
 def load_reviews(reviews: DataFrame, catalog: Catalog, output: str) -> OutputFolder:

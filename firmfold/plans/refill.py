@@ -21,7 +21,9 @@ def triage(candidates: DataFrame, catalog: Catalog, output: str) -> OutputFolder
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     folder = OutputFolder(catalog.spark, output)
     with folder.commit() as change:
-        change.replace("rows", triage_rows(candidates, catalog).withColumn("verdict", verdict), partition_by=["verdict"])
+        change.replace(
+            "rows", triage_rows(candidates, catalog).withColumn("verdict", verdict), partition_by=["verdict"]
+        )
     return folder
 
 
@@ -35,7 +37,9 @@ def plan_refills(
     return folder
 
 
-def _write_rows(change: Change, retry: Retry, candidates: DataFrame, catalog: Catalog, providers: Sequence[str]) -> None:
+def _write_rows(
+    change: Change, retry: Retry, candidates: DataFrame, catalog: Catalog, providers: Sequence[str]
+) -> None:
     """The first retry writes all rows; later ones write only those that they refilled."""
 
     def stored(rows: DataFrame) -> DataFrame:

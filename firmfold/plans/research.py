@@ -73,7 +73,9 @@ def research(
         change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
         listed = companies_of(change.table("calls"))
         companies, _ = concurrently(
-            catalog.spark, lambda: numbered(listed, first_id), lambda: _retry_failures(change, answers, catalog, retry_limit)
+            catalog.spark,
+            lambda: numbered(listed, first_id),
+            lambda: _retry_failures(change, answers, catalog, retry_limit),
         )
         calls = change.table("calls")
 
@@ -90,5 +92,6 @@ def research(
 
         concurrently(catalog.spark, store_payloads, store_profiles)
     if target:
-        publish(folder.table("profiles"), read_payload_lines(catalog.spark, folder.path("provider_json")), catalog, target)
+        payload_files = read_payload_lines(catalog.spark, folder.path("provider_json"))
+        publish(folder.table("profiles"), payload_files, catalog, target)
     return folder

@@ -31,7 +31,8 @@ def consolidation_summary(spark: SparkSession, tables: str) -> DataFrame:
 def golden_change_report(spark: SparkSession, tables: str) -> DataFrame:
     """The exported values that a fresh consolidation would fill, lose or change."""
     candidates, catalog = read_candidates(spark, tables)
-    return golden.change_report(candidates, last_rows(export_companies(read_table(spark, tables, "export_rows"))), catalog)
+    exported = last_rows(export_companies(read_table(spark, tables, "export_rows")))
+    return golden.change_report(candidates, exported, catalog)
 
 
 def review_fabrication_audit(spark: SparkSession, tables: str) -> DataFrame:

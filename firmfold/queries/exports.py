@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmfold.functions.json_text import utc_time
 from firmfold.model import HEADERS
 from firmfold.operators import reshape
+from firmfold.operators.refill import SLOT, worklist
 from firmfold.plans import sheets
 from firmfold.plans.company_files import company_file_listing, write_company_files
 from firmfold.plans.consolidate import consolidate
@@ -13,8 +14,10 @@ from firmfold.queries.ingest import uploads_of_kind
 from firmfold.runtime import scratch_path
 from firmfold.sinks.documents import markdown_tables, review_requests
 from firmfold.sinks.exports import write_long_csv
+from firmfold.sinks.folder import OutputFolder
+from firmfold.sources.calls import refill_requests
 from firmfold.sources.csv_files import read_long_csv
-from firmfold.sources.tables import read_catalog, read_sheet, read_table, read_tables
+from firmfold.sources.tables import read_candidates, read_catalog, read_sheet, read_table, read_tables
 
 
 def long_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,11 +33,16 @@ def wide_record_export(spark: SparkSession, tables: str) -> DataFrame:
     return written.table("records").select("company_id", "attribute_values")
 
 
-def flat_sheet_export(spark: SparkSession, tables: str) -> DataFrame:
-    """The long export, passed through its CSV form, as the cleaned records of the flat sheet."""
+def formatted_sheet(spark: SparkSession, tables: str) -> OutputFolder:
+    """Write the long export as CSV, and format that CSV as the flat sheet."""
     export_path = scratch_path(spark, "long_csv")
     write_long_csv(read_table(spark, tables, "export_rows").orderBy("line_no"), export_path)
-    return sheets.format_flat_sheet(export_path, read_catalog(spark, tables), scratch_path(spark, "flat")).table("records")
+    return sheets.format_flat_sheet(export_path, read_catalog(spark, tables), scratch_path(spark, "flat"))
+
+
+def flat_sheet_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The long export as the cleaned records of the flat sheet."""
+    return formatted_sheet(spark, tables).table("records")
 
 
 def wide_csv_import(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +57,8 @@ def nested_json_export(spark: SparkSession, tables: str) -> DataFrame:
     specs, candidates = read_tables(spark, tables, "attribute_specs", "candidate_rows")
     written = consolidate(specs, candidates, scratch_path(spark, "nested"), strict=True, exports=["long_json"])
     schema = (
-        "company_name string, generated_at string, is_valid boolean, error_count int, errors array<struct<sr_no: bigint>>,"
+        "company_name string, generated_at string, is_valid boolean, error_count int,"
+        " errors array<struct<sr_no: bigint>>,"
         f" rows array<struct<ID: string, `{HEADERS['value']}`: string, Source: string>>"
     )
     return spark.read.schema(schema).json(written.path("long_json")).select(
@@ -78,6 +87,12 @@ def render_review_requests(spark: SparkSession, tables: str) -> DataFrame:
     return review_requests(read_table(spark, tables, "candidate_rows"))
 
 
+def render_refill_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The request that a provider gets for each item of the refill worklist."""
+    candidates, catalog = read_candidates(spark, tables)
+    return refill_requests(worklist(candidates, catalog), catalog).select(*SLOT, "request")
+
+
 def unpivot_sheet(spark: SparkSession, tables: str) -> DataFrame:
     """The flat sheet as long candidate rows."""
     return reshape.unpivot_sheet(read_sheet(spark, tables), read_catalog(spark, tables))

@@ -61,7 +61,8 @@ def read_payload_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_provider_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """A summary of each company's merged payload, as written: its providers, ids and issues in order."""
-    merged = merge_payload_files(current_files(read_table(spark, tables, "payload_files")), scratch_path(spark, "merged"))
+    files = current_files(read_table(spark, tables, "payload_files"))
+    merged = merge_payload_files(files, scratch_path(spark, "merged"))
     schema = (
         "company_name string, providers array<string>, row_count bigint, rows array<struct<ID: string>>,"
         " validation struct<issue_count: bigint, issues: array<string>>"

@@ -51,7 +51,9 @@ def consolidate_reviewed(spark: SparkSession, tables: str) -> DataFrame:
     """Each company's rows as its latest review picked them, or by the rule if that review is unusable."""
     specs, candidates, reviews = read_tables(spark, tables, "attribute_specs", "candidate_rows", "review_responses")
     output = scratch_path(spark, "reviewed")
-    outputs = consolidate(specs, candidates, output, reviews=reviews, method=BY_REVIEW, exports=["long_json", "long_csv"])
+    outputs = consolidate(
+        specs, candidates, output, reviews=reviews, method=BY_REVIEW, exports=["long_json", "long_csv"]
+    )
     return profile_rows(outputs).select(*PAIR, "value", "source", "method")
 
 
@@ -65,7 +67,8 @@ def consolidate_payload_folder(spark: SparkSession, tables: str) -> DataFrame:
 def repair_failed_export(spark: SparkSession, tables: str) -> DataFrame:
     """The long export with its faulty companies rebuilt, and the method behind each row."""
     inputs = read_tables(spark, tables, "attribute_specs", "export_rows", "candidate_rows", "review_responses")
-    return profile_rows(repair_export(*inputs, scratch_path(spark, "repaired"))).select(*PAIR, "value", "source", "method")
+    outputs = repair_export(*inputs, scratch_path(spark, "repaired"))
+    return profile_rows(outputs).select(*PAIR, "value", "source", "method")
 
 
 def publish_profiles(spark: SparkSession, tables: str) -> DataFrame:

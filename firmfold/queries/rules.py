@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.plans.sheets import report_quality
+from firmfold.queries.exports import formatted_sheet
 from firmfold.rules import standard
 from firmfold.rules.cases import case_verdicts
 from firmfold.rules.configured import RuleBook
 from firmfold.rules.grading import grade
 from firmfold.runtime import scratch_path
+from firmfold.sources.csv_files import read_flat_sheet
 from firmfold.sources.tables import read_sheet, read_table
 
 # The year that counts as the present, fixed so that a sheet gets the same verdicts whenever it is checked.
@@ -26,6 +28,13 @@ def sheet_quality_report(spark: SparkSession, tables: str, year: int = REPORTING
     return report_quality(read_sheet(spark, tables), rules, scratch_path(spark, "quality"), year).table("rule_outcomes")
 
 
+def export_quality_report(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """The same report on the long export, by way of the flat sheet that is formatted from it."""
+    sheet = read_flat_sheet(spark, formatted_sheet(spark, tables).path("flat_csv"))
+    rules = read_table(spark, tables, "sheet_rules")
+    return report_quality(sheet, rules, scratch_path(spark, "quality"), year).table("rule_outcomes")
+
+
 def rule_case_verdicts(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Each acceptance case with its first sample, and whether it passed, failed or was skipped."""
     return case_verdicts(_rule_book(spark, tables), read_table(spark, tables, "url_probes"), year)

@@ -1,6 +1,7 @@
 """Checks of candidate rows, exports and payloads, and the retries that follow from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmfold.functions.providers import provider_key, source_label
 from firmfold.model import CONTENT, DELIVERY, PROVIDERS
@@ -33,6 +34,14 @@ def accept_candidate_rows(spark: SparkSession, tables: str) -> DataFrame:
     return rows.where("verdict = 'accepted'").select("row_id", *DELIVERY, "sr_no", *CONTENT)
 
 
+def quarantine_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each provider's rows are rejected for each reason, and the first of them."""
+    rejected = validation.triage_rows(*read_candidates(spark, tables)).where("reason IS NOT NULL")
+    return rejected.groupBy("provider", "reason").agg(
+        F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id")
+    )
+
+
 def strict_field_issues(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted values that break their attribute's length bounds, pattern or type."""
     return strict.field_issues(*read_candidates(spark, tables))
@@ -64,6 +73,12 @@ def provider_coverage(spark: SparkSession, tables: str, providers: str = ",".joi
     return payloads.provider_coverage(company_list, parse_payloads(current_files(writes)), providers)
 
 
+def payload_recount(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each current payload's own row and issue counts still hold under the attribute sheet in force."""
+    current = parse_payloads(current_files(read_table(spark, tables, "payload_files")))
+    return payloads.recount_payloads(current, read_catalog(spark, tables))
+
+
 def failed_provider_placeholders(spark: SparkSession, tables: str) -> DataFrame:
     """One 'Not Found' row per failed provider call and attribute."""
     failed = read_table(spark, tables, "provider_responses").where("error IS NOT NULL")

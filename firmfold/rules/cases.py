@@ -53,7 +53,9 @@ CELL_CASES = {
     "sign_rules": {
         "annual_profit": {_NEGATIVE: PASS, ZERO_LIKE: PASS, _POSITIVE: PASS},
         "yoy_growth_rate": {_NEGATIVE: PASS, ZERO_LIKE: PASS, _POSITIVE: PASS},
-        "net_promoter_score": {_NEGATIVE: PASS, "array_contains(numbers, -100D)": PASS, "array_min(numbers) < -100": FAIL},
+        "net_promoter_score": {
+            _NEGATIVE: PASS, "array_contains(numbers, -100D)": PASS, "array_min(numbers) < -100": FAIL
+        },
         "burn_rate": {_NEGATIVE: PASS, ZERO_LIKE: FAIL, _POSITIVE: PASS},
     },
     "percent_rules": {
@@ -200,7 +202,9 @@ LINK_CASES = [
 ]
 
 
-def _typed(text: str = "", integer: str = "", number: str = "", boolean: str = "", present: str = "") -> dict[str, tuple]:
+def _typed(
+    text: str = "", integer: str = "", number: str = "", boolean: str = "", present: str = ""
+) -> dict[str, tuple]:
     """The kinds of cell that each of the listed columns may hold."""
     allowed = [
         (text, ("text", "boolean")),
@@ -228,7 +232,9 @@ TYPE_CASES = {
     "year": (FAIL, _typed(integer="incorporation_year")),
     "whole_record": (
         PASS,
-        _typed(text="name overview_text employee_size", integer="incorporation_year office_count", number="annual_revenue"),
+        _typed(
+            text="name overview_text employee_size", integer="incorporation_year office_count", number="annual_revenue"
+        ),
     ),
     "link": (FAIL, _typed(text="logo_url")),
     "percentage": (FAIL, _typed(text="employee_turnover")),
@@ -274,7 +280,9 @@ def _private_suite(book: RuleBook, year: int) -> Suite:
     """Judges the first private record. An attribute without a rule may hold anything."""
     columns = [name for name in attribute_columns(book.sheet) if name not in WITHOUT_PRIVATE_CASE]
     rules = {name: Rule(name, {}, PASS) for name in columns} | {rule.column: rule for rule in PRIVATE_COMPANY_RULES}
-    graded = grade(private_records(book.sheet).orderBy("row_no").limit(1), [*rules.values()], every_cell=True, this_year=year)
+    graded = grade(
+        private_records(book.sheet).orderBy("row_no").limit(1), [*rules.values()], every_cell=True, this_year=year
+    )
     cases = [Case(name, "true", PASS, name in book.columns) for name in rules]
     return cases, graded.selectExpr("position + 1 AS case_no", "status AS actual", "row_no")
 
@@ -307,7 +315,9 @@ def _type_suite(book: RuleBook) -> Suite:
         return F.when(is_populated(text), F.when(text.rlike(WHOLLY_NUMBER), figure).otherwise(word))
 
     kinds = F.map_from_arrays(F.lit(columns), F.transform(trimmed_cells(columns), kind))
-    records = computed_once(book.sheet, kinds=kinds).select("row_no", "kinds", F.explode(F.lit([*TYPE_CASES])).alias("rule"))
+    records = computed_once(book.sheet, kinds=kinds).select(
+        "row_no", "kinds", F.explode(F.lit([*TYPE_CASES])).alias("rule")
+    )
     return _hits(records, cases, graded=False)
 
 
@@ -360,7 +370,9 @@ def case_verdicts(book: RuleBook, probes: DataFrame, this_year: int) -> DataFram
         ],
         "family: string, case_no: int, rule: string, selector: string, expected: string, runnable: boolean",
     )
-    hits = reduce(DataFrame.unionByName, (found.withColumn("family", F.lit(name)) for name, (_, found) in suites.items()))
+    hits = reduce(
+        DataFrame.unionByName, (found.withColumn("family", F.lit(name)) for name, (_, found) in suites.items())
+    )
     first = hits.groupBy("family", "case_no").agg(F.min(F.struct("row_no", "actual")).alias("sample"))
     outcome = (
         F.when(~F.col("runnable"), "skipped_missing_column")

@@ -65,7 +65,9 @@ class RuleBook:
     def url_spot_check(self, size: int = SPOT_CHECK_SIZE) -> DataFrame:
         """Per 'url' rule and status, the count and the first among the rule's first ``size`` cells."""
         return first_rows(self.url_formats(), ["rule"], size).groupBy("rule", "status").agg(
-            F.count("*").cast("int").alias("hits"), F.min("row_no").alias("row_no"), F.min_by("url", "row_no").alias("url")
+            F.count("*").cast("int").alias("hits"),
+            F.min("row_no").alias("row_no"),
+            F.min_by("url", "row_no").alias("url"),
         )
 
     def list_formats(self) -> DataFrame:
@@ -104,7 +106,8 @@ class RuleBook:
         """Per 'custom' rule: of the cells that its selector finds, how many wholly match its pattern."""
         rules, malformed = [], []
         for rule in self._applicable("custom"):
-            selected, valid = self._matches("text", rule.selector, "anywhere"), self._matches("text", rule.pattern, "whole")
+            selected = self._matches("text", rule.selector, "anywhere")
+            valid = self._matches("text", rule.pattern, "whole")
             if selected and valid:
                 rules.append(Rule(rule.column_name, {f"NOT {selected}": None, valid: PASS}, rule_id=rule.rule_id))
             else:
@@ -117,9 +120,11 @@ class RuleBook:
             F.min(F.when(status.isNotNull(), F.col("row_no"))).alias("first_selected_row"),
             F.min(F.when(status == FAIL, F.col("row_no"))).alias("first_failed_row"),
         )
-        joined = self._listed("custom", malformed).join(counted, "rule_id", "left").fillna(0, ["selected", "passed", "failed"])
-        outcome = "coalesce(obstacle, CASE WHEN selected = 0 THEN 'no_sample' WHEN failed > 0 THEN 'fail' ELSE 'pass' END)"
-        return joined.selectExpr("rule_id", f"{outcome} AS outcome", *counted.columns[1:])
+        joined = self._listed("custom", malformed).join(counted, "rule_id", "left")
+        verdict = "CASE WHEN selected = 0 THEN 'no_sample' WHEN failed > 0 THEN 'fail' ELSE 'pass' END"
+        return joined.fillna(0, ["selected", "passed", "failed"]).selectExpr(
+            "rule_id", f"coalesce(obstacle, {verdict}) AS outcome", *counted.columns[1:]
+        )
 
     def _listed(self, family: str, malformed: Sequence[str] = ()) -> DataFrame:
         """Every rule of a family, with the ``obstacle`` that keeps it from running."""
@@ -159,7 +164,9 @@ class RuleBook:
             }
             for rule in rules
         ]
-        listed = constant_rows(self.spark, settings, "rule_id: string, fewest: int, compared: array<string>, lacks_column: boolean")
+        listed = constant_rows(
+            self.spark, settings, "rule_id: string, fewest: int, compared: array<string>, lacks_column: boolean"
+        )
         counted = listed.join(groups, "rule_id", "left").withColumn(
             "varying_columns", F.array_size(F.array_intersect("compared", "varying"))
         )
@@ -170,7 +177,9 @@ class RuleBook:
             .when(F.col("varying_columns") == 0, "no_difference")
             .otherwise("pass")
         )
-        return counted.fillna(0).select("rule_id", "matches", "distinct_names", "varying_columns", outcome.alias("outcome"))
+        return counted.fillna(0).select(
+            "rule_id", "matches", "distinct_names", "varying_columns", outcome.alias("outcome")
+        )
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:

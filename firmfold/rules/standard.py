@@ -81,7 +81,9 @@ YEAR_RULES = [
 
 RATIO_BANDS = [
     Rule("cac_ltv_ratio", {"number = 0 OR number BETWEEN 0.2 AND 0.5": PASS, "number BETWEEN 0 AND 1": WARNING}),
-    Rule("burn_multiplier", {"number < 0": FAIL, "number = 0": PASS, "number <= 1.5": ACCEPTABLE, "number < 2": WARNING}),
+    Rule(
+        "burn_multiplier", {"number < 0": FAIL, "number = 0": PASS, "number <= 1.5": ACCEPTABLE, "number < 2": WARNING}
+    ),
     Rule(
         "fixed_vs_variable_pay",
         {
@@ -169,7 +171,10 @@ RECENT_EVENTS = [
         + wholly(r"https?://(www\.)?pronet\.example/in/[A-Za-z0-9_-]+/?", "ceo_linkedin_url"),
     ),
     RecentEvent(
-        "funding", ("recent_funding_rounds", "valuation"), "contains(recent_funding_rounds, recent_year)", ("valuation",)
+        "funding",
+        ("recent_funding_rounds", "valuation"),
+        "contains(recent_funding_rounds, recent_year)",
+        ("valuation",),
     ),
     RecentEvent(
         "launch",
@@ -195,7 +200,9 @@ def grade_recent_events(sheet: DataFrame, recent_year: int) -> DataFrame:
             selected = F.expr(event.mention)
             for name in event.populated:
                 selected &= is_populated(trimmed(name))
-            verdicts.append(F.when(selected, F.struct(F.lit(event.name).alias("rule"), F.expr(event.demand).alias("met"))))
+            verdicts.append(
+                F.when(selected, F.struct(F.lit(event.name).alias("rule"), F.expr(event.demand).alias("met")))
+            )
     facts = sheet.withColumns({"recent_year": F.lit(str(recent_year)), "has_name": is_populated(trimmed("name"))})
     events = F.array_compact(F.array(*verdicts).cast("array<struct<rule: string, met: boolean>>"))
     told = computed_once(facts, events=events).where("size(events) > 0")

@@ -42,8 +42,8 @@ class Outputs:
         """The figures and verdicts that jobs recorded with their outputs."""
         return self._manifest["report"]
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._manifest["outputs"]
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._manifest["outputs"]))
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up an output, oldest first."""

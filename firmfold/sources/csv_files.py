@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from firmfold.catalog import Catalog
 from firmfold.functions.delimited import BYTE_ORDER_MARK
 from firmfold.functions.literals import sql_name
 from firmfold.functions.text import or_empty
 from firmfold.model import HEADERS
 from firmfold.operators.grouping import number_rows
-from firmfold.runtime import require_columns
+from firmfold.runtime import require_columns, staged
 
 LONG_HEADERS = {"company_name": "company_name", **HEADERS}
 
@@ -37,8 +38,14 @@ def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("line_no", *(or_empty(sql_name(header)).alias(name) for name, header in LONG_HEADERS.items()))
 
 
-def read_flat_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """A flat sheet ready for the quality rules: ``row_no`` is its order, and also a missing ``company_id``."""
+def read_flat_sheet(spark: SparkSession, path: str, catalog: Catalog | None = None) -> DataFrame:
+    """A flat sheet ready for the quality rules: ``row_no`` is its order, and also an absent ``company_id``.
+
+    With a catalog, columns headed by an attribute's label get that attribute's column name.
+    """
     sheet = number_rows(read_text_csv(spark, path), ["line_no"], "row_no").drop("line_no")
+    if catalog is not None:
+        by_label = {attribute.parameter: attribute.column_name for attribute in catalog.attributes}
+        sheet = sheet.toDF(*(by_label.get(header, header) for header in sheet.columns))
     company_id = F.col("company_id" if "company_id" in sheet.columns else "row_no")
-    return sheet.withColumn("company_id", company_id.cast("bigint"))
+    return staged(sheet.withColumn("company_id", company_id.cast("bigint")))

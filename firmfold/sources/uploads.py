@@ -4,15 +4,15 @@ Every function takes rows with ``upload_id``, ``path`` and binary ``content``, a
 inside the task that holds it. A bad file is reported and never stops the others.
 """
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmfold.functions.delimited import BYTE_ORDER_MARK, decoded, encoding_of, fields, records, utf8_text
 from firmfold.functions.json_text import has_type, json_get, parse_document
-from firmfold.functions.literals import sql_text
-from firmfold.functions.text import WHITE_SPACE, trim_sql, trimmed
+from firmfold.functions.text import trim_sql
 from firmfold.model import CORE_COLUMNS
 from firmfold.operators.grouping import computed_once, number_rows
 
@@ -42,7 +42,6 @@ SPEC_PLAIN_FIELDS = (
 NO_BOUND = ("", "as needed", "na", "n/a")
 
 _BOUNDS = ("minimum_element", "maximum_element")
-_ENTRIES = "array<array<struct<key: string, value: string>>>"
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -55,22 +54,27 @@ def _json_entries(key: str, element: str) -> Column:
     """The list that ``document`` is, or holds under ``key``; empty for an object without it; else null."""
     kind = f"array<{element}>"
     lacks_key = ~F.map_contains_key(json_get("document", "", "map<string,boolean>"), key)
-    return F.coalesce(json_get("document", "", kind), json_get("document", f".{key}", kind), F.when(lacks_key, F.array()))
+    return F.coalesce(
+        json_get("document", "", kind), json_get("document", f".{key}", kind), F.when(lacks_key, F.array())
+    )
 
 
 def company_list_entries(uploads: DataFrame) -> DataFrame:
     """One row per entry of each JSON company list, or per rejected file; ``problem`` says what is wrong."""
     text = F.try_validate_utf8(F.col("content").cast("string"))
     parsed = computed_once(uploads, document=parse_document(text))
-    files = parsed.select("upload_id", "path", _json_entries("companies", "variant").alias("entries"))
-    entries = files.selectExpr("upload_id", "path", "entries IS NULL AS rejected", "entries").selectExpr(
-        "upload_id", "path", "rejected", "posexplode_outer(entries)"
+    entries = parsed.withColumn("entries", _json_entries("companies", "variant")).selectExpr(
+        "upload_id", "path", "entries IS NULL AS rejected", "posexplode_outer(entries) AS (place, entry)"
     )
-    name = F.try_variant_get("col", "$.company_name", "variant")
+    name = F.try_variant_get("entry", "$.company_name", "variant")
     company_name = F.when(has_type(name, "STRING"), name.cast("string"))
     problem = F.when(F.col("rejected"), "not a list of companies").when(company_name.isNull(), "no company_name")
-    return entries.where("rejected OR pos IS NOT NULL").select(
-        "upload_id", "path", (F.col("pos") + 1).alias("entry_no"), company_name.alias("company_name"), problem.alias("problem")
+    return entries.where("rejected OR place IS NOT NULL").select(
+        "upload_id",
+        "path",
+        (F.col("place") + 1).alias("entry_no"),
+        company_name.alias("company_name"),
+        problem.alias("problem"),
     )
 
 
@@ -79,80 +83,80 @@ def _by_delimiter(split: Callable[[Column, str], Column], text: Column) -> Colum
     return F.coalesce(*(F.when(F.col("delimiter") == mark, split(text, mark)) for mark in DELIMITERS))
 
 
-def _delimited_spec_entries(texts: DataFrame) -> DataFrame:
+def _delimited_spec_records(texts: DataFrame) -> DataFrame:
+    """One row per record, with its ``headers`` and ``cells``; a file that isn't text gives one without cells."""
     first_line = F.regexp_extract("text", r"\A[^\r\n]*", 0)
-    without = (F.struct(F.length(F.replace(first_line, F.lit(mark))).alias("rest"), F.lit(place).alias("place"),
-                        F.lit(mark).alias("mark")) for place, mark in enumerate(DELIMITERS))
-    sniffed = computed_once(texts, delimiter=F.least(*without)["mark"])
-    table = F.transform(_by_delimiter(records, F.col("text")), lambda record: _by_delimiter(fields, record))
-    body = F.filter("table", lambda _, index: index > 0)
-    entries = F.transform(body, lambda cells: F.arrays_zip(F.get("table", 0), cells)).cast(_ENTRIES)
-    return computed_once(sniffed, table=table).select("upload_id", "path", entries.alias("entries"))
+    uses = F.array(*(F.regexp_count(first_line, F.lit(re.escape(mark))) for mark in DELIMITERS))
+    commonest = F.element_at(F.lit(list(DELIMITERS)), F.array_position(uses, F.array_max(uses)).cast("int"))
+    split = computed_once(texts, delimiter=commonest).withColumn("lines", _by_delimiter(records, F.col("text")))
+    lines = computed_once(split, headers=_by_delimiter(fields, F.get("lines", 0))).select(
+        "upload_id", "path", "delimiter", "headers", F.posexplode_outer("lines").alias("place", "line")
+    )
+    cells = _by_delimiter(fields, F.col("line"))
+    return lines.where("NOT place <=> 0").select("upload_id", "path", "place", "headers", cells.alias("cells"))
 
 
-def _json_spec_entries(texts: DataFrame) -> DataFrame:
-    parsed = computed_once(texts, document=parse_document(F.col("text")))
-    objects = _json_entries("parameters", "map<string,string>")
-    return parsed.select("upload_id", "path", F.transform(objects, F.map_entries).alias("entries"))
+def _json_spec_records(texts: DataFrame) -> DataFrame:
+    """One row per entry, with its ``headers`` and ``cells``; what isn't a list of objects gives one without cells."""
+    objects = F.coalesce(_json_entries("parameters", "map<string,string>"), F.array(F.lit(None)))
+    listed = computed_once(texts, document=parse_document(F.col("text"))).select("*", F.posexplode(objects))
+    return listed.selectExpr(
+        "upload_id", "path", "pos AS place", "map_keys(col) AS headers", "map_values(col) AS cells"
+    )
 
 
-def _by_header(entries: Column) -> Column:
-    """A record's entries as a map by trimmed, lower-cased header; of two equal headers the later counts."""
-    headers = F.transform(F.reverse(entries), lambda e: F.struct(F.lower(trimmed(e["key"])).alias("key"), e["value"]))
+def _spec_texts(listed: DataFrame) -> DataFrame:
+    """Each record's fields as trimmed texts. Of two equal headers the later counts."""
+    tidied = listed.withColumn("headers", F.expr(f"reverse(transform(headers, name -> lower({trim_sql('name')})))"))
+    by_header = """map_from_entries(transform(array_distinct(headers),
+        name -> struct(name, get(cells, int(size(headers) - array_position(headers, name))))))"""
 
-    def as_map(named: Column) -> Column:
-        return F.map_from_entries(F.filter(named, lambda e, at: F.array_position(named["key"], e["key"]) == at + 1))
+    def first_filled(headers: tuple[str, ...]) -> str:
+        return "".join(f"nullif(record['{header}'], ''), " for header in headers)
 
-    return F.transform(F.array(headers), as_map)[0]
+    aliases = SPEC_ALIASES | {name: (name,) for name in SPEC_PLAIN_FIELDS}
+    where = ["upload_id", "path", "place"]
+    picked = computed_once(tidied, record=F.expr(by_header)).selectExpr(
+        *where,
+        "cells IS NULL AS malformed",
+        *(f"coalesce({first_filled(headers)}'') AS {name}" for name, headers in aliases.items()),
+    )
+    return picked.selectExpr(*where, "malformed", *(f"{trim_sql(name)} AS {name}" for name in aliases))
 
 
-def _bound(text: Column) -> Column:
+def _bound(name: str) -> Column:
+    text = F.col(name)
     is_number = text.rlike(r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z")
     return F.when(is_number, F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")))
 
 
-def _typed_spec(spec: Column) -> Column:
-    """A record of texts with its numbers read, its kind defaulted, and ``legible`` if the numbers are numbers."""
-    sr_no = F.when(spec["sr_no"].rlike(r"\A[-+]?[0-9]+\z"), spec["sr_no"].try_cast("bigint"))
-    implied = F.when(F.lower(spec["granularity"]).contains("one to many"), "Composite").otherwise("Atomic")
-    legible, typed = sr_no.isNotNull(), spec.withField("sr_no", sr_no)
-    for name in _BOUNDS:
-        bound = _bound(spec[name])
-        legible &= bound.isNotNull() | F.lower(spec[name]).isin(*NO_BOUND)
-        typed = typed.withField(name, bound)
-    return (
-        typed.withField("ac", F.when(spec["ac"] == "", implied).otherwise(spec["ac"]))
-        .withField("required", F.lower(spec["nullability"]).contains("not null"))
-        .withField("legible", legible)
-    )
-
-
 def parse_spec_files(uploads: DataFrame) -> DataFrame:
-    """One row per attribute sheet, JSON or delimited: its ``specs``, or the ``problem`` that rejects it."""
+    """The records of attribute sheets, JSON or delimited, each with the ``problem`` that rejects its whole file."""
     text = F.ltrim(utf8_text(F.col("content")), F.lit(BYTE_ORDER_MARK))
     texts = uploads.select("upload_id", "path", text.alias("text"))
     is_json = F.lower("path").endswith(".json")
-    files = _json_spec_entries(texts.where(is_json)).unionByName(_delimited_spec_entries(texts.where(~is_json)))
+    listed = _json_spec_records(texts.where(is_json)).unionByName(_delimited_spec_records(texts.where(~is_json)))
 
-    def first_filled(headers: tuple[str, ...]) -> str:
-        filled = ", ".join(f"IF(record['{header}'] != '', record['{header}'], NULL)" for header in headers)
-        return f"btrim(coalesce({filled}, ''), {sql_text(WHITE_SPACE)})"
-
-    aliases = SPEC_ALIASES | {name: (name,) for name in SPEC_PLAIN_FIELDS}
-    picked = ", ".join(f"{first_filled(headers)} AS {name}" for name, headers in aliases.items())
-    with_id = F.expr(f"filter(transform(records, record -> struct({picked})), spec -> spec.sr_no != '')")
-    mapped = computed_once(files, records=F.transform("entries", _by_header))
-    typed = computed_once(mapped, specs=F.transform(with_id, _typed_spec))
-    problem = F.when(F.isnull("records") | F.exists("records", F.isnull), "malformed file").when(
-        F.array_contains("specs.legible", False), "an id or a bound is not a number"
-    )
-    return typed.select("upload_id", "path", problem.alias("problem"), "specs")
-
-
-def spec_records(spec_files: DataFrame) -> DataFrame:
-    """The records of the accepted ``parse_spec_files``, numbered from 1 in each file."""
-    listed = spec_files.where("problem IS NULL").selectExpr("upload_id", "posexplode(specs)")
-    return listed.selectExpr("upload_id", "pos + 1 AS record_no", "col.*").drop("legible")
+    sr_no = F.regexp_substr("sr_no", F.lit(r"\A[-+]?[0-9]+\z")).try_cast("bigint")
+    problem = F.when(F.col("malformed"), "malformed file").when(sr_no.isNull(), "an id is not an integer")
+    for name in _BOUNDS:
+        problem = problem.when(_bound(name).isNull() & ~F.lower(name).isin(*NO_BOUND), "a bound is not a number")
+    implied = F.when(F.lower("granularity").contains("one to many"), "Composite").otherwise("Atomic")
+    file = Window.partitionBy("upload_id")
+    typed = {
+        "sr_no": sr_no,
+        **{name: _bound(name) for name in _BOUNDS},
+        "ac": F.when(F.col("ac") == "", implied).otherwise(F.col("ac")),
+        "required": F.lower("nullability").contains("not null"),
+        "record_no": F.row_number().over(file.orderBy("place")),
+        "problem": F.max(problem).over(file),
+    }
+    return _spec_texts(listed).where("malformed OR sr_no != ''").withColumns(typed).drop("place", "malformed")
+
+
+def spec_records(parsed: DataFrame) -> DataFrame:
+    """The records of the sheets that ``parse_spec_files`` accepts."""
+    return parsed.where("problem IS NULL").drop("path", "problem")
 
 
 def parse_sheet_files(uploads: DataFrame) -> DataFrame:

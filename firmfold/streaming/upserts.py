@@ -44,7 +44,9 @@ def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: s
             "offered + coalesce(stored.candidates, 0) AS candidates",
         )
         strays = with_sr_no(batch).where(~catalog.knows()).drop("sr_no")
-        concurrently(change.spark, lambda: change.upsert("golden", merged, PAIR), lambda: change.append("quarantine", strays))
+        concurrently(
+            change.spark, lambda: change.upsert("golden", merged, PAIR), lambda: change.append("quarantine", strays)
+        )
 
     return commit_batches(candidates, output, apply, every)
 
@@ -60,7 +62,9 @@ def upsert_payloads(files: DataFrame, output: str, every: str | None = None) ->
         change.create("payloads", _PAYLOAD_SCHEMA, PAYLOAD_KEY)
         described = parse_payloads(batch).withColumnsRenamed({"path": "source_file", "content": "payload"})
         with cached(described.select(*PAYLOAD_KEY, *newest, "written_at", "readable")) as parsed:
-            change.append("quarantine", parsed.where("NOT readable").select("file_id", "source_file", "written_at", "payload"))
+            change.append(
+                "quarantine", parsed.where("NOT readable").select("file_id", "source_file", "written_at", "payload")
+            )
             offers = parsed.where("readable").groupBy(*PAYLOAD_KEY).agg(
                 F.max_by(F.struct(*newest), "file_id").alias("offer"),
                 F.count("*").alias("offered"),

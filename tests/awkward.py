@@ -15,22 +15,42 @@ import pyarrow.parquet as pq
 from firmfold.model import HEADERS
 from tests.support import data_folder
 
-COMPANIES = ["Acme", "Acme", "Acme", "Acme ", "ACME", "A&B", "A+B", "", " ", "工房", "___", "Z😀"]
+COMPANIES = ["Acme", "Acme", "Acme", "Acme ", "ACME", "A&B", "A+B", "", "\u00a0", "工房", "___", "Z😀"]
 PROVIDERS = ["vexlo", "vexlo", "morqa", "dunik", "Morqa", " dunik\t", "desk", ""]
-KINDS = ["Atomic", "Atomic", "Composite", " ATOMIC ", "composite", "Atomic", "List", "", None]
+KINDS = ["Atomic", "Atomic", "Composite", " ATOMIC\u2003", "composite", "Atomic", "List", "", None]
 URLS = ["https://a.example", "https://a.example//", "https://a.example/feed", "HTTP://b.example", "//c.example", "@@h"]
 VALUES = [
-    *(None, "", " ", "　", "N/A", " not FOUND ", "-", "NULL", "nan", "None\u0085", "unKnown"),
+    *(None, "", " ", "\u3000", "N/A", " not FOUND ", "-", "NULL", "nan", "None\u0085", "un\u212anown"),
     *(";", "; ;", "a;b", "A; b;c", "n/a;x", "Direct; Nope; Direct", "a, b", ",", "Lima, Peru; Oslo"),
-    *("ab", "😀😀", "￮￮", "~x", "x~ ", "\x1fx", " é ", 'say "hi"', '"', '""x', "back\\", "a|b"),
-    *("two\nlines", "crlf\r\nhere", "cr\rhere", "﻿mark", "#hash", "long " * 500),
+    *("ab", "😀😀", "\uffee\uffee", "~x", "x~ ", "\x1fx", "\u2003é\u00a0", 'say "hi"', '"', '""x', "back\\", "a|b"),
+    *("two\nlines", "crlf\r\nhere", "cr\rhere", "\ufeffmark", "#hash", "long " * 500),
     *("Startup", "Private", "Private", " Private", "Profitable", "High ; x", "Highly", "Positive", "Fixed only"),
-    *("0", "-0", "5", "<5%", "12", "20", "0.2", "1.5", "100", "100.9", "-100", "101", "1,200", "1d", "1e3", "٣", "9" * 400),
-    *("60-40", "50% / 50%", "0:100", "070:030", "100:0", "$2.45 B", "-$7M", "10-20M", "3 million", "∞", "Zero"),
+    *(
+        "0",
+        "-0",
+        "5",
+        "<5%",
+        "12",
+        "20",
+        "0.2",
+        "1.5",
+        "100",
+        "100.9",
+        "-100",
+        "101",
+        "1,200",
+        "1d",
+        "1e3",
+        "٣",
+        "9" * 400,
+    ),
+    *("60-40", "50% / 50%", "0:100", "070:030", "100:0", "$2.45 B", "-$7M", "10-20M", "3\u00a0million", "∞", "Zero"),
     *("1999", "1999.5", "1799 1800 20250", "2025", "IPO 2025", "planned 2030", "Acquired 2025, 2031", "2027"),
     *("a@b.c", "A@B.C ", "no mail", "https://pronet.example/in/x", "Ann O'Neil", *URLS),
 ]
-TIMES = ["2026-03-08T02:30:00+00:00", "2026-01-01T00:00:00.000001-05:30", "2026-06-30T23:59:59Z", "2026-13-01", "soon", None]
+TIMES = [
+    "2026-03-08T02:30:00+00:00", "2026-01-01T00:00:00.000001-05:30", "2026-06-30T23:59:59Z", "2026-13-01", "soon", None
+]
 
 
 class _Maker:
@@ -50,7 +70,7 @@ class _Maker:
 
     def row(self, sr_no: int | None = None) -> dict:
         number = sr_no or self.pick(self.busy)
-        spellings = [str(number)] * 6 + [f" {number:03d} "]
+        spellings = [str(number)] * 6 + [f"\u2003{number:03d} "]
         strays = [] if sr_no else [None, "", "0", "999", f"{number}.0", f"+{number}", "٣", "1" * 19]
         labels = {name: self.pick(["x"] * 8 + [" y ", " ", None]) for name in ("category", "parameter", "source")}
         return {"id": self.pick(spellings * 3 + strays), "ac": self.pick(KINDS), "value": self.pick(VALUES), **labels}
@@ -64,7 +84,9 @@ class _Maker:
 
     def spoiled(self, document: dict) -> str:
         text = json.dumps(document, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False]))
-        return self.pick([text] * 12 + [f" {text}\n", text[:-1], text + "x", text + text, f"[{text}]", "", "null", "{}"])
+        return self.pick(
+            [text] * 12 + [f" {text}\n", text[:-1], text + "x", text + text, f"[{text}]", "", "null", "{}"]
+        )
 
     def markdown(self) -> str | None:
         names = self.random.sample(list(HEADERS), self.pick([6, 6, 5]))
@@ -73,7 +95,8 @@ class _Maker:
         def line(cells) -> str:
             texts = [cell or "" for cell in cells]
             quoted = ['"' + text.replace('"', '""') + '"' if '"' in text or "|" in text else text for text in texts]
-            return self.pick(["|", "|", " |", "||"]) + "|".join(pad + text + pad for text in quoted) + self.pick(["|", ""])
+            opening, closing = self.pick(["|", "|", "\u2003|", "||"]), self.pick(["|", ""])
+            return opening + "|".join(pad + text + pad for text in quoted) + closing
 
         lines = ["Here | it is", line(HEADERS[n].upper().replace(" /", "  /") for n in names), line([":--"] * 6), "|"]
         lines += [line(row[name] for name in names) for row in self.some_rows()]
@@ -86,7 +109,9 @@ class _Maker:
             "generated_at": self.pick(TIMES),
             "row_count": self.pick([3, None]),
             "rows": self.pick([self.file_rows()] * 5 + [None]),
-            "validation": {"phase": "x", "issue_count": self.pick([2, None]), "issues": self.pick([[], ["b", "a", "b"]])},
+            "validation": {
+                "phase": "x", "issue_count": self.pick([2, None]), "issues": self.pick([[], ["b", "a", "b"]])
+            },
             "error": self.pick([None, None, None, "", "timeout"]),
         }
         return self.spoiled({key: value for key, value in document.items() if self.random.random() < 0.93})
@@ -130,7 +155,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     def asked() -> dict:
         return {"company_name": pick(COMPANIES), "provider": pick(PROVIDERS)}
 
-    write("company_list", [{"list_no": at, "company_name": name} for at, name in enumerate([*COMPANIES, None, "Unseen"])])
+    write(
+        "company_list", [{"list_no": at, "company_name": name} for at, name in enumerate([*COMPANIES, None, "Unseen"])]
+    )
 
     flawless = {"run_id": 3, "company_name": "Tidy", "provider": "vexlo", "generated_at": make.time()}
     flawless |= {"category": "x", "ac": "Atomic", "parameter": "x", "value": "x", "source": "x"}
@@ -178,7 +205,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     columns = pq.read_schema(f"{given}/company_sheet.parquet").names[3:]
     records = [{name: pick(VALUES) for name in columns} for _ in range(60)]
     records += [record | {"nature_of_company": "Subsidiary", "recent_news": "2025"} for record in records[:25]]
-    records += [{}, {}, {"name": ""}, {"exit_strategy_history": "IPO 2025"}, records[0], records[0] | {columns[-1]: "x"}]
+    records += [
+        {}, {}, {"name": ""}, {"exit_strategy_history": "IPO 2025"}, records[0], records[0] | {columns[-1]: "x"}
+    ]
     places = ({"row_no": 3 * at, "company_id": pick(range(-5, 45)), "exported_at": make.time()} for at in range(999))
     write("company_sheet", [place | record for record, place in zip(records, places)])
 

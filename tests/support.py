@@ -22,7 +22,9 @@ NOON = datetime(2026, 3, 1, 12)
 def spec(sr_no: int, column_name: str, **settings) -> dict:
     """An attribute that allows anything, apart from the given settings."""
     labels = {"parameter": column_name.title(), "category": "Basics", "ac": "Atomic", "data_type": "TEXT"}
-    return {"sr_no": str(sr_no), "column_name": column_name, "nullability": "", "regex_pattern": "", **labels, **settings}
+    return {
+        "sr_no": str(sr_no), "column_name": column_name, "nullability": "", "regex_pattern": "", **labels, **settings
+    }
 
 
 SPECS = [

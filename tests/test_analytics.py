@@ -88,7 +88,9 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, chunk_size):
     edges = [*itertools.pairwise(chain), *((hub[0], node) for node in hub), *pairs, *pairs]
     random.Random(4).shuffle(edges)
     members = defaultdict(list)
-    for node, label in rows_of(connected_components(frame(spark, "a long, b long", edges), chunk_size), "node", "label"):
+    for node, label in rows_of(
+        connected_components(frame(spark, "a long, b long", edges), chunk_size), "node", "label"
+    ):
         members[label].append(node)
     assert sorted(members.values()) == sorted(map(sorted, [chain, hub, *pairs]))
 

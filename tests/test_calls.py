@@ -19,13 +19,16 @@ def test_each_company_is_asked_once_per_provider_and_failures_are_recorded(spark
 
     listed = frame(spark, "company_list", [(1, "Acme"), (2, "Acme"), (3, None)])
     replies = calls.ask(calls.profile_requests(listed, catalog, "Vexlo, morqa"), client, tasks=2)
-    assert rows_of(replies, "company_name", "provider", "error") == [("Acme", "morqa", "TimeoutError"), ("Acme", "vexlo", None)]
+    assert rows_of(replies, "company_name", "provider", "error") == [
+        ("Acme", "morqa", "TimeoutError"), ("Acme", "vexlo", None)
+    ]
     assert rows_of(markdown_rows(replies), "id", "source") == [("10", "Profile this company: Acme")]
 
 
 def test_a_refill_request_names_the_attribute_and_its_issues(spark, catalog):
     rows = frame(spark, "candidate_rows", [candidate(1, "1", "Acme"), candidate(2, "10", "Peru")])
-    [reply] = calls.ask(calls.refill_requests(worklist(rows, catalog), catalog), lambda _, request: request, 1).collect()
+    requests = calls.refill_requests(worklist(rows, catalog), catalog)
+    [reply] = calls.ask(requests, lambda _, request: request, tasks=1).collect()
     assert reply.sr_no == 2
     assert {"Company: Acme", "Minimum: 4", "Issues with your last answer: missing row"} <= set(reply.body.splitlines())
     assert "Maximum" not in reply.body
@@ -54,7 +57,8 @@ def test_the_default_fetcher_reads_the_start_of_the_page(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("failure", "status", "error"), [(HTTPError("", 404, "", None, None), 404, "http"), (TimeoutError(), None, "network")]
+    ("failure", "status", "error"),
+    [(HTTPError("", 404, "", None, None), 404, "http"), (TimeoutError(), None, "network")],
 )
 def test_the_default_fetcher_records_failures(monkeypatch, failure, status, error):
     def refuse(request, timeout):

@@ -26,7 +26,7 @@ def all_texts(alphabet, longest):
 
 @pytest.mark.parametrize("by_name", [True, False])
 def test_trimming_removes_exactly_unicode_white_space(spark, by_name):
-    texts = all_texts(" \t\x85\xa0　\x1f!~\x7fàa😀", 3)
+    texts = all_texts(" \t\x85\xa0\u3000\x1f!~\x7fàa😀", 3)
     trimmed = evaluate(spark, [*texts, None], text.trimmed("t" if by_name else F.col("t")))
     assert trimmed == [t.strip(text.WHITE_SPACE) for t in texts] + [None]
     assert len(text.WHITE_SPACE) == 25
@@ -71,7 +71,20 @@ def test_delimited_text_is_split_as_the_csv_module_does(spark):
 
 @pytest.mark.parametrize(
     "pattern",
-    [r"\w+", r"\d", r"a.b", r"(?i)É", r"a$", r"[[a]", r"[a&&b]", r"[]a]", r"a{,2}", r"a{", r"(?P<x_1>a)(?P=x_1)", "a|b"],
+    [
+        r"\w+",
+        r"\d",
+        r"a.b",
+        r"(?i)É",
+        r"a$",
+        r"[[a]",
+        r"[a&&b]",
+        r"[]a]",
+        r"a{,2}",
+        r"a{",
+        r"(?P<x_1>a)(?P=x_1)",
+        "a|b",
+    ],
 )
 def test_stored_patterns_match_as_in_perl_style_engines(spark, pattern):
     texts = ["é", "٣", "a", "aa", "a\n", "a\rb", "ba", "[", "&", "]", "a{", ""]
@@ -86,7 +99,9 @@ def test_malformed_patterns_are_recognised(spark, pattern):
 
 
 def test_a_document_must_be_exactly_one_json_value(spark):
-    texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", "", None]
+    texts = [
+        '{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", "", None
+    ]
     parsed = frame(spark, "t string", [(t,) for t in texts]).withColumn("d", json_text.parse_document(F.col("t")))
     assert [row.t for row in parsed.where(json_text.json_get("d", ".a", "int") == 1).collect()] == texts[:2]
 

@@ -120,13 +120,16 @@ def test_repairing_an_export_reports_both_verdicts(spark, specs, output):
     export.append({"line_no": 9, "company_name": " Acme", "id": "x"})
     inputs = [("export_rows", export), ("candidate_rows", [candidate(1, "1", "Acme")]), ("review_responses", [])]
     folder = repair_export(specs, *(frame(spark, *given) for given in inputs), output)
-    assert rows_of(profile_rows(folder).where("sr_no = 1"), "value", "method") == [("Acme", "deterministic"), ("kept", "export")]
+    found = rows_of(profile_rows(folder).where("sr_no = 1"), "value", "method")
+    assert found == [("Acme", "deterministic"), ("kept", "export")]
     assert not folder.report["export_checks_before"]["numeric_ids"]
     assert all(folder.report["export_checks"].values())
 
 
 def test_every_row_is_accepted_or_quarantined_with_its_reason(spark, catalog, output):
-    rows = [candidate(1, "1", " "), candidate(2, "01", " Acme "), candidate(3, "1", " Later "), candidate(4, "one", "x")]
+    rows = [
+        candidate(1, "1", " "), candidate(2, "01", " Acme "), candidate(3, "1", " Later "), candidate(4, "one", "x")
+    ]
     rows += [candidate(5, "99", "x"), candidate(6, "2", "x", ac=None)]
     stored = triage(frame(spark, "candidate_rows", rows), catalog, output).table("rows")
     assert rows_of(stored, "row_id", "verdict", "reason", "value") == [
@@ -146,7 +149,8 @@ def test_retries_stop_early_and_each_leaves_its_rows(spark, catalog, output):
     folder = refill(rows, frame(spark, "refill_answers", answers), catalog, output, retry_limit=3)
     assert folder.report == {"issues_before": 2, "issues_after_each_retry": [1, 0]}
     assert rows_of(folder.table("failing_ids"), "retry", "sr_no") == [(1, 1), (1, 10), (2, 1)]
-    assert rows_of(folder.table("rows").where("provider = 'desk'"), "row_id", "id") == [(r["row_id"], r["id"]) for r in desk]
+    found = rows_of(folder.table("rows").where("provider = 'desk'"), "row_id", "id")
+    assert found == [(r["row_id"], r["id"]) for r in desk]
     for version, name, issues in [(1, "n/a", 1), (2, "Acme", 0)]:
         stored = OutputFolder(spark, output, version).table("rows").where("provider = 'vexlo'")
         assert rows_of(stored, "sr_no", "value") == [(1, name), (2, "1999"), (10, "Peru")]
@@ -160,7 +164,8 @@ def test_a_stopped_merge_resumes_and_a_replayed_batch_changes_nothing(spark, cat
     incremental.merge_candidate_batches(batches[:2], catalog, output)
     for _ in range(2):
         folder = incremental.merge_candidate_batches(batches, catalog, output)
-        assert rows_of(folder.table(incremental.BEST_ROWS), "value", "versions", "changed_in") == [("abc", 2, date(2026, 3, 1))]
+        found = rows_of(folder.table(incremental.BEST_ROWS), "value", "versions", "changed_in")
+        assert found == [("abc", 2, date(2026, 3, 1))]
         assert folder.version == 3
 
 
@@ -169,13 +174,15 @@ def test_writing_a_company_again_replaces_only_its_own_rows(spark, output):
     write_company_files(frame(spark, "candidate_rows", [*first, candidate(3, "1", "x")]), output, buckets=4)
     again = candidate(4, None, "new", company_name="A&B", generated_at=datetime(2026, 1, 1, microsecond=1))
     folder = write_company_files(frame(spark, "candidate_rows", [again]), output)
-    assert [row.asDict() for row in read_company_file(folder, "A_B.json").orderBy("row_id").collect()] == [first[1], again]
+    found = [row.asDict() for row in read_company_file(folder, "A_B.json").orderBy("row_id").collect()]
+    assert found == [first[1], again]
 
 
 def test_a_folder_with_one_payload_per_file_is_read_without_its_subfolders(spark, tmp_path, output):
     payload = json.dumps({"company_name": "Acme", "rows": [{"ID": "1"}, "no object"]}, indent=2)
     (tmp_path / "in" / "older").mkdir(parents=True)
-    for name, content in {"a.json": payload, "cut.json": payload[:30], "a.txt": payload, "older/b.json": payload}.items():
+    files = {"a.json": payload, "cut.json": payload[:30], "a.txt": payload, "older/b.json": payload}
+    for name, content in files.items():
         (tmp_path / "in" / name).write_text(content)
     folder = intake.load_payload_rows(read_payload_folder(spark, str(tmp_path / "in")), output)
     assert rows_of(folder.table("rows"), "row_pos", "id") == [(1, "1"), (2, None)]
@@ -200,6 +207,12 @@ def test_a_foreign_long_csv_becomes_a_flat_sheet(spark, catalog, tmp_path, outpu
     assert rows_of(read_flat_sheet(spark, folder.path("flat_csv"))) == [("Acme", "1999", 'Peru,\n"Chad"', 1, 1)]
 
 
+def test_a_sheet_headed_by_labels_gets_the_column_names(spark, catalog, tmp_path):
+    (tmp_path / "sheet.csv").write_text("company_id,Name,Countries,note\n7,Acme,Peru,x\n")
+    [record] = read_flat_sheet(spark, str(tmp_path / "sheet.csv"), catalog).collect()
+    assert record.asDict() == {"company_id": 7, "name": "Acme", "countries": "Peru", "note": "x", "row_no": 1}
+
+
 def test_unusable_exports_and_sheets_are_refused_by_name(spark, catalog, tmp_path, output):
     (tmp_path / "narrow.csv").write_text("company_name,ID,Category,Parameter,Source\n")
     with pytest.raises(InputError, match="A/C, Research Output / Data"):

@@ -33,7 +33,12 @@ def test_learned_choices_agree_with_reviews_more_than_the_rule_does(spark, table
 
 
 def test_without_reviews_the_choice_follows_the_rule(spark, catalog, output):
-    rows = [candidate(1, "1", "a"), candidate(2, "1", " longer ", source=None), candidate(3, "2", "n/a"), candidate(4, None, "x")]
+    rows = [
+        candidate(1, "1", "a"),
+        candidate(2, "1", " longer ", source=None),
+        candidate(3, "2", "n/a"),
+        candidate(4, None, "x"),
+    ]
     candidates, reviews = frame(spark, "candidate_rows", rows), frame(spark, "review_responses", [])
     learned = learn_choice(candidates, reviews, catalog, output, TRAINING_CUTOFF)
     assert rows_of(learned.table("choices"), "sr_no", "value", "source") == [(1, " longer ", None)]
@@ -57,7 +62,8 @@ def test_categories_need_training_rows_but_no_other_cells(spark):
     sheet = frame(spark, schema, [(1, 1, NOON, " SMB ", None), (2, 2, NOON, "smb", "9" * 400)])
     columns = ("row_no", "label", "predicted", "confidence")
     assert rows_of(suggest_categories(sheet, sheet), *columns) == [(1, "SMB", "SMB", 1), (2, None, "SMB", 1)]
-    assert rows_of(suggest_categories(sheet, sheet.limit(0)), *columns) == [(1, "SMB", None, None), (2, None, None, None)]
+    found = rows_of(suggest_categories(sheet, sheet.limit(0)), *columns)
+    assert found == [(1, "SMB", None, None), (2, None, None, None)]
 
 
 def test_learned_yields_beat_the_overall_rate_and_ignore_later_answers(spark, tables, output):
@@ -71,8 +77,12 @@ def test_learned_yields_beat_the_overall_rate_and_ignore_later_answers(spark, ta
 
 
 def test_yields_cover_attributes_that_were_never_asked_for(spark, catalog, output):
-    answers = [answer(1, 1, "collect", "```\nN/A```")] * 5 + [answer(2, 2, "collect", "1999"), answer(3, 99, "collect", "")]
+    answers = [answer(1, 1, "collect", "```\nN/A```")] * 5 + [
+        answer(2, 2, "collect", "1999"), answer(3, 99, "collect", "")
+    ]
     learned = learn_yield(frame(spark, "refill_answers", answers), catalog, output, TRAINING_CUTOFF)
-    (_, asked, failing), (_, _, succeeding), (_, _, unasked) = rows_of(learned.table("yields"), "sr_no", "asked", "probability")
+    (_, asked, failing), (_, _, succeeding), (_, _, unasked) = rows_of(
+        learned.table("yields"), "sr_no", "asked", "probability"
+    )
     assert asked == 1
     assert 0 < failing < unasked == 0.5 < succeeding < 1

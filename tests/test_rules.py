@@ -1,17 +1,21 @@
 """Own rules, sheets that lack columns, and the acceptance cases."""
 
+import shutil
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from firmfold import InputError
 from firmfold.model import CORE_COLUMNS
 from firmfold.plans.sheets import report_quality
-from firmfold.queries import rules
+from firmfold.queries import exports, rules
 from firmfold.rules.cases import case_verdicts
 from firmfold.rules.configured import RuleBook
 from firmfold.rules.grading import FAIL, PASS, WARNING, Rule, grade, must
-from tests.support import NOON, data_folder, frame, rows_of
+from firmfold.sources.tables import SCHEMAS
+from tests.support import NOON, data_folder, frame, rows_of, sql_differences, stored_rows
 
 
 def sheet_of(spark, records):
@@ -22,7 +26,10 @@ def sheet_of(spark, records):
 
 def test_own_rules_grade_any_column(spark):
     sheet = sheet_of(spark, [{"Head. count": cell, "name": "Est. 2031"} for cell in ("1,200", "3", "many", "NULL")])
-    own = [Rule("Head. count", {"number >= 10": PASS, "number > 0": WARNING}), *must("years[0] <= this_year", "name", "gone")]
+    own = [
+        Rule("Head. count", {"number >= 10": PASS, "number > 0": WARNING}),
+        *must("years[0] <= this_year", "name", "gone"),
+    ]
     graded = grade(sheet, own, this_year=2031)
     assert rows_of(graded.where("rule != 'name'"), "row_no", "status") == [(1, PASS), (2, WARNING), (3, FAIL)]
     assert rows_of(graded.where("rule = 'name'"), "status") == [(PASS,)] * 4
@@ -30,8 +37,11 @@ def test_own_rules_grade_any_column(spark):
 
 def test_the_report_lists_rules_whose_column_is_absent(spark, output):
     table = frame(spark, "sheet_rules", [{"rule_id": "u", "family": "url", "column_name": "logo_url", "pattern": ".*"}])
-    folder = report_quality(sheet_of(spark, [{"short_name": "Acme", "incorporation_year": "2030"}]), table, output, 2026)
-    assert rows_of(folder.table("rule_outcomes"), "rule", "passed", "failed") == [("incorporation_year", 0, 1), ("short_name", 1, 0)]
+    folder = report_quality(
+        sheet_of(spark, [{"short_name": "Acme", "incorporation_year": "2030"}]), table, output, 2026
+    )
+    found = rows_of(folder.table("rule_outcomes"), "rule", "passed", "failed")
+    assert found == [("incorporation_year", 0, 1), ("short_name", 1, 0)]
     skipped = {(entry["family"], entry["rule"]) for entry in folder.report["skipped_rules"]}
     assert {("url_format_rules", "u"), ("margin_bands", "net_margin_pct"), ("recency_rules", "exit")} <= skipped
 
@@ -44,14 +54,41 @@ def test_the_report_refuses_a_sheet_without_records_or_core_columns(spark, outpu
         report_quality(sheet_of(spark, [{}]).drop("website_url"), table, output)
 
 
+def test_the_report_on_an_export_is_that_on_its_flat_sheet(spark, tmp_path):
+    tables = data_folder("sf0.01")
+    columns = [
+        spec["column_name"] for spec in sorted(stored_rows(tables, "attribute_specs"), key=lambda s: int(s["sr_no"]))
+    ]
+    values = dict(exports.flat_sheet_export(spark, tables).collect())
+    lines = sorted(stored_rows(tables, "export_rows"), key=lambda row: row["line_no"])
+    in_order = dict.fromkeys(name for row in lines if (name := (row["company_name"] or "").strip()) in values)
+    records = [
+        {"row_no": at, "company_id": at, "exported_at": NOON, **dict(zip(columns, values[name]))}
+        for at, name in enumerate(in_order, 1)
+    ]
+    with_sheet = tmp_path / "tables"
+    with_sheet.mkdir()
+    for table in SCHEMAS:
+        shutil.copyfile(f"{tables}/{table}.parquet", with_sheet / f"{table}.parquet")
+    pq.write_table(pa.Table.from_pylist(records), with_sheet / "company_sheet.parquet")
+    report = rules.export_quality_report(spark, tables).toArrow()
+    assert sql_differences(report, "sheet_quality_report", str(with_sheet)) == {}
+
+
 def test_a_case_judges_only_its_first_sample(spark):
     records = [
-        {"burn_rate": "0 now, 5 later", "churn_rate": "5%", "incorporation_year": "1999", "website_url": "https://a.example"},
+        {
+            "burn_rate": "0 now, 5 later",
+            "churn_rate": "5%",
+            "incorporation_year": "1999",
+            "website_url": "https://a.example",
+        },
         {"burn_rate": "7", "churn_rate": "5 or so", "incorporation_year": "soon", "nature_of_company": "Private"},
         {"nature_of_company": "Private", "name": "Acme"},
     ]
     probes = frame(spark, "url_probes", [{"probe_id": 1, "url": "https://a.example", "probed_at": NOON, "status": 200}])
-    verdicts = case_verdicts(RuleBook(sheet_of(spark, records), frame(spark, "sheet_rules", [])), probes, 2026).collect()
+    book = RuleBook(sheet_of(spark, records), frame(spark, "sheet_rules", []))
+    verdicts = case_verdicts(book, probes, 2026).collect()
     found = {(v.family, v.rule, v.selector): (v.row_no, v.outcome) for v in verdicts}
     assert found["sign_rules", "burn_rate", "array_max(numbers) > 0"] == (1, "failed")
     assert found["rate_bands", "churn_rate", "number = 5"] == (1, "passed")

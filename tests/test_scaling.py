@@ -67,7 +67,9 @@ def test_cell_level_checks_do_not_shuffle(spark, query):
 
 def test_rules_read_only_their_own_columns(spark):
     [scanned] = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(rules.rate_bands(spark, data_folder("sf0.001"))))
-    assert set(re.findall(r"(\w+)#", scanned)) == {"row_no", "churn_rate", "employee_turnover", "customer_concentration_risk"}
+    assert set(re.findall(r"(\w+)#", scanned)) == {
+        "row_no", "churn_rate", "employee_turnover", "customer_concentration_risk"
+    }
 
 
 def test_the_golden_record_is_reduced_in_the_jvm_before_its_shuffle(spark):

@@ -18,25 +18,41 @@ from tests.support import data_folder, rows_of, stored_rows
 
 # Made up for the test; several files are broken on purpose.
 ODD_FILES = [
-    ("spec", "a.csv", '﻿ ID ;Parameter;Min;max;A/C\r\n 2 ;"x;\n""y""";-2.9;1e1;list\r\n\r\n;skipped;many\r\n+2;;5;4'),
-    ("spec", "b.tsv", "sr_no\tid\tcolumn_name\tparameter\tgranularity\n\t0\t \tLabel\tONE TO MANY\n3\t9\t\t\t\tsurplus\n"),
+    (
+        "spec",
+        "a.csv",
+        '\ufeff ID ;Parameter;Min;max;A/C\r\n 2 ;"x;\n""y""";-2.9;1e1;list\r\n\r\n;skipped;many\r\n+2;;5;4',
+    ),
+    (
+        "spec",
+        "b.tsv",
+        "sr_no\tid\tcolumn_name\tparameter\tgranularity\n\t0\t \tLabel\tONE TO MANY\n3\t9\t\t\t\tsurplus\n",
+    ),
     ("spec", "c.csv", "id,min\n1,many\n"),
     ("spec", "d.csv", "id|id\n1.0|4\n"),
     ("spec", "e.csv", ""),
     ("spec", "f.csv", b"id\n\xff"),
-    ("spec", "a.json", '﻿{"parameters": [{"ID": 1, " Parameter": "A", "min": 0, "max": null, "Nullability": "Not NULL"}]}'),
+    (
+        "spec",
+        "a.json",
+        '\ufeff{"parameters": [{"ID": 1, " Parameter": "A", "min": 0, "max": null, "Nullability": "Not NULL"}]}',
+    ),
     ("spec", "b.json", '[{"id": 1, "column_name": "a"}, {"id": "", "min": "x"}, {"id": -1, "column_name": "A"}]'),
     ("spec", "c.json", '[{"id": 1}, 2]'),
     ("spec", "d.json", '[{"id": 1}] trailing'),
     ("spec", "e.json", '{"other": []}'),
     ("spec", "f.json", '[{"id": 1.5}]'),
-    ("list", "l1.json", '[{"company_name": " "}, 3, null, {"company_name": 7}, {"name": "x"}, {"company_name": "\\u00e9"}]'),
+    (
+        "list",
+        "l1.json",
+        '[{"company_name": " "}, 3, null, {"company_name": 7}, {"name": "x"}, {"company_name": "\\u00e9"}]',
+    ),
     ("list", "l2.json", '{"companies": ["{\\"company_name\\": \\"text\\"}", {"company_name": "A", "x": 1}]}'),
     ("list", "l3.json", '{"companies": null}'),
     ("list", "l4.json", '{"company_name": "alone"}'),
     ("list", "l5.json", '[{"company_name": "cut'),
     ("sheet", "s1.csv", ""),
-    ("sheet", "s2.csv", '﻿"name",x\r\n\r\n" a\r\nb ","""q""",surplus\r\nshort\r\n \r\n""\r\n'),
+    ("sheet", "s2.csv", '\ufeff"name",x\r\n\r\n" a\r\nb ","""q""",surplus\r\nshort\r\n \r\n""\r\n'),
     ("sheet", "s3.csv", ",".join(CORE_COLUMNS).encode() + b"\n\x80\x93\xe9\xa0,2"),
     ("sheet", "s4.csv", b"name\n\x80\x81x"),
     ("sheet", "s5.csv", "\nname\n"),
@@ -48,11 +64,18 @@ ODD_FILES = [
 def odd_uploads(tmp_path_factory):
     folder = tmp_path_factory.mktemp("uploads")
     rows = [
-        {"upload_id": 100 - at, "kind": kind, "path": path, "content": data if isinstance(data, bytes) else data.encode()}
+        {
+            "upload_id": 100 - at,
+            "kind": kind,
+            "path": path,
+            "content": data if isinstance(data, bytes) else data.encode(),
+        }
         for at, (kind, path, data) in enumerate(ODD_FILES)
     ]
     pq.write_table(pa.Table.from_pylist(rows), folder / "input_files.parquet")
-    pq.write_table(pq.read_table(f"{data_folder('sf0.001')}/attribute_specs.parquet"), folder / "attribute_specs.parquet")
+    pq.write_table(
+        pq.read_table(f"{data_folder('sf0.001')}/attribute_specs.parquet"), folder / "attribute_specs.parquet"
+    )
     return str(folder)
 
 
@@ -81,7 +104,9 @@ def spec_cells(file):
     else:
         table = list(csv.reader(io.StringIO(text, newline=""), delimiter=max(",\t;|", key=text.split("\n")[0].count)))
         records = [zip(table[0], row) for row in table[1:]]
-    return [{key.strip().lower(): str(cell).strip() for key, cell in pairs if cell not in ("", None)} for pairs in records]
+    return [
+        {key.strip().lower(): str(cell).strip() for key, cell in pairs if cell not in ("", None)} for pairs in records
+    ]
 
 
 def spec_row(cells):
@@ -150,7 +175,7 @@ def read_sheets(tables):
     for file in files_of(tables, "sheet"):
         data = file["content"]
         encoding = next(e for e in ("utf-8", "cp1252", "latin-1") if data.decode(e, "ignore").encode(e) == data)
-        header, *rest = list(csv.reader(io.StringIO(data.decode(encoding).removeprefix("﻿"), newline=""))) or [[]]
+        header, *rest = list(csv.reader(io.StringIO(data.decode(encoding).removeprefix("\ufeff"), newline=""))) or [[]]
         yield file["upload_id"], encoding, header, [row for row in rest if row]
 
 
@@ -174,7 +199,8 @@ def test_wide_files_import_by_position(spark, tables):
 
 def test_rejected_files_and_entries_are_reported(spark, odd_uploads, tmp_path):
     sheets = intake.load_attribute_sheets(ingest.uploads_of_kind(spark, odd_uploads, "spec"), str(tmp_path / "specs"))
-    assert [path for (path,) in rows_of(sheets.table("rejected"), "path")] == ["c.csv", "c.json", "d.json", "f.csv", "f.json"]
+    found = [path for (path,) in rows_of(sheets.table("rejected"), "path")]
+    assert found == ["c.csv", "c.json", "d.json", "f.csv", "f.json"]
     lists = intake.load_company_lists(ingest.uploads_of_kind(spark, odd_uploads, "list"), str(tmp_path / "lists"))
     entries = [("l1.json", number) for number in (2, 3, 4, 5)] + [("l2.json", 1), ("l3.json", None), ("l5.json", None)]
     assert rows_of(lists.table("rejected"), "path", "entry_no") == entries
@@ -183,4 +209,5 @@ def test_rejected_files_and_entries_are_reported(spark, odd_uploads, tmp_path):
 def test_a_sheet_on_disk_can_serve_as_the_catalog(spark, tmp_path):
     (tmp_path / "attributes.csv").write_text("ID;Parameter;nullability\n2;Founded;\n1;Name;Not Null\n")
     catalog = Catalog.checked(spec_records(parse_spec_files(read_uploads(spark, str(tmp_path)))))
-    assert [(a.sr_no, a.column_name, a.required) for a in catalog.attributes] == [(1, "Name", True), (2, "Founded", False)]
+    found = [(a.sr_no, a.column_name, a.required) for a in catalog.attributes]
+    assert found == [(1, "Name", True), (2, "Founded", False)]
