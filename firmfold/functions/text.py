@@ -40,9 +40,13 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _trimmed_cells_sql(columns: Iterable[str]) -> str:
+    return f"transform({sql_array(columns)}, cell -> {trim_sql('cell')})"
+
+
 def trimmed_cells(columns: Iterable[str]) -> Column:
     """The array of the named columns, each trimmed."""
-    return F.expr(f"transform({sql_array(columns)}, cell -> {trim_sql('cell')})")
+    return F.expr(_trimmed_cells_sql(columns))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -55,12 +59,16 @@ def is_blank(text: Column | str) -> Column:
     return or_empty(trimmed(text)) == ""
 
 
+def _one_of_sql(name: str, recase: str, words: tuple[str, ...]) -> str:
+    most_bytes = 3 * max(map(len, words))
+    return f"coalesce(octet_length({name}) <= {most_bytes} AND {recase}({name}) IN {words}, true)"
+
+
 def _is_one_of(text: Column | str, recase: str, words: tuple[str, ...]) -> Column:
     """Whether a text is null or, recased, one of the words. A named column is recased only if short enough."""
-    if not isinstance(text, str):
-        return F.call_function(recase, or_empty(text)).isin(*words)
-    name, most_bytes = sql_name(text), 3 * max(map(len, words))
-    return F.expr(f"coalesce(octet_length({name}) <= {most_bytes} AND {recase}({name}) IN {words}, true)")
+    if isinstance(text, str):
+        return F.expr(_one_of_sql(sql_name(text), recase, words))
+    return F.call_function(recase, or_empty(text)).isin(*words)
 
 
 def is_missing(trimmed_text: Column | str) -> Column:
@@ -73,6 +81,12 @@ def is_populated(trimmed_text: Column | str) -> Column:
     return ~_is_one_of(trimmed_text, "upper", EMPTY_CELL_WORDS)
 
 
+def populated_flags(columns: Iterable[str]) -> Column:
+    """For each of the named columns, whether its cell ``is_populated``."""
+    empty = _one_of_sql("text", "upper", EMPTY_CELL_WORDS)
+    return F.expr(f"transform({_trimmed_cells_sql(columns)}, text -> NOT {empty})")
+
+
 def id_number(text: Column | str) -> Column:
     """The number that an id of 1 to 18 ASCII digits stands for (' 007 ' is 7); otherwise null."""
     return F.regexp_extract(text, r"(?U)\A\s*+([0-9]{1,18})\s*+\z", 1).try_cast("bigint")

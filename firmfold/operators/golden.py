@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from firmfold.catalog import LABELS, Catalog
 from firmfold.functions.text import is_blank, is_missing, item_count, or_empty, trimmed
 from firmfold.model import CONTENT, NOT_FOUND
+from firmfold.operators.grouping import narrowed
+from firmfold.operators.reshape import export_companies, last_rows
 from firmfold.operators.strict import with_strict_errors
 from firmfold.operators.validation import cell_fault, lone_row_issue_count, required_gap
+from firmfold.runtime import checkpoint
 
 PAIR = ("company_name", "sr_no")
 
@@ -93,14 +96,16 @@ def consolidation_summary(golden: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def change_report(candidates: DataFrame, exported: DataFrame, catalog: Catalog) -> DataFrame:
-    """The values that consolidating afresh would fill, lose or change, given an export's ``last_rows``."""
-    in_export = exported.select("company_name").distinct()
-    shared = candidates.select("company_name").distinct().join(in_export, "company_name", "left_semi")
+def change_report(candidates: DataFrame, export: DataFrame, catalog: Catalog) -> DataFrame:
+    """The values of a long export that consolidating afresh would fill, lose or change."""
+    exported = export_companies(export)
+    in_export = checkpoint(exported.select("company_name").distinct())
+    candidates = narrowed(candidates, in_export, ["company_name"])
+    shared = candidates.select("company_name").distinct().join(in_export, "company_name")
     informative = F.when(~is_missing(trimmed("value")), trimmed("value"))
-    winners = with_merit(candidates, catalog).where("merit >= 0").groupBy(*PAIR).agg(winner(["value"]))
-    new = winners.select(*PAIR, "winner.value").select(*PAIR, trimmed("value").alias("new_value"))
-    old = exported.select(*PAIR, informative.alias("old_value"))
+    winners = with_merit(candidates, catalog).groupBy(*PAIR).agg(winner(["value"]))
+    new = winners.select(*PAIR, "winner.value").select(*PAIR, informative.alias("new_value"))
+    old = last_rows(exported).select(*PAIR, informative.alias("old_value"))
     change = F.when(F.isnull("old_value"), "filled").when(F.isnull("new_value"), "lost").otherwise("changed")
     return (
         catalog.grid(shared)

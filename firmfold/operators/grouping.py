@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from firmfold.functions.literals import constant, sql_name
 from firmfold.runtime import checkpoint
 
-# Unique ids are cut into blocks of 2**22, so a block holds at most about four million rows.
-ID_BLOCK_BITS = 22
+# Unique ids are cut into blocks of 2**17, so a block holds at most 131,072 rows.
+ID_BLOCK_BITS = 17
+
+# Hashes of 8 bytes each; their hash table stays below 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 # monotonically_increasing_id() keeps the partition above these bits and the position within them.
 _POSITION_BITS = 33
@@ -54,6 +57,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_route")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Spare a later join the rows whose key isn't ``wanted``. The result may hold others too.
+
+    If at most ``limit`` keys are wanted, their hashes are broadcast and rows are dropped where they
+    are read. Otherwise all rows go on. ``wanted`` is counted first, so it should be cheap to compute.
+    """
+    if wanted.count() > limit:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def id_block(unique_id: Column | str) -> Column:
     """The block of an id. Blocks keep the ids' order, so a huge group can be handled block by block."""
     return F.coalesce(F.shiftright(unique_id, ID_BLOCK_BITS), F.lit(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.literals import constant, sql_array
 from firmfold.functions.numbers import WHOLLY_NUMBER, bare_figure, first_number, unit_factor
-from firmfold.functions.text import is_missing, is_populated, trimmed_cells
+from firmfold.functions.text import is_missing, is_populated, populated_flags
 from firmfold.operators.reshape import attribute_columns, populated_cells, sheet_cells
 from firmfold.runtime import checkpoint
 
@@ -29,7 +29,7 @@ def is_private() -> Column:
 
 def populated_count(columns: Sequence[str]) -> Column:
     """How many of a record's named cells are populated."""
-    return F.size(F.filter(trimmed_cells(columns), is_populated))
+    return F.size(F.array_remove(populated_flags(columns), False))
 
 
 def column_completeness(sheet: DataFrame, catalog: Catalog) -> DataFrame:
@@ -52,7 +52,7 @@ def record_coverage(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     """Per record: its populated cells, whether they suffice, and the required columns that it leaves empty."""
     required = [attribute.column_name for attribute in catalog.attributes if attribute.required]
     names = constant(required, "array<string>")
-    gaps = F.zip_with(names, trimmed_cells(required), lambda name, text: F.when(~is_populated(text), name))
+    gaps = F.zip_with(names, populated_flags(required), lambda name, populated: F.when(~populated, name))
     counted = sheet.select(
         "row_no",
         "company_id",

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.catalog import Catalog, with_sr_no
-from firmfold.functions.text import is_missing, or_empty, trimmed
+from firmfold.catalog import Catalog
+from firmfold.functions.text import id_number, is_missing, or_empty, trimmed
 from firmfold.model import CONTENT
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, PAIR
-from firmfold.operators.grouping import latest, lookup
+from firmfold.operators.grouping import computed_once, latest, lookup, narrowed
+from firmfold.runtime import staged
 from firmfold.sources.replies import parse_reviews
 
 
@@ -34,17 +35,18 @@ def prefer_reviewed(golden: DataFrame, reviews: DataFrame, catalog: Catalog) ->
 
 def audit_picks(picks: DataFrame, candidates: DataFrame) -> DataFrame:
     """Judge each pick: 'copied' from a candidate, with a 'wrong_source', a 'placeholder', or 'invented'."""
-    compared = {name: or_empty(trimmed(name)) for name in ("value", "source")}
-    by_value, by_source = [*PAIR, "value"], [*PAIR, "value", "source"]
-    offers = with_sr_no(candidates).withColumns(compared).select(*by_source).distinct()
+    compared = {"text": or_empty(trimmed("value")), "cited": or_empty(trimmed("source"))}
+    by_value, by_source = [*PAIR, "text"], [*PAIR, "text", "cited"]
+    judged = staged(picks.withColumns(compared).select("review_id", "row_pos", *by_source))
+    given = computed_once(candidates, sr_no=id_number("id"), **compared).select(*by_source)
+    offers = staged(narrowed(given, judged, by_value).distinct())
     values = offers.select(*by_value).distinct()
-    judged = picks.select("review_id", "row_pos", *by_source).withColumns(compared)
     judged = lookup(judged, offers.withColumn("copied", F.lit(True)), by_source)
     judged = lookup(judged, values.withColumn("offered", F.lit(True)), by_value)
     verdict = (
         F.when(F.col("copied"), "copied")
         .when(F.col("offered"), "wrong_source")
-        .when(is_missing("value"), "placeholder")
+        .when(is_missing("text"), "placeholder")
         .otherwise("invented")
     )
     return judged.select("review_id", "row_pos", *PAIR, verdict.alias("verdict"))

@@ -83,8 +83,9 @@ def similar_pairs(names: DataFrame, threshold: float = 0.8, lot_size: int = LOT_
         .distinct()
     )
     grams = candidates.withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
-    scored = computed_once(grams, similarity=F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
-    return scored.where(F.col("similarity") >= threshold).drop("a", "b")
+    counted = computed_once(grams, shared=F.size(F.array_intersect("a", "b")), sizes=F.size("a") + F.size("b"))
+    scored = counted.selectExpr("name_a", "name_b", "shared / (sizes - shared) AS similarity")
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def similar_company_names(sheet: DataFrame, threshold: float = 0.8) -> DataFrame:

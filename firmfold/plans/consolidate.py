@@ -14,7 +14,7 @@ from firmfold.functions.text import file_name, or_empty
 from firmfold.model import CONTENT, PROVIDERS
 from firmfold.operators.export_checks import company_verdicts, gate_verdicts
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
-from firmfold.operators.grouping import computed_once, number_rows
+from firmfold.operators.grouping import computed_once, narrowed, number_rows
 from firmfold.operators.refill import repair
 from firmfold.operators.reshape import export_companies, last_rows, nest_rows, wide_values
 from firmfold.operators.review import prefer_reviewed
@@ -218,6 +218,7 @@ def repair_export(
         *_COMPANY, "sr_no", *(or_empty(name).alias(name) for name in CONTENT), F.lit(FROM_EXPORT).alias("method")
     )
     failing = companies.where("NOT passed").select(*_COMPANY)
+    candidates, reviews = (narrowed(rows, failing, ["company_name"]) for rows in (candidates, reviews))
     rebuilt = prefer_reviewed(golden_record(candidates, catalog, failing), reviews, catalog)
     folder = OutputFolder(catalog.spark, output)
     with folder.commit() as change:

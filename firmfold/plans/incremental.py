@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
-from firmfold.functions.literals import sql_name, zoneless
+from firmfold.functions.literals import sql_name
 from firmfold.functions.text import trim_sql
 from firmfold.operators.golden import PAIR, winner, with_merit
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import attribute_columns
 from firmfold.plans.publish import WIDE_TABLE, upsert_payloads, upsert_stamped
+from firmfold.runtime import staged
 from firmfold.sinks.folder import Change, OutputFolder
 
 Batches = Iterable[tuple[date, DataFrame]]
@@ -27,13 +28,12 @@ _BEST_ROWS_SCHEMA = (
 def monthly_batches(rows: DataFrame, time_column: str) -> Iterator[tuple[date, DataFrame]]:
     """The rows of each calendar month, oldest first; a table without rows is one empty batch.
 
-    Months are cut by a time range, which a table that is partitioned or sorted by time can skip by.
+    The rows are laid out by month in one pass, so that no batch has to read another's rows.
     """
-    time = F.col(time_column)
-    months = sorted(month for (month,) in rows.select(F.trunc(time.cast("date"), "month")).distinct().collect())
-    for month in months or [date(1970, 1, 1)]:
-        following = date(month.year + month.month // 12, month.month % 12 + 1, 1)
-        yield month, rows.where((time >= zoneless(month)) & (time < zoneless(following)))
+    month = F.trunc(F.col(time_column).cast("date"), "month")
+    laid_out = staged(rows.withColumn("batch_month", month), partition_by=["batch_month"])
+    for (first_day,) in sorted(laid_out.select("batch_month").distinct().collect()) or [(date(1970, 1, 1),)]:
+        yield first_day, laid_out.where(F.col("batch_month") == first_day).drop("batch_month")
 
 
 def _apply_batches(

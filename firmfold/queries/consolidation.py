@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.operators import golden, insights, trust
-from firmfold.operators.reshape import export_companies, last_rows
 from firmfold.operators.review import audit_picks
 from firmfold.operators.strict import with_strict_errors
 from firmfold.sources.replies import parse_reviews, picked_rows
@@ -31,8 +30,7 @@ def consolidation_summary(spark: SparkSession, tables: str) -> DataFrame:
 def golden_change_report(spark: SparkSession, tables: str) -> DataFrame:
     """The exported values that a fresh consolidation would fill, lose or change."""
     candidates, catalog = read_candidates(spark, tables)
-    exported = last_rows(export_companies(read_table(spark, tables, "export_rows")))
-    return golden.change_report(candidates, exported, catalog)
+    return golden.change_report(candidates, read_table(spark, tables, "export_rows"), catalog)
 
 
 def review_fabrication_audit(spark: SparkSession, tables: str) -> DataFrame:

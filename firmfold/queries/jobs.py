@@ -104,6 +104,7 @@ def upsert_wide_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_golden_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The best row per company and attribute after merging the candidates month by month."""
-    batches = incremental.monthly_batches(read_table(spark, tables, "candidate_rows"), "generated_at")
+    candidates = read_table(spark, tables, "candidate_rows").drop("run_id", "provider", "category", "ac", "parameter")
+    batches = incremental.monthly_batches(candidates, "generated_at")
     merged = incremental.merge_candidate_batches(batches, read_catalog(spark, tables), scratch_path(spark, "golden"))
     return merged.table(incremental.BEST_ROWS).drop("merit")

@@ -10,7 +10,7 @@ from firmfold.rules.configured import RuleBook
 from firmfold.rules.grading import grade
 from firmfold.runtime import scratch_path
 from firmfold.sources.csv_files import read_flat_sheet
-from firmfold.sources.tables import read_sheet, read_table
+from firmfold.sources.tables import read_sheet, read_table, read_whole_sheet
 
 # The year that counts as the present, fixed so that a sheet gets the same verdicts whenever it is checked.
 REPORTING_YEAR = 2026
@@ -83,7 +83,7 @@ def length_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 def recency_rules(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Whether records that tell of last year's events are complete and well formed."""
-    return standard.grade_recent_events(read_sheet(spark, tables), year - 1)
+    return standard.grade_recent_events(read_whole_sheet(spark, tables), year - 1)
 
 
 def url_format_rules(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,10 +40,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: for large rows of which later steps read few columns."""
     path = scratch_path(frame.sparkSession, "staged")
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

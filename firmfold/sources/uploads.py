@@ -112,16 +112,13 @@ def _spec_texts(listed: DataFrame) -> DataFrame:
         name -> struct(name, get(cells, int(size(headers) - array_position(headers, name))))))"""
 
     def first_filled(headers: tuple[str, ...]) -> str:
-        return "".join(f"nullif(record['{header}'], ''), " for header in headers)
+        return "coalesce(" + "".join(f"nullif(record['{header}'], ''), " for header in headers) + "'')"
 
     aliases = SPEC_ALIASES | {name: (name,) for name in SPEC_PLAIN_FIELDS}
-    where = ["upload_id", "path", "place"]
-    picked = computed_once(tidied, record=F.expr(by_header)).selectExpr(
-        *where,
-        "cells IS NULL AS malformed",
-        *(f"coalesce({first_filled(headers)}'') AS {name}" for name, headers in aliases.items()),
-    )
-    return picked.selectExpr(*where, "malformed", *(f"{trim_sql(name)} AS {name}" for name in aliases))
+    texts = f"transform(array({', '.join(map(first_filled, aliases.values()))}), cell -> {trim_sql('cell')})"
+    picked = computed_once(computed_once(tidied, record=F.expr(by_header)), texts=F.expr(texts))
+    named = (f"texts[{at}] AS {name}" for at, name in enumerate(aliases))
+    return picked.selectExpr("upload_id", "path", "place", "cells IS NULL AS malformed", *named)
 
 
 def _bound(name: str) -> Column:
