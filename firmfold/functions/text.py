@@ -19,6 +19,15 @@ EMPTY_CELL_WORDS = ("", "NULL", "NONE", "NAN")
 _ITEM = r"(?U)[^;\s](?:[^;]*[^;\s])?"
 
 
+def _starts_visibly(name: str) -> str:
+    return f"{name} >= '!' AND {name} < '~'"
+
+
+def _ends_within(name: str, lowest: str, highest: str) -> str:
+    last_byte = f"substring(CAST({name} AS BINARY), -1, 1)"
+    return f"{last_byte} >= X'{ord(lowest):02X}' AND {last_byte} <= X'{ord(highest):02X}'"
+
+
 def trim_sql(name: str) -> str:
     """SQL that strips Unicode white space from a column or lambda variable.
 
@@ -26,9 +35,7 @@ def trim_sql(name: str) -> str:
     faster than trimming by a character set, which walks the whole text.
     """
     return (
-        f"CASE WHEN {name} >= '!' AND {name} < '~'"
-        f" AND substring(CAST({name} AS BINARY), -1, 1) > X'20'"
-        f" AND substring(CAST({name} AS BINARY), -1, 1) < X'7F'"
+        f"CASE WHEN {_starts_visibly(name)} AND {_ends_within(name, '!', '~')}"
         f" THEN {name} ELSE btrim({name}, {sql_text(WHITE_SPACE)}) END"
     )
 
@@ -54,9 +61,10 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def is_blank(text: Column | str) -> Column:
-    """Null, or nothing but white space."""
-    return or_empty(trimmed(text)) == ""
+def is_blank(name: str) -> Column:
+    """Whether the named column is null or nothing but white space."""
+    text = sql_name(name)
+    return F.expr(f"coalesce(NOT ({_starts_visibly(text)}) AND btrim({text}, {sql_text(WHITE_SPACE)}) = '', true)")
 
 
 def _one_of_sql(name: str, recase: str, words: tuple[str, ...]) -> str:
@@ -88,8 +96,16 @@ def populated_flags(columns: Iterable[str]) -> Column:
 
 
 def id_number(text: Column | str) -> Column:
-    """The number that an id of 1 to 18 ASCII digits stands for (' 007 ' is 7); otherwise null."""
-    return F.regexp_extract(text, r"(?U)\A\s*+([0-9]{1,18})\s*+\z", 1).try_cast("bigint")
+    """The number that an id of 1 to 18 ASCII digits stands for (' 007 ' is 7); otherwise null.
+
+    Where a named column starts and ends with a digit, the cast alone tells whether it is all digits.
+    """
+    by_pattern = F.regexp_extract(text, r"(?U)\A\s*+([0-9]{1,18})\s*+\z", 1).try_cast("bigint")
+    if not isinstance(text, str):
+        return by_pattern
+    name = sql_name(text)
+    plain = f"{name} >= '0' AND {name} < ':' AND {_ends_within(name, '0', '9')} AND octet_length({name}) <= 18"
+    return F.when(F.expr(plain), F.expr(f"try_cast({name} AS BIGINT)")).otherwise(by_pattern)
 
 
 def items(text: Column | str) -> Column:

@@ -20,6 +20,9 @@ CONTENT = CELLS[1:]
 # One provider's rows about one company in one run.
 DELIVERY = ("run_id", "company_name", "provider")
 
+# One attribute of one delivery.
+SLOT = (*DELIVERY, "sr_no")
+
 NOT_FOUND = "Not Found"
 
 # Columns of the flat sheet that are not attributes: bookkeeping, then optional figures.

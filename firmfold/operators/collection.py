@@ -17,7 +17,7 @@ from firmfold.operators.grouping import computed_once, gather, latest
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import answer_rows, placeholder_rows, refill_values, retry_stage
 from firmfold.operators.reshape import nest_rows, nested_row
-from firmfold.operators.validation import nested_issue_messages
+from firmfold.operators.row_contract import nested_issue_messages
 from firmfold.sources.replies import markdown_rows
 
 CALL = ("company_name", "provider")

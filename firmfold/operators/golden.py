@@ -10,8 +10,8 @@ from firmfold.functions.text import is_blank, is_missing, item_count, or_empty,
 from firmfold.model import CONTENT, NOT_FOUND
 from firmfold.operators.grouping import narrowed
 from firmfold.operators.reshape import export_companies, last_rows
+from firmfold.operators.row_contract import cell_fault, lone_row_issue_count, required_gap
 from firmfold.operators.strict import with_strict_errors
-from firmfold.operators.validation import cell_fault, lone_row_issue_count, required_gap
 from firmfold.runtime import checkpoint
 
 PAIR = ("company_name", "sr_no")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from firmfold.functions.literals import constant, sql_name
 from firmfold.runtime import checkpoint
 
-# Unique ids are cut into blocks of 2**17, so a block holds at most 131,072 rows.
-ID_BLOCK_BITS = 17
+# Unique ids are cut into blocks of 2**22, so a block holds at most about four million rows.
+ID_BLOCK_BITS = 22
 
 # Hashes of 8 bytes each; their hash table stays below 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -69,19 +69,21 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def id_block(unique_id: Column | str) -> Column:
+def id_block(unique_id: Column | str, bits: int = ID_BLOCK_BITS) -> Column:
     """The block of an id. Blocks keep the ids' order, so a huge group can be handled block by block."""
-    return F.coalesce(F.shiftright(unique_id, ID_BLOCK_BITS), F.lit(0))
+    return F.coalesce(F.shiftright(unique_id, bits), F.lit(0))
 
 
-def number_within(frame: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
+def number_within(
+    frame: DataFrame, keys: Sequence[str], order: Column, name: str, bits: int = ID_BLOCK_BITS
+) -> DataFrame:
     """Number each key's rows from 1 by an integer that is unique within the key.
 
     Rows are numbered per ``id_block`` and then shifted by the sizes of the key's earlier blocks.
     ``frame`` is read twice, so checkpoint it if it is costly.
     """
     segment = [*keys, "_block"]
-    blocked = frame.withColumn("_block", id_block(order))
+    blocked = frame.withColumn("_block", id_block(order, bits))
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
     offsets = blocked.groupBy(*segment).count().select(*segment, (so_far - F.col("count")).alias("_before"))
     number = F.col("_before") + F.row_number().over(Window.partitionBy(*segment).orderBy(order))

@@ -1,6 +1,6 @@
 """Asking again for attributes that failed, and laying the answers over the earlier rows.
 
-A *SLOT* is one attribute of one delivery. What happens to a slot depends only on the same attribute
+A *slot* is one attribute of one delivery. What happens to a slot depends only on the same attribute
 in the company's other deliveries, so retries work on the few open slots and not on all rows.
 """
 
@@ -13,21 +13,13 @@ from pyspark.sql import functions as F
 from firmfold.catalog import LABELS, Catalog, own_labels
 from firmfold.functions.providers import api_source, provider_key
 from firmfold.functions.text import id_number, is_blank, trimmed, unfenced
-from firmfold.model import CONTENT, DELIVERY, NOT_FOUND, PROVIDERS
+from firmfold.model import CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
 from firmfold.operators.grouping import lookup
-from firmfold.operators.validation import (
-    EMPTY_FIELD,
-    attribute_issues,
-    cell_fault,
-    issue_order,
-    lone_row_issue_count,
-    required_gap,
-    row_issues,
-)
+from firmfold.operators.row_contract import EMPTY_FIELD, cell_fault, lone_row_issue_count, required_gap
+from firmfold.operators.validation import attribute_issues, issue_order, row_issues
 from firmfold.runtime import checkpoint
 
 ANSWER_KEYS = ("company_name", "asked", "sr_no")
-SLOT = (*DELIVERY, "sr_no")
 
 _COMPANY_IN_RUN = ["run_id", "company_name"]
 

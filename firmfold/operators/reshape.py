@@ -14,7 +14,7 @@ from firmfold.functions.literals import constant, sql_array, sql_name
 from firmfold.functions.text import is_missing, is_populated, or_empty, trim_sql, trimmed
 from firmfold.model import CONTENT, OPTIONAL_COLUMNS, SHEET_KEYS
 from firmfold.operators.grouping import gather, number_rows
-from firmfold.operators.validation import cell_fault, required_gap
+from firmfold.operators.row_contract import cell_fault, required_gap
 
 # What the flat sheet shows where a contact address is no address.
 PLACEHOLDER_EMAIL = "info@example.com"

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmfold.functions.text import or_empty, trimmed
-
-KINDS = ("atomic", "composite")
+from firmfold.functions.text import or_empty, trim_sql, trimmed
 
 
 def has_legal_kind() -> Column:
     """Whether the ``ac`` column says Atomic or Composite, in any case and padding."""
-    return F.lower(or_empty(trimmed("ac"))).isin(*KINDS)
+    exactly = "ac IN ('Atomic', 'Composite')"
+    return F.expr(f"coalesce({exactly} OR lower({trim_sql('ac')}) IN ('atomic', 'composite'), false)")
 
 
 def with_spec_issues(specs: DataFrame, sheet_keys: Sequence[str] = ()) -> DataFrame:

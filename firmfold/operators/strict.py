@@ -8,7 +8,7 @@ from firmfold.functions.literals import sql_text
 from firmfold.functions.numbers import WHOLLY_INTEGER, WHOLLY_NUMBER
 from firmfold.functions.text import is_missing, item_count, items, or_empty, trimmed, trimmed_cells
 from firmfold.operators.grouping import computed_once
-from firmfold.operators.validation import accepted_findings
+from firmfold.operators.row_contract import accepted_findings
 
 WIDE_MESSAGES = 50
 

@@ -1,10 +1,6 @@
-"""The row contract: every delivery must hold exactly one sound row per attribute.
+"""The row-contract issues of whole deliveries.
 
-A row is *sound* if its id is numeric, its kind is legal and its parameter, value and source are not
-blank. Per delivery and attribute the first sound row is *accepted*. Every other row with a numeric
-id is an issue, and so is an attribute without an accepted row or with a missing required value.
-
-The issues are offered at three levels of detail, because coarser ones need far less shuffling:
+They are offered at three levels of detail, because coarser ones need far less shuffling:
 ``row_issues``, ``attribute_issues`` and ``delivery_issues``.
 """
 
@@ -16,38 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog, with_sr_no
-from firmfold.functions.text import is_blank, is_missing, or_empty, trimmed
-from firmfold.model import DELIVERY
-from firmfold.operators.grouping import computed_once, id_block, lookup, number_within
-from firmfold.operators.specs import has_legal_kind
+from firmfold.functions.text import or_empty
+from firmfold.model import DELIVERY, SLOT
+from firmfold.operators.grouping import id_block, number_within
+from firmfold.operators.row_contract import (
+    DUPLICATE,
+    MISSING_ROW,
+    REQUIRED_MISSING,
+    check_rows,
+    issue_message,
+    lone_row_issue_count,
+)
 from firmfold.runtime import checkpoint
 
-BAD_ID = "ID must be numeric"
-BAD_KIND = "A/C must be Atomic or Composite"
-EMPTY_FIELD = "field cannot be empty"
-UNKNOWN_ID = "unknown ID"
-DUPLICATE = "duplicate row for ID"
-MISSING_ROW = "missing row"
-REQUIRED_MISSING = "required value missing"
-
 DIGEST_MESSAGES = 20
-_AFTER_ALL_ROWS = 2**62
-
-
-def cell_fault() -> Column:
-    """The first fault among a row's kind, parameter, value and source; null if there is none."""
-    empty = is_blank("parameter") | is_blank("value") | is_blank("source")
-    return F.when(~has_legal_kind(), BAD_KIND).when(empty, EMPTY_FIELD)
-
-
-def required_gap() -> Column:
-    """Whether a row, joined to its attribute's ``required``, lacks a value that it must have."""
-    return F.col("required") & is_missing(trimmed("value"))
 
+_SEGMENT = [*DELIVERY, "block"]
+_AFTER_ALL_ROWS = 2**62
 
-def lone_row_issue_count(fault: Column, gap: Column) -> Column:
-    """The issues of an attribute that has just this row. A faulty row also leaves it without one."""
-    return F.when(fault.isNotNull(), 2).when(gap, 1).otherwise(0)
+# Positions are dense 32-bit numbers, so this bounds both the rows in a block and the blocks.
+_POSITION_BLOCK_BITS = 16
 
 
 def issue_order() -> Column:
@@ -55,21 +39,6 @@ def issue_order() -> Column:
     return F.coalesce("row_pos", F.lit(_AFTER_ALL_ROWS))
 
 
-def issue_message(sr_no: Column, row_pos: Column, issue: Column) -> Column:
-    """An issue as people read it. Faults of a row's own cells name the row."""
-    place = F.when(issue.isin(BAD_KIND, EMPTY_FIELD, UNKNOWN_ID), F.concat(F.lit("row#"), row_pos))
-    return F.concat_ws(": ", F.concat(F.lit("ID "), sr_no), place, issue)
-
-
-def check_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add what can be said of each row alone: ``fault``, ``gap`` and its attribute's ``position``."""
-    joined = catalog.join(with_sr_no(rows), "position", "required", how="left")
-    fault = F.coalesce(
-        F.when(F.isnull("sr_no"), BAD_ID), cell_fault(), F.when(F.isnull("position"), UNKNOWN_ID)
-    )
-    return joined.withColumns({"fault": fault, "gap": F.coalesce(required_gap(), F.lit(False))})
-
-
 def _attribute_bits(catalog: Catalog, counts: str = "true") -> dict[str, Column]:
     """A row's attribute as one bit among a few 64-bit words, which ``bit_or`` turns into a set."""
     return {
@@ -88,6 +57,27 @@ def _absent_from(words: str, catalog: Catalog) -> Column:
     return F.expr(f"concat({', '.join(parts)})")
 
 
+def _carried_into_blocks(checked: DataFrame, bits: dict[str, Column]) -> DataFrame:
+    """Per delivery and block: the rows and settled attributes of earlier blocks, and all that are ever settled."""
+    delivery = Window.partitionBy(*DELIVERY)
+    earlier = delivery.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    return checked.groupBy(*_SEGMENT).agg(F.count("*").alias("size"), *words).select(
+        *_SEGMENT,
+        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("rows_before"),
+        F.array(*(F.bit_or(word).over(earlier) for word in bits)).alias("settled_before"),
+        F.array(*(F.bit_or(word).over(delivery) for word in bits)).alias("settled_ever"),
+    )
+
+
+def _placed_in_blocks(checked: DataFrame, bits: dict[str, Column]) -> DataFrame:
+    """Each row with its place in its block, and the attributes that the block's earlier rows settled."""
+    in_block = Window.partitionBy(*_SEGMENT).orderBy("row_id")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.array(*(F.bit_or(bit).over(earlier) for bit in bits.values()))
+    return checked.repartition(*_SEGMENT).withColumns({"place": F.row_number().over(in_block), "settled_here": settled})
+
+
 def row_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per issue: its delivery, ``block``, ``sr_no``, ``row_pos`` and ``issue``.
 
@@ -96,35 +86,10 @@ def row_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     over from a summary of the earlier blocks, so that no task sorts a whole oversized delivery.
     """
     bits = _attribute_bits(catalog, "fault IS NULL")
-    segment = [*DELIVERY, "block"]
-    checked = check_rows(rows, catalog).withColumns({"block": id_block("row_id"), **bits})
-
-    delivery = Window.partitionBy(*DELIVERY)
-    earlier_blocks = delivery.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        checked.groupBy(*segment)
-        .agg(F.count("*").alias("size"), *(F.bit_or(word).alias(word) for word in bits))
-        .select(
-            *segment,
-            F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0)).alias("rows_before"),
-            F.array(*(F.bit_or(word).over(earlier_blocks) for word in bits)).alias("settled_before"),
-            F.array(*(F.bit_or(word).over(delivery) for word in bits)).alias("settled_ever"),
-        )
-    )
-
-    in_block = Window.partitionBy(*segment).orderBy("row_id")
-    earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        checked.select(*segment, "row_id", "sr_no", "position", "fault", "gap")
-        .repartition(*segment)
-        .withColumns(
-            {
-                "place": F.row_number().over(in_block),
-                "settled_here": F.array(*(F.bit_or(bit).over(earlier_rows) for bit in bits.values())),
-            }
-        )
-        .join(carried.hint("merge"), segment)
+    checked = check_rows(rows, catalog).select(
+        *DELIVERY, id_block("row_id").alias("block"), "row_id", "sr_no", "position", "fault", "gap"
     )
+    placed = _placed_in_blocks(checked, bits).join(_carried_into_blocks(checked, bits).hint("merge"), _SEGMENT)
 
     row_pos = (F.col("rows_before") + F.col("place")).cast("int")
     settled = F.expr(
@@ -145,19 +110,19 @@ def row_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     absent = F.transform(_absent_from("settled_ever", catalog), lambda n: issue(n, nowhere, F.lit(MISSING_ROW)))
     of_delivery = F.when(row_pos == 1, absent).otherwise(F.array())
     notable = placed.where(F.isnotnull("fault") | F.col("gap") | (row_pos == 1) | settled)
-    return notable.select(*segment, F.inline(F.concat(of_row, of_delivery)))
+    return notable.select(*_SEGMENT, F.inline(F.concat(of_row, of_delivery)))
 
 
 def sequenced_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """``row_issues`` with ``seq``, which counts a delivery's issues per sr_no in ``issue_order``."""
     issues = checkpoint(row_issues(rows, catalog).drop("block"))
-    numbered = number_within(issues, [*DELIVERY, "sr_no"], issue_order(), "seq")
-    return numbered.select(*DELIVERY, "sr_no", F.col("seq").cast("int"), "row_pos", "issue")
+    numbered = number_within(issues, SLOT, issue_order(), "seq", _POSITION_BLOCK_BITS)
+    return numbered.select(*SLOT, F.col("seq").cast("int"), "row_pos", "issue")
 
 
 def issue_digest(rows: DataFrame, catalog: Catalog, shown: int = DIGEST_MESSAGES) -> DataFrame:
     """Per failing delivery: its issue count, its failing ids and its first ``shown`` messages."""
-    rank = F.row_number().over(Window.partitionBy(*DELIVERY, "block").orderBy("sr_no", issue_order()))
+    rank = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy("sr_no", issue_order()))
     message = issue_message(F.col("sr_no"), F.col("row_pos"), F.col("issue"))
     entry = F.when(rank <= shown, F.struct("sr_no", issue_order().alias("place"), message.alias("message")))
     return (
@@ -189,7 +154,7 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
     sound_id = F.when(F.isnull("fault"), F.col("row_id"))
     named = (
         check_rows(rows, catalog)
-        .groupBy(*DELIVERY, "sr_no")
+        .groupBy(*SLOT)
         .agg(
             F.count("*").alias("size"),
             F.min_by("gap", sound_id).alias("accepted_gap"),
@@ -204,7 +169,7 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
         .otherwise(size - 1 + F.col("accepted_gap").cast("int"))
     )
     if_kept = F.when(known, F.col("of_last_row")).otherwise(0)
-    present = named.select(*DELIVERY, "sr_no", issues.alias("issues"), if_kept.alias("issues_if_kept"))
+    present = named.select(*SLOT, issues.alias("issues"), if_kept.alias("issues_if_kept"))
     absent = outline.selectExpr(*DELIVERY, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
     return present.where("issues > 0").unionByName(absent)
 
@@ -252,52 +217,3 @@ def issue_totals(rows: DataFrame, catalog: Catalog) -> DataFrame:
         "issue_count",
         (F.col("issue_count") == 0).alias("passed"),
     )
-
-
-def accepted_findings(rows: DataFrame, finding: Column) -> DataFrame:
-    """A finding about each accepted row, from rows of known attributes; only the finding is shuffled."""
-    return (
-        rows.where(cell_fault().isNull())
-        .select(*DELIVERY, "sr_no", "row_id", finding.alias("finding"))
-        .groupBy(*DELIVERY, "sr_no")
-        .agg(F.min("row_id").alias("row_id"), F.min_by("finding", "row_id").alias("finding"))
-    )
-
-
-def triage_rows(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every row with the ``reason`` for rejecting it. Accepted rows have none and are in normal form."""
-    slot = [*DELIVERY, "sr_no"]
-    checked = check_rows(rows, catalog)
-    sound_id = F.when(F.isnull("fault"), F.col("row_id"))
-    contested = (
-        checked.select(*slot, sound_id.alias("sound_id"))
-        .groupBy(*slot)
-        .agg(F.min("sound_id").alias("accepted_id"), F.count("sound_id").alias("sound_rows"))
-        .where("sound_rows > 1")
-        .drop("sound_rows")
-    )
-    reason = F.coalesce("fault", F.when(F.col("row_id") > F.col("accepted_id"), DUPLICATE))
-    normal = {
-        "category": or_empty("category"),
-        "ac": F.when(F.lower(trimmed("ac")) == "atomic", "Atomic").otherwise("Composite"),
-        **{name: trimmed(name) for name in ("parameter", "value", "source")},
-    }
-    cells = [F.when(F.isnull("reason"), cell).otherwise(F.col(name)).alias(name) for name, cell in normal.items()]
-    judged = computed_once(lookup(checked.drop("position", "required", "gap"), contested, slot), reason=reason)
-    return judged.select("row_id", *slot, "id", *cells, "reason")
-
-
-def nested_issue_messages(rows: Column, catalog: Catalog) -> Column:
-    """The issue messages of an array of at most one row per attribute, each with ``fault`` and ``gap``."""
-
-    def entry(sr_no: Column, seq: int, row_pos: Column, issue: Column) -> Column:
-        message = issue_message(sr_no, row_pos, issue)
-        return F.struct(sr_no.alias("sr_no"), F.lit(seq).alias("seq"), message.alias("message"))
-
-    def of_row(row: Column, index: Column) -> Column:
-        issue = F.coalesce(row["fault"], F.lit(REQUIRED_MISSING))
-        return F.when(row["fault"].isNotNull() | row["gap"], entry(row["sr_no"], 1, index + 1, issue))
-
-    unsettled = F.array_except(catalog.all_sr_nos(), F.filter(rows, lambda row: row["fault"].isNull())["sr_no"])
-    missing = F.transform(unsettled, lambda sr_no: entry(sr_no, 2, F.lit(None), F.lit(MISSING_ROW)))
-    return F.sort_array(F.concat(F.array_compact(F.transform(rows, of_row)), missing))["message"]

@@ -18,8 +18,8 @@ from firmfold.operators.grouping import computed_once, narrowed, number_rows
 from firmfold.operators.refill import repair
 from firmfold.operators.reshape import export_companies, last_rows, nest_rows, wide_values
 from firmfold.operators.review import prefer_reviewed
+from firmfold.operators.row_contract import nested_issue_messages
 from firmfold.operators.strict import with_strict_errors
-from firmfold.operators.validation import nested_issue_messages
 from firmfold.plans.publish import publish
 from firmfold.runtime import cached, concurrently, staged
 from firmfold.sinks.documents import file_rows, validation_block

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog, with_sr_no
 from firmfold.functions.providers import provider_key, requested_providers
-from firmfold.model import CELLS, PROVIDERS
-from firmfold.operators.refill import SLOT, Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
-from firmfold.operators.validation import delivery_outline, triage_rows
+from firmfold.model import CELLS, PROVIDERS, SLOT
+from firmfold.operators.refill import Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
+from firmfold.operators.row_contract import triage_rows
+from firmfold.operators.validation import delivery_outline
 from firmfold.runtime import checkpoint, concurrently
 from firmfold.sinks.folder import Change, OutputFolder
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.json_text import utc_time
-from firmfold.model import HEADERS
+from firmfold.model import HEADERS, SLOT
 from firmfold.operators import reshape
-from firmfold.operators.refill import SLOT, worklist
+from firmfold.operators.refill import worklist
 from firmfold.plans import sheets
 from firmfold.plans.company_files import company_file_listing, write_company_files
 from firmfold.plans.consolidate import consolidate

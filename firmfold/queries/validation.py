@@ -7,6 +7,7 @@ from firmfold.functions.providers import provider_key, source_label
 from firmfold.model import CONTENT, DELIVERY, PROVIDERS
 from firmfold.operators import export_checks, payloads, strict, validation
 from firmfold.operators.refill import placeholder_rows, provider_error
+from firmfold.operators.row_contract import triage_rows
 from firmfold.plans.refill import plan_refills, refill, triage
 from firmfold.runtime import scratch_path
 from firmfold.sources.payloads import current_files, parse_payloads
@@ -36,7 +37,7 @@ def accept_candidate_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantine_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each provider's rows are rejected for each reason, and the first of them."""
-    rejected = validation.triage_rows(*read_candidates(spark, tables)).where("reason IS NOT NULL")
+    rejected = triage_rows(*read_candidates(spark, tables)).where("reason IS NOT NULL")
     return rejected.groupBy("provider", "reason").agg(
         F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id")
     )

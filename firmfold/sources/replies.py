@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.delimited import fields
 from firmfold.functions.json_text import has_type, json_get, parse_document
-from firmfold.functions.text import id_number, or_empty, trim_sql, trimmed, unfenced
+from firmfold.functions.text import id_number, or_empty, trimmed, unfenced
 from firmfold.model import CELLS, CONTENT, HEADERS
 from firmfold.operators.grouping import computed_once
 
 _PICKS = "array<struct<ID: variant, " + ", ".join(f"`{HEADERS[name]}`: string" for name in CONTENT) + ">>"
 
-
-def _cells(line: Column) -> Column:
-    return fields(F.regexp_extract(line, r"(?s)\A\|*+(.*[^|])?", 1), "|")
+# A line that starts with '|', less its leading ones. Trailing ones only add cells that are empty.
+_TABLE_LINE = r"(?Udm)^[^\S\n]*+\|++(.*+)"
 
 
 def _holds_data(line: Column) -> Column:
     """False for a ruler such as '| :-- | --- |'. The first test settles nearly every line cheaply."""
-    has_text = F.exists(_cells(line), lambda cell: ~cell.rlike(r"(?U)\A\s*+[-:]*+\s*+\z"))
+    has_text = F.exists(fields(line, "|"), lambda cell: ~cell.rlike(r"(?U)\A\s*+[-:]*+\s*+\z"))
     return line.rlike(r'(?U)[^\s|:"-]') | has_text
 
 
@@ -32,19 +31,17 @@ def markdown_rows(responses: DataFrame) -> DataFrame:
     Cells are found by the table's own header, so columns may be reordered; an absent one gives ''.
     """
     others = [name for name in responses.columns if name != "body"]
-    all_lines = F.expr(f"transform(split(body, chr(10)), line -> {trim_sql('line')})")
-    tables = computed_once(responses, lines=F.filter(all_lines, lambda line: line.startswith("|")))
+    tables = computed_once(responses, lines=F.regexp_extract_all("body", F.lit(_TABLE_LINE), 1))
 
-    header = F.transform(
-        _cells(F.get("lines", 0)), lambda cell: F.replace(F.lower(trimmed(cell)), F.lit("  "), F.lit(" "))
-    )
+    titles = fields(F.lower(F.get("lines", 0)), "|")
+    header = F.transform(titles, lambda title: F.replace(trimmed(title), F.lit("  "), F.lit(" ")))
     places = [(F.array_position("header", HEADERS[name].lower()) - 1).cast("int").alias(name) for name in CELLS]
     data = F.filter("lines", lambda line, index: (index > 0) & _holds_data(line))
     lines = (
         tables.withColumn("header", header)
         .select(*others, *places, "lines")
         .select(*others, *CELLS, F.posexplode(data).alias("index", "line"))
-        .withColumn("cells", _cells(F.col("line")))
+        .withColumn("cells", fields(F.col("line"), "|"))
     )
     picked = lines.selectExpr(*others, "index + 1 AS row_pos", *(f"get(cells, {name}) AS {name}" for name in CELLS))
     return picked.withColumns({name: or_empty(trimmed(name)) for name in CELLS})

@@ -29,6 +29,7 @@ def test_trimming_removes_exactly_unicode_white_space(spark, by_name):
     texts = all_texts(" \t\x85\xa0\u3000\x1f!~\x7fàa😀", 3)
     trimmed = evaluate(spark, [*texts, None], text.trimmed("t" if by_name else F.col("t")))
     assert trimmed == [t.strip(text.WHITE_SPACE) for t in texts] + [None]
+    assert evaluate(spark, [*texts, None], text.is_blank("t")) == [not t for t in trimmed]
     assert len(text.WHITE_SPACE) == 25
 
 
@@ -41,6 +42,9 @@ def test_missing_and_populated_are_different_ideas(spark):
 def test_only_plain_ascii_digits_make_an_id(spark):
     ids = {" 007 ": 7, "9" * 18: int("9" * 18), "9" * 19: None, "+7": None, "7.0": None, "٣": None, "": None}
     assert evaluate(spark, ids, text.id_number("t")) == list(ids.values())
+    texts = all_texts("09.e-+_ \x1f\xa0", 4)
+    digits = (re.fullmatch("[0-9]+", t.strip(text.WHITE_SPACE)) for t in texts)
+    assert evaluate(spark, texts, text.id_number("t")) == [found and int(found[0]) for found in digits]
 
 
 def test_items_are_the_trimmed_pieces_that_are_not_blank(spark):
