@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
-from firmfold.functions.literals import sql_name
+from firmfold.functions.literals import sql_array, sql_name
 from firmfold.functions.text import trim_sql
 from firmfold.operators.golden import PAIR, winner, with_merit
 from firmfold.operators.grouping import latest
@@ -59,14 +59,13 @@ def upsert_sheet_batches(spark: SparkSession, batches: Batches, target: str) ->
     """Keep the latest sheet record per company_id, whole: the highest row_no of the latest batch."""
 
     def apply(change: Change, sheet: DataFrame, day: date) -> None:
-        columns = [sql_name(name) for name in attribute_columns(sheet)]
-        packed = sheet.selectExpr("company_id", "row_no", "name", f"array({', '.join(columns)}) AS cells")
-        rows = latest(packed, ["company_id"], "row_no").selectExpr(
-            "company_id",
+        names = attribute_columns(sheet)
+        packed = sheet.selectExpr("company_id", "row_no", "name", f"{sql_array(names)} AS cells")
+        columns = [
             f"coalesce({trim_sql('name')}, '') AS source_company_name",
-            *(f"coalesce(cells[{at}], '') AS {name}" for at, name in enumerate(columns)),
-        )
-        upsert_stamped(change, WIDE_TABLE, rows, ["company_id"], day)
+            *(f"coalesce(cells[{at}], '') AS {sql_name(name)}" for at, name in enumerate(names)),
+        ]
+        upsert_stamped(change, WIDE_TABLE, latest(packed, ["company_id"], "row_no"), ["company_id"], columns, day)
 
     return _apply_batches(spark, batches, target, apply)
 
@@ -76,12 +75,13 @@ def merge_candidate_batches(batches: Batches, catalog: Catalog, target: str) ->
     best = ["merit", "row_id", "value", "source"]
 
     def apply(change: Change, candidates: DataFrame, day: date) -> None:
+        def improvements(joined: DataFrame) -> DataFrame:
+            better = joined.where("stored IS NULL OR (-winner.merit, winner.row_id) < (-stored.merit, stored.row_id)")
+            history = ["coalesce(stored.versions, 0) + 1 AS versions", f"DATE '{day.isoformat()}' AS changed_in"]
+            return better.selectExpr(*PAIR, *(f"winner.{name}" for name in best), *history)
+
         change.create(BEST_ROWS, _BEST_ROWS_SCHEMA, PAIR)
         offers = with_merit(candidates, catalog).groupBy(*PAIR).agg(winner(best))
-        better = change.with_stored(BEST_ROWS, offers, "merit", "row_id", "versions").where(
-            "stored IS NULL OR (-winner.merit, winner.row_id) < (-stored.merit, stored.row_id)"
-        )
-        history = ["coalesce(stored.versions, 0) + 1 AS versions", f"DATE '{day.isoformat()}' AS changed_in"]
-        change.upsert(BEST_ROWS, better.selectExpr(*PAIR, *(f"winner.{name}" for name in best), *history), PAIR)
+        change.merge(BEST_ROWS, offers, improvements, "merit", "row_id", "versions")
 
     return _apply_batches(catalog.spark, batches, target, apply)

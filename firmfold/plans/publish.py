@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
-from firmfold.functions.literals import sql_name, zoneless
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import wide_columns, wide_values
 from firmfold.runtime import cached, concurrently
@@ -22,26 +21,33 @@ UNREADABLE_TABLE = "unreadable_files"
 PAYLOAD_KEY = ("company_name", "provider")
 
 
-def upsert_stamped(change: Change, name: str, rows: DataFrame, keys: Sequence[str], now: date) -> None:
-    """Upsert one row per key, creating the table if need be. A key keeps its first ``created_at``."""
-    moment = zoneless(now)
+def upsert_stamped(
+    change: Change, name: str, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], now: date
+) -> None:
+    """Upsert one row per key as its keys and the SQL ``columns``, creating the table if need be.
+
+    A key keeps its first ``created_at``.
+    """
+    moment = f"TIMESTAMP_NTZ '{now.isoformat()}'"
+
+    def stamped(source: DataFrame, created: str) -> DataFrame:
+        return source.selectExpr(*keys, *columns, f"{created} AS created_at", f"{moment} AS updated_at")
+
     if name in change:
-        rows = change.with_stored(name, rows, "created_at")
-        rows = rows.withColumn("created_at", F.coalesce("stored.created_at", moment)).drop("stored")
+        change.merge(name, rows, lambda joined: stamped(joined, f"coalesce(stored.created_at, {moment})"), "created_at")
     else:
-        rows = rows.withColumn("created_at", moment)
-    change.upsert(name, rows.withColumn("updated_at", moment), keys)
+        change.upsert(name, stamped(rows, moment), keys)
 
 
 def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now: date) -> None:
     """Upsert payload files, of which the last in ``order`` wins its key, and set the unreadable ones aside."""
-    fields = [*PAYLOAD_KEY, "generated_at", "row_count"]
-    with cached(parse_payloads(files).select(*files.columns, "readable", *fields, "validation")) as parsed:
+    fields = ["readable", *PAYLOAD_KEY, "generated_at", "row_count", "validation"]
+    columns = ["generated_at", "row_count", "path AS source_file", "content AS payload", "validation"]
+    with cached(parse_payloads(files).select(*files.columns, *fields)) as parsed:
         winners = latest(parsed.where("readable"), PAYLOAD_KEY, order)
-        rows = winners.selectExpr(*fields, "path AS source_file", "content AS payload", "validation")
         concurrently(
             change.spark,
-            lambda: upsert_stamped(change, PAYLOAD_TABLE, rows, PAYLOAD_KEY, now),
+            lambda: upsert_stamped(change, PAYLOAD_TABLE, winners, PAYLOAD_KEY, columns, now),
             lambda: change.upsert(UNREADABLE_TABLE, parsed.where("NOT readable").select("path", "content"), ["path"]),
         )
 
@@ -49,20 +55,18 @@ def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now:
 def upsert_profiles(change: Change, profiles: DataFrame, catalog: Catalog, now: date) -> None:
     """Upsert numbered, nested profiles as wide records, each with its rows and itself as JSON."""
     raw = F.to_json(F.struct("company_name", file_rows("rows").alias("rows")))
-    wide = profiles.withColumns({"attribute_values": wide_values(catalog), "raw_payload": raw}).selectExpr(
-        "company_id", "company_name", "generated_at", "raw_payload", *wide_columns(catalog)
-    )
-    attributes = [sql_name(name) for name in catalog.columns]
-    rows = wide.selectExpr(
+    packed = profiles.select(
         "company_id",
         "company_name",
-        f"{'name' if 'name' in catalog.columns else 'company_name'} AS source_company_name",
         "generated_at",
-        "raw_payload",
-        f"to_json(struct(company_id, {', '.join(attributes)})) AS ready_record",
-        *attributes,
+        raw.alias("raw_payload"),
+        wide_values(catalog).alias("attribute_values"),
     )
-    upsert_stamped(change, WIDE_TABLE, rows, ["company_id"], now)
+    attributes = wide_columns(catalog)
+    name = f"attribute_values[{catalog.columns.index('name')}]" if "name" in catalog.columns else "company_name"
+    ready = f"to_json(struct(company_id, {', '.join(attributes)})) AS ready_record"
+    columns = ["company_name", f"{name} AS source_company_name", "generated_at", "raw_payload", ready, *attributes]
+    upsert_stamped(change, WIDE_TABLE, packed, ["company_id"], columns, now)
 
 
 def publish(

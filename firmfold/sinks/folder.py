@@ -9,8 +9,8 @@ One job at a time may write to a folder.
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold.errors import ConcurrentCommitError, InputError
+from firmfold.operators.grouping import narrowed
+from firmfold.runtime import cached
 
 # Upserts write only their own rows. Beyond this many parts a keyed table is rewritten as one.
 MAX_PARTS = 32
 
+# Up to this size, joining a whole table is quicker than first finding the keys that a batch touches.
+SMALL_TABLE_BYTES = 64 * 2**20
+
 # By default JSON keeps only milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -36,6 +41,8 @@ class Outputs:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifest = manifest
+        self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._as_path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
     def report(self) -> dict[str, Any]:
@@ -53,15 +60,18 @@ class Outputs:
         """The folder of an output that was written whole, such as an export."""
         return self.paths(name)[-1]
 
+    def _all_parts(self, name: str) -> DataFrame:
+        """Every row ever written to a table's parts, with the part that holds it."""
+        entry = self._manifest["outputs"][name]
+        schema = StructType.fromJson(entry["schema"]).add(_PART, "string")
+        if not entry["parts"]:
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        return self.spark.read.load(self.paths(name), entry["format"], schema, basePath=f"{self.root}/{name}")
+
     def table(self, name: str) -> DataFrame:
         """A table's current rows: for each key, those of the last upsert that held it."""
-        entry = self._manifest["outputs"][name]
+        entry, rows = self._manifest["outputs"][name], self._all_parts(name)
         keys, parts = entry["keys"], entry["parts"]
-        schema = StructType.fromJson(entry["schema"])
-        if not parts:
-            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        reader = self.spark.read.schema(schema.add(_PART, "string"))
-        rows = reader.load(self.paths(name), entry["format"], basePath=f"{self.root}/{name}")
         if keys and len(parts) > 1:
             newest = rows.where(F.col(_PART) > parts[0]).groupBy(*keys).agg(F.max(_PART).alias(_PART))
             same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
@@ -90,6 +100,7 @@ class Change(Outputs):
             raise InputError(f"rows for '{name}' must be {declared.simpleString()}")
         writer = rows.write.partitionBy(*entry["partition_by"]).options(**JSON_OPTIONS)
         writer.save(self._add_part(name), entry["format"])
+        entry["bytes"] += self._files.getContentSummary(self._as_path(self.path(name))).getLength()
 
     def new_path(self, name: str) -> str:
         """An unused folder whose content will replace the named output."""
@@ -108,6 +119,7 @@ class Change(Outputs):
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         entry = {
             "parts": [],
+            "bytes": 0,
             "schema": declared.toNullable().jsonValue(),
             "keys": list(keys),
             "partition_by": list(partition_by),
@@ -134,10 +146,19 @@ class Change(Outputs):
         if len(self.paths(name)) > MAX_PARTS:
             self.compact(name)
 
-    def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``stored`` to rows: the named columns of their key's stored row, or null for a new key."""
-        keys = self._manifest["outputs"][name]["keys"]
-        return rows.join(self.table(name).select(*keys, F.struct(*columns).alias("stored")), keys, "left")
+    def merge(self, name: str, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], *columns: str) -> None:
+        """Upsert what ``merged`` makes of new rows, one per key, and of what the declared table holds for them.
+
+        ``merged`` gets the rows with ``stored``: the named columns of their key's row, or null for a
+        new key. For a small batch a large table is only scanned; it is neither shuffled nor rewritten.
+        """
+        entry = self._manifest["outputs"][name]
+        keys, versions = entry["keys"], self._all_parts(name)
+        with ExitStack() as held:
+            if entry["bytes"] > SMALL_TABLE_BYTES:
+                versions = narrowed(versions, held.enter_context(cached(rows)), keys)
+            stored = versions.groupBy(*keys).agg(F.max_by(F.struct(*columns), _PART).alias("stored"))
+            self.upsert(name, merged(rows.join(stored, keys, "left")), keys)
 
     def rows_upserted(self, name: str) -> int:
         """How many rows this change last upserted into a Parquet table. Only the files' footers are read."""
@@ -146,7 +167,7 @@ class Change(Outputs):
     def compact(self, name: str) -> None:
         """Rewrite a table's current rows as one part."""
         current = self.table(name)
-        self._manifest["outputs"][name]["parts"] = []
+        self._manifest["outputs"][name].update(parts=[], bytes=0)
         self._write_part(name, current)
 
 
@@ -158,8 +179,6 @@ class OutputFolder(Outputs):
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         super().__init__(spark, root, {"version": 0, "batch": None, "outputs": {}, "report": {}})
-        self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._as_path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         wanted = "*" if version is None else f"{version:010d}"
         manifests = self._files.globStatus(self._as_path(f"{self.root}/commits/{wanted}.json"))
         if manifests:

@@ -34,18 +34,21 @@ def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: s
     """
     best = ["merit", "row_id", "value", "source"]
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        change.create("golden", _GOLDEN_SCHEMA, PAIR)
-        offers = with_merit(batch, catalog).groupBy(*PAIR).agg(winner(best), F.count("*").alias("offered"))
-        holds = "(-stored.merit, stored.row_id) < (-winner.merit, winner.row_id)"
-        merged = change.with_stored("golden", offers, *best, "candidates").selectExpr(
+    def merged(joined: DataFrame) -> DataFrame:
+        holds = "stored IS NOT NULL AND (-stored.merit, stored.row_id) < (-winner.merit, winner.row_id)"
+        return joined.selectExpr(
             *PAIR,
-            *(f"IF({holds} AND stored IS NOT NULL, stored.{name}, winner.{name}) AS {name}" for name in best),
+            *(f"IF({holds}, stored.{name}, winner.{name}) AS {name}" for name in best),
             "offered + coalesce(stored.candidates, 0) AS candidates",
         )
-        strays = with_sr_no(batch).where(~catalog.knows()).drop("sr_no")
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        change.create("golden", _GOLDEN_SCHEMA, PAIR)
+        offers = with_merit(batch, catalog).groupBy(*PAIR).agg(winner(best), F.count("*").alias("offered"))
         concurrently(
-            change.spark, lambda: change.upsert("golden", merged, PAIR), lambda: change.append("quarantine", strays)
+            change.spark,
+            lambda: change.merge("golden", offers, merged, *best, "candidates"),
+            lambda: change.append("quarantine", with_sr_no(batch).where(~catalog.knows()).drop("sr_no")),
         )
 
     return commit_batches(candidates, output, apply, every)
@@ -58,25 +61,26 @@ def upsert_payloads(files: DataFrame, output: str, every: str | None = None) ->
     """
     newest = ["file_id", "source_file", "generated_at", "row_count", "issue_count", "payload"]
 
+    def merged(joined: DataFrame) -> DataFrame:
+        return joined.selectExpr(
+            *PAYLOAD_KEY,
+            *(f"IF(stored.file_id > offer.file_id, stored.{name}, offer.{name}) AS {name}" for name in newest),
+            "offered + coalesce(stored.versions, 0) AS versions",
+            "least(first_written, stored.created_at) AS created_at",
+        )
+
     def apply(change: Change, batch: DataFrame) -> None:
         change.create("payloads", _PAYLOAD_SCHEMA, PAYLOAD_KEY)
         described = parse_payloads(batch).withColumnsRenamed({"path": "source_file", "content": "payload"})
         with cached(described.select(*PAYLOAD_KEY, *newest, "written_at", "readable")) as parsed:
-            change.append(
-                "quarantine", parsed.where("NOT readable").select("file_id", "source_file", "written_at", "payload")
-            )
+            unreadable = parsed.where("NOT readable").select("file_id", "source_file", "written_at", "payload")
+            change.append("quarantine", unreadable)
             offers = parsed.where("readable").groupBy(*PAYLOAD_KEY).agg(
                 F.max_by(F.struct(*newest), "file_id").alias("offer"),
                 F.count("*").alias("offered"),
                 F.min("written_at").alias("first_written"),
             )
-            merged = change.with_stored("payloads", offers, *newest, "versions", "created_at").selectExpr(
-                *PAYLOAD_KEY,
-                *(f"IF(stored.file_id > offer.file_id, stored.{name}, offer.{name}) AS {name}" for name in newest),
-                "offered + coalesce(stored.versions, 0) AS versions",
-                "least(first_written, stored.created_at) AS created_at",
-            )
-            change.upsert("payloads", merged, PAYLOAD_KEY)
+            change.merge("payloads", offers, merged, *newest, "versions", "created_at")
 
     return commit_batches(files.dropDuplicates(["file_id"]), output, apply, every)
 

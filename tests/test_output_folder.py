@@ -25,6 +25,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, output):
     assert rows_of(OutputFolder(spark, output, version=1).table("pairs")) == [("a", 1), ("a", 2), ("b", 3)]
 
 
+@pytest.mark.parametrize("small_table_bytes", [0, folder_module.SMALL_TABLE_BYTES])
+def test_a_merge_sees_the_current_row_of_each_key(spark, output, monkeypatch, small_table_bytes):
+    def added(joined):
+        return joined.selectExpr("key", "value + coalesce(stored.value, 0) AS value")
+
+    monkeypatch.setattr(folder_module, "SMALL_TABLE_BYTES", small_table_bytes)
+    upsert(spark, output, [("a", 1), ("b", 2)])
+    upsert(spark, output, [("a", 10)])
+    with OutputFolder(spark, output).commit() as change:
+        change.merge("pairs", frame(spark, PAIRS, [("a", 5), ("c", 7)]), added, "value")
+    assert rows_of(OutputFolder(spark, output).table("pairs")) == [("a", 15), ("b", 2), ("c", 7)]
+
+
 def test_a_declared_table_is_empty_and_typed(spark, output):
     with OutputFolder(spark, output).commit() as change:
         change.create("pairs", PAIRS, ["key"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmfold import Catalog, InputError
 from firmfold.catalog import MAX_ATTRIBUTES
-from firmfold.operators.grouping import ID_BLOCK_BITS, latest, lookup, number_rows, number_within
+from firmfold.operators.grouping import ID_BLOCK_BITS, latest, lookup, narrowed, number_rows, number_within
 from firmfold.operators.validation import delivery_issues, row_issues, sequenced_issues
 from firmfold.queries import consolidation, rules, validation
 from firmfold.runtime import shared_folder
@@ -38,6 +38,12 @@ def test_a_lookup_splits_a_crowded_key_even_against_an_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_rows_are_dropped_early_only_if_the_wanted_keys_are_few_enough_to_broadcast(spark):
+    rows, wanted = spark.range(100), spark.range(3)
+    assert rows_of(narrowed(rows, wanted, ["id"], limit=3)) == [(0,), (1,), (2,)]
+    assert narrowed(rows, wanted, ["id"], limit=2) is rows
+
+
 def test_one_row_repeated_in_a_huge_delivery_is_checked_by_many_tasks(spark, catalog):
     copies = [candidate((at - 150) << (ID_BLOCK_BITS - 2), "1", "Acme") for at in range(300)]
     rows = frame(spark, "candidate_rows", copies)
