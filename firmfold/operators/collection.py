@@ -15,7 +15,7 @@ from firmfold.functions.providers import api_source
 from firmfold.model import CONTENT
 from firmfold.operators.grouping import computed_once, gather, latest
 from firmfold.operators.payloads import calls_due
-from firmfold.operators.refill import answer_rows, placeholder_rows, refill_values, retry_stage
+from firmfold.operators.refill import Answers, answer_rows, placeholder_rows, refill_values, retry_stage
 from firmfold.operators.reshape import nest_rows, nested_row
 from firmfold.operators.row_contract import nested_issue_messages
 from firmfold.sources.replies import markdown_rows
@@ -43,9 +43,15 @@ def _parsed_rows(replies: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _refilled(calls: DataFrame, answers: DataFrame, stage: str, catalog: Catalog) -> DataFrame:
+def _refilled(calls: DataFrame, answers: Answers, stage: str, catalog: Catalog) -> DataFrame:
     """Lay a stage's answers over the attributes that each call lists as ``failing``."""
-    values = refill_values(answers, stage).withColumns({"provider": F.col("asked"), "value": F.col("new_value")})
+
+    def questions() -> DataFrame:
+        own = "array_join(filter(issues, issue -> startswith(issue, concat('ID ', sr_no, ':'))), '; ')"
+        due = _checked(calls, catalog).withColumn("sr_no", F.explode("failing"))
+        return due.selectExpr(*CALL, "sr_no", f"nullif({own}, '') AS own_issues")
+
+    values = refill_values(answers, stage, questions).selectExpr("*", "asked AS provider", "new_value AS value")
     answered = answer_rows(values, catalog, CALL).withColumn("origin", F.lit(REFILLED))
     offers = nest_rows(answered, CALL, catalog, ["origin"]).withColumnRenamed("rows", "offers")
     offered = calls.join(offers, list(CALL), "left")
@@ -61,7 +67,7 @@ def _checked(calls: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def collect_calls(
-    company_list: DataFrame, responses: DataFrame, answers: DataFrame, catalog: Catalog, providers: Sequence[str]
+    company_list: DataFrame, responses: DataFrame, answers: Answers, catalog: Catalog, providers: Sequence[str]
 ) -> DataFrame:
     """One row per listed company and provider, with ``generated_at``, ``error``, ``rows`` and their ``issues``.
 
@@ -89,7 +95,7 @@ def collect_calls(
     return _checked(_refilled(judged, answers, "collect", catalog), catalog).unionByName(_checked(failed, catalog))
 
 
-def retry_calls(calls: DataFrame, answers: DataFrame, catalog: Catalog, number: int) -> DataFrame:
+def retry_calls(calls: DataFrame, answers: Answers, catalog: Catalog, number: int) -> DataFrame:
     """Collected calls after a retry: what fails for any provider of a company is refilled for all of them."""
     own = calls.select("company_name", F.array_except(catalog.all_sr_nos(), F.expr(_FINE_IDS)).alias("failing"))
     shared = own.groupBy("company_name").agg(F.flatten(F.collect_list("failing")).alias("failing"))

@@ -4,7 +4,7 @@ A *slot* is one attribute of one delivery. What happens to a slot depends only o
 in the company's other deliveries, so retries work on the few open slots and not on all rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +15,20 @@ from firmfold.functions.providers import api_source, provider_key
 from firmfold.functions.text import id_number, is_blank, trimmed, unfenced
 from firmfold.model import CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
 from firmfold.operators.grouping import lookup
-from firmfold.operators.row_contract import EMPTY_FIELD, cell_fault, lone_row_issue_count, required_gap
+from firmfold.operators.row_contract import (
+    EMPTY_FIELD,
+    REQUIRED_MISSING,
+    cell_fault,
+    lone_row_issue_count,
+    required_gap,
+)
 from firmfold.operators.validation import attribute_issues, issue_order, row_issues
 from firmfold.runtime import checkpoint
 
+# Recorded answers, or a function that gets them for a stage and its questions. A question is a row of
+# company_name, provider, sr_no and own_issues.
+Answers = DataFrame | Callable[[str, DataFrame], DataFrame]
+
 ANSWER_KEYS = ("company_name", "asked", "sr_no")
 
 _COMPANY_IN_RUN = ["run_id", "company_name"]
@@ -34,18 +44,22 @@ def cleaned_answer() -> Column:
     return F.coalesce(F.nullif(unfenced("answer", "text", "json"), F.lit("")), F.lit(NOT_FOUND))
 
 
-def latest_answers(answers: DataFrame, stage: str) -> DataFrame:
-    """A stage's last answer per company, ``asked`` provider and attribute, even if its text is null."""
+def latest_answers(answers: Answers, stage: str, questions: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's last answer per company, ``asked`` provider and attribute, even if its text is null.
+
+    The ``questions`` are worked out only if there is somebody to put them to.
+    """
+    given = answers if isinstance(answers, DataFrame) else answers(stage, questions())
     return (
-        answers.where(F.col("stage") == stage)
+        given.where(F.col("stage") == stage)
         .groupBy("company_name", F.col("provider").alias("asked"), id_number("sr_no").alias("sr_no"))
         .agg(F.max_by("answer", "answer_id").alias("answer"))
     )
 
 
-def refill_values(answers: DataFrame, stage: str) -> DataFrame:
+def refill_values(answers: Answers, stage: str, questions: Callable[[], DataFrame]) -> DataFrame:
     """``latest_answers`` as the ``new_value`` that each would put into a row."""
-    return latest_answers(answers, stage).select(*ANSWER_KEYS, cleaned_answer().alias("new_value"))
+    return latest_answers(answers, stage, questions).select(*ANSWER_KEYS, cleaned_answer().alias("new_value"))
 
 
 def _shared_failures(failures: DataFrame, deliveries: DataFrame, catalog: Catalog) -> DataFrame:
@@ -87,10 +101,16 @@ def open_slots(
     )
 
 
-def _retry(slots: DataFrame, answers: DataFrame, catalog: Catalog, number: int) -> DataFrame:
+def _retry(slots: DataFrame, answers: Answers, catalog: Catalog, number: int) -> DataFrame:
     """The slots after one retry. ``failed_in`` and ``refilled_in`` hold the last retry that saw either."""
     failing = F.max("issues").over(Window.partitionBy(*_COMPANY_IN_RUN, "sr_no")) > 0
-    offered = lookup(slots.withColumn("failing", failing), refill_values(answers, retry_stage(number)), ANSWER_KEYS)
+    marked = slots.withColumn("failing", failing)
+
+    def questions() -> DataFrame:
+        due = marked.where("failing AND asked IS NOT NULL")
+        return due.selectExpr("company_name", "asked AS provider", "sr_no", "string(NULL) AS own_issues")
+
+    offered = lookup(marked, refill_values(answers, retry_stage(number), questions), ANSWER_KEYS)
     taken = F.col("failing") & F.isnotnull("new_value")
     refilled = catalog.join(offered, "required", "spec_parameter", how="left").withColumns(
         {
@@ -117,7 +137,7 @@ class Retry(NamedTuple):
     issues_left: int
 
 
-def retries(slots: DataFrame, answers: DataFrame, catalog: Catalog, limit: int) -> Iterator[Retry]:
+def retries(slots: DataFrame, answers: Answers, catalog: Catalog, limit: int) -> Iterator[Retry]:
     """Apply the answers of one ``retry_stage`` after another until no issue remains or ``limit`` is hit."""
     for number in range(1, max(limit, 1) + 1):
         slots = checkpoint(_retry(slots, answers, catalog, number))
@@ -171,13 +191,19 @@ def placeholder_rows(failed_calls: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def repair(chosen: DataFrame, answers: DataFrame, catalog: Catalog, provider: str = PROVIDERS[0]) -> DataFrame:
+def repair(chosen: DataFrame, answers: Answers, catalog: Catalog, provider: str = PROVIDERS[0]) -> DataFrame:
     """Replace consolidated rows that break the row contract by ``provider``'s 'consolidate' answers."""
-    offered = latest_answers(answers.where(F.col("provider") == provider), "consolidate").select(
+    issue = F.coalesce(cell_fault(), F.when(required_gap(), REQUIRED_MISSING))
+    checked = catalog.join(chosen, "required", *LABELS).withColumn("own_issues", issue)
+
+    def questions() -> DataFrame:
+        return checked.where("own_issues IS NOT NULL").withColumn("provider", F.lit(provider))
+
+    offered = latest_answers(answers, "consolidate", questions).where(F.col("asked") == provider).select(
         "company_name", "sr_no", F.when(is_blank("answer"), NOT_FOUND).otherwise(trimmed("answer")).alias("answer")
     )
-    joined = catalog.join(chosen.join(offered, ["company_name", "sr_no"], "left"), "required", *LABELS)
-    marked = joined.withColumn("repaired", F.isnotnull("answer") & (cell_fault().isNotNull() | required_gap()))
+    joined = checked.join(offered, ["company_name", "sr_no"], "left")
+    marked = joined.withColumn("repaired", F.isnotnull("answer") & F.isnotnull("own_issues"))
     replacements = dict(zip(CONTENT, [*map(F.col, LABELS), F.col("answer"), api_source(F.lit(provider))]))
     cells = {name: F.when(F.col("repaired"), new).otherwise(F.col(name)) for name, new in replacements.items()}
     return marked.withColumns(cells).select(*chosen.columns, "repaired")

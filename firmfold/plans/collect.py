@@ -12,7 +12,7 @@ from firmfold.functions.text import file_name
 from firmfold.model import PROVIDERS
 from firmfold.operators.collection import CALL, REFILLED, collect_calls
 from firmfold.operators.payloads import merge_payloads
-from firmfold.operators.refill import provider_error
+from firmfold.operators.refill import Answers, provider_error
 from firmfold.runtime import cached, concurrently
 from firmfold.sinks.documents import file_rows, validation_block
 from firmfold.sinks.exports import write_json
@@ -58,7 +58,7 @@ def collect_payloads(
     specs: DataFrame,
     company_list: DataFrame,
     responses: DataFrame,
-    answers: DataFrame,
+    answers: Answers,
     output: str,
     providers: str | Sequence[str] = PROVIDERS,
 ) -> OutputFolder:

@@ -15,7 +15,7 @@ from firmfold.model import CONTENT, PROVIDERS
 from firmfold.operators.export_checks import company_verdicts, gate_verdicts
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
 from firmfold.operators.grouping import computed_once, narrowed, number_rows
-from firmfold.operators.refill import repair
+from firmfold.operators.refill import Answers, repair
 from firmfold.operators.reshape import export_companies, last_rows, nest_rows, wide_values
 from firmfold.operators.review import prefer_reviewed
 from firmfold.operators.row_contract import nested_issue_messages
@@ -134,7 +134,7 @@ def consolidate(
     candidates: DataFrame,
     output: str,
     *,
-    answers: DataFrame | None = None,
+    answers: Answers | None = None,
     reviews: DataFrame | None = None,
     method: str = BY_RULE,
     strict: bool = False,

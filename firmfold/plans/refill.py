@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog, with_sr_no
 from firmfold.functions.providers import provider_key, requested_providers
 from firmfold.model import CELLS, PROVIDERS, SLOT
-from firmfold.operators.refill import Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
+from firmfold.operators.refill import Answers, Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
 from firmfold.operators.row_contract import triage_rows
 from firmfold.operators.validation import delivery_outline
 from firmfold.runtime import checkpoint, concurrently
@@ -63,7 +63,7 @@ def _write_failing_ids(change: Change, retry: Retry) -> None:
 
 def refill(
     candidates: DataFrame,
-    answers: DataFrame,
+    answers: Answers,
     catalog: Catalog,
     output: str,
     retry_limit: int = 1,

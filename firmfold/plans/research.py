@@ -11,7 +11,7 @@ from firmfold.model import PROVIDERS
 from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
 from firmfold.operators.payloads import calls_due
-from firmfold.operators.refill import repair
+from firmfold.operators.refill import Answers, repair
 from firmfold.operators.review import prefer_reviewed
 from firmfold.plans.collect import write_payloads
 from firmfold.plans.consolidate import export_profiles, numbered
@@ -21,7 +21,7 @@ from firmfold.sinks.folder import Change, OutputFolder
 from firmfold.sources.payloads import read_payload_lines
 
 
-def _retry_failures(change: Change, answers: DataFrame, catalog: Catalog, limit: int) -> None:
+def _retry_failures(change: Change, answers: Answers, catalog: Catalog, limit: int) -> None:
     """Retry the stored 'calls' until they have no issues or ``limit`` is hit."""
 
     def issue_total() -> int:
@@ -52,7 +52,7 @@ def research(
     specs: DataFrame,
     company_list: DataFrame,
     responses: DataFrame,
-    answers: DataFrame,
+    answers: Answers,
     output: str,
     target: str | None = None,
     *,

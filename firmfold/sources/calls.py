@@ -1,7 +1,7 @@
 """Calls to the outside world from the executors: asking providers and probing links.
 
-A retried task repeats its calls and may get other replies, so write or checkpoint the result before
-using it twice.
+A retried task repeats its calls and may get other replies, so store the result of ``ask`` or ``probe``
+before using it twice. The ``*_from`` functions do that themselves, and pass their ``limits`` to ``ask``.
 """
 
 import time
@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmfold.catalog import LABELS, Catalog
+from firmfold.catalog import Catalog
 from firmfold.model import HEADERS, NOT_FOUND
+from firmfold.operators.grouping import number_rows
 from firmfold.operators.payloads import calls_due
+from firmfold.operators.refill import Answers
+from firmfold.runtime import staged
+from firmfold.sinks.documents import review_requests
 
 # Takes a provider's name and a request, and returns the reply or raises.
 Client = Callable[[str, str], str]
@@ -89,7 +93,7 @@ def refill_requests(worklist: DataFrame, catalog: Catalog) -> DataFrame:
     }
     opening = f"Reply with this one attribute's value as plain text, or with '{NOT_FOUND}'. Separate items by ';'."
     request = F.concat_ws("\n", F.lit(opening), *(F.concat(F.lit(f"{label}: "), name) for label, name in facts.items()))
-    traits = (*LABELS, "description", "nullability", "pattern", "minimum_element", "maximum_element")
+    traits = [name for name in facts.values() if name not in worklist.columns]
     return catalog.join(worklist, *traits).select(*worklist.columns, request.alias("request"))
 
 
@@ -109,6 +113,40 @@ def ask(requests: DataFrame, client: Client, tasks: int | None = None, threads:
     return replies.drop("request").withColumn("received_at", utc_now())
 
 
+def responses_from(
+    client: Client, company_list: DataFrame, catalog: Catalog, providers: str | Sequence[str], **limits: int
+) -> DataFrame:
+    """Ask for every listed company's profile now, and return the replies as provider responses."""
+    replies = ask(profile_requests(company_list, catalog, providers), client, **limits)
+    return staged(replies.withColumn("response_id", F.monotonically_increasing_id()))
+
+
+def answers_from(client: Client, catalog: Catalog, **limits: int) -> Answers:
+    """Answers for a job that are asked for when it needs them, each question once. A failed call gives none."""
+
+    def answer(stage: str, questions: DataFrame) -> DataFrame:
+        once = questions.groupBy("company_name", "provider", "sr_no").agg(F.min("own_issues").alias("own_issues"))
+        replies = ask(refill_requests(once, catalog), client, **limits).withColumn("stage", F.lit(stage))
+        recorded = staged(replies.withColumn("answer_id", F.monotonically_increasing_id()))
+        return recorded.where("error IS NULL").selectExpr(
+            "answer_id", "company_name", "provider", "string(sr_no) AS sr_no", "stage", "body AS answer"
+        )
+
+    return answer
+
+
+def reviews_from(client: Client, candidates: DataFrame, provider: str, **limits: int) -> DataFrame:
+    """Have a provider review each run's candidates for each company now; a later run's review is the later one."""
+    instructions = (
+        "Of the rows below, pick the most informative one for each ID and copy it unchanged."
+        " Reply with JSON of the same shape and nothing else.\n"
+    )
+    requests = review_requests(candidates).withColumns(
+        {"provider": F.lit(provider), "request": F.concat(F.lit(instructions), "request")}
+    )
+    return number_rows(staged(ask(requests, client, **limits)), ["run_id", "company_name"], "review_id")
+
+
 def fetch_page(url: str) -> tuple[int | None, str, str | None, str, str | None]:
     """The default ``Fetcher``: follow redirects and read the start of the page, within the time limit."""
     deadline = time.monotonic() + PROBE_SECONDS

@@ -1,22 +1,27 @@
 """One Spark session for all tests, and a small attribute sheet."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from firmfold import Catalog
+from firmfold.session import session_builder
 from tests.awkward import write_awkward_tables
 from tests.support import SPECS, frame
 
+# The tests run many small plans once each, for which the optimising compiler never pays off.
+_QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any reliance on the session's zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

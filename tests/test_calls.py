@@ -1,11 +1,15 @@
 """Calls to providers and links. The clients, replies and pages are made up; nothing touches a network."""
 
 import io
+from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
 
 from firmfold.operators.refill import worklist
+from firmfold.plans.consolidate import consolidate, profile_rows
+from firmfold.plans.refill import refill
+from firmfold.plans.research import research
 from firmfold.sources import calls
 from firmfold.sources.replies import markdown_rows
 from tests.support import candidate, frame, rows_of
@@ -34,6 +38,46 @@ def test_a_refill_request_names_the_attribute_and_its_issues(spark, catalog):
     assert "Maximum" not in reply.body
 
 
+def test_a_live_run_asks_for_just_what_fails_at_each_stage(spark, specs, catalog, tmp_path, output):
+    log = tmp_path / "asked"
+
+    def client(provider, request):
+        if request.startswith("Profile"):
+            year = "| 2 | Atomic | Year | 1999 |" if provider == "vexlo" else ""
+            return f"| ID | A/C | Parameter | Research Output / Data |\n| 1 | Atomic | Name | Acme |\n{year}"
+        attribute = request.partition("Attribute: ")[2].splitlines()[0]
+        with log.open("a") as file:
+            file.write(f"{provider} {attribute}\n")
+        if attribute == "Countries" and "field cannot be empty" not in request:
+            raise TimeoutError()
+        return "Peru" if attribute == "Countries" else "c. 1999"
+
+    listed, providers = frame(spark, "company_list", [(1, "Acme")]), ["vexlo", "morqa"]
+    responses = calls.responses_from(client, listed, catalog, providers, tasks=1)
+    folder = research(
+        specs, listed, responses, calls.answers_from(client, catalog, tasks=1), output, providers=providers
+    )
+    found = rows_of(profile_rows(folder), "sr_no", "value", "repaired")
+    assert found == [(1, "Acme", False), (2, "c. 1999", False), (10, "Peru", True)]
+    assert Counter(log.read_text().splitlines()) == {
+        "morqa Incorporation_Year": 1, "morqa Countries": 2, "vexlo Countries": 3
+    }
+
+
+def test_live_refills_and_reviews_of_stored_candidates(spark, specs, catalog, tmp_path):
+    offers = [("1", "Acme"), ("2", "1999"), ("1", "Acme Limited")]
+    rows = frame(spark, "candidate_rows", [candidate(at, *offer) for at, offer in enumerate(offers)])
+    refilled = refill(
+        rows, calls.answers_from(lambda *_: "asked", catalog, tasks=1), catalog, str(tmp_path / "refilled")
+    )
+    assert rows_of(refilled.table("rows"), "sr_no", "value") == [(1, "asked"), (2, "1999"), (10, "asked")]
+
+    complete = rows.union(frame(spark, "candidate_rows", [candidate(9, "10", "Peru")]))
+    reviews = calls.reviews_from(lambda _, request: request.splitlines()[-1], complete, "vexlo", tasks=1)
+    reviewed = consolidate(specs, complete, str(tmp_path / "reviewed"), reviews=reviews, method="llm", exports=[])
+    assert rows_of(profile_rows(reviewed).where("sr_no = 1"), "value", "method") == [("Acme", "llm")]
+
+
 def test_each_web_url_is_fetched_once_and_no_other_at_all(spark, tmp_path):
     log = tmp_path / "fetched"
 
