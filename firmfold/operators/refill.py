@@ -175,7 +175,7 @@ def answer_rows(answered: DataFrame, catalog: Catalog, keys: Sequence[str] = DEL
 def overlay(rows: DataFrame, patch: DataFrame, catalog: Catalog) -> DataFrame:
     """At most one row per slot: that of ``patch``, else the last of ``rows``. Unknown ids are dropped."""
     kept = catalog.known_rows(rows).select(*SLOT, *CONTENT, "row_id", F.lit(False).alias("refilled"))
-    last = F.max_by(F.struct(*CONTENT, "row_id", "refilled"), F.struct("refilled", "row_id"))
+    last = F.max(F.struct("refilled", "row_id", *CONTENT))
     return kept.unionByName(patch).groupBy(*SLOT).agg(last.alias("row")).select(*SLOT, "row.*")
 
 

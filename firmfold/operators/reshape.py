@@ -59,8 +59,8 @@ def last_rows(rows: DataFrame, cells: Sequence[str] = ("value",)) -> DataFrame:
     """Per company and sr_no of a long export: the cells of its last row, and its ``first_line``."""
     return (
         rows.groupBy("company_name", "sr_no")
-        .agg(F.max_by(F.struct(*cells), "line_no").alias("last"), F.min("line_no").alias("first_line"))
-        .select("company_name", "sr_no", "last.*", "first_line")
+        .agg(F.max(F.struct("line_no", *cells)).alias("last"), F.min("line_no").alias("first_line"))
+        .select("company_name", "sr_no", *(f"last.{name}" for name in cells), "first_line")
     )
 
 

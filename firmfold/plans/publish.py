@@ -82,13 +82,13 @@ def publish(
 
         def store_profiles() -> int:
             upsert_profiles(change, profiles, catalog, now)
-            return change.rows_upserted(WIDE_TABLE)
+            return change.last_added(WIDE_TABLE).count()
 
         def store_payloads() -> int:
             if payload_files is None:
                 return 0
             upsert_payloads(change, payload_files, F.struct("path", F.xxhash64("content")), now)
-            return change.rows_upserted(PAYLOAD_TABLE)
+            return change.last_added(PAYLOAD_TABLE).count()
 
         counts = concurrently(folder.spark, store_profiles, store_payloads)
         change.report["rows_upserted"] = dict(zip((WIDE_TABLE, PAYLOAD_TABLE), counts))

@@ -1,8 +1,8 @@
 """A folder of job outputs that changes all at once or not at all.
 
-Spark writes every output into a subfolder that nobody has used. A small numbered manifest then names
-the current subfolders, and readers go by the newest manifest. So a job that stops halfway leaves the
-previous outputs in force, a rerun doubles nothing, and nothing is ever overwritten or deleted.
+Spark writes every output into a subfolder, a *part*, that nobody has used. A small numbered manifest
+then names the current parts, and readers go by the newest manifest. So a job that stops halfway leaves
+the previous outputs in force, a rerun doubles nothing, and nothing is ever overwritten or deleted.
 One job at a time may write to a folder.
 """
 
@@ -10,7 +10,8 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from firmfold.errors import ConcurrentCommitError, InputError
 from firmfold.operators.grouping import narrowed
 from firmfold.runtime import cached
 
-# Upserts write only their own rows. Beyond this many parts a keyed table is rewritten as one.
+# Upserts and appends write only their own rows. Beyond this many parts the smaller ones are joined up.
 MAX_PARTS = 32
 
 # Up to this size, joining a whole table is quicker than first finding the keys that a batch touches.
@@ -31,50 +32,78 @@ SMALL_TABLE_BYTES = 64 * 2**20
 # By default JSON keeps only milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Parts are named like partitions, so Spark tells each row's part. Later parts have greater names.
 _PART = "written"
 
 
+@dataclass
+class _Output:
+    """An output's parts with their sizes in bytes, oldest first, and for a table how to read them."""
+
+    parts: dict[str, int] = field(default_factory=dict)
+    schema: dict[str, Any] | None = None
+    keys: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    file_format: str = "parquet"
+
+
+@dataclass
+class _Manifest:
+    version: int = 0
+    batch: int | str | None = None
+    outputs: dict[str, _Output] = field(default_factory=dict)
+    report: dict[str, Any] = field(default_factory=dict)
+
+
 class Outputs:
     """The outputs that one manifest names."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
+    def __init__(self, spark: SparkSession, root: str, manifest: _Manifest):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifest = manifest
         self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def version(self) -> int:
+        """The number of the commit that these outputs belong to."""
+        return self._manifest.version
+
     @property
     def report(self) -> dict[str, Any]:
         """The figures and verdicts that jobs recorded with their outputs."""
-        return self._manifest["report"]
+        return self._manifest.report
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._manifest["outputs"]))
+        return iter(sorted(self._manifest.outputs))
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up an output, oldest first."""
-        return [f"{self.root}/{name}/{_PART}={part}" for part in self._manifest["outputs"][name]["parts"]]
+        return [f"{self.root}/{name}/{_PART}={part}" for part in self._manifest.outputs[name].parts]
 
     def path(self, name: str) -> str:
         """The folder of an output that was written whole, such as an export."""
         return self.paths(name)[-1]
 
-    def _all_parts(self, name: str) -> DataFrame:
-        """Every row ever written to a table's parts, with the part that holds it."""
-        entry = self._manifest["outputs"][name]
-        schema = StructType.fromJson(entry["schema"]).add(_PART, "string")
-        if not entry["parts"]:
-            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        return self.spark.read.load(self.paths(name), entry["format"], schema, basePath=f"{self.root}/{name}")
-
     def table(self, name: str) -> DataFrame:
         """A table's current rows: for each key, those of the last upsert that held it."""
-        entry, rows = self._manifest["outputs"][name], self._all_parts(name)
-        keys, parts = entry["keys"], entry["parts"]
-        if keys and len(parts) > 1:
-            newest = rows.where(F.col(_PART) > parts[0]).groupBy(*keys).agg(F.max(_PART).alias(_PART))
-            same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
+        return self._current_rows(name, 0)
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        """All rows in some parts of a table, each with its part."""
+        output = self._manifest.outputs[name]
+        schema = StructType.fromJson(output.schema).add(_PART, "string")
+        if not paths:
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        return self.spark.read.load(paths, output.file_format, schema, basePath=f"{self.root}/{name}")
+
+    def _current_rows(self, name: str, first_part: int) -> DataFrame:
+        output = self._manifest.outputs[name]
+        rows, parts = self._read(name, self.paths(name)[first_part:]), list(output.parts)[first_part:]
+        if output.keys and len(parts) > 1:
+            newest = rows.where(F.col(_PART) > parts[0]).groupBy(*output.keys).agg(F.max(_PART).alias(_PART))
+            same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in output.keys]
             replaced = [*same_key, F.col(f"old.{_PART}") < F.col(f"new.{_PART}")]
             rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
         return rows.drop(_PART)
@@ -83,29 +112,15 @@ class Outputs:
 class Change(Outputs):
     """Outputs as they will be once the change is committed. What it has written can be read back."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
-        super().__init__(spark, root, copy.deepcopy(manifest))
-        self._manifest["version"] += 1
-        self._upserted: dict[str, str] = {}
-
-    def _add_part(self, name: str) -> str:
-        parts = self._manifest["outputs"][name]["parts"]
-        parts.append(f"v{self._manifest['version']:010d}.{len(parts):06d}.{uuid.uuid4().hex[:12]}")
-        return self.path(name)
-
-    def _write_part(self, name: str, rows: DataFrame) -> None:
-        entry = self._manifest["outputs"][name]
-        declared = StructType.fromJson(entry["schema"])
-        if declared.simpleString() != rows.schema.simpleString():
-            raise InputError(f"rows for '{name}' must be {declared.simpleString()}")
-        writer = rows.write.partitionBy(*entry["partition_by"]).options(**JSON_OPTIONS)
-        writer.save(self._add_part(name), entry["format"])
-        entry["bytes"] += self._files.getContentSummary(self._as_path(self.path(name))).getLength()
+    def __init__(self, spark: SparkSession, root: str, manifest: _Manifest):
+        super().__init__(spark, root, manifest)
+        self._last_added: dict[str, str] = {}
 
     def new_path(self, name: str) -> str:
         """An unused folder whose content will replace the named output."""
-        self._manifest["outputs"][name] = {"parts": []}
-        return self._add_part(name)
+        self._manifest.outputs[name] = _Output()
+        self._new_part(name)
+        return self.path(name)
 
     def create(
         self,
@@ -116,35 +131,26 @@ class Change(Outputs):
         file_format: str = "parquet",
     ) -> None:
         """Declare an empty table, unless there is one of that name. Partition columns come last."""
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        entry = {
-            "parts": [],
-            "bytes": 0,
-            "schema": declared.toNullable().jsonValue(),
-            "keys": list(keys),
-            "partition_by": list(partition_by),
-            "format": file_format,
-        }
-        self._manifest["outputs"].setdefault(name, entry)
+        declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().jsonValue()
+        self._manifest.outputs.setdefault(name, _Output({}, declared, list(keys), list(partition_by), file_format))
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self._manifest["outputs"].pop(name, None)
+        self._manifest.outputs.pop(name, None)
         self.create(name, rows.schema, keys, partition_by)
         self._write_part(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without keys."""
-        self.create(name, rows.schema)
-        self._write_part(name, rows)
+        self.upsert(name, rows, keys=())
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` replace all stored rows of their keys, which are never null. Other keys stay."""
         self.create(name, rows.schema, keys)
         self._write_part(name, rows)
-        self._upserted[name] = self.path(name)
+        self._last_added[name] = self.path(name)
         if len(self.paths(name)) > MAX_PARTS:
-            self.compact(name)
+            self._join_up(name)
 
     def merge(self, name: str, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], *columns: str) -> None:
         """Upsert what ``merged`` makes of new rows, one per key, and of what the declared table holds for them.
@@ -152,23 +158,40 @@ class Change(Outputs):
         ``merged`` gets the rows with ``stored``: the named columns of their key's row, or null for a
         new key. For a small batch a large table is only scanned; it is neither shuffled nor rewritten.
         """
-        entry = self._manifest["outputs"][name]
-        keys, versions = entry["keys"], self._all_parts(name)
+        output, versions = self._manifest.outputs[name], self._read(name, self.paths(name))
         with ExitStack() as held:
-            if entry["bytes"] > SMALL_TABLE_BYTES:
-                versions = narrowed(versions, held.enter_context(cached(rows)), keys)
-            stored = versions.groupBy(*keys).agg(F.max_by(F.struct(*columns), _PART).alias("stored"))
-            self.upsert(name, merged(rows.join(stored, keys, "left")), keys)
+            if sum(output.parts.values()) > SMALL_TABLE_BYTES:
+                versions = narrowed(versions, held.enter_context(cached(rows)), output.keys)
+            stored = versions.groupBy(*output.keys).agg(F.max_by(F.struct(*columns), _PART).alias("stored"))
+            self.upsert(name, merged(rows.join(stored, output.keys, "left")), output.keys)
+
+    def last_added(self, name: str) -> DataFrame:
+        """The rows that this change last upserted or appended to a table, as written."""
+        return self._read(name, [self._last_added[name]]).drop(_PART)
 
-    def rows_upserted(self, name: str) -> int:
-        """How many rows this change last upserted into a Parquet table. Only the files' footers are read."""
-        return self.spark.read.schema(StructType()).parquet(self._upserted[name]).count()
+    def _new_part(self, name: str) -> str:
+        parts = self._manifest.outputs[name].parts
+        part = f"v{self.version:010d}.{len(parts):06d}.{uuid.uuid4().hex[:12]}"
+        parts[part] = 0
+        return part
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table's current rows as one part."""
-        current = self.table(name)
-        self._manifest["outputs"][name].update(parts=[], bytes=0)
-        self._write_part(name, current)
+    def _write_part(self, name: str, rows: DataFrame) -> None:
+        output = self._manifest.outputs[name]
+        declared = StructType.fromJson(output.schema).simpleString()
+        if declared != rows.schema.simpleString():
+            raise InputError(f"rows for '{name}' must be {declared}")
+        part = self._new_part(name)
+        rows.write.partitionBy(*output.partition_by).save(self.path(name), output.file_format, **JSON_OPTIONS)
+        output.parts[part] = self._files.getContentSummary(self._as_path(self.path(name))).getLength()
+
+    def _join_up(self, name: str) -> None:
+        """Rewrite the newest parts as one. An old part that outweighs all later ones together is left alone."""
+        output = self._manifest.outputs[name]
+        sizes = list(output.parts.values())
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = self._current_rows(name, first)
+        output.parts = dict(list(output.parts.items())[:first])
+        self._write_part(name, rows)
 
 
 class OutputFolder(Outputs):
@@ -178,42 +201,36 @@ class OutputFolder(Outputs):
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
-        super().__init__(spark, root, {"version": 0, "batch": None, "outputs": {}, "report": {}})
+        super().__init__(spark, root, _Manifest())
         wanted = "*" if version is None else f"{version:010d}"
         manifests = self._files.globStatus(self._as_path(f"{self.root}/commits/{wanted}.json"))
         if manifests:
-            stream = self._files.open(manifests[len(manifests) - 1].getPath())
-            try:
-                self._manifest = json.loads(bytes(stream.readAllBytes()))
-            finally:
-                stream.close()
+            with closing(self._files.open(manifests[len(manifests) - 1].getPath())) as stream:
+                stored = json.loads(bytes(stream.readAllBytes()))
+            outputs = {name: _Output(**output) for name, output in stored.pop("outputs").items()}
+            self._manifest = _Manifest(**stored, outputs=outputs)
         elif version is not None:
             raise InputError(f"{self.root} has no version {version}")
 
-    @property
-    def version(self) -> int:
-        """How many commits the folder has seen."""
-        return self._manifest["version"]
-
     def has_batch(self, batch: int | str) -> bool:
         """Whether this batch, or a later one, has been committed. Batch labels must ascend."""
-        return self._manifest["batch"] is not None and batch <= self._manifest["batch"]
+        return self._manifest.batch is not None and batch <= self._manifest.batch
 
     @contextmanager
     def commit(self, batch: int | str | None = None) -> Iterator[Change]:
         """Publish everything written to the yielded change together, unless the block raises."""
-        change = Change(self.spark, self.root, self._manifest)
-        yield change
-        self._publish(change._manifest | ({} if batch is None else {"batch": batch}))
-
-    def _publish(self, manifest: dict[str, Any]) -> None:
+        manifest = copy.deepcopy(self._manifest)
+        manifest.version += 1
+        if batch is not None:
+            manifest.batch = batch
+        yield Change(self.spark, self.root, manifest)
+        self._publish(manifest)
+
+    def _publish(self, manifest: _Manifest) -> None:
         draft = self._as_path(f"{self.root}/commits/{uuid.uuid4().hex}.draft")
-        final = self._as_path(f"{self.root}/commits/{manifest['version']:010d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
+        final = self._as_path(f"{self.root}/commits/{manifest.version:010d}.json")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(asdict(manifest)).encode())
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentCommitError(f"version {manifest['version']} of {self.root} already exists")
+            raise ConcurrentCommitError(f"version {manifest.version} of {self.root} already exists")
         self._manifest = manifest

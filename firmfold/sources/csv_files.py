@@ -22,12 +22,14 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = No
     """CSV files of one layout as string columns, named by ``columns`` or else by the header.
 
     ``line_no`` is added: it sorts the records by file and then by their place in the file.
+    Shorter paths come first, so that part 99999 precedes part 100000.
     """
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
     if columns is None:
         columns = [name.lstrip(BYTE_ORDER_MARK).strip('"') for name in reader.csv(path).columns]
     schema = StructType([StructField(name, StringType()) for name in columns])
-    place = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("place"))
+    file = F.col("_metadata.file_path")
+    place = F.struct(F.octet_length(file).alias("length"), file, F.monotonically_increasing_id().alias("place"))
     return reader.schema(schema).csv(path).withColumn("line_no", place)
 
 

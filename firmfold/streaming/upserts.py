@@ -96,7 +96,7 @@ def ingest_responses(responses: DataFrame, catalog: Catalog, output: str, every:
         with cached(batch) as replies:
             parsed = markdown_rows(replies.where("error IS NULL").select(*reply, "body"))
             change.append("rows", catalog.known_rows(parsed).withColumn("source", source_label()))
-            fruitful = batch.sparkSession.read.schema("response_id bigint").parquet(change.path("rows")).distinct()
+            fruitful = change.last_added("rows").select("response_id").distinct()
             fruitless = replies.join(fruitful, "response_id", "left_anti")
             change.append("fruitless", fruitless.selectExpr(*reply, "coalesce(error, 'no rows') AS reason"))
 

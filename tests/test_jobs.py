@@ -207,6 +207,13 @@ def test_a_foreign_long_csv_becomes_a_flat_sheet(spark, catalog, tmp_path, outpu
     assert rows_of(read_flat_sheet(spark, folder.path("flat_csv"))) == [("Acme", "1999", 'Peru,\n"Chad"', 1, 1)]
 
 
+def test_numbered_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    for number in (100_000, 99_999):
+        (tmp_path / f"part-{number}.csv").write_text(f"name\n{number} a\n{number} b\n")
+    names = [name for _, name in rows_of(read_flat_sheet(spark, str(tmp_path)), "row_no", "name")]
+    assert names == ["99999 a", "99999 b", "100000 a", "100000 b"]
+
+
 def test_a_sheet_headed_by_labels_gets_the_column_names(spark, catalog, tmp_path):
     (tmp_path / "sheet.csv").write_text("company_id,Name,Countries,note\n7,Acme,Peru,x\n")
     [record] = read_flat_sheet(spark, str(tmp_path / "sheet.csv"), catalog).collect()

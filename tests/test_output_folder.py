@@ -75,3 +75,13 @@ def test_many_upserts_are_compacted_without_deleting_a_file(spark, output, monke
     assert len(folder.paths("pairs")) == 1
     assert rows_of(folder.table("pairs")) == [("a", 2), ("b", 1), ("c", 3)]
     assert files < set(Path(output).rglob("*"))
+
+
+def test_small_writes_never_make_a_large_part_be_rewritten(spark, output, monkeypatch):
+    monkeypatch.setattr(folder_module, "MAX_PARTS", 2)
+    upsert(spark, output, [(str(number), number) for number in range(20_000)])
+    upsert(spark, output, [("1", -1), ("2", -1)])
+    upsert(spark, output, [("2", -2)])
+    folder = OutputFolder(spark, output)
+    assert folder.paths("pairs")[:-1] == OutputFolder(spark, output, version=1).paths("pairs")
+    assert rows_of(folder.table("pairs").where("value < 3")) == [("0", 0), ("1", -1), ("2", -2)]
