@@ -14,7 +14,7 @@ from firmfold.functions.literals import constant
 from firmfold.functions.patterns import stored_pattern
 from firmfold.functions.text import WHITE_SPACE, id_number
 from firmfold.operators.specs import with_spec_issues
-from firmfold.runtime import collect_at_most
+from firmfold.runtime import collect_at_most, dealt_out
 
 # Every attribute is a column of the wide record, so the sheet is a schema rather than data.
 MAX_ATTRIBUTES = 4096
@@ -191,9 +191,5 @@ class Catalog:
         return constant(self.sr_nos, "array<bigint>")
 
     def grid(self, owners: DataFrame) -> DataFrame:
-        """Each row of ``owners`` once per attribute.
-
-        Partitions that were sized for the owners would be far too few for this many rows.
-        """
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return owners.repartition(partitions, *owners.columns).withColumn("sr_no", F.explode(self.all_sr_nos()))
+        """Each of the distinct ``owners`` once per attribute."""
+        return dealt_out(owners).withColumn("sr_no", F.explode(self.all_sr_nos()))

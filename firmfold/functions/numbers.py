@@ -3,36 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmfold.functions.literals import constant, sql_name, sql_text
+
 NUMBER = r"[-+]?[0-9][0-9,]*+(?:\.[0-9]++)?"
 WHOLLY_INTEGER = r"\A-?[0-9]+\z"
 WHOLLY_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 # Units that scale an amount of money, lower-cased.
 UNIT_FACTORS = {
-    ("k", "thousand"): 1e3,
-    ("m", "million"): 1e6,
-    ("b", "billion"): 1e9,
-    ("t", "trillion"): 1e12,
+    "k": 1e3,
+    "thousand": 1e3,
+    "m": 1e6,
+    "million": 1e6,
+    "b": 1e9,
+    "billion": 1e9,
+    "t": 1e12,
+    "trillion": 1e12,
 }
 
 
-def _as_double(token: Column) -> Column:
-    return F.replace(token, F.lit(",")).cast("double")
-
-
-def first_number(text: Column | str) -> Column:
-    """The first signed number, with thousands commas allowed; null if there is none."""
-    return _as_double(F.regexp_substr(text, F.lit(NUMBER)))
-
-
-def all_numbers(text: Column | str) -> Column:
-    """All signed numbers in order, so that '60-40' gives 60 and -40."""
-    return F.transform(F.regexp_extract_all(text, F.lit(NUMBER), 0), _as_double)
+def first_number(name: str) -> Column:
+    """The first signed number in the named column, with thousands commas allowed; null if there is none."""
+    return F.expr(f"double(replace(regexp_substr({sql_name(name)}, {sql_text(NUMBER)}), ','))")
 
 
-def total(numbers: Column | str) -> Column:
-    """The sum of an array of numbers."""
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def all_numbers(name: str) -> Column:
+    """All signed numbers in the named column in order, so that '60-40' gives 60 and -40."""
+    tokens = f"regexp_extract_all({sql_name(name)}, {sql_text(NUMBER)}, 0)"
+    return F.expr(f"transform({tokens}, token -> double(replace(token, ',')))")
 
 
 def all_years(text: Column | str) -> Column:
@@ -50,5 +48,4 @@ def bare_figure(text: Column | str) -> Column:
 def unit_factor(text: Column | str) -> Column:
     """What the word right after the first number multiplies it by; 1 if it is no unit."""
     unit = F.lower(F.regexp_extract(text, rf"(?U){NUMBER}\s*+([A-Za-z]*)", 1))
-    factors = F.create_map(*(F.lit(x) for units, factor in UNIT_FACTORS.items() for u in units for x in (u, factor)))
-    return F.coalesce(factors[unit], F.lit(1.0))
+    return F.coalesce(constant(UNIT_FACTORS, "map<string,double>")[unit], F.lit(1.0))

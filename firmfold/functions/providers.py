@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
+from firmfold.functions.literals import constant
 from firmfold.functions.text import file_name, trimmed
 from firmfold.model import PROVIDERS
 
@@ -26,7 +27,7 @@ def provider_key() -> Column:
 
 def provider_rank(providers: Sequence[str] = PROVIDERS) -> Column:
     """The place of the ``provider`` column's exact text among ``providers``; all others come last."""
-    ranks = F.create_map(*(F.lit(x) for rank, provider in enumerate(providers) for x in (provider, rank)))
+    ranks = constant({provider: rank for rank, provider in enumerate(providers)}, "map<string,int>")
     return F.coalesce(ranks[F.col("provider")], F.lit(len(providers)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firmfold.functions.text import is_missing
 from firmfold.operators.grouping import computed_once, lookup
 from firmfold.operators.reshape import populated_cells
-from firmfold.runtime import checkpoint
+from firmfold.runtime import checkpoint, dealt_out
 
 # Names with more trigrams than this would have too many pairs of them, and meet on single ones.
 MAX_PAIRED_GRAMS = 200
@@ -82,7 +82,7 @@ def similar_pairs(names: DataFrame, threshold: float = 0.8, lot_size: int = LOT_
         .selectExpr("least(small.name, large.name) AS name_a", "greatest(small.name, large.name) AS name_b")
         .distinct()
     )
-    grams = candidates.withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
+    grams = dealt_out(candidates).withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
     counted = computed_once(grams, shared=F.size(F.array_intersect("a", "b")), sizes=F.size("a") + F.size("b"))
     scored = counted.selectExpr("name_a", "name_b", "shared / (sizes - shared) AS similarity")
     return scored.where(F.col("similarity") >= threshold)

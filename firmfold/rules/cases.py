@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import constant_rows, sql_text
@@ -259,9 +259,11 @@ def _hits(samples: DataFrame, cases: Sequence[Case], graded: bool = True) -> Sui
     """The samples that each case selects, with their ``actual`` status.
 
     Where the selector is itself the verdict (not ``graded``), a selected sample has the expected status.
+    Samples without a ``rule`` are offered to all cases.
     """
+    applies = "rule = {}" if "rule" in samples.columns else "true"
     tests = ", ".join(
-        f"IF(rule = {sql_text(case.rule)} AND ({case.selector}),"
+        f"IF({applies.format(sql_text(case.rule))} AND ({case.selector}),"
         f" struct({number}, {'status' if graded else sql_text(case.expected)}), NULL)"
         for number, case in enumerate(cases, 1)
         if case.runnable
@@ -309,16 +311,13 @@ def _type_suite(book: RuleBook) -> Suite:
         selector = fits if expected == PASS else f"NOT ({fits})"
         cases.append(Case(name, selector, expected, enough(column in book.columns for column in types)))
 
-    def kind(text):
+    def kind(text: Column) -> Column:
         word = F.when(F.lower(text).isin("true", "false"), "boolean").otherwise("text")
         figure = F.when(text.contains("."), "decimal").otherwise("integer")
         return F.when(is_populated(text), F.when(text.rlike(WHOLLY_NUMBER), figure).otherwise(word))
 
     kinds = F.map_from_arrays(F.lit(columns), F.transform(trimmed_cells(columns), kind))
-    records = computed_once(book.sheet, kinds=kinds).select(
-        "row_no", "kinds", F.explode(F.lit([*TYPE_CASES])).alias("rule")
-    )
-    return _hits(records, cases, graded=False)
+    return _hits(computed_once(book.sheet, kinds=kinds).select("row_no", "kinds"), cases, graded=False)
 
 
 def _link_suite(book: RuleBook, probes: DataFrame) -> Suite:

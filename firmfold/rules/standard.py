@@ -12,11 +12,11 @@ from firmfold.operators.profiling import MIN_POPULATED, is_private, populated_co
 from firmfold.operators.reshape import attribute_columns
 from firmfold.rules.grading import ACCEPTABLE, FAIL, PASS, WARNING, Rule, grade, must, wholly
 
-HAS_NUMBER = "number IS NOT NULL"
+_HAS_NUMBER = "number IS NOT NULL"
 ZERO_LIKE = "(exists(numbers, n -> n = 0) OR lowered RLIKE 'zero|break-?even')"
 INFINITE = "lowered RLIKE '∞|inf'"
 NUMBER_SUM = "aggregate(numbers, 0D, (so_far, n) -> so_far + n)"
-PAY_SPLIT = wholly("[0-9]{1,3}:[0-9]{1,3}")
+_PAY_SPLIT = wholly("[0-9]{1,3}:[0-9]{1,3}")
 _WEB_LINK = "text RLIKE '^https?://'"
 
 # What a private company must state, and the form of what it may leave out.
@@ -41,8 +41,8 @@ PRIVATE_COMPANY_RULES = [
 
 # Figures that may be negative. A burn rate of zero is ambiguous and should be left empty.
 SIGN_RULES = [
-    *must(f"{HAS_NUMBER} OR {ZERO_LIKE}", "annual_profit"),
-    *must(HAS_NUMBER, "yoy_growth_rate"),
+    *must(f"{_HAS_NUMBER} OR {ZERO_LIKE}", "annual_profit"),
+    *must(_HAS_NUMBER, "yoy_growth_rate"),
     *must("abs(number) < 101", "net_promoter_score"),
     *must("number != 0", "burn_rate"),
 ]
@@ -50,7 +50,7 @@ SIGN_RULES = [
 # Shares and scores.
 PERCENT_RULES = [
     *must("number BETWEEN 0 AND 100", "market_share_percentage", "churn_rate", "employee_turnover"),
-    *must(HAS_NUMBER, "yoy_growth_rate"),
+    *must(_HAS_NUMBER, "yoy_growth_rate"),
     *must("abs(number) <= 100", "net_promoter_score"),
     *must(f"size(numbers) >= 2 AND abs({NUMBER_SUM} - 100) <= 1e-9", "revenue_mix"),
     *must(
@@ -88,7 +88,7 @@ RATIO_BANDS = [
         "fixed_vs_variable_pay",
         {
             "lowered = 'fixed only'": ACCEPTABLE,
-            f"NOT {PAY_SPLIT} OR {NUMBER_SUM} != 100": FAIL,
+            f"NOT {_PAY_SPLIT} OR {NUMBER_SUM} != 100": FAIL,
             "number = 0": WARNING,
             "number = 100": ACCEPTABLE,
         },

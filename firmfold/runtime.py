@@ -53,6 +53,11 @@ def spread(table: DataFrame, unique_id: str) -> DataFrame:
     return table if 2 * table.select(unique_id).rdd.getNumPartitions() > cores else table.repartition(cores, unique_id)
 
 
+def dealt_out(frame: DataFrame) -> DataFrame:
+    """Distinct rows over all shuffle partitions. For small rows that cause much work, which Spark would bunch up."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *frame.columns)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the actions of one block. Partitions lost with an executor are recomputed."""
