@@ -14,6 +14,9 @@ from firmfold.sinks.folder import OutputFolder, Outputs
 
 BUCKETS = 16
 
+# A crowded company is shared among this many tasks; Spark splits them further if they are still large.
+_WRITERS_PER_BUCKET = 4
+
 _TABLE = "company_rows"
 
 
@@ -32,7 +35,8 @@ def write_company_files(rows: DataFrame, output: str, buckets: int = BUCKETS) ->
         filed = rows.withColumn("file_name", file_name("company_name"))
         filed = filed.withColumn("bucket", _bucket(F.col("file_name"), buckets))
         change.create(_TABLE, filed.schema, ["company_name"], ["bucket"], "json")
-        change.upsert(_TABLE, filed.hint("rebalance", "bucket"), ["company_name"])
+        salted = filed.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_BUCKET)))
+        change.upsert(_TABLE, salted.hint("rebalance", "bucket", "salt").drop("salt"), ["company_name"])
     return folder
 
 

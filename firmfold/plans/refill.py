@@ -72,8 +72,8 @@ def refill(
     """Validate, lay the providers' answers over what failed, and repeat up to ``retry_limit`` times.
 
     Each retry is one version of the folder, with the 'rows' after it, the 'failing_ids' that it began
-    with and the 'outcome' per delivery. A delivery of ``providers`` keeps one row per attribute and
-    none without a known id; all other deliveries stay exactly as they were.
+    with, the 'issues_left' and the 'outcome' per delivery. A delivery of ``providers`` keeps one row
+    per attribute and none without a known id; all other deliveries stay exactly as they were.
     """
     providers = requested_providers(providers)
     outline = checkpoint(delivery_outline(candidates, catalog))
@@ -86,6 +86,7 @@ def refill(
                 folder.spark,
                 lambda: _write_rows(change, retry, candidates, catalog, providers),
                 lambda: _write_failing_ids(change, retry),
+                lambda: change.replace("issues_left", retry.slots.where("issues > 0").select(*SLOT, "issues")),
                 lambda: change.replace("outcome", retry_outcome(retry.slots, outline)),
             )
             change.report.update(issues_before=retry.issues_before, issues_after_each_retry=list(totals))

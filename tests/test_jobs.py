@@ -155,6 +155,7 @@ def test_retries_stop_early_and_each_leaves_its_rows(spark, catalog, output):
         stored = OutputFolder(spark, output, version).table("rows").where("provider = 'vexlo'")
         assert rows_of(stored, "sr_no", "value") == [(1, name), (2, "1999"), (10, "Peru")]
         assert delivery_issues(stored, catalog).first().issue_count == issues
+        assert OutputFolder(spark, output, version).table("issues_left").count() == issues
 
 
 def test_a_stopped_merge_resumes_and_a_replayed_batch_changes_nothing(spark, catalog, output):
