@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from firmfold.catalog import LABELS, Catalog, own_labels
 from firmfold.functions.providers import api_source, provider_key
 from firmfold.functions.text import id_number, is_blank, trimmed, unfenced
-from firmfold.model import CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
-from firmfold.operators.grouping import lookup
+from firmfold.model import CELLS, CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
+from firmfold.operators.grouping import computed_once, lookup
 from firmfold.operators.row_contract import (
     EMPTY_FIELD,
     REQUIRED_MISSING,
@@ -164,19 +164,26 @@ def answer_rows(answered: DataFrame, catalog: Catalog, keys: Sequence[str] = DEL
     return catalog.join(answered, *LABELS).select(
         *keys,
         "sr_no",
+        F.lit(True).alias("refilled"),
+        F.lit(None).cast("bigint").alias("row_id"),
+        F.col("sr_no").cast("string").alias("id"),
         *own_labels(),
         "value",
         api_source(F.col("asked")).alias("source"),
-        F.lit(None).cast("bigint").alias("row_id"),
-        F.lit(True).alias("refilled"),
     )
 
 
-def overlay(rows: DataFrame, patch: DataFrame, catalog: Catalog) -> DataFrame:
-    """At most one row per slot: that of ``patch``, else the last of ``rows``. Unknown ids are dropped."""
-    kept = catalog.known_rows(rows).select(*SLOT, *CONTENT, "row_id", F.lit(False).alias("refilled"))
-    last = F.max(F.struct("refilled", "row_id", *CONTENT))
-    return kept.unionByName(patch).groupBy(*SLOT).agg(last.alias("row")).select(*SLOT, "row.*")
+def overlay(rows: DataFrame, patch: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
+    """The rows with ``patch`` laid over them.
+
+    A delivery of ``providers`` keeps one row per attribute, the patch's or else its own last, and
+    none without a known id. Any other row is a group of its own and so stays as it is.
+    """
+    apart = F.when(~provider_key().isin(*providers), F.col("row_id"))
+    marked = computed_once(rows.drop("sr_no"), sr_no=id_number("id"), apart=apart)
+    kept = marked.where(F.isnotnull("apart") | catalog.knows()).withColumn("refilled", F.lit(False))
+    last = F.max(F.struct("refilled", "row_id", *CELLS)).alias("row")
+    return kept.unionByName(patch, allowMissingColumns=True).groupBy(*SLOT, "apart").agg(last).select(*SLOT, "row.*")
 
 
 def provider_error() -> Column:

@@ -12,7 +12,7 @@ from firmfold.functions.literals import constant, constant_rows
 from firmfold.functions.providers import provider_rank
 from firmfold.functions.text import file_name, or_empty
 from firmfold.model import CONTENT, PROVIDERS
-from firmfold.operators.export_checks import company_verdicts, gate_verdicts
+from firmfold.operators.export_contract import company_verdicts, gate_verdicts
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
 from firmfold.operators.grouping import computed_once, narrowed, number_rows
 from firmfold.operators.refill import Answers, repair

@@ -5,17 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.catalog import Catalog, with_sr_no
-from firmfold.functions.providers import provider_key, requested_providers
-from firmfold.model import CELLS, PROVIDERS, SLOT
+from firmfold.catalog import Catalog
+from firmfold.functions.providers import requested_providers
+from firmfold.model import PROVIDERS, SLOT
 from firmfold.operators.refill import Answers, Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
 from firmfold.operators.row_contract import triage_rows
 from firmfold.operators.validation import delivery_outline
 from firmfold.runtime import checkpoint, concurrently
 from firmfold.sinks.folder import Change, OutputFolder
 
-_ROW_COLUMNS = (*SLOT, "row_id", *CELLS, "refilled")
-
 
 def triage(candidates: DataFrame, catalog: Catalog, output: str) -> OutputFolder:
     """Write every row once to 'rows', in the partition 'accepted' or, with its reason, 'quarantined'."""
@@ -42,17 +40,11 @@ def _write_rows(
     change: Change, retry: Retry, candidates: DataFrame, catalog: Catalog, providers: Sequence[str]
 ) -> None:
     """The first retry writes all rows; later ones write only those that they refilled."""
-
-    def stored(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("id", F.col("sr_no").cast("string")).select(*_ROW_COLUMNS)
-
     patch = answer_rows(retry.slots.where(F.col("refilled_in") == retry.number), catalog)
-    if retry.number > 1:
-        change.upsert("rows", stored(patch), SLOT)
-        return
-    asked = provider_key().isin(*providers)
-    others = with_sr_no(candidates.where(~asked)).withColumn("refilled", F.lit(False)).select(*_ROW_COLUMNS)
-    change.replace("rows", stored(overlay(candidates.where(asked), patch, catalog)).unionByName(others), SLOT)
+    if retry.number == 1:
+        change.replace("rows", overlay(candidates, patch, catalog, providers), SLOT)
+    else:
+        change.upsert("rows", patch, SLOT)
 
 
 def _write_failing_ids(change: Change, retry: Retry) -> None:

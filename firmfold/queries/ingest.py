@@ -39,7 +39,7 @@ def load_spec_files(spark: SparkSession, tables: str) -> DataFrame:
 def check_spec_files(spark: SparkSession, tables: str) -> DataFrame:
     """The issues of each uploaded attribute sheet: illegal or repeated ids and names, bad kinds and bounds."""
     specs = spec_records(parse_spec_files(uploads_of_kind(spark, tables, "spec")))
-    checked = with_spec_issues(specs.repartition("upload_id"), ["upload_id"])
+    checked = with_spec_issues(specs, ["upload_id"])
     return checked.select("upload_id", "record_no", F.explode("issues").alias("issue"), "sr_no", "column_name")
 
 

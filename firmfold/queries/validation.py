@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.providers import provider_key, source_label
 from firmfold.model import CONTENT, DELIVERY, PROVIDERS
-from firmfold.operators import export_checks, payloads, strict, validation
+from firmfold.operators import export_contract, payloads, strict, validation
 from firmfold.operators.refill import placeholder_rows, provider_error
 from firmfold.operators.row_contract import triage_rows
 from firmfold.plans.refill import plan_refills, refill, triage
@@ -60,12 +60,13 @@ def composite_item_bounds(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_id_set_check(spark: SparkSession, tables: str) -> DataFrame:
     """Per exported company: whether it has exactly the attributes' ids, and which are absent or extra."""
-    return export_checks.id_set_check(read_table(spark, tables, "export_rows"), read_catalog(spark, tables))
+    return export_contract.id_set_check(read_table(spark, tables, "export_rows"), read_catalog(spark, tables))
 
 
 def export_gate(spark: SparkSession, tables: str) -> DataFrame:
     """The five checks of the long export as a whole, which is read as found so that absent columns show."""
-    return export_checks.export_gate(spark.read.parquet(table_path(tables, "export_rows")), read_catalog(spark, tables))
+    export = spark.read.parquet(table_path(tables, "export_rows"))
+    return export_contract.export_gate(export, read_catalog(spark, tables))
 
 
 def provider_coverage(spark: SparkSession, tables: str, providers: str = ",".join(PROVIDERS)) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,12 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="firmfold-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlsplit(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

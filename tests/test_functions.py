@@ -90,6 +90,7 @@ def test_delimited_text_is_split_as_the_csv_module_does(spark):
         "a|b",
     ],
 )
+@pytest.mark.filterwarnings("ignore:Possible:FutureWarning")
 def test_stored_patterns_match_as_in_perl_style_engines(spark, pattern):
     texts = ["é", "٣", "a", "aa", "a\n", "a\rb", "ba", "[", "&", "]", "a{", ""]
     ways = {"anywhere": re.search, "start": re.match, "whole": re.fullmatch}

@@ -9,7 +9,7 @@ import pytest
 
 from firmfold import InputError, OutputFolder
 from firmfold.model import HEADERS
-from firmfold.operators.export_checks import export_gate
+from firmfold.operators.export_contract import export_gate
 from firmfold.operators.validation import delivery_issues
 from firmfold.plans import incremental, intake, sheets
 from firmfold.plans.collect import collect_payloads

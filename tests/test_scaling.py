@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from firmfold.catalog import MAX_ATTRIBUTES
 from firmfold.operators.grouping import ID_BLOCK_BITS, latest, lookup, narrowed, number_rows, number_within
 from firmfold.operators.validation import delivery_issues, row_issues, sequenced_issues
 from firmfold.queries import consolidation, rules, validation
-from firmfold.runtime import shared_folder
+from firmfold.runtime import checkpoint, shared_folder, staged
 from tests.support import candidate, data_folder, frame, rows_of, settings
 
 
@@ -89,6 +90,14 @@ def test_an_attribute_sheet_too_large_to_broadcast_is_refused(spark):
         Catalog.of(spark.range(MAX_ATTRIBUTES + 1).selectExpr("id AS sr_no", "string(id) AS column_name"))
 
 
+def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
+    named = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(named.glob("*/rdd-*"))
+    checkpoint(spark.range(3))
+    assert set(named.glob("*/rdd-*")) > before
+    assert all(str(named) in file for file in staged(spark.range(3)).inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
