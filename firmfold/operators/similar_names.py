@@ -1,20 +1,29 @@
 """Pairs of nearly equal company names, by the Jaccard similarity of their character trigrams.
 
-The join is exact. It uses prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008), extended to pairs of
-trigrams: with each name's trigrams ordered from rare to common, two similar names must share two
-of their first few. Words that many names have in common therefore don't bring names together.
+The join is exact. It uses prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008), extended to keys of
+several trigrams: with each name's trigrams ordered from rare to common, two similar names must share
+k of their first few. Words that many names have in common therefore don't bring names together.
 """
 
+import math
+from bisect import bisect
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmfold.functions.literals import constant
 from firmfold.functions.text import is_missing
 from firmfold.operators.grouping import computed_once, lookup
 from firmfold.operators.reshape import populated_cells
 from firmfold.runtime import checkpoint, dealt_out
 
-# Names with more trigrams than this would have too many pairs of them, and meet on single ones.
-MAX_PAIRED_GRAMS = 200
+# Each further trigram in a key makes chance meetings about ten times rarer and keys about twice as many.
+# Keys have two trigrams, and one more beyond each of these numbers of names.
+_LONGER_KEYS_FROM = (50_000, 1_000_000, 20_000_000)
+
+# Long names get shorter keys so as not to have more than this many, and very long ones single trigrams.
+MAX_KEYS_PER_NAME = 1000
+_LONGEST_TABULATED = 250
 
 # The names filed under one signature are split into lots of about this size.
 LOT_SIZE = 1000
@@ -35,40 +44,58 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     return ordered.withColumn("size", F.size("grams"))
 
 
-def _signatures(names: DataFrame, shared: Column, singles: Column, pairs: Column) -> DataFrame:
-    """The keys under which a name meets any name that has ``shared`` trigrams in common with it.
+def _key_lengths(threshold: float, longest_key: int) -> list[int]:
+    """By a name's size, from 0, the length of the keys that it is filed under. The last holds for all larger."""
+
+    def key_length(size: int) -> int:
+        surely_shared = math.floor(size * threshold)
+        spare = math.ceil(size / threshold) - size
+        lengths = range(2, min(longest_key, surely_shared) + 1)
+        return max((k for k in lengths if math.comb(spare + k, k) <= MAX_KEYS_PER_NAME), default=1)
+
+    return [*map(key_length, range(_LONGEST_TABULATED)), 1]
+
+
+def _signatures(names: DataFrame, shared: Column, key_lengths: Column, longest_key: int) -> DataFrame:
+    """The keys, of each of the lengths, under which a name meets any that has ``shared`` trigrams in common with it.
 
     ``reach`` is the most that it can share with a name whose first common trigrams are the key's.
     Trigrams that no other name has make no keys.
     """
-    prefix = """filter(
-        transform(slice(grams, 1, spare + 2), (entry, at) -> struct(entry.gram, entry.count, at)),
-        entry -> entry.count > 1)"""
-    single_keys = """transform(
-        filter(prefix, x -> x.at <= spare), x -> struct(xxhash64(x.gram) AS signature, size - x.at AS reach))"""
-    pair_keys = """flatten(transform(prefix, (y, before) -> transform(
-        slice(prefix, 1, before), x -> struct(xxhash64(x.gram, y.gram) AS signature, size - y.at + 1 AS reach))))"""
-    keys = F.concat(
-        F.when(singles, F.expr(single_keys)).otherwise(F.array()), F.when(pairs, F.expr(pair_keys)).otherwise(F.array())
+    keys = names.withColumn("length", F.explode(key_lengths)).withColumns(
+        {"spare": (F.col("size") - shared).cast("int"), "last": F.lit(-1), "signature": F.xxhash64("length")}
     )
-    prefixed = computed_once(names.withColumn("spare", (F.col("size") - shared).cast("int")), prefix=F.expr(prefix))
-    return prefixed.select("name", "size", F.inline(keys))
+    for taken in range(longest_key):
+        following = F.expr(f"IF(length > {taken}, sequence(last + 1, spare + {taken}), array(last))")
+        keys = keys.withColumn("last", F.explode(following)).where("grams[last].count > 1")
+        keys = keys.withColumn("signature", F.expr("xxhash64(signature, grams[last].gram)"))
+    return keys.selectExpr("name", "size", "signature", "size - last - 1 + length AS reach")
+
 
+def similar_pairs(
+    names: DataFrame, threshold: float = 0.8, lot_size: int = LOT_SIZE, longest_key: int | None = None
+) -> DataFrame:
+    """All pairs of the distinct values of ``name`` whose similarity is at least ``threshold``.
 
-def similar_pairs(names: DataFrame, threshold: float = 0.8, lot_size: int = LOT_SIZE) -> DataFrame:
-    """All pairs of the distinct values of ``name`` whose similarity is at least ``threshold``."""
+    ``lot_size`` and ``longest_key`` affect only the speed.
+    """
     ordered = checkpoint(_rarest_first(names))
+    longest_key = longest_key or 2 + bisect(_LONGER_KEYS_FROM, ordered.count())
     size = F.col("size")
 
     def needed(sizes: Column) -> Column:
         """How many trigrams two names must share if their sizes add up to ``sizes``."""
         return F.ceil(sizes * (threshold / (1 + threshold)) - _SLACK)
 
-    by_pairs = (needed(2 * size) >= 2) & (size <= MAX_PAIRED_GRAMS)
-    filed = _signatures(ordered, needed(2 * size), ~by_pairs, by_pairs)
+    def lengths_from(smallest: Column) -> Column:
+        """The key lengths of the names from that size up to this name's."""
+        first, last = (F.least(end, F.lit(_LONGEST_TABULATED)).cast("int") for end in (smallest, size))
+        table = constant(_key_lengths(threshold, longest_key), "array<int>")
+        return F.array_distinct(F.slice(table, first + 1, last - first + 1))
+
     smallest_partner = F.ceil(size * threshold - _SLACK)
-    may_meet_singles = (smallest_partner < 2) | (size > MAX_PAIRED_GRAMS)
-    seeking = _signatures(ordered, smallest_partner, may_meet_singles, smallest_partner <= MAX_PAIRED_GRAMS)
+    filed = _signatures(ordered, needed(2 * size), lengths_from(size), longest_key)
+    seeking = _signatures(ordered, smallest_partner, lengths_from(smallest_partner), longest_key)
 
     lots = filed.groupBy("signature").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
     small = lookup(filed, lots, ["signature"], "inner").withColumn("lot", F.pmod(F.xxhash64("name"), "lots") + 1)

@@ -95,13 +95,16 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, chunk_size):
     assert sorted(members.values()) == sorted(map(sorted, [chain, hub, *pairs]))
 
 
-@pytest.mark.parametrize(("threshold", "lot_size"), [(0.8, 1000), (0.8, 2), (0.5, 1000)])
-def test_similar_pairs_are_exactly_those_of_comparing_all(spark, threshold, lot_size):
+@pytest.mark.parametrize(
+    ("threshold", "lot_size", "longest_key"),
+    [(0.8, 1000, None), (0.8, 2, None), (0.5, 1000, None), (0.8, 1000, 5), (0.65, 3, 3), (1.0, 1000, 4)],
+)
+def test_similar_pairs_are_exactly_those_of_comparing_all(spark, threshold, lot_size, longest_key):
     chance = random.Random(5)
     stems = ["".join(chance.choices("abcdefghijklmnop😀 ", k=size)) for size in (3, 4, 6, 7, 11, 20, 30, 190, 215, 260)]
     names = {"ab", "aaa", "aaaa", "abab", "baba"} | {f"north sea logistics {n}" for n in range(40)}
     names |= {stem[cut:] + "xyz"[:added] for stem in stems for cut in (0, 1, len(stem) // 5) for added in (0, 1, 3)}
     grams = {name: {name[at : at + 3] for at in range(len(name) - 2)} for name in sorted(names) if len(name) > 2}
     scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in itertools.combinations(grams, 2))
-    found = similar_pairs(frame(spark, "name string", [(name,) for name in names]), threshold, lot_size)
+    found = similar_pairs(frame(spark, "name string", [(name,) for name in names]), threshold, lot_size, longest_key)
     assert rows_of(found) == [pair for pair in scored if pair[2] >= threshold]
