@@ -1,36 +1,68 @@
-"""JSON that others wrote: strict about syntax, lenient about the types inside."""
+"""JSON that others wrote: strict about syntax, lenient about the types inside.
+
+Documents are taken apart one level at a time, with every value read as text. So no value of an unexpected
+type spoils its neighbours, no size is too large, and of a repeated key the last value counts.
+"""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmfold.functions.literals import sql_name
+
 _END_MARK = uuid.uuid4().hex
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'"(?:({_IN_QUOTES})"(?=\s*+:)|{_IN_QUOTES}")'
+_STRING_LIKE_A_CONTAINER = r'"(?:[\[{]|\\u00[57][bB])'
+
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 _ISO_OFFSET = r"(?<=\d:\d\d|\.\d{1,18})(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def parse_document(text: Column) -> Column:
-    """A text parsed for ``json_get``.
+    """The JSON object or list that a text is; null if it is anything else, or more than one value.
 
     Spark stops reading after the first JSON value and ignores what follows. So the text is parsed as
     the start of a list, and it was exactly one value if the end mark turns out to come second.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
+    only = F.transform(F.array(values), lambda found: F.when(F.get(found, 1) == _END_MARK, F.get(found, 0)))[0]
+    return F.when(text.rlike(r"\A\s*+[\[{]"), only)
 
 
-def json_get(document: str, path: str, data_type: str) -> Column:
-    """The part of a parsed document at a path such as '.rows', or at '' for all of it.
+def text_fields(names: Iterable[str]) -> str:
+    """The type of an object whose named members are all read as text."""
+    return "struct<" + ", ".join(f"{sql_name(name)}: string" for name in names) + ">"
 
-    Null if the text wasn't exactly one JSON value, or the part is absent or not of that type.
-    """
-    whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(whole, F.try_variant_get(document, f"$[0]{path}", data_type))
+
+def json_members(value: Column, names: Iterable[str]) -> Column:
+    """The named members of an object: a string's content, or the JSON of any other value. Null for a list."""
+    return F.when(value.startswith("{"), F.from_json(value, text_fields(names)))
+
+
+def _without_strings(value: Column) -> Column:
+    """JSON with its string values emptied, so that none can be taken for an object or a list."""
+    return F.regexp_replace(value, _KEY_OR_STRING, '"$1"')
+
+
+def json_container(value: Column, name: str, member: Column) -> Column:
+    """One of an object's ``json_members`` if it is an object or a list, and not just a string that spells one."""
+    has_lookalikes = value.rlike(_STRING_LIKE_A_CONTAINER)
+    shape = F.when(has_lookalikes, json_members(_without_strings(value), [name])[name]).otherwise(member)
+    return F.when(F.substring(shape, 1, 1).isin("[", "{"), member)
 
 
-def has_type(value: Column, *types: str) -> Column:
-    """Whether a variant is of one of the SQL types, such as 'STRING' or 'BIGINT'."""
-    return F.schema_of_variant(value).isin(*types)
+def json_objects(value: Column, element: str) -> Column:
+    """A list's objects, as a struct or map type of texts, with null for its other elements. Null for an object."""
+    texts, shapes = (F.from_json(listed, "array<string>") for listed in (value, _without_strings(value)))
+    one_by_one = F.zip_with(
+        texts, shapes, lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, element))
+    )
+    return F.when(value.startswith("["), F.coalesce(F.from_json(value, f"array<{element}>"), one_by_one))
 
 
 def utc_time(text: Column) -> Column:

@@ -6,29 +6,29 @@ The readers return *files*, rows with ``path`` and ``content``, whatever the fol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.json_text import json_get, parse_document, utc_time
+from firmfold.functions.json_text import (
+    json_container,
+    json_members,
+    json_objects,
+    parse_document,
+    text_fields,
+    utc_time,
+)
 from firmfold.functions.text import or_empty, trimmed
 from firmfold.model import CELLS, HEADERS
 from firmfold.operators.grouping import computed_once, latest
+from firmfold.sources.files import read_whole_files
 from firmfold.sources.tables import SCHEMAS
 
-FILE_ROWS = "array<struct<" + ", ".join(f"`{header}`: string" for header in HEADERS.values()) + ">>"
-_ROWS = "array<struct<" + ", ".join(f"{name}: string" for name in CELLS) + ">>"
+_FILE_ROW = text_fields(HEADERS.values())
+FILE_ROWS = f"array<{_FILE_ROW}>"
 
-PAYLOAD_FIELDS = {
-    "company_name": "string",
-    "provider": "string",
-    "generated_at": "string",
-    "row_count": "int",
-    "validation": "struct<issue_count: int, issues: array<string>>",
-    "error": "string",
-}
+PAYLOAD_FIELDS = ("company_name", "provider", "generated_at", "row_count", "rows", "validation", "error")
 
 
 def read_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one payload per ``*.json`` file. Subfolders are not entered; empty files are skipped."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    return files.select("path", F.col("content").cast("string"))
+    """A folder with one payload per ``*.json`` file, empty files included. Subfolders are not entered."""
+    return read_whole_files(spark, folder, "*.json").withColumn("content", F.col("content").cast("string"))
 
 
 def read_payload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,20 +47,26 @@ def current_files(writes: DataFrame) -> DataFrame:
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:
-    """Add ``readable`` and the payload's fields to each file. A field of the wrong type reads as absent."""
-    schema = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in PAYLOAD_FIELDS.items()) + ">"
+    """Add ``readable`` and the payload's fields to each file. A count or list of the wrong type reads as absent."""
+    document, payload, check = F.col("document"), F.col("payload"), F.col("check")
     parsed = computed_once(files, document=parse_document(F.col("content")))
-    return parsed.withColumn("payload", json_get("document", "", schema)).select(
+    parsed = computed_once(parsed, payload=json_members(document, PAYLOAD_FIELDS))
+    parsed = parsed.withColumns({
+        "listed": json_container(document, "rows", payload["rows"]),
+        "check": json_members(payload["validation"], ["issue_count", "issues"]),
+    })
+    rows = json_objects(F.col("listed"), _FILE_ROW).cast(f"array<{text_fields(CELLS)}>")
+    return parsed.select(
         *files.columns,
-        F.isnotnull("payload").alias("readable"),
-        or_empty(trimmed(F.col("payload.company_name"))).alias("company_name"),
-        or_empty(trimmed(F.col("payload.provider"))).alias("provider"),
-        utc_time(F.col("payload.generated_at")).alias("generated_at"),
-        F.coalesce("payload.row_count", F.lit(0)).alias("row_count"),
-        F.coalesce(json_get("document", ".rows", FILE_ROWS).cast(_ROWS), F.array()).alias("rows"),
-        F.coalesce(json_get("document", ".validation", "string"), F.lit("{}")).alias("validation"),
-        F.coalesce("payload.validation.issue_count", F.lit(0)).alias("issue_count"),
-        F.coalesce("payload.validation.issues", F.array()).alias("issues"),
+        payload.isNotNull().alias("readable"),
+        or_empty(trimmed(payload["company_name"])).alias("company_name"),
+        or_empty(trimmed(payload["provider"])).alias("provider"),
+        utc_time(payload["generated_at"]).alias("generated_at"),
+        F.coalesce(payload["row_count"].try_cast("int"), F.lit(0)).alias("row_count"),
+        F.coalesce(rows, F.array()).alias("rows"),
+        F.coalesce(payload["validation"], F.lit("{}")).alias("validation"),
+        F.coalesce(check["issue_count"].try_cast("int"), F.lit(0)).alias("issue_count"),
+        F.coalesce(F.from_json(check["issues"], "array<string>"), F.array()).alias("issues"),
         "payload.error",
     )
 

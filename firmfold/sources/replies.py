@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.functions.delimited import fields
-from firmfold.functions.json_text import has_type, json_get, parse_document
+from firmfold.functions.json_text import json_container, json_members, json_objects, parse_document, text_fields
 from firmfold.functions.text import id_number, or_empty, trimmed, unfenced
 from firmfold.model import CELLS, CONTENT, HEADERS
 from firmfold.operators.grouping import computed_once
 
-_PICKS = "array<struct<ID: variant, " + ", ".join(f"`{HEADERS[name]}`: string" for name in CONTENT) + ">>"
-
 # A line that starts with '|', less its leading ones. Trailing ones only add cells that are empty.
 _TABLE_LINE = r"(?Udm)^[^\S\n]*+\|++(.*+)"
 
@@ -50,16 +48,17 @@ def markdown_rows(responses: DataFrame) -> DataFrame:
 def parse_reviews(reviews: DataFrame, catalog: Catalog) -> DataFrame:
     """Replace ``body`` by ``picks``: its elements with a known ID, or null if the review doesn't parse."""
     parsed = computed_once(reviews, document=parse_document(unfenced("body", "json")))
-    elements = json_get("document", ".rows", _PICKS)
+    parsed = computed_once(parsed, member=json_members(F.col("document"), ["rows"])["rows"])
+    parsed = computed_once(parsed, listed=json_container(F.col("document"), "rows", F.col("member")))
+    elements = json_objects(F.col("listed"), text_fields(HEADERS.values()))
 
     def pick(element: Column, index: Column) -> Column:
-        sr_no = F.when(has_type(element["ID"], "STRING", "BIGINT"), id_number(element["ID"].cast("string")))
         cells = (element[HEADERS[name]].alias(name) for name in CONTENT)
-        return F.struct((index + 1).alias("row_pos"), sr_no.alias("sr_no"), *cells)
+        return F.struct((index + 1).alias("row_pos"), id_number(element["ID"]).alias("sr_no"), *cells)
 
     known = F.expr(f"filter(elements, pick -> {catalog.knows_sql('pick.sr_no')})")
     picked = computed_once(parsed.withColumn("elements", F.transform(elements, pick)), picks=known)
-    return picked.drop("body", "document", "elements")
+    return picked.drop("body", "document", "member", "listed", "elements")
 
 
 def picked_rows(parsed_reviews: DataFrame) -> DataFrame:

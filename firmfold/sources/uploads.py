@@ -10,11 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmfold.catalog import Catalog
 from firmfold.functions.delimited import BYTE_ORDER_MARK, decoded, encoding_of, fields, records, utf8_text
-from firmfold.functions.json_text import has_type, json_get, parse_document
-from firmfold.functions.text import trim_sql
-from firmfold.model import CORE_COLUMNS
+from firmfold.functions.json_text import json_container, json_members, json_objects, parse_document
+from firmfold.functions.literals import constant, sql_name
+from firmfold.functions.text import trim_sql, trimmed
+from firmfold.model import CORE_COLUMNS, OPTIONAL_COLUMNS
 from firmfold.operators.grouping import computed_once, number_rows
+from firmfold.sources.files import read_whole_files
 
 # Delimiters of attribute sheets; on a tie the earlier one is taken.
 DELIMITERS = (",", "\t", ";", "|")
@@ -33,10 +36,10 @@ SPEC_ALIASES = {
 
 # The fields of an attribute sheet that go by their own name.
 SPEC_PLAIN_FIELDS = (
-    "category description granularity data_owner confidence_level criticality data_volatility update_frequency"
-    " data_type format_constraints regex_pattern nullability business_rules data_rules data_source"
-    " validation_mode test_cases derivation_method"
-).split()
+    "category", "description", "granularity", "data_owner", "confidence_level", "criticality", "data_volatility",
+    "update_frequency", "data_type", "format_constraints", "regex_pattern", "nullability", "business_rules",
+    "data_rules", "data_source", "validation_mode", "test_cases", "derivation_method",
+)
 
 # What sheet authors write for "no bound", lower-cased.
 NO_BOUND = ("", "as needed", "na", "n/a")
@@ -46,28 +49,31 @@ _BOUNDS = ("minimum_element", "maximum_element")
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Files on disk as uploads, numbered in path order. ``path`` may be a file, a folder or a glob."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return number_rows(files, ["path"], "upload_id")
+    return number_rows(read_whole_files(spark, path), ["path"], "upload_id")
 
 
-def _json_entries(key: str, element: str) -> Column:
-    """The list that ``document`` is, or holds under ``key``; empty for an object without it; else null."""
-    kind = f"array<{element}>"
-    lacks_key = ~F.map_contains_key(json_get("document", "", "map<string,boolean>"), key)
-    return F.coalesce(
-        json_get("document", "", kind), json_get("document", f".{key}", kind), F.when(lacks_key, F.array())
-    )
+def _json_entries(texts: DataFrame, key: str, element: str) -> DataFrame:
+    """Per file, the ``entries`` of the list that its ``text`` is, or holds under ``key``.
+
+    An object without that key has none. For any other content they are null.
+    """
+    document = F.col("document")
+    parsed = computed_once(texts, document=parse_document(F.col("text"))).drop("text")
+    parsed = computed_once(parsed, member=json_members(document, [key])[key])
+    listed = F.when(document.startswith("["), document).otherwise(json_container(document, key, F.col("member")))
+    lacks_key = ~F.array_contains(F.json_object_keys(document), key)
+    entries = F.coalesce(json_objects(F.col("listed"), element), F.when(lacks_key, F.array()))
+    return computed_once(computed_once(parsed, listed=listed), entries=entries).select("upload_id", "path", "entries")
 
 
 def company_list_entries(uploads: DataFrame) -> DataFrame:
     """One row per entry of each JSON company list, or per rejected file; ``problem`` says what is wrong."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    parsed = computed_once(uploads, document=parse_document(text))
-    entries = parsed.withColumn("entries", _json_entries("companies", "variant")).selectExpr(
-        "upload_id", "path", "entries IS NULL AS rejected", "posexplode_outer(entries) AS (place, entry)"
+    texts = uploads.select("upload_id", "path", F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
+    lists = _json_entries(texts, "companies", "struct<company_name: variant>")
+    entries = lists.withColumn("rejected", F.isnull("entries")).selectExpr(
+        "upload_id", "path", "rejected", "posexplode_outer(entries.company_name) AS (place, name)"
     )
-    name = F.try_variant_get("entry", "$.company_name", "variant")
-    company_name = F.when(has_type(name, "STRING"), name.cast("string"))
+    company_name = F.when(F.schema_of_variant("name") == "STRING", F.col("name").cast("string"))
     problem = F.when(F.col("rejected"), "not a list of companies").when(company_name.isNull(), "no company_name")
     return entries.where("rejected OR place IS NOT NULL").select(
         "upload_id",
@@ -98,8 +104,8 @@ def _delimited_spec_records(texts: DataFrame) -> DataFrame:
 
 def _json_spec_records(texts: DataFrame) -> DataFrame:
     """One row per entry, with its ``headers`` and ``cells``; what isn't a list of objects gives one without cells."""
-    objects = F.coalesce(_json_entries("parameters", "map<string,string>"), F.array(F.lit(None)))
-    listed = computed_once(texts, document=parse_document(F.col("text"))).select("*", F.posexplode(objects))
+    objects = F.coalesce("entries", F.array(F.lit(None)))
+    listed = _json_entries(texts, "parameters", "map<string,string>").select("*", F.posexplode(objects))
     return listed.selectExpr(
         "upload_id", "path", "pos AS place", "map_keys(col) AS headers", "map_values(col) AS cells"
     )
@@ -191,3 +197,35 @@ def positional_records(sheet_files: DataFrame, width: int) -> DataFrame:
     cells = listed.where("record IS NOT NULL").withColumn("cells", F.slice(fields(F.col("record"), ","), 1, "used"))
     values = f"concat(transform(cells, cell -> {trim_sql('cell')}), array_repeat('', {width} - size(cells)))"
     return cells.selectExpr("upload_id", "record_no", f"{values} AS attribute_values")
+
+
+def with_named_columns(sheet_files: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``named``: for each header field, the sheet column that it names or labels, or else null."""
+    columns = constant(catalog.column_of_header, "map<string, string>")
+    return computed_once(sheet_files, named=F.transform("header", lambda field: columns[F.lower(trimmed(field))]))
+
+
+def named_records(named_files: DataFrame, catalog: Catalog) -> DataFrame:
+    """The records of files ``with_named_columns`` as one flat sheet, with untrimmed cells and null for absent ones.
+
+    ``row_no`` is a struct of the ``upload_id`` and the ``record_no`` from 1. Of two fields that name one
+    column, the first counts.
+    """
+    columns = [*catalog.columns, *(name for name in OPTIONAL_COLUMNS if name not in catalog.columns)]
+    places = F.transform(constant(columns, "array<string>"), lambda name: F.array_position("named", name).cast("int"))
+    listed = computed_once(named_files, places=places).select("upload_id", "places", F.posexplode("records"))
+    split = computed_once(listed, given=fields(F.col("col"), ","))
+    ordered = computed_once(split, cells=F.expr("transform(places, place -> get(given, place - 1))"))
+    cells = (f"cells[{at}] AS {sql_name(name)}" for at, name in enumerate(columns))
+    return ordered.selectExpr("struct(upload_id, pos + 1L AS record_no) AS row_no", *cells)
+
+
+def header_findings(named_files: DataFrame) -> DataFrame:
+    """Per file ``with_named_columns``: its records, the headers that name nothing and the core columns it lacks."""
+    found = named_files.select(
+        "upload_id",
+        F.size("records").cast("bigint").alias("record_count"),
+        F.filter("header", lambda _, at: F.col("named")[at].isNull()).alias("unmapped_headers"),
+        F.array_except(F.lit(list(CORE_COLUMNS)), "named").alias("missing_columns"),
+    )
+    return found.withColumn("usable", F.expr("record_count > 0 AND size(missing_columns) = 0"))
