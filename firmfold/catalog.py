@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
 from firmfold.functions.literals import constant
-from firmfold.functions.patterns import stored_pattern
+from firmfold.functions.patterns import StoredPattern, stored_pattern
 from firmfold.functions.text import WHITE_SPACE, id_number
+from firmfold.model import OPTIONAL_COLUMNS
 from firmfold.operators.specs import with_spec_issues
 from firmfold.runtime import collect_at_most, dealt_out
 
@@ -141,12 +142,18 @@ class Catalog:
     def __len__(self) -> int:
         return len(self.attributes)
 
+    @cached_property
+    def column_of_header(self) -> dict[str, str]:
+        """The sheet column that a trimmed, lower-cased header names: by its name, else by its first label."""
+        by_label = {attribute.parameter.lower(): attribute.column_name for attribute in reversed(self.attributes)}
+        return by_label | {name.lower(): name for name in (*OPTIONAL_COLUMNS, *self.columns)}
+
     @cached_property
     def _distinct_patterns(self) -> list[str]:
         return sorted({attribute.pattern for attribute in self.attributes if attribute.pattern})
 
     @cached_property
-    def patterns(self) -> dict[int, str]:
+    def patterns(self) -> dict[int, StoredPattern]:
         """The well-formed patterns by ``pattern_no``, ready to match at a value's start."""
         ready = (stored_pattern(self.spark, pattern, "start") for pattern in self._distinct_patterns)
         return {number: pattern for number, pattern in enumerate(ready) if pattern}

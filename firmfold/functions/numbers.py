@@ -45,6 +45,11 @@ def bare_figure(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(rf"(?U)\A[{deleted}0-9.-]++\z")), figure.cast("double"))
 
 
+def figure_between(text: Column | str, lowest: float, highest: float) -> Column:
+    """Whether the ``bare_figure`` lies in a range, ends included; false where there is none."""
+    return F.coalesce(bare_figure(text).between(lowest, highest), F.lit(False))
+
+
 def unit_factor(text: Column | str) -> Column:
     """What the word right after the first number multiplies it by; 1 if it is no unit."""
     unit = F.lower(F.regexp_extract(text, rf"(?U){NUMBER}\s*+([A-Za-z]*)", 1))

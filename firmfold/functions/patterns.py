@@ -2,13 +2,21 @@
 
 Stored patterns are Perl-style and may be malformed. A malformed pattern would abort a Spark job, so
 each is compiled once beforehand, by the engine that will run it, and enters the plan as a constant.
+
+Java's engine takes stack for every repetition of a group, so a long list in one cell could end the
+process. Patterns of that shape, whatever the cells, run on an engine that keeps its stack on the heap.
 """
 
 import re
-from typing import Literal
+from typing import Literal, NamedTuple
 
+import pyarrow as pa
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from firmfold.functions.literals import sql_text
 
 Anchor = Literal["anywhere", "start", "whole"]
 
@@ -16,6 +24,8 @@ Anchor = Literal["anywhere", "start", "whole"]
 _FLAGS = "(?Ud)"
 _ANCHORED = {"anywhere": "(?:{})", "start": r"\A(?:{})", "whole": r"\A(?:{})\z"}
 
+_ALL_MATCH = "firmfold_all_match"
+
 _TOKEN = re.compile(
     r"(?P<escape>\\[pPxN]\{[^}]*\}|\\.)"
     r"|\[(?P<members>\^?\]?(?:\\.|[^\]\\])*)\]"
@@ -51,17 +61,66 @@ def anchored(pattern: str, anchor: Anchor = "whole", ignore_case: bool = False)
     return _FLAGS + ("(?i)" if ignore_case else "") + _ANCHORED[anchor].format(pattern)
 
 
-def stored_pattern(spark: SparkSession, pattern: str, anchor: Anchor, ignore_case: bool = False) -> str | None:
-    """A user's pattern, ready for ``rlike``; None if it is malformed."""
-    bare = _TOKEN.sub(_java_spelling, pattern)
-    ready = anchored(bare, anchor, ignore_case)
-    compile_pattern = getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile
+class StoredPattern(NamedTuple):
+    """A well-formed pattern, spelled for the engine that will run it.
+
+    Its tests are SQL, null for a null subject. They are due only for the rows that meet ``only_if``;
+    the cells of other rows never leave the JVM.
+    """
+
+    spelling: str
+    on_heap: bool = False
+
+    def matches(self, text: str, only_if: str = "true") -> str:
+        """Whether a text matches."""
+        if self.on_heap:
+            return self.match_all(f"array({text})", f"{only_if} AND {text} IS NOT NULL")
+        return f"{text} RLIKE {sql_text(self.spelling)}"
+
+    def match_all(self, texts: str, only_if: str = "true") -> str:
+        """Whether every text of an array matches."""
+        if self.on_heap:
+            return f"{_ALL_MATCH}(IF({only_if}, {texts}, NULL), IF({only_if}, {sql_text(self.spelling)}, NULL))"
+        return f"forall({texts}, tested -> {self.matches('tested')})"
+
+
+# What an absent pattern stands for.
+ANYTHING = StoredPattern("")
+
+
+def _register_heap_engine(spark: SparkSession) -> None:
+    def all_match(lists: pa.Array, patterns: pa.Array) -> pa.Array:
+        searches = {pattern: regex.compile(pattern).search for pattern in patterns.drop_null().unique().to_pylist()}
+        rows = zip(lists.to_pylist(), patterns.to_pylist(), strict=True)
+        return pa.array([None if texts is None else all(map(searches[key], texts)) for texts, key in rows], pa.bool_())
+
+    if not spark.catalog.functionExists(_ALL_MATCH):
+        spark.udf.register(_ALL_MATCH, F.arrow_udf(all_match, "boolean"))
+
+
+def _repeats_a_group(pattern: str) -> bool:
+    skeleton = _TOKEN.sub(lambda token: "*" if token.lastgroup in ("repeat", "up_to") else "_", pattern)
+    return bool(re.search(r"\)\s*[*+]", skeleton))
+
+
+def stored_pattern(
+    spark: SparkSession, pattern: str, anchor: Anchor, ignore_case: bool = False
+) -> StoredPattern | None:
+    """A user's pattern, ready to test cells of any length; None if it is malformed."""
+    on_heap = _repeats_a_group(pattern)
+    if on_heap:
+        _register_heap_engine(spark)
+        bare, compile_pattern = pattern, regex.compile
+    else:
+        bare = _TOKEN.sub(_java_spelling, pattern)
+        compile_pattern = getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile
+    ready = anchored(bare, anchor, ignore_case).removeprefix(_FLAGS if on_heap else "")
     try:
         compile_pattern(bare)
         compile_pattern(ready)
-    except IllegalArgumentException:
+    except (IllegalArgumentException, regex.error):
         return None
-    return ready
+    return StoredPattern(ready, on_heap)
 
 
 def literally(text: str) -> str:

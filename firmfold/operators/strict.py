@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.literals import sql_text
 from firmfold.functions.numbers import WHOLLY_INTEGER, WHOLLY_NUMBER
+from firmfold.functions.patterns import StoredPattern
 from firmfold.functions.text import is_missing, item_count, items, or_empty, trimmed, trimmed_cells
 from firmfold.operators.grouping import computed_once
 from firmfold.operators.row_contract import accepted_findings
@@ -23,10 +24,10 @@ def _not_decimal(text: str) -> str:
     return f"NOT replace({text}, ',') RLIKE {sql_text(WHOLLY_NUMBER)}"
 
 
-def _pattern_test(patterns: list[tuple[int, str]]) -> str:
+def _pattern_test(patterns: list[tuple[int, StoredPattern]]) -> str:
     """SQL that finds the row's ``pattern_no`` by bisection and tests ``tested``; null if there is none."""
     if len(patterns) < 2:
-        return "".join(f"IF(pattern_no = {n}, tested RLIKE {sql_text(p)}, NULL)" for n, p in patterns) or "true"
+        return "".join(f"IF(pattern_no = {n}, {p.matches('tested')}, NULL)" for n, p in patterns) or "true"
     lower, upper = patterns[: len(patterns) // 2], patterns[len(patterns) // 2 :]
     return f"IF(pattern_no < {upper[0][0]}, {_pattern_test(lower)}, {_pattern_test(upper)})"
 
@@ -37,7 +38,10 @@ def _field_tests(catalog: Catalog) -> dict[str, str]:
     Each pattern is a constant, as one read from a column would be compiled anew for every row. They
     sit in a lambda to stay out of the generated method, which would get too long for the JIT.
     """
-    matches = f"forall(array(text), tested -> {_pattern_test(sorted(catalog.patterns.items()))})"
+    patterns = sorted(catalog.patterns.items())
+    in_jvm = _pattern_test([(number, pattern) for number, pattern in patterns if not pattern.on_heap])
+    on_heap = [pattern.matches("text", f"pattern_no = {number}") for number, pattern in patterns if pattern.on_heap]
+    matches = f"coalesce({', '.join([*on_heap, f'forall(array(text), tested -> {in_jvm})'])})"
     return {
         "concat('length<', minimum_element)": "minimum_element > length(text)",
         "concat('length>', maximum_element)": "maximum_element < length(text)",
@@ -122,7 +126,7 @@ def wide_record_errors(sheet: DataFrame, catalog: Catalog, shown: int = WIDE_MES
             "required value empty": attribute.required and f"{text} = ''",
             "integer expected": attribute.wants_integer and f"{text} != '' AND {_not_integer(text)}",
             "decimal expected": attribute.wants_decimal and f"{text} != '' AND {_not_decimal(text)}",
-            "regex mismatch": pattern and f"{text} != '' AND NOT {text} RLIKE {sql_text(pattern)}",
+            "regex mismatch": pattern and f"{text} != '' AND NOT {pattern.matches(text)}",
         }
         tests += [(sql_text(f"{attribute.parameter}: {error}"), test) for error, test in applicable.items() if test]
     texts = sheet.select("row_no", trimmed_cells(catalog.columns).alias("texts"))

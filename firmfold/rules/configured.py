@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import constant_rows, sql_name, sql_text
-from firmfold.functions.patterns import Anchor, literally, stored_pattern
+from firmfold.functions.patterns import ANYTHING, Anchor, StoredPattern, literally, stored_pattern
 from firmfold.functions.text import is_populated, trim_sql, trimmed
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import attribute_columns
@@ -21,6 +21,10 @@ SPOT_CHECK_SIZE = 20
 RELATIONS = ("<", "=", ">")
 
 
+def _own_cells(rule: Row) -> str:
+    return f"rule = {sql_text(rule.rule_id)}"
+
+
 class RuleBook:
     """A rule table applied to one sheet."""
 
@@ -37,28 +41,17 @@ class RuleBook:
     def _applicable(self, family: str) -> list[Row]:
         return [rule for rule in self.family(family) if rule.column_name in self.columns]
 
-    def _matches(self, subject: str, pattern: str | None, anchor: Anchor, ignore_case: bool = False) -> str | None:
-        """The condition that ``subject`` matches: 'true' without a pattern, None with a malformed one."""
-        if pattern is None:
-            return "true"
-        ready = stored_pattern(self.spark, pattern, anchor, ignore_case)
-        return ready and f"{subject} RLIKE {sql_text(ready)}"
-
-    def _url_tests(self) -> list[tuple[Row, str]]:
-        return [
-            (rule, matches)
-            for rule in self._applicable("url")
-            if rule.pattern is not None and (matches := self._matches("url", rule.pattern, "whole"))
-        ]
-
-    def url_is_well_formed(self) -> Column:
-        """Whether a link's ``url`` passes all 'url' rules of its ``column_name``."""
-        tests = [f"(column_name != {sql_text(rule.column_name)} OR {test})" for rule, test in self._url_tests()]
-        return F.expr(" AND ".join(tests) or "true")
+    def pattern(self, pattern: str | None, anchor: Anchor, ignore_case: bool = False) -> StoredPattern | None:
+        """A rule's pattern: one that matches anything if there is none, and None if it is malformed."""
+        return ANYTHING if pattern is None else stored_pattern(self.spark, pattern, anchor, ignore_case)
 
     def url_formats(self) -> DataFrame:
         """The graded cells of the 'url' rules; ``wrong_kind`` marks a person's page given for a company."""
-        rules = [Rule(rule.column_name, {test: PASS}, rule_id=rule.rule_id) for rule, test in self._url_tests()]
+        rules = [
+            Rule(rule.column_name, {pattern.matches("url", _own_cells(rule)): PASS}, rule_id=rule.rule_id)
+            for rule in self._applicable("url")
+            if rule.pattern is not None and (pattern := self.pattern(rule.pattern, "whole"))
+        ]
         wrong_kind = F.expr("column_name = 'linkedin_url' AND contains(url, '/in/')")
         return grade(self.sheet, rules).withColumn("wrong_kind", wrong_kind)
 
@@ -74,14 +67,14 @@ class RuleBook:
         """The graded cells of the 'list' rules, with the ``parts`` into which each rule splits its cell."""
         rules = []
         for rule in self._applicable("list"):
-            matches = self._matches("part", rule.pattern, "whole")
-            if matches is None:
+            pattern = self.pattern(rule.pattern, "whole")
+            if pattern is None:
                 continue
             parts = "array(text)"
             if rule.item_separator:
                 pieces = f"split(text, {sql_text(literally(rule.item_separator))})"
                 parts = f"array_remove(transform({pieces}, piece -> {trim_sql('piece')}), '')"
-            sound = f"size(parts) >= {rule.min_count or 0} AND forall(parts, part -> {matches})"
+            sound = f"size(parts) >= {rule.min_count or 0} AND {pattern.match_all('parts', _own_cells(rule))}"
             rules.append(Rule(rule.column_name, {sound: PASS}, rule_id=rule.rule_id, details={"parts": parts}))
         return grade(self.sheet, rules, {"parts": "array<string>"})
 
@@ -106,9 +99,9 @@ class RuleBook:
         """Per 'custom' rule: of the cells that its selector finds, how many wholly match its pattern."""
         rules, malformed = [], []
         for rule in self._applicable("custom"):
-            selected = self._matches("text", rule.selector, "anywhere")
-            valid = self._matches("text", rule.pattern, "whole")
-            if selected and valid:
+            patterns = self.pattern(rule.selector, "anywhere"), self.pattern(rule.pattern, "whole")
+            if all(patterns):
+                selected, valid = (pattern.matches("text", _own_cells(rule)) for pattern in patterns)
                 rules.append(Rule(rule.column_name, {f"NOT {selected}": None, valid: PASS}, rule_id=rule.rule_id))
             else:
                 malformed.append(rule.rule_id)
@@ -141,9 +134,9 @@ class RuleBook:
         rules = self.family("namesake")
         compared = sorted({name for rule in rules for name in rule.compare_columns or ()} & self.columns)
         finders = [
-            f"IF({matches}, {sql_text(rule.rule_id)}, NULL)"
+            f"IF({selector.matches('name')}, {sql_text(rule.rule_id)}, NULL)"
             for rule in rules
-            if rule.selector is not None and (matches := self._matches("name", rule.selector, "anywhere", True))
+            if rule.selector is not None and (selector := self.pattern(rule.selector, "anywhere", ignore_case=True))
         ]
         needed = map(sql_name, dict.fromkeys(["company_id", "row_no", "name", *compared]))
         current = latest(self.sheet.selectExpr(*needed), ["company_id"], "row_no")
@@ -183,6 +176,9 @@ class RuleBook:
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Each key's ``size`` rows with the lowest ``row_no``. Spark applies the limit in every task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("row_no"))
-    return rows.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")
+    """Each key's ``size`` rows with the lowest ``row_no``, and their ``place`` from 1.
+
+    Spark applies the limit in every task before it shuffles.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("row_no"))
+    return rows.withColumn("place", number).where(F.col("place") <= size)

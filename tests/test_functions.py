@@ -63,6 +63,7 @@ def test_numbers_years_and_units(spark):
     assert evaluate(spark, texts, numbers.all_numbers("t"))[1] == [60, -40]
     assert evaluate(spark, texts, numbers.all_years("t")) == [[], [], [], [2025], []]
     assert evaluate(spark, texts, numbers.bare_figure("t")) == [None, None, 2.45, None, None]
+    assert evaluate(spark, texts, numbers.figure_between("t", 0, 2.45)) == [False, False, True, False, False]
     assert evaluate(spark, texts, numbers.unit_factor("t")) == [1, 1, 1e9, 1, 1]
 
 
@@ -88,17 +89,20 @@ def test_delimited_text_is_split_as_the_csv_module_does(spark):
         r"a{",
         r"(?P<x_1>a)(?P=x_1)",
         "a|b",
+        r"(\w)+",
+        r"(?i)(É|b)*a$",
+        r"(a|b){2,}",
     ],
 )
 @pytest.mark.filterwarnings("ignore:Possible:FutureWarning")
 def test_stored_patterns_match_as_in_perl_style_engines(spark, pattern):
     texts = ["é", "٣", "a", "aa", "a\n", "a\rb", "ba", "[", "&", "]", "a{", ""]
     ways = {"anywhere": re.search, "start": re.match, "whole": re.fullmatch}
-    matches = F.array(*(F.col("t").rlike(patterns.stored_pattern(spark, pattern, anchor)) for anchor in ways))
+    matches = F.array(*(F.expr(patterns.stored_pattern(spark, pattern, anchor).matches("t")) for anchor in ways))
     assert evaluate(spark, texts, matches) == [[bool(way(pattern, t)) for way in ways.values()] for t in texts]
 
 
-@pytest.mark.parametrize("pattern", ["(a", "a)(b", "[z-a]", "[a", "*"])
+@pytest.mark.parametrize("pattern", ["(a", "a)(b", "[z-a]", "[a", "*", "(a)+(", "(a)*)(b"])
 def test_malformed_patterns_are_recognised(spark, pattern):
     assert patterns.stored_pattern(spark, pattern, "start") is None
 
@@ -108,7 +112,7 @@ def test_a_document_must_be_exactly_one_json_value(spark):
         '{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", "", None
     ]
     parsed = frame(spark, "t string", [(t,) for t in texts]).withColumn("d", json_text.parse_document(F.col("t")))
-    assert [row.t for row in parsed.where(json_text.json_get("d", ".a", "int") == 1).collect()] == texts[:2]
+    assert [row.t for row in parsed.where("d IS NOT NULL").collect()] == texts[:2]
 
 
 def test_iso_times_become_utc(spark):
