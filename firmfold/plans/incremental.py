@@ -1,7 +1,12 @@
-"""Tables that are kept current batch by batch. Each batch is one commit, so a stopped job can resume."""
+"""Tables that are kept current batch by batch. Each batch is one commit, so a stopped job can resume.
+
+Rows may come months late. The commit therefore records which arrivals of which month it applied, and a
+later run on the grown table applies exactly the others.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +21,6 @@ from firmfold.plans.publish import WIDE_TABLE, upsert_payloads, upsert_stamped
 from firmfold.runtime import staged
 from firmfold.sinks.folder import Change, OutputFolder
 
-Batches = Iterable[tuple[date, DataFrame]]
-
 BEST_ROWS = "best_rows"
 _BEST_ROWS_SCHEMA = (
     "company_name string, sr_no bigint, merit bigint, row_id bigint, value string, source string,"
@@ -25,47 +28,83 @@ _BEST_ROWS_SCHEMA = (
 )
 
 
-def monthly_batches(rows: DataFrame, time_column: str) -> Iterator[tuple[date, DataFrame]]:
+class Batch(NamedTuple):
+    """All rows of one month whose ``arrival`` column lies between ``first`` and ``last``."""
+
+    month: date
+    rows: DataFrame
+    arrival: str
+    first: int
+    last: int
+
+
+Batches = Iterable[Batch]
+
+
+def monthly_batches(rows: DataFrame, time_column: str, arrival: str | None = None) -> Iterator[Batch]:
     """The rows of each calendar month, oldest first; a table without rows is one empty batch.
 
-    The rows are laid out by month in one pass, so that no batch has to read another's rows.
+    ``arrival`` names the integer that rises as rows arrive, by default the first column. The rows are
+    laid out by month in one pass, so that no batch has to read another's rows.
     """
-    month = F.trunc(F.col(time_column).cast("date"), "month")
+    arrival, month = arrival or rows.columns[0], F.trunc(F.col(time_column).cast("date"), "month")
     laid_out = staged(rows.withColumn("batch_month", month), partition_by=["batch_month"])
-    for (first_day,) in sorted(laid_out.select("batch_month").distinct().collect()) or [(date(1970, 1, 1),)]:
-        yield first_day, laid_out.where(F.col("batch_month") == first_day).drop("batch_month")
+    spans = sorted(laid_out.groupBy("batch_month").agg(F.min(arrival), F.max(arrival)).collect())
+    for first_day, *span in spans or [(date(1970, 1, 1), 0, -1)]:
+        yield Batch(first_day, laid_out.where(F.col("batch_month") == first_day).drop("batch_month"), arrival, *span)
+
+
+def _joined_up(spans: list[list[int]]) -> list[list[int]]:
+    """The same arrivals in as few spans as possible."""
+    joined = []
+    for first, last in sorted(spans):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
 
 
 def _apply_batches(
-    spark: SparkSession, batches: Batches, target: str, apply: Callable[[Change, DataFrame, date], None]
+    spark: SparkSession, batches: Batches, target: str, apply: Callable[[Change, DataFrame, date, bool], None]
 ) -> OutputFolder:
-    """Commit each batch that is newer than the last one committed to ``target``."""
+    """Commit the rows of each batch that ``target`` hasn't had. ``apply`` is told if a later month came before."""
     folder = OutputFolder(spark, target)
-    for day, batch in batches:
-        if not folder.has_batch(day.isoformat()):
-            with folder.commit(day.isoformat()) as change:
-                apply(change, batch, day)
+    for month, rows, arrival, first, last in batches:
+        applied = folder.report.get("applied_arrivals", {})
+        spans = applied.get(month.isoformat(), [])
+        if any(low <= first and last <= high for low, high in spans):
+            continue
+        for low, high in spans:
+            if low <= last and first <= high:
+                rows = rows.where(~F.col(arrival).between(low, high))
+        with folder.commit() as change:
+            apply(change, rows, month, month.isoformat() < max(applied, default=""))
+            change.report["applied_arrivals"] = applied | {month.isoformat(): _joined_up([*spans, [first, last]])}
     return folder
 
 
 def upsert_payload_batches(spark: SparkSession, batches: Batches, target: str) -> OutputFolder:
-    """Keep the latest payload per company and provider: the highest file_id of the latest batch."""
-    return _apply_batches(
-        spark, batches, target, lambda change, files, day: upsert_payloads(change, files, "file_id", day)
-    )
+    """Keep the latest payload per company and provider: the highest file_id of its latest month."""
+
+    def apply(change: Change, files: DataFrame, day: date, late: bool) -> None:
+        upsert_payloads(change, files, "file_id", day, late)
+
+    return _apply_batches(spark, batches, target, apply)
 
 
 def upsert_sheet_batches(spark: SparkSession, batches: Batches, target: str) -> OutputFolder:
-    """Keep the latest sheet record per company_id, whole: the highest row_no of the latest batch."""
+    """Keep the latest sheet record per company_id, whole: the highest row_no of its latest month."""
 
-    def apply(change: Change, sheet: DataFrame, day: date) -> None:
+    def apply(change: Change, sheet: DataFrame, day: date, late: bool) -> None:
         names = attribute_columns(sheet)
         packed = sheet.selectExpr("company_id", "row_no", "name", f"{sql_array(names)} AS cells")
         columns = [
             f"coalesce({trim_sql('name')}, '') AS source_company_name",
             *(f"coalesce(cells[{at}], '') AS {sql_name(name)}" for at, name in enumerate(names)),
         ]
-        upsert_stamped(change, WIDE_TABLE, latest(packed, ["company_id"], "row_no"), ["company_id"], columns, day)
+        newest = latest(packed, ["company_id"], "row_no")
+        upsert_stamped(change, WIDE_TABLE, newest, ["company_id"], columns, day, late)
 
     return _apply_batches(spark, batches, target, apply)
 
@@ -74,7 +113,7 @@ def merge_candidate_batches(batches: Batches, catalog: Catalog, target: str) ->
     """Keep the best row per company and attribute. A batch writes only the rows that beat the stored ones."""
     best = ["merit", "row_id", "value", "source"]
 
-    def apply(change: Change, candidates: DataFrame, day: date) -> None:
+    def apply(change: Change, candidates: DataFrame, day: date, _late: bool) -> None:
         def improvements(joined: DataFrame) -> DataFrame:
             better = joined.where("stored IS NULL OR (-winner.merit, winner.row_id) < (-stored.merit, stored.row_id)")
             history = ["coalesce(stored.versions, 0) + 1 AS versions", f"DATE '{day.isoformat()}' AS changed_in"]

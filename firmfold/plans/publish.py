@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
+from firmfold.functions.literals import sql_name
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import wide_columns, wide_values
 from firmfold.runtime import cached, concurrently
@@ -22,45 +23,65 @@ PAYLOAD_KEY = ("company_name", "provider")
 
 
 def upsert_stamped(
-    change: Change, name: str, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], now: date
+    change: Change,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    now: date,
+    late: bool = False,
 ) -> None:
     """Upsert one row per key as its keys and the SQL ``columns``, creating the table if need be.
 
-    A key keeps its first ``created_at``.
+    A key keeps its earliest ``created_at``. Rows that are ``late`` leave the table as if they had come
+    in time: they replace no row that was updated after ``now``.
     """
     moment = f"TIMESTAMP_NTZ '{now.isoformat()}'"
 
     def stamped(source: DataFrame, created: str) -> DataFrame:
         return source.selectExpr(*keys, *columns, f"{created} AS created_at", f"{moment} AS updated_at")
 
+    def merged(joined: DataFrame) -> DataFrame:
+        created = f"least(stored.created_at, {moment})"
+        if not late:
+            return stamped(joined, created)
+        backdated = joined.where(f"stored.created_at > {moment}").select(*keys, "stored.*")
+        current = stamped(joined.where(f"stored IS NULL OR stored.updated_at <= {moment}"), created)
+        return current.unionByName(backdated.withColumn("created_at", F.expr(moment)))
+
     if name in change:
-        change.merge(name, rows, lambda joined: stamped(joined, f"coalesce(stored.created_at, {moment})"), "created_at")
+        needed = stamped(rows, moment).columns[len(keys) :] if late else ["created_at"]
+        change.merge(name, rows, merged, *map(sql_name, needed))
     else:
         change.upsert(name, stamped(rows, moment), keys)
 
 
-def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now: date) -> None:
+def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now: date, late: bool = False) -> None:
     """Upsert payload files, of which the last in ``order`` wins its key, and set the unreadable ones aside."""
     fields = ["readable", *PAYLOAD_KEY, "generated_at", "row_count", "validation"]
     columns = ["generated_at", "row_count", "path AS source_file", "content AS payload", "validation"]
     with cached(parse_payloads(files).select(*files.columns, *fields)) as parsed:
         winners = latest(parsed.where("readable"), PAYLOAD_KEY, order)
+        unreadable = latest(parsed.where("NOT readable"), ["path"], order).select("path", "content")
         concurrently(
             change.spark,
-            lambda: upsert_stamped(change, PAYLOAD_TABLE, winners, PAYLOAD_KEY, columns, now),
-            lambda: change.upsert(UNREADABLE_TABLE, parsed.where("NOT readable").select("path", "content"), ["path"]),
+            lambda: upsert_stamped(change, PAYLOAD_TABLE, winners, PAYLOAD_KEY, columns, now, late),
+            lambda: change.upsert(UNREADABLE_TABLE, unreadable, ["path"]),
         )
 
 
 def upsert_profiles(change: Change, profiles: DataFrame, catalog: Catalog, now: date) -> None:
-    """Upsert numbered, nested profiles as wide records, each with its rows and itself as JSON."""
-    raw = F.to_json(F.struct("company_name", file_rows("rows").alias("rows")))
-    packed = profiles.select(
-        "company_id",
-        "company_name",
-        "generated_at",
-        raw.alias("raw_payload"),
-        wide_values(catalog).alias("attribute_values"),
+    """Upsert numbered profiles as wide records, each with its nested rows and itself as JSON.
+
+    Records that come with only their ``attribute_values``, such as those of an export, have no time or rows.
+    """
+    if "rows" in profiles.columns:
+        raw = F.to_json(F.struct("company_name", file_rows("rows").alias("rows")))
+        filled = {"raw_payload": raw, "attribute_values": wide_values(catalog)}
+    else:
+        filled = {"raw_payload": F.lit(None).cast("string"), "generated_at": F.lit(None).cast("timestamp_ntz")}
+    packed = profiles.withColumns(filled).select(
+        "company_id", "company_name", "generated_at", "raw_payload", "attribute_values"
     )
     attributes = wide_columns(catalog)
     name = f"attribute_values[{catalog.columns.index('name')}]" if "name" in catalog.columns else "company_name"
