@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import LABELS, Catalog, own_labels
 from firmfold.functions.providers import api_source, provider_key
 from firmfold.functions.text import id_number, is_blank, trimmed, unfenced
-from firmfold.model import CELLS, CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
+from firmfold.model import CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
 from firmfold.operators.grouping import computed_once, lookup
 from firmfold.operators.row_contract import (
     EMPTY_FIELD,
@@ -23,7 +23,7 @@ from firmfold.operators.row_contract import (
     required_gap,
 )
 from firmfold.operators.validation import attribute_issues, issue_order, row_issues
-from firmfold.runtime import checkpoint
+from firmfold.runtime import checkpoint, staged
 
 # Recorded answers, or a function that gets them for a stage and its questions. A question is a row of
 # company_name, provider, sr_no and own_issues.
@@ -47,9 +47,12 @@ def cleaned_answer() -> Column:
 def latest_answers(answers: Answers, stage: str, questions: Callable[[], DataFrame]) -> DataFrame:
     """A stage's last answer per company, ``asked`` provider and attribute, even if its text is null.
 
-    The ``questions`` are worked out only if there is somebody to put them to.
+    The ``questions`` are worked out only if there is somebody to put them to. A row that records the
+    ``error`` of a failed call is no answer.
     """
     given = answers if isinstance(answers, DataFrame) else answers(stage, questions())
+    if "error" in given.columns:
+        given = given.where("error IS NULL")
     return (
         given.where(F.col("stage") == stage)
         .groupBy("company_name", F.col("provider").alias("asked"), id_number("sr_no").alias("sr_no"))
@@ -138,11 +141,14 @@ class Retry(NamedTuple):
 
 
 def retries(slots: DataFrame, answers: Answers, catalog: Catalog, limit: int) -> Iterator[Retry]:
-    """Apply the answers of one ``retry_stage`` after another until no issue remains or ``limit`` is hit."""
+    """Apply the answers of one ``retry_stage`` after another until no issue remains or ``limit`` is hit.
+
+    If there is no issue to begin with, nothing is retried and the only result has the number 0.
+    """
     for number in range(1, max(limit, 1) + 1):
         slots = checkpoint(_retry(slots, answers, catalog, number))
         before, left = slots.selectExpr("coalesce(sum(issues_before), 0)", "coalesce(sum(issues), 0)").first()
-        yield Retry(number, slots, before, left)
+        yield Retry(number if before else 0, slots, before, left)
         if not left:
             return
 
@@ -173,17 +179,30 @@ def answer_rows(answered: DataFrame, catalog: Catalog, keys: Sequence[str] = DEL
     )
 
 
-def overlay(rows: DataFrame, patch: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
-    """The rows with ``patch`` laid over them.
+def failing_deliveries(deliveries: DataFrame, slots: DataFrame) -> DataFrame:
+    """The deliveries of the companies that had an issue in their run before any retry."""
+    return deliveries.join(slots.select(*_COMPANY_IN_RUN).distinct(), _COMPANY_IN_RUN, "left_semi")
+
 
-    A delivery of ``providers`` keeps one row per attribute, the patch's or else its own last, and
-    none without a known id. Any other row is a group of its own and so stays as it is.
+def overlay(rows: DataFrame, patch: DataFrame, slots: DataFrame, tidied: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows with the ``patch`` of a first retry laid over them, given the ``slots`` after it.
+
+    Each of the ``tidied`` deliveries keeps one row per attribute, the patch's or else its own last, and
+    none without a known id. Rows are neither sorted nor grouped: the slots tell which few of them go,
+    and that list is stored so that Spark knows its size and broadcasts it if it is small.
     """
-    apart = F.when(~provider_key().isin(*providers), F.col("row_id"))
-    marked = computed_once(rows.drop("sr_no"), sr_no=id_number("id"), apart=apart)
-    kept = marked.where(F.isnotnull("apart") | catalog.knows()).withColumn("refilled", F.lit(False))
-    last = F.max(F.struct("refilled", "row_id", *CELLS)).alias("row")
-    return kept.unionByName(patch, allowMissingColumns=True).groupBy(*SLOT, "apart").agg(last).select(*SLOT, "row.*")
+    no_id = -1
+    emptied = (F.col("refilled_in") > 0) | ~catalog.knows()
+    changed = slots.where(F.isnotnull("asked") & (emptied | F.isnotnull("last_row_id")))
+    dropped = changed.select(*SLOT, F.when(~emptied, F.col("last_row_id")).alias("spared")).unionByName(
+        tidied.select(*DELIVERY, F.lit(no_id).alias("sr_no")), allowMissingColumns=True
+    )
+    marked = computed_once(rows.drop("sr_no"), sr_no=F.coalesce(id_number("id"), F.lit(no_id))).alias("row")
+    goes = [F.col(f"row.{name}") == F.col(f"slot.{name}") for name in SLOT] + [F.expr("NOT row_id <=> spared")]
+    kept = marked.join(staged(dropped).alias("slot"), goes, "left_anti").withColumns(
+        {"sr_no": F.nullif("sr_no", F.lit(no_id)), "refilled": F.lit(False)}
+    )
+    return kept.select(*patch.columns).unionByName(patch)
 
 
 def provider_error() -> Column:

@@ -149,7 +149,8 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
     """One row per delivery and sr_no with issues, given the rows' ``delivery_outline``.
 
     ``issues`` is their number. ``issues_if_kept`` is what would remain of them if the attribute
-    kept only its last row and unknown ids were dropped, which is what a refill does.
+    kept only its last row and unknown ids were dropped, which is what a refill does. ``last_row_id``
+    names that row where there are several.
     """
     sound_id = F.when(F.isnull("fault"), F.col("row_id"))
     named = (
@@ -157,6 +158,7 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
         .groupBy(*SLOT)
         .agg(
             F.count("*").alias("size"),
+            F.when(F.count("*") > 1, F.max("row_id")).alias("last_row_id"),
             F.min_by("gap", sound_id).alias("accepted_gap"),
             F.max_by(lone_row_issue_count(F.col("fault"), F.col("gap")), "row_id").alias("of_last_row"),
         )
@@ -169,9 +171,9 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
         .otherwise(size - 1 + F.col("accepted_gap").cast("int"))
     )
     if_kept = F.when(known, F.col("of_last_row")).otherwise(0)
-    present = named.select(*SLOT, issues.alias("issues"), if_kept.alias("issues_if_kept"))
+    present = named.select(*SLOT, issues.alias("issues"), if_kept.alias("issues_if_kept"), "last_row_id")
     absent = outline.selectExpr(*DELIVERY, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
-    return present.where("issues > 0").unionByName(absent)
+    return present.where("issues > 0").unionByName(absent, allowMissingColumns=True)
 
 
 def delivery_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
-from firmfold.functions.providers import requested_providers
+from firmfold.functions.providers import provider_key, requested_providers
 from firmfold.model import PROVIDERS, SLOT
-from firmfold.operators.refill import Answers, Retry, answer_rows, open_slots, overlay, retries, retry_outcome, worklist
+from firmfold.operators.refill import (
+    Answers,
+    Retry,
+    answer_rows,
+    failing_deliveries,
+    open_slots,
+    overlay,
+    retries,
+    retry_outcome,
+    worklist,
+)
 from firmfold.operators.row_contract import triage_rows
 from firmfold.operators.validation import delivery_outline
 from firmfold.runtime import checkpoint, concurrently
@@ -36,20 +46,18 @@ def plan_refills(
     return folder
 
 
-def _write_rows(
-    change: Change, retry: Retry, candidates: DataFrame, catalog: Catalog, providers: Sequence[str]
-) -> None:
+def _write_rows(change: Change, retry: Retry, candidates: DataFrame, tidied: DataFrame, catalog: Catalog) -> None:
     """The first retry writes all rows; later ones write only those that they refilled."""
     patch = answer_rows(retry.slots.where(F.col("refilled_in") == retry.number), catalog)
-    if retry.number == 1:
-        change.replace("rows", overlay(candidates, patch, catalog, providers), SLOT)
+    if retry.number <= 1:
+        change.replace("rows", overlay(candidates, patch, retry.slots, tidied, catalog), SLOT)
     else:
         change.upsert("rows", patch, SLOT)
 
 
 def _write_failing_ids(change: Change, retry: Retry) -> None:
     failing = retry.slots.where(F.col("failed_in") == retry.number).selectExpr("failed_in AS retry", *SLOT)
-    write = change.replace if retry.number == 1 else change.append
+    write = change.replace if retry.number <= 1 else change.append
     write("failing_ids", failing)
 
 
@@ -60,23 +68,27 @@ def refill(
     output: str,
     retry_limit: int = 1,
     providers: str | Sequence[str] = PROVIDERS,
+    tidy_all: bool = False,
 ) -> OutputFolder:
     """Validate, lay the providers' answers over what failed, and repeat up to ``retry_limit`` times.
 
     Each retry is one version of the folder, with the 'rows' after it, the 'failing_ids' that it began
-    with, the 'issues_left' and the 'outcome' per delivery. A delivery of ``providers`` keeps one row
-    per attribute and none without a known id; all other deliveries stay exactly as they were.
+    with, the 'issues_left' and the 'outcome' per delivery. In a company with an issue, or with
+    ``tidy_all`` in any, a delivery of ``providers`` keeps one row per attribute and none without a known
+    id. All other deliveries stay exactly as they were. Without any issue, no retry is recorded.
     """
     providers = requested_providers(providers)
     outline = checkpoint(delivery_outline(candidates, catalog))
     folder = OutputFolder(catalog.spark, output)
-    totals = []
+    asked, totals = outline.where(provider_key().isin(*providers)), []
     for retry in retries(open_slots(candidates, outline, catalog, providers), answers, catalog, retry_limit):
-        totals.append(retry.issues_left)
+        if retry.number:
+            totals.append(retry.issues_left)
+        tidied = asked if tidy_all else failing_deliveries(asked, retry.slots)
         with folder.commit() as change:
             concurrently(
                 folder.spark,
-                lambda: _write_rows(change, retry, candidates, catalog, providers),
+                lambda: _write_rows(change, retry, candidates, tidied, catalog),
                 lambda: _write_failing_ids(change, retry),
                 lambda: change.replace("issues_left", retry.slots.where("issues > 0").select(*SLOT, "issues")),
                 lambda: change.replace("outcome", retry_outcome(retry.slots, outline)),

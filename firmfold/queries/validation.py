@@ -99,7 +99,8 @@ def refill_worklist(spark: SparkSession, tables: str) -> DataFrame:
 def apply_refills(spark: SparkSession, tables: str) -> DataFrame:
     """The expected providers' deliveries after one retry."""
     candidates, answers = read_tables(spark, tables, "candidate_rows", "refill_answers")
-    rows = refill(candidates, answers, read_catalog(spark, tables), scratch_path(spark, "refilled")).table("rows")
+    output = scratch_path(spark, "refilled")
+    rows = refill(candidates, answers, read_catalog(spark, tables), output, tidy_all=True).table("rows")
     return rows.where(provider_key().isin(*PROVIDERS)).select(*DELIVERY, "sr_no", *CONTENT, "refilled")
 
 
