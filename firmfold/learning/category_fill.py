@@ -1,8 +1,8 @@
-"""Suggest a company's category from its other cells, by naive Bayes over the most telling columns.
+"""Suggest a company's category from all of its other cells, by weighted naive Bayes.
 
-Each cell is reduced to one clue: the decade of a year, the order of magnitude of another number, or
-its first word. Training is a count of clues per class. Most columns say nothing about the category
-and would only add noise, so a chi-squared score picks the few that do; predicting reads only those.
+Every word of a cell is a clue, and so is the decade of every year and the order of magnitude of every
+other number. Training is a count of clues per class. Most columns say little about the category and would
+add noise, so the words and the numbers of each column are weighted by a chi-squared score of their own.
 """
 
 import math
@@ -13,21 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import constant, zoneless
-from firmfold.functions.numbers import first_number, unit_factor
-from firmfold.functions.text import is_missing, is_populated, trimmed
+from firmfold.functions.numbers import all_numbers, unit_factor
+from firmfold.functions.text import is_missing, trimmed
 from firmfold.operators.grouping import computed_once, lookup
-from firmfold.operators.reshape import attribute_columns, sheet_cells
+from firmfold.operators.reshape import attribute_columns, populated_cells
 from firmfold.runtime import checkpoint
 from firmfold.sinks.folder import OutputFolder
 
 CATEGORIES = ("Startup", "SMB", "Enterprise", "Investor", "Conglomerate")
 
-COLUMNS_KEPT = 12
+# Clues count half if they depart from chance by this many standard deviations.
+HALF_WEIGHT_SCORE = 4.0
 
 # A clue's class shares are pulled toward the overall ones as if it had been seen this often more.
 SMOOTHING = 3.0
 
-# The kept columns mostly measure one thing, size, so their evidence is discounted.
+# The telling columns mostly measure one thing, size, so their evidence is discounted.
 EVIDENCE_WEIGHT = 0.5
 
 _CLASSES = range(len(CATEGORIES))
@@ -38,30 +39,37 @@ def _label() -> Column:
 
 
 def _clues(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = sheet_cells(sheet, columns, "company_id", "exported_at", _label())
-    cells = cells.withColumn("number", first_number("text"))
-    number = F.col("number")
-    magnitude = F.floor(F.signum(number) * F.least(F.log10(1 + F.abs(number) * unit_factor("text")), F.lit(30)) * 1.5)
-    is_year = F.col("column_name").endswith("year") & number.between(1800, 2199)
-    clue = (
-        F.when(is_year, F.concat(F.lit("~"), F.floor(number / 10)))
-        .when(number.isNotNull(), F.concat(F.lit("#"), magnitude))
-        .otherwise(F.lower(F.regexp_extract("text", r"(?U)\w+", 0)))
+    """One row per record, column and distinct ``clue``, with its ``share`` among the cell's clues of that kind."""
+
+    def of_number(number: Column) -> Column:
+        size = F.signum(number) * F.least(F.log10(1 + F.abs(number) * F.col("unit")), F.lit(30))
+        is_year = F.col("column_name").endswith("year") & number.between(1800, 2199)
+        return F.when(is_year, F.floor(number / 10)).otherwise(F.floor(size * 1.5)).cast("string")
+
+    cells = populated_cells(sheet, columns, "company_id", _label()).where(~is_missing("text"))
+    read = computed_once(cells, unit=unit_factor("text"), numbers=all_numbers("text"))
+    kinds = {
+        "number": F.transform("numbers", of_number),
+        "word": F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0),
+    }
+    by_kind = (
+        F.struct(F.lit(kind).alias("kind"), F.array_distinct(found).alias("clues")) for kind, found in kinds.items()
     )
-    return computed_once(cells, clue=F.when(is_populated("text") & ~is_missing("text"), clue))
+    listed = read.select("row_no", "company_id", "label", "position", F.inline(F.array(*by_kind)))
+    return listed.selectExpr("* EXCEPT (clues)", "try_divide(1, size(clues)) AS share", "explode(clues) AS clue")
 
 
 def _per_class() -> Column:
     return F.array(*(F.count_if(F.col("label") == name) for name in CATEGORIES)).alias("seen")
 
 
-def _telling_columns(counts: DataFrame, shares: Sequence[float]) -> list[str]:
-    """The columns whose clues depart most from the overall class shares, in standard deviations."""
+def _weights(counts: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Per column and kind of clue, a ``weight`` that grows as the clues depart from the overall class shares."""
     freedom = max(sum(share > 0 for share in shares) - 1, 1)
     departure = " + ".join(f"pow(seen[{k}] - size * {s}D, 2) / (size * {s}D)" for k, s in enumerate(shares) if s > 0)
     score = F.expr(f"sum({departure} - {freedom}) / sqrt({2 * freedom} * count(*))")
-    ranked = counts.groupBy("column_name").agg(F.round(score, 6).alias("score")).orderBy(F.desc("score"), "column_name")
-    return [row.column_name for row in ranked.take(COLUMNS_KEPT)]
+    weight = EVIDENCE_WEIGHT / (1 + F.exp(2 * (HALF_WEIGHT_SCORE - F.round(score, 6))))
+    return counts.groupBy("position", "kind").agg(weight.alias("weight"))
 
 
 def suggest_categories(sheet: DataFrame, training: DataFrame) -> DataFrame:
@@ -75,19 +83,20 @@ def suggest_categories(sheet: DataFrame, training: DataFrame) -> DataFrame:
     shares = [count / sum(companies) for count in companies]
 
     inputs = [name for name in attribute_columns(sheet) if name != "category"]
-    evidence = _clues(labelled, inputs).where("clue IS NOT NULL").select("company_id", "label", "column_name", "clue")
-    per_clue = evidence.distinct().groupBy("column_name", "clue")
-    counts = checkpoint(per_clue.agg(_per_class(), F.count("*").alias("size")))
-    columns = _telling_columns(counts, shares) or inputs[:1]
+    clue = ["position", "kind", "clue"]
+    evidence = _clues(labelled, inputs).select("company_id", "label", *clue).distinct()
+    counts = checkpoint(evidence.groupBy(*clue).agg(_per_class(), F.count("*").alias("size")))
 
     known = [k for k in _CLASSES if shares[k] > 0]
-    lifts = [F.expr(f"ln((seen[{k}] / {shares[k]}D + {SMOOTHING}) / (size + {SMOOTHING})) AS lift{k}") for k in known]
-    model = counts.where(F.col("column_name").isin(columns)).select("column_name", "clue", *lifts)
-    odds = [F.exp(math.log(shares[k]) + EVIDENCE_WEIGHT * F.coalesce(F.sum(f"lift{k}"), F.lit(0.0))) for k in known]
-    scored = (
-        lookup(_clues(sheet, columns), model, ["column_name", "clue"])
-        .groupBy("row_no", "company_id", "exported_at", "label")
-        .agg(F.array(*odds).alias("odds"))
+    lifts = [f"weight * ln((seen[{k}] / {shares[k]}D + {SMOOTHING}) / (size + {SMOOTHING})) AS lift{k}" for k in known]
+    # There are at most two weights for each of the sheet's columns.
+    model = counts.join(F.broadcast(_weights(counts, shares)), clue[:2]).selectExpr(*clue, *lifts)
+    sums = (F.sum(F.col("share") * F.col(f"lift{k}")).alias(f"lift{k}") for k in known)
+    weighed = lookup(_clues(sheet, inputs), model, clue, "inner").groupBy("row_no").agg(*sums)
+    log_odds = F.array(*(math.log(shares[k]) + F.coalesce(f"lift{k}", F.lit(0.0)) for k in known))
+    records = sheet.select("row_no", "company_id", "exported_at", _label())
+    scored = records.join(weighed, "row_no", "left").select(
+        *records.columns, F.transform(log_odds, lambda one: F.exp(one - F.array_max(log_odds))).alias("odds")
     )
     best = F.array_max("odds")
     names = constant([CATEGORIES[k] for k in known], "array<string>")

@@ -1,7 +1,5 @@
 """Provider reliability by truth discovery: a provider is trusted if trusted providers agree with it."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +9,6 @@ from firmfold.operators.grouping import lookup
 from firmfold.operators.insights import stated_values
 from firmfold.runtime import checkpoint
 
-# An attribute with at most this many rows of line-ups is iterated inside one task.
-MAX_TASK_ROWS = 1_000_000
-
-_SCHEMA = "provider string, sr_no bigint, claims bigint, trust double"
-
 
 def _line_ups(candidates: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per attribute, line-up and provider in it.
@@ -37,25 +30,13 @@ def _line_ups(candidates: DataFrame, catalog: Catalog) -> DataFrame:
     return counted.select("sr_no", F.sha2(F.to_json("members"), 256).alias("line_up"), "companies", F.inline("members"))
 
 
-def _iterate_per_attribute(line_ups: DataFrame, steps: int) -> DataFrame:
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        provider, names = pd.factorize(rows["provider"])
-        line_up = pd.factorize(rows["line_up"])[0]
-        camp = pd.factorize(line_up * (len(names) + 1) + rows["camp"].to_numpy())[0]
-        weight = rows["companies"].to_numpy()
-        claims, trust = np.bincount(provider, weight), np.ones(len(names))
-        for _ in range(steps):
-            support = np.bincount(camp, trust[provider])[camp] / np.bincount(line_up, trust[provider])[line_up]
-            trust = np.bincount(provider, support * weight) / claims
-        return pd.DataFrame(
-            {"provider": names, "sr_no": rows["sr_no"].iat[0], "claims": claims.astype("int64"), "trust": trust}
-        )
-
-    return line_ups.groupBy("sr_no").applyInPandas(settle, _SCHEMA)
-
+def provider_trust(candidates: DataFrame, catalog: Catalog, steps: int = 10) -> DataFrame:
+    """Per provider and attribute: its contested ``claims`` and its ``trust`` from 0 to 1.
 
-def _iterate_by_joins(line_ups: DataFrame, steps: int) -> DataFrame:
-    keys = ["provider", "sr_no"]
+    A claim is a provider's latest stated value. In each step a claim's support is the share of trust
+    behind its value, and a provider's trust becomes the mean support of its claims.
+    """
+    keys, line_ups = ["provider", "sr_no"], checkpoint(_line_ups(candidates, catalog))
     trust = line_ups.groupBy(*keys).agg(F.sum("companies").alias("claims"), F.lit(1.0).alias("trust"))
     agreeing = F.sum("trust").over(Window.partitionBy("sr_no", "line_up", "camp"))
     present = F.sum("trust").over(Window.partitionBy("sr_no", "line_up"))
@@ -65,17 +46,3 @@ def _iterate_by_joins(line_ups: DataFrame, steps: int) -> DataFrame:
         mean = F.expr("sum(support * companies) / sum(companies)")
         trust = checkpoint(weighed.groupBy(*keys).agg(F.sum("companies").alias("claims"), mean.alias("trust")))
     return trust
-
-
-def provider_trust(
-    candidates: DataFrame, catalog: Catalog, steps: int = 10, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
-    """Per provider and attribute: its contested ``claims`` and its ``trust`` from 0 to 1.
-
-    A claim is a provider's latest stated value. In each step a claim's support is the share of trust
-    behind its value, and a provider's trust becomes the mean support of its claims.
-    """
-    line_ups = checkpoint(_line_ups(candidates, catalog))
-    oversized = line_ups.groupBy("sr_no").count().where(F.col("count") > max_task_rows)
-    iterate = _iterate_per_attribute if oversized.isEmpty() else _iterate_by_joins
-    return iterate(line_ups, steps)

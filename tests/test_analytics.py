@@ -10,7 +10,7 @@ import pytest
 from firmfold.functions.text import MISSING_WORDS, WHITE_SPACE
 from firmfold.operators.clusters import connected_components
 from firmfold.operators.similar_names import similar_pairs
-from firmfold.operators.trust import MAX_TASK_ROWS, provider_trust
+from firmfold.operators.trust import provider_trust
 from firmfold.queries import consolidation
 from firmfold.sources.tables import read_candidates
 from tests.support import data_folder, frame, rows_of, stored_rows
@@ -50,9 +50,8 @@ def test_trust_after_ten_steps(spark, tables):
     assert rows_of(consolidation.provider_trust(spark, tables)) == expected_trust(tables, 10)
 
 
-@pytest.mark.parametrize("max_task_rows", [0, MAX_TASK_ROWS])
-def test_trust_is_the_same_when_an_attribute_is_too_large_for_one_task(spark, awkward_tables, max_task_rows):
-    trust = provider_trust(*read_candidates(spark, awkward_tables), steps=3, max_task_rows=max_task_rows)
+def test_trust_after_a_chosen_number_of_steps(spark, awkward_tables):
+    trust = provider_trust(*read_candidates(spark, awkward_tables), steps=3)
     assert rows_of(trust) == expected_trust(awkward_tables, 3)
 
 
