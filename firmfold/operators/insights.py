@@ -13,6 +13,9 @@ SKETCH_BITS = 14
 # Counts are then off by at most about 0.02% of a provider's rows.
 VALUES_TRACKED = 10_000
 
+# The tasks' sketches are merged in so many lots before they meet per provider.
+SKETCH_LOTS = 512
+
 PERCENTILES = (50, 90, 99)
 
 
@@ -115,12 +118,17 @@ def length_quantiles(candidates: DataFrame, catalog: Catalog) -> DataFrame:
 def stock_answers(candidates: DataFrame, share: float = 0.0045) -> DataFrame:
     """The values that make up at least about ``share`` of a provider's stated values.
 
-    Each task keeps a frequent-items sketch of fixed size per provider; no value is shuffled.
+    Each task keeps a frequent-items sketch of fixed size per provider, and the sketches are merged
+    in two levels; no value is shuffled.
     """
     stated = candidates.select("provider", trimmed("value").alias("text")).where(~is_missing("text"))
     most = int(1 / share) + 1
-    frequent = F.expr(f"approx_top_k(lower(text), {most}, {max(VALUES_TRACKED, most)})")
-    sketched = stated.groupBy("provider").agg(frequent.alias("frequent"), F.count("*").alias("provider_rows"))
+    tracked = max(VALUES_TRACKED, most)
+    lots = stated.withColumn("lot", F.spark_partition_id() % SKETCH_LOTS).groupBy("provider", "lot").agg(
+        F.expr(f"approx_top_k_accumulate(lower(text), {tracked})").alias("sketch"), F.count("*").alias("size")
+    )
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
+    sketched = lots.groupBy("provider").agg(frequent.alias("frequent"), F.sum("size").alias("provider_rows"))
     return (
         sketched.select("provider", F.inline("frequent").alias("value", "estimated_count"), "provider_rows")
         .where(F.col("estimated_count") >= share * F.col("provider_rows"))

@@ -12,7 +12,9 @@ from firmfold.operators.grouping import lookup
 from firmfold.runtime import checkpoint
 from firmfold.sinks.folder import OutputFolder, Outputs
 
-BUCKETS = 16
+# Unless told otherwise, a new folder gets a bucket for so many rows, so that a fetch costs the same at any size.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 16
 
 # A crowded company is shared among this many tasks; Spark splits them further if they are still large.
 _WRITERS_PER_BUCKET = 4
@@ -24,14 +26,15 @@ def _bucket(name: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
 
 
-def write_company_files(rows: DataFrame, output: str, buckets: int = BUCKETS) -> OutputFolder:
+def write_company_files(rows: DataFrame, output: str, buckets: int | None = None) -> OutputFolder:
     """Replace the stored rows of the companies in ``rows``; others stay, even if they share a file name.
 
     The first write to a folder fixes its number of ``buckets``.
     """
     folder = OutputFolder(rows.sparkSession, output)
     with folder.commit() as change:
-        buckets = change.report.setdefault("buckets", buckets)
+        buckets = change.report.get("buckets") or buckets or max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET)
+        change.report["buckets"] = buckets
         filed = rows.withColumn("file_name", file_name("company_name"))
         filed = filed.withColumn("bucket", _bucket(F.col("file_name"), buckets))
         change.create(_TABLE, filed.schema, ["company_name"], ["bucket"], "json")

@@ -10,6 +10,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Jobs repeat the same wide plans batch after batch, which the default of 100 classes can't hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep every id or run, since late rows must count. That state belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression takes a third of the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

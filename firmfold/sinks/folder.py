@@ -14,13 +14,14 @@ from contextlib import ExitStack, closing, contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold.errors import ConcurrentCommitError, InputError
-from firmfold.operators.grouping import narrowed
+from firmfold.functions.literals import sql_name
+from firmfold.operators.grouping import lookup, narrowed
 from firmfold.runtime import cached
 
 # Upserts and appends write only their own rows. Beyond this many parts the smaller ones are joined up.
@@ -34,6 +35,7 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Parts are named like partitions, so Spark tells each row's part. Later parts have greater names.
 _PART = "written"
+_BUCKET = "key_bucket"
 
 
 @dataclass
@@ -45,6 +47,10 @@ class _Output:
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     file_format: str = "parquet"
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int").alias(_BUCKET)
 
 
 @dataclass
@@ -90,23 +96,25 @@ class Outputs:
         """A table's current rows: for each key, those of the last upsert that held it."""
         return self._current_rows(name, 0)
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        """All rows in some parts of a table, each with its part."""
+    def _read(self, name: str, paths: list[str], buckets: list[int] | None = None) -> DataFrame:
+        """All rows in some parts of a table, or in some of their buckets, each with its part."""
         output = self._manifest.outputs[name]
         schema = StructType.fromJson(output.schema).add(_PART, "string")
         if not paths:
             return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        return self.spark.read.load(paths, output.file_format, schema, basePath=f"{self.root}/{name}")
+        if output.buckets:
+            schema.add(_BUCKET, "integer")
+        rows = self.spark.read.load(paths, output.file_format, schema, basePath=f"{self.root}/{name}")
+        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
 
     def _current_rows(self, name: str, first_part: int) -> DataFrame:
         output = self._manifest.outputs[name]
         rows, parts = self._read(name, self.paths(name)[first_part:]), list(output.parts)[first_part:]
+        columns = [sql_name(column) for column in rows.columns if column != _PART]
         if output.keys and len(parts) > 1:
-            newest = rows.where(F.col(_PART) > parts[0]).groupBy(*output.keys).agg(F.max(_PART).alias(_PART))
-            same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in output.keys]
-            replaced = [*same_key, F.col(f"old.{_PART}") < F.col(f"new.{_PART}")]
-            rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
-        return rows.drop(_PART)
+            newest = rows.where(F.col(_PART) > parts[0]).groupBy(*output.keys).agg(F.max(_PART).alias("_newest"))
+            rows = lookup(rows, newest, output.keys).where(F.col(_PART) == F.coalesce("_newest", _PART))
+        return rows.selectExpr(*columns)
 
 
 class Change(Outputs):
@@ -129,10 +137,20 @@ class Change(Outputs):
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        buckets: int = 0,
     ) -> None:
-        """Declare an empty table, unless there is one of that name. Partition columns come last."""
+        """Declare an empty table, unless there is one of that name. Partition columns come last.
+
+        With ``buckets``, rows are filed by a hash of their first key, and a merge reads only those it touches.
+        """
         declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().jsonValue()
-        self._manifest.outputs.setdefault(name, _Output({}, declared, list(keys), list(partition_by), file_format))
+        layout = _Output({}, declared, list(keys), list(partition_by), file_format, buckets)
+        self._manifest.outputs.setdefault(name, layout)
+
+    def start_over(self, name: str, schema: StructType | str) -> None:
+        """Declare an empty table in place of any of that name."""
+        self._manifest.outputs.pop(name, None)
+        self.create(name, schema)
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
@@ -156,12 +174,17 @@ class Change(Outputs):
         """Upsert what ``merged`` makes of new rows, one per key, and of what the declared table holds for them.
 
         ``merged`` gets the rows with ``stored``: the named columns of their key's row, or null for a
-        new key. For a small batch a large table is only scanned; it is neither shuffled nor rewritten.
+        new key. A small batch scans only its own buckets of a large table, and neither shuffles nor
+        rewrites them.
         """
-        output, versions = self._manifest.outputs[name], self._read(name, self.paths(name))
+        output = self._manifest.outputs[name]
         with ExitStack() as held:
             if sum(output.parts.values()) > SMALL_TABLE_BYTES:
-                versions = narrowed(versions, held.enter_context(cached(rows)), output.keys)
+                held.enter_context(cached(rows))
+                touched = rows.agg(F.collect_set(output.bucket())).first()[0] if output.buckets else None
+                versions = narrowed(self._read(name, self.paths(name), touched), rows, output.keys)
+            else:
+                versions = self._read(name, self.paths(name))
             stored = versions.groupBy(*output.keys).agg(F.max_by(F.struct(*columns), _PART).alias("stored"))
             self.upsert(name, merged(rows.join(stored, output.keys, "left")), output.keys)
 
@@ -181,7 +204,10 @@ class Change(Outputs):
         if declared != rows.schema.simpleString():
             raise InputError(f"rows for '{name}' must be {declared}")
         part = self._new_part(name)
-        rows.write.partitionBy(*output.partition_by).save(self.path(name), output.file_format, **JSON_OPTIONS)
+        folders = output.partition_by
+        if output.buckets:
+            rows, folders = rows.select("*", output.bucket()).hint("rebalance", _BUCKET), [*folders, _BUCKET]
+        rows.write.partitionBy(*folders).save(self.path(name), output.file_format, **JSON_OPTIONS)
         output.parts[part] = self._files.getContentSummary(self._as_path(self.path(name))).getLength()
 
     def _join_up(self, name: str) -> None:

@@ -18,6 +18,9 @@ from firmfold.sources.payloads import parse_payloads
 from firmfold.sources.replies import markdown_rows
 from firmfold.streaming.batches import commit_batches
 
+# Choose many more buckets than a batch has companies. A table keeps the number that it was created with.
+BUCKETS = 1024
+
 _GOLDEN_SCHEMA = (
     "company_name string, sr_no bigint, merit bigint, row_id bigint, value string, source string, candidates bigint"
 )
@@ -27,7 +30,9 @@ _PAYLOAD_SCHEMA = (
 )
 
 
-def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: str | None = None) -> StreamingQuery:
+def upsert_golden(
+    candidates: DataFrame, catalog: Catalog, output: str, every: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep 'golden': the best row and the candidate count per company and attribute.
 
     Rows without a known id go to 'quarantine'.
@@ -43,7 +48,7 @@ def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: s
         )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.create("golden", _GOLDEN_SCHEMA, PAIR)
+        change.create("golden", _GOLDEN_SCHEMA, PAIR, buckets=buckets)
         offers = with_merit(batch, catalog).groupBy(*PAIR).agg(winner(best), F.count("*").alias("offered"))
         concurrently(
             change.spark,
@@ -54,7 +59,7 @@ def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: s
     return commit_batches(candidates, output, apply, every)
 
 
-def upsert_payloads(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def upsert_payloads(files: DataFrame, output: str, every: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep 'payloads': the file with the highest file_id per company and provider.
 
     Unreadable files go to 'quarantine'. Replayed files are recognised by their id, the only state kept.
@@ -70,7 +75,7 @@ def upsert_payloads(files: DataFrame, output: str, every: str | None = None) ->
         )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.create("payloads", _PAYLOAD_SCHEMA, PAYLOAD_KEY)
+        change.create("payloads", _PAYLOAD_SCHEMA, PAYLOAD_KEY, buckets=buckets)
         described = parse_payloads(batch).withColumnsRenamed({"path": "source_file", "content": "payload"})
         with cached(described.select(*PAYLOAD_KEY, *newest, "written_at", "readable")) as parsed:
             unreadable = parsed.where("NOT readable").select("file_id", "source_file", "written_at", "payload")

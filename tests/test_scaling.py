@@ -1,7 +1,5 @@
 """The properties that let the jobs grow: crowded keys are split, and plans read and shuffle no more than they must."""
 
-import contextlib
-import io
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,25 +11,39 @@ from firmfold import Catalog, InputError
 from firmfold.catalog import MAX_ATTRIBUTES
 from firmfold.operators.grouping import ID_BLOCK_BITS, latest, lookup, narrowed, number_rows, number_within
 from firmfold.operators.validation import delivery_issues, row_issues, sequenced_issues
+from firmfold.plans.company_files import write_company_files
 from firmfold.queries import consolidation, rules, validation
 from firmfold.runtime import checkpoint, shared_folder, staged
-from tests.support import candidate, data_folder, frame, rows_of, settings
+from tests.support import candidate, data_folder, frame, plan_of, rows_of, settings
 
+SMALL_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
-def plan_of(result):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+
+def test_a_crowded_company_is_split_when_its_files_are_read_after_a_second_write(spark, output):
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 'Acme', string(id)) AS company_name", "sha2(string(id), 256) AS load"
+    )
+    write_company_files(rows, output, buckets=2)
+    with settings(spark, SMALL_SKEW_LIMITS):
+        stored = write_company_files(rows.where("company_name = '1'"), output).table("company_rows")
+        assert len(stored.collect()) == 30_000
+        assert "skew=true" in plan_of(stored)
+
+
+def test_the_sketches_of_stock_answers_are_merged_in_two_levels(spark):
+    plan = plan_of(consolidation.approx_stock_answers(spark, data_folder("sf0.001")))
+    assert [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)] == [
+        ["provider"], ["provider", "lot"]
+    ]
 
 
 def test_a_lookup_splits_a_crowded_key_even_against_an_aggregate(spark):
-    small_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with settings(spark, small_limits):
+    with settings(spark, SMALL_SKEW_LIMITS):
         rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS load")
         table = latest(spark.range(100).selectExpr("id % 50 AS key", "id AS version"), ["key"], "version")
         joined = lookup(rows, table, ["key"])
