@@ -14,7 +14,9 @@ from firmfold.operators.golden import BY_REVIEW, BY_RULE
 from firmfold.plans import sheets
 from firmfold.plans.collect import collect_payloads
 from firmfold.plans.consolidate import consolidate, consolidate_payloads
-from firmfold.plans.research import research
+from firmfold.plans.links import audit_links
+from firmfold.plans.refresh import refresh_published
+from firmfold.plans.research import collect_with_retries, research
 from firmfold.session import session_builder
 from firmfold.sinks.folder import OutputFolder
 from firmfold.sources.csv_files import read_flat_sheet
@@ -30,9 +32,13 @@ _OPTIONS = {
     "providers": {"default": ",".join(PROVIDERS), "help": "comma-separated, in order of precedence"},
     "method": {"choices": (BY_RULE, BY_REVIEW), "default": BY_RULE, "help": "choose rows by rule or by review"},
     "retry-limit": {"type": int, "default": 1, "help": "how often to ask again for failing attributes"},
+    "redo-by-review": {"action": "store_true", "help": "follow the reviews if the export fails its checks"},
     "strict": {"action": "store_true", "help": "also check lengths, patterns and types"},
     "first-id": {"type": int, "default": 1, "help": "the first company_id"},
     "target": {"help": "the folder of the published tables; without it nothing is published"},
+    "repair-provider": {"default": PROVIDERS[0], "help": "whose answers repair the rows that fail"},
+    "published": {"required": True, "help": "the folder of the published tables"},
+    "store": {"required": True, "help": "the folder that keeps the outcome of every fetch"},
     "year": {"type": int, "help": "the year that counts as the present"},
 }
 
@@ -65,9 +71,20 @@ class _Jobs:
 
     def _consolidation(self) -> dict:
         given = self.given
-        reviews = self._table("review_responses") if given.method == BY_REVIEW else None
+        reviews = self._table("review_responses") if given.method == BY_REVIEW or given.redo_by_review else None
         return {"target": given.target, "strict": given.strict, "first_id": given.first_id, "reviews": reviews}
 
+    def _repairing(self) -> dict:
+        given = self.given
+        return {
+            "answers": self._table("refill_answers"), "repair_provider": given.repair_provider, "method": given.method
+        }
+
+    def _sheet(self) -> DataFrame:
+        if self.given.sheet:
+            return read_flat_sheet(self.spark, self.given.sheet, Catalog.checked(self._specs()))
+        return read_sheet(self.spark, self.given.tables)
+
     def research(self) -> OutputFolder:
         """collect, retry, consolidate, export and publish"""
         retrying = {"providers": self.given.providers, "retry_limit": self.given.retry_limit}
@@ -77,16 +94,26 @@ class _Jobs:
         """turn provider replies into checked payloads"""
         return collect_payloads(*self._collect_inputs(), self.given.output, self.given.providers)
 
+    def retry(self) -> OutputFolder:
+        """collect, and ask again for what fails, keeping a log"""
+        return collect_with_retries(
+            *self._collect_inputs(), self.given.output, self.given.providers, self.given.retry_limit
+        )
+
     def consolidate(self) -> OutputFolder:
         """choose the best candidate rows and export them"""
         inputs = self._specs(), self._table("candidate_rows"), self.given.output
-        answers = self._table("refill_answers")
-        return consolidate(*inputs, answers=answers, method=self.given.method, **self._consolidation())
+        return consolidate(*inputs, **self._repairing(), **self._consolidation())
 
     def consolidate_payloads(self) -> OutputFolder:
-        """turn a folder of payload files into wide records"""
-        files = read_payload_folder(self.spark, self.given.input)
-        return consolidate_payloads(self._specs(), files, self.given.output, self.given.first_id)
+        """the same, from a folder of payload files"""
+        inputs = self._specs(), read_payload_folder(self.spark, self.given.input), self.given.output
+        return consolidate_payloads(*inputs, **self._repairing(), **self._consolidation())
+
+    def refresh(self) -> OutputFolder:
+        """consolidate into a published table, whose companies keep their ids"""
+        inputs = self._specs(), self._table("candidate_rows"), self.given.output
+        return refresh_published(*inputs, self.given.published, self._table("refill_answers"))
 
     def format_sheet(self) -> OutputFolder:
         """turn a long CSV export into the flat sheet"""
@@ -99,19 +126,32 @@ class _Jobs:
 
     def report_quality(self) -> OutputFolder:
         """run all quality rules over the flat sheet"""
-        given = self.given
-        sheet = read_flat_sheet(self.spark, given.sheet) if given.sheet else read_sheet(self.spark, given.tables)
-        return sheets.report_quality(sheet, self._table("sheet_rules"), given.output, given.year)
+        return sheets.report_quality(self._sheet(), self._table("sheet_rules"), self.given.output, self.given.year)
+
+    def report_uploads(self) -> OutputFolder:
+        """run all quality rules over each of many CSV sheets"""
+        inputs = read_uploads(self.spark, self.given.input), self._specs(), self._table("sheet_rules")
+        return sheets.report_uploaded_sheets(*inputs, self.given.output, self.given.year)
+
+    def audit_links(self) -> OutputFolder:
+        """fetch the sheet's new links and report each record's link health"""
+        return audit_links(self._sheet(), self.given.store, self.given.output, history=self._table("url_probes"))
 
 
 _COMMANDS = {
-    _Jobs.research: "specs companies providers retry-limit method strict first-id target",
-    _Jobs.collect: "specs companies providers",
-    _Jobs.consolidate: "specs method strict first-id target",
-    _Jobs.consolidate_payloads: "input specs first-id",
-    _Jobs.format_sheet: "input specs",
-    _Jobs.import_wide: "input specs first-id",
-    _Jobs.report_quality: "sheet year",
+    _Jobs.research: ["specs", "companies", "providers", "retry-limit", "method", "strict", "first-id", "target"],
+    _Jobs.collect: ["specs", "companies", "providers"],
+    _Jobs.retry: ["specs", "companies", "providers", "retry-limit"],
+    _Jobs.consolidate: ["specs", "method", "repair-provider", "strict", "first-id", "target"],
+    _Jobs.consolidate_payloads: [
+        "input", "specs", "method", "redo-by-review", "repair-provider", "strict", "first-id", "target"
+    ],
+    _Jobs.refresh: ["specs", "published"],
+    _Jobs.format_sheet: ["input", "specs"],
+    _Jobs.import_wide: ["input", "specs", "first-id"],
+    _Jobs.report_quality: ["sheet", "specs", "year"],
+    _Jobs.report_uploads: ["input", "specs", "year"],
+    _Jobs.audit_links: ["sheet", "specs", "store"],
 }
 
 
@@ -120,10 +160,10 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job, options in _COMMANDS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, redo_by_review=False)
         command.add_argument("--tables", default=".", help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the output folder")
-        for option in options.split():
+        for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
@@ -136,5 +176,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except InputError as error:
         print(error, file=sys.stderr)
         return 2
-    print(json.dumps({**outputs.report, "outputs": {name: outputs.path(name) for name in outputs}}, indent=2))
+    paths = {name: outputs.path(name) for name in outputs if outputs.paths(name)}
+    print(json.dumps({**outputs.report, "outputs": paths}, indent=2))
     return 0 if outputs.report.get("passed", True) else 1

@@ -7,17 +7,18 @@ attribute, and checking or refilling them shuffles no individual rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.functions.providers import api_source
 from firmfold.model import CONTENT
-from firmfold.operators.grouping import computed_once, gather, latest
+from firmfold.operators.grouping import computed_once, gather, latest, narrowed
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers, answer_rows, placeholder_rows, refill_values, retry_stage
 from firmfold.operators.reshape import nest_rows, nested_row
 from firmfold.operators.row_contract import nested_issue_messages
+from firmfold.runtime import checkpoint
 from firmfold.sources.replies import markdown_rows
 
 CALL = ("company_name", "provider")
@@ -44,7 +45,10 @@ def _parsed_rows(replies: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _refilled(calls: DataFrame, answers: Answers, stage: str, catalog: Catalog) -> DataFrame:
-    """Lay a stage's answers over the attributes that each call lists as ``failing``."""
+    """Lay a stage's answers over the attributes that each call lists as ``failing``.
+
+    Those that got no answer are added as ``unanswered``.
+    """
 
     def questions() -> DataFrame:
         own = "array_join(filter(issues, issue -> startswith(issue, concat('ID ', sr_no, ':'))), '; ')"
@@ -59,11 +63,12 @@ def _refilled(calls: DataFrame, answers: Answers, stage: str, catalog: Catalog)
     kept = F.filter("rows", lambda row: ~F.array_contains("taken", row["sr_no"]))
     new = F.filter("offers", lambda row: F.array_contains("taken", row["sr_no"]))
     rows = F.when(F.size("taken") > 0, F.sort_array(F.concat(kept, new))).otherwise(F.col("rows"))
-    return taken.select(*CALL, "generated_at", "error", rows.alias("rows"))
+    unanswered = F.array_except("failing", "taken")
+    return taken.withColumns({"rows": rows, "unanswered": unanswered}).drop("offers", "taken")
 
 
 def _checked(calls: DataFrame, catalog: Catalog) -> DataFrame:
-    return calls.withColumn("issues", nested_issue_messages(F.col("rows"), catalog))
+    return computed_once(calls.drop("issues"), issues=nested_issue_messages(F.col("rows"), catalog))
 
 
 def collect_calls(
@@ -72,16 +77,17 @@ def collect_calls(
     """One row per listed company and provider, with ``generated_at``, ``error``, ``rows`` and their ``issues``.
 
     Attributes that fail in a reply take the 'collect' answers. A failed call gets placeholders.
+    ``outages`` is empty until a retry goes unanswered.
     """
     due = calls_due(company_list, providers)
     newest = latest(responses.select(*CALL, "response_id", "received_at", "error"), CALL, "response_id")
+    chosen = checkpoint(due.join(newest, list(CALL), "left"))
     error = F.when(F.isnull("response_id"), NO_RESPONSE).otherwise(F.col("error"))
-    calls = due.join(newest, list(CALL), "left").select(
-        *CALL, F.col("received_at").alias("generated_at"), error.alias("error")
-    )
+    calls = chosen.select(*CALL, F.col("received_at").alias("generated_at"), error.alias("error"))
 
-    bodies = latest(responses.select(*CALL, "response_id", "body"), CALL, "response_id")
-    replies = bodies.join(due, list(CALL), "left_semi")
+    wanted = chosen.where("error IS NULL AND response_id IS NOT NULL").select("response_id")
+    bodies = narrowed(responses.select(*CALL, "response_id", "body"), wanted, ["response_id"])
+    replies = bodies.join(wanted, "response_id", "left_semi").dropDuplicates(["response_id"])
     answered = calls.where("error IS NULL").join(_parsed_rows(replies, catalog), list(CALL), "left")
     settled = F.coalesce(F.array_except(F.expr(_FINE_IDS), "repeated"), F.array())
     judged = answered.withColumns(
@@ -92,14 +98,41 @@ def collect_calls(
         {"source": api_source(F.col("provider")), "origin": F.lit(FAILED)}
     )
     failed = nest_rows(stand_ins, calls.columns, catalog, ["origin"])
-    return _checked(_refilled(judged, answers, "collect", catalog), catalog).unionByName(_checked(failed, catalog))
+    refilled = _refilled(judged, answers, "collect", catalog).select(*failed.columns)
+    return _checked(refilled.unionByName(failed), catalog).withColumn("outages", F.array().cast("array<string>"))
+
+
+def _is_outage() -> Column:
+    return F.expr("size(failing) > 0 AND size(unanswered) = size(failing)")
 
 
 def retry_calls(calls: DataFrame, answers: Answers, catalog: Catalog, number: int) -> DataFrame:
-    """Collected calls after a retry: what fails for any provider of a company is refilled for all of them."""
+    """Collected calls after a retry: what fails for any provider of a company is refilled for all of them.
+
+    Each call also tells what was ``failing``, what stayed ``unanswered`` and its ``issues_before``. If its
+    provider answered nothing at all, its rows stay as they were and a note is added to its ``outages``.
+    """
+    stage = retry_stage(number)
     own = calls.select("company_name", F.array_except(catalog.all_sr_nos(), F.expr(_FINE_IDS)).alias("failing"))
-    shared = own.groupBy("company_name").agg(F.flatten(F.collect_list("failing")).alias("failing"))
-    return _checked(_refilled(calls.join(shared, "company_name"), answers, retry_stage(number), catalog), catalog)
+    failing = F.sort_array(F.array_distinct(F.flatten(F.collect_list("failing"))))
+    shared = own.groupBy("company_name").agg(failing.alias("failing"))
+    asked = calls.drop("failing").withColumn("issues_before", F.size("issues")).join(shared, "company_name")
+    noted = F.array_append("outages", f"regeneration_error: no answer in {stage}")
+    retried = _checked(_refilled(asked, answers, stage, catalog), catalog)
+    return retried.withColumn("outages", F.when(_is_outage(), noted).otherwise(F.col("outages")))
+
+
+def retry_log(retried: DataFrame, number: int) -> DataFrame:
+    """What the retry with this number did to each call whose company began it with an issue."""
+    return retried.where("size(failing) > 0").select(
+        F.lit(number).alias("round_no"),
+        *CALL,
+        F.col("failing").alias("failing_ids"),
+        F.col("unanswered").alias("unanswered_ids"),
+        _is_outage().alias("outage"),
+        F.col("issues_before").cast("bigint"),
+        F.size("issues").cast("bigint").alias("issues_after"),
+    )
 
 
 def call_rows(calls: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def probe_worklist(links: DataFrame, probes: DataFrame) -> DataFrame:
     return needed_urls(links.where(is_web_url())).join(probes.select("url").distinct(), "url", "left_anti")
 
 
+def combined_probes(preferred: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``preferred`` probes, and those of the ``others`` whose URL they lack."""
+    return preferred.unionByName(lookup(others, preferred.select("url").distinct(), ["url"], "left_anti"))
+
+
 def probe_outcomes(links: DataFrame, probes: DataFrame) -> DataFrame:
     """Add the ``PROBE_FLAGS`` of each link's latest probe. A link that was never probed counts as failed."""
     judged = probes.select(

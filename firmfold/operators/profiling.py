@@ -16,7 +16,9 @@ from firmfold.runtime import checkpoint
 PRIVATE_NATURES = ("Private", "Privately Held", "Subsidiary", "Partnership")
 
 # The columns that hold an amount of money.
-MONEY_COLUMNS = tuple("annual_revenue annual_profit valuation total_capital_raised burn_rate tam sam som".split())
+MONEY_COLUMNS = (
+    "annual_revenue", "annual_profit", "valuation", "total_capital_raised", "burn_rate", "tam", "sam", "som"
+)
 
 # A record with fewer populated cells is too thin to rely on.
 MIN_POPULATED = 20

@@ -39,9 +39,10 @@ def write_payloads(change: Change, calls: DataFrame, providers: Sequence[str]) -
     """Write collected calls as 'provider_json' and, merged per company, as 'merged_json': one document per line.
 
     The placeholders of a failed call count as one issue, its error, unless some were refilled since.
+    Each retry that a provider left wholly unanswered is one more issue of its payload.
     """
     untouched = F.isnotnull("error") & ~F.array_contains("rows.origin", REFILLED)
-    issues = F.when(untouched, F.array(provider_error())).otherwise(F.col("issues"))
+    issues = F.concat(F.when(untouched, F.array(provider_error())).otherwise(F.col("issues")), "outages")
     payloads = calls.withColumns({"issues": issues, "rows": file_rows("rows"), "path": payload_path()})
     totals = payloads.selectExpr(
         "count(*) AS payloads", "count(error) AS failed_calls", "coalesce(sum(size(issues)), 0) AS payload_issues"

@@ -29,6 +29,7 @@ from firmfold.sources.csv_files import read_long_csv
 from firmfold.sources.payloads import parse_payloads, payload_rows
 
 FROM_EXPORT = "export"
+ALL_EXPORTS = ("long_json", "long_csv", "wide")
 
 _COMPANY = ("company_id", "company_name", "generated_at")
 _RUN_HEADER = (
@@ -61,15 +62,17 @@ def nest_profiles(chosen: DataFrame, catalog: Catalog, strict: bool = False) ->
     )
 
 
+def _long_rows(profiles: DataFrame) -> DataFrame:
+    return profiles.select(*(name for name in _COMPANY if name in profiles.columns), F.inline("rows"))
+
+
 def profile_rows(outputs: Outputs) -> DataFrame:
     """A job's 'profiles' in long form; a row is ``valid`` if it keeps the row contract."""
-    profiles = outputs.table("profiles")
-    rows = profiles.select(*(name for name in _COMPANY if name in profiles.columns), F.inline("rows"))
-    return rows.withColumn("valid", F.isnull("fault") & ~F.col("gap"))
+    return _long_rows(outputs.table("profiles")).withColumn("valid", F.isnull("fault") & ~F.col("gap"))
 
 
-def _write_long_json(change: Change) -> None:
-    documents = change.table("profiles").select(
+def _write_long_json(change: Change, profiles: DataFrame) -> None:
+    documents = profiles.select(
         "company_name",
         iso_time("generated_at").alias("generated_at"),
         (F.size("errors") == 0).alias("is_valid"),
@@ -81,8 +84,8 @@ def _write_long_json(change: Change) -> None:
     write_json(documents, change.new_path("long_json"))
 
 
-def _write_run_header(change: Change, catalog: Catalog, method: str, strict: bool) -> None:
-    totals = change.table("profiles").selectExpr(
+def _write_run_header(change: Change, profiles: DataFrame, catalog: Catalog, method: str, strict: bool) -> None:
+    totals = profiles.selectExpr(
         "count(*) AS record_count",
         "coalesce(sum(size(errors.sr_no)), 0) AS total_validation_errors",
         "coalesce(sum(size(issues)), 0) AS row_issues",
@@ -93,10 +96,10 @@ def _write_run_header(change: Change, catalog: Catalog, method: str, strict: boo
     change.report.update(header)
 
 
-def _write_long_csv(change: Change, catalog: Catalog) -> None:
+def _write_long_csv(change: Change, profiles: DataFrame, catalog: Catalog) -> None:
     path = change.new_path("long_csv")
-    write_long_csv(profile_rows(change).withColumn("id", F.col("sr_no").cast("string")), path)
-    change.report["export_checks"] = gate_verdicts(read_long_csv(change.spark, path), catalog)
+    write_long_csv(_long_rows(profiles).withColumn("id", F.col("sr_no").cast("string")), path)
+    change.report["export_checks"] = gate_verdicts(read_long_csv(change.spark, path, own=True), catalog)
 
 
 def export_profiles(
@@ -105,30 +108,36 @@ def export_profiles(
     catalog: Catalog,
     method: str = BY_RULE,
     strict: bool = False,
-    exports: Sequence[str] = ("long_json", "long_csv", "wide"),
+    exports: Sequence[str] = ALL_EXPORTS,
 ) -> None:
-    """Store chosen rows as the table 'profiles', and write the 'run_header' and the named exports from it.
+    """Store chosen rows as the table 'profiles', and write the 'run_header' and the named exports.
 
-    The long CSV is read back and checked. The report says whether the run ``passed``: no row issues
-    and no failed check. Either way everything is written.
+    The shuffle that gathers a company's rows also sorts the companies, so every export runs by company_id,
+    or by name where there are no ids. The long CSV is read back and checked. The report says whether the
+    run ``passed``: no row issues and no failed check. Either way everything is written.
     """
-    profiles = nest_profiles(chosen, catalog, strict)
+    order = "company_id" if "company_id" in chosen.columns else "company_name"
+    nested = nest_profiles(chosen.repartitionByRange(order), catalog, strict)
     if "wide" in exports:
-        profiles = profiles.withColumn("attribute_values", wide_values(catalog))
-    change.replace("profiles", profiles)
-    writers = {
-        "long_json": lambda: _write_long_json(change),
-        "long_csv": lambda: _write_long_csv(change, catalog),
-        "wide": lambda: write_wide(change.table("profiles"), catalog, change),
-    }
+        nested = nested.withColumn("attribute_values", wide_values(catalog))
     report = change.report
     report["export_checks"] = {}
-    concurrently(
-        change.spark, lambda: _write_run_header(change, catalog, method, strict), *(writers[e] for e in exports)
-    )
+    with cached(nested.sortWithinPartitions(order)) as profiles:
+        writers = {
+            "long_json": lambda: _write_long_json(change, profiles),
+            "long_csv": lambda: _write_long_csv(change, profiles, catalog),
+            "wide": lambda: write_wide(profiles, catalog, change),
+        }
+        _write_run_header(change, profiles, catalog, method, strict)
+        concurrently(change.spark, lambda: change.replace("profiles", profiles), *(writers[name] for name in exports))
     report["passed"] = report["row_issues"] == 0 and all(report["export_checks"].values())
 
 
+def _check_method(method: str, reviews: DataFrame | None) -> None:
+    if method not in (BY_RULE, BY_REVIEW) or (method == BY_REVIEW and reviews is None):
+        raise InputError(f"the method must be '{BY_RULE}', or '{BY_REVIEW}' together with reviews")
+
+
 def consolidate(
     specs: DataFrame,
     candidates: DataFrame,
@@ -140,7 +149,7 @@ def consolidate(
     strict: bool = False,
     first_id: int = 1,
     repair_provider: str = PROVIDERS[0],
-    exports: Sequence[str] = ("long_json", "long_csv", "wide"),
+    exports: Sequence[str] = ALL_EXPORTS,
     target: str | None = None,
 ) -> OutputFolder:
     """Choose each company's best row per attribute, validate the choice and export it.
@@ -148,8 +157,7 @@ def consolidate(
     The method 'llm' follows complete ``reviews`` and falls back on the rule company by company.
     With ``answers``, failing rows are repaired. With a ``target``, the wide records are also published.
     """
-    if method not in (BY_RULE, BY_REVIEW) or (method == BY_REVIEW and reviews is None):
-        raise InputError(f"the method must be '{BY_RULE}', or '{BY_REVIEW}' together with reviews")
+    _check_method(method, reviews)
     catalog = Catalog.checked(specs)
     companies = companies_of(candidates)
     if target or "wide" in exports:
@@ -177,25 +185,48 @@ def consolidate_and_publish(
 
 
 def consolidate_payloads(
-    specs: DataFrame, files: DataFrame, output: str, first_id: int = 1, providers: Sequence[str] = PROVIDERS
+    specs: DataFrame,
+    files: DataFrame,
+    output: str,
+    *,
+    answers: Answers | None = None,
+    reviews: DataFrame | None = None,
+    method: str = BY_RULE,
+    strict: bool = False,
+    first_id: int = 1,
+    providers: Sequence[str] = PROVIDERS,
+    repair_provider: str = PROVIDERS[0],
+    exports: Sequence[str] = ALL_EXPORTS,
+    target: str | None = None,
 ) -> OutputFolder:
-    """Consolidate the payload files of earlier runs into the wide exports, and list the unreadable as 'rejected'.
+    """As ``consolidate``, from the payload files of earlier runs. Unreadable and empty ones are listed as 'rejected'.
 
-    Rows count as having arrived by provider, then by path, then by their place in the file.
+    Rows count as having arrived by provider, then by path, then by their place in the file. If no row
+    has an issue but the long CSV fails its checks, the run is redone by the ``reviews``. With a
+    ``target``, the payloads and the wide records are published together, whatever the verdict.
     """
+    _check_method(method, reviews)
     catalog = Catalog.checked(specs)
-    parsed = parse_payloads(files).select("path", "readable", "company_name", "provider", "generated_at", "rows")
+    payloads = staged(
+        parse_payloads(files).select("path", "readable", "company_name", "provider", "generated_at", "rows")
+    )
+    readable = payloads.where("readable")
+    rows = payload_rows(readable).withColumns({"rank": provider_rank(providers), "row_id": F.col("row_pos")})
+    golden = golden_record(rows, catalog, numbered(companies_of(readable), first_id), ("rank", "path", "row_id"))
     folder = OutputFolder(catalog.spark, output)
-    with folder.commit() as change, cached(parsed) as payloads:
-        readable = payloads.where("readable")
-        companies, _ = concurrently(
-            catalog.spark,
-            lambda: numbered(companies_of(readable), first_id),
-            lambda: change.replace("rejected", payloads.where("NOT readable").select("path")),
-        )
-        rows = payload_rows(readable).withColumns({"rank": provider_rank(providers), "row_id": F.col("row_pos")})
-        chosen = golden_record(rows, catalog, companies, arrival=("rank", "path", "row_id"))
-        export_profiles(change, chosen, catalog, exports=["wide"])
+    with folder.commit() as change:
+
+        def export(by: str) -> None:
+            chosen = prefer_reviewed(golden, reviews, catalog) if by == BY_REVIEW else golden
+            repaired = chosen if answers is None else repair(chosen, answers, catalog, repair_provider)
+            export_profiles(change, repaired, catalog, by, strict, exports)
+
+        rejected = payloads.where("NOT readable").select("path")
+        concurrently(catalog.spark, lambda: export(method), lambda: change.replace("rejected", rejected))
+        if method == BY_RULE and reviews is not None and not (change.report["passed"] or change.report["row_issues"]):
+            export(BY_REVIEW)
+    if target:
+        publish(folder.table("profiles"), files, catalog, target)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.providers import provider_rank, requested_providers
 from firmfold.model import PROVIDERS
-from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls
+from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls, retry_log
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers, repair
@@ -17,21 +17,74 @@ from firmfold.plans.collect import write_payloads
 from firmfold.plans.consolidate import export_profiles, numbered
 from firmfold.plans.publish import publish
 from firmfold.runtime import concurrently
-from firmfold.sinks.folder import Change, OutputFolder
+from firmfold.sinks.folder import Change, OutputFolder, Outputs
 from firmfold.sources.payloads import read_payload_lines
 
+_RETRY_LOG = (
+    "round_no int, company_name string, provider string, failing_ids array<bigint>, unanswered_ids array<bigint>,"
+    " outage boolean, issues_before bigint, issues_after bigint"
+)
 
-def _retry_failures(change: Change, answers: Answers, catalog: Catalog, limit: int) -> None:
-    """Retry the stored 'calls' until they have no issues or ``limit`` is hit."""
 
-    def issue_total() -> int:
-        return change.table("calls").selectExpr("coalesce(sum(size(issues)), 0)").first()[0]
+def _begin_retries(change: Change) -> None:
+    """Count the issues of the freshly stored 'calls', and start an empty 'retry_log'."""
+    issues = change.table("calls").selectExpr("coalesce(sum(size(issues)), 0)").first()[0]
+    change.start_over("retry_log", _RETRY_LOG)
+    change.report.update(
+        issues_before=issues,
+        issues_left=issues,
+        issues_after_each_retry=[],
+        retries_run=0,
+        payloads_updated=0,
+        outages=0,
+    )
+
+
+def _retry_is_due(outputs: Outputs, limit: int) -> bool:
+    return outputs.report["issues_left"] > 0 and outputs.report["retries_run"] < limit
+
+
+def _retry(change: Change, answers: Answers, catalog: Catalog) -> None:
+    """Retry the stored 'calls' once, and add what happened to the 'retry_log' and the report."""
+    report = change.report
+    report["retries_run"] += 1
+    change.replace("calls", retry_calls(change.table("calls"), answers, catalog, report["retries_run"]))
+    change.append("retry_log", retry_log(change.table("calls"), report["retries_run"]))
+    logged = change.last_added("retry_log")
+    left, updated, outages = logged.selectExpr("sum(issues_after)", "count_if(NOT outage)", "count_if(outage)").first()
+    report["issues_left"] = left
+    report["issues_after_each_retry"].append(left)
+    report["payloads_updated"] += updated
+    report["outages"] += outages
+
+
+def collect_with_retries(
+    specs: DataFrame,
+    company_list: DataFrame,
+    responses: DataFrame,
+    answers: Answers,
+    output: str,
+    providers: str | Sequence[str] = PROVIDERS,
+    retry_limit: int = 3,
+) -> OutputFolder:
+    """Collect, then ask again for what fails until no issue remains or ``retry_limit`` is hit.
 
-    totals = [issue_total()]
-    while totals[-1] and len(totals) <= limit:
-        change.replace("calls", retry_calls(change.table("calls"), answers, catalog, len(totals)))
-        totals.append(issue_total())
-    change.report.update(issues_before=totals[0], issues_after_each_retry=totals[1:], retries_run=len(totals) - 1)
+    Each retry is one version of the folder, with the payloads after it and the 'retry_log' so far: per
+    call, the failing and the unanswered ids. A provider's outage is noted and never stops the run.
+    """
+    catalog, providers = Catalog.checked(specs), requested_providers(providers)
+    folder = OutputFolder(catalog.spark, output)
+    with folder.commit() as change:
+        change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
+        _begin_retries(change)
+        if _retry_is_due(change, retry_limit):
+            _retry(change, answers, catalog)
+        write_payloads(change, change.table("calls"), providers)
+    while _retry_is_due(folder, retry_limit):
+        with folder.commit() as change:
+            _retry(change, answers, catalog)
+            write_payloads(change, change.table("calls"), providers)
+    return folder
 
 
 def _check_coverage(change: Change, due: DataFrame) -> None:
@@ -64,19 +117,21 @@ def research(
 ) -> OutputFolder:
     """Collect, retry, consolidate and export to ``output``, then publish to ``target`` if one is given.
 
-    The first provider also repairs the consolidated rows. Failed checks are reported and never stop
-    the run; only an unsound attribute sheet does, before anything is written.
+    The first provider also repairs the consolidated rows. Failed checks are reported, outages are in the
+    'retry_log', and neither stops the run; only an unsound attribute sheet does, before anything is written.
     """
     catalog, providers = Catalog.checked(specs), requested_providers(providers)
     folder = OutputFolder(catalog.spark, output)
     with folder.commit() as change:
         change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
         listed = companies_of(change.table("calls"))
-        companies, _ = concurrently(
-            catalog.spark,
-            lambda: numbered(listed, first_id),
-            lambda: _retry_failures(change, answers, catalog, retry_limit),
-        )
+
+        def retry_failures() -> None:
+            _begin_retries(change)
+            while _retry_is_due(change, retry_limit):
+                _retry(change, answers, catalog)
+
+        companies, _ = concurrently(catalog.spark, lambda: numbered(listed, first_id), retry_failures)
         calls = change.table("calls")
 
         def store_payloads() -> None:

@@ -13,11 +13,17 @@ from firmfold.operators.grouping import number_rows
 from firmfold.operators.reshape import flat_records, wide_records
 from firmfold.rules.configured import RuleBook
 from firmfold.rules.report import rule_outcomes, skipped_rules
-from firmfold.runtime import checkpoint, concurrently, require_columns
+from firmfold.runtime import checkpoint, concurrently, require_columns, staged
 from firmfold.sinks.exports import write_flat_sheet, write_long_csv, write_wide
 from firmfold.sinks.folder import Change, OutputFolder
 from firmfold.sources.csv_files import read_long_csv, read_text_csv
-from firmfold.sources.uploads import parse_sheet_files, positional_records
+from firmfold.sources.uploads import (
+    header_findings,
+    named_records,
+    parse_sheet_files,
+    positional_records,
+    with_named_columns,
+)
 
 
 def export_long(rows: DataFrame, output: str) -> OutputFolder:
@@ -88,3 +94,32 @@ def report_quality(sheet: DataFrame, rules: DataFrame, output: str, this_year: i
         change.replace("rule_outcomes", rule_outcomes(book, this_year or date.today().year))
         change.report["skipped_rules"] = skipped_rules(book)
     return folder
+
+
+def report_uploaded_sheets(
+    uploads: DataFrame, specs: DataFrame, rules: DataFrame, output: str, this_year: int | None = None
+) -> OutputFolder:
+    """Write 'rule_outcomes' for each uploaded CSV file as a sheet of its own, mapping its columns by its header.
+
+    'files' lists each file's unmapped headers and absent core columns. Files without records or core
+    columns are counted in the report and never stop the run.
+    """
+    catalog = Catalog.checked(specs)
+    files = staged(with_named_columns(parse_sheet_files(uploads), catalog))
+    book = RuleBook(staged(named_records(files, catalog)), rules)
+    outcomes = rule_outcomes(book, this_year or date.today().year, F.col("row_no.upload_id").alias("upload_id"))
+    numbered = outcomes.withColumn("first_failed_record", F.col("first_failed_row.record_no")).drop("first_failed_row")
+    folder = OutputFolder(catalog.spark, output)
+    with folder.commit() as change:
+        concurrently(
+            catalog.spark,
+            lambda: change.replace("rule_outcomes", numbered),
+            lambda: change.replace("files", header_findings(files)),
+        )
+        totals = change.table("files").selectExpr(
+            "count(*) AS files",
+            "count_if(record_count = 0) AS files_without_records",
+            "count_if(size(missing_columns) > 0) AS files_without_core_columns",
+        )
+        change.report.update(totals.first().asDict())
+    return folder

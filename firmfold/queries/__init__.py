@@ -16,15 +16,19 @@ def stated_in_sql() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _SQL.iterdir() if entry.name.endswith(".sql"))
 
 
-def expected_sql(name: str, argument: str | None = None) -> str:
-    """DuckDB SQL over the input tables that states what the named query returns.
+def expanded(sql: str) -> str:
+    """SQL without comment lines, and with the statements that it names filled in.
 
-    It is written for plainness rather than speed. ``{{other}}`` stands for another query or a file
-    in ``sql/parts``; in ``{{other argument}}`` the argument takes the place of that file's ``<it>``.
+    ``{{other}}`` stands for a query or a file in ``sql/parts``; in ``{{other argument}}`` the argument
+    takes the place of that file's ``<it>``.
     """
-    file = next(path for path in (_SQL / f"{name}.sql", _SQL / "parts" / f"{name}.sql") if path.is_file())
-    lines = file.read_text(encoding="utf-8").splitlines()
-    sql = "\n".join(line for line in lines if not line.startswith("--")).replace("<it>", argument or "")
+    sql = "\n".join(line for line in sql.splitlines() if not line.startswith("--"))
     while _INNERMOST.search(sql):
         sql = _INNERMOST.sub(lambda included: f"({expected_sql(*included.groups())})", sql)
     return sql
+
+
+def expected_sql(name: str, argument: str | None = None) -> str:
+    """DuckDB SQL over the input tables that states what the named query returns, plainly rather than quickly."""
+    file = next(path for path in (_SQL / f"{name}.sql", _SQL / "parts" / f"{name}.sql") if path.is_file())
+    return expanded(file.read_text(encoding="utf-8").replace("<it>", argument or ""))

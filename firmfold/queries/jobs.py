@@ -10,19 +10,15 @@ from firmfold.operators.golden import BY_REVIEW, PAIR
 from firmfold.operators.reshape import attribute_columns
 from firmfold.plans import incremental
 from firmfold.plans.collect import collect_payloads
-from firmfold.plans.consolidate import (
-    consolidate,
-    consolidate_and_publish,
-    consolidate_payloads,
-    profile_rows,
-    repair_export,
-)
+from firmfold.plans.consolidate import consolidate, consolidate_and_publish, profile_rows, repair_export
+from firmfold.plans.links import audit_links
 from firmfold.plans.publish import PAYLOAD_TABLE, WIDE_TABLE
-from firmfold.plans.research import research
-from firmfold.queries.ingest import archived_payloads
+from firmfold.plans.refresh import publish_export, published_records, refresh_published
+from firmfold.plans.research import collect_with_retries, research
 from firmfold.runtime import scratch_path
+from firmfold.sinks.folder import OutputFolder
 from firmfold.sources.payloads import current_files
-from firmfold.sources.tables import read_catalog, read_sheet, read_table, read_tables
+from firmfold.sources.tables import read_catalog, read_extended_sheet, read_sheet, read_table, read_tables
 
 _COLLECT_INPUTS = ("attribute_specs", "company_list", "provider_responses", "refill_answers")
 
@@ -40,6 +36,12 @@ def collect_provider_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return call_rows(outputs.table("calls"))
 
 
+def research_retry_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Per retry and call of a company with issues: what failed, what went unanswered, and the issues left."""
+    inputs = read_tables(spark, tables, *_COLLECT_INPUTS)
+    return collect_with_retries(*inputs, scratch_path(spark, "retried")).table("retry_log")
+
+
 def consolidate_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each company's best row per attribute after repairs, as exported, with whether it is valid."""
     specs, candidates, answers = read_tables(spark, tables, "attribute_specs", "candidate_rows", "refill_answers")
@@ -57,11 +59,22 @@ def consolidate_reviewed(spark: SparkSession, tables: str) -> DataFrame:
     return profile_rows(outputs).select(*PAIR, "value", "source", "method")
 
 
-def consolidate_payload_folder(spark: SparkSession, tables: str) -> DataFrame:
-    """Numbered wide records consolidated from a folder of payload files."""
-    specs = read_table(spark, tables, "attribute_specs")
-    outputs = consolidate_payloads(specs, archived_payloads(spark, tables), scratch_path(spark, "consolidated"))
-    return outputs.table("profiles").select("company_id", "company_name", "attribute_values")
+def refresh_published_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The wide table published from the older export, after a new run is merged in, with what became of each record."""
+    specs, export, candidates, answers = read_tables(
+        spark, tables, "attribute_specs", "export_rows", "candidate_rows", "refill_answers"
+    )
+    target = publish_export(specs, export, scratch_path(spark, "published")).root
+    changes = refresh_published(specs, candidates, scratch_path(spark, "refreshed"), target, answers).table("changes")
+    records = published_records(OutputFolder(spark, target), read_catalog(spark, tables)).join(changes, "company_id")
+    return records.select("company_id", "company_name", "action", "changed_cells", "attribute_values")
+
+
+def link_audit_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sheet record's link health after its unprobed links are fetched from the recording 'extra_probes'."""
+    history, recording = read_tables(spark, tables, "url_probes", "extra_probes")
+    folders = scratch_path(spark, "probes"), scratch_path(spark, "links")
+    return audit_links(read_extended_sheet(spark, tables), *folders, recording, history).table("link_health")
 
 
 def repair_failed_export(spark: SparkSession, tables: str) -> DataFrame:

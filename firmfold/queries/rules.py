@@ -2,15 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmfold.plans.sheets import report_quality
+from firmfold.operators.links import combined_probes
+from firmfold.plans.sheets import report_quality, report_uploaded_sheets
 from firmfold.queries.exports import formatted_sheet
+from firmfold.queries.ingest import uploads_of_kind
 from firmfold.rules import standard
 from firmfold.rules.cases import case_verdicts
 from firmfold.rules.configured import RuleBook
 from firmfold.rules.grading import grade
 from firmfold.runtime import scratch_path
 from firmfold.sources.csv_files import read_flat_sheet
-from firmfold.sources.tables import read_sheet, read_table, read_whole_sheet
+from firmfold.sources.tables import (
+    read_catalog,
+    read_extended_sheet,
+    read_sheet,
+    read_table,
+    read_tables,
+    read_whole_sheet,
+)
 
 # The year that counts as the present, fixed so that a sheet gets the same verdicts whenever it is checked.
 REPORTING_YEAR = 2026
@@ -30,14 +39,22 @@ def sheet_quality_report(spark: SparkSession, tables: str, year: int = REPORTING
 
 def export_quality_report(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The same report on the long export, by way of the flat sheet that is formatted from it."""
-    sheet = read_flat_sheet(spark, formatted_sheet(spark, tables).path("flat_csv"))
+    sheet = read_flat_sheet(spark, formatted_sheet(spark, tables).path("flat_csv"), read_catalog(spark, tables))
     rules = read_table(spark, tables, "sheet_rules")
     return report_quality(sheet, rules, scratch_path(spark, "quality"), year).table("rule_outcomes")
 
 
+def uploaded_sheet_quality(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """The same report for each uploaded sheet file, whose headers may be column names or labels."""
+    inputs = uploads_of_kind(spark, tables, "sheet"), *read_tables(spark, tables, "attribute_specs", "sheet_rules")
+    return report_uploaded_sheets(*inputs, scratch_path(spark, "quality"), year).table("rule_outcomes")
+
+
 def rule_case_verdicts(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Each acceptance case with its first sample, and whether it passed, failed or was skipped."""
-    return case_verdicts(_rule_book(spark, tables), read_table(spark, tables, "url_probes"), year)
+    rules, cases, probes, more = read_tables(spark, tables, "sheet_rules", "rule_cases", "url_probes", "extra_probes")
+    book = RuleBook(read_extended_sheet(spark, tables), rules)
+    return case_verdicts(book, cases, combined_probes(probes, more), year)
 
 
 def private_company_rules(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:

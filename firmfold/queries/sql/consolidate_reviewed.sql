@@ -1 +1 @@
-WITH companies AS (SELECT DISTINCT company_name FROM candidate_rows) FROM {{reviewed}}
+WITH companies AS (SELECT DISTINCT company_name FROM candidate_rows) FROM {{reviewed_candidates}}

@@ -1,5 +1,5 @@
 WITH deliveries AS (SELECT *, path AS run_id FROM {{payloads}} WHERE is_current AND readable),
-delivered AS (SELECT * EXCLUDE (row_pos), path AS run_id, row_pos AS row_id, {{id_number id}} AS sr_no FROM {{read_payload_rows}})
+delivered AS (SELECT * EXCLUDE (row_pos), path AS run_id, row_pos AS row_id, {{id_number id}} AS sr_no FROM {{payload_rows}})
 SELECT path, company_name, provider, coalesce(CAST(document ->> '$.row_count' AS INT), 0) AS declared_rows,
     CAST(len(elements) AS INT) AS actual_rows,
     coalesce(CAST(document ->> '$.validation.issue_count' AS INT), 0) AS declared_issues, coalesce(found, 0) AS actual_issues,

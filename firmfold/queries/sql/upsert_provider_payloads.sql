@@ -1,8 +1,7 @@
--- The validation object is spelled without spaces and with its keys sorted.
+-- The validation object is spelled without spaces, its keys in the order in which they were written.
 SELECT company_name, provider, generated_at, coalesce(CAST(document ->> '$.row_count' AS INT), 0) AS row_count,
     path AS source_file, content AS payload,
-    coalesce(CAST(to_json(map_from_entries(list_sort(map_entries(
-        CAST(json_extract(document, '$.validation') AS MAP(VARCHAR, JSON)))))) AS VARCHAR), '{}') AS validation,
+    coalesce(CAST(json_extract(document, '$.validation') AS VARCHAR), '{}') AS validation,
     min(month) OVER same_key AS created_at, month AS updated_at
 FROM (SELECT *, CAST(date_trunc('month', written_at) AS TIMESTAMP) AS month FROM {{payloads}} WHERE readable)
 WINDOW same_key AS (PARTITION BY company_name, provider)

@@ -1,384 +1,232 @@
 """Acceptance cases for the rules: do they say what is expected of real samples from the sheet?
 
-A case names a rule, a condition that selects samples, and the status expected for the first sample.
-It is skipped if the sheet has no such sample or lacks the column.
+Cases are rows of a settings table. Each names a ``family`` and a ``rule``, the ``column_name`` whose
+cell it looks at, and the status ``expected`` of its first sample. A sample must meet all of these, where set:
+
+``selector``      a pattern that the trimmed cell contains
+``first_cells``   the cell is among so many first populated cells of its column
+``seek``          the sample has the expected status
+``measure``       one of the cell's ``FIGURES`` stands in the ``relation`` to ``bound``, or ``between`` it
+                  and ``upper_bound``
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmfold.functions.literals import constant_rows, sql_text
-from firmfold.functions.numbers import WHOLLY_NUMBER
-from firmfold.functions.text import is_populated, trimmed_cells
+from firmfold.functions.literals import constant, constant_rows, sql_array, sql_text
+from firmfold.functions.numbers import WHOLLY_NUMBER, all_numbers, all_years
+from firmfold.functions.text import is_populated, trimmed, trimmed_cells
 from firmfold.operators.grouping import computed_once
-from firmfold.operators.links import probe_outcomes, sheet_links
+from firmfold.operators.links import PROBE_FLAGS, cell_url, probe_outcomes
 from firmfold.operators.profiling import extreme_rows
-from firmfold.operators.reshape import attribute_columns
-from firmfold.rules.configured import SPOT_CHECK_SIZE, RuleBook, first_rows
-from firmfold.rules.grading import ACCEPTABLE, FAIL, PASS, WARNING, Rule, grade
+from firmfold.operators.reshape import populated_cells, sheet_cells
+from firmfold.rules.configured import MAX_RULES, RuleBook, first_rows
+from firmfold.rules.grading import FAIL, PASS, grade
 from firmfold.rules.standard import (
     CELL_FAMILIES,
-    INFINITE,
     NUMBER_SUM,
-    PRIVATE_COMPANY_RULES,
-    RECENT_EVENTS,
     ZERO_LIKE,
+    grade_private_companies,
     grade_recent_events,
     private_records,
 )
-
-
-class Case(NamedTuple):
-    """One expectation. ``runnable`` is false if the sheet lacks a column that it needs."""
-
-    rule: str
-    selector: str
-    expected: str
-    runnable: bool
-
-
-_NEGATIVE, _POSITIVE = "array_min(numbers) < 0", "array_max(numbers) > 0"
-_FUTURE, _ANCIENT, _IN_2000 = "array_max(years) > this_year", "array_min(years) < 1900", "array_contains(years, 2000)"
-_SHARE = {"number = 0": PASS, "number = 100": PASS, "number > 100": FAIL, "number < 0": FAIL}
-_HISTORY = {_FUTURE: FAIL, _IN_2000: PASS}
-_SPEND = {"number = 0": WARNING, "number = 100": WARNING, "number > 100": ACCEPTABLE}
-_MARGIN = {"number = 0": ACCEPTABLE, "number = -100": WARNING}
-
-# Per family and column: the boundary conditions, and the status expected of a cell that meets each.
-CELL_CASES = {
-    "sign_rules": {
-        "annual_profit": {_NEGATIVE: PASS, ZERO_LIKE: PASS, _POSITIVE: PASS},
-        "yoy_growth_rate": {_NEGATIVE: PASS, ZERO_LIKE: PASS, _POSITIVE: PASS},
-        "net_promoter_score": {
-            _NEGATIVE: PASS, "array_contains(numbers, -100D)": PASS, "array_min(numbers) < -100": FAIL
-        },
-        "burn_rate": {_NEGATIVE: PASS, ZERO_LIKE: FAIL, _POSITIVE: PASS},
-    },
-    "percent_rules": {
-        "market_share_percentage": _SHARE,
-        "churn_rate": _SHARE,
-        "employee_turnover": _SHARE,
-        "yoy_growth_rate": {"number BETWEEN 0 AND 100": PASS, "number > 100": PASS, "number < 0": PASS},
-        "revenue_mix": {
-            f"abs({NUMBER_SUM} - 100) < 1e-9": PASS,
-            f"{NUMBER_SUM} > 100": FAIL,
-            f"size(numbers) > 0 AND {NUMBER_SUM} < 100": FAIL,
-        },
-        "brand_sentiment_score": {
-            "text = '0'": PASS,
-            "text = '100'": PASS,
-            "text RLIKE '^[0-9]+$' AND number > 100": FAIL,
-            "lowered = 'positive'": PASS,
-            "lowered = 'neutral'": PASS,
-            "lowered = 'negative'": PASS,
-            "contains(lowered, 'positive') AND lowered != 'positive'": FAIL,
-        },
-        "net_promoter_score": {"number = -100": PASS, "number = 100": PASS, "number > 100": FAIL},
-    },
-    "year_rules": {
-        "incorporation_year": {"array_min(years) < 1800": FAIL, _IN_2000: PASS, _FUTURE: FAIL},
-        "recent_news": {_FUTURE: FAIL, _ANCIENT: FAIL, _IN_2000: PASS},
-        "recent_funding_rounds": _HISTORY,
-        "layoff_history": {_FUTURE: FAIL, _ANCIENT: FAIL},
-        "event_participation": _HISTORY,
-        "exit_strategy_history": {
-            f"contains(lowered, 'plan') AND {_FUTURE}": PASS,
-            "contains(lowered, 'acquir') AND array_min(years) <= this_year": PASS,
-        },
-        "emergency_preparedness": _HISTORY,
-        "innovation_roadmap": {"array_min(years) < this_year": FAIL, "array_max(years) >= this_year": PASS},
-        "future_projections": {"array_min(years) <= this_year": FAIL, _FUTURE: PASS},
-        "case_studies": _HISTORY,
-    },
-    "ratio_bands": {
-        "cac_ltv_ratio": {
-            "number = 0": PASS,
-            INFINITE: PASS,
-            "number > 1": FAIL,
-            "number = 1": WARNING,
-            "lowered RLIKE '∞|undefined'": FAIL,
-            "number < 0": FAIL,
-            "number BETWEEN 0.2 AND 0.5": PASS,
-        },
-        "burn_multiplier": {
-            INFINITE: FAIL,
-            "number = 0": PASS,
-            "number = 1": ACCEPTABLE,
-            "number >= 2": FAIL,
-            "number < 0": FAIL,
-        },
-        "fixed_vs_variable_pay": {
-            "text = '0:100'": WARNING,
-            "text IN ('100:0', 'Fixed Only')": ACCEPTABLE,
-            "text RLIKE '^[0-9]{1,3}:[0-9]{1,3}$' AND " + f"{NUMBER_SUM} != 100": FAIL,
-            "text = '70:30'": PASS,
-            "text = '90:10'": PASS,
-        },
-    },
-    "rate_bands": {
-        "churn_rate": {
-            "number = 0": PASS,
-            "number = 100": FAIL,
-            "number = 5": WARNING,
-            "number > 100": FAIL,
-            "number < 0": FAIL,
-        },
-        "customer_concentration_risk": {
-            "number = 0": PASS,
-            "number = 100": FAIL,
-            "number = 50": WARNING,
-            "number > 100": FAIL,
-        },
-        "employee_turnover": {"number = 0": PASS, "number = 20": WARNING, "number = 100": FAIL, "number > 100": FAIL},
-    },
-    "margin_bands": {
-        "r_and_d_investment": {**_SPEND, "number < 0": FAIL},
-        "sales_marketing_spend_pct": _SPEND,
-        "operating_margin_pct": {**_MARGIN, "number = 100": WARNING, "number = 20": PASS},
-        "net_margin_pct": {**_MARGIN, "number = 100": WARNING},
-        "ebitda_margin_pct": {**_MARGIN, "number > 100": WARNING},
-        "customer_payback_period": {
-            "number = 0": WARNING,
-            "number = 12": ACCEPTABLE,
-            "number >= 24": WARNING,
-            INFINITE: FAIL,
-        },
-    },
-    "length_rules": {
-        "short_name": {"length(cell) < 50": PASS, "length(cell) > 50": FAIL},
-        "overview_text": {"length(cell) BETWEEN 200 AND 500": PASS, "length(cell) < 200": FAIL},
-        "core_value_proposition": {"length(cell) <= 2000": PASS},
-        "mission_statement": {"length(cell) <= 500": PASS},
-        "sustainability_csr": {"length(cell) <= 2000": PASS},
-        "crisis_behavior": {"length(cell) > 2000": FAIL},
-    },
+from firmfold.runtime import collect_at_most
+
+# The figures of a cell by measure, as SQL.
+FIGURES = {
+    "first": "slice(numbers, 1, 1)",
+    "any": "numbers",
+    "sum": f"IF(size(numbers) > 0, array({NUMBER_SUM}), NULL)",
+    "years": "years",
+    "text_length": "array(length(cell))",
+    "zero_like": f"array(int({ZERO_LIKE}))",
 }
 
-# The attributes about which the private-company cases say nothing; every other attribute has a case.
-WITHOUT_PRIVATE_CASE = """
-    logo_url twitter_handle facebook_url instagram_url contact_person_phone cac_ltv_ratio burn_multiplier
-    carbon_footprint case_studies marketing_video_url tech_adoption_rating tam sam som flexibility_level
-    location_centrality public_transport_access cab_policy airport_commute_time office_zone_type area_safety
-    safety_policies infrastructure_safety emergency_preparedness health_support company_maturity layoff_history
-    fixed_vs_variable_pay bonus_predictability esops_incentives family_health_insurance relocation_support
-    lifestyle_benefits exit_opportunities skill_relevance external_recognition network_strength global_exposure
-    sustainability_csr
-""".split()
-
-# The columns whose highest, and whose lowest, figure must be there to be shown.
-EXTREME_CASES = {
-    "max": """
-        employee_size hiring_velocity office_count website_traffic_rank social_media_followers annual_revenue
-        annual_profit valuation total_capital_raised customer_acquisition_cost customer_lifetime_value burn_rate
-        runway_months burn_multiplier r_and_d_investment training_spend intellectual_property partnership_ecosystem
-        tam sam som
-    """.split(),
-    "min": """
-        office_count employee_turnover social_media_followers website_traffic_rank total_capital_raised annual_profit
-        market_share_percentage churn_rate burn_rate runway_months burn_multiplier r_and_d_investment training_spend
-        airport_commute_time event_participation layoff_history
-    """.split(),
-}
+# For each relation, the signs that the difference of figure and bound may have.
+SIGNS = {"<": [-1], "<=": [-1, 0], "=": [0], "!=": [-1, 1], ">=": [0, 1], ">": [1], "between": [0, 1]}
+TOLERANCE = 1e-9
 
-# Per link column: the kinds of link to look for among its first cells, with the status that each stands for.
-_UP, _DOWN, _MOVED = ("reachable", PASS), ("broken", FAIL), ("redirected", PASS)
-_ANY_LINK = [_UP, _DOWN, _MOVED, ("well_formed", PASS)]
-_SOCIAL_LINK = [*_ANY_LINK, ("restricted", FAIL)]
-LINK_CASES = [
-    ("logo_url", [*_ANY_LINK, ("NOT well_formed", FAIL), _DOWN]),
-    ("website_url", [*_ANY_LINK, ("timed_out", FAIL), _MOVED]),
-    ("linkedin_url", [*_ANY_LINK, ("contains(url, '/in/')", FAIL)]),
-    ("twitter_handle", _SOCIAL_LINK),
-    ("facebook_url", _SOCIAL_LINK),
-    ("instagram_url", _SOCIAL_LINK),
-    ("marketing_video_url", _SOCIAL_LINK),
-    ("registry_url", [*_ANY_LINK, _UP]),
-    ("press_kit_url", [_UP, _DOWN, _MOVED, _UP, _DOWN]),
-    ("website_url", [_UP, _DOWN, _MOVED, ("has_feed", PASS), ("reachable", WARNING)]),
-]
-
-
-def _typed(
-    text: str = "", integer: str = "", number: str = "", boolean: str = "", present: str = ""
-) -> dict[str, tuple]:
-    """The kinds of cell that each of the listed columns may hold."""
-    allowed = [
-        (text, ("text", "boolean")),
-        (integer, ("integer",)),
-        (number, ("integer", "decimal")),
-        (boolean, ("boolean",)),
-        (present, ()),
-    ]
-    return {column: kinds for columns, kinds in allowed for column in columns.split()}
-
-
-# Declared types. A FAIL case looks for a record that breaks one, a PASS case for a record that keeps them all.
-TYPE_CASES = {
-    "short_text": (
-        FAIL,
-        _typed(
-            text="name short_name category employee_size focus_sectors offerings_description key_competitors"
-            " technology_partners"
-        ),
-    ),
-    "integer": (FAIL, _typed(integer="incorporation_year office_count")),
-    "long_text": (FAIL, _typed(text="overview_text recent_news office_locations")),
-    "decimal": (FAIL, _typed(number="annual_revenue valuation website_rating")),
-    "boolean": (FAIL, _typed(boolean="is_public_company")),
-    "year": (FAIL, _typed(integer="incorporation_year")),
-    "whole_record": (
-        PASS,
-        _typed(
-            text="name overview_text employee_size", integer="incorporation_year office_count", number="annual_revenue"
-        ),
-    ),
-    "link": (FAIL, _typed(text="logo_url")),
-    "percentage": (FAIL, _typed(text="employee_turnover")),
-    "mixed": (FAIL, _typed(text="category employee_size", number="total_capital_raised")),
-    "list": (FAIL, _typed(text="operating_countries")),
-    "patterned": (FAIL, _typed(text="name logo_url category")),
-    "core_fields": (
-        PASS,
-        _typed(text="name overview_text employee_size", integer="incorporation_year", number="annual_revenue"),
-    ),
-    "derived_fields": (
-        PASS,
-        _typed(text="office_locations company_maturity employee_size", integer="office_count incorporation_year"),
-    ),
-    "not_null": (FAIL, _typed(present="name")),
+# The kinds of cell that each declared type allows.
+ALLOWED_KINDS = {
+    "text": ("text", "boolean"),
+    "integer": ("integer",),
+    "number": ("integer", "decimal"),
+    "boolean": ("boolean",),
 }
 
-Suite = tuple[list[Case], DataFrame]
-
+_SETTINGS = (
+    "case_id: string, family: string, rule: string, subject: string, column_name: string, expected: string,"
+    " measure: string, relation: string, bound: double, upper_bound: double, seek: boolean, last_row: bigint,"
+    " obstacle: string"
+)
 
-def _hits(samples: DataFrame, cases: Sequence[Case], graded: bool = True) -> Suite:
-    """The samples that each case selects, with their ``actual`` status.
 
-    Where the selector is itself the verdict (not ``graded``), a selected sample has the expected status.
-    Samples without a ``rule`` are offered to all cases.
-    """
-    applies = "rule = {}" if "rule" in samples.columns else "true"
-    tests = ", ".join(
-        f"IF({applies.format(sql_text(case.rule))} AND ({case.selector}),"
-        f" struct({number}, {'status' if graded else sql_text(case.expected)}), NULL)"
-        for number, case in enumerate(cases, 1)
-        if case.runnable
-    )
-    hits = f"inline(array_compact(CAST(array({tests}) AS ARRAY<STRUCT<case_no: INT, actual: STRING>>)))"
-    return list(cases), samples.selectExpr(hits, "row_no")
+def _declared_types(case: Row) -> list[Row]:
+    return [entry for entry in case.types or () if entry and entry.column_name and entry.type in ALLOWED_KINDS]
 
 
-def _cell_suite(sheet: DataFrame, rules: Sequence[Rule], table: Mapping[str, Mapping[str, str]], year: int) -> Suite:
-    present = set(sheet.columns)
-    cases = [Case(column, *entry, column in present) for column, entries in table.items() for entry in entries.items()]
-    return _hits(grade(sheet, rules, this_year=year), cases)
+def _subject(case: Row) -> str:
+    """What a case's samples are listed under within its family."""
+    if case.family == "types":
+        return case.case_id
+    if case.family in ("column_extremes", "url_probe_outcomes", "recency_rules"):
+        return f"{case.rule} {case.column_name}"
+    return case.column_name if case.family == "private" else case.rule
 
 
-def _private_suite(book: RuleBook, year: int) -> Suite:
-    """Judges the first private record. An attribute without a rule may hold anything."""
-    columns = [name for name in attribute_columns(book.sheet) if name not in WITHOUT_PRIVATE_CASE]
-    rules = {name: Rule(name, {}, PASS) for name in columns} | {rule.column: rule for rule in PRIVATE_COMPANY_RULES}
-    graded = grade(
-        private_records(book.sheet).orderBy("row_no").limit(1), [*rules.values()], every_cell=True, this_year=year
-    )
-    cases = [Case(name, "true", PASS, name in book.columns) for name in rules]
-    return cases, graded.selectExpr("position + 1 AS case_no", "status AS actual", "row_no")
+def _listed(rows: DataFrame, subject: str = "rule", status: str = "status") -> DataFrame:
+    return rows.selectExpr(f"{subject} AS subject", "row_no", "cell", f"string({status}) AS status")
 
 
-def _extreme_suite(book: RuleBook) -> Suite:
-    cases = [
-        Case(column, f"direction = '{direction}'", PASS, column in book.columns)
-        for direction, columns in EXTREME_CASES.items()
-        for column in columns
-    ]
-    extremes = extreme_rows(book.sheet, sorted({case.rule for case in cases if case.runnable}))
-    return _hits(extremes.withColumnRenamed("column_name", "rule"), cases, graded=False)
-
-
-def _type_suite(book: RuleBook) -> Suite:
-    columns = sorted({column for _, types in TYPE_CASES.values() for column in types} & book.columns)
-    cases = []
-    for name, (expected, types) in TYPE_CASES.items():
-        fits = " AND ".join(
-            f"kinds['{column}'] " + (f"IN ({', '.join(map(repr, kinds))})" if kinds else "IS NOT NULL")
-            for column, kinds in types.items()
-        )
-        enough = all if expected == PASS else any
-        selector = fits if expected == PASS else f"NOT ({fits})"
-        cases.append(Case(name, selector, expected, enough(column in book.columns for column in types)))
+def _type_samples(sheet: DataFrame, cases: Sequence[Row]) -> DataFrame:
+    """The records that are 'mistyped' or 'unpopulated' in a declared column, or 'well_typed' in them all."""
+    columns = sorted({entry.column_name for case in cases for entry in _declared_types(case)} & set(sheet.columns))
 
     def kind(text: Column) -> Column:
         word = F.when(F.lower(text).isin("true", "false"), "boolean").otherwise("text")
         figure = F.when(text.contains("."), "decimal").otherwise("integer")
         return F.when(is_populated(text), F.when(text.rlike(WHOLLY_NUMBER), figure).otherwise(word))
 
-    kinds = F.map_from_arrays(F.lit(columns), F.transform(trimmed_cells(columns), kind))
-    return _hits(computed_once(book.sheet, kinds=kinds).select("row_no", "kinds"), cases, graded=False)
-
+    def status(case: Row) -> str:
+        fits = [
+            f"kinds[{sql_text(entry.column_name)}] IN ({', '.join(map(repr, ALLOWED_KINDS[entry.type]))})"
+            for entry in _declared_types(case)
+        ] or ["true"]
+        return {
+            "mistyped": f"IF(NOT ({' AND '.join(fits)}), '{FAIL}', NULL)",
+            "unpopulated": f"IF({' OR '.join(f'isnull({fit})' for fit in fits)}, '{FAIL}', NULL)",
+            "well_typed": f"IF({' AND '.join(fits)}, '{PASS}', NULL)",
+        }.get(case.rule, "string(NULL)")
+
+    kinds = F.map_from_arrays(constant(columns, "array<string>"), F.transform(trimmed_cells(columns), kind))
+    judged = computed_once(
+        computed_once(sheet, kinds=kinds), statuses=F.expr(f"array({', '.join(map(status, cases))})")
+    )
+    cells = sheet_cells(judged, [case.column_name for case in cases], "statuses")
+    case_ids = constant([case.case_id for case in cases], "array<string>")
+    listed = _listed(cells.withColumn("case_ids", case_ids), "case_ids[position]", "statuses[position]")
+    return listed.where("status IS NOT NULL")
+
+
+def _family_samples(
+    family: str, cases: Sequence[Row], book: RuleBook, probes: DataFrame, year: int, company: str | None
+) -> DataFrame | None:
+    """A family's samples: ``subject``, ``row_no``, ``cell`` and, if the family grades them, ``status``."""
+    sheet, columns = book.sheet, sorted({case.column_name for case in cases})
+    match family:
+        case "private":
+            return _listed(sheet_cells(private_records(sheet, company), columns), "column_name", "NULL")
+        case "private_company_rules":
+            return _listed(grade_private_companies(private_records(sheet, company), year))
+        case "types":
+            return _type_samples(sheet, cases)
+        case "url_format_rules":
+            return _listed(book.url_formats())
+        case "list_format_rules":
+            return _listed(book.list_formats())
+        case "namesake_rules":
+            groups = book.namesake_outcomes().where("outcome NOT IN ('too_few', 'missing_column')")
+            placed = groups.selectExpr("*", "bigint(NULL) AS row_no", "string(NULL) AS cell")
+            return _listed(placed, "rule_id", f"IF(outcome = 'pass', '{PASS}', '{FAIL}')")
+        case "recency_rules":
+            told = grade_recent_events(sheet, year - 1, F.expr(sql_array(columns)).alias("own_cells"))
+            cells = told.select("*", F.explode(F.map_from_arrays(F.lit(columns), "own_cells")).alias("name", "cell"))
+            return _listed(cells, "concat(rule, ' ', name)")
+        case "column_extremes":
+            # There are two extremes for each column.
+            ends = F.broadcast(extreme_rows(sheet, columns).select("position", "row_no", "direction"))
+            cells = sheet_cells(sheet, columns).join(ends, ["position", "row_no"])
+            return _listed(cells, "concat(direction, ' ', column_name)", "NULL")
+        case "url_probe_outcomes":
+            links = populated_cells(sheet, columns).select("row_no", "column_name", "cell", cell_url().alias("url"))
+            flags = probe_outcomes(links, probes).unpivot(links.columns, list(PROBE_FLAGS), "flag", "holds")
+            return _listed(flags.where("holds"), "concat(flag, ' ', column_name)", "NULL")
+    return _listed(grade(sheet, CELL_FAMILIES[family], this_year=year)) if family in CELL_FAMILIES else None
+
+
+def _last_rows(sheet: DataFrame, cases: Sequence[Row]) -> dict[tuple[str, int], int]:
+    """Per column and ``first_cells`` of the cases, the last row among so many of its first populated cells."""
+    sizes = sorted({case.first_cells for case in cases if (case.first_cells or 0) > 0})
+    if not sizes:
+        return {}
+    cells = populated_cells(sheet, sorted({case.column_name for case in cases if case.first_cells}))
+    placed = first_rows(cells.select("column_name", "row_no"), ["column_name"], sizes[-1])
+    within = placed.withColumn("size", F.explode(F.lit(sizes))).where("place <= size")
+    return {
+        (name, size): row_no for name, size, row_no in within.groupBy("column_name", "size").max("row_no").collect()
+    }
 
-def _link_suite(book: RuleBook, probes: DataFrame) -> Suite:
-    cases = [Case(column, *entry, column in book.columns) for column, entries in LINK_CASES for entry in entries]
-    links = sheet_links(book.sheet, sorted({case.rule for case in cases if case.runnable}))
-    sample = first_rows(links, ["column_name"], SPOT_CHECK_SIZE).withColumn("well_formed", book.url_is_well_formed())
-    return _hits(probe_outcomes(sample, probes).withColumnRenamed("column_name", "rule"), cases, graded=False)
 
+def _meets_measure() -> Column:
+    def sign(figure: Column, bound: str) -> Column:
+        difference = figure - F.col(bound)
+        return F.when(F.abs(difference) <= TOLERANCE, 0).otherwise(F.signum(difference)).cast("int")
 
-def _list_suite(book: RuleBook) -> Suite:
-    cases = [Case(r.rule_id, f"status = '{PASS}'", PASS, r.column_name in book.columns) for r in book.family("list")]
-    return _hits(book.list_formats(), cases)
+    def fits(figure: Column) -> Column:
+        allowed = constant(SIGNS, "map<string, array<int>>")[F.col("relation")]
+        not_above = (F.col("relation") != "between") | (sign(figure, "upper_bound") <= 0)
+        return F.array_contains(allowed, sign(figure, "bound")) & not_above
 
+    by_measure = " ".join(f"WHEN '{name}' THEN CAST({sql} AS ARRAY<DOUBLE>)" for name, sql in FIGURES.items())
+    return F.isnull("measure") | F.exists(F.expr(f"CASE measure {by_measure} END"), fits)
 
-def _namesake_suite(book: RuleBook) -> Suite:
-    cases = [
-        Case(rule.rule_id, "outcome != 'too_few'", PASS, book.columns.issuperset(rule.compare_columns or ()))
-        for rule in book.family("namesake")
-    ]
-    groups = book.namesake_outcomes().selectExpr(
-        "rule_id AS rule", "outcome", f"IF(outcome = 'pass', '{PASS}', '{FAIL}') AS status", "bigint(NULL) AS row_no"
-    )
-    return _hits(groups, cases)
 
+def case_verdicts(
+    book: RuleBook, case_table: DataFrame, probes: DataFrame, this_year: int, company: str | None = None
+) -> DataFrame:
+    """One row per case: the ``row_no`` of its first sample, that sample's ``actual`` status, and the ``outcome``.
 
-def _recency_suite(book: RuleBook, year: int) -> Suite:
-    cases = [Case(event.name, "true", PASS, book.columns.issuperset(event.reads)) for event in RECENT_EVENTS]
-    return _hits(grade_recent_events(book.sheet, year - 1), cases)
-
+    Extremes, probe flags and the free cells of private companies have no status; such a case only asks
+    for a sample, and passes if there is one. Private cases look at the named ``company`` if one is given.
+    A case is skipped if it has no sample, a malformed selector, or a column that the sheet lacks.
+    """
+    cases = collect_at_most(case_table, MAX_RULES, "cases")
+    selectors = {case.case_id: book.pattern(case.selector, "anywhere") for case in cases if case.selector is not None}
+    obstacles = {case_id: "skipped_bad_selector" for case_id, pattern in selectors.items() if pattern is None}
+    present = set(book.sheet.columns)
+    obstacles |= {case.case_id: "skipped_missing_column" for case in cases if case.column_name not in present}
+    runnable = [case for case in cases if case.case_id not in obstacles]
+    last_rows = _last_rows(book.sheet, runnable)
+
+    def described(case: Row) -> dict:
+        last_row = None if case.first_cells is None else last_rows.get((case.column_name, case.first_cells), -(2**63))
+        return case.asDict() | {
+            "subject": _subject(case), "last_row": last_row, "obstacle": obstacles.get(case.case_id)
+        }
+
+    settings = constant_rows(book.spark, list(map(described, cases)), _SETTINGS)
+    samples = [
+        constant_rows(book.spark, [], "subject: string, row_no: bigint, cell: string, status: string, family: string")
+    ]
+    for family in sorted({case.family for case in runnable}):
+        own = [case for case in runnable if case.family == family]
+        if (found := _family_samples(family, own, book, probes, this_year, company)) is not None:
+            samples.append(found.withColumn("family", F.lit(family)))
 
-def case_verdicts(book: RuleBook, probes: DataFrame, this_year: int) -> DataFrame:
-    """One row per case: its first sample, the expected and the actual status, and the ``outcome``."""
-    suites = {
-        "private_company_rules": _private_suite(book, this_year),
-        "column_extremes": _extreme_suite(book),
-        **{name: _cell_suite(book.sheet, CELL_FAMILIES[name], table, this_year) for name, table in CELL_CASES.items()},
-        "type_conformance": _type_suite(book),
-        "link_rules": _link_suite(book, probes),
-        "list_format_rules": _list_suite(book),
-        "namesake_rules": _namesake_suite(book),
-        "recency_rules": _recency_suite(book, this_year),
-    }
-    listed = constant_rows(
-        book.spark,
-        [
-            {"family": family, "case_no": number, **case._asdict()}
-            for family, (cases, _) in suites.items()
-            for number, case in enumerate(cases, 1)
-        ],
-        "family: string, case_no: int, rule: string, selector: string, expected: string, runnable: boolean",
+    offered = reduce(DataFrame.union, samples).join(
+        F.broadcast(settings.where("obstacle IS NULL")), ["family", "subject"]
     )
-    hits = reduce(
-        DataFrame.unionByName, (found.withColumn("family", F.lit(name)) for name, (_, found) in suites.items())
+    facts = offered.withColumn("text", trimmed("cell")).withColumns(
+        {"lowered": F.lower("text"), "numbers": all_numbers("text"), "years": all_years("text")}
     )
-    first = hits.groupBy("family", "case_no").agg(F.min(F.struct("row_no", "actual")).alias("sample"))
-    outcome = (
-        F.when(~F.col("runnable"), "skipped_missing_column")
-        .when(F.isnull("sample"), "skipped_no_sample")
-        .when(F.col("sample.actual") == F.col("expected"), "passed")
-        .otherwise("failed")
+    own_cells = {f"case_id = {sql_text(case_id)}": pattern for case_id, pattern in selectors.items() if pattern}
+    selects = "".join(f" WHEN {own} THEN {pattern.matches('text', own)}" for own, pattern in own_cells.items())
+    conditions = (
+        F.expr(f"CASE{selects} ELSE true END" if selects else "true")
+        & (F.isnull("last_row") | (is_populated("text") & (F.col("row_no") <= F.col("last_row"))))
+        & F.expr("seek IS NOT TRUE OR coalesce(status, expected) = expected")
+        & _meets_measure()
     )
-    return listed.join(first, ["family", "case_no"], "left").select(
-        "family", "case_no", "rule", "selector", "expected", "sample.actual", "sample.row_no", outcome.alias("outcome")
+    met = computed_once(facts, met=conditions).where("met")
+    first = met.groupBy("case_id").agg(F.min(F.struct("row_no", "status")).alias("sample"))
+    unexpected = F.col("sample.status") != F.col("expected")
+    verdict = F.when(F.isnull("sample"), "skipped_no_sample").when(unexpected, "failed")
+    return settings.join(first, "case_id", "left").select(
+        *("case_id", "family", "rule", "column_name", "expected"),
+        F.col("sample.status").alias("actual"),
+        "sample.row_no",
+        F.coalesce("obstacle", verdict.otherwise("passed")).alias("outcome"),
     )

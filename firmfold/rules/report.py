@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.rules.configured import RuleBook
@@ -18,10 +18,11 @@ from firmfold.rules.standard import (
 _COUNTS = {"passed": PASS, "acceptable": ACCEPTABLE, "warned": WARNING, "failed": FAIL}
 
 
-def rule_outcomes(book: RuleBook, this_year: int) -> DataFrame:
+def rule_outcomes(book: RuleBook, this_year: int, *apart: Column) -> DataFrame:
     """Per family and rule: how many cells got each status, and the first record that failed.
 
     Each family reads only its own columns and is counted where it is read; one small shuffle follows.
+    Records that differ in ``apart``, expressions over ``row_no``, are counted as separate sheets.
     """
     families = {
         "private_company_rules": grade_private_companies(book.sheet, this_year),
@@ -31,7 +32,7 @@ def rule_outcomes(book: RuleBook, this_year: int) -> DataFrame:
         "list_format_rules": book.list_formats(),
     }
     labelled = (rows.selectExpr(f"'{name}' AS family", "rule", "row_no", "status") for name, rows in families.items())
-    counted = reduce(DataFrame.union, labelled).groupBy("family", "rule").agg(
+    counted = reduce(DataFrame.union, labelled).groupBy(*apart, "family", "rule").agg(
         F.count("status").alias("checked"),
         *(F.count_if(F.col("status") == status).alias(name) for name, status in _COUNTS.items()),
         F.min(F.when(F.col("status") == FAIL, F.col("row_no"))).alias("first_failed_row"),

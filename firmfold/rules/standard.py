@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.functions.text import is_populated, trimmed
@@ -23,9 +23,9 @@ _WEB_LINK = "text RLIKE '^https?://'"
 PRIVATE_COMPANY_RULES = [
     *must(
         "populated",
-        *"name category headquarters_address employee_size pain_points_addressed focus_sectors".split(),
-        *"offerings_description core_value_proposition key_competitors ceo_name key_leaders sales_motion".split(),
-        *"remote_policy_details strategic_priorities go_to_market_strategy board_members".split(),
+        "name", "category", "headquarters_address", "employee_size", "pain_points_addressed", "focus_sectors",
+        "offerings_description", "core_value_proposition", "key_competitors", "ceo_name", "key_leaders",
+        "sales_motion", "remote_policy_details", "strategic_priorities", "go_to_market_strategy", "board_members",
     ),
     *must(
         wholly(r"[0-9]+(\.[0-9]+)?") + " AND try_cast(split_part(text, '.', 1) AS INT) BETWEEN 1800 AND this_year",
@@ -63,7 +63,7 @@ PERCENT_RULES = [
 YEAR_RULES = [
     *must(
         "get(years, 0) <= this_year",
-        *"incorporation_year recent_funding_rounds event_participation emergency_preparedness case_studies".split(),
+        "incorporation_year", "recent_funding_rounds", "event_participation", "emergency_preparedness", "case_studies",
     ),
     *must("get(years, 0) BETWEEN 1900 AND this_year", "recent_news", "layoff_history"),
     *must("array_min(years) >= this_year", "innovation_roadmap"),
@@ -140,9 +140,10 @@ CELL_FAMILIES = {
 }
 
 
-def private_records(sheet: DataFrame) -> DataFrame:
-    """The records of private companies; none if the sheet doesn't say."""
-    return sheet.where(is_private() if "nature_of_company" in sheet.columns else F.lit(False))
+def private_records(sheet: DataFrame, name: str | None = None) -> DataFrame:
+    """The records of private companies, or only those with exactly this ``name``; none if the sheet doesn't say."""
+    private = sheet.where(is_private() if "nature_of_company" in sheet.columns else F.lit(False))
+    return private if name is None else private.where(F.col("name") == name)
 
 
 def grade_private_companies(sheet: DataFrame, this_year: int | None = None) -> DataFrame:
@@ -191,7 +192,7 @@ RECENT_EVENTS = [
 ]
 
 
-def grade_recent_events(sheet: DataFrame, recent_year: int) -> DataFrame:
+def grade_recent_events(sheet: DataFrame, recent_year: int, *keep: Column) -> DataFrame:
     """Per record and event that it tells of: whether the record is full enough and meets the event's demand."""
     present = set(sheet.columns)
     verdicts = []
@@ -206,7 +207,6 @@ def grade_recent_events(sheet: DataFrame, recent_year: int) -> DataFrame:
     facts = sheet.withColumns({"recent_year": F.lit(str(recent_year)), "has_name": is_populated(trimmed("name"))})
     events = F.array_compact(F.array(*verdicts).cast("array<struct<rule: string, met: boolean>>"))
     told = computed_once(facts, events=events).where("size(events) > 0")
-    listed = told.select("row_no", populated_count(attribute_columns(sheet)).alias("cells"), "events").selectExpr(
-        "row_no", "cells", "inline(events)"
-    )
-    return listed.selectExpr("row_no", "rule", f"IF(met AND cells >= {MIN_POPULATED}, '{PASS}', '{FAIL}') AS status")
+    counted = told.select("row_no", *keep, populated_count(attribute_columns(sheet)).alias("cells"), "events")
+    status = F.when(F.col("met") & (F.col("cells") >= MIN_POPULATED), PASS).otherwise(FAIL)
+    return counted.select("*", F.inline("events")).withColumn("status", status).drop("cells", "events", "met")

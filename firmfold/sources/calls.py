@@ -1,29 +1,35 @@
 """Calls to the outside world from the executors: asking providers and probing links.
 
-A retried task repeats its calls and may get other replies, so store the result of ``ask`` or ``probe``
-before using it twice. The ``*_from`` functions do that themselves, and pass their ``limits`` to ``ask``.
+``ask`` and ``probe`` make their calls at once and store what came back, failures included, each with an id
+and the time of its own call. A task makes a bounded number of calls, since a retried task repeats them all.
+The ``*_from`` functions pass their ``limits`` to ``ask``.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold.catalog import Catalog
+from firmfold.functions.literals import zoneless
 from firmfold.model import HEADERS, NOT_FOUND
-from firmfold.operators.grouping import number_rows
+from firmfold.operators.grouping import latest, number_rows
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers
 from firmfold.runtime import staged
 from firmfold.sinks.documents import review_requests
+from firmfold.sinks.folder import OutputFolder
+from firmfold.sources.tables import SCHEMAS
 
 # Takes a provider's name and a request, and returns the reply or raises.
 Client = Callable[[str, str], str]
@@ -34,29 +40,46 @@ Fetcher = Callable[[str], tuple[int | None, str, str | None, str, str | None]]
 PROBE_SECONDS = 2
 PROBE_BYTES = 4096
 
+CALLS_PER_TASK = 500
 
-def utc_now() -> Column:
-    """The time at which the query started, as a zoneless UTC timestamp."""
-    return F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')")
+_FETCHED = "status int, final_url string, content_type string, body string, error string"
+
+
+def fresh_id(above: int | None = None) -> int:
+    """Where a run's ids start: the clock in microseconds, which rises faster than any run uses ids up."""
+    return max(time.time_ns() // 1000, (above or 0) + 1)
 
 
 def _call_each(
-    rows: DataFrame, call: Callable[..., tuple], inputs: Sequence[str], outputs: str, tasks: int | None, threads: int
+    numbered: DataFrame,
+    call: Callable[..., tuple],
+    inputs: Sequence[str],
+    outputs: str,
+    calls_per_task: int,
+    threads: int,
 ) -> DataFrame:
-    """Add the ``outputs`` of calling a function on each row's ``inputs``, with ``threads`` calls in flight per task."""
+    """Store rows with the ``outputs`` of calling a function on their ``inputs``; the last output is the call's time.
+
+    The rows come from ``number_rows``, and ``threads`` calls are in flight per running task.
+    """
     added = StructType.fromDDL(outputs)
     arrow_fields = list(to_arrow_schema(added))
 
+    def timed(*arguments) -> tuple:
+        return *call(*arguments), datetime.now(UTC).replace(tzinfo=None)
+
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                results = list(pool.map(call, *(batch[name].to_pylist() for name in inputs)))
+                results = list(pool.map(timed, *(batch[name].to_pylist() for name in inputs)))
                 for at, field in enumerate(arrow_fields):
                     batch = batch.append_column(field, pa.array([result[at] for result in results], field.type))
                 yield batch
 
-    spread = rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, *inputs)
-    return spread.mapInArrow(in_task, StructType(rows.schema.fields + added.fields))
+    due, cores = numbered.count(), numbered.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(due / calls_per_task), min(cores, math.ceil(due / threads)), 1)
+    dealt = numbered.repartitionById(tasks, F.pmod(numbered.columns[-1], F.lit(tasks)).cast("int"))
+    return staged(dealt.mapInArrow(in_task, StructType(numbered.schema.fields + added.fields)))
 
 
 def profile_requests(company_list: DataFrame, catalog: Catalog, providers: str | Sequence[str]) -> DataFrame:
@@ -97,10 +120,11 @@ def refill_requests(worklist: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.join(worklist, *traits).select(*worklist.columns, request.alias("request"))
 
 
-def ask(requests: DataFrame, client: Client, tasks: int | None = None, threads: int = 8) -> DataFrame:
-    """Send each ``request`` to its ``provider`` and record ``received_at`` and the reply's ``body`` or ``error``.
+def ask(requests: DataFrame, client: Client, calls_per_task: int = CALLS_PER_TASK, threads: int = 8) -> DataFrame:
+    """Send each ``request`` to its ``provider``; record ``call_id``, ``received_at`` and the ``body`` or ``error``.
 
-    At most ``tasks`` times ``threads`` calls are in flight. A failed call never stops the others.
+    Ids follow the order of the requests' other columns and exceed those of earlier runs. A failed call
+    never stops the others.
     """
 
     def attempt(provider: str, request: str) -> tuple[str | None, str | None]:
@@ -109,8 +133,9 @@ def ask(requests: DataFrame, client: Client, tasks: int | None = None, threads:
         except Exception as failure:
             return None, str(failure) or type(failure).__name__
 
-    replies = _call_each(requests, attempt, ["provider", "request"], "body string, error string", tasks, threads)
-    return replies.drop("request").withColumn("received_at", utc_now())
+    numbered = number_rows(requests, requests.drop("request").columns, "call_id", fresh_id())
+    outputs = "body string, error string, received_at timestamp_ntz"
+    return _call_each(numbered, attempt, ["provider", "request"], outputs, calls_per_task, threads).drop("request")
 
 
 def responses_from(
@@ -118,19 +143,29 @@ def responses_from(
 ) -> DataFrame:
     """Ask for every listed company's profile now, and return the replies as provider responses."""
     replies = ask(profile_requests(company_list, catalog, providers), client, **limits)
-    return staged(replies.withColumn("response_id", F.monotonically_increasing_id()))
+    return replies.withColumnRenamed("call_id", "response_id").to(StructType.fromDDL(SCHEMAS["provider_responses"]))
+
 
+def answers_from(client: Client, catalog: Catalog, record: str | None = None, **limits: int) -> Answers:
+    """Answers for a job that are asked for when it needs them, each question once.
 
-def answers_from(client: Client, catalog: Catalog, **limits: int) -> Answers:
-    """Answers for a job that are asked for when it needs them, each question once. A failed call gives none."""
+    A failed call gives a row with its ``error``, which jobs count as no answer. If ``record`` names an
+    output folder, all calls are appended to its 'refill_calls', and its report counts the 'failed_calls'.
+    """
 
     def answer(stage: str, questions: DataFrame) -> DataFrame:
         once = questions.groupBy("company_name", "provider", "sr_no").agg(F.min("own_issues").alias("own_issues"))
         replies = ask(refill_requests(once, catalog), client, **limits).withColumn("stage", F.lit(stage))
-        recorded = staged(replies.withColumn("answer_id", F.monotonically_increasing_id()))
-        return recorded.where("error IS NULL").selectExpr(
-            "answer_id", "company_name", "provider", "string(sr_no) AS sr_no", "stage", "body AS answer"
+        calls = replies.selectExpr(
+            *("call_id AS answer_id", "company_name", "provider", "string(sr_no) AS sr_no", "stage"),
+            *("received_at AS answered_at", "body AS answer", "error"),
         )
+        if record:
+            with OutputFolder(catalog.spark, record).commit() as change:
+                change.append("refill_calls", calls)
+                failed = calls.where("error IS NOT NULL").count()
+                change.report["failed_calls"] = change.report.get("failed_calls", 0) + failed
+        return calls
 
     return answer
 
@@ -144,7 +179,7 @@ def reviews_from(client: Client, candidates: DataFrame, provider: str, **limits:
     requests = review_requests(candidates).withColumns(
         {"provider": F.lit(provider), "request": F.concat(F.lit(instructions), "request")}
     )
-    return number_rows(staged(ask(requests, client, **limits)), ["run_id", "company_name"], "review_id")
+    return ask(requests, client, **limits).withColumnRenamed("call_id", "review_id")
 
 
 def fetch_page(url: str) -> tuple[int | None, str, str | None, str, str | None]:
@@ -165,12 +200,33 @@ def fetch_page(url: str) -> tuple[int | None, str, str | None, str, str | None]:
         return None, url, None, "", "network"
 
 
-def probe(urls: DataFrame, fetch: Fetcher = fetch_page, tasks: int | None = None, threads: int = 32) -> DataFrame:
-    """Fetch each distinct ``url`` once and record the outcome. Only http and https are ever fetched."""
+def _replayed(numbered: DataFrame, recording: DataFrame) -> DataFrame:
+    """Each URL's latest outcome in a recording, as if fetched now. A URL that isn't there is unreachable."""
+    newest = latest(recording, ["url"], F.struct("probed_at", "probe_id")).drop("probe_id")
+    now = zoneless(datetime.now(UTC).replace(tzinfo=None))
+    error = F.when(F.isnull("probed_at"), "network").otherwise(F.col("error"))
+    return numbered.join(newest, "url", "left").withColumns({"error": error, "probed_at": now})
+
+
+def probe(
+    urls: DataFrame,
+    fetch: Fetcher | DataFrame = fetch_page,
+    above_id: int | None = None,
+    calls_per_task: int = CALLS_PER_TASK,
+    threads: int = 32,
+) -> DataFrame:
+    """Fetch each distinct ``url`` once, and return the outcomes as probes whose ids exceed ``above_id``.
+
+    ``fetch`` is a ``Fetcher``, which is given only http and https links, or recorded probes to replay.
+    """
 
     def attempt(url: str) -> tuple:
         return fetch(url) if url.startswith(("http://", "https://")) else (None, url, None, "", "invalid-scheme")
 
-    outputs = "status int, final_url string, content_type string, body string, error string"
-    probed = _call_each(urls.select("url").dropna().distinct(), attempt, ["url"], outputs, tasks, threads)
-    return probed.withColumn("probed_at", utc_now())
+    numbered = number_rows(urls.select("url").dropna().distinct(), ["url"], "probe_id", fresh_id(above_id))
+    if isinstance(fetch, DataFrame):
+        probed = _replayed(numbered, fetch)
+    else:
+        outputs = f"{_FETCHED}, probed_at timestamp_ntz"
+        probed = _call_each(numbered, attempt, ["url"], outputs, calls_per_task, threads)
+    return probed.to(StructType.fromDDL(SCHEMAS["url_probes"]))

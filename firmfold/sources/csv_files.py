@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from firmfold.catalog import Catalog
-from firmfold.functions.delimited import BYTE_ORDER_MARK
+from firmfold.errors import InputError
+from firmfold.functions.delimited import BYTE_ORDER_MARK, fields
 from firmfold.functions.literals import sql_name
-from firmfold.functions.text import or_empty
+from firmfold.functions.text import WHITE_SPACE, or_empty
 from firmfold.model import HEADERS
 from firmfold.operators.grouping import number_rows
 from firmfold.runtime import require_columns, staged
@@ -18,14 +19,26 @@ LONG_HEADERS = {"company_name": "company_name", **HEADERS}
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _require_one_header(spark: SparkSession, path: str) -> None:
+    """Refuse files whose headers differ, since Spark would read them all by the positions of one."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")
+    )
+    firsts = lines.groupBy("file").agg(F.ltrim(F.min_by("value", "place"), F.lit(BYTE_ORDER_MARK)).alias("line"))
+    examples = firsts.groupBy(fields(F.col("line"), ",")).agg(F.min("file").alias("file")).orderBy("file").take(2)
+    if len(examples) > 1:
+        raise InputError(f"{examples[0].file} and {examples[1].file} have different headers")
+
+
 def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """CSV files of one layout as string columns, named by ``columns`` or else by the header.
+    """CSV files of one layout as string columns, named by ``columns`` or else by their common header.
 
     ``line_no`` is added: it sorts the records by file and then by their place in the file.
     Shorter paths come first, so that part 99999 precedes part 100000.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=columns is None)
     if columns is None:
+        _require_one_header(spark, path)
         columns = [name.lstrip(BYTE_ORDER_MARK).strip('"') for name in reader.csv(path).columns]
     schema = StructType([StructField(name, StringType()) for name in columns])
     file = F.col("_metadata.file_path")
@@ -33,9 +46,12 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = No
     return reader.schema(schema).csv(path).withColumn("line_no", place)
 
 
-def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A long export under the candidate rows' column names; fails with the names of absent headers."""
-    rows = read_text_csv(spark, path)
+def read_long_csv(spark: SparkSession, path: str, own: bool = False) -> DataFrame:
+    """A long export under the candidate rows' column names; fails with the names of absent headers.
+
+    An export of our ``own`` has a known layout, so its headers are only checked as its rows are read.
+    """
+    rows = read_text_csv(spark, path, list(LONG_HEADERS.values()) if own else None)
     require_columns(rows.columns, LONG_HEADERS.values(), "the export")
     return rows.select("line_no", *(or_empty(sql_name(header)).alias(name) for name, header in LONG_HEADERS.items()))
 
@@ -43,11 +59,14 @@ def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_flat_sheet(spark: SparkSession, path: str, catalog: Catalog | None = None) -> DataFrame:
     """A flat sheet ready for the quality rules: ``row_no`` is its order, and also an absent ``company_id``.
 
-    With a catalog, columns headed by an attribute's label get that attribute's column name.
+    With a catalog, the first column headed by an attribute's name or label, in any case, gets its column name.
     """
     sheet = number_rows(read_text_csv(spark, path), ["line_no"], "row_no").drop("line_no")
     if catalog is not None:
-        by_label = {attribute.parameter: attribute.column_name for attribute in catalog.attributes}
-        sheet = sheet.toDF(*(by_label.get(header, header) for header in sheet.columns))
+        names = []
+        for header in sheet.columns:
+            column = catalog.column_of_header.get(header.strip(WHITE_SPACE).lower(), header)
+            names.append(f"{header} ({len(names) + 1})" if column in names else column)
+        sheet = sheet.toDF(*names)
     company_id = F.col("company_id" if "company_id" in sheet.columns else "row_no")
     return staged(sheet.withColumn("company_id", company_id.cast("bigint")))

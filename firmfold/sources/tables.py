@@ -7,6 +7,11 @@ from firmfold.runtime import spread
 
 _CELLS = "id string, category string, ac string, parameter string, value string, source string"
 
+_PROBES = (
+    "probe_id bigint, url string, probed_at timestamp_ntz, status int, final_url string, content_type string,"
+    " body string, error string"
+)
+
 SCHEMAS = {
     "attribute_specs": (
         "sr_no string, column_name string, parameter string, category string, ac string, data_type string,"
@@ -31,9 +36,13 @@ SCHEMAS = {
     "payload_files": "file_id bigint, path string, written_at timestamp_ntz, content string",
     "review_responses": "review_id bigint, company_name string, received_at timestamp_ntz, body string",
     "export_rows": f"line_no bigint, company_name string, {_CELLS}",
-    "url_probes": (
-        "probe_id bigint, url string, probed_at timestamp_ntz, status int, final_url string, content_type string,"
-        " body string, error string"
+    "url_probes": _PROBES,
+    "extra_probes": _PROBES,
+    "sheet_extras": "row_no bigint, is_public_company string, registry_url string, press_kit_url string",
+    "rule_cases": (
+        "case_id string, family string, rule string, column_name string, expected string, selector string,"
+        " measure string, relation string, bound double, upper_bound double, seek boolean, first_cells int,"
+        " types array<struct<column_name: string, type: string>>"
     ),
     "input_files": "upload_id bigint, kind string, path string, content binary",
 }
@@ -59,6 +68,11 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "company_sheet"))
 
 
+def read_extended_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet with the columns of 'sheet_extras', which are null where a record has no entry there."""
+    return read_sheet(spark, folder).join(read_table(spark, folder, "sheet_extras"), "row_no", "left")
+
+
 def read_whole_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The sheet for work on all of its cells, which even for a small file is worth all cores."""
     return spread(read_sheet(spark, folder), "row_no")

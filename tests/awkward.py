@@ -19,6 +19,7 @@ COMPANIES = ["Acme", "Acme", "Acme", "Acme ", "ACME", "A&B", "A+B", "", "\u00a0"
 PROVIDERS = ["vexlo", "vexlo", "morqa", "dunik", "Morqa", " dunik\t", "desk", ""]
 KINDS = ["Atomic", "Atomic", "Composite", " ATOMIC\u2003", "composite", "Atomic", "List", "", None]
 URLS = ["https://a.example", "https://a.example//", "https://a.example/feed", "HTTP://b.example", "//c.example", "@@h"]
+NEW_URLS = ["https://d.example", "https://a.example/rss", "https://chirp.example/5", "https://e.example"]
 VALUES = [
     *(None, "", " ", "\u3000", "N/A", " not FOUND ", "-", "NULL", "nan", "None\u0085", "un\u212anown"),
     *(";", "; ;", "a;b", "A; b;c", "n/a;x", "Direct; Nope; Direct", "a, b", ",", "Lima, Peru; Oslo"),
@@ -211,12 +212,19 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     places = ({"row_no": 3 * at, "company_id": pick(range(-5, 45)), "exported_at": make.time()} for at in range(999))
     write("company_sheet", [place | record for record, place in zip(records, places)])
 
-    probes = [
-        {"probe_id": n, "url": pick([*URLS, "https://chirp.example/h"]), "probed_at": make.time()}
-        | {"status": pick([200, 200, 200, 404, 500, None]), "final_url": pick([*URLS[:2], "", None])}
-        | {"body": pick([None, "", "Please LOGIN"]), "error": pick([None, None, "", "network"])}
-        for n in make.ids(25)
-    ]
-    write("url_probes", probes, replayed=True)
+    for table, urls in (("url_probes", [*URLS, "https://chirp.example/h"]), ("extra_probes", [URLS[0], *NEW_URLS[:3]])):
+        probes = [
+            {"probe_id": n, "url": pick(urls), "probed_at": make.time()}
+            | {"status": pick([200, 200, 200, 404, 500, None]), "final_url": pick([*URLS[:2], "", None])}
+            | {"body": pick([None, "", "Please LOGIN"]), "error": pick([None, None, "", "network"])}
+            for n in make.ids(25)
+        ]
+        write(table, probes, replayed=True)
+    links = [*URLS, *NEW_URLS, f" {NEW_URLS[0]} ", "NULL", None]
+    write(
+        "sheet_extras",
+        [{"row_no": 2 * at, "registry_url": pick(links), "press_kit_url": pick(links)} for at in range(150)],
+    )
+    write("rule_cases", pq.read_table(f"{given}/rule_cases.parquet").to_pylist())
     write("input_files", [])
     return str(folder)

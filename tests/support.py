@@ -1,8 +1,9 @@
 """Helpers that the tests share."""
 
+import io
 import os
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmfold.queries import expected_sql
+from firmfold.model import CORE_COLUMNS
 from firmfold.sources.tables import SCHEMAS
 
 NOON = datetime(2026, 3, 1, 12)
@@ -77,6 +78,20 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
 
 
+def sheet_of(spark: SparkSession, records: list[dict]) -> DataFrame:
+    """A flat sheet with the core columns and those of the records, which are numbered from 1."""
+    columns = dict.fromkeys([*CORE_COLUMNS, *(name for record in records for name in record if name != "company_id")])
+    schema = "row_no long, company_id long, " + ", ".join(f"`{name}` string" for name in columns)
+    return frame(spark, schema, [{"row_no": at, "company_id": at, **record} for at, record in enumerate(records, 1)])
+
+
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan: the final one, if it has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples; nulls sort first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -91,12 +106,12 @@ def _comparable(value):
     return tuple(map(_comparable, value)) if isinstance(value, list) else value
 
 
-def sql_differences(result: pa.Table, query: str, folder: str) -> dict:
-    """How a query's result differs from its SQL statement over the same tables; empty if it doesn't."""
+def sql_differences(result: pa.Table, sql: str, folder: str) -> dict:
+    """How a query's result differs from an SQL statement over the same tables; empty if it doesn't."""
     with duckdb.connect() as database:
         for table in [*SCHEMAS, "company_sheet"]:
             database.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        expected = pa.table(database.sql(expected_sql(query)))
+        expected = pa.table(database.sql(sql))
     if expected.column_names != result.column_names:
         return {"columns": result.column_names, "expected": expected.column_names}
     got, due = (Counter(_comparable(list(row.values())) for row in table.to_pylist()) for table in (result, expected))

@@ -1,18 +1,22 @@
 """Calls to providers and links. The clients, replies and pages are made up; nothing touches a network."""
 
 import io
+import time
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
+from firmfold import OutputFolder
 from firmfold.operators.refill import worklist
 from firmfold.plans.consolidate import consolidate, profile_rows
+from firmfold.plans.links import audit_links
 from firmfold.plans.refill import refill
 from firmfold.plans.research import research
 from firmfold.sources import calls
 from firmfold.sources.replies import markdown_rows
-from tests.support import candidate, frame, rows_of
+from tests.support import NOON, candidate, frame, rows_of, sheet_of
 
 
 def test_each_company_is_asked_once_per_provider_and_failures_are_recorded(spark, catalog):
@@ -22,7 +26,7 @@ def test_each_company_is_asked_once_per_provider_and_failures_are_recorded(spark
         return f"| ID | Source |\n| {request.splitlines()[-1].split()[0]} | {request.splitlines()[0]} |"
 
     listed = frame(spark, "company_list", [(1, "Acme"), (2, "Acme"), (3, None)])
-    replies = calls.ask(calls.profile_requests(listed, catalog, "Vexlo, morqa"), client, tasks=2)
+    replies = calls.ask(calls.profile_requests(listed, catalog, "Vexlo, morqa"), client, calls_per_task=1)
     assert rows_of(replies, "company_name", "provider", "error") == [
         ("Acme", "morqa", "TimeoutError"), ("Acme", "vexlo", None)
     ]
@@ -32,7 +36,7 @@ def test_each_company_is_asked_once_per_provider_and_failures_are_recorded(spark
 def test_a_refill_request_names_the_attribute_and_its_issues(spark, catalog):
     rows = frame(spark, "candidate_rows", [candidate(1, "1", "Acme"), candidate(2, "10", "Peru")])
     requests = calls.refill_requests(worklist(rows, catalog), catalog)
-    [reply] = calls.ask(requests, lambda _, request: request, tasks=1).collect()
+    [reply] = calls.ask(requests, lambda _, request: request).collect()
     assert reply.sr_no == 2
     assert {"Company: Acme", "Minimum: 4", "Issues with your last answer: missing row"} <= set(reply.body.splitlines())
     assert "Maximum" not in reply.body
@@ -53,9 +57,9 @@ def test_a_live_run_asks_for_just_what_fails_at_each_stage(spark, specs, catalog
         return "Peru" if attribute == "Countries" else "c. 1999"
 
     listed, providers = frame(spark, "company_list", [(1, "Acme")]), ["vexlo", "morqa"]
-    responses = calls.responses_from(client, listed, catalog, providers, tasks=1)
+    responses = calls.responses_from(client, listed, catalog, providers)
     folder = research(
-        specs, listed, responses, calls.answers_from(client, catalog, tasks=1), output, providers=providers
+        specs, listed, responses, calls.answers_from(client, catalog), output, providers=providers
     )
     found = rows_of(profile_rows(folder), "sr_no", "value", "repaired")
     assert found == [(1, "Acme", False), (2, "c. 1999", False), (10, "Peru", True)]
@@ -68,12 +72,12 @@ def test_live_refills_and_reviews_of_stored_candidates(spark, specs, catalog, tm
     offers = [("1", "Acme"), ("2", "1999"), ("1", "Acme Limited")]
     rows = frame(spark, "candidate_rows", [candidate(at, *offer) for at, offer in enumerate(offers)])
     refilled = refill(
-        rows, calls.answers_from(lambda *_: "asked", catalog, tasks=1), catalog, str(tmp_path / "refilled")
+        rows, calls.answers_from(lambda *_: "asked", catalog), catalog, str(tmp_path / "refilled")
     )
     assert rows_of(refilled.table("rows"), "sr_no", "value") == [(1, "asked"), (2, "1999"), (10, "asked")]
 
     complete = rows.union(frame(spark, "candidate_rows", [candidate(9, "10", "Peru")]))
-    reviews = calls.reviews_from(lambda _, request: request.splitlines()[-1], complete, "vexlo", tasks=1)
+    reviews = calls.reviews_from(lambda _, request: request.splitlines()[-1], complete, "vexlo")
     reviewed = consolidate(specs, complete, str(tmp_path / "reviewed"), reviews=reviews, method="llm", exports=[])
     assert rows_of(profile_rows(reviewed).where("sr_no = 1"), "value", "method") == [("Acme", "llm")]
 
@@ -87,7 +91,7 @@ def test_each_web_url_is_fetched_once_and_no_other_at_all(spark, tmp_path):
         return 200, url + "/home", "text/html", "hello", None
 
     urls = frame(spark, "url string", [("https://a.example",), ("https://a.example",), ("file:///x",), (None,)])
-    probes = rows_of(calls.probe(urls, fetch, tasks=2), "url", "status", "error")
+    probes = rows_of(calls.probe(urls, fetch, calls_per_task=1), "url", "status", "error")
     assert probes == [("file:///x", None, "invalid-scheme"), ("https://a.example", 200, None)]
     assert log.read_text() == "https://a.example\n"
 
@@ -110,3 +114,53 @@ def test_the_default_fetcher_records_failures(monkeypatch, failure, status, erro
 
     monkeypatch.setattr(calls, "urlopen", refuse)
     assert calls.fetch_page("https://a.example") == (status, "https://a.example", None, "", error)
+
+
+def test_ids_rise_across_runs_times_are_those_of_each_call_and_tasks_are_bounded(spark):
+    def client(provider, request):
+        time.sleep(0.002)
+        return str(TaskContext.get().partitionId())
+
+    requests = spark.range(60).selectExpr("id", "'vexlo' AS provider", "'the same' AS request")
+    first, second = (calls.ask(requests, client, calls_per_task=3, threads=1).collect() for _ in range(2))
+    assert max(row.call_id for row in first) < min(row.call_id for row in second)
+    assert len({row.call_id for row in first}) == len({(row.body, row.received_at) for row in first}) == 60
+    assert set(Counter(row.body for row in first).values()) == {3}
+
+
+def test_failed_refill_calls_are_recorded_and_change_no_row(spark, catalog, tmp_path, output):
+    def client(provider, request):
+        raise ConnectionError("down")
+
+    answers = calls.answers_from(client, catalog, record=str(tmp_path / "calls"))
+    refilled = refill(frame(spark, "candidate_rows", [candidate(1, "1", "Acme")]), answers, catalog, output)
+    assert rows_of(refilled.table("rows"), "value") == [("Acme",)]
+    record = OutputFolder(spark, str(tmp_path / "calls"))
+    assert rows_of(record.table("refill_calls"), "sr_no", "error") == [("10", "down"), ("2", "down")]
+    assert record.report == {"failed_calls": 2}
+
+
+def test_a_link_audit_fetches_only_what_is_new_and_a_second_one_nothing(spark, tmp_path, output):
+    log = tmp_path / "fetched"
+
+    def fetch(url):
+        with log.open("a") as file:
+            file.write(url + "\n")
+        return (
+            200, url + "#", "text/html", "Login", None
+        ) if url.endswith(("/", "rss")) else (404, url, None, "", "http")
+
+    records = [
+        {"website_url": "https://a.example/", "logo_url": "https://old.example", "registry_url": "none.example"}, {}
+    ]
+    history = frame(
+        spark, "url_probes", [{"probe_id": 2**62, "url": "https://old.example", "probed_at": NOON, "error": "network"}]
+    )
+    for fetched in (1, 0):
+        folder = audit_links(sheet_of(spark, records), str(tmp_path / "store"), output, fetch, history)
+        assert rows_of(folder.table("link_health")) == [
+            (1, 1, 3, fetched, 1, 1, 1, 1, ["logo_url", "registry_url"], True), (2, 2, 0, 0, 0, 0, 0, 0, [], False)
+        ]
+    assert sorted(log.read_text().split()) == ["https://a.example/", "https://a.example/feed", "https://a.example/rss"]
+    stored = OutputFolder(spark, str(tmp_path / "store")).table("probes")
+    assert rows_of(stored, "probe_id", "status") == [(2**62 + 1, 200), (2**62 + 2, 404), (2**62 + 3, 200)]

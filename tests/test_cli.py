@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from firmfold.cli import main
-from tests.support import data_folder
+from firmfold.model import CORE_COLUMNS
+from tests.support import data_folder, stored_rows
 
 
 @pytest.fixture
@@ -56,3 +57,20 @@ def test_an_unusable_input_is_named(run, tmp_path):
     (tmp_path / "companies.json").write_text('"Acme"')
     status, message = run("collect", "--companies", tmp_path / "companies.json")
     assert status == 2 and "not a list of companies" in message
+
+
+def test_a_sheet_headed_by_labels_reaches_the_quality_reports(run, tmp_path):
+    labels = {row["column_name"]: row["parameter"] for row in stored_rows(data_folder("sf0.001"), "attribute_specs")}
+    (tmp_path / "sheet.csv").write_text(
+        ",".join(f'"{labels[name]}"' for name in CORE_COLUMNS) + "\nAcme,A,SMB,1999,x,x\n"
+    )
+    assert run("report-quality", "--sheet", tmp_path / "sheet.csv")[0] == 0
+    assert run("report-uploads", "--input", tmp_path / "sheet.csv")[1]["files_without_core_columns"] == 0
+    report = run("audit-links", "--sheet", tmp_path / "sheet.csv", "--store", tmp_path / "probes")[1]
+    assert (report["links"], report["broken_links"], report["urls_fetched"]) == (1, 1, 0)
+
+
+def test_retries_and_refreshes_report_what_they_did(run, sheet_file, tmp_path):
+    assert run("retry", "--specs", sheet_file, "--retry-limit", 0)[1]["retries_run"] == 0
+    report = run("refresh", "--specs", sheet_file, "--published", tmp_path / "published")[1]
+    assert report["records"]["inserted"] == report["record_count"] > 0

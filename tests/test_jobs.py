@@ -11,16 +11,18 @@ from firmfold import InputError, OutputFolder
 from firmfold.model import HEADERS
 from firmfold.operators.export_contract import export_gate
 from firmfold.operators.validation import delivery_issues
+from firmfold.plans import consolidate as consolidation
 from firmfold.plans import incremental, intake, sheets
 from firmfold.plans.collect import collect_payloads
 from firmfold.plans.company_files import read_company_file, write_company_files
 from firmfold.plans.consolidate import consolidate, consolidate_payloads, profile_rows, repair_export
 from firmfold.plans.publish import PAYLOAD_TABLE, UNREADABLE_TABLE, WIDE_TABLE, publish
 from firmfold.plans.refill import refill, triage
-from firmfold.plans.research import research
+from firmfold.plans.refresh import publish_export, refresh_published
+from firmfold.plans.research import collect_with_retries, research
 from firmfold.sources.csv_files import read_flat_sheet, read_long_csv
 from firmfold.sources.payloads import read_payload_folder, read_payload_lines
-from tests.support import NOON, SPECS, answer, candidate, frame, rows_of, spec
+from tests.support import NOON, SPECS, answer, candidate, frame, rows_of, settings, spec
 
 HEADER = "| " + " | ".join(HEADERS.values()) + " |\n"
 
@@ -72,6 +74,9 @@ def test_a_whole_run_exports_publishes_and_can_be_repeated(spark, run_inputs, tm
     report = OutputFolder(spark, output).report
     assert (report["issues_before"], report["issues_after_each_retry"], report["retries_run"]) == (3, [2, 1], 2)
     assert (report["provider_coverage"], report["coverage_passed"]) == ({"ok": 1, "failed": 2}, False)
+    assert rows_of(
+        second.table("retry_log").where("provider = 'dunik'"), "round_no", "failing_ids"
+    ) == [(1, [1, 2]), (2, [1])]
     assert report["passed"] and len(report["export_checks"]) == 5
 
     before, after = (OutputFolder(spark, target, version) for version in (1, 2))
@@ -182,12 +187,12 @@ def test_writing_a_company_again_replaces_only_its_own_rows(spark, output):
 def test_a_folder_with_one_payload_per_file_is_read_without_its_subfolders(spark, tmp_path, output):
     payload = json.dumps({"company_name": "Acme", "rows": [{"ID": "1"}, "no object"]}, indent=2)
     (tmp_path / "in" / "older").mkdir(parents=True)
-    files = {"a.json": payload, "cut.json": payload[:30], "a.txt": payload, "older/b.json": payload}
+    files = {"a.json": payload, "cut.json": payload[:30], "a.txt": payload, "older/b.json": payload, "é 5%+.json": ""}
     for name, content in files.items():
         (tmp_path / "in" / name).write_text(content)
     folder = intake.load_payload_rows(read_payload_folder(spark, str(tmp_path / "in")), output)
     assert rows_of(folder.table("rows"), "row_pos", "id") == [(1, "1"), (2, None)]
-    assert [Path(path).name for (path,) in rows_of(folder.table("rejected"))] == ["cut.json"]
+    assert [Path(path).name for (path,) in rows_of(folder.table("rejected"))] == ["cut.json", "é 5%+.json"]
 
 
 def test_reviews_that_do_not_parse_are_reported(spark, catalog, output):
@@ -231,3 +236,161 @@ def test_unusable_exports_and_sheets_are_refused_by_name(spark, catalog, tmp_pat
     with pytest.raises(InputError, match="no company"):
         sheets.format_flat_sheet(nameless.path("long_csv"), catalog, output)
     assert not Path(output).exists()
+
+
+def test_csv_files_whose_columns_are_in_different_orders_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,note\nAcme,1\n", encoding="utf-8-sig")
+    (tmp_path / "b.csv").write_text('"name",note\r\nBolt,2\r\n')
+    assert rows_of(read_flat_sheet(spark, str(tmp_path)), "name") == [("Acme",), ("Bolt",)]
+    (tmp_path / "c.csv").write_text("note,name\n3,Core\n")
+    with pytest.raises(InputError, match="a.csv and .*c.csv have different headers"):
+        read_flat_sheet(spark, str(tmp_path))
+
+
+def test_retries_leave_a_company_without_issues_exactly_as_it_was(spark, catalog, tmp_path):
+    clean = [candidate(at, given, "x", company_name="Tidy") for at, given in enumerate(["1", "2", "10", "note"])]
+    failing = [candidate(10 + at, given, "x") for at, given in enumerate(["1", "1", "2", "99", "note"])]
+    answers = frame(spark, "refill_answers", [answer(1, 10, "round1", "Peru")])
+
+    folder = refill(frame(spark, "candidate_rows", clean + failing), answers, catalog, str(tmp_path / "mixed"), 3)
+    assert rows_of(folder.table("rows"), "row_id") == [(None,), (0,), (1,), (2,), (3,), (11,), (12,)]
+    for tidy_all, kept in [(False, 4), (True, 3)]:
+        folder = refill(
+            frame(spark, "candidate_rows", clean), answers, catalog, str(tmp_path / "clean"), tidy_all=tidy_all
+        )
+        assert folder.report == {"issues_before": 0, "issues_after_each_retry": []}
+        assert rows_of(folder.table("rows"), "row_id") == [(at,) for at in range(kept)]
+
+
+def test_a_later_merge_takes_late_rows_and_more_rows_of_the_last_month(spark, catalog, output):
+    offers = [(1, "1", "a"), (2, "1", "ab"), (1, "1", "late but best"), (2, "2", "1999")]
+    rows = [
+        candidate(10 * at, *offer, generated_at=datetime(2026, month, 9)) for at, (month, *offer) in enumerate(offers)
+    ]
+    for size, version in [(2, 2), (4, 4), (4, 4)]:
+        batches = incremental.monthly_batches(frame(spark, "candidate_rows", rows[:size]), "generated_at")
+        folder = incremental.merge_candidate_batches(batches, catalog, output)
+        assert folder.version == version
+    assert rows_of(folder.table(incremental.BEST_ROWS), "sr_no", "value") == [(1, "late but best"), (2, "1999")]
+
+
+@pytest.mark.parametrize("table", [PAYLOAD_TABLE, WIDE_TABLE])
+def test_late_upserts_leave_the_table_as_if_they_had_come_in_time(spark, output, table):
+    january, february = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    arrivals = list(
+        enumerate([(1, january), (2, february), (3, february), (1, january), (2, january), (3, february), (4, january)])
+    )
+    if table == PAYLOAD_TABLE:
+        rows = [(at, str(at), time, json.dumps({"company_name": str(key)})) for at, (key, time) in arrivals]
+        schema, upsert, shown = "payload_files", incremental.upsert_payload_batches, [
+            "int(company_name)", "source_file"
+        ]
+    else:
+        rows = [(at, key, time, str(at)) for at, (key, time) in arrivals]
+        schema = "row_no long, company_id long, exported_at timestamp_ntz, name string"
+        upsert, shown = incremental.upsert_sheet_batches, ["company_id", "name"]
+    for size in (3, 7, 7):
+        grown = frame(spark, schema, rows[:size])
+        folder = upsert(spark, incremental.monthly_batches(grown, grown.columns[2]), output)
+    assert folder.version == 4
+    assert rows_of(folder.table(table).selectExpr(*shown, "created_at", "updated_at")) == [
+        (1, "3", january, january),
+        (2, "1", january, february),
+        (3, "5", february, february),
+        (4, "6", january, january),
+    ]
+
+
+def test_an_unreadable_file_is_set_aside_once_however_often_it_comes(spark, output):
+    files = frame(spark, "payload_files", [(1, "p", NOON, "{"), (2, "p", NOON, ""), (2, "p", NOON, "")])
+    folder = incremental.upsert_payload_batches(spark, incremental.monthly_batches(files, "written_at"), output)
+    assert rows_of(folder.table(UNREADABLE_TABLE)) == [("p", "")]
+
+
+def payload_of(company, values):
+    rows = [dict(zip(HEADERS.values(), [given, "c", "Atomic", "p", value, "s"])) for given, value in values.items()]
+    return json.dumps({"company_name": company, "provider": "vexlo", "rows": rows})
+
+
+def test_payload_files_are_reviewed_repaired_exported_in_order_and_published(spark, specs, tmp_path):
+    names, whole = [f"C{number:02}" for number in range(12)], {"10": "Peru", "2": "1999", "1": "A name"}
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / f"{name}.json").write_text(payload_of(name, {"2": "soon"} if name == "C01" else whole))
+    (tmp_path / "in" / "empty.json").touch()
+    reviews = frame(spark, "review_responses", [(1, "C00", NOON, payload_of("C00", whole | {"1": "Picked"}))])
+    answers = [answer(1, 1, "consolidate", " Mended ", company_name="C01", provider="morqa")]
+    options = {"reviews": reviews, "method": "llm", "strict": True, "first_id": 5, "repair_provider": "morqa"}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files, target = read_payload_folder(spark, str(tmp_path / "in")), str(tmp_path / "published")
+        folder = consolidate_payloads(
+            specs,
+            files,
+            str(tmp_path / "run"),
+            answers=frame(spark, "refill_answers", answers),
+            target=target,
+            **options,
+        )
+    assert rows_of(
+        profile_rows(folder).where("company_id < 7 AND sr_no < 10"), "value", "method", "repaired", "errors"
+    ) == [
+        ("1999", "llm", False, []),
+        ("Mended", "deterministic", True, []),
+        ("Picked", "llm", False, []),
+        ("soon", "deterministic", False, ["regex mismatch", "not integer"]),
+    ]
+    assert [int(row["company_id"]) for row in csv_records(folder.path("wide_csv"))] == list(range(5, 17))
+    long_rows = [(row["company_name"], row["ID"]) for row in csv_records(folder.path("long_csv"))]
+    assert long_rows == [(name, given) for name in names for given in ("1", "2", "10")]
+    assert (folder.report["passed"], folder.table("rejected").count()) == (False, 1)
+    assert OutputFolder(spark, target).report["rows_upserted"] == {WIDE_TABLE: 12, PAYLOAD_TABLE: 12}
+
+
+def test_a_flawless_run_whose_export_fails_its_checks_is_redone_by_review(spark, specs, output, monkeypatch):
+    verdicts = iter([{"id_set": False}, {"id_set": True}])
+    monkeypatch.setattr(consolidation, "gate_verdicts", lambda *_: next(verdicts))
+    files = frame(
+        spark, "path string, content string", [("a", payload_of("Acme", dict.fromkeys(["1", "2", "10"], "x")))]
+    )
+    report = consolidate_payloads(specs, files, output, reviews=frame(spark, "review_responses", [])).report
+    assert (report["consolidation_method"], report["passed"]) == ("llm", True)
+
+
+def test_each_retry_is_logged_and_an_outage_is_noted_in_its_payload(spark, run_inputs, output):
+    for _ in range(2):
+        folder = collect_with_retries(*run_inputs, output, providers="vexlo,morqa")
+        assert rows_of(folder.table("retry_log").drop("company_name")) == [
+            (1, "morqa", [1, 2], [1, 2], True, 1, 1),
+            (1, "vexlo", [1, 2], [1], False, 1, 0),
+            (2, "morqa", [1], [], False, 1, 0),
+            (2, "vexlo", [1], [1], True, 0, 0),
+        ]
+    assert [
+        folder.report[name] for name in ("retries_run", "payloads_updated", "outages", "issues_left")
+    ] == [2, 2, 2, 0]
+    morqa, _ = documents(OutputFolder(spark, output, version=1).path("provider_json"))
+    assert morqa["validation"]["issues"] == ["provider_error: timeout", "regeneration_error: no answer in round1"]
+
+
+def test_a_refresh_keeps_known_ids_and_numbers_new_companies_on(spark, specs, tmp_path):
+    whole = {"1": "A name", "2": "1999", "10": "Peru"}
+    lines = [(name, *cell) for name in (" Same", "Gone", "Edited") for cell in whole.items()]
+    export = [
+        {"line_no": at, "company_name": name, "id": given, "value": value}
+        for at, (name, given, value) in enumerate(lines)
+    ]
+    offers = [(name, *cell) for name in ("Same", "Zeta", "Same ") for cell in whole.items()] + [("Edited", "2", "1999")]
+    rows = [candidate(at, given, value, company_name=name) for at, (name, given, value) in enumerate(offers)]
+    target, reports = str(tmp_path / "published"), []
+    for _ in range(2):
+        publish_export(specs, frame(spark, "export_rows", export), target)
+        reports.append(refresh_published(specs, frame(spark, "candidate_rows", rows), str(tmp_path / "run"), target))
+    assert rows_of(reports[0].table("changes")) == [
+        (1, "unchanged", 0), (2, "kept", 0), (3, "updated", 2), (4, "inserted", 0), (5, "inserted", 0)
+    ]
+    assert reports[1].report["records"] == {"inserted": 0, "updated": 0, "unchanged": 4, "kept": 1}
+    final = OutputFolder(spark, target).table(WIDE_TABLE)
+    assert rows_of(final, "company_id", "company_name", "countries") == [
+        (1, "Same", "Peru"), (2, "Gone", "Peru"), (3, "Edited", "Not Found"), (4, "Same ", "Peru"), (5, "Zeta", "Peru")
+    ]
+    assert final.where("company_id <= 3").select("created_at").distinct().count() == 1

@@ -1,27 +1,20 @@
-"""Own rules, sheets that lack columns, and the acceptance cases."""
+"""Own rules, band edges, very long cells, and sheets that lack columns or name them by labels."""
 
 import shutil
-from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from firmfold import InputError
-from firmfold.model import CORE_COLUMNS
-from firmfold.plans.sheets import report_quality
-from firmfold.queries import exports, rules
-from firmfold.rules.cases import case_verdicts
+from firmfold import Catalog, InputError
+from firmfold.operators.strict import field_issues, wide_record_errors
+from firmfold.plans.sheets import report_quality, report_uploaded_sheets
+from firmfold.queries import expected_sql, exports, rules
 from firmfold.rules.configured import RuleBook
-from firmfold.rules.grading import FAIL, PASS, WARNING, Rule, grade, must
+from firmfold.rules.grading import ACCEPTABLE, FAIL, PASS, WARNING, Rule, grade, must
+from firmfold.rules.standard import MARGIN_BANDS, RATE_BANDS, RATIO_BANDS
 from firmfold.sources.tables import SCHEMAS
-from tests.support import NOON, data_folder, frame, rows_of, sql_differences, stored_rows
-
-
-def sheet_of(spark, records):
-    columns = dict.fromkeys([*CORE_COLUMNS, *(name for record in records for name in record)])
-    schema = "row_no long, company_id long, " + ", ".join(f"`{name}` string" for name in columns)
-    return frame(spark, schema, [{"row_no": at, "company_id": at, **record} for at, record in enumerate(records, 1)])
+from tests.support import NOON, candidate, data_folder, frame, rows_of, sheet_of, spec, sql_differences, stored_rows
 
 
 def test_own_rules_grade_any_column(spark):
@@ -72,43 +65,127 @@ def test_the_report_on_an_export_is_that_on_its_flat_sheet(spark, tmp_path):
         shutil.copyfile(f"{tables}/{table}.parquet", with_sheet / f"{table}.parquet")
     pq.write_table(pa.Table.from_pylist(records), with_sheet / "company_sheet.parquet")
     report = rules.export_quality_report(spark, tables).toArrow()
-    assert sql_differences(report, "sheet_quality_report", str(with_sheet)) == {}
+    assert sql_differences(report, expected_sql("sheet_quality_report"), str(with_sheet)) == {}
+
+
+def test_uploaded_sheets_are_mapped_by_their_own_headers_and_judged_apart(spark, specs, output):
+    files = [
+        " INCORPORATION_YEAR ,Name,Incorporation_Year,Colour\n1999,Acme,2999,red\n\n2030\n",
+        "net_margin_pct,incorporation_year\n0,soon,surplus\n",
+        "name\n",
+    ]
+    uploads = frame(spark, "input_files", [(at, "sheet", f"{at}.csv", text.encode()) for at, text in enumerate(files)])
+    folder = report_uploaded_sheets(uploads, specs, frame(spark, "sheet_rules", []), output, 2026)
+    assert rows_of(folder.table("rule_outcomes"), "upload_id", "rule", "checked", "failed", "first_failed_record") == [
+        (0, "incorporation_year", 2, 1, 2), (1, "incorporation_year", 1, 1, 1), (1, "net_margin_pct", 1, 0, None)
+    ]
+    assert rows_of(folder.table("files"), "upload_id", "unmapped_headers") == [(0, ["Colour"]), (1, []), (2, [])]
+    assert folder.report == {"files": 3, "files_without_records": 1, "files_without_core_columns": 3}
+
+
+def test_cells_of_a_hundred_thousand_entries_are_judged_to_their_end(spark):
+    fine = ",".join(["Peru"] * 100_000)
+    columns = ["operating_countries", "partnership_ecosystem", "industry_associations"]
+    sheet = sheet_of(spark, [dict.fromkeys(columns, cell) for cell in (fine, fine + ",/")])
+    given = [rule for rule in stored_rows(data_folder("sf0.001"), "sheet_rules") if rule["column_name"] in columns]
+    own = {
+        "rule_id": "own",
+        "family": "custom",
+        "column_name": columns[0],
+        "selector": "^(P|e|r|u|,)+",
+        "pattern": r"(\w+,?)*+",
+    }
+    book = RuleBook(sheet, frame(spark, "sheet_rules", [*given, own]))
+    assert rows_of(book.list_formats(), "row_no", "status") == [(1, PASS)] * 3 + [(2, FAIL)] * 3
+    assert rows_of(book.custom_outcomes(), "selected", "passed", "first_failed_row") == [(2, 1, 2)]
+
+    attributes = [spec(1, columns[0], regex_pattern=r"^\w+(,\w+)*$"), spec(2, columns[1], regex_pattern="Peru")]
+    catalog = Catalog.of(frame(spark, "attribute_specs", attributes))
+    assert rows_of(wide_record_errors(sheet, catalog), "row_no", "error_count") == [(1, 0), (2, 1)]
+    rows = [
+        candidate(1, "1", fine),
+        candidate(2, "1", fine + ",/", run_id=2),
+        candidate(3, "2", "Chad"),
+        candidate(4, "2", fine),
+    ]
+    found = rows_of(field_issues(frame(spark, "candidate_rows", rows), catalog), "row_id", "issue")
+    assert found == [(2, "regex mismatch"), (3, "regex mismatch")]
+
+
+BAND_EDGES = {
+    "cac_ltv_ratio": {PASS: ["0", "0.2", "0.5"], WARNING: ["0.01", "0.19", "0.51", "1"], FAIL: ["-0.1", "1.01", "∞"]},
+    "burn_multiplier": {PASS: ["0"], ACCEPTABLE: ["0.01", "1.5"], WARNING: ["1.51", "1.99"], FAIL: ["-0.1", "2", "x"]},
+    "fixed_vs_variable_pay": {
+        PASS: ["1:99", "99:1"], ACCEPTABLE: ["100:0", "FIXED only"], WARNING: ["0:100"], FAIL: ["50:51", "50/50"]
+    },
+    "churn_rate": {PASS: ["0", "4.99%", "5.01", "99.99"], WARNING: ["<5%"], FAIL: ["-0.01", "100", "5 or so", "1.234"]},
+    "employee_turnover": {PASS: ["0", "19.9", "20.1", "99.9"], WARNING: ["20% a year"], FAIL: ["-1", "100", "low"]},
+    "customer_concentration_risk": {PASS: ["0", "49.9", "50.1", "99.9"], WARNING: ["50"], FAIL: ["-1", "100"]},
+    "r_and_d_investment": {
+        PASS: ["0.1", "99.9"], ACCEPTABLE: ["100.1"], WARNING: ["0", "100"], FAIL: ["-0.1"], None: ["x"]
+    },
+    "sales_marketing_spend_pct": {
+        PASS: ["-1", "0.1", "99.9"], ACCEPTABLE: ["100.1"], WARNING: ["0", "100"], None: ["x"]
+    },
+    "operating_margin_pct": {
+        PASS: ["-101", "-99", "99", "101"], ACCEPTABLE: ["0"], WARNING: ["-100", "100"], None: ["x"]
+    },
+    "net_margin_pct": {PASS: ["-101", "-99", "99", "101"], ACCEPTABLE: ["0"], WARNING: ["-100", "100"], None: ["x"]},
+    "ebitda_margin_pct": {PASS: ["-101", "-99", "100"], ACCEPTABLE: ["0"], WARNING: ["-100", "100.1"], None: ["x"]},
+    "customer_payback_period": {
+        PASS: ["1", "11", "13", "23.9"], ACCEPTABLE: ["12"], WARNING: ["0", "24"], FAIL: ["Infinite"]
+    },
+}
+
+
+def test_both_sides_of_every_band_edge(spark):
+    due = [
+        (column, cell, status)
+        for column, bands in BAND_EDGES.items()
+        for status, cells in bands.items()
+        for cell in cells
+    ]
+    sheet = sheet_of(spark, [{column: cell} for column, cell, _ in due])
+    graded = grade(sheet, [*RATIO_BANDS, *RATE_BANDS, *MARGIN_BANDS])
+    assert [row[1:] for row in rows_of(graded, "row_no", "rule", "cell", "status")] == due
 
 
-def test_a_case_judges_only_its_first_sample(spark):
+def test_every_outcome_of_a_custom_rule(spark):
+    sheet = sheet_of(spark, [{"name": name} for name in ("NULL", " a1 ", None, "b", "a", "a")])
+    settings = [
+        ("name", "a", r"a\d"), ("name", None, r"\w+"), ("name", "z", None), ("name", None, "("), ("gone", None, "(")
+    ]
+    table = [
+        dict(zip(["column_name", "selector", "pattern"], rule), rule_id=str(at), family="custom")
+        for at, rule in enumerate(settings)
+    ]
+    assert rows_of(RuleBook(sheet, frame(spark, "sheet_rules", table)).custom_outcomes()) == [
+        ("0", "fail", 3, 1, 2, 2, 5),
+        ("1", "pass", 4, 4, 0, 2, None),
+        ("2", "no_sample", 0, 0, 0, None, None),
+        ("3", "bad_rule", 0, 0, 0, None, None),
+        ("4", "missing_column", 0, 0, 0, None, None),
+    ]
+
+
+def test_every_outcome_of_a_namesake_rule(spark):
     records = [
-        {
-            "burn_rate": "0 now, 5 later",
-            "churn_rate": "5%",
-            "incorporation_year": "1999",
-            "website_url": "https://a.example",
-        },
-        {"burn_rate": "7", "churn_rate": "5 or so", "incorporation_year": "soon", "nature_of_company": "Private"},
-        {"nature_of_company": "Private", "name": "Acme"},
+        (1, "Ajax", "old"),
+        (1, "Ajax One", "SMB"),
+        (2, "AJAX Two", "Startup"),
+        (3, "Bolt", "SMB"),
+        (4, "Bolt", "Startup"),
+        (5, "Core A", "SMB"), (6, "Core B", "NULL"), (7, "Dune", None), (8, None, "SMB"),
+    ]
+    sheet = sheet_of(spark, [dict(zip(["company_id", "name", "category"], record)) for record in records])
+    selectors = {"ajax": "category", "bolt": "category", "core": "category", "dune": "category", "jax": "gone"}
+    table = [
+        {"rule_id": s, "family": "namesake", "selector": s, "compare_columns": [name]} for s, name in selectors.items()
+    ]
+    assert rows_of(RuleBook(sheet, frame(spark, "sheet_rules", table)).namesake_outcomes()) == [
+        ("ajax", 2, 2, 1, "pass"),
+        ("bolt", 2, 1, 1, "duplicate_names"),
+        ("core", 2, 2, 0, "no_difference"),
+        ("dune", 1, 1, 0, "too_few"),
+        ("jax", 2, 2, 0, "missing_column"),
     ]
-    probes = frame(spark, "url_probes", [{"probe_id": 1, "url": "https://a.example", "probed_at": NOON, "status": 200}])
-    book = RuleBook(sheet_of(spark, records), frame(spark, "sheet_rules", []))
-    verdicts = case_verdicts(book, probes, 2026).collect()
-    found = {(v.family, v.rule, v.selector): (v.row_no, v.outcome) for v in verdicts}
-    assert found["sign_rules", "burn_rate", "array_max(numbers) > 0"] == (1, "failed")
-    assert found["rate_bands", "churn_rate", "number = 5"] == (1, "passed")
-    assert found["rate_bands", "churn_rate", "number = 0"] == (None, "skipped_no_sample")
-    assert found["margin_bands", "net_margin_pct", "number = 0"] == (None, "skipped_missing_column")
-    assert found["private_company_rules", "name", "true"] == (2, "failed")
-    assert found["link_rules", "website_url", "reachable"] == (1, "passed")
-    assert found["link_rules", "website_url", "broken"] == (None, "skipped_no_sample")
-    assert [(v.row_no, v.outcome) for v in verdicts if v.rule == "year"] == [(2, "passed")]
-
-
-def test_all_cases_run_and_find_the_first_row_of_their_rule(spark):
-    tables = data_folder("sf0.01")
-    verdicts = rules.rule_case_verdicts(spark, tables).collect()
-    assert len({(v.family, v.case_no) for v in verdicts}) == len(verdicts) == 384
-    assert Counter(v.outcome for v in verdicts)["passed"] > 300
-    graded = sorted(rules.rate_bands(spark, tables).collect())
-    relations = {"<": float.__lt__, "=": float.__eq__, ">": float.__gt__}
-    for verdict in (v for v in verdicts if v.family == "rate_bands"):
-        _, relation, bound = verdict.selector.split()
-        of_rule = (row for row in graded if row.rule == verdict.rule and row.number is not None)
-        samples = [(row.row_no, row.status) for row in of_rule if relations[relation](row.number, float(bound))]
-        assert (verdict.row_no, verdict.actual) == (samples or [(None, None)])[0]
