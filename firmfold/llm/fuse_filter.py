@@ -71,5 +71,7 @@ class FuseFilter:
     def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, length = scrambled(keys, self.seed), np.uint64(self.segment_length)
         first_segment = (hashes >> np.uint64(16)) % np.uint64(len(self.cells) // self.segment_length - _ARITY + 1)
-        slots = [(first_segment + np.uint64(step)) * length + scrambled(hashes, step) % length for step in range(_ARITY)]
+        slots = [
+            (first_segment + np.uint64(step)) * length + scrambled(hashes, step) % length for step in range(_ARITY)
+        ]
         return np.array(slots, np.int64), hashes.astype("<u2")

@@ -2,11 +2,11 @@
 
 Every word scores above zero and every tag below. How much is learned from labelled pages, as the log odds
 of two features: the token's kind, and whether it lies in the part of the page most likely to be the
-article. One linear scan then finds the contiguous region with the highest sum.
+article. One linear scan then finds the contiguous region with the highest sum, and its blocks are kept whole.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.llm.frames import packed, unpacked
-from firmfold.llm.html_tokens import BLOCKS, HEADINGS, TEXT_BLOCKS, Page, Token
+from firmfold.llm.html_tokens import BLOCKS, HEADINGS, TEXT_BLOCKS, Element, Page, Token
 from firmfold.llm.tasks import per_row, rows_in
-from firmfold.llm.text import or_empty
+from firmfold.llm.text import decodable
 
 SAMPLE_PAGES = 2000
 
@@ -85,29 +85,41 @@ def _prose_words(token: Token) -> int:
 def _declared_article(page: Page) -> range | None:
     """The tokens of the element with the most prose that is marked as an article, or else as the main part."""
     so_far = list(accumulate(map(_prose_words, page.tokens), initial=0))
-    sizes = {part: so_far[part.end] - so_far[part.start] for part in page.elements if part.in_article and part.is_article}
+    sizes = {
+        part: so_far[part.end] - so_far[part.start] for part in page.elements if part.in_article and part.is_article
+    }
     # A teaser beside an unmarked text is marked as an article too, but has no title and few of the words.
     credible = [part for part, size in sizes.items() if size and (part.holds_title or 4 * size >= so_far[-1])]
     best = max(credible, key=lambda part: (part.holds_title, part.name == "article", sizes[part]), default=None)
     return best and range(best.start, best.end)
 
 
+def _family(container: Element) -> tuple:
+    return container.parent, container.name, container.attributes.get("class")
+
+
 def _densest_part(page: Page) -> range:
-    """The tokens of the container with the most prose of its own, of its like-named siblings, and of their title."""
-    sizes = Counter()
-    for token in page.tokens:
-        sizes[token.element.container] += _prose_words(token)
-    if not sizes.total():
+    """The tokens of the container with the most prose of its own, of its like-named siblings, and of their title.
+
+    Sibling divs that hold bare text stand in for paragraphs, so they count together.
+    """
+    sizes, members = Counter(), defaultdict(list)
+    for token in filter(_prose_words, page.tokens):
+        container = token.element.container
+        is_paragraph = container.name == "div" and token.element.block is container
+        part = _family(container) if is_paragraph else container
+        sizes[part] += token.n_words * (1 + container.holds_title)
+        members[part].append(container)
+    if not sizes:
         return range(0)
-    densest = max(sizes, key=lambda part: sizes[part] * (1 + part.holds_title))
-    family = (densest.parent, densest.name, densest.attributes.get("class"))
-    named = densest.name == "section" or family[-1]
-    parts = [part for part in sizes if named and (part.parent, part.name, part.attributes.get("class")) == family]
-    start, end = min(part.start for part in parts or [densest]), max(part.end for part in parts or [densest])
-    titles = [part for part in page.elements if part.name == "h1" and not part.furniture and part.end <= start]
-    if titles and not densest.holds_title:
-        if sum(map(_prose_words, page.tokens[titles[-1].end : start])) <= _WORDS_AFTER_TITLE:
-            start = titles[-1].start
+    parts = members[max(sizes, key=sizes.get)]
+    _, name, classes = family = _family(parts[0])
+    if name == "section" or classes:
+        parts = [element for element in page.elements if _family(element) == family]
+    start, end = min(part.start for part in parts), max(part.end for part in parts)
+    titles = [part for part in page.elements if part.name == "h1" and not part.furniture and part.start < end]
+    if titles and sum(map(_prose_words, page.tokens[titles[-1].end : start])) <= _WORDS_AFTER_TITLE:
+        start = min(start, titles[-1].start)
     return range(start, end)
 
 
@@ -127,13 +139,14 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
 def _main_text(markup: str, weights: Mapping[str, float]) -> str:
     page = Page(markup)
     declared = _declared_article(page)
-    zones = _zones(page, declared, "declared article") if declared else _zones(page, _densest_part(page), "densest part")
+    zones = _zones(page, declared or _densest_part(page), "declared article" if declared else "densest part")
     scores = []
     for token, zone in zip(page.tokens, zones, strict=True):
         odds = weights[_kind(token)] + weights[zone]
         scores.append(min(odds, -_LEAST_COST) if token.tag else token.n_words * max(odds, _LEAST_GAIN))
     region = best_region(scores)
-    return "\n".join(text for _, text in _blocks(page.tokens[region.start : region.stop]))
+    touched = (text for block, text in _blocks(page.tokens) if block.start < region.stop and region.start < block.stop)
+    return "\n".join(touched)
 
 
 def _labelled_region(page: Page, main_text: str) -> range:
@@ -166,10 +179,11 @@ def fit_weights(pages: DataFrame, label: str | None = None, sample_pages: int =
     article in its markup is labelled by that, and others teach nothing.
     """
     known = F.col(label) if label else F.lit(None)
-    rows = pages.select(or_empty("html").alias("html"), known.cast("string").alias("main_text"))
+    rows = pages.select(decodable("html").alias("html"), known.cast("string").alias("main_text"))
     lot = F.xxhash64("html", "main_text")
     drawn = rows.where(F.pmod(lot, F.lit(max(pages.count(), 1))) < sample_pages).distinct()
-    counted = drawn.orderBy(lot).limit(sample_pages).mapInArrow(_count_features, "feature string, content boolean, n bigint")
+    sample = drawn.orderBy(lot).limit(sample_pages)
+    counted = sample.mapInArrow(_count_features, "feature string, content boolean, n bigint")
     counts = {(row[0], row[1]): row[2] for row in counted.groupBy("feature", "content").sum("n").collect()}
 
     def log_odds(feature: str, prior: float) -> float:
@@ -189,5 +203,5 @@ def extract_text(pages: DataFrame, weights: Mapping[str, float] | None = None) -
     ``weights`` are fitted on the pages unless given. Rows are handled one by one, without a shuffle.
     """
     main_text = partial(_main_text, weights=dict(fit_weights(pages) if weights is None else weights))
-    extracted = packed(pages, text=per_row(main_text, "string", or_empty("html")))
+    extracted = packed(pages, text=per_row(main_text, "string", decodable("html")))
     return unpacked(extracted.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars")

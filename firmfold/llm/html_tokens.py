@@ -5,7 +5,7 @@ The markup is read as leniently as a browser would: elements may stay open, and
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,7 +41,14 @@ FURNITURE_WORDS = frozenset([
 _DESCRIBING_WORDS = frozenset(["has", "no", "with", "without", "tag", "category"])
 
 # The open elements that a start tag ends, as in "<li>one<li>two". Any block ends a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -50,6 +57,8 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -74,8 +83,8 @@ class Element:
     @property
     def is_article(self) -> bool:
         """Whether the author declares this to be an article, or the page's main part."""
-        declared = self.attributes.get("role") in ("article", "main") or self.attributes.get("itemprop") == "articleBody"
-        return declared or self.name in ("article", "main")
+        named = {self.name, self.attributes.get("role")} & {"article", "main"}
+        return bool(named) or self.attributes.get("itemprop") == "articleBody"
 
     @property
     def looks_like_furniture(self) -> bool:
@@ -87,7 +96,7 @@ class Element:
             return False
         if "hidden" in given or given.get("role") in FURNITURE_ROLES or _HIDING_STYLE.search(given.get("style", "")):
             return True
-        if self.name in HEADINGS:
+        if self.name in HEADINGS or self.block.name == "pre":
             return False
         for name in f"{given.get('class', '')} {given.get('id', '')}".split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
@@ -133,10 +142,10 @@ class Page:
         root.block = root.container = root
         self.tokens: list[Token] = []
         self.elements = [root]
-        self._open = Counter()
+        self._open: dict[str, list[Element]] = defaultdict(list)
         for piece in _pieces(markup):
             if isinstance(piece, str):
-                text = html.unescape(piece)
+                text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", piece))
                 self.tokens.append(Token(self._current, text=text, n_words=len(text.split())))
                 self._current.n_words += self.tokens[-1].n_words
             elif piece[0]:
@@ -163,15 +172,19 @@ class Page:
         element.holds_title = name in ("h1", "main")
         self.elements.append(element)
         self.tokens.append(Token(element, name))
-        self._open[name] += 1
+        self._open[name].append(element)
         if name in VOID or (attribute_text.endswith("/") and name not in BLOCKS and name != "a"):
             self._close()
 
     def _end(self, name: str) -> None:
+        """Close the latest element of this name and all within it. An inline element's end closes no block."""
         if not self._open[name]:
             if name in ("p", "br"):
                 self.tokens.append(Token(self._current, name))
             return
+        is_inline = name not in BLOCKS and name not in FURNITURE_TAGS
+        if is_inline and self._open[name][-1].block is not self._current.block:
+            return
         while self._current.name != name:
             self._close()
         self.tokens.append(Token(self._current, name))
@@ -182,7 +195,7 @@ class Page:
         element.end = len(self.tokens)
         self._current.n_words += element.n_words
         self._current.holds_title |= element.holds_title
-        self._open[element.name] -= 1
+        self._open[element.name].pop()
 
     def _mark_furniture(self) -> None:
         """An element with the title and most of the words wraps the page, whatever it is called."""

@@ -17,6 +17,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The text as Python can take it: null as empty, and bytes that aren't UTF-8 replaced."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of the text, with null as empty."""
     return or_empty(text).cast("binary")

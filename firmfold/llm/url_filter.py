@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from firmfold.functions.literals import constant
 from firmfold.llm.frames import packed, unpacked
 from firmfold.llm.tasks import once_per_worker, per_row
-from firmfold.llm.text import ascii_lower, or_empty
+from firmfold.llm.text import ascii_lower, decodable
 from firmfold.operators.grouping import computed_once
 
 ALLOW, BLOCK = "allow", "block"
@@ -133,7 +133,7 @@ def _reader(frame: DataFrame, lexicon: Lexicon) -> Callable[[], _Reader]:
 
 def url_parts(url: Column | str) -> dict[str, Column]:
     """The ``host``, with A to Z in lower case, and the ``path`` after a URL's first ``://``; else both are empty."""
-    url = or_empty(url)
+    url = decodable(url)
     return {"host": ascii_lower(F.regexp_extract(url, _ADDRESS, 1)), "path": F.regexp_extract(url, _ADDRESS, 2)}
 
 
@@ -154,8 +154,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """The ``size`` commonest words in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones."""
     found = F.concat(
-        F.regexp_extract_all(or_empty("html"), F.lit(_PROSE_WORD), 0),
-        F.regexp_extract_all(or_empty("url"), F.lit(_HYPHENATED_WORD), 0),
+        F.regexp_extract_all(decodable("html"), F.lit(_PROSE_WORD), 0),
+        F.regexp_extract_all(decodable("url"), F.lit(_HYPHENATED_WORD), 0),
     )
     words = pages.select(F.explode(found).alias("word")).where(F.length("word") <= _LONGEST_WORD)
     commonest = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(size)
@@ -221,5 +221,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), model: UrlModel | N
         "read", per_row(read, "host_words array<string>, score double", host, path)
     )
     verdict = F.coalesce("fitting.verdict", F.when(F.col("read.score") > 0, BLOCK).otherwise(ALLOW))
-    judged = scored.select("*", "read.*", F.concat("fitting.host", "fitting.path").alias("rule"), verdict.alias("verdict"))
+    rule = F.concat("fitting.host", "fitting.path")
+    judged = scored.select("*", "read.*", rule.alias("rule"), verdict.alias("verdict"))
     return unpacked(judged, "host", "path", "rule", "verdict", "host_words", "score")

@@ -95,7 +95,8 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
         F.max("capture").alias("original"),
         ((F.count("*") > 1) & (F.min("proof") == F.max("proof"))).alias("repeated"),
     )
-    matched = KeyedTable(groups.where("repeated").drop("repeated"), ["payload_digest"]).join_to(records.select(*_COLUMNS))
+    originals = KeyedTable(groups.where("repeated").drop("repeated"), ["payload_digest"])
+    matched = originals.join_to(records.select(*_COLUMNS))
 
     revisits = F.col("original.record_id") != F.col("record_id")
     fresh_id = _record_id("record_id", F.col("original.record_id").alias("refers_to_id"))
@@ -143,7 +144,9 @@ def _labelled_sha1(digest: bytes) -> str:
 def _member(record: dict) -> bytes:
     """A record as a gzip member of its own, with lengths and digests that match what it now holds."""
     block = (record["http_headers"] or b"") + (record["payload"] or b"")
-    values = record | {name: record[name] and quote(record[name], _URI_MARKS) for name in ("target_uri", "refers_to_uri")}
+    values = record | {
+        name: record[name] and quote(record[name], _URI_MARKS) for name in ("target_uri", "refers_to_uri")
+    }
     if (digest := record["payload_digest"]) and ":" not in digest:
         values["payload_digest"] = _labelled_sha1(bytes.fromhex(digest))
     fields = {field: values[name] for name, field in _FIELDS.items()} | {
@@ -211,7 +214,9 @@ def _record(fields: dict[str, str], block: bytes) -> dict:
     elif algorithm == "sha1":
         record["payload_digest"] = base64.b32decode(digest, casefold=True).hex() if len(digest) == 32 else digest
     page_id = record["page_id"] and int(record["page_id"])
-    return record | {"page_id": page_id, "http_headers": head + blank, "payload": payload, "payload_bytes": len(payload)}
+    return record | {
+        "page_id": page_id, "http_headers": head + blank, "payload": payload, "payload_bytes": len(payload)
+    }
 
 
 def _captures(files: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

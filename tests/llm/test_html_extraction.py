@@ -13,13 +13,21 @@ from tests.support import data_folder, frame, rows_of, stored_rows
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Item {n}</a>' for n in range(8)) + "</ul>"
 LAYOUTS = {
-    "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{first}"
-    "<aside>{noise}</aside>{second}<footer>{noise}</footer></article><section><article><p>{chat}</article></section></main>",
-    "named": '<div class="page has-sidebar"><div id="header">{noise}{menu}</div><div class="cookieBar"><p>{noise}</div>'
-    '<div class="post"><h1>{title}</h1>{first}<div class="ad-slot">{noise}</div>{second}<form><p>{noise}</form></div>'
-    '<div id="comments"><p>{chat}<p>{chat}<p>{chat}<p>{chat}</div></div>',
-    "nameless": '<div class="a">{menu}</div><div class="b">{noise}</div><div class="c"><h1>{title}</h1><div class="d">{first}'
-    '</div><div class="d">{second}</div></div><div class="e"><div><b>Ann</b><p>{chat}</div></div><div>{noise}</div>',
+    "semantic": (
+        "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{first}"
+        "<aside>{noise}</aside>{second}<footer>{noise}</footer></article>"
+        "<section><article><p>{chat}</article></section></main>"
+    ),
+    "named": (
+        '<div class="page has-sidebar"><div id="header">{noise}{menu}</div><div class="cookieBar"><p>{noise}</div>'
+        '<div class="post"><h1>{title}</h1>{first}<div class="ad-slot">{noise}</div>{second}<form><p>{noise}</form>'
+        '</div><div id="comments"><p>{chat}<p>{chat}<p>{chat}<p>{chat}</div></div>'
+    ),
+    "nameless": (
+        '<div class="a">{menu}</div><div class="b">{noise}</div><div class="c"><h1>{title}</h1>'
+        '<div class="d">{first}</div><div class="d">{second}</div></div>'
+        '<div class="e"><div><b>Ann</b><p>{chat}</div></div><div>{noise}</div>'
+    ),
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{second}<td>{menu}<tr><td>{noise}</table></form>",
 }
 
@@ -29,9 +37,15 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     title, a, b, c = (prose(seed * 10 + n, size) for n, size in enumerate([3, 60, 2, 45]))
     first = f'<p>{a} <a href="/x">linked</a>, <em>too</em>.</p><h2>{b}</h2><ul><li>One<li>Two</ul>'
     body = LAYOUTS[layout].format(
-        menu=MENU, title=title, first=first, second=f"<p>{c}<p>End.</p>", noise=prose(-seed, 12), chat=prose(seed + 7, 40)
+        menu=MENU,
+        title=title,
+        first=first,
+        second=f"<p>{c}<p>End.</p>",
+        noise=prose(-seed, 12),
+        chat=prose(seed + 7, 40),
     )
-    return f"<html><head><title>{title}</title></head><body>{body}", f"{title}\n{a} linked, too.\n{b}\nOne\nTwo\n{c}\nEnd."
+    main_text = f"{title}\n{a} linked, too.\n{b}\nOne\nTwo\n{c}\nEnd."
+    return f"<html><head><title>{title}</title></head><body>{body}", main_text
 
 
 def extracted(spark, markups: list, weights=None) -> list[str]:
@@ -57,8 +71,12 @@ def test_odd_markup(spark):
         "<p> \n</p><nav>only a menu</nav>": "",
         "no  markup, 1 < 2": "no markup, 1 < 2",
         "<p>caf&eacute;&nbsp; &lt;b&gt; &#x1D11E;\t&amp;amp; un<b>brok</b>en": "café <b> 𝄞 &amp; unbroken",
-        '<P title="a>b">one<SCRIPT>"</p><p>no"</SCRIPT><!-- <p>no --> two<style>p{}</style><br>three</b></div>': "one two\nthree",
-        '<p>seen<span hidden>no</span><span style="display: none">no</span> text<script>never closed <p>no': "seen text",
+        '<P title="a>b">one<SCRIPT>"</p><p>no"</SCRIPT><!-- <p>no --> two': "one two",
+        "one<style>p{}</style><br>two</b></div><script>never closed <p>no": "one\ntwo",
+        f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \N{REPLACEMENT CHARACTER}",
+        "<a name=top><article><p><a href=x>a</a> b<p>c <a href=y>d</a></article>e": "a b\nc d",
+        f"<div>{MENU}</div><div><div>bare text</div><div>in</div><div>divs</div></div>": "bare text\nin\ndivs",
+        '<p>seen<span hidden>no</span><span style="display: none">no</span> text': "seen text",
         "<p>cut off <a href='x": "cut off",
         "<div>" * 20_000 + "deep" + "</i>" * 20_000: "deep",
         "<article>" + "<p>word after word</p>" * 40_000: "\n".join(["word after word"] * 40_000),

@@ -48,7 +48,9 @@ def test_the_distance_of_known_histograms():
 def test_references_count_every_text_that_passes_the_base_rules(spark):
     rows = [*CLEAN, (50, "spam " * 5000, "en"), (51, prose(51), "rare"), (52, prose(52, 1200), None)]
     references = language_references(documents(spark, rows), common_words=8)
-    assert {lang: sum(reference.word_counts) for lang, reference in references.items()} == {"de": 3000, "en": 3000, None: 1200}
+    assert {
+        lang: sum(reference.word_counts) for lang, reference in references.items()
+    } == {"de": 3000, "en": 3000, None: 1200}
     assert set(references["de"].words) == {word.encode() for word in COMMON_WORDS["de"]}
     assert sum(references["en"].class_counts) == sum(len(text) for _, text, lang in CLEAN if lang == "en")
 

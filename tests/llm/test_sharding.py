@@ -16,7 +16,9 @@ SCHEMA = "doc_id bigint, source string, score double, size int"
 
 def crowded_rows() -> list[tuple]:
     draw = random.Random(1)
-    rows = [(n, draw.choice([*"abcdé", None]), draw.choice([None, draw.random()]), draw.randrange(500)) for n in range(700)]
+    rows = [
+        (n, draw.choice([*"abcdé", None]), draw.choice([None, draw.random()]), draw.randrange(500)) for n in range(700)
+    ]
     return rows + [(n, "a", 0.5, 100) for n in range(700, 1000)] + [(5, "b", float("nan"), None)] * 2 + [(None,) * 4]
 
 
@@ -42,7 +44,13 @@ def test_shards_are_runs_of_the_curve_with_row_counts_at_most_one_apart(spark, n
 def test_sizes_are_within_one_row_of_the_mean_and_the_layout_ignores_the_input_order(spark):
     rows = frame(spark, SCHEMA, crowded_rows())
     one, other = (
-        rows_of(assign_shards(rows.repartition(parts), ["source", "size"], 7, size="size"), "shard", "slot", "doc_id", "size")
+        rows_of(
+            assign_shards(rows.repartition(parts), ["source", "size"], 7, size="size"),
+            "shard",
+            "slot",
+            "doc_id",
+            "size",
+        )
         for parts in (1, 6)
     )
     sizes = defaultdict(int)

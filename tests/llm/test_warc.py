@@ -40,12 +40,16 @@ def test_revisits_refer_to_the_last_page_and_every_payload_comes_back(spark, out
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     warc.write_archives(warc.deduplicate(warc.response_records(pages(spark, ROWS))), output, records_per_archive=2)
     records = warc.resolve_revisits(warc.read_archives(spark, output)).collect()
-    assert {(row.page_id, row.refers_to) for row in records if row.record_type == "revisit"} == {(1, 9), (4, 9), (None, 7)}
+    assert {
+        (row.page_id, row.refers_to) for row in records if row.record_type == "revisit"
+    } == {(1, 9), (4, 9), (None, 7)}
     payloads = {page_id: (html or "").encode() for page_id, _, html in ROWS}
     assert len(records) == len(ROWS)
     for row in records:
         due = payloads[row.page_id]
-        assert (row.payload == due, row.payload_bytes, row.payload_digest) == (True, len(due), hashlib.sha1(due).hexdigest())
+        assert (
+            row.payload == due, row.payload_bytes, row.payload_digest
+        ) == (True, len(due), hashlib.sha1(due).hexdigest())
 
 
 def test_each_record_is_a_gzip_member_whose_headers_match_its_block(spark, output):
@@ -75,7 +79,8 @@ def test_earlier_revisits_follow_when_their_response_becomes_a_revisit(spark, ou
 
 def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_path):
     def record(kind: str, block: bytes, fields: str = "") -> bytes:
-        return f"WARC/1.0\r\nwarc-type: {kind}\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
 
     archive = (
         record("warcinfo", b"software: none")
@@ -84,7 +89,9 @@ def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_
         + record("revisit", b"", f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n")
     )
     (tmp_path / "plain.warc").write_bytes(archive)
-    assert rows_of(warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))), "record_type", "payload", "resolved") == [
+    assert rows_of(
+        warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))), "record_type", "payload", "resolved"
+    ) == [
         ("response", b"hello", True), ("revisit", None, False), ("revisit", b"hello", True),
     ]
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(archive)[:-20])
