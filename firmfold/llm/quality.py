@@ -1,7 +1,8 @@
 """Quality rules: counts of repetition, and how far a text's histograms lie from those of its language.
 
-Each language's reference is counted over the corpus: the shares of character classes, and of its commonest
-words. Keyword lists, shouting and symbol soup lie far from it by Jensen-Shannon distance; prose does not.
+Each language's reference is counted over the corpus: the median share of each character class, and the
+shares of its commonest words. Keyword lists, shouting and symbol soup lie far from it by Jensen-Shannon
+distance; prose does not.
 """
 
 import math
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmfold.llm.frames import packed, unpacked, with_fields
 from firmfold.llm.tasks import per_row, rows_in
@@ -29,10 +31,12 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 COMMON_WORDS = 16
-MIN_REFERENCE_WORDS = 1000
+MIN_REFERENCE_TEXTS = 10
 MAX_LANGUAGES = 10_000
 # Texts with more symbols per word than this are judged like all others, but don't shape the references.
 MAX_REFERENCE_SYMBOLS = 0.1
+# All words of a text are counted, but together they weigh at most this much, so no one text sets the norm.
+MAX_TEXT_WEIGHT = 2048
 
 CHARACTER_CLASSES = ("other", "ascii_lower", "lower", "upper", "uncased", "digit", "space", "punctuation", "symbol")
 
@@ -49,6 +53,9 @@ _WORDS_PER_BIN = 15
 # Stands for all words in the counts. No word is empty.
 _ANY_WORD = b""
 
+_COUNTS = pa.schema(
+    {"lang": pa.string(), "word": pa.binary(), "class": pa.int32(), "percent": pa.int32(), "n": pa.float64()}
+)
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
     " base_failed boolean, kept boolean, reference_lang string, class_distance double, word_distance double"
@@ -72,11 +79,11 @@ class Limits:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's counts: by character class, and of each of its common ``words`` followed by all others."""
+    """A language's histograms: by character class, and of each of its common ``words`` followed by all others."""
 
-    class_counts: tuple[int, ...]
+    class_percents: tuple[float, ...]
     words: tuple[bytes, ...]
-    word_counts: tuple[int, ...]
+    word_counts: tuple[float, ...]
 
     def bins_for(self, n_words: int) -> list[int]:
         """Where in ``word_counts`` each bin starts for a text of this length. All other words are a bin."""
@@ -143,16 +150,17 @@ def jensen_shannon_distance(counts: np.ndarray, other_counts: np.ndarray) -> flo
 
 
 def _count(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A task's counts of words and character classes by language, over the texts that shape references."""
-    words, classes = defaultdict(Counter), defaultdict(int)
-    schema = pa.schema({"lang": pa.string(), "is_word": pa.bool_(), "item": pa.binary(), "n": pa.int64()})
+    """A task's counts by language: of each word, and of the texts with each percentage of a character class."""
+    words, percents = defaultdict(Counter), Counter()
 
     def flushed() -> Iterator[pa.RecordBatch]:
         for lang in list(words):
-            by_class = dict(zip(map(str.encode, CHARACTER_CLASSES), classes.pop(lang).tolist(), strict=True))
-            for is_word, counts in ((True, words.pop(lang)), (False, by_class)):
-                columns = [[lang] * len(counts), [is_word] * len(counts), list(counts), list(counts.values())]
-                yield pa.record_batch(columns, schema=schema)
+            counts = words.pop(lang)
+            unused = [None] * len(counts)
+            yield pa.record_batch([[lang] * len(counts), list(counts), unused, unused, list(counts.values())], _COUNTS)
+        if rows := [(lang, None, *share, texts) for (lang, *share), texts in percents.items()]:
+            yield pa.record_batch(list(zip(*rows, strict=True)), _COUNTS)
+        percents.clear()
 
     held = 0
     for raw, lang in rows_in(batches):
@@ -161,44 +169,55 @@ def _count(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.
             continue
         text, counts = raw.decode(errors="replace"), words[lang]
         held -= len(counts)
-        counts.update(plain := _plain_words(text))
-        counts[_ANY_WORD] += len(plain)
+        _count_words(_plain_words(text), counts)
         held += len(counts)
-        classes[lang] += _class_counts(text, table)
+        shares = np.rint(100 * _class_counts(text, table) / len(text)).astype(int).tolist()
+        percents.update((lang, number, percent) for number, percent in enumerate(shares))
         if held >= _COUNTS_AT_ONCE:
             yield from flushed()
             held = 0
     yield from flushed()
 
 
+def _count_words(words: list[bytes], counts: Counter) -> None:
+    """Add a text's words. Their weight is a power of two, so that sums are exact in whatever order they are taken."""
+    weight = 0.5 ** (len(words) // MAX_TEXT_WEIGHT).bit_length()
+    counts.update(words if weight == 1 else {word: n * weight for word, n in Counter(words).items()})
+    counts[_ANY_WORD] += len(words) * weight
+
+
 def language_references(
-    docs: DataFrame, common_words: int = COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
+    docs: DataFrame, common_words: int = COMMON_WORDS, min_texts: int = MIN_REFERENCE_TEXTS
 ) -> dict[str | None, Reference]:
-    """The reference of each ``lang`` with at least ``min_words`` words to count.
+    """The reference of each ``lang`` with at least ``min_texts`` texts to count.
 
     All texts that pass the base rules and have few symbols are counted; those without a language form one.
-    Only each language's few largest counts are collected; more than ``MAX_LANGUAGES`` references are refused.
+    Only the finished references are collected, and more than ``MAX_LANGUAGES`` of them are refused.
     """
     texts = docs.select(utf8("text"), F.col("lang").cast("string"))
-    partial_counts = texts.mapInArrow(
-        partial(_count, table=_class_table()), "lang string, is_word boolean, item binary, n bigint"
-    )
-    counts = partial_counts.groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n"))
+    partial_counts = texts.mapInArrow(partial(_count, table=_class_table()), from_arrow_schema(_COUNTS))
+    counts = partial_counts.groupBy("lang", "word", "class", "percent").agg(F.sum("n").alias("n"))
     # Spark applies a limit on the rank inside every task first, so a language's words never meet in one.
-    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item"))
-    largest = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words + 1, len(CHARACTER_CLASSES)))
-    by_language = largest.groupBy("lang").agg(
-        F.max(F.when(F.col("is_word"), F.col("n"))).alias("n_words"),
-        F.sort_array(F.collect_list(F.struct("rank", "is_word", "item", "n"))).alias("counts"),
+    rank = F.row_number().over(Window.partitionBy("lang", "class").orderBy(F.desc("n"), "word", "percent"))
+    largest = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, 100) + 1)
+    histograms = largest.groupBy("lang", "class").agg(
+        F.sum("n").alias("total"),
+        F.percentile("percent", 0.5, F.col("n").cast("bigint")).alias("median"),
+        F.collect_list(F.when(F.col("rank") <= common_words + 1, F.struct("rank", "word", "n"))).alias("words"),
+    )
+    of_class = F.isnotnull("class")
+    by_language = histograms.groupBy("lang").agg(
+        F.max(F.when(of_class, F.col("total"))).alias("texts"),
+        F.sort_array(F.collect_list(F.when(of_class, F.struct("class", "median"))))["median"].alias("percents"),
+        F.sort_array(F.max(F.when(~of_class, F.col("words")))).alias("words"),
     )
-    frequent = checkpoint(by_language.where(F.col("n_words") >= max(min_words, 1)))
+    frequent = checkpoint(by_language.where((F.col("texts") >= min_texts) & (F.col("words")[0]["n"] > 0)))
 
     references = {}
-    for lang, n_words, rows in collect_at_most(frequent, MAX_LANGUAGES, "languages"):
-        classes = {bytes(row.item).decode(): row.n for row in rows if not row.is_word}
-        words = dict(islice(((bytes(row.item), row.n) for row in rows if row.is_word), 1, common_words + 1))
-        word_counts = (*words.values(), n_words - sum(words.values()))
-        references[lang] = Reference(tuple(classes[name] for name in CHARACTER_CLASSES), tuple(words), word_counts)
+    for lang, _, percents, (any_word, *common) in collect_at_most(frequent, MAX_LANGUAGES, "languages"):
+        counts = [row.n for row in common]
+        words = tuple(bytes(row.word) for row in common)
+        references[lang] = Reference(tuple(percents), words, (*counts, any_word.n - sum(counts)))
     return dict(sorted(references.items(), key=lambda entry: (entry[0] is None, entry[0])))
 
 
@@ -227,7 +246,8 @@ class _Judge:
 
     def _nearest(self, text: str, n_words: int, lang: str | None) -> tuple:
         """The larger distance as a share of its limit, the language compared with, and both distances."""
-        if n_words < max(self.limits.min_words_for_classes, 1) or not self.references:
+        has_reference = lang in self.references or (lang is None and self.references)
+        if n_words < max(self.limits.min_words_for_classes, 1) or not has_reference:
             return 0, None, None, None
         compare = partial(self._compare, _class_counts(text, self.table), Counter(_plain_words(text)))
         if lang in self.references and (own := compare(lang))[0] <= 1:
@@ -236,7 +256,7 @@ class _Judge:
 
     def _compare(self, classes: np.ndarray, words: Counter, lang: str | None) -> tuple:
         reference, n_words = self.references[lang], words.total()
-        class_distance, word_distance = jensen_shannon_distance(classes, reference.class_counts), None
+        class_distance, word_distance = jensen_shannon_distance(classes, reference.class_percents), None
         draws = int(classes.sum()) / _CHARACTERS_PER_DRAW
         excess = class_distance / self._widened(self.limits.class_distance, len(classes), draws)
         if n_words >= max(self.limits.min_words_for_words, 1):
@@ -260,9 +280,9 @@ def judge_quality(
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
     an earlier one) and ``n_repeat_words``. A document is kept if it passes the base rules and lies within
     the ``limits`` of its own ``lang`` or, as labels may be null or wrong, of the nearest other language.
-    Null and empty texts fail the base rules. Where a text is too short to judge, or no reference exists,
-    the distance is null and rejects nothing. ``references`` are counted from ``docs`` unless given.
-    Rows are judged one by one, so repeated rows fare alike and no text is shuffled.
+    Null and empty texts fail the base rules. Where a text is too short to judge, or its language too rare
+    to have a reference, the distance is null and rejects nothing. ``references`` are counted from ``docs``
+    unless given. Rows are judged one by one, so repeated rows fare alike and no text is shuffled.
     """
     judge = _Judge(language_references(docs) if references is None else references, limits, _class_table())
     return with_fields(docs, per_row(judge, _MEASURES, utf8("text"), F.col("lang").cast("string")))

@@ -1,11 +1,18 @@
 """Quality counts against plain Python, and verdicts against made-up junk and the labelled documents."""
 
 from collections import Counter
+from statistics import median
 
 import pytest
 
 from firmfold.llm import queries
-from firmfold.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality, language_references
+from firmfold.llm.quality import (
+    CHARACTER_CLASSES,
+    drop_low_quality,
+    jensen_shannon_distance,
+    judge_quality,
+    language_references,
+)
 from tests.llm.corpus import COMMON_WORDS, documents, prose, words_of
 from tests.support import data_folder, rows_of, stored_rows
 
@@ -46,13 +53,18 @@ def test_the_distance_of_known_histograms():
 
 
 def test_references_count_every_text_that_passes_the_base_rules(spark):
-    rows = [*CLEAN, (50, "spam " * 5000, "en"), (51, prose(51), "rare"), (52, prose(52, 1200), None)]
+    unlabelled = [(seed, prose(seed, 30), None) for seed in range(60, 70)]
+    rows = [*CLEAN, *unlabelled, (50, "spam " * 5000, "en"), (51, prose(51), "rare"), (52, prose(52, 4000), "en")]
     references = language_references(documents(spark, rows), common_words=8)
-    assert {
-        lang: sum(reference.word_counts) for lang, reference in references.items()
-    } == {"de": 3000, "en": 3000, None: 1200}
+    assert {lang: sum(found.word_counts) for lang, found in references.items()} == {"de": 3000, "en": 5000, None: 300}
     assert set(references["de"].words) == {word.encode() for word in COMMON_WORDS["de"]}
-    assert sum(references["en"].class_counts) == sum(len(text) for _, text, lang in CLEAN if lang == "en")
+    spaces = median(round(100 * text.count(" ") / len(text)) for _, text, lang in CLEAN if lang == "de")
+    assert references["de"].class_percents[CHARACTER_CLASSES.index("space")] == spaces
+
+
+def test_neither_a_giant_text_nor_junk_in_a_third_of_the_rows_sets_the_norm(spark):
+    junk = [(100, " ".join(map(str, range(300_000)))), *((n, prose(99).upper()) for n in range(101, 111))]
+    assert rows_of(drop_low_quality(documents(spark, CLEAN + junk))) == rows_of(documents(spark, CLEAN))
 
 
 def test_junk_goes_while_prose_stays_whatever_its_label(spark):
@@ -65,7 +77,7 @@ def test_junk_goes_while_prose_stays_whatever_its_label(spark):
         " ".join(str(number**3) for number in range(200)),
         None,
     ]
-    prosaic = [(60, prose(60), None), (61, prose(61), "de"), (None, prose(62, 12), "xx"), CLEAN[0]]
+    prosaic = [(60, prose(60), None), (61, prose(61), "de"), (None, prose(62).replace("e", "э"), "xx"), CLEAN[0]]
     kept = drop_low_quality(documents(spark, [*CLEAN, *prosaic, *((100 + n, text) for n, text in enumerate(junk))]))
     assert rows_of(kept) == rows_of(documents(spark, CLEAN + prosaic))
 
