@@ -10,14 +10,18 @@ merging pair by pair would give, in time linear in the length of a word.
 import json
 import os
 import re
+import sys
+import unicodedata
 from array import array
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,32 +29,40 @@ from tokenizers import Tokenizer
 from firmfold.errors import InputError
 from firmfold.llm.frames import packed, unpacked
 from firmfold.llm.tasks import once_per_worker, per_slice
-from firmfold.llm.text import or_empty
+from firmfold.llm.text import decodable
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# Entries in each of a worker's three caches. A full cache is emptied.
-CACHE_ENTRIES = 1 << 18
+# Entries in a worker's cache of words; its other caches hold half as many. A full cache is emptied.
+CACHE_ENTRIES = 1 << 19
+_LARGEST_CACHED_KEY = 256
 
 # Marks the end of a word. Byte-level alphabets spell a space otherwise, so no token holds it.
 _WORD_END = " "
 # The characters of Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# Outside Latin, basic Cyrillic and common punctuation, Python and the tokenizers library may know different
+# versions of Unicode. This matches a word with any other character, and the white space before it.
+_UNUSUAL = r"[^\t-\r -\u02af\u0400-\u045f\u2010-\u2027]"
+_UNUSUAL_CHUNK = re.compile(f"((?:(?<![{_SPACE}])[{_SPACE}]++|^)(?=[^{_SPACE}]*?{_UNUSUAL})[^{_SPACE}]++)")
+# How a byte-level pre-tokeniser cuts words unless told not to.
+_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _ID_BYTES = 4
 
 
 class _Cache(dict):
     """The results of a function of one argument, by argument."""
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable, capacity: int = CACHE_ENTRIES // 2):
         super().__init__()
-        self.compute = compute
+        self.compute, self.capacity = compute, capacity
 
     def __missing__(self, key):
-        if len(self) >= CACHE_ENTRIES:
+        value = self.compute(key)
+        if len(self) >= self.capacity:
             self.clear()
-        self[key] = value = self.compute(key)
+        if sys.getsizeof(key) <= _LARGEST_CACHED_KEY:
+            self[key] = value
         return value
 
 
@@ -121,29 +133,67 @@ class PrefixEncoder:
         return ids.tobytes()
 
 
+def _word_patterns(settings: dict) -> list[str | None]:
+    """The pattern of the words that each cutting step of the pre-tokeniser keeps; None if it cuts otherwise."""
+    patterns = []
+    for step in _steps(settings["pre_tokenizer"]):
+        if step["type"] == "Split" and step["invert"] and step["behavior"] == "Removed":
+            patterns.append(step["pattern"].get("Regex"))
+        elif step["type"] != "ByteLevel" or step["add_prefix_space"]:
+            patterns.append(None)
+        elif step["use_regex"]:
+            patterns.append(_BYTE_LEVEL_WORD)
+    return patterns
+
+
+def _normaliser(step: dict) -> Callable[[str], str] | None:
+    """A step of a normaliser as a function; None if it is of an unknown kind."""
+    if step["type"] == "Replace" and (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " "):
+        return lambda text: " ".join(f".{text}.".split())[1:-1]
+    return {"NFC": partial(unicodedata.normalize, "NFC"), "Lowercase": str.lower}.get(step["type"])
+
+
 class _TextEncoder:
-    """Cuts texts into words with the file's own normaliser and pre-tokeniser; ids come from ``PrefixEncoder``."""
+    """Cuts texts into words as the tokenizer's file says; the ids of each word come from ``PrefixEncoder``.
+
+    Ordinary stretches of text are normalised and cut here, whole. The ``tokenizers`` library does it for
+    words with unusual characters, which is slower but agrees with it on every one of them.
+    """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        self.word_ids = _Cache(PrefixEncoder(settings["model"]).encode)
+        self.encoder = PrefixEncoder(settings["model"])
         self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self.normalisers = list(map(_normaliser, _steps(settings["normalizer"])))
+        self.word = regex.compile(_word_patterns(settings)[0])
+        self.letters = {byte: letter for letter, byte in _byte_letters().items()}
         without_model = {**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        splitter = Tokenizer.from_str(json.dumps(without_model))
-        self.normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self.split = splitter.pre_tokenizer.pre_tokenize_str
-        self.chunk_ids = _Cache(self._encode_chunk)
+        self.library = Tokenizer.from_str(json.dumps(without_model))
+        self.word_ids, self.unusual_ids = _Cache(self._encode_word, CACHE_ENTRIES), _Cache(self._encode_unusual)
+
+    def _encode_word(self, word: str) -> bytes:
+        return self.encoder.encode(word.encode().decode("latin-1").translate(self.letters))
+
+    def _encode_ordinary(self, text: str) -> bytes:
+        for normalise in self.normalisers:
+            text = normalise(text)
+        return b"".join(map(self.word_ids.__getitem__, self.word.findall(text)))
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([self.word_ids[word] for word, _ in self.split(self.normalise(chunk))])
+    def _encode_unusual(self, chunk: str) -> bytes:
+        normal = self.library.normalizer.normalize_str(chunk) if self.library.normalizer else chunk
+        return b"".join([self.encoder.encode(word) for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)])
+
+    def _encode_between_added(self, text: str) -> bytes:
+        parts = _UNUSUAL_CHUNK.split(text) if re.search(_UNUSUAL, text) else [text]
+        parts[::2], parts[1::2] = map(self._encode_ordinary, parts[::2]), map(self.unusual_ids.__getitem__, parts[1::2])
+        return b"".join(parts)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text, packed. No word reaches from one spaced chunk into the next, so chunks are cached."""
+        """The ids of a text, packed."""
         parts = self.added_token.split(text)
-        parts[1::2] = map(self.added.get, parts[1::2])
-        parts[::2] = [b"".join(map(self.chunk_ids.__getitem__, _SPACED_WORD.findall(part))) for part in parts[::2]]
+        parts[::2], parts[1::2] = map(self._encode_between_added, parts[::2]), map(self.added.get, parts[1::2])
         return b"".join(parts)
 
 
@@ -200,12 +250,14 @@ def read_tokenizer(path: str | None = None) -> str:
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
         "letters missing from its byte-level alphabet": not any(step["type"] == "ByteLevel" for step in splitting)
         or not _byte_letters().keys() <= dict(model["vocab"]).keys(),
-        "words that may reach into the white space after them": any(step.get("add_prefix_space") for step in splitting)
-        or not any(step.get("use_regex") or step.get("behavior") == "Removed" for step in splitting),
+        "no single pattern for its words": len(patterns := _word_patterns(settings)) != 1 or None in patterns,
+        "an unknown normaliser": None in map(_normaliser, _steps(settings["normalizer"])),
         "added tokens that depend on their surroundings": any(
-            token[option] for token in settings["added_tokens"] for option in ("single_word", "lstrip", "rstrip", "normalized")
+            token[option]
+            for token in settings["added_tokens"]
+            for option in ("single_word", "lstrip", "rstrip", "normalized")
         ),
-        "a decoder other than the byte-level one": (settings["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel",
+        "a decoder other than the byte-level one": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
     }
     if found := [what for what, present in unsupported.items() if present]:
         raise InputError(f"the tokenizer has {' and '.join(found)}")
@@ -225,7 +277,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, as_bytes: bool = False
         rows = list(map(encoder().encode, texts.to_pylist()))
         return pa.array(rows, pa.binary()) if as_bytes else _as_lists(rows)
 
-    encoded = packed(docs, ids=per_slice(ids_of, "binary" if as_bytes else "array<int>", or_empty("text")))
+    encoded = packed(docs, ids=per_slice(ids_of, "binary" if as_bytes else "array<int>", decodable("text")))
     n_tokens = F.octet_length("ids") / _ID_BYTES if as_bytes else F.size("ids")
     return unpacked(encoded.withColumn("n_tokens", n_tokens.cast("bigint")), "ids", "n_tokens")
 

@@ -19,7 +19,9 @@ from tests.support import frame, rows_of
 # Made-up odd texts: cased and composed letters, rare spaces, special tokens, and very long words.
 TEXTS = [
     None, "", " \n\t", "Hello, World!  It's 2024's  'best' ...", "ΟΔΟΣ İstanbul ǅ ẞ ﬁ", "e\N{COMBINING ACUTE ACCENT} x",
-    " \N{COMBINING ACUTE ACCENT}", "a\x1cb\x85c\xa0 d\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}e !\x1f \x00", "日本語 한국어 👩‍🔬",
+    " \N{COMBINING ACUTE ACCENT}",
+    "a\x1cb\x85c\xa0 d\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}e !\x1f \x00",
+    "日本語 한국어 👩‍🔬",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext", "x</w> </w>", "½ ٣4 Ⅷ", "a" * 50_001, "!?" * 9000,
     "trailing   ", "\n\n\nlines\r\n\r\n  indented", prose(1, 100_000),
 ]
@@ -38,6 +40,7 @@ def random_texts(count: int) -> list[str]:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, name):
     path, texts = tokenizer_file(name), TEXTS + random_texts(1000)
+    texts += [f"{c}a{c} {c}{c}1 '{c}. {c}" for c in map(chr, [*range(0x500), *range(0x2000, 0x2070)])]
     library = Tokenizer.from_file(path)
     texts.append(" ".join(token.removesuffix("</w>") for token in library.get_vocab() if token.isascii()))
     due = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -65,7 +68,9 @@ def test_any_list_of_merges_gives_what_merging_pair_by_pair_gives(draw, word):
             merges.append(pair)
             names.append("".join(pair))
     tokens = list(word)
-    while due := [(merges.index(tokens[at : at + 2]), at) for at in range(len(tokens)) if tokens[at : at + 2] in merges]:
+    while due := [
+        (merges.index(tokens[at : at + 2]), at) for at in range(len(tokens)) if tokens[at : at + 2] in merges
+    ]:
         at = min(due)[1]
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     encoder = bpe.PrefixEncoder({"vocab": {name: number for number, name in enumerate(names)}, "merges": merges})
