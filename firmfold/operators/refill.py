@@ -74,8 +74,9 @@ def _shared_failures(failures: DataFrame, deliveries: DataFrame, catalog: Catalo
 def worklist(rows: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """What to ask again: an attribute that fails for any provider goes to all of the company's providers."""
     texts = F.sort_array(F.collect_list(F.struct(issue_order().alias("place"), "issue")))["issue"]
-    failures = checkpoint(row_issues(rows, catalog).groupBy(*SLOT).agg(F.array_join(texts, "; ").alias("own_issues")))
-    deliveries = rows.select(*DELIVERY).distinct().where(provider_key().isin(*providers))
+    issues = row_issues(rows, catalog, list_deliveries=True)
+    failures = checkpoint(issues.groupBy(*SLOT).agg(F.array_join(texts, "; ").alias("own_issues")))
+    deliveries = failures.where(F.isnull("sr_no") & provider_key().isin(*providers)).select(*DELIVERY)
     requests = _shared_failures(failures, deliveries, catalog).join(failures, list(SLOT), "left")
     return catalog.join(requests, "spec_parameter", "data_type").selectExpr(
         *SLOT, "spec_parameter AS parameter", "data_type", "coalesce(own_issues, 'N/A') AS own_issues"

@@ -78,12 +78,13 @@ def _placed_in_blocks(checked: DataFrame, bits: dict[str, Column]) -> DataFrame:
     return checked.repartition(*_SEGMENT).withColumns({"place": F.row_number().over(in_block), "settled_here": settled})
 
 
-def row_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
+def row_issues(rows: DataFrame, catalog: Catalog, list_deliveries: bool = False) -> DataFrame:
     """One row per issue: its delivery, ``block``, ``sr_no``, ``row_pos`` and ``issue``.
 
     A row's verdict depends on two things about the rows before it: how many there are and which
     attributes they settled. Both are running totals, taken within a block of row ids and carried
     over from a summary of the earlier blocks, so that no task sorts a whole oversized delivery.
+    With ``list_deliveries``, every delivery also gets one row without an ``sr_no``.
     """
     bits = _attribute_bits(catalog, "fault IS NULL")
     checked = check_rows(rows, catalog).select(
@@ -108,6 +109,8 @@ def row_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
         .otherwise(F.array())
     )
     absent = F.transform(_absent_from("settled_ever", catalog), lambda n: issue(n, nowhere, F.lit(MISSING_ROW)))
+    if list_deliveries:
+        absent = F.concat(absent, F.array(F.lit(None)))
     of_delivery = F.when(row_pos == 1, absent).otherwise(F.array())
     notable = placed.where(F.isnotnull("fault") | F.col("gap") | (row_pos == 1) | settled)
     return notable.select(*_SEGMENT, F.inline(F.concat(of_row, of_delivery)))

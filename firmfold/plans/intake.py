@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.runtime import cached, concurrently
@@ -48,11 +49,20 @@ def load_company_lists(uploads: DataFrame, output: str) -> OutputFolder:
 
 
 def load_payload_rows(files: DataFrame, output: str) -> OutputFolder:
-    """Write the rows of payload files in long form as 'rows'."""
-    parsed = parse_payloads(files).select("path", "readable", "company_name", "provider", "generated_at", "rows")
-    return _sort_out(
-        parsed, output, "rows", payload_rows, lambda payloads: payloads.where("NOT readable").select("path")
-    )
+    """Write the rows of payload files in long form as 'rows', in one pass that keeps nothing in memory.
+
+    An unreadable file leaves just its path, in the partition 'rejected'; all others lie in 'usable'.
+    """
+    readable = F.col("readable")
+    marked = parse_payloads(files).withColumns({
+        "verdict": F.when(readable, "usable").otherwise("rejected"),
+        "rows": F.when(readable, F.col("rows")).otherwise(F.array(F.lit(None))),
+    })
+    folder = OutputFolder(files.sparkSession, output)
+    with folder.commit() as change:
+        change.replace("rows", payload_rows(marked, "verdict"), partition_by=["verdict"])
+        change.replace("rejected", change.table("rows").where("verdict = 'rejected'").select("path"))
+    return folder
 
 
 def load_reviews(reviews: DataFrame, catalog: Catalog, output: str) -> OutputFolder:

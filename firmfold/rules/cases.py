@@ -10,7 +10,7 @@ cell it looks at, and the status ``expected`` of its first sample. A sample must
                   and ``upper_bound``
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmfold.functions.literals import constant, constant_rows, sql_array, sql_text
 from firmfold.functions.numbers import WHOLLY_NUMBER, all_numbers, all_years
+from firmfold.functions.patterns import StoredPattern
 from firmfold.functions.text import is_populated, trimmed, trimmed_cells
 from firmfold.operators.grouping import computed_once
 from firmfold.operators.links import PROBE_FLAGS, cell_url, probe_outcomes
@@ -57,6 +58,7 @@ ALLOWED_KINDS = {
     "boolean": ("boolean",),
 }
 
+_SAMPLES = "subject: string, row_no: bigint, cell: string, status: string, family: string"
 _SETTINGS = (
     "case_id: string, family: string, rule: string, subject: string, column_name: string, expected: string,"
     " measure: string, relation: string, bound: double, upper_bound: double, seek: boolean, last_row: bigint,"
@@ -155,9 +157,8 @@ def _last_rows(sheet: DataFrame, cases: Sequence[Row]) -> dict[tuple[str, int],
     cells = populated_cells(sheet, sorted({case.column_name for case in cases if case.first_cells}))
     placed = first_rows(cells.select("column_name", "row_no"), ["column_name"], sizes[-1])
     within = placed.withColumn("size", F.explode(F.lit(sizes))).where("place <= size")
-    return {
-        (name, size): row_no for name, size, row_no in within.groupBy("column_name", "size").max("row_no").collect()
-    }
+    last = within.groupBy("column_name", "size").max("row_no")
+    return {(name, size): row_no for name, size, row_no in last.collect()}
 
 
 def _meets_measure() -> Column:
@@ -174,6 +175,22 @@ def _meets_measure() -> Column:
     return F.isnull("measure") | F.exists(F.expr(f"CASE measure {by_measure} END"), fits)
 
 
+def _meeting_conditions(offered: DataFrame, selectors: Mapping[str, StoredPattern | None]) -> DataFrame:
+    """Of samples that are joined to their cases, those that meet all of the case's conditions."""
+    facts = offered.withColumn("text", trimmed("cell")).withColumns(
+        {"lowered": F.lower("text"), "numbers": all_numbers("text"), "years": all_years("text")}
+    )
+    own_cells = {f"case_id = {sql_text(case_id)}": pattern for case_id, pattern in selectors.items() if pattern}
+    selects = "".join(f" WHEN {own} THEN {pattern.matches('text', own)}" for own, pattern in own_cells.items())
+    conditions = (
+        F.expr(f"CASE{selects} ELSE true END" if selects else "true")
+        & (F.isnull("last_row") | (is_populated("text") & (F.col("row_no") <= F.col("last_row"))))
+        & F.expr("seek IS NOT TRUE OR coalesce(status, expected) = expected")
+        & _meets_measure()
+    )
+    return computed_once(facts, met=conditions).where("met")
+
+
 def case_verdicts(
     book: RuleBook, case_table: DataFrame, probes: DataFrame, this_year: int, company: str | None = None
 ) -> DataFrame:
@@ -198,29 +215,15 @@ def case_verdicts(
         }
 
     settings = constant_rows(book.spark, list(map(described, cases)), _SETTINGS)
-    samples = [
-        constant_rows(book.spark, [], "subject: string, row_no: bigint, cell: string, status: string, family: string")
-    ]
+    samples = [constant_rows(book.spark, [], _SAMPLES)]
     for family in sorted({case.family for case in runnable}):
         own = [case for case in runnable if case.family == family]
         if (found := _family_samples(family, own, book, probes, this_year, company)) is not None:
             samples.append(found.withColumn("family", F.lit(family)))
 
-    offered = reduce(DataFrame.union, samples).join(
-        F.broadcast(settings.where("obstacle IS NULL")), ["family", "subject"]
-    )
-    facts = offered.withColumn("text", trimmed("cell")).withColumns(
-        {"lowered": F.lower("text"), "numbers": all_numbers("text"), "years": all_years("text")}
-    )
-    own_cells = {f"case_id = {sql_text(case_id)}": pattern for case_id, pattern in selectors.items() if pattern}
-    selects = "".join(f" WHEN {own} THEN {pattern.matches('text', own)}" for own, pattern in own_cells.items())
-    conditions = (
-        F.expr(f"CASE{selects} ELSE true END" if selects else "true")
-        & (F.isnull("last_row") | (is_populated("text") & (F.col("row_no") <= F.col("last_row"))))
-        & F.expr("seek IS NOT TRUE OR coalesce(status, expected) = expected")
-        & _meets_measure()
-    )
-    met = computed_once(facts, met=conditions).where("met")
+    runnable_settings = F.broadcast(settings.where("obstacle IS NULL"))
+    offered = reduce(DataFrame.union, samples).join(runnable_settings, ["family", "subject"])
+    met = _meeting_conditions(offered, selectors)
     first = met.groupBy("case_id").agg(F.min(F.struct("row_no", "status")).alias("sample"))
     unexpected = F.col("sample.status") != F.col("expected")
     verdict = F.when(F.isnull("sample"), "skipped_no_sample").when(unexpected, "failed")

@@ -71,7 +71,7 @@ def parse_payloads(files: DataFrame) -> DataFrame:
     )
 
 
-def payload_rows(payloads: DataFrame) -> DataFrame:
+def payload_rows(payloads: DataFrame, *keep: str) -> DataFrame:
     """The rows of parsed payloads in long form, each with its file and its position there."""
-    rows = payloads.selectExpr("path", "company_name", "provider", "generated_at", "posexplode(`rows`)")
-    return rows.selectExpr("path", "pos + 1 AS row_pos", "company_name", "provider", "generated_at", "col.*")
+    rows = payloads.selectExpr("path", "company_name", "provider", "generated_at", *keep, "posexplode(`rows`)")
+    return rows.selectExpr("path", "pos + 1 AS row_pos", "company_name", "provider", "generated_at", "col.*", *keep)

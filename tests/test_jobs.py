@@ -13,7 +13,7 @@ from firmfold.operators.export_contract import export_gate
 from firmfold.operators.validation import delivery_issues
 from firmfold.plans import consolidate as consolidation
 from firmfold.plans import incremental, intake, sheets
-from firmfold.plans.collect import collect_payloads
+from firmfold.plans.collect import collect_payloads, merge_payload_files
 from firmfold.plans.company_files import read_company_file, write_company_files
 from firmfold.plans.consolidate import consolidate, consolidate_payloads, profile_rows, repair_export
 from firmfold.plans.publish import PAYLOAD_TABLE, UNREADABLE_TABLE, WIDE_TABLE, publish
@@ -191,7 +191,7 @@ def test_a_folder_with_one_payload_per_file_is_read_without_its_subfolders(spark
     for name, content in files.items():
         (tmp_path / "in" / name).write_text(content)
     folder = intake.load_payload_rows(read_payload_folder(spark, str(tmp_path / "in")), output)
-    assert rows_of(folder.table("rows"), "row_pos", "id") == [(1, "1"), (2, None)]
+    assert rows_of(folder.table("rows").where("verdict = 'usable'"), "row_pos", "id") == [(1, "1"), (2, None)]
     assert [Path(path).name for (path,) in rows_of(folder.table("rejected"))] == ["cut.json", "é 5%+.json"]
 
 
@@ -394,3 +394,11 @@ def test_a_refresh_keeps_known_ids_and_numbers_new_companies_on(spark, specs, tm
         (1, "Same", "Peru"), (2, "Gone", "Peru"), (3, "Edited", "Not Found"), (4, "Same ", "Peru"), (5, "Zeta", "Peru")
     ]
     assert final.where("company_id <= 3").select("created_at").distinct().count() == 1
+
+
+def test_all_payloads_without_a_name_are_merged_whole_under_the_empty_one(spark, output):
+    files = [(f"{number:04}", payload_of([None, "", " "][number % 3], {"1": str(number)})) for number in range(2000)]
+    folder = merge_payload_files(frame(spark, "path string, content string", files).repartition(5), output)
+    [merged] = documents(folder.path("merged_json"))
+    assert merged["company_name"] == ""
+    assert [int(row[HEADERS["value"]]) for row in merged["rows"]] == list(range(2000))
