@@ -2,20 +2,17 @@
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are compatible, that is,
 if their joined text encodes as just those two (Berglund and van der Merwe, "Formalizing BPE Tokenization",
-2023). So of the tokens that are suffixes of a prefix, one alone is compatible with the last token of what
-precedes it. Storing it for every prefix, and following these back from the end, gives the ids that
-merging pair by pair would give, in time linear in the length of a word.
+2023). An automaton with suffix links (Aho-Corasick) lists the tokens that are suffixes of each prefix of
+a word, and one of them alone is compatible with the last token of what precedes it. Storing it for every
+prefix, and following these back from the end, gives the ids that merging pair by pair would give, in time
+linear in the length of the word.
 """
 
 import json
-import os
 import re
 import sys
-import unicodedata
 from array import array
 from collections.abc import Callable
-from functools import partial
-from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -26,12 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from firmfold.errors import InputError
 from firmfold.llm.frames import packed, unpacked
 from firmfold.llm.tasks import once_per_worker, per_slice
 from firmfold.llm.text import decodable
-
-DEFAULT_FILE = "word_bpe_49k.json"
+from firmfold.llm.tokenizer_file import byte_letters, merge_pairs, normalisers, read_tokenizer, word_patterns
 
 # Entries in a worker's cache of words; its other caches hold half as many. A full cache is emptied.
 CACHE_ENTRIES = 1 << 19
@@ -45,8 +40,6 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # versions of Unicode. This matches a word with any other character, and the white space before it.
 _UNUSUAL = r"[^\t-\r -\u02af\u0400-\u045f\u2010-\u2027]"
 _UNUSUAL_CHUNK = re.compile(f"((?:(?<![{_SPACE}])[{_SPACE}]++|^)(?=[^{_SPACE}]*?{_UNUSUAL})[^{_SPACE}]++)")
-# How a byte-level pre-tokeniser cuts words unless told not to.
-_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _ID_BYTES = 4
 
 
@@ -66,15 +59,11 @@ class _Cache(dict):
         return value
 
 
-def _merge_pairs(model: dict) -> list[list[str]]:
-    return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-
-
 class PrefixEncoder:
     """Encodes single words under a BPE model. Inside, tokens are numbered in the order in which merges make them."""
 
     def __init__(self, model: dict):
-        merges, suffix = _merge_pairs(model), model.get("end_of_word_suffix") or ""
+        merges, suffix = merge_pairs(model), model.get("end_of_word_suffix") or ""
         made = {left + right: None for left, right in merges}
         names = [*(name for name in model["vocab"] if name not in made), *made]
         numbers = {name: number for number, name in enumerate(names)}
@@ -133,26 +122,6 @@ class PrefixEncoder:
         return ids.tobytes()
 
 
-def _word_patterns(settings: dict) -> list[str | None]:
-    """The pattern of the words that each cutting step of the pre-tokeniser keeps; None if it cuts otherwise."""
-    patterns = []
-    for step in _steps(settings["pre_tokenizer"]):
-        if step["type"] == "Split" and step["invert"] and step["behavior"] == "Removed":
-            patterns.append(step["pattern"].get("Regex"))
-        elif step["type"] != "ByteLevel" or step["add_prefix_space"]:
-            patterns.append(None)
-        elif step["use_regex"]:
-            patterns.append(_BYTE_LEVEL_WORD)
-    return patterns
-
-
-def _normaliser(step: dict) -> Callable[[str], str] | None:
-    """A step of a normaliser as a function; None if it is of an unknown kind."""
-    if step["type"] == "Replace" and (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " "):
-        return lambda text: " ".join(f".{text}.".split())[1:-1]
-    return {"NFC": partial(unicodedata.normalize, "NFC"), "Lowercase": str.lower}.get(step["type"])
-
-
 class _TextEncoder:
     """Cuts texts into words as the tokenizer's file says; the ids of each word come from ``PrefixEncoder``.
 
@@ -166,9 +135,9 @@ class _TextEncoder:
         self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.normalisers = list(map(_normaliser, _steps(settings["normalizer"])))
-        self.word = regex.compile(_word_patterns(settings)[0])
-        self.letters = {byte: letter for letter, byte in _byte_letters().items()}
+        self.normalisers = normalisers(settings)
+        self.word = regex.compile(word_patterns(settings)[0])
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         without_model = {**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self.library = Tokenizer.from_str(json.dumps(without_model))
         self.word_ids, self.unusual_ids = _Cache(self._encode_word, CACHE_ENTRIES), _Cache(self._encode_unusual)
@@ -197,13 +166,6 @@ class _TextEncoder:
         return b"".join(parts)
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level alphabet stands for. Printable bytes stand for themselves."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + index): byte for index, byte in enumerate(others)}
-
-
 class _Decoder:
     """Turns ids into text: tokens joined by spaces, or their bytes if the file has a byte-level decoder."""
 
@@ -211,7 +173,7 @@ class _Decoder:
         settings = json.loads(definition)
         names = {token_id: name for name, token_id in settings["model"]["vocab"].items()}
         names |= {token["id"]: token["content"] for token in settings["added_tokens"]}
-        letters = _byte_letters() if settings["decoder"] else {}
+        letters = byte_letters() if settings["decoder"] else {}
         spelled = (names.get(token_id, "") for token_id in range(max(names) + 1))
         tokens = [bytes(map(letters.get, name)) if set(name) <= letters.keys() else name.encode() for name in spelled]
         self.tokens, self.separator = pa.array(tokens, pa.binary()), b"" if letters else b" "
@@ -230,40 +192,6 @@ def _as_lists(rows: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(rows), "<i4"))
 
 
-def _steps(part: dict | None) -> list[dict]:
-    """The steps of a normaliser or pre-tokeniser, with sequences spelled out."""
-    if part and part["type"] == "Sequence":
-        return [step for inner in part.get("normalizers") or part.get("pretokenizers") for step in _steps(inner)]
-    return [part] if part else []
-
-
-def read_tokenizer(path: str | None = None) -> str:
-    """The JSON of a byte-level BPE tokenizer, by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
-
-    A file that would not be encoded exactly as the ``tokenizers`` library does is refused.
-    """
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    model, splitting = settings["model"], _steps(settings["pre_tokenizer"])
-    unsupported = {
-        "a model other than plain BPE": model["type"] != "BPE"
-        or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
-        "letters missing from its byte-level alphabet": not any(step["type"] == "ByteLevel" for step in splitting)
-        or not _byte_letters().keys() <= dict(model["vocab"]).keys(),
-        "no single pattern for its words": len(patterns := _word_patterns(settings)) != 1 or None in patterns,
-        "an unknown normaliser": None in map(_normaliser, _steps(settings["normalizer"])),
-        "added tokens that depend on their surroundings": any(
-            token[option]
-            for token in settings["added_tokens"]
-            for option in ("single_word", "lstrip", "rstrip", "normalized")
-        ),
-        "a decoder other than the byte-level one": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
-    }
-    if found := [what for what, present in unsupported.items() if present]:
-        raise InputError(f"the tokenizer has {' and '.join(found)}")
-    return definition
-
-
 def encode(docs: DataFrame, tokenizer: str | None = None, as_bytes: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, and ``n_tokens``. ``tokenizer`` is the path of its JSON file.
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from firmfold import InputError
 from firmfold.llm import bpe
+from firmfold.llm.tokenizer_file import read_tokenizer
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of
 
@@ -78,8 +79,8 @@ def test_any_list_of_merges_gives_what_merging_pair_by_pair_gives(draw, word):
 
 
 def test_a_tokenizer_that_would_be_encoded_wrongly_is_refused(tmp_path):
-    definition = json.loads(bpe.read_tokenizer())
+    definition = json.loads(read_tokenizer())
     definition["model"]["dropout"] = 0.1
     (tmp_path / "random.json").write_text(json.dumps(definition))
     with pytest.raises(InputError, match="plain BPE"):
-        bpe.read_tokenizer(str(tmp_path / "random.json"))
+        read_tokenizer(str(tmp_path / "random.json"))
