@@ -5,7 +5,7 @@ quadratic time, so each block gets its own shard: the recurring phrases that it
 
 1. Blocks report short hashes of their windows; buckets of hashes answer which ones were reported twice.
 2. Blocks send the words behind those hashes to be confirmed: compared as text, and given their first document.
-3. Each block compiles its confirmed phrases and streams all of its documents through the automaton.
+3. Each block compiles its confirmed passages and streams all of its documents through the automaton.
 
 Hashes only nominate, so a collision costs work but never changes a result. A block speaks once for all of
 its documents, so a passage in a third of the corpus costs one entry per block. Texts are shuffled once.
@@ -29,17 +29,20 @@ from firmfold.errors import InputError
 from firmfold.llm.frames import shuffle_partitions
 from firmfold.llm.fuse_filter import scrambled
 from firmfold.llm.tasks import SLICE_ROWS, rows_in
-from firmfold.llm.text import or_empty
+from firmfold.llm.text import decodable
 
 WINDOW_WORDS = 13
+MAX_WINDOW_WORDS = 1000
 BLOCK_BYTES = 4 << 20
 
 # A bucket takes the hashes of about so many blocks' worth of text.
 _BLOCKS_PER_BUCKET = 2
 # A window in more blocks than this is confirmed on its own, not with its neighbours, to spread the load.
 _CROWDED_BLOCKS = 64
-# Words of all phrases in one automaton. It bounds memory and keeps the alphabet within Unicode.
+# Words of all passages in one automaton. It bounds memory and keeps the alphabet within Unicode.
 _AUTOMATON_WORDS = 500_000
+# Longer passages are sent and matched in overlapping pieces of so many windows.
+_PASSAGE_WINDOWS = 1000
 _HASH_BITS = 32
 _LAST_RANK = 2**63 - 1
 
@@ -47,7 +50,8 @@ _REPORTS = "bucket bigint, block bigint, hashes array<int>"
 _NOMINATIONS = "block bigint, bucket bigint, hashes array<int>, venues array<int>"
 _CANDIDATES = "venue bigint, first_rank bigint, last_rank bigint, block bigint, passage string"
 _CONFIRMED = "block bigint, first_rank bigint, passage string"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, text string"
+_SPANS = "array<struct<start bigint, end bigint>>"
+_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_SPANS}, text string"
 
 
 def _run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -142,29 +146,44 @@ def _nominate(bucket: int, reports: pa.Table) -> pa.Table:
     })
 
 
+def _branching(phrases: np.ndarray, firsts: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """For each distinct phrase, whether its occurrences differ in their neighbour."""
+    branching = np.zeros(len(firsts), bool)
+    branching[phrases[neighbours != neighbours[firsts][phrases]]] = True
+    return branching
+
+
 def _candidates(number: int, docs: pa.Table, nominations: pa.Table, size: int, buckets: int) -> pa.Table:
-    """A block's nominated windows, each once and joined up into passages, with their first and last holder."""
+    """A block's nominated windows, each once and joined up into passages, with their first and last holder.
+
+    Two windows are joined only if neither ever occurs without the other. So wherever the block holds a
+    window, it holds that window's whole passage.
+    """
     block = _Block(docs)
     starts, keys = block.windows(size, buckets)
     hashes, in_buckets = _flattened(nominations, "hashes", "bucket")
     found = pc.index_in(pa.array(keys), pa.array(in_buckets << _HASH_BITS | hashes.view(np.uint32)))
     starts = starts[found.is_valid().to_numpy(zero_copy_only=False)]
     venues = pc.list_flatten(nominations["venues"]).to_numpy()[found.drop_null().to_numpy()]
+    holders = block.word_docs[starts]
 
     spelled = np.stack([block.words[starts + offset] for offset in range(size)], axis=1)
     _, firsts, phrases = np.unique(spelled.view(f"V{4 * size}").ravel(), return_index=True, return_inverse=True)
-    last_docs = np.zeros(len(firsts), np.int32)
-    np.maximum.at(last_docs, phrases, block.word_docs[starts])
-    firsts.sort()
-    starts, venues, last_docs = starts[firsts], venues[firsts], last_docs[phrases[firsts]]
+    last_holders = np.zeros(len(firsts), np.int32)
+    np.maximum.at(last_holders, phrases, holders)
+    follows = (starts - 1 == np.roll(starts, 1)) & (holders == np.roll(holders, 1))
+    merges = _branching(phrases, firsts, np.where(follows, np.roll(phrases, 1), -1))
+    forks = _branching(phrases, firsts, np.where(np.roll(follows, -1), np.roll(phrases, -1), -1))
+    opens_passage = ~follows | merges[phrases] | forks[np.roll(phrases, 1)]
 
-    bounds = _run_bounds(starts - np.arange(len(starts)), block.word_docs[starts], venues, last_docs)
-    heads, lengths = bounds[:-1], np.diff(bounds) + size - 1
+    firsts.sort()
+    bounds = _run_bounds(np.cumsum(opens_passage)[firsts], venues[firsts], firsts // _PASSAGE_WINDOWS)
+    heads, lengths = firsts[bounds[:-1]], np.diff(bounds) + size - 1
     ends = np.r_[0, np.cumsum(lengths)]
     return pa.table({
         "venue": venues[heads].astype(np.int64),
-        "first_rank": block.ranks[block.word_docs[starts[heads]]],
-        "last_rank": block.ranks[last_docs[heads]],
+        "first_rank": block.ranks[holders[heads]],
+        "last_rank": block.ranks[last_holders[phrases[heads]]],
         "block": np.full(len(heads), number),
         "passage": block.joined(np.repeat(starts[heads] - ends[:-1], lengths) + np.arange(ends[-1]), ends),
     })
@@ -195,42 +214,41 @@ def _as_symbols(codes: np.ndarray) -> str:
     return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
 
-def _occurrences(block: _Block, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compile phrases, given as rows of words, and stream the block through: each match's start and phrase.
+def _occurrences(block: _Block, passages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compile passages, given as lists of words, and stream the block through: each match's span and passage.
 
-    A word is one symbol. Words of no phrase are symbol 0, which always resets the automaton, so it is
+    A word is one symbol. Words of no passage are symbol 0, which always resets the automaton, so it is
     spared the stretches that they leave too short to match.
     """
-    size = phrases.shape[1]
+    words, lengths = pc.index_in(passages.flatten(), block.vocabulary).to_numpy(), passages.value_lengths().to_numpy()
     used = np.zeros(len(block.vocabulary), bool)
-    used[phrases] = True
+    used[words] = True
     symbols = np.cumsum(used, dtype=np.uint32) * used
-    automaton, spelled = ahocorasick.Automaton(ahocorasick.STORE_INTS), _as_symbols(symbols[phrases])
-    for index in range(len(phrases)):
-        automaton.add_word(spelled[index * size : (index + 1) * size], index)
+    automaton, spelled = ahocorasick.Automaton(ahocorasick.STORE_INTS), _as_symbols(symbols[words])
+    for index, (start, end) in enumerate(pairwise([0, *np.cumsum(lengths).tolist()])):
+        automaton.add_word(spelled[start:end], index)
     automaton.make_automaton()
-    stretches = re.finditer(f"[^\0]{{{size},}}", _as_symbols(symbols[block.words]))
-    matches = ((part.start() + end, index) for part in stretches for end, index in automaton.iter(part[0]))
-    ends, indexes = np.fromiter(matches, np.dtype((np.int64, 2))).T
-    in_one_document = block.word_docs[ends - size + 1] == block.word_docs[ends]
-    return ends[in_one_document] - size + 1, indexes[in_one_document]
+
+    stretches = re.finditer(f"[^\0]{{{lengths.min()},}}", _as_symbols(symbols[block.words]))
+    matches = ((part.start() + last, index) for part in stretches for last, index in automaton.iter(part[0]))
+    lasts, indexes = np.fromiter(matches, np.dtype((np.int64, 2))).T
+    starts = lasts + 1 - lengths[indexes]
+    in_one_document = block.word_docs[starts] == block.word_docs[lasts]
+    return starts[in_one_document], lasts[in_one_document] + 1, indexes[in_one_document]
 
 
-def _cut(docs: pa.Table, confirmed: pa.Table, size: int) -> pa.Table:
-    """A block's documents without the words of phrases that an earlier document holds."""
+def _cut(docs: pa.Table, confirmed: pa.Table) -> pa.Table:
+    """A block's documents without the words of passages that an earlier document holds."""
     block = _Block(docs)
     passages = pc.split_pattern(confirmed["passage"].combine_chunks(), " ")
-    words = pc.index_in(passages.values, block.vocabulary).to_numpy()
-    owners = pc.list_parent_indices(passages).to_numpy()
-    heads = np.flatnonzero(owners[: max(len(words) - size + 1, 0)] == owners[size - 1 :])
-    first_ranks = confirmed["first_rank"].to_numpy()[owners[heads]]
-
-    removed = np.zeros(len(block.words), bool)
-    for low, high in pairwise([*range(0, len(heads), _AUTOMATON_WORDS // size), len(heads)]):
-        starts, phrases = _occurrences(block, words[heads[low:high, None] + np.arange(size)])
-        repeats = starts[first_ranks[low + phrases] < block.ranks[block.word_docs[starts]]]
-        for offset in range(size):
-            removed[repeats + offset] = True
+    first_ranks = confirmed["first_rank"].to_numpy()
+    depth_changes = np.zeros(len(block.words) + 1, np.int32)
+    for low, high in pairwise(_run_bounds(passages.offsets.to_numpy()[:-1] // _AUTOMATON_WORDS)):
+        starts, ends, indexes = _occurrences(block, passages[low:high])
+        repeats = first_ranks[low + indexes] < block.ranks[block.word_docs[starts]]
+        np.add.at(depth_changes, starts[repeats], 1)
+        np.add.at(depth_changes, ends[repeats], -1)
+    removed = np.cumsum(depth_changes[:-1], dtype=np.int32) > 0
 
     runs = _run_bounds(removed, block.word_docs)
     starts, ends = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
@@ -258,9 +276,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, block_by
     A task needs about 40 times ``block_bytes``, or times its longest text, of Python memory. Larger
     blocks mean fewer and fuller messages, so raise it with the corpus as far as the executors allow.
     """
-    if not 1 <= size <= _AUTOMATON_WORDS:
-        raise InputError(f"a window must have 1 to {_AUTOMATON_WORDS} words")
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    if not 1 <= size <= MAX_WINDOW_WORDS:
+        raise InputError(f"a window must have 1 to {MAX_WINDOW_WORDS} words")
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / block_bytes), 2 * shuffle_partitions(docs))
     buckets = n_blocks // _BLOCKS_PER_BUCKET
@@ -275,6 +293,4 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, block_by
     )
     in_order = candidates.repartition("venue").sortWithinPartitions("venue", "first_rank")
     confirmed = in_order.mapInArrow(lambda batches: _confirm(batches, size), _CONFIRMED)
-    return blocks.cogroup(confirmed.groupBy("block")).applyInArrow(
-        lambda rows, phrases: _cut(rows, phrases, size), _RESULT
-    )
+    return blocks.cogroup(confirmed.groupBy("block")).applyInArrow(_cut, _RESULT)

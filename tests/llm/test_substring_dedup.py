@@ -55,12 +55,22 @@ def test_hash_collisions_crowded_windows_and_small_automata_change_nothing(spark
     monkeypatch.setattr(substring_dedup, "scrambled", lambda hashes, seed: hashes >> np.uint64(54))
     monkeypatch.setattr(substring_dedup, "_CROWDED_BLOCKS", 6)
     monkeypatch.setattr(substring_dedup, "_AUTOMATON_WORDS", 200)
+    monkeypatch.setattr(substring_dedup, "_PASSAGE_WINDOWS", 9)
     assert found(spark, patchwork()) == brute_force(patchwork(), 13)
 
 
+@pytest.mark.parametrize("size", [2, 7, 13])
+def test_passages_that_branch_and_loop_everywhere(spark, size):
+    draw = random.Random(size)
+    rows = [(doc_id, " ".join(draw.choices("ab", k=draw.randrange(60)))) for doc_id in range(300)]
+    assert found(spark, rows, size=size) == brute_force(rows, size)
+
+
 def test_very_long_copies_are_removed_to_their_end(spark):
     text = prose(3, 150_000)
-    assert found(spark, [(1, text), (2, f"Start {text} end")]) == [(1, 150_000, 0, text), (2, 150_002, 150_000, "Start end")]
+    assert found(spark, [(1, text), (2, f"Start {text} end")]) == [
+        (1, 150_000, 0, text), (2, 150_002, 150_000, "Start end")
+    ]
 
 
 def test_spans_count_words_and_never_reach_into_the_next_document(spark):
