@@ -1,12 +1,17 @@
 """Own rules, band edges, very long cells, and sheets that lack columns or name them by labels."""
 
+import contextlib
+import csv
+import io
 import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmfold import Catalog, InputError
+from firmfold.model import OPTIONAL_COLUMNS
 from firmfold.operators.strict import field_issues, wide_record_errors
 from firmfold.plans.sheets import report_quality, report_uploaded_sheets
 from firmfold.queries import expected_sql, exports, rules
@@ -47,6 +52,15 @@ def test_the_report_refuses_a_sheet_without_records_or_core_columns(spark, outpu
         report_quality(sheet_of(spark, [{}]).drop("website_url"), table, output)
 
 
+def with_sheet(tables, records, folder):
+    """A copy of the input tables in which the flat sheet holds the given records."""
+    for table in SCHEMAS:
+        shutil.copyfile(f"{tables}/{table}.parquet", folder / f"{table}.parquet")
+    sheet = pa.Table.from_pylist(records, pq.read_schema(f"{tables}/company_sheet.parquet"))
+    pq.write_table(sheet, folder / "company_sheet.parquet")
+    return str(folder)
+
+
 def test_the_report_on_an_export_is_that_on_its_flat_sheet(spark, tmp_path):
     tables = data_folder("sf0.01")
     columns = [
@@ -59,13 +73,34 @@ def test_the_report_on_an_export_is_that_on_its_flat_sheet(spark, tmp_path):
         {"row_no": at, "company_id": at, "exported_at": NOON, **dict(zip(columns, values[name]))}
         for at, name in enumerate(in_order, 1)
     ]
-    with_sheet = tmp_path / "tables"
-    with_sheet.mkdir()
-    for table in SCHEMAS:
-        shutil.copyfile(f"{tables}/{table}.parquet", with_sheet / f"{table}.parquet")
-    pq.write_table(pa.Table.from_pylist(records), with_sheet / "company_sheet.parquet")
     report = rules.export_quality_report(spark, tables).toArrow()
-    assert sql_differences(report, expected_sql("sheet_quality_report"), str(with_sheet)) == {}
+    assert sql_differences(report, expected_sql("sheet_quality_report"), with_sheet(tables, records, tmp_path)) == {}
+
+
+def decoded(content):
+    for encoding in ("utf-8-sig", "cp1252"):
+        with contextlib.suppress(UnicodeDecodeError):
+            return content.decode(encoding)
+    return content.decode("latin-1")
+
+
+def test_the_reports_on_uploaded_sheets_add_up_to_that_on_all_their_records(spark, tmp_path):
+    tables = data_folder("sf0.01")
+    specs = sorted(stored_rows(tables, "attribute_specs"), key=lambda s: -int(s["sr_no"]))
+    columns = [*(s["column_name"] for s in specs), *OPTIONAL_COLUMNS]
+    known = {s["parameter"].lower(): s["column_name"] for s in specs} | dict(zip(columns, columns))
+    records = []
+    for file in (file for file in stored_rows(tables, "input_files") if file["kind"] == "sheet"):
+        lines = csv.reader(io.StringIO(decoded(file["content"]), newline=""))
+        named = [known.get(header.strip().lower()) for header in next(lines, [])]
+        for number, cells in enumerate(filter(None, lines), 1):
+            records.append({"row_no": file["upload_id"] * 10_000 + number, **dict(reversed([*zip(named, cells)]))})
+    summed = rules.uploaded_sheet_quality(spark, tables).groupBy("family", "rule").agg(
+        *(F.sum(name).alias(name) for name in ("checked", "passed", "acceptable", "warned", "failed")),
+        F.expr("min(upload_id * 10000 + first_failed_record) AS first_failed_row"),
+    )
+    folder = with_sheet(tables, records, tmp_path)
+    assert sql_differences(summed.toArrow(), expected_sql("sheet_quality_report"), folder) == {}
 
 
 def test_uploaded_sheets_are_mapped_by_their_own_headers_and_judged_apart(spark, specs, output):
