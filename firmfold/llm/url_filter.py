@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,6 +23,7 @@ from firmfold.llm.frames import packed, unpacked
 from firmfold.llm.tasks import once_per_worker, per_row
 from firmfold.llm.text import ascii_lower, decodable
 from firmfold.operators.grouping import computed_once
+from firmfold.runtime import staged
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -49,6 +51,7 @@ NAMING_WORDS = frozenset([
 ])
 
 _KNOWN_WORD_SHARE = 1e-4
+_GRADES_PER_DOUBLING = 16
 _LONGEST_WORD = 24
 _SHORTEST_SURE_WORD = 3
 # Each letter of an unknown word makes it this much less likely, as a natural logarithm.
@@ -152,14 +155,20 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def fit_lexicon(
     pages: DataFrame, size: int = LEXICON_WORDS, known: Collection[str] = UNWANTED_WORDS | NAMING_WORDS
 ) -> Lexicon:
-    """The ``size`` commonest words in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones."""
+    """Up to ``size`` commonest words in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones.
+
+    Words are taken in whole grades of nearly equal counts, so that only those taken are ever collected.
+    """
     found = F.concat(
         F.regexp_extract_all(decodable("html"), F.lit(_PROSE_WORD), 0),
         F.regexp_extract_all(decodable("url"), F.lit(_HYPHENATED_WORD), 0),
     )
     words = pages.select(F.explode(found).alias("word")).where(F.length("word") <= _LONGEST_WORD)
-    commonest = words.groupBy(F.lower("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(size)
-    counts = dict(commonest.collect())
+    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
+    graded = staged(words.groupBy(F.lower("word").alias("word")).count().withColumn("grade", grade))
+    sizes = dict(sorted(graded.groupBy("grade").count().collect(), reverse=True))
+    taken = [number for number, so_far in zip(sizes, accumulate(sizes.values()), strict=True) if so_far <= size]
+    counts = dict(graded.where(F.col("grade").isin(taken)).select("word", "count").collect())
     total = sum(counts.values())
     shares = {word: count / total for word, count in counts.items()}
     shares |= {word: max(shares.get(word, 0), _KNOWN_WORD_SHARE) for word in known}

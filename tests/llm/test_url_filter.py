@@ -54,6 +54,7 @@ def test_the_lexicon_counts_prose_and_hyphenated_names_but_not_addresses(spark):
     table = pages(spark, [(1, "http://lucky-spin.test/", '<p class="x">Garden, garden roads. See luckyspin.test</p>')])
     shares = {word: math.exp(share) for word, share in fit_lexicon(table, known=()).log_shares.items()}
     assert shares == pytest.approx({"garden": 2 / 6, "roads": 1 / 6, "see": 1 / 6, "lucky": 1 / 6, "spin": 1 / 6})
+    assert fit_lexicon(table, size=4, known=()).log_shares == {"garden": 0}
 
 
 def test_held_out_hosts_with_joined_up_names_are_classified(spark):
