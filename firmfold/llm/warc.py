@@ -85,8 +85,10 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
 
     The response with the largest ``page_id`` stays; null ids come last, and ties go to the larger record
     id. Exact repeats of that record stay too. A new revisit keeps its HTTP headers, loses its payload and
-    gets a fresh id; earlier revisits are pointed at the response that stays. Only headers are shuffled by
-    digest. Different payloads that share a SHA-1 are left as they are.
+    gets a fresh id; earlier revisits are pointed at the response that stays. Different payloads that
+    share a SHA-1 are left as they are.
+
+    Only headers are grouped by digest. Payloads move only if the repeated digests are too many to broadcast.
     """
     capture = F.struct("page_id", "record_id", "target_uri", "date")
     responses = records.where((F.col("record_type") == "response") & (F.octet_length("payload") >= min_bytes))
@@ -171,7 +173,10 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archives(records: DataFrame, path: str, records_per_archive: int = RECORDS_PER_ARCHIVE) -> None:
-    """Write records as ``.warc.gz`` files into a folder that doesn't exist yet, without a shuffle."""
+    """Write records as ``.warc.gz`` files into a folder that doesn't exist yet, without a shuffle.
+
+    Spark writes and commits the files; they get their extension afterwards.
+    """
     members = records.select(*_COLUMNS).mapInArrow(_members, "member binary")
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(path, compression="none", lineSep="\0")
