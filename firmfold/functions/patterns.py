@@ -4,7 +4,8 @@ Stored patterns are Perl-style and may be malformed. A malformed pattern would a
 each is compiled once beforehand, by the engine that will run it, and enters the plan as a constant.
 
 Java's engine takes stack for every repetition of a group, so a long list in one cell could end the
-process. Patterns of that shape, whatever the cells, run on an engine that keeps its stack on the heap.
+process. The usual pattern of a list is respelled so that it needs none. Other patterns that repeat a
+group run, whatever the cells, on an engine that keeps its stack on the heap.
 """
 
 import re
@@ -37,6 +38,12 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 
+# A pattern that ends in a repeated group of a separator and an item, which is made of single characters only.
+_CHARACTER = r"\[\^?\]?(?:\\.|[^\]\\\[])*\]|\\[wWsSdDtrn\W]|[^\\\[(){|?*+^$]"
+_ENDS_IN_LIST = re.compile(
+    rf"(?P<head>.*)(?<!\\)\((?:\?:)?(?P<mark>[,;/])(?P<item>(?:(?:{_CHARACTER})[?*+]?)*)\)(?P<repeat>[*+])", re.DOTALL
+)
+
 
 def _java_spelling(token: re.Match) -> str:
     """Respell the few constructs that Java reads differently or not at all."""
@@ -103,23 +110,35 @@ def _repeats_a_group(pattern: str) -> bool:
     return bool(re.search(r"\)\s*[*+]", skeleton))
 
 
+def _without_backtracking(pattern: str) -> str | None:
+    """A pattern such as ``a+(,a+)*`` with a repetition that never gives an item back; None for other shapes.
+
+    If an item can't hold the separator, it must reach to the next one, so the same whole texts match.
+    """
+    shape = _ENDS_IN_LIST.fullmatch(pattern)
+    if not shape or _repeats_a_group(shape["head"]):
+        return None
+    if any(regex.match(character, shape["mark"]) for character in re.findall(_CHARACTER, shape["item"])):
+        return None
+    return r"{head}(?:{mark}{item}(?={mark}|\z)){repeat}+".format_map(shape.groupdict())
+
+
 def stored_pattern(
     spark: SparkSession, pattern: str, anchor: Anchor, ignore_case: bool = False
 ) -> StoredPattern | None:
     """A user's pattern, ready to test cells of any length; None if it is malformed."""
-    on_heap = _repeats_a_group(pattern)
-    if on_heap:
-        _register_heap_engine(spark)
-        bare, compile_pattern = pattern, regex.compile
-    else:
-        bare = _TOKEN.sub(_java_spelling, pattern)
-        compile_pattern = getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile
-    ready = anchored(bare, anchor, ignore_case).removeprefix(_FLAGS if on_heap else "")
+    compile_in_java = getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile
     try:
-        compile_pattern(bare)
-        compile_pattern(ready)
+        flat = _without_backtracking(pattern) if anchor == "whole" else None
+        on_heap = not flat and _repeats_a_group(pattern)
+        bare = pattern if on_heap else _TOKEN.sub(_java_spelling, flat or pattern)
+        ready = anchored(bare, anchor, ignore_case).removeprefix(_FLAGS if on_heap else "")
+        for spelling in (bare, ready):
+            (regex.compile if on_heap else compile_in_java)(spelling)
     except (IllegalArgumentException, regex.error):
         return None
+    if on_heap:
+        _register_heap_engine(spark)
     return StoredPattern(ready, on_heap)
 
 

@@ -102,6 +102,26 @@ def test_stored_patterns_match_as_in_perl_style_engines(spark, pattern):
     assert evaluate(spark, texts, matches) == [[bool(way(pattern, t)) for way in ways.values()] for t in texts]
 
 
+@pytest.mark.parametrize(
+    ("pattern", "on_heap"),
+    [
+        ("a+(,a+)*", False),
+        ("b|a?(?:,a?[ab]?b)+", False),
+        (".*(,)*", False),
+        (r"[^,]+(,\s*\w*)*", False),
+        ("a(,[^b]+)*", True),
+        ("a(,.)*", True),
+        ("(a)+(,b)*", True),
+        ("(,a|b)*", True),
+        ("(,a*)*a", True),
+    ],
+)
+def test_patterns_of_lists_stay_in_the_jvm_only_where_that_changes_no_match(spark, pattern, on_heap):
+    texts, stored = list(all_texts("ab, ", 6)), patterns.stored_pattern(spark, pattern, "whole")
+    assert stored.on_heap == on_heap
+    assert evaluate(spark, texts, F.expr(stored.matches("t"))) == [bool(re.fullmatch(pattern, t)) for t in texts]
+
+
 @pytest.mark.parametrize("pattern", ["(a", "a)(b", "[z-a]", "[a", "*", "(a)+(", "(a)*)(b"])
 def test_malformed_patterns_are_recognised(spark, pattern):
     assert patterns.stored_pattern(spark, pattern, "start") is None
