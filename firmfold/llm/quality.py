@@ -15,14 +15,14 @@ from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmfold.llm.frames import packed, unpacked, with_fields
+from firmfold.llm.frames import KeyedTable, packed, unpacked, with_fields
 from firmfold.llm.tasks import per_row, rows_in
 from firmfold.llm.text import utf8
-from firmfold.runtime import checkpoint, collect_at_most
+from firmfold.runtime import collect_at_most, staged
 
 # The base rules: a text needs so many words, and at most this share of them may lie in repeated windows.
 MIN_WORDS = 10
@@ -31,6 +31,8 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 COMMON_WORDS = 16
+# A common word has at least this share, so a language has at most 500 candidates to rank.
+MIN_COMMON_SHARE = 0.002
 MIN_REFERENCE_TEXTS = 10
 MAX_LANGUAGES = 10_000
 # Texts with more symbols per word than this are judged like all others, but don't shape the references.
@@ -196,28 +198,26 @@ def language_references(
     """
     texts = docs.select(utf8("text"), F.col("lang").cast("string"))
     partial_counts = texts.mapInArrow(partial(_count, table=_class_table()), from_arrow_schema(_COUNTS))
-    counts = partial_counts.groupBy("lang", "word", "class", "percent").agg(F.sum("n").alias("n"))
-    # Spark applies a limit on the rank inside every task first, so a language's words never meet in one.
-    rank = F.row_number().over(Window.partitionBy("lang", "class").orderBy(F.desc("n"), "word", "percent"))
-    largest = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, 100) + 1)
-    histograms = largest.groupBy("lang", "class").agg(
-        F.sum("n").alias("total"),
-        F.percentile("percent", 0.5, F.col("n").cast("bigint")).alias("median"),
-        F.collect_list(F.when(F.col("rank") <= common_words + 1, F.struct("rank", "word", "n"))).alias("words"),
+    counts = staged(partial_counts.groupBy("lang", "word", "class", "percent").agg(F.sum("n").alias("n")))
+
+    of_class, of_any_word = F.isnotnull("class"), F.col("word") == F.lit(_ANY_WORD)
+    sums = counts.where(of_class | of_any_word).groupBy("lang", "class").agg(
+        F.sum("n").alias("total"), F.percentile("percent", 0.5, F.col("n").cast("bigint")).alias("median")
     )
-    of_class = F.isnotnull("class")
-    by_language = histograms.groupBy("lang").agg(
-        F.max(F.when(of_class, F.col("total"))).alias("texts"),
+    outlines = sums.groupBy("lang").agg(
+        F.max(F.when(of_class, F.col("total"))).alias("n_texts"),
+        F.max(F.when(~of_class, F.col("total"))).alias("n_words"),
         F.sort_array(F.collect_list(F.when(of_class, F.struct("class", "median"))))["median"].alias("percents"),
-        F.sort_array(F.max(F.when(~of_class, F.col("words")))).alias("words"),
     )
-    frequent = checkpoint(by_language.where((F.col("texts") >= min_texts) & (F.col("words")[0]["n"] > 0)))
+    languages = KeyedTable(outlines.where((F.col("n_texts") >= min_texts) & (F.col("n_words") > 0)), ["lang"])
+    frequent = languages.join_to(counts.where(~of_class), "inner").where(f"n >= {MIN_COMMON_SHARE} * n_words")
+    ranked = F.sort_array(F.collect_list(F.when(~of_any_word, F.struct(-F.col("n"), "word", "n"))))
+    finished = frequent.groupBy("lang", "percents", "n_words").agg(F.slice(ranked, 1, common_words))
 
     references = {}
-    for lang, _, percents, (any_word, *common) in collect_at_most(frequent, MAX_LANGUAGES, "languages"):
-        counts = [row.n for row in common]
-        words = tuple(bytes(row.word) for row in common)
-        references[lang] = Reference(tuple(percents), words, (*counts, any_word.n - sum(counts)))
+    for lang, percents, n_words, common in collect_at_most(finished, MAX_LANGUAGES, "languages"):
+        words, word_counts = tuple(bytes(row.word) for row in common), [row.n for row in common]
+        references[lang] = Reference(tuple(percents), words, (*word_counts, n_words - sum(word_counts)))
     return dict(sorted(references.items(), key=lambda entry: (entry[0] is None, entry[0])))
 
 
