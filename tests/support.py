@@ -1,9 +1,8 @@
 """Helpers that the tests share."""
 
-import io
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -87,9 +86,7 @@ def sheet_of(spark: SparkSession, records: list[dict]) -> DataFrame:
 
 def plan_of(result: DataFrame) -> str:
     """A result's physical plan: the final one, if it has been collected."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().simpleString()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
