@@ -29,7 +29,7 @@ from firmfold.llm.text import decodable
 from firmfold.llm.tokenizer_file import byte_letters, merge_pairs, normalisers, read_tokenizer, word_patterns
 
 # Entries in a worker's cache of words; its other caches hold half as many. A full cache is emptied.
-CACHE_ENTRIES = 1 << 19
+CACHE_ENTRIES = 300_000
 _LARGEST_CACHED_KEY = 256
 
 # Marks the end of a word. Byte-level alphabets spell a space otherwise, so no token holds it.
@@ -218,3 +218,21 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     decoder = once_per_worker(encoded.sparkSession, _Decoder, read_tokenizer(tokenizer))
     decoded = per_slice(lambda ids: decoder().decode(ids), "string", F.col("ids"))
     return unpacked(packed(encoded, decoded=decoded), "decoded")
+
+
+def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Add what ``encode`` adds with ``as_bytes``, and what ``decode`` then adds.
+
+    Chaining the two would give every task two Python workers, each of which comes to hold both models.
+    """
+    definition = read_tokenizer(tokenizer)
+    models = once_per_worker(docs.sparkSession, lambda text: (_Decoder(text), _TextEncoder(text)), definition)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        decoder, encoder = models()
+        ids = pa.array(list(map(encoder.encode, texts.to_pylist())), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = packed(docs, both=per_slice(there_and_back, "ids binary, decoded string", decodable("text")))
+    n_tokens = (F.octet_length("both.ids") / _ID_BYTES).cast("bigint").alias("n_tokens")
+    return unpacked(both.select("row", "both.*", n_tokens), "ids", "n_tokens", "decoded")

@@ -64,8 +64,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(read_documents(spark, sf_dir), as_bytes=True).select("doc_id", "n_tokens", "ids")
-    return bpe.decode(encoded).select(
+    return bpe.round_trip(read_documents(spark, sf_dir)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -53,6 +53,7 @@ def test_ids_as_bytes_are_little_endian_and_decode_alike(spark):
     encoded = bpe.encode(documents(spark, [(1, "A cat"), (1, "A cat"), (None, None)]), as_bytes=True)
     cat = (1, struct.pack("<2I", 320, 2368), 2, "a</w> cat</w>")
     assert rows_of(bpe.decode(encoded), "doc_id", "ids", "n_tokens", "decoded") == [(None, b"", 0, ""), cat, cat]
+    assert rows_of(bpe.round_trip(encoded.drop("ids", "n_tokens"))) == rows_of(bpe.decode(encoded))
 
 
 @pytest.mark.parametrize("form", ["binary", "array<int>"])
