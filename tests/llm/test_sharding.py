@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmfold.llm.sharding import assign_shards, hilbert_index, shard_ranges, write_shards
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "doc_id bigint, source string, score double, size int"
 
@@ -63,7 +63,7 @@ def test_sizes_are_within_one_row_of_the_mean_and_the_layout_ignores_the_input_o
 def test_a_filter_on_either_dimension_can_skip_three_shards_in_four(spark, output):
     rows = [(32 * x + y, f"s{x:02}", y**3) for x in range(32) for y in range(32)]
     assigned = assign_shards(frame(spark, "doc_id bigint, source string, size int", rows), ["source", "size"], 16)
-    assert "Python" not in assigned._jdf.queryExecution().toString()
+    assert "Python" not in plan_of(assigned)
     ranges = shard_ranges(assigned, ["source", "size"])
     assert ranges.where("'s13' BETWEEN source.min AND source.max").count() == 4
     assert ranges.where("1000 BETWEEN size.min AND size.max").count() == 4

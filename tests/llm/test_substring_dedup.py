@@ -9,7 +9,7 @@ import pytest
 from firmfold.llm import substring_dedup
 from firmfold.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, prose, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
@@ -85,4 +85,4 @@ def test_spans_count_words_and_never_reach_into_the_next_document(spark):
 def test_texts_are_shuffled_once(spark):
     cut = remove_repeated_passages(documents(spark, patchwork()))
     cut.collect()
-    assert cut._jdf.queryExecution().executedPlan().toString().count("ReusedExchange [") >= 2
+    assert plan_of(cut).count("ReusedExchange [") >= 2
