@@ -2,7 +2,7 @@
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are compatible, that is,
 if their joined text encodes as just those two (Berglund and van der Merwe, "Formalizing BPE Tokenization",
-2023). An automaton with suffix links (Aho-Corasick) lists the tokens that are suffixes of each prefix of
+2023). The suffix automaton of the vocabulary lists the tokens that are suffixes of each prefix of
 a word, and one of them alone is compatible with the last token of what precedes it. Storing it for every
 prefix, and following these back from the end, gives the ids that merging pair by pair would give, in time
 linear in the length of the word.
@@ -14,7 +14,6 @@ import sys
 from array import array
 from collections.abc import Callable
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from firmfold.llm.frames import packed, unpacked
+from firmfold.llm.suffix_automaton import SuffixAutomaton
 from firmfold.llm.tasks import once_per_worker, per_slice
 from firmfold.llm.text import decodable
 from firmfold.llm.tokenizer_file import byte_letters, merge_pairs, normalisers, read_tokenizer, word_patterns
@@ -81,10 +81,7 @@ class PrefixEncoder:
             reachable = spelled[left] and spelled[right] and self._compatible(left, right, token)
             spelled.append(spelled[left] + spelled[right] if reachable else "")
         self.lengths = list(map(len, spelled))
-        self.suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, spelling in enumerate(spelled):
-            self.suffixes.add_word(spelling, token)
-        self.suffixes.make_automaton()
+        self.suffixes = SuffixAutomaton(spelled)
 
     def _compatible(self, left: int, right: int, before: int) -> bool:
         """Whether no merge earlier than ``before`` would reach across the border between two tokens.
@@ -104,11 +101,10 @@ class PrefixEncoder:
     def last_tokens(self, letters: str) -> list[int]:
         """For each prefix, by the index of its last letter, the last token of its encoding."""
         last, lengths, fits, n_tokens = [], self.lengths, self.fits, self.n_tokens
-        for end, token in self.suffixes.iter(letters):
-            if end == len(last):
-                border = end - lengths[token]
-                if border < 0 or fits[last[border] * n_tokens + token]:
-                    last.append(token)
+        for end, token in enumerate(self.suffixes.longest_words(letters)):
+            while (border := end - lengths[token]) >= 0 and not fits[last[border] * n_tokens + token]:
+                token = self.suffixes.shorter[token]
+            last.append(token)
         return last
 
     def encode(self, word: str) -> bytes:

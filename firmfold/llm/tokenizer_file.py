@@ -71,11 +71,12 @@ def read_tokenizer(path: str | None = None) -> str:
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     settings = json.loads(definition)
     model, splitting = settings["model"], _steps(settings["pre_tokenizer"])
+    alphabet = {letter + end for letter in byte_letters() for end in ("", model.get("end_of_word_suffix") or "")}
     unsupported = {
         "a model other than plain BPE": model["type"] != "BPE"
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
         "letters missing from its byte-level alphabet": not any(step["type"] == "ByteLevel" for step in splitting)
-        or not byte_letters().keys() <= dict(model["vocab"]).keys(),
+        or not alphabet <= dict(model["vocab"]).keys(),
         "no single pattern for its words": len(patterns := word_patterns(settings)) != 1 or None in patterns,
         "an unknown normaliser": None in normalisers(settings),
         "added tokens that depend on their surroundings": any(

@@ -85,3 +85,11 @@ def test_a_tokenizer_that_would_be_encoded_wrongly_is_refused(tmp_path):
     (tmp_path / "random.json").write_text(json.dumps(definition))
     with pytest.raises(InputError, match="plain BPE"):
         read_tokenizer(str(tmp_path / "random.json"))
+
+
+def test_a_tokenizer_in_which_some_letter_cannot_end_a_word_is_refused(tmp_path):
+    definition = json.loads(read_tokenizer())
+    del definition["model"]["vocab"]["q</w>"]
+    (tmp_path / "gappy.json").write_text(json.dumps(definition))
+    with pytest.raises(InputError, match="letters missing"):
+        read_tokenizer(str(tmp_path / "gappy.json"))
