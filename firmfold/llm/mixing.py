@@ -10,9 +10,12 @@ from firmfold.functions.literals import constant
 from firmfold.llm.frames import KeyedTable, packed, unpacked
 from firmfold.llm.text import word_count
 from firmfold.operators.grouping import number_rows
-from firmfold.runtime import checkpoint
+from firmfold.runtime import checkpoint, staged
 
 MAX_REPEATS = 3.0
+# A source whose draws miss its target by more than this share draws again, at most so many times in all.
+TOLERANCE = 0.01
+ATTEMPTS = 32
 
 # Adds the column ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -76,6 +79,22 @@ def source_rates(sizes: DataFrame, weighting: Weighting, share: float, max_repea
     )
 
 
+def _copies(attempt: Column) -> Column:
+    """The whole part of a document's ``rate``, and one more with the fraction as the chance of its ``lot``."""
+    draw = F.shiftrightunsigned(F.xxhash64("lot", attempt), 64 - _MANTISSA_BITS) / float(1 << _MANTISSA_BITS)
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+
+
+def _with_attempt(lots: DataFrame, rates: KeyedTable, attempts: int, tolerance: float) -> DataFrame:
+    """The rates with each source's ``attempt``: the first whose draws come near its target, or else the nearest."""
+    tried = rates.join_to(lots).withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))))
+    totals = tried.groupBy(*rates.rows.columns, "attempt").agg(
+        F.sum(F.col("size") * _copies(F.col("attempt"))).alias("taken")
+    )
+    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), F.col("target") * tolerance)
+    return totals.groupBy(*rates.rows.columns).agg(F.min(F.struct(miss, "attempt"))["attempt"].alias("attempt"))
+
+
 def plan_mix(
     docs: DataFrame,
     weighting: Weighting,
@@ -83,6 +102,8 @@ def plan_mix(
     max_repeats: float = MAX_REPEATS,
     seed: int = 0,
     size: Column | None = None,
+    attempts: int = ATTEMPTS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size``, ``target`` and ``rate``, and its ``copies``.
 
@@ -91,17 +112,24 @@ def plan_mix(
     tasks agree and repeated rows, which each count, draw alike. ``size`` is the number of words unless
     given, say as a token count. Null sources form one source. Texts are not shuffled unless the sources
     are too many to broadcast.
+
+    Many documents meet their target by the first draws, but a few dozen can miss it by half. So a source
+    that misses by more than ``tolerance`` takes the first of ``attempts`` seeds that doesn't, or else the
+    nearest. That shifts the chances of documents that are large for their source; one attempt leaves them exact.
     """
-    lot = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+    if attempts < 1:
+        raise InputError("at least one attempt is needed")
     rows = packed(
         docs,
         source=F.col("source"),
         size=word_count("text") if size is None else F.coalesce(size.cast("bigint"), F.lit(0)),
-        draw=F.shiftrightunsigned(lot, 64 - _MANTISSA_BITS) / float(1 << _MANTISSA_BITS),
+        lot=F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))),
     )
-    rates = KeyedTable(source_rates(rows.select("source", "size"), weighting, share, max_repeats), ["source"])
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("bigint")
-    return unpacked(rates.join_to(rows).withColumn("copies", copies), "size", "source_size", "target", "rate", "copies")
+    lots = staged(rows.drop("row"))
+    rates = KeyedTable(source_rates(lots, weighting, share, max_repeats), ["source"])
+    settled = KeyedTable(_with_attempt(lots, rates, attempts, tolerance), ["source"])
+    planned = settled.join_to(rows).withColumn("copies", _copies(F.col("attempt")))
+    return unpacked(planned, "size", "source_size", "target", "rate", "copies")
 
 
 def mix(docs: DataFrame, weighting: Weighting, **settings) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +47,26 @@ def test_copies_bring_each_source_near_its_target_and_reruns_agree(spark):
     assert rows_of(mix(docs, WEIGHTS, seed=1)) != rows_of(mixed)
 
 
+def test_small_sources_draw_again_and_those_near_their_target_do_not(spark):
+    docs = sized(spark, [(f"source {n % 20}", 1 + n * n % 97) for n in range(600)])
+
+    def by_source(**settings) -> dict[str, tuple[float, list[int]]]:
+        rows = rows_of(plan_mix(docs, WEIGHTS, **settings), "source", "target", "doc_id", "size", "copies")
+        groups = {key: list(group) for key, group in groupby(rows, itemgetter(0, 1))}
+        return {
+            source: (abs(sum(size * copies for *_, size, copies in group) / target - 1), [row[-1] for row in group])
+            for (source, target), group in groups.items()
+        }
+
+    once, again = by_source(attempts=1), by_source(tolerance=0.05)
+    assert max(miss for miss, _ in once.values()) > 0.2
+    assert max(miss for miss, _ in again.values()) <= 0.05
+    near_at_once = [source for source, (miss, _) in once.items() if miss <= 0.05]
+    assert near_at_once and all(again[source] == once[source] for source in near_at_once)
+    with pytest.raises(InputError):
+        plan_mix(docs, WEIGHTS, attempts=0)
+
+
 def test_named_weights_and_own_sizes_with_a_budget_that_cannot_be_met(spark):
     docs = sized(spark, [("books", 1), ("web", 1), (None, 1)]).withColumn("tokens", F.lit(100))
     planned = plan_mix(docs, named_weights({"books": 1}), share=2, size=F.col("tokens"))
