@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
-from firmfold.llm.frames import shuffle_partitions
+from firmfold.llm.frames import KeyedTable, shuffle_partitions
 from firmfold.llm.fuse_filter import scrambled
 from firmfold.llm.tasks import SLICE_ROWS, rows_in
 from firmfold.llm.text import decodable
+from firmfold.runtime import staged
 
 WINDOW_WORDS = 13
 MAX_WINDOW_WORDS = 1000
@@ -43,6 +44,7 @@ _CROWDED_BLOCKS = 64
 _AUTOMATON_WORDS = 500_000
 # Longer passages are sent and matched in overlapping pieces of so many windows.
 _PASSAGE_WINDOWS = 1000
+_ROW_OVERHEAD_BYTES = 16
 _HASH_BITS = 32
 _LAST_RANK = 2**63 - 1
 
@@ -51,7 +53,7 @@ _NOMINATIONS = "block bigint, bucket bigint, hashes array<int>, venues array<int
 _CANDIDATES = "venue bigint, first_rank bigint, last_rank bigint, block bigint, passage string"
 _CONFIRMED = "block bigint, first_rank bigint, passage string"
 _SPANS = "array<struct<start bigint, end bigint>>"
-_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_SPANS}, text string"
+_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_SPANS}, text string, copies bigint"
 
 
 def _run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ class _Block:
 
     def __init__(self, docs: pa.Table):
         docs = docs.sort_by("doc_id")
-        self.doc_ids = docs["doc_id"]
+        self.doc_ids, self.copies = docs["doc_id"], docs["copies"]
         self.ranks = self.doc_ids.fill_null(_LAST_RANK).to_numpy()
         pieces = pc.ascii_split_whitespace(docs["text"].combine_chunks())
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
@@ -262,9 +264,37 @@ def _cut(docs: pa.Table, confirmed: pa.Table) -> pa.Table:
         "n_removed": np.diff(block.doc_bounds - kept_bounds),
         "removed": _lists(np.searchsorted(starts, block.doc_bounds), spans),
         "text": block.joined(kept, kept_bounds),
+        "copies": block.copies,
     })
 
 
+def _blocked(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts, each with its ``block`` and the ``copies`` that it stands for, and the number of blocks.
+
+    Equal rows would all be dealt to one block, so they are counted instead. They go on in bundles of about
+    a block's size, each as one row, which also shares the work of repeating their result.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    row_bytes = F.octet_length("text") + _ROW_OVERHEAD_BYTES
+    tallies = staged(hashed.groupBy("row_hash").agg(F.count("*").alias("copies"), F.sum(row_bytes).alias("bytes")))
+    total_bytes, n_repeated = tallies.agg(F.sum("bytes"), F.count_if(F.col("copies") > 1)).first()
+    n_blocks = max(math.ceil((total_bytes or 0) / block_bytes), 2 * shuffle_partitions(docs))
+
+    rows = hashed.withColumn("copies", F.lit(1).cast("bigint"))
+    if n_repeated:
+        repeated = KeyedTable(tallies.where("copies > 1").select("row_hash"), ["row_hash"])
+        counted = repeated.join_to(hashed, "left_semi").groupBy(*hashed.columns).count()
+        per_bundle = F.ceil(block_bytes / row_bytes)
+        bundles = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_bundle))).select(
+            *texts.columns,
+            F.xxhash64("row_hash", "first").alias("row_hash"),
+            F.least(per_bundle, F.col("count") - F.col("first")).alias("copies"),
+        )
+        rows = repeated.join_to(rows, "left_anti").unionByName(bundles)
+    return rows.withColumn("block", F.pmod("row_hash", F.lit(n_blocks))).drop("row_hash"), n_blocks
+
+
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of words, and the ``text`` left.
 
@@ -278,11 +308,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, block_by
     """
     if not 1 <= size <= MAX_WINDOW_WORDS:
         raise InputError(f"a window must have 1 to {MAX_WINDOW_WORDS} words")
-    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text").alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n_blocks = max(math.ceil(total_bytes / block_bytes), 2 * shuffle_partitions(docs))
-    buckets = n_blocks // _BLOCKS_PER_BUCKET
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    texts, n_blocks = _blocked(docs, block_bytes)
+    blocks, buckets = texts.groupBy("block"), n_blocks // _BLOCKS_PER_BUCKET
 
     reports = blocks.applyInArrow(lambda key, rows: _report(key[0].as_py(), rows, size, buckets), _REPORTS)
     nominations = reports.groupBy("bucket").applyInArrow(
@@ -293,4 +320,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, block_by
     )
     in_order = candidates.repartition("venue").sortWithinPartitions("venue", "first_rank")
     confirmed = in_order.mapInArrow(lambda batches: _confirm(batches, size), _CONFIRMED)
-    return blocks.cogroup(confirmed.groupBy("block")).applyInArrow(_cut, _RESULT)
+    cut = blocks.cogroup(confirmed.groupBy("block")).applyInArrow(_cut, _RESULT)
+    return cut.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")

@@ -86,3 +86,11 @@ def test_texts_are_shuffled_once(spark):
     cut = remove_repeated_passages(documents(spark, patchwork()))
     cut.collect()
     assert plan_of(cut).count("ReusedExchange [") >= 2
+
+
+def test_a_row_that_makes_up_most_of_the_table_is_spread_over_blocks_and_comes_back_whole(spark):
+    rows = patchwork() + [(None, prose(1, 60))] * 1001 + [(8, None)] * 700
+    assert found(spark, rows, block_bytes=5000) == brute_force(rows, 13)
+    blocked, _ = substring_dedup._blocked(documents(spark, rows), 5000)
+    crowded = blocked.where("doc_id IS NULL").groupBy("block").sum("copies")
+    assert blocked.count() < 300 and max(copies for _, copies in crowded.collect()) < 100
