@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from itertools import islice
@@ -51,6 +52,8 @@ _COLUMNS = [*_FIELDS, "http_headers", "payload"]
 _BLANK_LINE = b"\r\n\r\n"
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
 _COMPRESSION_LEVEL = 4
+# An object store renames a file by copying it, so many are renamed side by side.
+_RENAMES_AT_ONCE = 32
 
 
 def _record_id(*distinguishing: Column | str) -> Column:
@@ -180,15 +183,22 @@ def write_archives(records: DataFrame, path: str, records_per_archive: int = REC
     members = records.select(*_COLUMNS).mapInArrow(_members, "member binary")
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(path, compression="none", lineSep="\0")
+    _name_as_archives(records.sparkSession, path)
 
-    context = records.sparkSession.sparkContext
+
+def _name_as_archives(spark: SparkSession, path: str) -> None:
+    context = spark.sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path
     store = hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration())
-    for status in store.listStatus(hadoop_path(path)):
+
+    def rename(status) -> None:
         name = status.getPath().getName()
         if name.endswith(".txt") and not store.rename(status.getPath(), hadoop_path(path, f"{name[:-4]}.warc.gz")):
             raise OSError(f"could not give {name} in {path} its extension")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, store.listStatus(hadoop_path(path))))
+
 
 def _blocks(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's header fields, by lower-case name, and its block."""
