@@ -12,7 +12,9 @@ import json
 import re
 import sys
 from array import array
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain, count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,18 @@ from firmfold.llm.tasks import once_per_worker, per_slice
 from firmfold.llm.text import decodable
 from firmfold.llm.tokenizer_file import byte_letters, merge_pairs, normalisers, read_tokenizer, word_patterns
 
-# Entries in a worker's cache of words; its other caches hold half as many. A full cache is emptied.
-CACHE_ENTRIES = 300_000
+# The size of a worker's cache of words, and the entries in each of its other caches. A full cache is emptied.
+WORD_CACHE_BYTES = 32 << 20
+CACHE_ENTRIES = 75_000
+_WORD_OVERHEAD_BYTES = 128
 _LARGEST_CACHED_KEY = 256
+# A prime number of slots, each of which remembers the last pair of tokens that was tested there.
+_PAIR_SLOTS = 1_000_003
+
+# The new words of so many characters are encoded together, letter by letter in step. The few words
+# that are longer than the second number would hold up all others, so they go one by one.
+_CHARACTERS_AT_ONCE = 1 << 20
+_LONGEST_IN_STEP = 24
 
 # Marks the end of a word. Byte-level alphabets spell a space otherwise, so no token holds it.
 _WORD_END = " "
@@ -40,19 +51,21 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # versions of Unicode. This matches a word with any other character, and the white space before it.
 _UNUSUAL = r"[^\t-\r -\u02af\u0400-\u045f\u2010-\u2027]"
 _UNUSUAL_CHUNK = re.compile(f"((?:(?<![{_SPACE}])[{_SPACE}]++|^)(?=[^{_SPACE}]*?{_UNUSUAL})[^{_SPACE}]++)")
+# Text without unusual characters has only code points below this, also once it is normalised.
+_ORDINARY_CODE_POINTS = 0x3000
 _ID_BYTES = 4
 
 
 class _Cache(dict):
     """The results of a function of one argument, by argument."""
 
-    def __init__(self, compute: Callable, capacity: int = CACHE_ENTRIES // 2):
+    def __init__(self, compute: Callable):
         super().__init__()
-        self.compute, self.capacity = compute, capacity
+        self.compute = compute
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= self.capacity:
+        if len(self) >= CACHE_ENTRIES:
             self.clear()
         if sys.getsizeof(key) <= _LARGEST_CACHED_KEY:
             self[key] = value
@@ -70,9 +83,10 @@ class PrefixEncoder:
         self.n_tokens, self.n_letters = len(names), len(names) - len(made)
         self.halves = [None] * self.n_letters + [(numbers[left], numbers[right]) for left, right in merges]
         self.merged = {halves: token for token, halves in enumerate(self.halves) if halves}
-        self.ids = [model["vocab"][name] for name in names]
+        self.ids = array("I", (model["vocab"][name] for name in names))
         self.word_end = _WORD_END if suffix else ""
         self.fits = _Cache(lambda pair: self._compatible(*divmod(pair, self.n_tokens), self.n_tokens))
+        self.tested = np.full(_PAIR_SLOTS, -1, np.int64)
 
         # A token that merging can never reach is spelled as empty, and stays out of the automaton.
         letters = names[: self.n_letters]
@@ -80,7 +94,7 @@ class PrefixEncoder:
         for token, (left, right) in enumerate(self.halves[self.n_letters :], self.n_letters):
             reachable = spelled[left] and spelled[right] and self._compatible(left, right, token)
             spelled.append(spelled[left] + spelled[right] if reachable else "")
-        self.lengths = list(map(len, spelled))
+        self.lengths = array("i", map(len, spelled))
         self.suffixes = SuffixAutomaton(spelled)
 
     def _compatible(self, left: int, right: int, before: int) -> bool:
@@ -117,6 +131,57 @@ class PrefixEncoder:
         ids.reverse()
         return ids.tobytes()
 
+    def encode_all(self, words: list[str]) -> list[bytes]:
+        """What ``encode`` gives for each word."""
+        short = sorted((word for word in words if 0 < len(word) <= _LONGEST_IN_STEP), key=len, reverse=True)
+        encoded = dict(zip(short, self._encode_in_step(short), strict=True)) if short else {}
+        return [encoded.get(word) or self.encode(word) for word in words]
+
+    def _fit_all(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether each pair ``fits``. A slot holds its pair with the verdict in the lowest bit."""
+        entries = self.tested[pairs % _PAIR_SLOTS]
+        untested = np.flatnonzero(entries >> 1 != pairs)
+        entries[untested] = [pair << 1 | self.fits[pair] for pair in pairs[untested].tolist()]
+        self.tested[pairs[untested] % _PAIR_SLOTS] = entries[untested]
+        return entries & 1 == 1
+
+    def _last_tokens_in_step(self, letters: np.ndarray) -> np.ndarray:
+        """``last_tokens`` for a word in each column, longest first and padded with zeros."""
+        lengths, shorter = np.asarray(self.lengths), np.asarray(self.suffixes.shorter)
+        last, steps = np.zeros(letters.shape, np.int64), (row[row > 0] for row in letters)
+        for end, tokens in enumerate(self.suffixes.longest_words_in_step(letters.shape[1], steps)):
+            trying = np.arange(len(tokens))
+            while len(trying := trying[lengths[tokens[trying]] <= end]):
+                pairs = last[end - lengths[tokens[trying]], trying] * self.n_tokens + tokens[trying]
+                trying = trying[~self._fit_all(pairs)]
+                tokens[trying] = shorter[tokens[trying]]
+            last[end, : len(tokens)] = tokens
+        return last
+
+    def _encode_in_step(self, words: list[str]) -> list[bytes]:
+        letters = np.array([word + self.word_end for word in words]).view(np.uint32).reshape(len(words), -1).T
+        last, chosen = self._last_tokens_in_step(letters), np.zeros(letters.shape, bool)
+        tracing, ends = np.arange(len(words)), np.count_nonzero(letters, axis=0) - 1
+        while len(tracing):
+            chosen[ends, tracing] = True
+            ends = ends - np.asarray(self.lengths)[last[ends, tracing]]
+            tracing, ends = tracing[ends >= 0], ends[ends >= 0]
+        ids = np.asarray(self.ids)[last.T[chosen.T]].tobytes()
+        return [ids[start:end] for start, end in pairwise([0, *(chosen.sum(axis=0).cumsum() * _ID_BYTES).tolist()])]
+
+
+def _for_ordinary_text(pattern: str) -> re.Pattern:
+    """Compile a pattern with ``re``, which is faster than ``regex`` but needs Unicode properties spelled out."""
+    alphabet = "".join(map(chr, range(_ORDINARY_CODE_POINTS)))
+
+    def spelled_out(atom: re.Match) -> str:
+        if r"\p{" not in atom[0].lower():
+            return atom[0]
+        members = "".join(regex.findall(atom[0], alphabet))
+        return f"[{re.escape(members)}]" if members else r"[^\s\S]"
+
+    return re.compile(re.sub(r"\[(?:\\.|[^\]\\])+\]|\\[pP]\{\w+\}|\\.", spelled_out, pattern))
+
 
 class _TextEncoder:
     """Cuts texts into words as the tokenizer's file says; the ids of each word come from ``PrefixEncoder``.
@@ -128,38 +193,67 @@ class _TextEncoder:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         self.encoder = PrefixEncoder(settings["model"])
-        self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in settings["added_tokens"]}
+        self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.normalisers = normalisers(settings)
-        self.word = regex.compile(word_patterns(settings)[0])
-        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.word = _for_ordinary_text(word_patterns(settings)[0])
+        self.bytes = byte_letters()
+        self.letters = {byte: letter for letter, byte in self.bytes.items()}
         without_model = {**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self.library = Tokenizer.from_str(json.dumps(without_model))
-        self.word_ids, self.unusual_ids = _Cache(self._encode_word, CACHE_ENTRIES), _Cache(self._encode_unusual)
+        self.unusual_words = _Cache(self._cut_unusual)
+        self._forget_words()
 
-    def _encode_word(self, word: str) -> bytes:
-        return self.encoder.encode(word.encode().decode("latin-1").translate(self.letters))
+    def _forget_words(self) -> None:
+        self.known: dict[str | int, bytes] = {number: array("I", [number]).tobytes() for number in self.added.values()}
+        self.known_bytes = 0
 
-    def _encode_ordinary(self, text: str) -> bytes:
+    def _cut_ordinary(self, text: str) -> list[str]:
         for normalise in self.normalisers:
             text = normalise(text)
-        return b"".join(map(self.word_ids.__getitem__, self.word.findall(text)))
+        return self.word.findall(text)
 
-    def _encode_unusual(self, chunk: str) -> bytes:
+    def _cut_unusual(self, chunk: str) -> list[str]:
         normal = self.library.normalizer.normalize_str(chunk) if self.library.normalizer else chunk
-        return b"".join([self.encoder.encode(word) for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)])
-
-    def _encode_between_added(self, text: str) -> bytes:
-        parts = _UNUSUAL_CHUNK.split(text) if re.search(_UNUSUAL, text) else [text]
-        parts[::2], parts[1::2] = map(self._encode_ordinary, parts[::2]), map(self.unusual_ids.__getitem__, parts[1::2])
-        return b"".join(parts)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed."""
-        parts = self.added_token.split(text)
-        parts[::2], parts[1::2] = map(self._encode_between_added, parts[::2]), map(self.added.get, parts[1::2])
-        return b"".join(parts)
+        spelled = self.library.pre_tokenizer.pre_tokenize_str(normal)
+        return [bytes(map(self.bytes.get, letters)).decode() for letters, _ in spelled]
+
+    def _cut(self, text: str) -> list[str | int]:
+        """The words of a text, with its added tokens between them as their ids."""
+        words = []
+        for place, stretch in enumerate(self.added_token.split(text)):
+            if place % 2:
+                words.append(self.added[stretch])
+                continue
+            for at, part in enumerate(_UNUSUAL_CHUNK.split(stretch) if re.search(_UNUSUAL, stretch) else [stretch]):
+                words += self.unusual_words[part] if at % 2 else self._cut_ordinary(part)
+        return words
+
+    def _ids_of(self, words: list[str | int]) -> list[bytes]:
+        if self.known_bytes > WORD_CACHE_BYTES:
+            self._forget_words()
+        found = list(map(self.known.get, words))
+        new = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        encoded = self.encoder.encode_all([word.encode().decode("latin-1").translate(self.letters) for word in new])
+        self.known.update(zip(new, encoded, strict=True))
+        self.known_bytes += sum(map(len, chain(new, encoded))) + _WORD_OVERHEAD_BYTES * len(new)
+        fresh = iter(encoded)
+        return [next(fresh) if ids is None else ids for ids in found]
+
+    def _encode_together(self, texts: Iterable[str]) -> list[bytes]:
+        numbers, words, bounds = defaultdict(count().__next__), [], [0]
+        for text in texts:
+            words += map(numbers.__getitem__, self._cut(text))
+            bounds.append(len(words))
+        ids = pa.array(self._ids_of(list(numbers)), pa.binary()).take(pa.array(words, pa.int32()))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids), pa.scalar(b"")).to_pylist()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, packed."""
+        placed = zip(accumulate(map(len, texts)), texts, strict=True)
+        for _, group in groupby(placed, lambda entry: entry[0] // _CHARACTERS_AT_ONCE):
+            yield from self._encode_together(text for _, text in group)
 
 
 class _Decoder:
@@ -198,7 +292,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, as_bytes: bool = False
     encoder = once_per_worker(docs.sparkSession, _TextEncoder, read_tokenizer(tokenizer))
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        rows = list(map(encoder().encode, texts.to_pylist()))
+        rows = list(encoder().encode(texts.to_pylist()))
         return pa.array(rows, pa.binary()) if as_bytes else _as_lists(rows)
 
     encoded = packed(docs, ids=per_slice(ids_of, "binary" if as_bytes else "array<int>", decodable("text")))
@@ -226,7 +320,7 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         decoder, encoder = models()
-        ids = pa.array(list(map(encoder.encode, texts.to_pylist())), pa.binary())
+        ids = pa.array(list(encoder.encode(texts.to_pylist())), pa.binary())
         return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
     both = packed(docs, both=per_slice(there_and_back, "ids binary, decoded string", decodable("text")))

@@ -6,11 +6,16 @@ always the longest part of its state, so the words that end a text lie along the
 """
 
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import accumulate, chain
+from itertools import accumulate
+
+import numpy as np
+
+NO_WORD = -1
 
 _ROOT, _NO_STATE = 0, -1
+_CODE_POINT_BITS = 21
 
 
 class _Graph:
@@ -54,28 +59,32 @@ class _Graph:
 class SuffixAutomaton:
     """Finds the words that end at each letter of a text. Words are known by their index; empty ones never match.
 
-    ``shorter`` gives for each word the longest other one that is its suffix, or None.
+    ``shorter`` gives for each word the longest other one that is its suffix, or ``NO_WORD``.
     """
 
     def __init__(self, words: Sequence[str]):
         graph = _Graph()
         word_at = {reduce(graph.extend, word, _ROOT): index for index, word in enumerate(words) if word}
-        self.shorter: list[int | None] = [None] * len(words)
-        self._longest: list[int | None] = [None] * len(graph.edges)
+        self.shorter, self._longest = array("i", [NO_WORD]) * len(words), array("i", [NO_WORD]) * len(graph.edges)
         for state in sorted(range(_ROOT + 1, len(graph.edges)), key=graph.depths.__getitem__):
             inherited = self._longest[graph.links[state]]
             self._longest[state] = word_at.get(state, inherited)
             if state in word_at:
                 self.shorter[word_at[state]] = inherited
 
-        # The edges of all states lie back to back, in a small part of the memory that their dictionaries take.
-        self._letters = "".join(chain.from_iterable(graph.edges))
-        self._targets = array("i", chain.from_iterable(map(dict.values, graph.edges)))
+        # The edges lie back to back, by state and letter, in a small part of the memory that dictionaries take.
+        def edges() -> Iterator[tuple[int, str]]:
+            return ((state, letter) for state, own in enumerate(graph.edges) for letter in sorted(own))
+
+        self._letters = "".join(letter for _, letter in edges())
+        self._targets = array("i", (graph.edges[state][letter] for state, letter in edges()))
+        self._keys = array("q", (state << _CODE_POINT_BITS | ord(letter) for state, letter in edges()))
+        self._keys.append(len(graph.edges) << _CODE_POINT_BITS)
         self._bounds = array("i", accumulate(map(len, graph.edges), initial=0))
-        self._links, self._depths = array("i", graph.links), graph.depths
+        self._links, self._depths = array("i", graph.links), array("i", graph.depths)
 
-    def longest_words(self, text: str) -> Iterator[int | None]:
-        """For each prefix of the text, the longest word that is its suffix, or None."""
+    def longest_words(self, text: str) -> Iterator[int]:
+        """For each prefix of the text, the longest word that is its suffix, or ``NO_WORD``."""
         find, bounds, links, depths = self._letters.find, self._bounds, self._links, self._depths
         state, matched = _ROOT, 0
         for letter in text:
@@ -85,3 +94,19 @@ class SuffixAutomaton:
             if edge >= 0:
                 state, matched = self._targets[edge], matched + 1
             yield self._longest[state if matched == depths[state] else links[state]]
+
+    def longest_words_in_step(self, n_texts: int, steps: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """``longest_words`` for many texts, longest first. Each step has the next code point of those that go on."""
+        tables = self._keys, self._targets, self._links, self._depths, self._longest
+        keys, targets, links, depths, longest = map(np.asarray, tables)
+        states, matched = np.full(n_texts, _ROOT, np.int64), np.zeros(n_texts, np.int64)
+        for letters in steps:
+            states, matched, seeking = states[: len(letters)], matched[: len(letters)], np.arange(len(letters))
+            while len(seeking):
+                wanted = states[seeking] << _CODE_POINT_BITS | letters[seeking]
+                edges = keys.searchsorted(wanted)
+                found = keys[edges] == wanted
+                moved, seeking = seeking[found], seeking[~found & (states[seeking] != _ROOT)]
+                states[moved], states[seeking] = targets[edges[found]], links[states[seeking]]
+                matched[moved], matched[seeking] = matched[moved] + 1, depths[states[seeking]]
+            yield longest[np.where(matched == depths[states], states, links[states])]

@@ -77,6 +77,17 @@ def test_any_list_of_merges_gives_what_merging_pair_by_pair_gives(draw, word):
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     encoder = bpe.PrefixEncoder({"vocab": {name: number for number, name in enumerate(names)}, "merges": merges})
     assert encoder.encode(word) == struct.pack(f"<{len(tokens)}I", *map(names.index, tokens))
+    parts = [word[start:end] for start in range(3) for end in range(len(word) + 1)]
+    assert encoder.encode_all(parts) == list(map(encoder.encode, parts))
+
+
+def test_small_groups_and_caches_that_keep_filling_up_change_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "WORD_CACHE_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "_CHARACTERS_AT_ONCE", 500)
+    monkeypatch.setattr(bpe, "_PAIR_SLOTS", 7)
+    definition, texts = read_tokenizer(), [f"{text}<|endoftext|>" for text in random_texts(100)]
+    due = [row.ids for row in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert list(bpe._TextEncoder(definition).encode(texts)) == [struct.pack(f"<{len(ids)}I", *ids) for ids in due]
 
 
 def test_a_tokenizer_that_would_be_encoded_wrongly_is_refused(tmp_path):

@@ -3,14 +3,14 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmfold.llm.suffix_automaton import SuffixAutomaton
+from firmfold.llm.suffix_automaton import NO_WORD, SuffixAutomaton
 
 
 def matches(words: list[str], text: str) -> list[list[str]]:
     automaton, found = SuffixAutomaton(words), []
     for index in automaton.longest_words(text):
         found.append([])
-        while index is not None:
+        while index != NO_WORD:
             found[-1].append(words[index])
             index = automaton.shorter[index]
     return found
