@@ -1,16 +1,14 @@
 """URL filtering by rules and, where no rule fits, by the words that a host and a path are made of.
 
 Names such as ``bestcasinodeals`` are split by a unigram Viterbi search, and a multinomial naive Bayes
-model weighs the words. Both models are counted by Spark over all rows and have a fixed largest size.
+model weighs the words. Both models are counted by Spark over all rows. The word counts stay a table, which
+is joined to the substrings of the distinct names; only the hashed weights are collected.
 """
 
 import math
 import re
-import zlib
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,16 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import constant
-from firmfold.llm.frames import packed, unpacked
-from firmfold.llm.tasks import once_per_worker, per_row
+from firmfold.llm.frames import KeyedTable, packed, unpacked
+from firmfold.llm.tasks import per_row
 from firmfold.llm.text import ascii_lower, decodable
-from firmfold.operators.grouping import computed_once
+from firmfold.operators.grouping import computed_once, gather, lookup
 from firmfold.runtime import staged
 
 ALLOW, BLOCK = "allow", "block"
 
-LEXICON_WORDS = 100_000
 FEATURES = 1 << 20
+SMOOTHING = 0.2
 
 # Words that mark a host as gambling, adult, drug, piracy, fraud or advertising, for want of hand-made labels.
 UNWANTED_WORDS = frozenset([
@@ -51,12 +49,13 @@ NAMING_WORDS = frozenset([
 ])
 
 _KNOWN_WORD_SHARE = 1e-4
-_GRADES_PER_DOUBLING = 16
 _LONGEST_WORD = 24
 _SHORTEST_SURE_WORD = 3
 # Each letter of an unknown word makes it this much less likely, as a natural logarithm.
 _UNKNOWN_LETTER = math.log(1 / 26)
 _LETTERS = re.compile(r"[^\W\d_]+")
+# The runs of letters in a URL. URLs that agree in them have the same words.
+_NAMES = ("host_names", "path_names")
 
 # Words of running text or of a hyphenated name. Parts of addresses and markup are followed or led by other marks.
 _PROSE_WORD = r"(?<![^\s>])\p{L}++(?=[.,;:!?]?(?:[\s<]|\z))"
@@ -73,11 +72,14 @@ class Rule(NamedTuple):
 
 
 class Lexicon:
-    """A unigram model of words, by which names without separators are split."""
+    """A unigram model of words, by which names without separators are split.
 
-    def __init__(self, log_shares: dict[str, float]):
+    To split a name, the words that occur in it are enough, given the ``unknown_word`` score of the whole model.
+    """
+
+    def __init__(self, log_shares: dict[str, float], unknown_word: float | None = None):
         self.log_shares = log_shares
-        self.unknown_word = min(log_shares.values(), default=0.0) - 1
+        self.unknown_word = min(log_shares.values(), default=0.0) - 1 if unknown_word is None else unknown_word
 
     def segment(self, name: str) -> list[str]:
         """The likeliest words that spell a name. Letters that no word explains stay together as one."""
@@ -101,39 +103,23 @@ class Lexicon:
         return words[::-1]
 
 
+@dataclass(frozen=True)
+class LexiconTable:
+    """A corpus's whole lexicon: each ``word`` with its ``log_share``, and the score of a word that it lacks."""
+
+    log_shares: DataFrame
+    unknown_word: float
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Naive Bayes over hashed words: the log odds of blocking before any word, and what each word adds."""
 
-    lexicon: Lexicon
+    lexicon: LexiconTable
     prior: float
     weights: np.ndarray
 
 
-class _Reader:
-    """Reads hosts and paths as words, inside a worker."""
-
-    def __init__(self, log_shares: dict[str, float]):
-        self.known = log_shares
-        self.segment = lru_cache(1 << 16)(Lexicon(log_shares).segment)
-
-    def words(self, part: str) -> list[str]:
-        return [word for name in _LETTERS.findall(unquote(part).lower()) for word in self.segment(name)]
-
-    def features(self, host: str, path: str) -> list[int]:
-        return sorted({zlib.crc32(word.encode()) % FEATURES for word in self.words(f"{host}/{path}")})
-
-    def surely_names(self, host: str, wanted: Collection[str]) -> bool:
-        """Whether a name in the host holds a wanted word, and splits wholly into words too long to be accidents."""
-        splits = (self.segment(name) for name in _LETTERS.findall(host))
-        sure = (s for s in splits if all(len(word) >= _SHORTEST_SURE_WORD and word in self.known for word in s))
-        return any(word in wanted for split in sure for word in split)
-
-
-def _reader(frame: DataFrame, lexicon: Lexicon) -> Callable[[], _Reader]:
-    return once_per_worker(frame.sparkSession, _Reader, lexicon.log_shares)
-
-
 def url_parts(url: Column | str) -> dict[str, Column]:
     """The ``host``, with A to Z in lower case, and the ``path`` after a URL's first ``://``; else both are empty."""
     url = decodable(url)
@@ -152,48 +138,102 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(table, fits), 0)
 
 
-def fit_lexicon(
-    pages: DataFrame, size: int = LEXICON_WORDS, known: Collection[str] = UNWANTED_WORDS | NAMING_WORDS
-) -> Lexicon:
-    """Up to ``size`` commonest words in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones.
-
-    Words are taken in whole grades of nearly equal counts, so that only those taken are ever collected.
-    """
+def fit_lexicon(pages: DataFrame, known: Collection[str] = UNWANTED_WORDS | NAMING_WORDS) -> LexiconTable:
+    """Every word of up to 24 letters in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones."""
     found = F.concat(
         F.regexp_extract_all(decodable("html"), F.lit(_PROSE_WORD), 0),
         F.regexp_extract_all(decodable("url"), F.lit(_HYPHENATED_WORD), 0),
     )
     words = pages.select(F.explode(found).alias("word")).where(F.length("word") <= _LONGEST_WORD)
-    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
-    graded = staged(words.groupBy(F.lower("word").alias("word")).count().withColumn("grade", grade))
-    sizes = dict(sorted(graded.groupBy("grade").count().collect(), reverse=True))
-    taken = [number for number, so_far in zip(sizes, accumulate(sizes.values()), strict=True) if so_far <= size]
-    counts = dict(graded.where(F.col("grade").isin(taken)).select("word", "count").collect())
-    total = sum(counts.values())
-    shares = {word: count / total for word, count in counts.items()}
-    shares |= {word: max(shares.get(word, 0), _KNOWN_WORD_SHARE) for word in known}
-    return Lexicon({word: math.log(share) for word, share in shares.items()})
-
-
-def label_by_words(pages: DataFrame, lexicon: Lexicon, unwanted: Collection[str] = UNWANTED_WORDS) -> DataFrame:
+    counts = staged(words.groupBy(F.lower("word").alias("word")).count())
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    shares = counts.select("word", (F.col("count") / total).alias("share"))
+    floors = pages.sparkSession.range(1, numPartitions=1).select(
+        F.explode(constant(sorted(known), "array<string>")).alias("word"), F.lit(_KNOWN_WORD_SHARE).alias("share")
+    )
+    is_known = F.col("word").isin(sorted(known))
+    raised = shares.where(is_known).unionByName(floors).groupBy("word").agg(F.max("share").alias("share"))
+    log_shares = shares.where(~is_known).unionByName(raised).select("word", F.log("share").alias("log_share"))
+    return LexiconTable(log_shares, (log_shares.agg(F.min("log_share")).first()[0] or 0.0) - 1)
+
+
+def _with_names(urls: DataFrame) -> DataFrame:
+    """Add each ``url``'s ``host``, ``path`` and ``_NAMES``."""
+
+    def names(*parts: str) -> tuple[list[str], ...]:
+        return tuple(_LETTERS.findall(unquote(part).lower()) for part in parts)
+
+    found = per_row(names, "host_names array<string>, path_names array<string>", F.col("host"), F.col("path"))
+    return computed_once(urls, **url_parts("url")).withColumn("names", found).select("*", "names.*").drop("names")
+
+
+def _numbered(frame: DataFrame) -> DataFrame:
+    """The distinct rows, stored with an ``id``, so that the many pieces of a long row needn't each carry it."""
+    return staged(frame.distinct().withColumn("id", F.monotonically_increasing_id()))
+
+
+def _substrings(name: str) -> list[str]:
+    lengths = range(1, _LONGEST_WORD + 1)
+    return sorted({name[start : start + length] for length in lengths for start in range(len(name) - length + 1)})
+
+
+def _splits(names: DataFrame, lexicon: LexiconTable) -> DataFrame:
+    """The ``words`` of each distinct ``name``. They are ``sure`` if all are known and too long to be accidents."""
+    names, unknown_word = _numbered(names), lexicon.unknown_word
+
+    def split(name: str, candidates: list[dict] | None) -> tuple[list[str], bool]:
+        known = {candidate["word"]: candidate["log_share"] for candidate in candidates or ()}
+        words = Lexicon(known, unknown_word).segment(name)
+        return words, all(len(word) >= _SHORTEST_SURE_WORD and word in known for word in words)
+
+    cut = names.select("id", per_row(_substrings, "array<string>", F.col("name")).alias("substrings"))
+    found = lookup(cut.select("id", F.explode("substrings").alias("word")), lexicon.log_shares, ["word"], "inner")
+    offered = names.join(gather(found, ["id"], F.struct("word", "log_share"), "candidates"), "id", "left")
+    best = per_row(split, "words array<string>, sure boolean", F.col("name"), F.col("candidates"))
+    return offered.select("name", best.alias("best")).select("name", "best.*")
+
+
+def _readings(named: DataFrame, lexicon: LexiconTable) -> KeyedTable:
+    """By ``_NAMES``: the ``host_words``, the ``sure_words`` among them, and the ``features`` of host and path."""
+    urls = _numbered(named.select(*_NAMES))
+    uses = urls.select("id", F.posexplode(F.concat(*_NAMES)).alias("place", "name"))
+    split = lookup(uses, _splits(uses.select("name"), lexicon), ["name"])
+    gathered = urls.join(gather(split, ["id"], F.struct("place", "words", "sure"), "splits"), "id", "left")
+    splits = F.coalesce("splits", F.array())
+    of_host = F.slice(splits, 1, F.size("host_names"))
+    features = F.transform(F.flatten(splits["words"]), lambda word: F.crc32(word.cast("binary")) % FEATURES)
+    readings = gathered.select(
+        *_NAMES,
+        F.flatten(of_host["words"]).alias("host_words"),
+        F.flatten(F.filter(of_host, lambda name: name["sure"])["words"]).alias("sure_words"),
+        F.sort_array(F.array_distinct(features)).cast("array<int>").alias("features"),
+    )
+    return KeyedTable(readings, _NAMES)
+
+
+def _surely_names(wanted: Collection[str]) -> Column:
+    return F.arrays_overlap("sure_words", constant(sorted(wanted), "array<string>"))
+
+
+def label_by_words(pages: DataFrame, lexicon: LexiconTable, unwanted: Collection[str] = UNWANTED_WORDS) -> DataFrame:
     """Training rows (``url``, ``blocked``) from pages without labels: blocked if the host names an unwanted word."""
-    reader = _reader(pages, lexicon)
-    blocked = per_row(lambda host: reader().surely_names(host, unwanted), "boolean", url_parts("url")["host"])
-    return pages.select("url", blocked.alias("blocked"))
+    named = _with_names(pages.select("url"))
+    return _readings(named, lexicon).join_to(named).select("url", _surely_names(unwanted).alias("blocked"))
 
 
-def fit_model(labelled: DataFrame, lexicon: Lexicon, smoothing: float = 0.2) -> UrlModel:
+def fit_model(labelled: DataFrame, lexicon: LexiconTable, smoothing: float = SMOOTHING) -> UrlModel:
     """Count naive Bayes over all rows (``url``, ``blocked``) that have a label.
 
     A word counts once per host, so a host with a third of all pages weighs like any other. Both classes
     are smoothed towards the words' common shares, by ``smoothing`` times the smaller class's size. If a
     class has no example, no word carries weight; with no blocked example, everything is allowed.
     """
-    reader, parts = _reader(labelled, lexicon), url_parts("url")
-    features = per_row(lambda host, path: reader().features(host, path), "array<int>", parts["host"], parts["path"])
-    examples = labelled.where("blocked IS NOT NULL").select(
-        F.col("blocked").cast("int"), F.xxhash64(parts["host"]).alias("host"), features.alias("features")
-    )
+    named = _with_names(labelled.where("blocked IS NOT NULL").select("url", "blocked"))
+    return _count_model(_readings(named, lexicon).join_to(named), lexicon, smoothing)
+
+
+def _count_model(read: DataFrame, lexicon: LexiconTable, smoothing: float) -> UrlModel:
+    examples = read.select(F.col("blocked").cast("int"), F.xxhash64("host").alias("host"), "features")
     # One feature beyond the last counts the hosts themselves.
     uses = examples.select("blocked", "host", F.explode(F.array_append("features", FEATURES)).alias("feature"))
     found = uses.groupBy("blocked", "feature").agg(F.count_distinct("host").alias("n")).toArrow()
@@ -212,24 +252,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), model: UrlModel | N
     """Add each ``url``'s ``host``, ``path``, fitting ``rule``, ``verdict``, ``host_words`` and ``score``.
 
     The verdict is the rule's; without one, a URL is blocked if its score, the model's log odds, is above
-    0. Unless given, the model is fitted on the pages through ``label_by_words``. A null or malformed URL
-    has no words, so it gets the verdict of most hosts. Rows are judged one by one, without a shuffle.
+    0. Unless given, the model is fitted on the pages, labelled as by ``label_by_words``. A null or malformed
+    URL has no words, so it gets the verdict of most hosts. Each distinct name is split once; the words and
+    scores reach the pages as a ``KeyedTable``, so pages are shuffled only if that is too large to broadcast.
     """
+    lexicon = fit_lexicon(pages) if model is None else model.lexicon
+    named = staged(_with_names(pages.select("url")).select("host", *_NAMES).distinct())
+    readings = _readings(named, lexicon)
     if model is None:
-        lexicon = fit_lexicon(pages)
-        model = fit_model(label_by_words(pages, lexicon), lexicon)
-    reader, prior = _reader(pages, model.lexicon), model.prior
-    weights = pages.sparkSession.sparkContext.broadcast(model.weights)
-
-    def read(host: str, path: str) -> tuple[list[str], float]:
-        return reader().words(host), prior + float(weights.value[reader().features(host, path)].sum())
-
-    parsed = computed_once(packed(pages, url=F.col("url")), **url_parts("url"))
-    host, path = F.col("host"), F.col("path")
-    scored = computed_once(parsed, fitting=fitting_rule(host, path, rules)).withColumn(
-        "read", per_row(read, "host_words array<string>, score double", host, path)
-    )
-    verdict = F.coalesce("fitting.verdict", F.when(F.col("read.score") > 0, BLOCK).otherwise(ALLOW))
-    rule = F.concat("fitting.host", "fitting.path")
-    judged = scored.select("*", "read.*", rule.alias("rule"), verdict.alias("verdict"))
+        labelled = readings.join_to(named).withColumn("blocked", _surely_names(UNWANTED_WORDS))
+        model = _count_model(labelled, lexicon, SMOOTHING)
+    prior, weights = model.prior, pages.sparkSession.sparkContext.broadcast(model.weights)
+    score = per_row(lambda features: prior + float(weights.value[features].sum()), "double", F.col("features"))
+    scores = KeyedTable(readings.rows.select(*_NAMES, "host_words", score.alias("score")), _NAMES)
+
+    scored = scores.join_to(_with_names(packed(pages, url=F.col("url"))))
+    ruled = computed_once(scored, fitting=fitting_rule(F.col("host"), F.col("path"), rules))
+    verdict = F.coalesce("fitting.verdict", F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW))
+    judged = ruled.withColumns({"rule": F.concat("fitting.host", "fitting.path"), "verdict": verdict})
     return unpacked(judged, "host", "path", "rule", "verdict", "host_words", "score")

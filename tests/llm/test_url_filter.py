@@ -2,12 +2,13 @@
 
 import math
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, product
 
 import pytest
 
+from firmfold.llm import frames
 from firmfold.llm.queries import URL_RULES
-from firmfold.llm.url_filter import Lexicon, fit_lexicon, fit_model, judge_urls
+from firmfold.llm.url_filter import Lexicon, fit_lexicon, fit_model, judge_urls, label_by_words
 from tests.llm.corpus import pages
 from tests.support import frame, rows_of
 
@@ -52,9 +53,31 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 
 def test_the_lexicon_counts_prose_and_hyphenated_names_but_not_addresses(spark):
     table = pages(spark, [(1, "http://lucky-spin.test/", '<p class="x">Garden, garden roads. See luckyspin.test</p>')])
-    shares = {word: math.exp(share) for word, share in fit_lexicon(table, known=()).log_shares.items()}
+    shares = {word: math.exp(share) for word, share in fit_lexicon(table, known=()).log_shares.collect()}
     assert shares == pytest.approx({"garden": 2 / 6, "roads": 1 / 6, "see": 1 / 6, "lucky": 1 / 6, "spin": 1 / 6})
-    assert fit_lexicon(table, size=4, known=()).log_shares == {"garden": 0}
+
+
+def test_a_word_seen_once_among_very_many_still_splits_a_host(spark):
+    words = ["".join(letters) for letters in islice(product("bdfghjklmnqvz", repeat=5), 120_000)]
+    rows = [(n, f"http://{words[n]}.test/", " ".join(words[n::40])) for n in range(40)]
+    url = f"http://{words[-1]}casino.test/"
+    table = pages(spark, [*rows, (40, url, None)])
+    lexicon = fit_lexicon(table)
+    assert rows_of(label_by_words(table, lexicon).where("blocked"), "url") == [(url,)]
+    assert {row.word for row in lexicon.log_shares.collect()} >= set(words)
+    assert rows_of(judge_urls(table).where("verdict = 'block'"), "host_words") == [([words[-1], "casino", "test"],)]
+
+
+def test_names_split_as_by_the_whole_lexicon_even_if_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcé", k=draw.randint(2, 5))) for _ in range(300)] + ["q" * 24]
+    names = ["".join(draw.choices("abcéz", k=draw.randint(1, 30))) for _ in range(200)] + ["q" * 48, "zzz"]
+    rows = [(n, f"http://{name}-{n}.{name}/a%62/{n}", None) for n, name in enumerate(names)]
+    table = pages(spark, [*rows, (-1, None, " ".join(words))])
+    whole = Lexicon(dict(fit_lexicon(table).log_shares.collect()))
+    expected = [(-1, []), *((n, whole.segment(name) * 2) for n, name in enumerate(names))]
+    assert sorted(rows_of(judge_urls(table), "page_id", "host_words")) == expected
 
 
 def test_held_out_hosts_with_joined_up_names_are_classified(spark):
