@@ -1,8 +1,8 @@
 """Quality rules: counts of repetition, and how far a text's histograms lie from those of its language.
 
 Each language's reference is counted over the corpus: the median share of each character class, and the
-shares of its commonest words. Keyword lists, shouting and symbol soup lie far from it by Jensen-Shannon
-distance; prose does not.
+shares of its commonest words and of lone symbols. Keyword lists, shouting and symbol soup lie far from it
+by Jensen-Shannon distance; prose does not.
 """
 
 import math
@@ -54,6 +54,8 @@ _CHARACTERS_PER_DRAW = 2
 _WORDS_PER_BIN = 15
 # Stands for all words in the counts. No word is empty.
 _ANY_WORD = b""
+# Words of one symbol part the items of lists. They have a bin of their own, or they would pass for rare words.
+_LONE_SYMBOLS = [bytes([symbol]) for symbol in SYMBOLS]
 
 _COUNTS = pa.schema(
     {"lang": pa.string(), "word": pa.binary(), "class": pa.int32(), "percent": pa.int32(), "n": pa.float64()}
@@ -81,11 +83,15 @@ class Limits:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's histograms: by character class, and of each of its common ``words`` followed by all others."""
+    """A language's histograms: by character class, and of each of its common ``words`` followed by all others.
+
+    ``lone_symbols`` says how many of those others are a single symbol.
+    """
 
     class_percents: tuple[float, ...]
     words: tuple[bytes, ...]
     word_counts: tuple[float, ...]
+    lone_symbols: float = 0.0
 
     def bins_for(self, n_words: int) -> list[int]:
         """Where in ``word_counts`` each bin starts for a text of this length. All other words are a bin."""
@@ -201,23 +207,27 @@ def language_references(
     counts = staged(partial_counts.groupBy("lang", "word", "class", "percent").agg(F.sum("n").alias("n")))
 
     of_class, of_any_word = F.isnotnull("class"), F.col("word") == F.lit(_ANY_WORD)
-    sums = counts.where(of_class | of_any_word).groupBy("lang", "class").agg(
-        F.sum("n").alias("total"), F.percentile("percent", 0.5, F.col("n").cast("bigint")).alias("median")
+    of_symbol = F.col("word").isin(_LONE_SYMBOLS)
+    sums = counts.where(of_class | of_any_word | of_symbol).groupBy("lang", "class").agg(
+        F.sum(F.when(of_class | of_any_word, F.col("n"))).alias("total"),
+        F.sum(F.when(of_symbol, F.col("n")).otherwise(0)).alias("lone_symbols"),
+        F.percentile("percent", 0.5, F.col("n").cast("bigint")).alias("median"),
     )
     outlines = sums.groupBy("lang").agg(
         F.max(F.when(of_class, F.col("total"))).alias("n_texts"),
         F.max(F.when(~of_class, F.col("total"))).alias("n_words"),
+        F.sum("lone_symbols").alias("lone_symbols"),
         F.sort_array(F.collect_list(F.when(of_class, F.struct("class", "median"))))["median"].alias("percents"),
     )
     languages = KeyedTable(outlines.where((F.col("n_texts") >= min_texts) & (F.col("n_words") > 0)), ["lang"])
     frequent = languages.join_to(counts.where(~of_class), "inner").where(f"n >= {MIN_COMMON_SHARE} * n_words")
     ranked = F.sort_array(F.collect_list(F.when(~of_any_word, F.struct(-F.col("n"), "word", "n"))))
-    finished = frequent.groupBy("lang", "percents", "n_words").agg(F.slice(ranked, 1, common_words))
+    finished = frequent.groupBy("lang", "percents", "n_words", "lone_symbols").agg(F.slice(ranked, 1, common_words))
 
     references = {}
-    for lang, percents, n_words, common in collect_at_most(finished, MAX_LANGUAGES, "languages"):
+    for lang, percents, n_words, lone_symbols, common in collect_at_most(finished, MAX_LANGUAGES, "languages"):
         words, word_counts = tuple(bytes(row.word) for row in common), [row.n for row in common]
-        references[lang] = Reference(tuple(percents), words, (*word_counts, n_words - sum(word_counts)))
+        references[lang] = Reference(tuple(percents), words, (*word_counts, n_words - sum(word_counts)), lone_symbols)
     return dict(sorted(references.items(), key=lambda entry: (entry[0] is None, entry[0])))
 
 
@@ -263,7 +273,8 @@ class _Judge:
             common = [words[word] for word in reference.words]
             bins = reference.bins_for(n_words)
             pooled = np.add.reduceat([[*common, n_words - sum(common)], reference.word_counts], bins, axis=1)
-            word_distance = jensen_shannon_distance(*pooled)
+            lone = [sum(words[symbol] for symbol in _LONE_SYMBOLS), reference.lone_symbols]
+            word_distance = jensen_shannon_distance(*np.column_stack([pooled[:, :-1], pooled[:, -1] - lone, lone]))
             excess = max(excess, word_distance / self._widened(self.limits.word_distance, len(bins), n_words))
         return excess, lang, class_distance, word_distance
 

@@ -82,6 +82,19 @@ def test_junk_goes_while_prose_stays_whatever_its_label(spark):
     assert rows_of(kept) == rows_of(documents(spark, CLEAN + prosaic))
 
 
+def test_a_list_parted_by_symbols_goes_even_after_some_prose_while_a_few_symbols_do_no_harm(spark):
+    # A made-up keyword list behind an opening of prose.
+    keywords = " | ".join([word for word in prose(98, 300).split() if len(word) > 6 and word.isalpha()][:18])
+    texts = documents(spark, [f"{prose(97, 48)}\n{keywords}", f"{prose(96)}\nHome | About | Terms & Help"])
+    judged = judge_quality(texts, language_references(documents(spark, CLEAN)))
+    assert rows_of(judged, "doc_id", "kept") == [(0, False), (1, True)]
+
+
+def test_references_count_the_lone_symbols_among_their_words(spark):
+    reference = language_references(documents(spark, [f"{prose(seed, 96)} | a&b & c" for seed in range(10)]))["en"]
+    assert (reference.lone_symbols, sum(reference.word_counts)) == (20, 1000)
+
+
 def test_what_is_too_short_to_judge_or_has_no_reference_is_kept(spark):
     shouted = documents(spark, [prose(1, 19).upper(), prose(1, 49)])
     judged = judge_quality(shouted, language_references(documents(spark, CLEAN)))
