@@ -8,6 +8,8 @@ from firmfold.llm import (
     exact_dedup,
     html_extraction,
     mixing,
+    packing,
+    periodic_runs,
     quality,
     sharding,
     simhash,
@@ -111,3 +113,27 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its component of near copies."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return simhash.near_duplicates(read_documents(spark, sf_dir)).select("doc_id", digits, "component_id")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_documents(spark, sf_dir).select("doc_id", "text"))
+    return packing.place_pieces(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
+        order=("doc_id", "start", "ids_crc32"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest, and digests of all and of its collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run.start, run.period, run))).run"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, char(10)))"
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("longest", F.expr(longest))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ Model = TypeVar("Model")
 SLICE_ROWS = 256
 
 
-def slices(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
-    """The batches in pieces of at most ``SLICE_ROWS`` rows."""
+def slices(batches: Iterator[pa.Array | pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The batches in pieces of at most so many rows."""
     for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -28,11 +29,11 @@ def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in piece.columns), strict=True)
 
 
-def per_slice(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
+def per_slice(function: Callable[..., pa.Array], returns: str, *columns: Column, rows: int = SLICE_ROWS) -> Column:
     """The column that ``function`` makes of the given ones, which it gets as Arrow arrays."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in slices(batches):
+        for piece in slices(batches, rows):
             yield function(*piece.flatten())
 
     arguments = F.struct(*(column.alias(f"argument_{index}") for index, column in enumerate(columns)))
@@ -61,3 +62,9 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], Model], settings
         return held["model"]
 
     return model
+
+
+def spelled_out(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every member of some ranges of integers, in order: the index of its range, and the member."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (firsts - (np.cumsum(sizes) - sizes))[owners]
