@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmfold.functions.literals import constant, sql_name
+from firmfold.functions.literals import constant, sql_name, sql_text
 from firmfold.runtime import checkpoint
 
 # Unique ids are cut into blocks of 2**22, so a block holds at most about four million rows.
@@ -15,6 +15,9 @@ ID_BLOCK_BITS = 22
 # Hashes of 8 bytes each; their hash table stays below 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# So many keys can be spelled out in a filter.
+MAX_LISTED_KEYS = 20_000
+
 # monotonically_increasing_id() keeps the partition above these bits and the position within them.
 _POSITION_BITS = 33
 
@@ -69,6 +72,20 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def searched(stored: DataFrame, wanted: DataFrame, key: str, limit: int = MAX_LISTED_KEYS) -> DataFrame:
+    """``narrowed`` for a Parquet table, which up to ``limit`` wanted keys reach as a filter of its scan.
+
+    The scan then skips every row group whose statistics, dictionary or Bloom filter rule those keys out.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    listed = keys.select(F.col(key).cast("string")).limit(limit + 1).collect()
+    if len(listed) > limit:
+        return narrowed(stored, keys, [key])
+    kind = stored.schema[key].dataType.simpleString()
+    values = ", ".join(f"CAST({sql_text(value)} AS {kind})" for (value,) in listed)
+    return stored.where(f"{sql_name(key)} IN ({values or 'NULL'})")
+
+
 def id_block(unique_id: Column | str, bits: int = ID_BLOCK_BITS) -> Column:
     """The block of an id. Blocks keep the ids' order, so a huge group can be handled block by block."""
     return F.coalesce(F.shiftright(unique_id, bits), F.lit(0))

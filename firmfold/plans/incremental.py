@@ -17,7 +17,7 @@ from firmfold.functions.text import trim_sql
 from firmfold.operators.golden import PAIR, winner, with_merit
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import attribute_columns
-from firmfold.plans.publish import WIDE_TABLE, upsert_payloads, upsert_stamped
+from firmfold.plans.publish import WIDE_TABLE, upsert_payloads
 from firmfold.runtime import staged
 from firmfold.sinks.folder import Change, OutputFolder
 
@@ -70,6 +70,7 @@ def _apply_batches(
 ) -> OutputFolder:
     """Commit the rows of each batch that ``target`` hasn't had. ``apply`` is told if a later month came before."""
     folder = OutputFolder(spark, target)
+    folder.attach()
     for month, rows, arrival, first, last in batches:
         applied = folder.report.get("applied_arrivals", {})
         spans = applied.get(month.isoformat(), [])
@@ -103,8 +104,8 @@ def upsert_sheet_batches(spark: SparkSession, batches: Batches, target: str) ->
             f"coalesce({trim_sql('name')}, '') AS source_company_name",
             *(f"coalesce(cells[{at}], '') AS {sql_name(name)}" for at, name in enumerate(names)),
         ]
-        newest = latest(packed, ["company_id"], "row_no")
-        upsert_stamped(change, WIDE_TABLE, newest, ["company_id"], columns, day, late)
+        newest = latest(packed, ["company_id"], "row_no").selectExpr("company_id", *columns)
+        change.upsert_stamped(WIDE_TABLE, newest, ["company_id"], day, late)
 
     return _apply_batches(spark, batches, target, apply)
 
@@ -117,9 +118,11 @@ def merge_candidate_batches(batches: Batches, catalog: Catalog, target: str) ->
         def improvements(joined: DataFrame) -> DataFrame:
             better = joined.where("stored IS NULL OR (-winner.merit, winner.row_id) < (-stored.merit, stored.row_id)")
             history = ["coalesce(stored.versions, 0) + 1 AS versions", f"DATE '{day.isoformat()}' AS changed_in"]
-            return better.selectExpr(*PAIR, *(f"winner.{name}" for name in best), *history)
+            rows = better.selectExpr(*PAIR, *(f"winner.{name}" for name in best), *history)
+            # A company's rows lie together, so that a later batch finds them in one row group.
+            return rows.hint("rebalance", "company_name")
 
-        change.create(BEST_ROWS, _BEST_ROWS_SCHEMA, PAIR)
+        change.create(BEST_ROWS, _BEST_ROWS_SCHEMA, PAIR, searchable=True)
         offers = with_merit(candidates, catalog).groupBy(*PAIR).agg(winner(best))
         change.merge(BEST_ROWS, offers, improvements, "merit", "row_id", "versions")
 

@@ -1,12 +1,15 @@
-"""The published tables: provider payloads by company and provider, and wide records by company_id."""
+"""The published tables: provider payloads by company and provider, and wide records by company_id.
+
+An upsert into either reads nothing that is stored, so it costs the same however large the table has grown.
+"""
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
+from firmfold.errors import InputError
 from firmfold.functions.literals import sql_name
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import wide_columns, wide_values
@@ -22,38 +25,24 @@ UNREADABLE_TABLE = "unreadable_files"
 PAYLOAD_KEY = ("company_name", "provider")
 
 
-def upsert_stamped(
-    change: Change,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    now: date,
-    late: bool = False,
-) -> None:
-    """Upsert one row per key as its keys and the SQL ``columns``, creating the table if need be.
-
-    A key keeps its earliest ``created_at``. Rows that are ``late`` leave the table as if they had come
-    in time: they replace no row that was updated after ``now``.
-    """
-    moment = f"TIMESTAMP_NTZ '{now.isoformat()}'"
-
-    def stamped(source: DataFrame, created: str) -> DataFrame:
-        return source.selectExpr(*keys, *columns, f"{created} AS created_at", f"{moment} AS updated_at")
-
-    def merged(joined: DataFrame) -> DataFrame:
-        created = f"least(stored.created_at, {moment})"
-        if not late:
-            return stamped(joined, created)
-        backdated = joined.where(f"stored.created_at > {moment}").select(*keys, "stored.*")
-        current = stamped(joined.where(f"stored IS NULL OR stored.updated_at <= {moment}"), created)
-        return current.unionByName(backdated.withColumn("created_at", F.expr(moment)))
-
-    if name in change:
-        needed = stamped(rows, moment).columns[len(keys) :] if late else ["created_at"]
-        change.merge(name, rows, merged, *map(sql_name, needed))
-    else:
-        change.upsert(name, stamped(rows, moment), keys)
+def name_published_tables(catalog: Catalog, target: str, payload_table: str, wide_table: str) -> OutputFolder:
+    """Create both tables at ``target`` if they are absent, and keep them readable by plain SQL under these names."""
+    stamps = "created_at timestamp_ntz, updated_at timestamp_ntz"
+    payload = "generated_at timestamp_ntz, row_count int, source_file string, payload string, validation string"
+    record = "source_company_name string, generated_at timestamp_ntz, raw_payload string, ready_record string"
+    attributes = ", ".join(f"{sql_name(column)} string" for column in catalog.columns)
+    declared = [
+        (PAYLOAD_TABLE, payload_table, PAYLOAD_KEY, f"company_name string, provider string, {payload}"),
+        (WIDE_TABLE, wide_table, ["company_id"], f"company_id bigint, company_name string, {record}, {attributes}"),
+    ]
+    if payload_table.lower() == wide_table.lower():
+        raise InputError("the two tables need different names")
+    folder = OutputFolder(catalog.spark, target)
+    with folder.commit() as change:
+        for name, known_as, keys, columns in declared:
+            change.create(name, f"{columns}, {stamps}", keys, searchable=True)
+            change.expose(name, known_as)
+    return folder
 
 
 def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now: date, late: bool = False) -> None:
@@ -61,11 +50,11 @@ def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now:
     fields = ["readable", *PAYLOAD_KEY, "generated_at", "row_count", "validation"]
     columns = ["generated_at", "row_count", "path AS source_file", "content AS payload", "validation"]
     with cached(parse_payloads(files).select(*files.columns, *fields)) as parsed:
-        winners = latest(parsed.where("readable"), PAYLOAD_KEY, order)
+        winners = latest(parsed.where("readable"), PAYLOAD_KEY, order).selectExpr(*PAYLOAD_KEY, *columns)
         unreadable = latest(parsed.where("NOT readable"), ["path"], order).select("path", "content")
         concurrently(
             change.spark,
-            lambda: upsert_stamped(change, PAYLOAD_TABLE, winners, PAYLOAD_KEY, columns, now, late),
+            lambda: change.upsert_stamped(PAYLOAD_TABLE, winners, PAYLOAD_KEY, now, late),
             lambda: change.upsert(UNREADABLE_TABLE, unreadable, ["path"]),
         )
 
@@ -87,7 +76,7 @@ def upsert_profiles(change: Change, profiles: DataFrame, catalog: Catalog, now:
     name = f"attribute_values[{catalog.columns.index('name')}]" if "name" in catalog.columns else "company_name"
     ready = f"to_json(struct(company_id, {', '.join(attributes)})) AS ready_record"
     columns = ["company_name", f"{name} AS source_company_name", "generated_at", "raw_payload", ready, *attributes]
-    upsert_stamped(change, WIDE_TABLE, packed, ["company_id"], columns, now)
+    change.upsert_stamped(WIDE_TABLE, packed.selectExpr("company_id", *columns), ["company_id"], now)
 
 
 def publish(

@@ -19,10 +19,12 @@ _RECORD = "company_id: bigint, company_name: string, attribute_values: array<str
 
 
 def publish_export(specs: DataFrame, export: DataFrame, target: str) -> OutputFolder:
-    """Start the published wide table from a long export. A table that is already there is left as it is."""
+    """Start the published wide table from a long export. A table that was written to before is left as it is."""
     catalog = Catalog.checked(specs)
     published = OutputFolder(catalog.spark, target)
-    return published if WIDE_TABLE in published else publish(wide_records(export, catalog), None, catalog, target)
+    if WIDE_TABLE in published and published.paths(WIDE_TABLE):
+        return published
+    return publish(wide_records(export, catalog), None, catalog, target)
 
 
 def published_records(published: Outputs, catalog: Catalog) -> DataFrame:

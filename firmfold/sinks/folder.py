@@ -11,18 +11,20 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
+from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold.errors import ConcurrentCommitError, InputError
-from firmfold.functions.literals import sql_name
-from firmfold.operators.grouping import lookup, narrowed
+from firmfold.functions.literals import sql_name, zoneless
+from firmfold.operators.grouping import lookup, searched
 from firmfold.runtime import cached
+from firmfold.sinks.named import PART, NamedTable
 
 # Upserts and appends write only their own rows. Beyond this many parts the smaller ones are joined up.
 MAX_PARTS = 32
@@ -33,9 +35,10 @@ SMALL_TABLE_BYTES = 64 * 2**20
 # By default JSON keeps only milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# Parts are named like partitions, so Spark tells each row's part. Later parts have greater names.
-_PART = "written"
-_BUCKET = "key_bucket"
+# A search by key reads whole row groups, so searchable tables have small ones.
+ROW_GROUP_ROWS = 16_384
+# Thousands of keys may be tried against each row group's Bloom filter.
+_BLOOM_FALSE_POSITIVES = 1e-5
 
 
 @dataclass
@@ -47,10 +50,17 @@ class _Output:
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     file_format: str = "parquet"
-    buckets: int = 0
+    searchable: bool = False
+    stamped_at: str | None = None
+    sql_name: str | None = None
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int").alias(_BUCKET)
+    def search_options(self) -> dict[str, Any]:
+        """What lets Parquet tell, without reading a row group, that it lacks some values of the first key."""
+        return {
+            "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+            f"parquet.bloom.filter.expected.ndv#{self.keys[0]}": ROW_GROUP_ROWS,
+            f"parquet.bloom.filter.fpp#{self.keys[0]}": _BLOOM_FALSE_POSITIVES,
+        }
 
 
 @dataclass
@@ -86,7 +96,7 @@ class Outputs:
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up an output, oldest first."""
-        return [f"{self.root}/{name}/{_PART}={part}" for part in self._manifest.outputs[name].parts]
+        return [f"{self.root}/{name}/{PART}={part}" for part in self._manifest.outputs[name].parts]
 
     def path(self, name: str) -> str:
         """The folder of an output that was written whole, such as an export."""
@@ -96,25 +106,38 @@ class Outputs:
         """A table's current rows: for each key, those of the last upsert that held it."""
         return self._current_rows(name, 0)
 
-    def _read(self, name: str, paths: list[str], buckets: list[int] | None = None) -> DataFrame:
-        """All rows in some parts of a table, or in some of their buckets, each with its part."""
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        """All rows in some parts of a table, each with its part."""
         output = self._manifest.outputs[name]
-        schema = StructType.fromJson(output.schema).add(_PART, "string")
+        schema = StructType.fromJson(output.schema).add(PART, "string")
         if not paths:
             return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        if output.buckets:
-            schema.add(_BUCKET, "integer")
-        rows = self.spark.read.load(paths, output.file_format, schema, basePath=f"{self.root}/{name}")
-        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
+        return self.spark.read.load(paths, output.file_format, schema, basePath=f"{self.root}/{name}")
 
     def _current_rows(self, name: str, first_part: int) -> DataFrame:
         output = self._manifest.outputs[name]
         rows, parts = self._read(name, self.paths(name)[first_part:]), list(output.parts)[first_part:]
-        columns = [sql_name(column) for column in rows.columns if column != _PART]
-        if output.keys and len(parts) > 1:
-            newest = rows.where(F.col(_PART) > parts[0]).groupBy(*output.keys).agg(F.max(_PART).alias("_newest"))
-            rows = lookup(rows, newest, output.keys).where(F.col(_PART) == F.coalesce("_newest", _PART))
-        return rows.selectExpr(*columns)
+        if output.stamped_at and len(parts) > 1:
+            rows = _last_updated(rows, output.keys, parts[0])
+        elif output.keys and len(parts) > 1:
+            newest = rows.where(F.col(PART) > parts[0]).groupBy(*output.keys).agg(F.max(PART).alias("_newest"))
+            rows = lookup(rows, newest, output.keys).where(F.col(PART) == F.coalesce("_newest", PART))
+        return rows.selectExpr(*map(sql_name, StructType.fromJson(output.schema).names))
+
+    def _named(self, name: str, known_as: str) -> NamedTable:
+        location = self._files.makeQualified(self._as_path(f"{self.root}/{name}"))
+        return NamedTable(self.spark, known_as, location.toString())
+
+
+def _last_updated(versions: DataFrame, keys: list[str], oldest_part: str) -> DataFrame:
+    """Per key, the row that was updated last, with the earliest ``created_at``. A part has one row per key."""
+    touched, key = versions.where(F.col(PART) > oldest_part).select(*keys), Window.partitionBy(*keys)
+    age = F.row_number().over(key.orderBy(F.desc("updated_at"), F.desc(PART)))
+    ranked = versions.join(touched, keys, "left_semi").withColumns(
+        {"created_at": F.min("created_at").over(key), "_age": age}
+    )
+    untouched = versions.where(F.col(PART) == oldest_part).join(touched, keys, "left_anti")
+    return untouched.unionByName(ranked.where("_age = 1").drop("_age"))
 
 
 class Change(Outputs):
@@ -137,14 +160,14 @@ class Change(Outputs):
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        buckets: int = 0,
+        searchable: bool = False,
     ) -> None:
         """Declare an empty table, unless there is one of that name. Partition columns come last.
 
-        With ``buckets``, rows are filed by a hash of their first key, and a merge reads only those it touches.
+        A ``searchable`` table is sorted by key, so that a ``merge`` or a filter on its first key skips most of it.
         """
         declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().jsonValue()
-        layout = _Output({}, declared, list(keys), list(partition_by), file_format, buckets)
+        layout = _Output({}, declared, list(keys), list(partition_by), file_format, searchable)
         self._manifest.outputs.setdefault(name, layout)
 
     def start_over(self, name: str, schema: StructType | str) -> None:
@@ -170,27 +193,48 @@ class Change(Outputs):
         if len(self.paths(name)) > MAX_PARTS:
             self._join_up(name)
 
+    def upsert_stamped(self, name: str, rows: DataFrame, keys: Sequence[str], now: date, late: bool = False) -> None:
+        """Upsert one row per key, adding ``created_at``, of which a key keeps its earliest, and ``updated_at``.
+
+        Nothing stored is read, so the cost is that of the rows alone: the versions of a key are settled
+        when the table is read or its parts are joined up. Rows that are ``late`` replace no row that was
+        updated after ``now``. All others do, and are never dated before an earlier upsert.
+        """
+        moment = datetime.fromisoformat(now.isoformat())
+        previous = self._manifest.outputs[name].stamped_at if name in self else None
+        latest = max(moment, datetime.fromisoformat(previous)) if previous else moment
+        stamped = rows.withColumns(dict.fromkeys(["created_at", "updated_at"], zoneless(moment if late else latest)))
+        self.create(name, stamped.schema, keys, searchable=True)
+        self._manifest.outputs[name].stamped_at = latest.isoformat()
+        self.upsert(name, stamped, keys)
+
     def merge(self, name: str, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], *columns: str) -> None:
         """Upsert what ``merged`` makes of new rows, one per key, and of what the declared table holds for them.
 
         ``merged`` gets the rows with ``stored``: the named columns of their key's row, or null for a
-        new key. A small batch scans only its own buckets of a large table, and neither shuffles nor
-        rewrites them.
+        new key. Of a large searchable table, a small batch reads only the row groups with its keys.
         """
         output = self._manifest.outputs[name]
+        versions = self._read(name, self.paths(name))
         with ExitStack() as held:
             if sum(output.parts.values()) > SMALL_TABLE_BYTES:
-                held.enter_context(cached(rows))
-                touched = rows.agg(F.collect_set(output.bucket())).first()[0] if output.buckets else None
-                versions = narrowed(self._read(name, self.paths(name), touched), rows, output.keys)
-            else:
-                versions = self._read(name, self.paths(name))
-            stored = versions.groupBy(*output.keys).agg(F.max_by(F.struct(*columns), _PART).alias("stored"))
+                versions = searched(versions, held.enter_context(cached(rows)), output.keys[0])
+            stored = versions.groupBy(*output.keys).agg(F.max_by(F.struct(*columns), PART).alias("stored"))
             self.upsert(name, merged(rows.join(stored, output.keys, "left")), output.keys)
 
+    def expose(self, name: str, known_as: str) -> None:
+        """From this commit on, let plain SQL read a declared table's current rows under a name in the catalog."""
+        output = self._manifest.outputs[name]
+        if output.partition_by or output.schema is None or output.file_format != "parquet":
+            raise InputError(f"'{name}' is not a Parquet table without partitions")
+        if output.sql_name not in (None, known_as):
+            raise InputError(f"'{name}' is already known as {output.sql_name}")
+        self._named(name, known_as).require_free()
+        output.sql_name = known_as
+
     def last_added(self, name: str) -> DataFrame:
         """The rows that this change last upserted or appended to a table, as written."""
-        return self._read(name, [self._last_added[name]]).drop(_PART)
+        return self._read(name, [self._last_added[name]]).drop(PART)
 
     def _new_part(self, name: str) -> str:
         parts = self._manifest.outputs[name].parts
@@ -204,10 +248,10 @@ class Change(Outputs):
         if declared != rows.schema.simpleString():
             raise InputError(f"rows for '{name}' must be {declared}")
         part = self._new_part(name)
-        folders = output.partition_by
-        if output.buckets:
-            rows, folders = rows.select("*", output.bucket()).hint("rebalance", _BUCKET), [*folders, _BUCKET]
-        rows.write.partitionBy(*folders).save(self.path(name), output.file_format, **JSON_OPTIONS)
+        options = dict(JSON_OPTIONS)
+        if output.searchable:
+            rows, options = rows.sortWithinPartitions(*output.partition_by, *output.keys), output.search_options()
+        rows.write.partitionBy(*output.partition_by).save(self.path(name), output.file_format, **options)
         output.parts[part] = self._files.getContentSummary(self._as_path(self.path(name))).getLength()
 
     def _join_up(self, name: str) -> None:
@@ -233,7 +277,10 @@ class OutputFolder(Outputs):
         if manifests:
             with closing(self._files.open(manifests[len(manifests) - 1].getPath())) as stream:
                 stored = json.loads(bytes(stream.readAllBytes()))
-            outputs = {name: _Output(**output) for name, output in stored.pop("outputs").items()}
+            outputs = {
+                name: _Output(**{known.name: output[known.name] for known in fields(_Output) if known.name in output})
+                for name, output in stored.pop("outputs").items()
+            }
             self._manifest = _Manifest(**stored, outputs=outputs)
         elif version is not None:
             raise InputError(f"{self.root} has no version {version}")
@@ -242,6 +289,16 @@ class OutputFolder(Outputs):
         """Whether this batch, or a later one, has been committed. Batch labels must ascend."""
         return self._manifest.batch is not None and batch <= self._manifest.batch
 
+    def attach(self) -> None:
+        """Point the SQL names of the exposed tables at these outputs. Nothing is written to the folder.
+
+        Every commit does so. Call it yourself in a later application that shares no metastore with the writer.
+        """
+        for name, output in self._manifest.outputs.items():
+            if output.sql_name:
+                shape = StructType.fromJson(output.schema), list(output.parts), output.keys, bool(output.stamped_at)
+                self._named(name, output.sql_name).show(*shape)
+
     @contextmanager
     def commit(self, batch: int | str | None = None) -> Iterator[Change]:
         """Publish everything written to the yielded change together, unless the block raises."""
@@ -251,6 +308,7 @@ class OutputFolder(Outputs):
             manifest.batch = batch
         yield Change(self.spark, self.root, manifest)
         self._publish(manifest)
+        self.attach()
 
     def _publish(self, manifest: _Manifest) -> None:
         draft = self._as_path(f"{self.root}/commits/{uuid.uuid4().hex}.draft")

@@ -1,9 +1,14 @@
 """Streams that keep the golden, payload and candidate tables current.
 
-None of them has a watermark: rows come months late and must still count. Every merge is independent
-of order, so the tables don't depend on how the stream was cut.
+Each key's winner so far is kept in Spark's state store. A batch looks up its own keys there and writes
+their new rows; it reads nothing of the stored table, so its cost doesn't grow with the history.
+
+None of the streams has a watermark: rows come months late and must still count. Winners are chosen by
+aggregates that are independent of order, so the tables don't depend on how the stream was cut.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,76 +23,54 @@ from firmfold.sources.payloads import parse_payloads
 from firmfold.sources.replies import markdown_rows
 from firmfold.streaming.batches import commit_batches
 
-# Choose many more buckets than a batch has companies. A table keeps the number that it was created with.
-BUCKETS = 1024
 
-_GOLDEN_SCHEMA = (
-    "company_name string, sr_no bigint, merit bigint, row_id bigint, value string, source string, candidates bigint"
-)
-_PAYLOAD_SCHEMA = (
-    "company_name string, provider string, file_id bigint, source_file string, generated_at timestamp_ntz,"
-    " row_count int, issue_count int, payload string, versions bigint, created_at timestamp_ntz"
-)
+def _keep_current(updates: DataFrame, name: str, keys: Sequence[str], output: str, every: str | None) -> StreamingQuery:
+    """Upsert the struct ``current`` of each update into a table, and append its ``rejected`` to 'quarantine'."""
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        with cached(batch) as rows:
+            concurrently(
+                change.spark,
+                lambda: change.upsert(name, rows.where("current IS NOT NULL").select("current.*"), keys),
+                lambda: change.append("quarantine", rows.where("rejected IS NOT NULL").select("rejected.*")),
+            )
+
+    return commit_batches(updates, output, apply, every, "update")
 
 
-def upsert_golden(
-    candidates: DataFrame, catalog: Catalog, output: str, every: str | None = None, buckets: int = BUCKETS
-) -> StreamingQuery:
+def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: str | None = None) -> StreamingQuery:
     """Keep 'golden': the best row and the candidate count per company and attribute.
 
-    Rows without a known id go to 'quarantine'.
+    Rows without a known id go to 'quarantine'. The state is one row per company and attribute.
     """
     best = ["merit", "row_id", "value", "source"]
+    winners = with_merit(candidates, catalog).groupBy(*PAIR).agg(winner(best), F.count("*").alias("candidates"))
+    current = F.struct(*PAIR, *(F.col("winner")[name].alias(name) for name in best), "candidates")
+    strays = with_sr_no(candidates).where(~catalog.knows()).select(F.struct(*candidates.columns).alias("rejected"))
+    updates = winners.select(current.alias("current")).unionByName(strays, allowMissingColumns=True)
+    return _keep_current(updates, "golden", PAIR, output, every)
 
-    def merged(joined: DataFrame) -> DataFrame:
-        holds = "stored IS NOT NULL AND (-stored.merit, stored.row_id) < (-winner.merit, winner.row_id)"
-        return joined.selectExpr(
-            *PAIR,
-            *(f"IF({holds}, stored.{name}, winner.{name}) AS {name}" for name in best),
-            "offered + coalesce(stored.candidates, 0) AS candidates",
-        )
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        change.create("golden", _GOLDEN_SCHEMA, PAIR, buckets=buckets)
-        offers = with_merit(batch, catalog).groupBy(*PAIR).agg(winner(best), F.count("*").alias("offered"))
-        concurrently(
-            change.spark,
-            lambda: change.merge("golden", offers, merged, *best, "candidates"),
-            lambda: change.append("quarantine", with_sr_no(batch).where(~catalog.knows()).drop("sr_no")),
-        )
 
-    return commit_batches(candidates, output, apply, every)
-
-
-def upsert_payloads(files: DataFrame, output: str, every: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+def upsert_payloads(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep 'payloads': the file with the highest file_id per company and provider.
 
-    Unreadable files go to 'quarantine'. Replayed files are recognised by their id, the only state kept.
+    Unreadable files go to 'quarantine'. The state is the ids seen, by which replayed files are recognised,
+    and each key's winner. An unreadable file is a key of its own, so that every file is parsed only once.
     """
     newest = ["file_id", "source_file", "generated_at", "row_count", "issue_count", "payload"]
-
-    def merged(joined: DataFrame) -> DataFrame:
-        return joined.selectExpr(
-            *PAYLOAD_KEY,
-            *(f"IF(stored.file_id > offer.file_id, stored.{name}, offer.{name}) AS {name}" for name in newest),
-            "offered + coalesce(stored.versions, 0) AS versions",
-            "least(first_written, stored.created_at) AS created_at",
-        )
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        change.create("payloads", _PAYLOAD_SCHEMA, PAYLOAD_KEY, buckets=buckets)
-        described = parse_payloads(batch).withColumnsRenamed({"path": "source_file", "content": "payload"})
-        with cached(described.select(*PAYLOAD_KEY, *newest, "written_at", "readable")) as parsed:
-            unreadable = parsed.where("NOT readable").select("file_id", "source_file", "written_at", "payload")
-            change.append("quarantine", unreadable)
-            offers = parsed.where("readable").groupBy(*PAYLOAD_KEY).agg(
-                F.max_by(F.struct(*newest), "file_id").alias("offer"),
-                F.count("*").alias("offered"),
-                F.min("written_at").alias("first_written"),
-            )
-            change.merge("payloads", offers, merged, *newest, "versions", "created_at")
-
-    return commit_batches(files.dropDuplicates(["file_id"]), output, apply, every)
+    parsed = parse_payloads(files.dropDuplicates(["file_id"]))
+    described = parsed.withColumnsRenamed({"path": "source_file", "content": "payload"})
+    winners = described.groupBy(*PAYLOAD_KEY, F.when(~F.col("readable"), F.col("file_id")).alias("unreadable")).agg(
+        F.max_by(F.struct(*newest), "file_id").alias("file"),
+        F.count("*").alias("versions"),
+        F.min("written_at").alias("created_at"),
+    )
+    rejected = F.struct("file_id", "source_file", F.col("created_at").alias("written_at"), "payload")
+    updates = winners.select("*", "file.*").select(
+        F.when(F.isnull("unreadable"), F.struct(*PAYLOAD_KEY, *newest, "versions", "created_at")).alias("current"),
+        F.when(F.isnotnull("unreadable"), rejected).alias("rejected"),
+    )
+    return _keep_current(updates, "payloads", PAYLOAD_KEY, output, every)
 
 
 def ingest_responses(responses: DataFrame, catalog: Catalog, output: str, every: str | None = None) -> StreamingQuery:

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

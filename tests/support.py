@@ -89,6 +89,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString()
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes Spark has so far read from files."""
+    file_system = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    return sum(statistics.getBytesRead() for statistics in file_system.getAllStatistics())
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples; nulls sort first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
