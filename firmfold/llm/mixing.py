@@ -2,20 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
 from firmfold.functions.literals import constant
 from firmfold.llm.frames import KeyedTable, packed, unpacked
 from firmfold.llm.text import word_count
-from firmfold.operators.grouping import number_rows
+from firmfold.operators.grouping import gather, number_rows
 from firmfold.runtime import checkpoint, staged
 
 MAX_REPEATS = 3.0
-# A source whose draws miss its target by more than this share draws again, at most so many times in all.
-TOLERANCE = 0.01
-ATTEMPTS = 32
+# The draws of so many of a source's largest documents, which make up most of its variance, are offset.
+BALANCED_DRAWS = 512
 
 # Adds the column ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -79,20 +78,34 @@ def source_rates(sizes: DataFrame, weighting: Weighting, share: float, max_repea
     )
 
 
-def _copies(attempt: Column) -> Column:
-    """The whole part of a document's ``rate``, and one more with the fraction as the chance of its ``lot``."""
-    draw = F.shiftrightunsigned(F.xxhash64("lot", attempt), 64 - _MANTISSA_BITS) / float(1 << _MANTISSA_BITS)
-    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+def _draw(lot: Column) -> Column:
+    """A number from 0 up to 1. It is a fresh hash of the lot, since lots also set the order of equal documents."""
+    return F.shiftrightunsigned(F.xxhash64(lot), 64 - _MANTISSA_BITS) / float(1 << _MANTISSA_BITS)
 
 
-def _with_attempt(lots: DataFrame, rates: KeyedTable, attempts: int, tolerance: float) -> DataFrame:
-    """The rates with each source's ``attempt``: the first whose draws come near its target, or else the nearest."""
-    tried = rates.join_to(lots).withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))))
-    totals = tried.groupBy(*rates.rows.columns, "attempt").agg(
-        F.sum(F.col("size") * _copies(F.col("attempt"))).alias("taken")
-    )
-    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), F.col("target") * tolerance)
-    return totals.groupBy(*rates.rows.columns).agg(F.min(F.struct(miss, "attempt"))["attempt"].alias("attempt"))
+def _after_draw(state: Column, document: Column) -> Column:
+    """Let a document draw, and move the ``chance`` of all that are left against the luck that it had.
+
+    The move is zero on average and keeps the chance between 0 and 1 whichever way the draw goes. So before
+    any lot is known, every document's chance is exactly the one that the first began with.
+    """
+    chance, left = state["chance"], state["left"] - document["size"]
+    wins = _draw(document["lot"]) < chance
+    bounds = F.try_divide(document["size"], left), F.try_divide(chance, 1 - chance), F.try_divide(1 - chance, chance)
+    moved = chance - (wins.cast("double") - chance) * F.least(*bounds)
+    return F.struct(moved.alias("chance"), left.alias("left"), F.array_append(state["wins"], wins).alias("wins"))
+
+
+def _with_first_draws(lots: DataFrame, rates: DataFrame, balanced_draws: int) -> DataFrame:
+    """The rates with each source's ``largest`` lots, which of them ``wins``, and the ``chance`` of all others."""
+    place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("size"), "lot"))
+    ranked = lots.groupBy("source", "lot").agg(F.sum("size").alias("size")).withColumn("place", place)
+    first = ranked.where(F.col("place") <= balanced_draws).withColumnRenamed("source", "owner")
+    listed = gather(first, ["owner"], F.struct("place", "lot", "size"), "documents")
+    start = F.expr("struct(rate - floor(rate) AS chance, source_size AS left, CAST(array() AS ARRAY<BOOLEAN>) AS wins)")
+    end = F.aggregate(F.coalesce("documents", F.array()), start, _after_draw)
+    drawn = rates.join(listed, F.expr("source <=> owner"), "left").withColumn("end", end)
+    return drawn.select(*rates.columns, F.col("documents.lot").alias("largest"), "end.wins", "end.chance")
 
 
 def plan_mix(
@@ -102,8 +115,7 @@ def plan_mix(
     max_repeats: float = MAX_REPEATS,
     seed: int = 0,
     size: Column | None = None,
-    attempts: int = ATTEMPTS,
-    tolerance: float = TOLERANCE,
+    balanced_draws: int = BALANCED_DRAWS,
 ) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size``, ``target`` and ``rate``, and its ``copies``.
 
@@ -113,12 +125,11 @@ def plan_mix(
     given, say as a token count. Null sources form one source. Texts are not shuffled unless the sources
     are too many to broadcast.
 
-    Many documents meet their target by the first draws, but a few dozen can miss it by half. So a source
-    that misses by more than ``tolerance`` takes the first of ``attempts`` seeds that doesn't, or else the
-    nearest. That shifts the chances of documents that are large for their source; one attempt leaves them exact.
+    Independent draws would let a source of a few dozen documents miss its target by half. So the draws are
+    correlated (Bondesson and Thorburn, 2008): a source's ``balanced_draws`` largest documents draw first, and
+    the smaller ones make up for their luck. Each document still draws once, and its chance is still exactly
+    the fraction. With 0, all draws are independent.
     """
-    if attempts < 1:
-        raise InputError("at least one attempt is needed")
     rows = packed(
         docs,
         source=F.col("source"),
@@ -126,9 +137,9 @@ def plan_mix(
         lot=F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))),
     )
     lots = staged(rows.drop("row"))
-    rates = KeyedTable(source_rates(lots, weighting, share, max_repeats), ["source"])
-    settled = KeyedTable(_with_attempt(lots, rates, attempts, tolerance), ["source"])
-    planned = settled.join_to(rows).withColumn("copies", _copies(F.col("attempt")))
+    rates = _with_first_draws(lots, source_rates(lots, weighting, share, max_repeats), balanced_draws)
+    wins = F.coalesce(F.expr("get(wins, int(array_position(largest, lot)) - 1)"), _draw(F.col("lot")) < F.col("chance"))
+    planned = KeyedTable(rates, ["source"]).join_to(rows).withColumn("copies", F.floor("rate") + wins.cast("bigint"))
     return unpacked(planned, "size", "source_size", "target", "rate", "copies")
 
 

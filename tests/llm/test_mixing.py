@@ -1,16 +1,16 @@
 """Targets, rates and copies of a source mix."""
 
 import math
-from collections import Counter
-from itertools import groupby
-from operator import itemgetter
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from firmfold import InputError
-from firmfold.llm.mixing import cyclic_weights, mix, named_weights, plan_mix
-from tests.llm.corpus import documents
+from firmfold.llm.mixing import BALANCED_DRAWS, cyclic_weights, mix, named_weights, plan_mix
+from firmfold.llm.queries import source_mix
+from tests.llm.corpus import documents, words_of
 from tests.support import rows_of
 
 WEIGHTS = cyclic_weights([5, 2, 1])
@@ -47,24 +47,55 @@ def test_copies_bring_each_source_near_its_target_and_reruns_agree(spark):
     assert rows_of(mix(docs, WEIGHTS, seed=1)) != rows_of(mixed)
 
 
-def test_small_sources_draw_again_and_those_near_their_target_do_not(spark):
+def test_small_sources_land_near_their_targets_where_independent_draws_miss(spark):
     docs = sized(spark, [(f"source {n % 20}", 1 + n * n % 97) for n in range(600)])
 
-    def by_source(**settings) -> dict[str, tuple[float, list[int]]]:
-        rows = rows_of(plan_mix(docs, WEIGHTS, **settings), "source", "target", "doc_id", "size", "copies")
-        groups = {key: list(group) for key, group in groupby(rows, itemgetter(0, 1))}
-        return {
-            source: (abs(sum(size * copies for *_, size, copies in group) / target - 1), [row[-1] for row in group])
-            for (source, target), group in groups.items()
-        }
-
-    once, again = by_source(attempts=1), by_source(tolerance=0.05)
-    assert max(miss for miss, _ in once.values()) > 0.2
-    assert max(miss for miss, _ in again.values()) <= 0.05
-    near_at_once = [source for source, (miss, _) in once.items() if miss <= 0.05]
-    assert near_at_once and all(again[source] == once[source] for source in near_at_once)
-    with pytest.raises(InputError):
-        plan_mix(docs, WEIGHTS, attempts=0)
+    def worst_miss(**settings) -> float:
+        taken = plan_mix(docs, WEIGHTS, **settings).groupBy("source", "target").agg(F.expr("sum(size * copies)"))
+        return max(abs(words / target - 1) for _, target, words in taken.collect())
+
+    assert worst_miss() <= 0.05 and worst_miss(balanced_draws=0) > 0.2
+
+
+@pytest.mark.parametrize("sizes", [[7], [900, 30, 30, 30, 1]])
+@pytest.mark.parametrize("rate", [0.375, 1.75])
+def test_each_document_s_mean_number_of_copies_is_its_rate_whatever_its_size(spark, sizes, rate):
+    # Each of these equal sources is one more trial, with lots of its own.
+    docs = spark.range(6000).select(F.col("id").alias("source"), F.posexplode(F.lit(sizes)).alias("n", "words"))
+    docs = docs.selectExpr("source * 1000 + n AS doc_id", "'' AS text", "string(source) AS source", "words")
+    planned = plan_mix(docs, named_weights({}, default=1), share=rate, size=F.col("words"), balanced_draws=3)
+    means = dict(planned.groupBy("size").avg("copies").collect())
+    assert means == pytest.approx(dict.fromkeys(sizes, rate), abs=0.02)
+
+
+def test_plain_python_reproduces_the_query(spark, tmp_path):
+    rows = [(n, "w " * (n * n % 97), "en", [None, "a", "a", "a", "b", "c"][n % 6]) for n in range(1500)]
+    rows += [rows[7], (-1, None, None, "a"), (-2, "long " * 9000, "en", "b")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    sizes, weights = defaultdict(Counter), {"a": 5, "b": 2, "c": 1, None: 5}
+    for doc_id, text, _, source in rows:
+        sizes[source][doc_id] += len(words_of(text))
+    targets = {source: sum(own.total() for own in sizes.values()) * weight / 13 for source, weight in weights.items()}
+
+    def hashed(number: int, seed: int = 42) -> int:
+        return xxhash.xxh64_intdigest((number % 2**64).to_bytes(8, "little"), seed)
+
+    def lot(doc_id: int) -> int:
+        return hashed(doc_id, xxhash.xxh64_intdigest(bytes(4), 42))
+
+    copies = {}
+    for source, own in sizes.items():
+        (whole, chance), left = divmod(targets[source] / own.total(), 1), own.total()
+        for place, doc_id in enumerate(sorted(own, key=lambda doc_id: (-own[doc_id], lot(doc_id) ^ 1 << 63))):
+            wins, left = (hashed(lot(doc_id)) >> 11) / 2**53 < chance, left - own[doc_id]
+            copies[doc_id] = int(whole) + wins
+            if place < BALANCED_DRAWS and 0 < chance < 1:
+                bound = min(own[doc_id] / left if left else 1, chance / (1 - chance), (1 - chance) / chance)
+                chance -= (wins - chance) * bound
+    assert rows_of(source_mix(spark, str(tmp_path)), "doc_id", "size", "source_size", "target", "taken") == [
+        (n, size := len(words_of(text)), sizes[source].total(), pytest.approx(targets[source]), size * copies[n])
+        for n, text, _, source in sorted(rows, key=lambda row: row[0])
+    ]
 
 
 def test_named_weights_and_own_sizes_with_a_budget_that_cannot_be_met(spark):
