@@ -2,7 +2,8 @@
 
 Each language's reference is counted over the corpus: the median share of each character class, and the
 shares of its commonest words and of lone symbols. Keyword lists, shouting and symbol soup lie far from it
-by Jensen-Shannon distance; prose does not.
+by Jensen-Shannon distance; prose does not. A language with too few texts for a reference of its own is
+held to one that prose in any script comes near.
 """
 
 import math
@@ -15,7 +16,8 @@ from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,19 +37,31 @@ COMMON_WORDS = 16
 MIN_COMMON_SHARE = 0.002
 MIN_REFERENCE_TEXTS = 10
 MAX_LANGUAGES = 10_000
-# Texts with more symbols per word than this are judged like all others, but don't shape the references.
+# Texts with more symbols per word, or further from any prose, are judged like all others but shape no reference.
 MAX_REFERENCE_SYMBOLS = 0.1
-# All words of a text are counted, but together they weigh at most this much, so no one text sets the norm.
-MAX_TEXT_WEIGHT = 2048
+MAX_REFERENCE_DISTANCE = 0.4
+# All words of a text are counted, and together they weigh this much whatever its length, so no text sets the norm.
+TEXT_WEIGHT = 1 << 24
 
 CHARACTER_CLASSES = ("other", "ascii_lower", "lower", "upper", "uncased", "digit", "space", "punctuation", "symbol")
 
+# The percentages of prose in any language. Scripts differ in the classes of the first bin, so those are pooled.
+ANY_PROSE = {
+    ("ascii_lower", "lower", "uncased", "space"): 93,
+    ("upper",): 2.5,
+    ("digit",): 1,
+    ("punctuation",): 3,
+    ("symbol", "other"): 0.5,
+}
+ANY_LANGUAGE = "*"
+
 # The marks that end, part and quote sentences. They are no part of a word; other marks count as symbols.
 _PUNCTUATION = ".,;:!?'\"()"
 _CLASS_OF_CATEGORY = {"Ll": "lower", "Lu": "upper", "L": "uncased", "M": "uncased", "N": "digit", "Z": "space"}
 # Beyond these planes there are only tags and private characters.
 _CLASSIFIED_CODE_POINTS = 0x40000
-_COUNTS_AT_ONCE = 200_000
+_BYTES_AT_ONCE = 4 << 20
+_IN_POOLED_BIN = np.array([[name in pooled for name in CHARACTER_CLASSES] for pooled in ANY_PROSE], int)
 # Characters of a class come in runs, as in a telephone number, so they are fewer draws than they seem.
 _CHARACTERS_PER_DRAW = 2
 # A short text can't show the share of each common word, so they are pooled into bins that expect so many.
@@ -58,7 +72,7 @@ _ANY_WORD = b""
 _LONE_SYMBOLS = [bytes([symbol]) for symbol in SYMBOLS]
 
 _COUNTS = pa.schema(
-    {"lang": pa.string(), "word": pa.binary(), "class": pa.int32(), "percent": pa.int32(), "n": pa.float64()}
+    {"lang": pa.string(), "word": pa.binary(), "class": pa.int32(), "percent": pa.int32(), "n": pa.int64()}
 )
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
@@ -127,8 +141,12 @@ def _class_counts(text: str, table: np.ndarray) -> np.ndarray:
     return np.bincount(table.take(points, mode="clip"), minlength=len(CHARACTER_CLASSES))
 
 
-def _plain_words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(None, _PUNCTUATION.encode()).split()
+def _plain(text: str) -> bytes:
+    return text.lower().encode().translate(None, _PUNCTUATION.encode())
+
+
+def _language() -> Column:
+    return F.lower(F.trim(F.col("lang").cast("string")))
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -157,41 +175,48 @@ def jensen_shannon_distance(counts: np.ndarray, other_counts: np.ndarray) -> flo
     return math.sqrt(max((shares * np.log2(ratios)).sum() / 2, 0))
 
 
+def _word_counts(lang: str | None, plain_texts: list[bytes]) -> pa.RecordBatch:
+    """The weight of each word in some texts. Weights are integers, so sums are exact in any order."""
+    split = pc.ascii_split_whitespace(pa.array(plain_texts, pa.string()))
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    owners = split.value_parent_indices().to_numpy()[is_word]
+    words = split.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
+    weights = np.maximum(TEXT_WEIGHT // np.bincount(owners).clip(1), 1)[owners]
+    counts = np.append(np.bincount(words.indices, weights), weights.sum()).astype(np.int64)
+    listed, unused = pa.concat_arrays([words.dictionary, pa.array([_ANY_WORD])]), pa.nulls(len(counts), pa.int32())
+    language = pa.repeat(pa.scalar(lang, pa.string()), len(counts))
+    return pa.record_batch([language, listed, unused, unused, counts], _COUNTS)
+
+
 def _count(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's counts by language: of each word, and of the texts with each percentage of a character class."""
-    words, percents = defaultdict(Counter), Counter()
+    texts, percents, held = defaultdict(list), Counter(), 0
 
     def flushed() -> Iterator[pa.RecordBatch]:
-        for lang in list(words):
-            counts = words.pop(lang)
-            unused = [None] * len(counts)
-            yield pa.record_batch([[lang] * len(counts), list(counts), unused, unused, list(counts.values())], _COUNTS)
-        if rows := [(lang, None, *share, texts) for (lang, *share), texts in percents.items()]:
+        while texts:
+            yield _word_counts(*texts.popitem())
+        if rows := [(lang, None, *share, n_texts) for (lang, *share), n_texts in percents.items()]:
             yield pa.record_batch(list(zip(*rows, strict=True)), _COUNTS)
         percents.clear()
 
-    held = 0
     for raw, lang in rows_in(batches):
         n_words = len(raw_words := raw.split())
         if _symbols(raw) > MAX_REFERENCE_SYMBOLS * n_words or _fails_base(n_words, _repeated_words(raw_words)):
             continue
-        text, counts = raw.decode(errors="replace"), words[lang]
-        held -= len(counts)
-        _count_words(_plain_words(text), counts)
-        held += len(counts)
-        shares = np.rint(100 * _class_counts(text, table) / len(text)).astype(int).tolist()
+        classes = _class_counts(text := raw.decode(errors="replace"), table)
+        if _distance_from_any_prose(classes) > MAX_REFERENCE_DISTANCE:
+            continue
+        texts[lang].append(_plain(text))
+        shares = np.rint(100 * classes / len(text)).astype(int).tolist()
         percents.update((lang, number, percent) for number, percent in enumerate(shares))
-        if held >= _COUNTS_AT_ONCE:
+        if (held := held + len(raw)) >= _BYTES_AT_ONCE:
             yield from flushed()
             held = 0
     yield from flushed()
 
 
-def _count_words(words: list[bytes], counts: Counter) -> None:
-    """Add a text's words. Their weight is a power of two, so that sums are exact in whatever order they are taken."""
-    weight = 0.5 ** (len(words) // MAX_TEXT_WEIGHT).bit_length()
-    counts.update(words if weight == 1 else {word: n * weight for word, n in Counter(words).items()})
-    counts[_ANY_WORD] += len(words) * weight
+def _distance_from_any_prose(classes: np.ndarray) -> float:
+    return jensen_shannon_distance(_IN_POOLED_BIN @ classes, list(ANY_PROSE.values()))
 
 
 def language_references(
@@ -199,10 +224,11 @@ def language_references(
 ) -> dict[str | None, Reference]:
     """The reference of each ``lang`` with at least ``min_texts`` texts to count.
 
-    All texts that pass the base rules and have few symbols are counted; those without a language form one.
+    All texts that pass the base rules and look like prose are counted; those without a language form one.
+    Languages are trimmed and in lower case.
     Only the finished references are collected, and more than ``MAX_LANGUAGES`` of them are refused.
     """
-    texts = docs.select(utf8("text"), F.col("lang").cast("string"))
+    texts = docs.select(utf8("text"), _language())
     partial_counts = texts.mapInArrow(partial(_count, table=_class_table()), from_arrow_schema(_COUNTS))
     counts = staged(partial_counts.groupBy("lang", "word", "class", "percent").agg(F.sum("n").alias("n")))
 
@@ -211,7 +237,7 @@ def language_references(
     sums = counts.where(of_class | of_any_word | of_symbol).groupBy("lang", "class").agg(
         F.sum(F.when(of_class | of_any_word, F.col("n"))).alias("total"),
         F.sum(F.when(of_symbol, F.col("n")).otherwise(0)).alias("lone_symbols"),
-        F.percentile("percent", 0.5, F.col("n").cast("bigint")).alias("median"),
+        F.percentile("percent", 0.5, F.col("n")).alias("median"),
     )
     outlines = sums.groupBy("lang").agg(
         F.max(F.when(of_class, F.col("total"))).alias("n_texts"),
@@ -256,13 +282,26 @@ class _Judge:
 
     def _nearest(self, text: str, n_words: int, lang: str | None) -> tuple:
         """The larger distance as a share of its limit, the language compared with, and both distances."""
-        has_reference = lang in self.references or (lang is None and self.references)
-        if n_words < max(self.limits.min_words_for_classes, 1) or not has_reference:
+        if n_words < max(self.limits.min_words_for_classes, 1):
             return 0, None, None, None
-        compare = partial(self._compare, _class_counts(text, self.table), Counter(_plain_words(text)))
-        if lang in self.references and (own := compare(lang))[0] <= 1:
+        histograms = _class_counts(text, self.table), Counter(_plain(text).split())
+        if lang in self.references and (own := self._compare(*histograms, lang))[0] <= 1:
             return own
-        return min(map(compare, self.references), key=lambda comparison: comparison[0])
+        comparisons = [self._compare(*histograms, other) for other in self.references]
+        if not comparisons or (lang is not None and lang not in self.references):
+            comparisons.append(self._compare_with_any_prose(*histograms))
+        return min(comparisons, key=lambda comparison: comparison[0])
+
+    def _compare_with_any_prose(self, classes: np.ndarray, words: Counter) -> tuple:
+        """Without known common words, the word histogram has only lone symbols and all other words."""
+        class_distance, word_distance, n_words = _distance_from_any_prose(classes), None, words.total()
+        draws = int(classes.sum()) / _CHARACTERS_PER_DRAW
+        excess = class_distance / self._widened(self.limits.class_distance, len(ANY_PROSE), draws)
+        if n_words >= max(self.limits.min_words_for_words, 1):
+            lone = sum(words[symbol] for symbol in _LONE_SYMBOLS)
+            word_distance = jensen_shannon_distance([n_words - lone, lone], [1, 0])
+            excess = max(excess, word_distance / self._widened(self.limits.word_distance, 2, n_words))
+        return excess, ANY_LANGUAGE, class_distance, word_distance
 
     def _compare(self, classes: np.ndarray, words: Counter, lang: str | None) -> tuple:
         reference, n_words = self.references[lang], words.total()
@@ -291,12 +330,13 @@ def judge_quality(
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
     an earlier one) and ``n_repeat_words``. A document is kept if it passes the base rules and lies within
     the ``limits`` of its own ``lang`` or, as labels may be null or wrong, of the nearest other language.
-    Null and empty texts fail the base rules. Where a text is too short to judge, or its language too rare
-    to have a reference, the distance is null and rejects nothing. ``references`` are counted from ``docs``
-    unless given. Rows are judged one by one, so repeated rows fare alike and no text is shuffled.
+    If its language has no reference, it may also lie within those of ``ANY_PROSE``, named ``ANY_LANGUAGE``.
+    Null and empty texts fail the base rules. Where a text is too short to judge, the distance is null and
+    rejects nothing. ``references`` are counted from ``docs`` unless given. Rows are judged one by one, so
+    repeated rows fare alike and no text is shuffled.
     """
     judge = _Judge(language_references(docs) if references is None else references, limits, _class_table())
-    return with_fields(docs, per_row(judge, _MEASURES, utf8("text"), F.col("lang").cast("string")))
+    return with_fields(docs, per_row(judge, _MEASURES, utf8("text"), _language()))
 
 
 def drop_low_quality(

@@ -1,5 +1,6 @@
 """Quality counts against plain Python, and verdicts against made-up junk and the labelled documents."""
 
+import math
 from collections import Counter
 from statistics import median
 
@@ -8,6 +9,8 @@ import pytest
 from firmfold.llm import queries
 from firmfold.llm.quality import (
     CHARACTER_CLASSES,
+    TEXT_WEIGHT,
+    Reference,
     drop_low_quality,
     jensen_shannon_distance,
     judge_quality,
@@ -56,7 +59,8 @@ def test_references_count_every_text_that_passes_the_base_rules(spark):
     unlabelled = [(seed, prose(seed, 30), None) for seed in range(60, 70)]
     rows = [*CLEAN, *unlabelled, (50, "spam " * 5000, "en"), (51, prose(51), "rare"), (52, prose(52, 4000), "en")]
     references = language_references(documents(spark, rows), common_words=8)
-    assert {lang: sum(found.word_counts) for lang, found in references.items()} == {"de": 3000, "en": 5000, None: 300}
+    texts = {lang: sum(found.word_counts) / TEXT_WEIGHT for lang, found in references.items()}
+    assert texts == pytest.approx({"de": 20, "en": 21, None: 10}, abs=1e-3)
     assert set(references["de"].words) == {word.encode() for word in COMMON_WORDS["de"]}
     spaces = median(round(100 * text.count(" ") / len(text)) for _, text, lang in CLEAN if lang == "de")
     assert references["de"].class_percents[CHARACTER_CLASSES.index("space")] == spaces
@@ -92,16 +96,50 @@ def test_a_list_parted_by_symbols_goes_even_after_some_prose_while_a_few_symbols
 
 def test_references_count_the_lone_symbols_among_their_words(spark):
     reference = language_references(documents(spark, [f"{prose(seed, 96)} | a&b & c" for seed in range(10)]))["en"]
-    assert (reference.lone_symbols, sum(reference.word_counts)) == (20, 1000)
+    assert 50 * reference.lone_symbols == sum(reference.word_counts)
 
 
-def test_what_is_too_short_to_judge_or_has_no_reference_is_kept(spark):
+def test_what_is_too_short_to_judge_is_kept(spark):
     shouted = documents(spark, [prose(1, 19).upper(), prose(1, 49)])
     judged = judge_quality(shouted, language_references(documents(spark, CLEAN)))
     assert rows_of(judged.selectExpr("doc_id", "kept", "class_distance IS NULL", "word_distance")) == [
         (0, True, True, None), (1, True, False, None),
     ]
-    assert rows_of(judge_quality(shouted), "kept", "reference_lang") == [(True, None)] * 2
+    assert rows_of(judge_quality(shouted), "kept", "reference_lang") == [(True, None), (True, "*")]
+
+
+def test_junk_goes_under_any_rare_language_while_prose_in_other_scripts_stays(spark):
+    # Made-up junk, and made-up prose in Cyrillic and in Hebrew letters.
+    junk = [" ".join(f"{word}$$$" for word in prose(1, 300).upper().split()), " | ".join(prose(2, 300).split())]
+    rows = [(100, text, lang) for text in junk for lang in ("EN", "xx", "", None)]
+    rows += [(101, prose(seed, 300).upper(), "zz") for seed in range(50)]
+    foreign = [
+        (102, prose(3).lower().translate({97 + at: first + at for at in range(26)}), lang)
+        for lang, first in {"ru": 0x430, "he": 0x5D0}.items()
+    ]
+    kept = drop_low_quality(documents(spark, CLEAN + rows + foreign))
+    assert rows_of(kept) == rows_of(documents(spark, CLEAN + foreign))
+
+
+def test_distances_and_verdicts_equal_those_of_plain_python(spark):
+    def distance(own: list[float], other: list[float]) -> float:
+        pairs = [(a / sum(own), b / sum(other)) for a, b in zip(own, other, strict=True)]
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2)
+
+    def limit(base: float, bins: int, draws: float) -> float:
+        return math.sqrt(base**2 + 3 * (bins - 1) / (8 * math.log(2) * draws))
+
+    reference, texts, expected = Reference((0, 60, 0, 0, 0, 20, 20, 0, 0), (b"the",), (30, 70)), [], []
+    for common, shouted in [(30, 0), (15, 0), (5, 0), (30, 15), (30, 45)]:
+        words = ["the" if at % 3 == 0 and at < 3 * common else f"abc{at}" for at in range(100)]
+        texts.append(text := " ".join(word.upper() if at < shouted else word for at, word in enumerate(words)))
+        classes = [sum(map(test, text)) for test in (str.islower, str.isupper, str.isdigit, str.isspace)]
+        apart = distance(classes, [60, 0, 20, 20]), distance([common, 100 - common], [30, 70])
+        kept = apart[0] <= limit(0.25, 9, len(text) / 2) and apart[1] <= limit(0.2, 2, 100)
+        expected.append((len(expected), *map(pytest.approx, apart), kept))
+    judged = judge_quality(documents(spark, texts), {"en": reference})
+    assert rows_of(judged, "doc_id", "class_distance", "word_distance", "kept") == expected
+    assert [kept for *_, kept in expected] == [True, True, False, True, False]
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark):
