@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
 from firmfold.functions.literals import constant_rows
-from firmfold.llm.frames import IDENTITY, KeyedTable, identity, seniority, shuffle_partitions, survivors
+from firmfold.llm.frames import IDENTITY, KeyedTable, identity, seniority, survivors
 from firmfold.llm.fuse_filter import FuseFilter
 from firmfold.llm.text import WHITE_SPACE, or_empty
-from firmfold.operators.grouping import lookup
+from firmfold.operators.grouping import lookup, searched
 from firmfold.runtime import scratch_path, staged
 
+# A bucket holds about so many texts or so many characters, whichever is reached first.
 TEXTS_PER_BUCKET = 100_000
+CHARACTERS_PER_BUCKET = 32 << 20
+# So many buckets are picked by name when stored texts are read; beyond that, all are scanned.
+MAX_LISTED_BUCKETS = 10_000
 
 _SENIORITY = "struct<nameless boolean, doc_id bigint, text_hash bigint>"
 _ENTRIES = f"digest binary, body string, original {_SENIORITY}, bucket int"
@@ -93,11 +97,12 @@ class Snapshot:
     def write(cls, batch: DataFrame, matches: DataFrame, path: str) -> "Snapshot":
         """Store, in a new folder, the texts that ``match_batch`` found to be new."""
         verdicts = matches.withColumn("kept", ~F.col("known") & (F.col("original") == seniority()))
-        buckets = max(shuffle_partitions(batch), math.ceil(verdicts.where("kept").count() / TEXTS_PER_BUCKET))
+        n_texts, n_chars = verdicts.where("kept").agg(F.count("*"), F.sum("n_chars")).first()
+        buckets = math.ceil(max(n_texts / TEXTS_PER_BUCKET, (n_chars or 0) / CHARACTERS_PER_BUCKET, 1))
         snapshot = cls(batch.sparkSession, path, buckets)
         new = _bucketed(_with_body(_identified(survivors(batch.select("doc_id", "text"), verdicts))), buckets)
         entries = new.select("digest", "body", seniority().alias("original"), "bucket")
-        in_order = entries.repartition("bucket").sortWithinPartitions("bucket", "digest")
+        in_order = entries.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "digest")
         in_order.write.partitionBy("bucket").option("compression", "zstd").parquet(f"{path}/entries")
         keys = _bucketed(snapshot.entries().select("digest"), buckets).drop("digest")
         keys.groupBy("bucket").applyInArrow(_build_filter, _FILTERS).write.parquet(f"{path}/filters")
@@ -115,7 +120,7 @@ class Snapshot:
         """
         filters = self.spark.read.schema(_FILTERS).parquet(f"{self.path}/filters")
         both = filters.unionByName(_bucketed(digests, self.buckets), allowMissingColumns=True)
-        in_order = both.repartition("bucket").sortWithinPartitions("bucket", F.col("cells").isNull())
+        in_order = both.repartitionById(self.buckets, "bucket").sortWithinPartitions("bucket", F.col("cells").isNull())
         return in_order.mapInArrow(_passing, "bucket int, digest binary")
 
 
@@ -125,21 +130,26 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     If a snapshot has that text, the row is ``known`` and the original is the stored one. Otherwise it
     is the batch's first row with the text, often the row itself. Equal digests alone never make a match.
     """
-    identified = _identified(batch)
-    rows = staged(_with_body(identified).select(*IDENTITY, F.length("text").alias("n_chars"), "digest"))
+    return _matches(batch, _digested(batch), snapshots)
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    return staged(_with_body(_identified(docs)).select(*IDENTITY, F.length("text").alias("n_chars"), "digest"))
+
+
+def _matches(batch: DataFrame, rows: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     digests = rows.groupBy("digest").count()
     positives = [KeyedTable(snapshot.screen(digests.select("digest")), ["bucket", "digest"]) for snapshot in snapshots]
 
     doubts = [digests.where("count > 1"), *(passed.rows for passed in positives)]
     doubtful = reduce(DataFrame.union, (doubt.select("digest") for doubt in doubts)).distinct()
     wanted = KeyedTable(lookup(rows, doubtful, ["digest"], "left_semi").select(*IDENTITY).distinct(), IDENTITY)
-    suspects = staged(_with_body(wanted.join_to(identified, "left_semi")).drop("text"))
+    suspects = staged(_with_body(wanted.join_to(_identified(batch), "left_semi")).drop("text"))
 
     text = ["digest", "body"]
     groups = suspects.groupBy(*text).agg(F.min(seniority()).alias("original")).withColumn("known", F.lit(False))
     for snapshot, passed in reversed(list(zip(snapshots, positives, strict=True))):
-        hit_buckets = [row["bucket"] for row in passed.rows.select("bucket").distinct().collect()]
-        stored = passed.join_to(snapshot.entries().where(F.col("bucket").isin(hit_buckets)), "left_semi")
+        stored = passed.join_to(searched(snapshot.entries(), passed.rows, "bucket", MAX_LISTED_BUCKETS), "left_semi")
         groups = groups.join(stored.select(*text, F.col("original").alias("stored")), text, "left").select(
             *text,
             F.coalesce("stored", "original").alias("original"),
@@ -162,10 +172,10 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     if batches < 1:
         raise InputError("at least one batch is needed")
     docs = docs.select("doc_id", "text")
-    snapshots, matches = [], []
+    digested, snapshots, matches = _digested(docs), [], []
     for number in range(batches):
-        batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number)
-        matches.append(match_batch(batch, snapshots))
+        in_batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number
+        matches.append(_matches(batch := docs.where(in_batch), digested.where(in_batch), snapshots))
         if number < batches - 1:
             snapshots.append(Snapshot.write(batch, matches[-1], scratch_path(docs.sparkSession, "snapshot")))
 
