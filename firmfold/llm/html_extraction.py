@@ -1,52 +1,77 @@
 """The main text of a page as its maximum-scoring subsequence (Pasternack and Roth, WWW 2009).
 
-Every word scores above zero and every tag below. How much is learned from labelled pages, as the log odds
-of two features: the token's kind, and whether it lies in the part of the page most likely to be the
-article. One linear scan then finds the contiguous region with the highest sum, and its blocks are kept whole.
+Every word scores above zero and every tag below. How much follows from the token's chance of being content,
+which a logistic model learns from labelled pages. Its features are the token's kind, its place relative to the
+title and the densest prose, the nearest telling class word, and whether its container opens with a signature.
+One linear scan then finds the contiguous region with the highest sum, and its blocks are kept whole.
+
+That a page declares an ``<article>`` serves only to label it for learning; no feature looks at it.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.llm.frames import packed, unpacked
-from firmfold.llm.html_tokens import BLOCKS, HEADINGS, TEXT_BLOCKS, Element, Page, Token
+from firmfold.llm.html_tokens import (
+    BLOCKS,
+    DOUBTFUL_WORDS,
+    FURNITURE_WORDS,
+    HEADINGS,
+    TEXT_BLOCKS,
+    Element,
+    Page,
+    Token,
+)
 from firmfold.llm.tasks import per_row, rows_in
 from firmfold.llm.text import decodable
 
 SAMPLE_PAGES = 2000
 
-# The log odds of being content that a feature has until labelled pages show otherwise.
+# What each feature adds to the log odds of being content, until labelled pages show otherwise.
 PRIOR_WEIGHTS = {
     "word in paragraph": 1.0,
     "word in heading": 1.0,
-    "word in container": 0.5,
+    "word in container": 0.0,
     "word in link": -1.0,
-    "word in furniture": -4.0,
-    "tag of text block": -0.5,
-    "tag of container": -3.25,
-    "tag of link": -2.0,
-    "tag within text": -0.5,
-    "tag in furniture": -2.0,
-    "inside declared article": 4.0,
-    "outside declared article": -4.0,
-    "inside densest part": 4.0,
-    "outside densest part": -2.0,
+    "word in furniture": -12.0,
+    "tag of text block": 0.0,
+    "tag of container": -1.0,
+    "tag of link": -1.0,
+    "tag within text": 0.0,
+    "tag in furniture": -1.0,
+    "tag in unmarked menu": -8.0,
+    "between title and prose": 14.0,
+    "amid the densest prose": 6.0,
+    "after the densest prose": -1.0,
+    "elsewhere": -4.0,
+    "after a signature": -4.0,
+    **{f"class word {word}": -5.0 for word in sorted(FURNITURE_WORDS)},
+    **{f"class word {word}": -1.0 for word in sorted(DOUBTFUL_WORDS)},
 }
 
-# The prior counts as so many tokens, and no feature may outweigh all others.
+# A word that is surely content gains 1; a tag that surely isn't costs this much.
+TAG_COST = 4.0
+
+# How firmly the weights are held to their priors, in tokens.
 _PRIOR_TOKENS = 50
-_MAX_WEIGHT = 4.0
-# Whatever its features say, a word gains and a tag costs at least this much.
-_LEAST_GAIN, _LEAST_COST = 1e-3, 1e-2
-# A title belongs to the densest part if no more words than a byline and a lead have lie between them.
+_FITTING_STEPS = 60
+# A title belongs to the densest prose if no more words than a byline and a lead have lie between them.
 _WORDS_AFTER_TITLE = 60
+# A name or a date has at most so many words.
+_SIGNATURE_WORDS = 8
+# Prose under a class word that hints at furniture counts this much towards being the densest.
+_HINTED_SHARE = 0.25
+# The containers that divide a text rather than a page, and those that are the whole page.
+_TEXT_PARTS = frozenset(["section", "details", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"])
+_WHOLE_PAGE = ("", "html", "body")
 
 
 def best_region(scores: Sequence[float]) -> range:
@@ -65,6 +90,8 @@ def _kind(token: Token) -> str:
     element = token.element
     if element.furniture:
         return "tag in furniture" if token.tag else "word in furniture"
+    if element.in_menu:
+        return "tag in unmarked menu" if token.tag else "word in furniture"
     if token.tag in TEXT_BLOCKS:
         return "tag of text block"
     if token.tag == "a":
@@ -98,53 +125,130 @@ def _family(container: Element) -> tuple:
     return container.parent, container.name, container.attributes.get("class")
 
 
-def _densest_part(page: Page) -> range:
-    """The tokens of the container with the most prose of its own, of its like-named siblings, and of their title.
+def _inherited_hints(page: Page, spared: Sequence[Element] = ()) -> dict[Element, str]:
+    """Each element's own hint or else that of the nearest one around it, not counting the ``spared`` elements."""
+    hints = dict.fromkeys([None, *spared], "")
+    for element in page.elements:
+        hints.setdefault(element, element.hint or hints[element.parent])
+    return hints
+
+
+def _densest_containers(page: Page) -> list[Element]:
+    """The container with the most prose of its own, and its like-named siblings.
 
     Sibling divs that hold bare text stand in for paragraphs, so they count together.
     """
-    sizes, members = Counter(), defaultdict(list)
+    sizes, members, hints = Counter(), {}, _inherited_hints(page)
     for token in filter(_prose_words, page.tokens):
         container = token.element.container
         is_paragraph = container.name == "div" and token.element.block is container
         part = _family(container) if is_paragraph else container
-        sizes[part] += token.n_words * (1 + container.holds_title)
-        members[part].append(container)
-    if not sizes:
-        return range(0)
-    parts = members[max(sizes, key=sizes.get)]
+        share = _HINTED_SHARE if hints[container] in FURNITURE_WORDS else 1
+        sizes[part] += token.n_words * (2 if container.holds_title else share)
+        members.setdefault(part, {})[container] = None
+    parts = list(members[max(sizes, key=sizes.get)]) if sizes else page.elements[:1]
     _, name, classes = family = _family(parts[0])
-    if name == "section" or classes:
-        parts = [element for element in page.elements if _family(element) == family]
-    start, end = min(part.start for part in parts), max(part.end for part in parts)
-    titles = [part for part in page.elements if part.name == "h1" and not part.furniture and part.start < end]
-    if titles and sum(map(_prose_words, page.tokens[titles[-1].end : start])) <= _WORDS_AFTER_TITLE:
-        start = min(start, titles[-1].start)
-    return range(start, end)
-
-
-def _zones(page: Page, part: range, name: str) -> list[str]:
-    inside, outside = f"inside {name}", f"outside {name}"
-    return [inside if position in part else outside for position in range(len(page.tokens))]
+    return [part for part in page.elements if _family(part) == family] if name == "section" or classes else parts
+
+
+def _with_ancestors(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _title(page: Page, first: int, last: int) -> Element | None:
+    """The heading that opens the prose between two tokens: an h1 if one does, or else the nearest before it."""
+    headings = [part for part in page.elements if part.name in HEADINGS and not part.furniture and part.start < last]
+    before = [part for part in headings if part.start < first]
+    for heading in [part for part in before if part.name == "h1"][-1:] + before[-1:]:
+        around = heading.container.parent if heading.container.name in ("header", "hgroup") else heading.container
+        is_near = sum(map(_prose_words, page.tokens[heading.end : first])) <= _WORDS_AFTER_TITLE
+        encloses = last < around.end and around.name not in _WHOLE_PAGE
+        if encloses or (is_near and (heading.name == "h1" or last < around.end)):
+            return heading
+    return None
+
+
+def _places(page: Page, densest: list[Element]) -> list[str]:
+    """Where each token lies. The prose goes on in the sections and tables of the element that also has its title."""
+    worded = [(at, token.element) for at, token in enumerate(page.tokens) if token.n_words and _is_shown(token)]
+    in_body = dict.fromkeys(densest, True)
+    own = [at for at, element in worded if element.container in in_body]
+    if not own:
+        return ["elsewhere"] * len(page.tokens)
+    title = _title(page, own[0], own[-1])
+    start = title.start if title else densest[0].start
+    scope = next(part for part in _with_ancestors(densest[0]) if part.start <= start and own[-1] < part.end)
+    if scope.name not in _WHOLE_PAGE:
+        in_body[scope] = True
+    for part in page.elements:
+        if part.name in _TEXT_PARTS and part.hint not in FURNITURE_WORDS and part.parent.container in in_body:
+            in_body[part] = True
+    body = [(at, element) for at, element in worded if at >= start and element.container in in_body]
+    start, end = next(at for at, _ in worded if at >= start), body[-1][0] + 1
+    opening = next((at for at, element in body if element.block.name not in HEADINGS), start)
+    places = ["elsewhere"] * start + ["between title and prose"] * (opening - start)
+    places += ["amid the densest prose"] * (end - opening)
+    places += ["after the densest prose"] * ((scope if scope in in_body else densest[-1]).end - end)
+    return places + ["elsewhere"] * (len(page.tokens) - len(places))
+
+
+def _signed_containers(page: Page, spared: Sequence[Element]) -> set[Element]:
+    """The divs that open with a line of a few words and go on with more, as comments do, and all within them."""
+    shown = [(span.start, len(text.split())) for span, text in _blocks(page.tokens)]
+    signed, spared, following = set(), set(spared), 0
+    for element in page.elements:
+        while following < len(shown) and shown[following][0] <= element.start:
+            following += 1
+        opening = shown[following][1] if following < len(shown) else 0
+        is_plain = element.name == "div" and not element.heading_words and element not in spared
+        if element.parent in signed or (is_plain and opening <= _SIGNATURE_WORDS and opening < element.n_words):
+            signed.add(element)
+    return signed
+
+
+def token_features(page: Page) -> list[tuple[str, ...]]:
+    """The features of each token. The elements around the densest prose wrap the page, so their names say nothing."""
+    densest = _densest_containers(page)
+    wrappers = [*densest, *_with_ancestors(densest[0])]
+    hints, signed = _inherited_hints(page, wrappers), _signed_containers(page, wrappers)
+    features = []
+    for token, place in zip(page.tokens, _places(page, densest), strict=True):
+        own = (_kind(token), place)
+        if (hint := hints[token.element]) and not token.element.furniture:
+            own += (f"class word {hint}",)
+        features.append((*own, "after a signature") if token.element in signed else own)
+    return features
+
+
+def token_scores(page: Page, weights: Mapping[str, float]) -> list[float]:
+    """Each word gains its chance of being content, and each tag costs ``TAG_COST`` times its chance of not being."""
+
+    @cache
+    def gain_and_cost(features: tuple[str, ...]) -> tuple[float, float]:
+        odds = math.exp(sum(weights[feature] for feature in features))
+        return odds / (1 + odds), -TAG_COST / (1 + odds)
+
+    rated = zip(page.tokens, map(gain_and_cost, token_features(page)), strict=True)
+    return [cost if token.tag else token.n_words * gain for token, (gain, cost) in rated]
+
+
+def _is_shown(token: Token) -> bool:
+    return not (token.element.furniture or token.element.in_menu)
 
 
 def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
     """The position and the text of each block that has any, without furniture."""
     edges = [position for position, token in enumerate(tokens) if token.tag in BLOCKS]
     for start, end in zip([0, *(edge + 1 for edge in edges)], [*edges, len(tokens)], strict=True):
-        if words := "".join([token.text for token in tokens[start:end] if not token.element.furniture]).split():
+        if words := "".join([token.text for token in tokens[start:end] if _is_shown(token)]).split():
             yield range(start, end), " ".join(words)
 
 
 def _main_text(markup: str, weights: Mapping[str, float]) -> str:
     page = Page(markup)
-    declared = _declared_article(page)
-    zones = _zones(page, declared or _densest_part(page), "declared article" if declared else "densest part")
-    scores = []
-    for token, zone in zip(page.tokens, zones, strict=True):
-        odds = weights[_kind(token)] + weights[zone]
-        scores.append(min(odds, -_LEAST_COST) if token.tag else token.n_words * max(odds, _LEAST_GAIN))
-    region = best_region(scores)
+    region = best_region(token_scores(page, weights))
     touched = (text for block, text in _blocks(page.tokens) if block.start < region.stop and region.start < block.stop)
     return "\n".join(touched)
 
@@ -161,46 +265,53 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = Counter()
     for markup, main_text in rows_in(batches):
         page = Page(markup)
-        declared = _declared_article(page)
-        if not (content := declared if main_text is None else _labelled_region(page, main_text)):
-            continue
-        views = [map(_kind, page.tokens), _zones(page, _densest_part(page), "densest part")]
-        for features in [*views, _zones(page, declared, "declared article")] if declared else views:
-            for position, (token, feature) in enumerate(zip(page.tokens, features, strict=True)):
-                counts[feature, position in content] += 1 if token.tag else token.n_words
+        if content := _declared_article(page) if main_text is None else _labelled_region(page, main_text):
+            worded = [at for at in content if page.tokens[at].n_words and _is_shown(page.tokens[at])]
+            for at, (token, features) in enumerate(zip(page.tokens, token_features(page), strict=True)):
+                counts[features, worded[0] <= at <= worded[-1]] += 1 if token.tag else token.n_words
     if counts:
-        yield pa.RecordBatch.from_pylist([{"feature": f, "content": c, "n": n} for (f, c), n in counts.items()])
+        yield pa.RecordBatch.from_pylist([{"features": f, "content": c, "n": n} for (f, c), n in counts.items()])
+
+
+def _logistic_weights(examples: Sequence[tuple[list[str], bool, int]]) -> dict[str, float]:
+    """The most probable weights under a normal prior around ``PRIOR_WEIGHTS``, by Newton steps of bounded size."""
+    priors = np.array(list(PRIOR_WEIGHTS.values()))
+    present = np.array([[name in features for name in PRIOR_WEIGHTS] for features, _, _ in examples], float)
+    present, weights = present.reshape(-1, len(priors)), priors.copy()
+    content, tokens = (np.array([example[column] for example in examples], float) for column in (1, 2))
+    for _ in range(_FITTING_STEPS):
+        chances = 1 / (1 + np.exp(-present @ weights))
+        slope = present.T @ (tokens * (content - chances)) - _PRIOR_TOKENS * (weights - priors)
+        curvature = (present.T * tokens * chances * (1 - chances)) @ present + _PRIOR_TOKENS * np.eye(len(priors))
+        step = np.linalg.solve(curvature, slope)
+        weights += step / max(np.abs(step).max(), 1)
+    return dict(zip(PRIOR_WEIGHTS, weights.tolist(), strict=True))
 
 
 def fit_weights(pages: DataFrame, label: str | None = None, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Each feature's log odds of being content, from a repeatable sample of at most ``sample_pages`` pages.
+    """Each feature's weight, from a repeatable sample of at most ``sample_pages`` pages.
 
     ``label`` names a column with the known main text. Where there is none, a page that declares its
-    article in its markup is labelled by that, and others teach nothing.
+    article in its markup is labelled by that, and others teach nothing. Only the number of tokens with each
+    combination of features is collected, and there are a few thousand combinations at most.
     """
     known = F.col(label) if label else F.lit(None)
     rows = pages.select(decodable("html").alias("html"), known.cast("string").alias("main_text"))
     lot = F.xxhash64("html", "main_text")
     drawn = rows.where(F.pmod(lot, F.lit(max(pages.count(), 1))) < sample_pages).distinct()
     sample = drawn.orderBy(lot).limit(sample_pages)
-    counted = sample.mapInArrow(_count_features, "feature string, content boolean, n bigint")
-    counts = {(row[0], row[1]): row[2] for row in counted.groupBy("feature", "content").sum("n").collect()}
-
-    def log_odds(feature: str, prior: float) -> float:
-        content = counts.get((feature, True), 0) + _PRIOR_TOKENS / (1 + math.exp(-prior))
-        other = counts.get((feature, False), 0) + _PRIOR_TOKENS / (1 + math.exp(prior))
-        return max(-_MAX_WEIGHT, min(_MAX_WEIGHT, math.log(content / other)))
-
-    return {feature: log_odds(feature, prior) for feature, prior in PRIOR_WEIGHTS.items()}
+    counted = sample.mapInArrow(_count_features, "features array<string>, content boolean, n bigint")
+    return _logistic_weights(sorted(counted.groupBy("features", "content").sum("n").collect()))
 
 
 def extract_text(pages: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Add the main ``text`` of each page's whole ``html``, and its ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
-    by line feeds. Menus, adverts, forms and comments that are marked as such are left out even inside the
-    region. Null, empty or wordless markup gives an empty text; broken markup is read as far as it goes.
-    ``weights`` are fitted on the pages unless given. Rows are handled one by one, without a shuffle.
+    by line feeds. Even inside the region, menus and what tags or roles declare to be furniture are left out;
+    a class word such as 'ad' removes a block only if that also lacks prose. Null, empty or wordless markup
+    gives an empty text; broken markup is read as far as it goes. ``weights`` are fitted on the pages unless
+    given. Rows are handled one by one, without a shuffle, so repeated rows fare alike.
     """
     main_text = partial(_main_text, weights=dict(fit_weights(pages) if weights is None else weights))
     extracted = packed(pages, text=per_row(main_text, "string", decodable("html")))

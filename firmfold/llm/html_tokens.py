@@ -23,22 +23,29 @@ CONTAINERS = frozenset([
 ])
 BLOCKS = TEXT_BLOCKS | CONTAINERS | {"br", "hr"}
 
-# Tags, ARIA roles, and words in classes and ids by which authors mark what surrounds an article.
+# The tags and ARIA roles that declare an element to be what surrounds an article.
 FURNITURE_TAGS = frozenset(
     ["nav", "aside", "footer", "menu", "form", "dialog", "button", "select", "label", "template", "svg", "object"]
 )
 FURNITURE_ROLES = frozenset(
     ["navigation", "banner", "contentinfo", "complementary", "search", "form", "menu", "dialog", "alert", "alertdialog"]
 )
+# Words in classes and ids that hint at the same. Those of the second kind also name parts of articles.
 FURNITURE_WORDS = frozenset([
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "masthead", "topbar",
-    "footer", "foot", "copyright", "sidebar", "aside", "widget", "related", "share", "sharing", "social",
+    "footer", "foot", "copyright", "sidebar", "aside", "widget",
     "notice", "cookie", "cookies", "consent", "banner", "popup", "modal", "newsletter", "subscribe", "login",
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
-    "comment", "comments", "reply", "replies", "discussion",
+    "comment", "comments", "reply", "replies",
 ])
-# Classes that start so tell what an element has or is filed under, not what it is.
-_DESCRIBING_WORDS = frozenset(["has", "no", "with", "without", "tag", "category"])
+DOUBTFUL_WORDS = frozenset(["related", "share", "sharing", "social", "discussion"])
+# Classes with one of these words tell what an element has or is filed under, not what it is.
+_DESCRIBING_WORDS = frozenset(["has", "no", "with", "without", "open", "closed", "tag", "category"])
+
+# A list of at least so many links, of at most so many words on average and with nothing else, is a menu.
+_MENU_LINKS, _MENU_LABEL_WORDS = 5, 4
+# Paragraphs of fewer words, with no heading, are too slight to outweigh a hint.
+_SLIGHT_WORDS = 25
 
 # The open elements that a start tag ends, as in "<li>one<li>two". Any block ends a paragraph.
 _ENDS = {
@@ -77,8 +84,14 @@ class Element:
     in_link: bool = False
     in_article: bool = False
     furniture: bool = False
+    in_menu: bool = False
+    hint: str = ""
     holds_title: bool = False
     n_words: int = 0
+    n_links: int = 0
+    linked_words: int = 0
+    heading_words: int = 0
+    paragraph_words: int = 0
 
     @property
     def is_article(self) -> bool:
@@ -87,23 +100,38 @@ class Element:
         return bool(named) or self.attributes.get("itemprop") == "articleBody"
 
     @property
-    def looks_like_furniture(self) -> bool:
-        """Whether its own tag or attributes say that it is hidden, or that it surrounds the content."""
+    def is_declared_furniture(self) -> bool:
+        """Whether its own tag, role or style says that it is hidden, or that it surrounds the content."""
         if self.name in FURNITURE_TAGS or (self.name == "header" and not self.in_article):
             return True
         given = self.attributes
         if not given or self.name in ("html", "body", "main"):
             return False
-        if "hidden" in given or given.get("role") in FURNITURE_ROLES or _HIDING_STYLE.search(given.get("style", "")):
-            return True
-        if self.name in HEADINGS or self.block.name == "pre":
-            return False
-        for name in f"{given.get('class', '')} {given.get('id', '')}".split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            is_site_header = words in (["header"], ["site", "header"]) and not self.in_article
-            if is_site_header or (FURNITURE_WORDS.intersection(words) and not _DESCRIBING_WORDS.intersection(words)):
-                return True
-        return False
+        is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+        return is_hidden or given.get("role") in FURNITURE_ROLES
+
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is a row of short links and nothing else."""
+        is_all_links = self.n_links >= _MENU_LINKS and self.linked_words == self.n_words
+        return is_all_links and self.n_words <= _MENU_LABEL_WORDS * self.n_links
+
+    @property
+    def lacks_prose(self) -> bool:
+        """Whether it is a block that is mostly links, or that has neither a heading nor much in paragraphs."""
+        needed = _SLIGHT_WORDS if self.hint in FURNITURE_WORDS else 1
+        is_slight = not self.heading_words and self.paragraph_words < needed
+        return self is self.block and (is_slight or 2 * self.linked_words > self.n_words)
+
+    def own_hint(self) -> str:
+        """The first telling word in its classes and id, if it has one."""
+        if not self.attributes or self.name in HEADINGS or self.block.name == "pre":
+            return ""
+        for name in f"{self.attributes.get('class', '')} {self.attributes.get('id', '')}".split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            if (telling := words & FURNITURE_WORDS or words & DOUBTFUL_WORDS) and not words & _DESCRIBING_WORDS:
+                return min(telling)
+        return ""
 
 
 @dataclass(slots=True)
@@ -145,9 +173,7 @@ class Page:
         self._open: dict[str, list[Element]] = defaultdict(list)
         for piece in _pieces(markup):
             if isinstance(piece, str):
-                text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", piece))
-                self.tokens.append(Token(self._current, text=text, n_words=len(text.split())))
-                self._current.n_words += self.tokens[-1].n_words
+                self._text(html.unescape(_LONG_REFERENCE.sub(r"&#\1", piece)))
             elif piece[0]:
                 self._end(piece[1])
             else:
@@ -157,6 +183,17 @@ class Page:
         root.end = len(self.tokens)
         self._mark_furniture()
 
+    def _text(self, text: str) -> None:
+        element, n_words = self._current, len(text.split())
+        self.tokens.append(Token(element, text=text, n_words=n_words))
+        element.n_words += n_words
+        if element.in_link:
+            element.linked_words += n_words
+        elif element.block.name in HEADINGS:
+            element.heading_words += n_words
+        elif element.block is not element.container:
+            element.paragraph_words += n_words
+
     def _start(self, name: str, attribute_text: str) -> None:
         while name in BLOCKS and name != "br" and self._current.block.name in ("p", *_ENDS.get(name, ())):
             self._end(self._current.block.name)
@@ -193,13 +230,21 @@ class Page:
     def _close(self) -> None:
         element, self._current = self._current, self._current.parent
         element.end = len(self.tokens)
-        self._current.n_words += element.n_words
-        self._current.holds_title |= element.holds_title
+        parent = element.parent
+        parent.n_words += element.n_words
+        parent.n_links += element.n_links + (element.name == "a")
+        parent.linked_words += element.linked_words
+        parent.heading_words += element.heading_words
+        parent.paragraph_words += element.paragraph_words
+        parent.holds_title |= element.holds_title
         self._open[element.name].pop()
 
     def _mark_furniture(self) -> None:
-        """An element with the title and most of the words wraps the page, whatever it is called."""
+        """A hint alone makes no furniture, and an element with the title and most of the words wraps the page."""
         root, *others = self.elements
         for element in others:
+            element.hint, element.in_menu = element.own_hint(), element.parent.in_menu or element.is_menu
             wraps_page = element.holds_title and 2 * element.n_words > root.n_words
-            element.furniture = element.parent.furniture or (not wraps_page and element.looks_like_furniture)
+            is_borne_out = bool(element.hint) and element.lacks_prose and element.n_words < root.n_words
+            is_marked = not wraps_page and (element.is_declared_furniture or is_borne_out)
+            element.furniture = element.parent.furniture or is_marked

@@ -3,11 +3,20 @@
 import html
 import random
 import re
+from itertools import accumulate, combinations
 
 import pytest
 
 from firmfold.llm import queries
-from firmfold.llm.html_extraction import PRIOR_WEIGHTS, best_region, extract_text, fit_weights
+from firmfold.llm.html_extraction import (
+    PRIOR_WEIGHTS,
+    best_region,
+    extract_text,
+    fit_weights,
+    token_features,
+    token_scores,
+)
+from firmfold.llm.html_tokens import Page
 from tests.llm.corpus import pages, prose
 from tests.support import data_folder, frame, rows_of, stored_rows
 
@@ -64,6 +73,42 @@ def test_the_scan_finds_the_best_of_all_regions():
     assert best_region([0, 2, 0, -2, 2]) == range(1, 2)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_words_gain_tags_cost_and_no_region_of_a_real_page_beats_the_chosen_one(layout):
+    page = Page(made_up_page(layout, 1)[0])
+    scores = token_scores(page, PRIOR_WEIGHTS)
+    assert [(score < 0, score > 0) for score in scores] == [(own.tag > "", own.n_words > 0) for own in page.tokens]
+    best = max(later - earlier for earlier, later in combinations(accumulate(scores, initial=0), 2))
+    assert sum(scores[position] for position in best_region(scores)) == pytest.approx(best)
+
+
+def test_no_feature_tells_which_element_is_declared_as_the_article():
+    for markup in (row["html"] for row in stored_rows(data_folder("sf0.001"), "pages")):
+        assert token_features(Page(markup)) == token_features(Page(markup.replace("article>", "div>")))
+
+
+def test_class_words_alone_delete_nothing_and_unmarked_menus_and_comments_go(spark):
+    title, a, b, c, chat = "A title", prose(1, 90), prose(2, 70), prose(3, 12), prose(4, 40)
+    links = "<ul>" + "".join(f'<li><a href="/{n}">Link {n}</a></li>' for n in range(12)) + "</ul>"
+    both, comment, plain = f"<p>{a}</p><p>{b}</p>", f"<div><b>Ann</b> wrote:<p>{chat}</p></div>", [title, a, b]
+    cases = {
+        f'<article><h1>{title}</h1><p>{b}</p><section id="related-work"><h2>Related work</h2><p>{a}</p></section>'
+        f'<section id="discussion"><p>{c}</p></section></article>': [title, b, "Related work", a, c],
+        f'<h1>{title}</h1><article class="post comments-open">{both}</article>': plain,
+        f'<h1>{title}</h1><div class="comments">{both}</div>': plain,
+        f'<div class="layout sidebar-left"><article><h2>{title}</h2>{both}</article></div><div>{c}</div>': plain,
+        f"<main><h1>{title}</h1>{both}{links}{comment}</main>": plain,
+        f"<main><h1>{title}</h1>{both}{links}<div><p>{chat}</p></div></main>": plain,
+        f"<main>{links}<h1>{title}</h1>{links}{both}{comment}</main>": plain,
+        f'<article><h1>{title}</h1>{both}<div id="comments"><h3>Comments</h3><p>{chat}</div></article>': plain,
+        f"<article><h1>{title}</h1>{both}<div><p>{chat}</p></div></article>": [*plain, chat],
+        f"<article><h1>{title}</h1>{both}<table><tr><td>1<td>2</table></article>": [*plain, "1", "2"],
+    }
+    weights = fit_weights(queries.read_pages(spark, data_folder("sf0.01")))
+    for fitted in (PRIOR_WEIGHTS, weights):
+        assert [text.split("\n") for text in extracted(spark, list(cases), fitted)] == list(cases.values())
+
+
 def test_odd_markup(spark):
     cases = {
         None: "",
