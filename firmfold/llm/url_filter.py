@@ -1,8 +1,8 @@
 """URL filtering by rules and, where no rule fits, by the words that a host and a path are made of.
 
 Names such as ``bestcasinodeals`` are split by a unigram Viterbi search, and a multinomial naive Bayes
-model weighs the words. Both models are counted by Spark over all rows. The word counts stay a table, which
-is joined to the substrings of the distinct names; only the hashed weights are collected.
+model weighs the words. The words are counted over all pages and stay a table, which is joined to the
+substrings of the distinct names. The model is counted over labelled URLs; only its hashed weights are collected.
 """
 
 import math
@@ -13,30 +13,23 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.literals import constant
+from firmfold.functions.literals import constant, constant_rows
 from firmfold.llm.frames import KeyedTable, packed, unpacked
 from firmfold.llm.tasks import per_row
 from firmfold.llm.text import ascii_lower, decodable
+from firmfold.llm.url_seeds import ALLOWED, BLOCKED
 from firmfold.operators.grouping import computed_once, gather, lookup
 from firmfold.runtime import staged
 
 ALLOW, BLOCK = "allow", "block"
 
 FEATURES = 1 << 20
-SMOOTHING = 0.2
-
-# Words that mark a host as gambling, adult, drug, piracy, fraud or advertising, for want of hand-made labels.
-UNWANTED_WORDS = frozenset([
-    "casino", "casinos", "poker", "roulette", "jackpot", "slots", "bets", "betting", "gambling", "lottery",
-    "adult", "porn", "porno", "xxx", "escort", "escorts", "nude", "camgirls",
-    "pills", "viagra", "cialis", "steroids",
-    "warez", "keygen", "torrents",
-    "spam", "scam", "phishing", "malware", "payday",
-    "ads", "adserver", "popunder", "clickbait",
-])
+SMOOTHING = 0.1
+# The share of a crawl's hosts that are taken to be unwanted. Among hand-picked examples it is much higher.
+BLOCKED_SHARE = 0.05
 
 # Words that site names are often built from. Every lexicon knows them, whatever the language of its corpus.
 NAMING_WORDS = frozenset([
@@ -48,9 +41,13 @@ NAMING_WORDS = frozenset([
     "books", "games", "music", "photo", "video", "sports", "travel", "health", "food", "school", "science",
 ])
 
+SEED_WORDS = frozenset(re.findall("[a-z]+", " ".join(BLOCKED + ALLOWED)))
+
 _KNOWN_WORD_SHARE = 1e-4
-_LONGEST_WORD = 24
-_SHORTEST_SURE_WORD = 3
+# Words meet names by so many of their first letters; the rest of a longer word is then confirmed.
+_KEY_LETTERS = 24
+# Shorter words turn up by accident: in a name that is all known words, and in any other.
+_SHORTEST_SURE_WORD, _SHORTEST_LONE_WORD = 3, 5
 # Each letter of an unknown word makes it this much less likely, as a natural logarithm.
 _UNKNOWN_LETTER = math.log(1 / 26)
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -78,7 +75,7 @@ class Lexicon:
     """
 
     def __init__(self, log_shares: dict[str, float], unknown_word: float | None = None):
-        self.log_shares = log_shares
+        self.log_shares, self.lengths = log_shares, set(map(len, log_shares))
         self.unknown_word = min(log_shares.values(), default=0.0) - 1 if unknown_word is None else unknown_word
 
     def segment(self, name: str) -> list[str]:
@@ -90,7 +87,7 @@ class Lexicon:
             unknown_score += _UNKNOWN_LETTER
             known = (
                 (best[start] + self.log_shares[word], start)
-                for start in range(max(end - _LONGEST_WORD, 0), end)
+                for start in (end - length for length in self.lengths if length <= end)
                 if (word := name[start:end]) in self.log_shares
             )
             score, start = max([(unknown_score, unknown_start), *known])
@@ -138,13 +135,13 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(table, fits), 0)
 
 
-def fit_lexicon(pages: DataFrame, known: Collection[str] = UNWANTED_WORDS | NAMING_WORDS) -> LexiconTable:
-    """Every word of up to 24 letters in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones."""
+def fit_lexicon(pages: DataFrame, known: Collection[str] = SEED_WORDS | NAMING_WORDS) -> LexiconTable:
+    """Every word in all pages' ``html`` and hyphenated ``url`` parts, plus the ``known`` ones."""
     found = F.concat(
         F.regexp_extract_all(decodable("html"), F.lit(_PROSE_WORD), 0),
         F.regexp_extract_all(decodable("url"), F.lit(_HYPHENATED_WORD), 0),
     )
-    words = pages.select(F.explode(found).alias("word")).where(F.length("word") <= _LONGEST_WORD)
+    words = pages.select(F.explode(found).alias("word"))
     counts = staged(words.groupBy(F.lower("word").alias("word")).count())
     total = counts.agg(F.sum("count")).first()[0] or 1
     shares = counts.select("word", (F.col("count") / total).alias("share"))
@@ -173,66 +170,67 @@ def _numbered(frame: DataFrame) -> DataFrame:
 
 
 def _substrings(name: str) -> list[str]:
-    lengths = range(1, _LONGEST_WORD + 1)
+    lengths = range(1, _KEY_LETTERS + 1)
     return sorted({name[start : start + length] for length in lengths for start in range(len(name) - length + 1)})
 
 
 def _splits(names: DataFrame, lexicon: LexiconTable) -> DataFrame:
-    """The ``words`` of each distinct ``name``. They are ``sure`` if all are known and too long to be accidents."""
+    """The ``words`` of each distinct ``name``, and those of them that are too long to be accidents."""
     names, unknown_word = _numbered(names), lexicon.unknown_word
 
-    def split(name: str, candidates: list[dict] | None) -> tuple[list[str], bool]:
+    def split(name: str, candidates: list[dict] | None) -> tuple[list[str], list[str]]:
         known = {candidate["word"]: candidate["log_share"] for candidate in candidates or ()}
         words = Lexicon(known, unknown_word).segment(name)
-        return words, all(len(word) >= _SHORTEST_SURE_WORD and word in known for word in words)
+        is_sure = len(words) == 1 or all(len(word) >= _SHORTEST_SURE_WORD and word in known for word in words)
+        return words, [word for word in words if is_sure or len(word) >= _SHORTEST_LONE_WORD]
 
     cut = names.select("id", per_row(_substrings, "array<string>", F.col("name")).alias("substrings"))
-    found = lookup(cut.select("id", F.explode("substrings").alias("word")), lexicon.log_shares, ["word"], "inner")
+    keyed = lexicon.log_shares.withColumn("key", F.left("word", F.lit(_KEY_LETTERS)))
+    met = lookup(cut.select("id", F.explode("substrings").alias("key")), keyed, ["key"], "inner")
+    found = met.join(names, "id").where("word = key OR contains(name, word)")
     offered = names.join(gather(found, ["id"], F.struct("word", "log_share"), "candidates"), "id", "left")
-    best = per_row(split, "words array<string>, sure boolean", F.col("name"), F.col("candidates"))
+    best = per_row(split, "words array<string>, sure_words array<string>", F.col("name"), F.col("candidates"))
     return offered.select("name", best.alias("best")).select("name", "best.*")
 
 
 def _readings(named: DataFrame, lexicon: LexiconTable) -> KeyedTable:
-    """By ``_NAMES``: the ``host_words``, the ``sure_words`` among them, and the ``features`` of host and path."""
+    """By ``_NAMES``: the ``host_words``, and as ``features`` the hashes of the sure words of host and path."""
     urls = _numbered(named.select(*_NAMES))
     uses = urls.select("id", F.posexplode(F.concat(*_NAMES)).alias("place", "name"))
     split = lookup(uses, _splits(uses.select("name"), lexicon), ["name"])
-    gathered = urls.join(gather(split, ["id"], F.struct("place", "words", "sure"), "splits"), "id", "left")
+    gathered = urls.join(gather(split, ["id"], F.struct("place", "words", "sure_words"), "splits"), "id", "left")
     splits = F.coalesce("splits", F.array())
     of_host = F.slice(splits, 1, F.size("host_names"))
-    features = F.transform(F.flatten(splits["words"]), lambda word: F.crc32(word.cast("binary")) % FEATURES)
+    features = F.transform(F.flatten(splits["sure_words"]), lambda word: F.crc32(word.cast("binary")) % FEATURES)
     readings = gathered.select(
         *_NAMES,
         F.flatten(of_host["words"]).alias("host_words"),
-        F.flatten(F.filter(of_host, lambda name: name["sure"])["words"]).alias("sure_words"),
         F.sort_array(F.array_distinct(features)).cast("array<int>").alias("features"),
     )
     return KeyedTable(readings, _NAMES)
 
 
-def _surely_names(wanted: Collection[str]) -> Column:
-    return F.arrays_overlap("sure_words", constant(sorted(wanted), "array<string>"))
-
-
-def label_by_words(pages: DataFrame, lexicon: LexiconTable, unwanted: Collection[str] = UNWANTED_WORDS) -> DataFrame:
-    """Training rows (``url``, ``blocked``) from pages without labels: blocked if the host names an unwanted word."""
-    named = _with_names(pages.select("url"))
-    return _readings(named, lexicon).join_to(named).select("url", _surely_names(unwanted).alias("blocked"))
+def seed_labels(spark: SparkSession) -> DataFrame:
+    """The hand-labelled rows (``url``, ``blocked``) that come with the library, with their names joined up."""
+    rows = [{"url": f"http://{seed.replace(' ', '')}", "blocked": seed in BLOCKED} for seed in BLOCKED + ALLOWED]
+    return constant_rows(spark, rows, "url: string, blocked: boolean")
 
 
-def fit_model(labelled: DataFrame, lexicon: LexiconTable, smoothing: float = SMOOTHING) -> UrlModel:
+def fit_model(
+    labelled: DataFrame, lexicon: LexiconTable, smoothing: float = SMOOTHING, blocked_share: float | None = None
+) -> UrlModel:
     """Count naive Bayes over all rows (``url``, ``blocked``) that have a label.
 
-    A word counts once per host, so a host with a third of all pages weighs like any other. Both classes
-    are smoothed towards the words' common shares, by ``smoothing`` times the smaller class's size. If a
-    class has no example, no word carries weight; with no blocked example, everything is allowed.
+    A word counts once per host, so a host with a third of all pages weighs like any other. Every word gets
+    ``smoothing`` counts more, shared by the classes' sizes, so one that was seen often weighs more. The prior
+    is ``blocked_share``, or else the share among the labelled hosts. If a class has no example, no word
+    carries weight.
     """
     named = _with_names(labelled.where("blocked IS NOT NULL").select("url", "blocked"))
-    return _count_model(_readings(named, lexicon).join_to(named), lexicon, smoothing)
+    return _count_model(_readings(named, lexicon).join_to(named), lexicon, smoothing, blocked_share)
 
 
-def _count_model(read: DataFrame, lexicon: LexiconTable, smoothing: float) -> UrlModel:
+def _count_model(read: DataFrame, lexicon: LexiconTable, smoothing: float, blocked_share: float | None) -> UrlModel:
     examples = read.select(F.col("blocked").cast("int"), F.xxhash64("host").alias("host"), "features")
     # One feature beyond the last counts the hosts themselves.
     uses = examples.select("blocked", "host", F.explode(F.array_append("features", FEATURES)).alias("feature"))
@@ -242,26 +240,28 @@ def _count_model(read: DataFrame, lexicon: LexiconTable, smoothing: float) -> Ur
     (allowed_hosts, blocked_hosts), counts = counts[:, -1], counts[:, :-1]
 
     weights, sizes, seen = np.zeros(FEATURES, np.float32), counts.sum(axis=1, keepdims=True), counts.any(axis=0)
-    if pull := smoothing * sizes.min():
-        shares = (counts[:, seen] + pull * counts[:, seen].sum(axis=0) / sizes.sum()) / (sizes + pull)
+    if sizes.min():
+        smoothed = counts[:, seen] + smoothing * sizes / sizes.mean()
+        shares = smoothed / smoothed.sum(axis=1, keepdims=True)
         weights[seen] = np.log(shares[1] / shares[0])
-    return UrlModel(lexicon, math.log((blocked_hosts + 0.5) / (allowed_hosts + 0.5)), weights)
+    prior = blocked_share or (blocked_hosts + 0.5) / (blocked_hosts + allowed_hosts + 1)
+    return UrlModel(lexicon, math.log(prior / (1 - prior)), weights)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), model: UrlModel | None = None) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, fitting ``rule``, ``verdict``, ``host_words`` and ``score``.
 
     The verdict is the rule's; without one, a URL is blocked if its score, the model's log odds, is above
-    0. Unless given, the model is fitted on the pages, labelled as by ``label_by_words``. A null or malformed
-    URL has no words, so it gets the verdict of most hosts. Each distinct name is split once; the words and
-    scores reach the pages as a ``KeyedTable``, so pages are shuffled only if that is too large to broadcast.
+    0. Unless given, the model is fitted on the ``seed_labels``, with the pages' lexicon. A null or malformed
+    URL has no words, so it gets the verdict of most hosts. Repeated rows each stay, and fare alike. Each
+    distinct name is split once, whatever its length; the words and scores reach the pages as a ``KeyedTable``,
+    so pages are shuffled only if that is too large to broadcast.
     """
-    lexicon = fit_lexicon(pages) if model is None else model.lexicon
-    named = staged(_with_names(pages.select("url")).select("host", *_NAMES).distinct())
-    readings = _readings(named, lexicon)
+    lexicon, urls = fit_lexicon(pages) if model is None else model.lexicon, pages.select("url")
+    seeds = seed_labels(pages.sparkSession)
+    readings = _readings(_with_names(urls.union(seeds.select("url")) if model is None else urls), lexicon)
     if model is None:
-        labelled = readings.join_to(named).withColumn("blocked", _surely_names(UNWANTED_WORDS))
-        model = _count_model(labelled, lexicon, SMOOTHING)
+        model = _count_model(readings.join_to(_with_names(seeds)), lexicon, SMOOTHING, BLOCKED_SHARE)
     prior, weights = model.prior, pages.sparkSession.sparkContext.broadcast(model.weights)
     score = per_row(lambda features: prior + float(weights.value[features].sum()), "double", F.col("features"))
     scores = KeyedTable(readings.rows.select(*_NAMES, "host_words", score.alias("score")), _NAMES)

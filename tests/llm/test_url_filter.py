@@ -8,7 +8,7 @@ import pytest
 
 from firmfold.llm import frames
 from firmfold.llm.queries import URL_RULES
-from firmfold.llm.url_filter import Lexicon, fit_lexicon, fit_model, judge_urls, label_by_words
+from firmfold.llm.url_filter import Lexicon, fit_lexicon, fit_model, judge_urls
 from tests.llm.corpus import pages
 from tests.support import frame, rows_of
 
@@ -63,7 +63,6 @@ def test_a_word_seen_once_among_very_many_still_splits_a_host(spark):
     url = f"http://{words[-1]}casino.test/"
     table = pages(spark, [*rows, (40, url, None)])
     lexicon = fit_lexicon(table)
-    assert rows_of(label_by_words(table, lexicon).where("blocked"), "url") == [(url,)]
     assert {row.word for row in lexicon.log_shares.collect()} >= set(words)
     assert rows_of(judge_urls(table).where("verdict = 'block'"), "host_words") == [([words[-1], "casino", "test"],)]
 
@@ -71,8 +70,10 @@ def test_a_word_seen_once_among_very_many_still_splits_a_host(spark):
 def test_names_split_as_by_the_whole_lexicon_even_if_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     draw = random.Random(5)
-    words = ["".join(draw.choices("abcé", k=draw.randint(2, 5))) for _ in range(300)] + ["q" * 24]
-    names = ["".join(draw.choices("abcéz", k=draw.randint(1, 30))) for _ in range(200)] + ["q" * 48, "zzz"]
+    words = ["".join(draw.choices("abcé", k=draw.randint(2, 5))) for _ in range(300)]
+    words += ["q" * 24, "q" * 30 + "a", "q" * 30 + "b"]
+    names = ["".join(draw.choices("abcéz", k=draw.randint(1, 30))) for _ in range(200)]
+    names += ["q" * 48, "q" * 54 + "a", "zzz"]
     rows = [(n, f"http://{name}-{n}.{name}/a%62/{n}", None) for n, name in enumerate(names)]
     table = pages(spark, [*rows, (-1, None, " ".join(words))])
     whole = Lexicon(dict(fit_lexicon(table).log_shares.collect()))
@@ -93,10 +94,42 @@ def test_held_out_hosts_with_joined_up_names_are_classified(spark):
     assert sum((row.verdict == "block") == held_out[row.url] for row in judged) >= 0.98 * len(held_out)
 
 
-def test_without_labels_unwanted_words_teach_the_model_and_innocent_names_stay(spark):
+def test_without_labels_the_seeds_teach_the_model_and_innocent_names_stay(spark):
     names = [a + b for a in EITHER for b in GOOD] + ["qzads", "bestcasino", "free-bets", "cheappills"]
     rows = [(n, f"http://www.{name}.test/en/{n}", " ".join(GOOD)) for n, name in enumerate(names + names[:1] * 30)]
     blocked = judge_urls(pages(spark, rows)).where("verdict = 'block'")
     assert rows_of(blocked, "host_words") == [
         (["www", "best", "casino", "test"],), (["www", "cheap", "pills", "test"],), (["www", "free", "bets", "test"],),
     ]
+
+
+def test_a_word_of_any_length_splits_a_host(spark):
+    word = "rindfleischetikettierungsaufgaben"
+    judged = judge_urls(pages(spark, [(1, f"http://{word}casino.test/", f"{word} {word[:30]}x")]))
+    assert rows_of(judged, "host_words", "verdict") == [([word, "casino", "test"], "block")]
+
+
+def test_hosts_that_are_not_among_the_seeds_are_judged_with_high_precision_and_recall(spark):
+    unwanted = [
+        "blackjack", "goldencasino", "pokernight", "onlineslots", "roulettetricks", "bestsportsbook", "pornworld",
+        "xxxmovies", "escortfinder", "cialisshop", "viagraonline", "warezcity", "keygenstore", "paydaycash",
+        "spinpalace", "nudecams", "baccaratclub", "cheaptramadol", "horsewagers", "adultvideos",
+    ]
+    ordinary = [
+        "adult-education", "adultlearningcenter", "essexgardens", "sussexnews", "roads", "alphabets", "specialists",
+        "downloads", "freebooks", "cheaptravel", "bestschool", "livescience", "hotfood", "gamblingaddictionhelp",
+        "girlschessclub", "amateurtheatre", "moneyguide", "analyticsdocs", "sexeducationhelp", "playmusic",
+    ]
+    judged = judge_urls(pages(spark, [(0, f"http://{name}.example.org/", None) for name in unwanted + ordinary]))
+    blocked = {host.split(".")[0] for (host,) in rows_of(judged.where("verdict = 'block'"), "host")}
+    assert len(blocked & set(unwanted)) >= max(0.9 * len(blocked), 0.75 * len(unwanted))
+
+
+def test_scores_are_those_of_naive_bayes_counted_by_hand(spark):
+    labelled = [("//aaabbb/ccc", True), ("//aaabbb/ccc/aaa", True), ("//bbb/ddd", False), ("//ccc/ddd/eee", False)]
+    table = pages(spark, [(1, "://aaaddd/bbb/bbb/zzz", "aaa bbb ccc ddd eee")])
+    urls = frame(spark, "url string, blocked boolean", [(f":{url}", blocked) for url, blocked in labelled])
+    judged = judge_urls(table, model=fit_model(urls, fit_lexicon(table, known=()), smoothing=1))
+    # The classes have 3 and 5 words, so each of the 5 distinct ones gets 0.75 and 1.25 counts more.
+    ratios = [(bad + 0.75) / (3 + 3.75) / ((good + 1.25) / (5 + 6.25)) for bad, good in [(1, 0), (0, 2), (1, 1)]]
+    assert judged.first().score == pytest.approx(math.log(1.5 / 2.5 * math.prod(ratios)), abs=1e-5)
