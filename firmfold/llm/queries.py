@@ -54,7 +54,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages as deduplicated web archives in the shared folder, and list what is read back from them."""
     folder = scratch_path(spark, "archives")
-    warc.write_archives(warc.deduplicate(warc.response_records(read_pages(spark, sf_dir))), folder)
+    warc.write_archives(warc.deduplicate(warc.response_records(read_pages(spark, sf_dir))), folder, rename=False)
     records = warc.resolve_revisits(staged(warc.read_archives(spark, folder, payloads=False)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -115,7 +115,7 @@ def assign_shards(
     within one row's size of the mean (a null size counts as 0). With too few rows some shards stay empty.
 
     Rows of one cell are ordered by the ``tie_breakers``, nulls first, which also spreads a crowded cell
-    over many tasks. Repeated rows each get a slot.
+    over many tasks. Rows that tie in those too, such as repeated rows, get neighbouring slots in any order.
     """
     if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= MAX_BITS and shards >= 1):
         raise InputError(f"sharding needs 1 to {MAX_DIMENSIONS} dimensions, 1 to {MAX_BITS} bits and a shard")

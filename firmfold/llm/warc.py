@@ -11,7 +11,7 @@ import io
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmfold.llm.frames import KeyedTable
+from firmfold.llm.frames import KeyedTable, packed, unpacked
 from firmfold.llm.tasks import SLICE_ROWS, slices
 from firmfold.llm.text import utf8
 from firmfold.operators.grouping import lookup
@@ -89,7 +89,7 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     The response with the largest ``page_id`` stays; null ids come last, and ties go to the larger record
     id. Exact repeats of that record stay too. A new revisit keeps its HTTP headers, loses its payload and
     gets a fresh id; earlier revisits are pointed at the response that stays. Different payloads that
-    share a SHA-1 are left as they are.
+    share a SHA-1 are left as they are. Only the columns of ``RECORDS`` are returned.
 
     Only headers are grouped by digest. Payloads move only if the repeated digests are too many to broadcast.
     """
@@ -121,25 +121,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Join each revisit to its response: add ``refers_to``, that response's ``page_id``, and ``resolved``.
 
     Whichever of ``payload`` and ``payload_bytes`` the records have is restored in full. A revisit that
-    names no record is matched by digest alone. One whose response is absent keeps nulls there.
+    names no record is matched by digest alone. One whose response is absent keeps nulls there. All other
+    columns stay, and repeated rows are each resolved.
     """
     restored = [name for name in ("payload", "payload_bytes") if name in records.columns]
-    is_revisit = F.col("record_type") == "revisit"
-    responses = records.where(~is_revisit)
-    names = F.explode(F.array("record_id", F.lit(""))).alias("_named")
-    offered = responses.select("payload_digest", names, F.struct("page_id", *restored).alias("_original"))
-    revisits = records.where(is_revisit).withColumn("_named", F.coalesce("refers_to_id", F.lit("")))
+    rows = packed(records, digest=F.col("payload_digest"), is_revisit=F.col("record_type").eqNullSafe("revisit"))
+    responses = rows.where("NOT is_revisit")
+    original = F.struct("row.page_id", *(f"row.{name}" for name in restored)).alias("original")
+    offered = responses.select("digest", F.explode(F.array("row.record_id", F.lit(""))).alias("named"), original)
+    revisits = rows.where("is_revisit").withColumn("named", F.coalesce("row.refers_to_id", F.lit("")))
 
-    keys = ["payload_digest", "_named"]
+    keys = ["digest", "named"]
     wanted = KeyedTable(revisits.select(*keys).distinct(), keys)
-    originals = wanted.join_to(offered, "left_semi").groupBy(*keys).agg(F.max("_original").alias("_original"))
-    resolved = lookup(revisits, originals, keys).withColumns({
-        "refers_to": F.col("_original.page_id"),
-        "resolved": F.col("_original").isNotNull(),
-        **{name: F.col("_original")[name] for name in restored},
-    })
-    whole = responses.withColumns({"refers_to": F.lit(None).cast("bigint"), "resolved": F.lit(True)})
-    return whole.unionByName(resolved.drop("_named", "_original"))
+    originals = wanted.join_to(offered, "left_semi").groupBy(*keys).agg(F.max("original").alias("original"))
+    filled = reduce(lambda row, name: row.withField(name, F.col("original")[name]), restored, F.col("row"))
+    resolved = lookup(revisits, originals, keys).select(filled, "original.page_id", F.isnotnull("original"))
+    whole = responses.selectExpr("row", "bigint(NULL) AS refers_to", "true AS resolved")
+    return unpacked(whole.union(resolved), "refers_to", "resolved")
 
 
 def _labelled_sha1(digest: bytes) -> str:
@@ -175,15 +173,19 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"member": [member[:-1] for member in members]})
 
 
-def write_archives(records: DataFrame, path: str, records_per_archive: int = RECORDS_PER_ARCHIVE) -> None:
-    """Write records as ``.warc.gz`` files into a folder that doesn't exist yet, without a shuffle.
+def write_archives(
+    records: DataFrame, path: str, records_per_archive: int = RECORDS_PER_ARCHIVE, rename: bool = True
+) -> None:
+    """Write records as gzipped archives into a folder that doesn't exist yet, without a shuffle.
 
-    Spark writes and commits the files; they get their extension afterwards.
+    The folder is complete once Spark has committed its ``part-*.txt`` files, and ``read_archives`` takes them
+    as they are. To ``rename`` them to ``.warc.gz`` serves other tools, but costs a copy on an object store.
     """
     members = records.select(*_COLUMNS).mapInArrow(_members, "member binary")
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(path, compression="none", lineSep="\0")
-    _name_as_archives(records.sparkSession, path)
+    if rename:
+        _name_as_archives(records.sparkSession, path)
 
 
 def _name_as_archives(spark: SparkSession, path: str) -> None:
@@ -248,12 +250,13 @@ def _captures(files: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The responses and revisits in a folder's ``.warc`` and ``.warc.gz`` files, with their ``payload_bytes``.
+    """The responses and revisits in a folder's archives, with their ``payload_bytes``.
 
+    Archives are the ``.warc`` and ``.warc.gz`` files, and those that ``write_archives`` has not renamed.
     A response's length and digest are taken from the bytes read. Records of other types are passed over,
     and a damaged archive fails the job. A task holds one file's compressed bytes, which Spark limits to 2 GB.
     """
     fields = StructType.fromDDL(f"{RECORDS}, payload_bytes bigint")
     schema = StructType([field for field in fields if payloads or field.name not in ("payload", "http_headers")])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*.txt}").load(path)
     return files.select("path", "content").mapInArrow(partial(_captures, schema=to_arrow_schema(schema)), schema)

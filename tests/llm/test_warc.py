@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from firmfold.llm import frames, warc
-from tests.llm.corpus import pages
+from firmfold.llm import frames, queries, warc
+from tests.llm.corpus import pages, with_clashing_columns
 from tests.support import rows_of
 
 LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00" * 40
@@ -97,3 +98,28 @@ def test_archives_of_other_writers_are_read_and_damaged_ones_refused(spark, tmp_
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(archive)[:-20])
     with pytest.raises(PythonException, match="cut.warc.gz is damaged"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_write_that_stops_while_files_are_renamed_is_read_whole(spark, output):
+    warc.write_archives(warc.response_records(pages(spark, ROWS[:9])), output, records_per_archive=2, rename=False)
+    first, *others = Path(output).glob("part-*")
+    first.rename(first.with_suffix(".warc.gz"))
+    assert others and warc.read_archives(spark, output).count() == 9
+
+
+def test_resolving_keeps_extra_columns_whatever_their_names(spark):
+    records = with_clashing_columns(warc.deduplicate(warc.response_records(pages(spark, ROWS[:3]))))
+    records = records.withColumns(dict.fromkeys(["_route", "_named", "_original", "digest", "Resolved"], F.lit("own")))
+    found = rows_of(warc.resolve_revisits(records), "page_id", "refers_to", "resolved", "_route", "digest", "payload")
+    assert found == [(n, to, True, "own", "own", ROWS[0][2].encode()) for n, to in [(1, 9), (4, 9), (9, None)]]
+
+
+def test_the_query_equals_plain_python_on_odd_rows(spark, tmp_path):
+    pages(spark, ROWS[:9]).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in ROWS[:9]:
+        payload = (html or "").encode()
+        last = max(other for other, _, same in ROWS[:9] if same == html) if len(payload) >= 1000 else page_id
+        kind = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert rows_of(queries.archived_pages(spark, str(tmp_path))) == sorted(expected)
