@@ -1,11 +1,16 @@
 """JSON that others wrote: strict about syntax, lenient about the types inside.
 
 Documents are taken apart one level at a time, with every value read as text. So no value of an unexpected
-type spoils its neighbours, no size is too large, and of a repeated key the last value counts.
+type spoils its neighbours, and of a repeated key the last value counts.
+
+Spark's parser limits the length of strings, numbers and keys, and the depth of nesting. The first two limits
+are lifted. A valid document that breaks one of the others is *folded* until it keeps them: a long key becomes
+a string value, and what lies too deep becomes the string that spells it. No reader looks for such keys or
+that deep, and ``unfolded`` gives the original back. All of this runs in the JVM, and only for such documents.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,24 +19,106 @@ from firmfold.functions.literals import sql_name
 
 _END_MARK = uuid.uuid4().hex
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
+# The limits that no option lifts: on keys, and on the depth of a value that is read as text.
+_MAX_KEY_BYTES = 50_000
+_MAX_DEPTH = 990
+
+# What folded parts lie between. The marks start with code points that Unicode reserves for a program's own use.
+_FOLDED_KEY = '"\ufdd0key":', ',"\ufdd1key"'
+_FOLDED_DEPTH = '"\ufdd0deep', '\ufdd1deep"'
 
 _IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING = rf'"(?:({_IN_QUOTES})"(?=\s*+:)|{_IN_QUOTES}")'
+_STRING_OR_BETWEEN = rf'(?s)"{_IN_QUOTES}"(?:\s*+:)?|[^"]++|".*+'
+_UP_TO_A_BRACKET = rf'(?:[^"\[\]{{}}]++|"{_IN_QUOTES}")*+(?:[\[\]{{}}]|\z)'
 _STRING_LIKE_A_CONTAINER = r'"(?:[\[{]|\\u00[57][bB])'
 
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 _ISO_OFFSET = r"(?<=\d:\d\d|\.\d{1,18})(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
-def parse_document(text: Column) -> Column:
-    """The JSON object or list that a text is; null if it is anything else, or more than one value.
+def from_json(text: Column, data_type: str) -> Column:
+    """Spark's ``from_json`` for standard JSON, with strings and numbers of any length."""
+    return F.from_json(text, data_type, _STRICT | _UNLIMITED)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def _only_value(text: Column) -> Column:
+    """The JSON of the one value that a text is, if it keeps the parser's limits; else null.
 
     Spark stops reading after the first JSON value and ignores what follows. So the text is parsed as
     the start of a list, and it was exactly one value if the end mark turns out to come second.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
-    only = F.transform(F.array(values), lambda found: F.when(F.get(found, 1) == _END_MARK, F.get(found, 0)))[0]
-    return F.when(text.rlike(r"\A\s*+[\[{]"), only)
+    values = from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>")
+    return _once(values, lambda found: F.when(F.get(found, 1) == _END_MARK, F.get(found, 0)))
+
+
+def _can_be_skipped(text: Column) -> Column:
+    """Whether the parser gets past a text. It checks the syntax of what it skips, to any depth."""
+    beyond = from_json(F.concat(F.lit('{"":'), text, F.lit(f',"{_END_MARK}":1}}')), text_fields([_END_MARK]))
+    return _once(beyond, lambda found: found[_END_MARK].isNotNull())
+
+
+def _every_other(parts: Column, change: Callable[[Column], Column]) -> Column:
+    """The parts joined, with the second, the fourth and so on changed."""
+    return F.array_join(F.transform(parts, lambda part, at: F.when(at % 2 == 1, change(part)).otherwise(part)), "")
+
+
+def _keys_folded(text: Column) -> Column:
+    def folded(token: Column) -> Column:
+        as_value = F.concat(F.lit(_FOLDED_KEY[0]), F.rtrim(token, F.lit(":")), F.lit(_FOLDED_KEY[1] + ":"))
+        return F.when((F.octet_length(token) > _MAX_KEY_BYTES) & token.endswith(":"), as_value).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_STRING_OR_BETWEEN), 0), folded)
+    return F.when(F.octet_length(text) > _MAX_KEY_BYTES, F.array_join(tokens, "")).otherwise(text)
+
+
+def _depths_folded(text: Column) -> Column:
+    """Sound JSON with every object or list below ``_MAX_DEPTH`` as a marked string.
+
+    A bracket's depth follows from its number among all brackets and its rank among those of its kind, so no
+    running count is needed. The borders are marked by a NUL, which JSON can't hold.
+    """
+
+    def opens(piece: Column) -> Column:
+        return piece["text"].endswith("[") | piece["text"].endswith("{")
+
+    def marked(piece: Column, depth_outside: Column, replacement: str) -> Column:
+        cut = F.when(depth_outside == _MAX_DEPTH, F.regexp_replace(piece["text"], r".\z", replacement))
+        return F.struct(piece["number"].alias("number"), cut.otherwise(piece["text"]).alias("text"))
+
+    def with_borders(pieces: Column) -> Column:
+        opening, closing = F.filter(pieces, opens), F.filter(pieces, lambda piece: ~opens(piece))
+        opening = F.transform(opening, lambda piece, rank: marked(piece, 2 * rank - piece["number"], "\0$0"))
+        closing = F.transform(closing, lambda piece, rank: marked(piece, piece["number"] - 2 * rank - 1, "$0\0"))
+        return F.array_join(F.sort_array(F.concat(opening, closing))["text"], "")
+
+    def as_string(part: Column) -> Column:
+        escaped = F.regexp_replace(F.regexp_replace(part, r"[\t\n\r]", ""), r'["\\]', r"\\$0")
+        return F.concat(F.lit(_FOLDED_DEPTH[0]), escaped, F.lit(_FOLDED_DEPTH[1]))
+
+    found = F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0)
+    numbered = F.transform(found, lambda piece, number: F.struct(number.alias("number"), piece.alias("text")))
+    return _every_other(F.split(_once(numbered, with_borders), r"\x00"), as_string)
+
+
+def parse_document(text: Column) -> Column:
+    """The JSON object or list that a text is, folded if need be; null if it is anything else, or several values."""
+    folded = _once(_keys_folded(text), lambda short: F.when(_can_be_skipped(short), _depths_folded(short)))
+    return F.when(text.rlike(r"\A\s*+[\[{]"), F.coalesce(_only_value(text), _only_value(folded)))
+
+
+def unfolded(value: Column) -> Column:
+    """The JSON of a part of a parsed document, as it was before any folding."""
+    parts = F.split(value, "|".join(_FOLDED_DEPTH))
+    deep = _every_other(parts, lambda part: F.regexp_replace(part, r'\\(["\\])', "$1"))
+    return F.when(value.contains("﷐"), F.regexp_replace(deep, "|".join(_FOLDED_KEY), "")).otherwise(value)
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -41,7 +128,7 @@ def text_fields(names: Iterable[str]) -> str:
 
 def json_members(value: Column, names: Iterable[str]) -> Column:
     """The named members of an object: a string's content, or the JSON of any other value. Null for a list."""
-    return F.when(value.startswith("{"), F.from_json(value, text_fields(names)))
+    return F.when(value.startswith("{"), from_json(value, text_fields(names)))
 
 
 def _without_strings(value: Column) -> Column:
@@ -56,13 +143,17 @@ def json_container(value: Column, name: str, member: Column) -> Column:
     return F.when(F.substring(shape, 1, 1).isin("[", "{"), member)
 
 
+def lacks_member(value: Column, name: str) -> Column:
+    """Whether an object has no such key at all, not even with the value null. Null for a list."""
+    keys = F.map_keys(from_json(value, "map<string, string>"))
+    return F.when(value.startswith("{"), ~F.array_contains(keys, name))
+
+
 def json_objects(value: Column, element: str) -> Column:
     """A list's objects, as a struct or map type of texts, with null for its other elements. Null for an object."""
-    texts, shapes = (F.from_json(listed, "array<string>") for listed in (value, _without_strings(value)))
-    one_by_one = F.zip_with(
-        texts, shapes, lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, element))
-    )
-    return F.when(value.startswith("["), F.coalesce(F.from_json(value, f"array<{element}>"), one_by_one))
+    texts, shapes = (from_json(listed, "array<string>") for listed in (value, _without_strings(value)))
+    one_by_one = F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), from_json(text, element)))
+    return F.when(value.startswith("["), F.coalesce(from_json(value, f"array<{element}>"), one_by_one))
 
 
 def utc_time(text: Column) -> Column:

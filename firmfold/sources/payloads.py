@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.json_text import (
+    from_json,
     json_container,
     json_members,
     json_objects,
     parse_document,
     text_fields,
+    unfolded,
     utc_time,
 )
 from firmfold.functions.text import or_empty, trimmed
@@ -64,9 +66,9 @@ def parse_payloads(files: DataFrame) -> DataFrame:
         utc_time(payload["generated_at"]).alias("generated_at"),
         F.coalesce(payload["row_count"].try_cast("int"), F.lit(0)).alias("row_count"),
         F.coalesce(rows, F.array()).alias("rows"),
-        F.coalesce(payload["validation"], F.lit("{}")).alias("validation"),
+        F.coalesce(unfolded(payload["validation"]), F.lit("{}")).alias("validation"),
         F.coalesce(check["issue_count"].try_cast("int"), F.lit(0)).alias("issue_count"),
-        F.coalesce(F.from_json(check["issues"], "array<string>"), F.array()).alias("issues"),
+        F.coalesce(from_json(check["issues"], "array<string>"), F.array()).alias("issues"),
         "payload.error",
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.functions.delimited import BYTE_ORDER_MARK, decoded, encoding_of, fields, records, utf8_text
-from firmfold.functions.json_text import json_container, json_members, json_objects, parse_document
+from firmfold.functions.json_text import json_container, json_members, json_objects, lacks_member, parse_document
 from firmfold.functions.literals import constant, sql_name
 from firmfold.functions.text import trim_sql, trimmed
 from firmfold.model import CORE_COLUMNS, OPTIONAL_COLUMNS
@@ -61,8 +61,7 @@ def _json_entries(texts: DataFrame, key: str, element: str) -> DataFrame:
     parsed = computed_once(texts, document=parse_document(F.col("text"))).drop("text")
     parsed = computed_once(parsed, member=json_members(document, [key])[key])
     listed = F.when(document.startswith("["), document).otherwise(json_container(document, key, F.col("member")))
-    lacks_key = ~F.array_contains(F.json_object_keys(document), key)
-    entries = F.coalesce(json_objects(F.col("listed"), element), F.when(lacks_key, F.array()))
+    entries = F.coalesce(json_objects(F.col("listed"), element), F.when(lacks_member(document, key), F.array()))
     return computed_once(computed_once(parsed, listed=listed), entries=entries).select("upload_id", "path", "entries")
 
 
