@@ -1,7 +1,8 @@
 """The attribute sheet in force: which attributes a profile has and what each must look like."""
 
 import re
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
 from firmfold.functions.literals import constant
-from firmfold.functions.patterns import StoredPattern, stored_pattern
+from firmfold.functions.patterns import MALFORMED, TOO_SLOW, StoredPattern, stored_pattern
 from firmfold.functions.text import WHITE_SPACE, id_number
 from firmfold.model import OPTIONAL_COLUMNS
 from firmfold.operators.specs import with_spec_issues
@@ -120,6 +121,7 @@ class Catalog:
         self.attributes = sorted(attributes, key=lambda attribute: attribute.sr_no)
         self.sr_nos = [attribute.sr_no for attribute in self.attributes]
         self.columns = [attribute.column_name for attribute in self.attributes]
+        self._too_slow: set[int] = set()
 
     @classmethod
     def of(cls, specs: DataFrame) -> "Catalog":
@@ -158,6 +160,24 @@ class Catalog:
         ready = (stored_pattern(self.spark, pattern, "start") for pattern in self._distinct_patterns)
         return {number: pattern for number, pattern in enumerate(ready) if pattern}
 
+    def patterns_for(self, texts: Callable[[], DataFrame]) -> dict[int, StoredPattern]:
+        """The ``patterns`` that keep their time on the ``text`` of the rows with their ``pattern_no``."""
+
+        def own_texts(number: int) -> Callable[[], DataFrame]:
+            return lambda: texts().where(F.col("pattern_no") == number).select("text")
+
+        usable = {number: pattern for number, pattern in self.patterns.items() if pattern.keeps_time(own_texts(number))}
+        for number in self.patterns.keys() - usable.keys():
+            self._too_slow.add(number)
+            warnings.warn(f"the pattern {self._distinct_patterns[number]} takes too long and is not applied")
+        return usable
+
+    def bad_patterns(self) -> dict[str, str]:
+        """By column, why an attribute's pattern was not applied."""
+        reasons = dict.fromkeys([*self.patterns, None]) | dict.fromkeys(self._too_slow, TOO_SLOW)
+        judged = {own.column_name: reasons.get(self.pattern_no(own), MALFORMED) for own in self.attributes}
+        return {column: reason for column, reason in judged.items() if reason}
+
     def pattern_no(self, attribute: Attribute) -> int | None:
         """The number that all attributes with this attribute's pattern share."""
         return self._distinct_patterns.index(attribute.pattern) if attribute.pattern else None

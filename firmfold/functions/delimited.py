@@ -61,3 +61,10 @@ def fields(record: Column, delimiter: str) -> Column:
     led = F.concat(F.lit(delimiter), record)
     with_quotes = F.transform(F.regexp_extract_all(led, F.lit(rf"{mark}({_QUOTED}[^{mark}]*+)"), 1), _unquoted)
     return F.when(led.contains(delimiter + '"'), with_quotes).otherwise(F.split(record, mark))
+
+
+def ends_inside_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    mark = re.escape(delimiter)
+    finished = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{mark}\r]*+[{mark}\r]'
+    return line.rlike(rf'\A(?:{finished})*+"{_INSIDE_QUOTES}\z')

@@ -1,5 +1,7 @@
 """Numbers, years and amounts inside free text."""
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +47,32 @@ def bare_figure(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(rf"(?U)\A[{deleted}0-9.-]++\z")), figure.cast("double"))
 
 
-def figure_between(text: Column | str, lowest: float, highest: float) -> Column:
-    """Whether the ``bare_figure`` lies in a range, ends included; false where there is none."""
-    return F.coalesce(bare_figure(text).between(lowest, highest), F.lit(False))
+def _plain(text: Column) -> Column:
+    return F.regexp_substr(text, F.lit(r"\A[-+]?[0-9]++(?:\.[0-9]++)?\z")).cast("double")
+
+
+def rating_figure(text: Column | str) -> Column:
+    """The number that is left once white space, '$', ',', '%' and unit letters are deleted; null if it is none."""
+    return _plain(F.regexp_replace(text, r"(?U)[\s$,%KMBTkmbt]+", ""))
+
+
+def figure_between(text: Column | str, lowest: Column | float, highest: Column | float) -> Column:
+    """Whether the ``rating_figure`` lies in a range, ends included; false where there is none."""
+    return F.coalesce(rating_figure(text).between(lowest, highest), F.lit(False))
+
+
+def _size_text(text: Column | str) -> Column:
+    return F.rtrim(F.regexp_replace(text, r"(?U)[\s$,+%<>KMBTkmbt]+", ""), F.lit(ascii_letters))
+
+
+def size_figure(text: Column | str) -> Column:
+    """The ``bare_figure``, which a word may follow: '>18 months' is 18."""
+    return _plain(_size_text(text))
+
+
+def range_start(text: Column | str) -> Column:
+    """The ``size_figure`` before the first hyphen or en dash: '$10-20M' is 10. Null for a text without either."""
+    return _plain(F.regexp_extract(_size_text(text), r"\A([^–-]*+)[–-]", 1))
 
 
 def unit_factor(text: Column | str) -> Column:

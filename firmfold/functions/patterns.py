@@ -3,21 +3,31 @@
 Stored patterns are Perl-style and may be malformed. A malformed pattern would abort a Spark job, so
 each is compiled once beforehand, by the engine that will run it, and enters the plan as a constant.
 
-Java's engine takes stack for every repetition of a group, so a long list in one cell could end the
-process. The usual pattern of a list is respelled so that it needs none. Other patterns that repeat a
-group run, whatever the cells, on an engine that keeps its stack on the heap.
+No pattern may take more than linear time, or any stack, whatever the cells hold. There are three engines:
+
+- Java's, for patterns that provably backtrack little. It takes stack for every repetition of a group, so
+  it gets none of those, apart from the usual pattern of a list, which is respelled to need none.
+- RE2, through Arrow, for all other regular patterns. It never backtracks, so even ``(a+)+$`` is harmless.
+- ``regex``, for back references, look-arounds and the like. Nothing bounds their time beforehand, so such a
+  pattern must pass a timed trial on the very cells that it is to test, or it counts as a bad rule.
 """
 
+import hashlib
 import re
+import time
+from collections.abc import Callable, Iterator
 from typing import Literal, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import sql_text
+from firmfold.functions.pattern_shape import Choice, automaton_spelling, backtracks_linearly, shape_of
 
 Anchor = Literal["anywhere", "start", "whole"]
 
@@ -25,7 +35,13 @@ Anchor = Literal["anywhere", "start", "whole"]
 _FLAGS = "(?Ud)"
 _ANCHORED = {"anywhere": "(?:{})", "start": r"\A(?:{})", "whole": r"\A(?:{})\z"}
 
-_ALL_MATCH = "firmfold_all_match"
+# Why a pattern may be a bad rule.
+MALFORMED, TOO_SLOW = "malformed", "too slow"
+
+# In a trial, a task may spend so many seconds of processor time, and so many more for each text and character.
+TRIAL_SECONDS = 2.0
+_SECONDS_PER_TEXT = 1e-4
+_SECONDS_PER_CHARACTER = 1e-5
 
 _TOKEN = re.compile(
     r"(?P<escape>\\[pPxN]\{[^}]*\}|\\.)"
@@ -69,14 +85,20 @@ def anchored(pattern: str, anchor: Anchor = "whole", ignore_case: bool = False)
 
 
 class StoredPattern(NamedTuple):
-    """A well-formed pattern, spelled for the engine that will run it.
+    """A well-formed pattern, spelled for the engine that will run it: in the JVM, or as a registered ``function``.
 
     Its tests are SQL, null for a null subject. They are due only for the rows that meet ``only_if``;
     the cells of other rows never leave the JVM.
     """
 
     spelling: str
-    on_heap: bool = False
+    function: str | None = None
+    needs_trial: bool = False
+
+    @property
+    def on_heap(self) -> bool:
+        """Whether the pattern runs outside the JVM."""
+        return self.function is not None
 
     def matches(self, text: str, only_if: str = "true") -> str:
         """Whether a text matches."""
@@ -87,22 +109,50 @@ class StoredPattern(NamedTuple):
     def match_all(self, texts: str, only_if: str = "true") -> str:
         """Whether every text of an array matches."""
         if self.on_heap:
-            return f"{_ALL_MATCH}(IF({only_if}, {texts}, NULL), IF({only_if}, {sql_text(self.spelling)}, NULL))"
+            return f"{self.function}(IF({only_if}, transform({texts}, tested -> make_valid_utf8(tested)), NULL))"
         return f"forall({texts}, tested -> {self.matches('tested')})"
 
+    def keeps_time(self, texts: Callable[[], DataFrame]) -> bool:
+        """Whether searching all texts of a one-column table takes linear time. It is read only for a trial."""
+        if not self.needs_trial:
+            return True
+        spelling = self.spelling
+
+        def overruns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            search, left = regex.compile(spelling).search, TRIAL_SECONDS
+            for batch in batches:
+                for text in batch[0].to_pylist() if left > 0 else ():
+                    left, began = left + _SECONDS_PER_TEXT + _SECONDS_PER_CHARACTER * len(text), time.process_time()
+                    try:
+                        search(text, timeout=left)
+                        left -= time.process_time() - began
+                    except (TimeoutError, MemoryError):
+                        left = 0
+                    if left <= 0:
+                        yield pa.record_batch({"overran": [True]})
+                        break
+
+        tested = texts().toDF("text").dropna().select(F.make_valid_utf8("text"))
+        return not tested.mapInArrow(overruns, "overran boolean").count()
+
 
 # What an absent pattern stands for.
 ANYTHING = StoredPattern("")
 
 
-def _register_heap_engine(spark: SparkSession) -> None:
-    def all_match(lists: pa.Array, patterns: pa.Array) -> pa.Array:
-        searches = {pattern: regex.compile(pattern).search for pattern in patterns.drop_null().unique().to_pylist()}
-        rows = zip(lists.to_pylist(), patterns.to_pylist(), strict=True)
-        return pa.array([None if texts is None else all(map(searches[key], texts)) for texts, key in rows], pa.bool_())
+def _outside_jvm(spark: SparkSession, spelling: str, by_automaton: bool) -> StoredPattern:
+    def all_match(lists: pa.Array) -> pa.Array:
+        if by_automaton:
+            found = pc.match_substring_regex(lists.flatten(), spelling).to_numpy(zero_copy_only=False)
+        else:
+            found = np.fromiter(map(bool, map(regex.compile(spelling).search, lists.flatten().to_pylist())), bool)
+        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+        return pa.array(np.bincount(owners[~found], minlength=len(lists)) == 0, mask=lists.is_null().to_numpy(False))
 
-    if not spark.catalog.functionExists(_ALL_MATCH):
-        spark.udf.register(_ALL_MATCH, F.arrow_udf(all_match, "boolean"))
+    function = f"firmfold_match_{hashlib.sha256(f'{by_automaton}{spelling}'.encode()).hexdigest()[:32]}"
+    if not spark.catalog.functionExists(function):
+        spark.udf.register(function, F.arrow_udf(all_match, "boolean"))
+    return StoredPattern(spelling, function, needs_trial=not by_automaton)
 
 
 def _repeats_a_group(pattern: str) -> bool:
@@ -123,23 +173,43 @@ def _without_backtracking(pattern: str) -> str | None:
     return r"{head}(?:{mark}{item}(?={mark}|\z)){repeat}+".format_map(shape.groupdict())
 
 
+def _in_jvm(
+    spark: SparkSession, pattern: str, shape: Choice, anchor: Anchor, ignore_case: bool
+) -> StoredPattern | None:
+    flat = _without_backtracking(pattern) if anchor == "whole" else None
+    takes_stack = _repeats_a_group(pattern) and not flat
+    if takes_stack or not backtracks_linearly(shape, anchor != "anywhere", anchor == "whole"):
+        return None
+    ready = anchored(_TOKEN.sub(_java_spelling, flat or pattern), anchor, ignore_case)
+    try:
+        getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile(ready)
+    except IllegalArgumentException:
+        return None
+    return StoredPattern(ready)
+
+
+def _by_automaton(spark: SparkSession, shape: Choice, anchor: Anchor) -> StoredPattern | None:
+    try:
+        ready = _ANCHORED[anchor].format(automaton_spelling(shape, r"\z" if anchor == "whole" else r"\n?\z"))
+        pc.match_substring_regex(pa.array([""]), ready)
+    except ValueError:
+        return None
+    return _outside_jvm(spark, ready, by_automaton=True)
+
+
 def stored_pattern(
     spark: SparkSession, pattern: str, anchor: Anchor, ignore_case: bool = False
 ) -> StoredPattern | None:
     """A user's pattern, ready to test cells of any length; None if it is malformed."""
-    compile_in_java = getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile
+    ready = anchored(pattern, anchor, ignore_case).removeprefix(_FLAGS)
     try:
-        flat = _without_backtracking(pattern) if anchor == "whole" else None
-        on_heap = not flat and _repeats_a_group(pattern)
-        bare = pattern if on_heap else _TOKEN.sub(_java_spelling, flat or pattern)
-        ready = anchored(bare, anchor, ignore_case).removeprefix(_FLAGS if on_heap else "")
-        for spelling in (bare, ready):
-            (regex.compile if on_heap else compile_in_java)(spelling)
-    except (IllegalArgumentException, regex.error):
+        for spelling in (pattern, ready):
+            regex.compile(spelling)
+        shape = shape_of(pattern, ignore_case)
+        linear = shape and (_in_jvm(spark, pattern, shape, anchor, ignore_case) or _by_automaton(spark, shape, anchor))
+    except (regex.error, RecursionError):
         return None
-    if on_heap:
-        _register_heap_engine(spark)
-    return StoredPattern(ready, on_heap)
+    return linear or _outside_jvm(spark, ready, by_automaton=False)
 
 
 def literally(text: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
 from firmfold.functions.literals import constant, sql_array
-from firmfold.functions.numbers import WHOLLY_NUMBER, bare_figure, first_number, unit_factor
+from firmfold.functions.numbers import WHOLLY_NUMBER, bare_figure, first_number, range_start, size_figure, unit_factor
 from firmfold.functions.text import is_missing, is_populated, populated_flags
 from firmfold.operators.reshape import attribute_columns, populated_cells, sheet_cells
 from firmfold.runtime import checkpoint
@@ -66,11 +66,15 @@ def record_coverage(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def extreme_rows(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column and ``direction``, the ``row_no`` with the extreme bare ``figure``; without any, its first record."""
+def extreme_rows(sheet: DataFrame, columns: Sequence[str], ranges: bool = False) -> DataFrame:
+    """Per column and ``direction``, the ``row_no`` with the extreme bare ``figure``; without any, its first record.
+
+    With ``ranges``, cells such as '18 months' have a figure too, and '1000-2000' has its lower end.
+    """
+    figure = F.coalesce(size_figure("cell"), range_start("cell")) if ranges else bare_figure("cell")
     figures = (
         populated_cells(sheet, columns)
-        .groupBy("position", "column_name", bare_figure("cell").alias("figure"))
+        .groupBy("position", "column_name", figure.alias("figure"))
         .agg(F.min("row_no").alias("row_no"))
     )
 
@@ -84,13 +88,13 @@ def extreme_rows(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def column_extremes(sheet: DataFrame) -> DataFrame:
+def column_extremes(sheet: DataFrame, ranges: bool = False) -> DataFrame:
     """The ``extreme_rows`` of all attribute columns, with their record's name and cell.
 
     Texts are fetched in a second pass, for the two rows per column, so that the first needs no sort.
     """
     columns = attribute_columns(sheet)
-    return sheet.join(F.broadcast(checkpoint(extreme_rows(sheet, columns))), "row_no").selectExpr(
+    return sheet.join(F.broadcast(checkpoint(extreme_rows(sheet, columns, ranges))), "row_no").selectExpr(
         "column_name", "direction", "row_no", "name", f"{sql_array(columns)}[position] AS cell", "figure"
     )
 

@@ -9,6 +9,7 @@ from firmfold.functions.numbers import WHOLLY_INTEGER, WHOLLY_NUMBER
 from firmfold.functions.patterns import StoredPattern
 from firmfold.functions.text import is_missing, item_count, items, or_empty, trimmed, trimmed_cells
 from firmfold.operators.grouping import computed_once
+from firmfold.operators.reshape import sheet_cells
 from firmfold.operators.row_contract import accepted_findings
 
 WIDE_MESSAGES = 50
@@ -32,13 +33,13 @@ def _pattern_test(patterns: list[tuple[int, StoredPattern]]) -> str:
     return f"IF(pattern_no < {upper[0][0]}, {_pattern_test(lower)}, {_pattern_test(upper)})"
 
 
-def _field_tests(catalog: Catalog) -> dict[str, str]:
-    """SQL for each field issue's message, and for whether ``text`` has it.
+def _field_tests(rows: DataFrame, catalog: Catalog) -> dict[str, str]:
+    """SQL for each field issue's message, and for whether a row's ``text`` has it.
 
     Each pattern is a constant, as one read from a column would be compiled anew for every row. They
     sit in a lambda to stay out of the generated method, which would get too long for the JIT.
     """
-    patterns = sorted(catalog.patterns.items())
+    patterns = sorted(catalog.patterns_for(lambda: rows).items())
     in_jvm = _pattern_test([(number, pattern) for number, pattern in patterns if not pattern.on_heap])
     on_heap = [pattern.matches("text", f"pattern_no = {number}") for number, pattern in patterns if pattern.on_heap]
     matches = f"coalesce({', '.join([*on_heap, f'forall(array(text), tested -> {in_jvm})'])})"
@@ -62,9 +63,9 @@ def field_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
     Values are tested where they are read, and only one bit per test travels through the shuffle.
     """
-    tests = _field_tests(catalog)
-    flags = F.expr(" + ".join(f"IF({test}, {1 << bit}, 0)" for bit, test in enumerate(tests.values())))
     known = catalog.known_rows(rows, *_FIELD_TRAITS).withColumn("text", trimmed("value"))
+    tests = _field_tests(known, catalog)
+    flags = F.expr(" + ".join(f"IF({test}, {1 << bit}, 0)" for bit, test in enumerate(tests.values())))
     flagged = catalog.join(accepted_findings(known, flags).where("finding > 0"), "minimum_element", "maximum_element")
     issues = _messages_where([(message, f"getbit(finding, {bit}) = 1") for bit, message in enumerate(tests)])
     return flagged.select("row_id", F.explode(issues).alias("issue"), "company_name", "provider", "sr_no")
@@ -101,26 +102,28 @@ def item_bound_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
 def with_strict_errors(chosen: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``errors`` to consolidated rows: field issues, a missing value, or a list for a single value."""
     text = F.col("text")
+    texts = chosen.withColumn("text", or_empty(trimmed("value")))
+    joined = catalog.join(texts, "required", "composite", *_FIELD_TRAITS)
     of_field = F.when(F.col("required") & (text == ""), F.array(F.lit("required value is empty"))).otherwise(
-        _messages_where(list(_field_tests(catalog).items()))
+        _messages_where(list(_field_tests(joined, catalog).items()))
     )
     of_value = F.array(
         F.when(is_missing(text), "empty_or_not_found"),
         F.when(~F.col("composite") & (item_count(text) > 1), "atomic_has_multiple_values"),
     )
-    joined = catalog.join(chosen, "required", "composite", *_FIELD_TRAITS)
-    tested = computed_once(
-        joined.withColumn("text", or_empty(trimmed("value"))), errors=F.concat(of_field, F.array_compact(of_value))
-    )
+    tested = computed_once(joined, errors=F.concat(of_field, F.array_compact(of_value)))
     return tested.select(*chosen.columns, "errors")
 
 
 def wide_record_errors(sheet: DataFrame, catalog: Catalog, shown: int = WIDE_MESSAGES) -> DataFrame:
     """Per wide record: whether it is valid, its error count and its first ``shown`` errors. No shuffle."""
+    patterns = catalog.patterns_for(
+        lambda: catalog.join(sheet_cells(sheet, catalog.columns), "pattern_no", on="position")
+    )
     tests = []
     for position, attribute in enumerate(catalog.attributes):
         text = f"texts[{position}]"
-        pattern = catalog.patterns.get(catalog.pattern_no(attribute))
+        pattern = patterns.get(catalog.pattern_no(attribute))
         applicable = {
             "required value missing": attribute.required and f"{text} IS NULL",
             "required value empty": attribute.required and f"{text} = ''",

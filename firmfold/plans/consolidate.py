@@ -121,7 +121,7 @@ def export_profiles(
     if "wide" in exports:
         nested = nested.withColumn("attribute_values", wide_values(catalog))
     report = change.report
-    report["export_checks"] = {}
+    report.update(export_checks={}, bad_patterns=catalog.bad_patterns() if strict else {})
     with cached(nested.sortWithinPartitions(order)) as profiles:
         writers = {
             "long_json": lambda: _write_long_json(change, profiles),

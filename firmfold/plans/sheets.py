@@ -11,12 +11,13 @@ from firmfold.functions.text import id_number, or_empty
 from firmfold.model import CORE_COLUMNS
 from firmfold.operators.grouping import number_rows
 from firmfold.operators.reshape import flat_records, wide_records
+from firmfold.rules.cases import VERDICTS, case_verdicts
 from firmfold.rules.configured import RuleBook
 from firmfold.rules.report import rule_outcomes, skipped_rules
 from firmfold.runtime import checkpoint, concurrently, require_columns, staged
 from firmfold.sinks.exports import write_flat_sheet, write_long_csv, write_wide
 from firmfold.sinks.folder import Change, OutputFolder
-from firmfold.sources.csv_files import read_long_csv, read_text_csv
+from firmfold.sources.csv_files import read_long_csv, read_own_csv
 from firmfold.sources.uploads import (
     header_findings,
     named_records,
@@ -41,7 +42,7 @@ def _write_records(change: Change, records: DataFrame, catalog: Catalog) -> None
     concurrently(spark, lambda: change.replace("records", records), lambda: write_wide(records, catalog, change))
     in_csv, in_json = concurrently(
         spark,
-        read_text_csv(spark, change.path("wide_csv"), ["company_id", *catalog.columns]).count,
+        read_own_csv(spark, change.path("wide_csv"), ["company_id", *catalog.columns]).count,
         spark.read.text(change.path("wide_json")).count,
     )
     if in_csv != in_json:
@@ -84,7 +85,10 @@ def format_flat_sheet(export_path: str, catalog: Catalog, output: str) -> Output
 
 
 def report_quality(sheet: DataFrame, rules: DataFrame, output: str, this_year: int | None = None) -> OutputFolder:
-    """Write 'rule_outcomes' for all rule families. Rules whose column is absent are listed in the report."""
+    """Write 'rule_outcomes' for all rule families.
+
+    The report lists the 'skipped_rules', whose column is absent, and the 'bad_rules', whose pattern can't be used.
+    """
     require_columns(sheet.columns, CORE_COLUMNS, "the sheet")
     if sheet.select(F.lit(1)).isEmpty():
         raise InputError("the sheet has no records")
@@ -92,7 +96,21 @@ def report_quality(sheet: DataFrame, rules: DataFrame, output: str, this_year: i
     folder = OutputFolder(sheet.sparkSession, output)
     with folder.commit() as change:
         change.replace("rule_outcomes", rule_outcomes(book, this_year or date.today().year))
-        change.report["skipped_rules"] = skipped_rules(book)
+        change.report.update(skipped_rules=skipped_rules(book), bad_rules=book.bad_rules)
+    return folder
+
+
+def report_cases(
+    sheet: DataFrame, rules: DataFrame, cases: DataFrame, probes: DataFrame, output: str, this_year: int | None = None
+) -> OutputFolder:
+    """Write the 'case_verdicts' of all acceptance cases. The report has their totals, and why each skip happened."""
+    verdicts = case_verdicts(RuleBook(sheet, rules), cases, probes, this_year or date.today().year)
+    folder = OutputFolder(sheet.sparkSession, output)
+    with folder.commit() as change:
+        change.replace("case_verdicts", verdicts)
+        judged = sorted(change.table("case_verdicts").select("case_id", "verdict", "reason").collect())
+        change.report["cases"] = {verdict: sum(case.verdict == verdict for case in judged) for verdict in VERDICTS}
+        change.report["skipped_cases"] = {case.case_id: case.reason for case in judged if case.reason}
     return folder
 
 
@@ -121,5 +139,5 @@ def report_uploaded_sheets(
             "count_if(record_count = 0) AS files_without_records",
             "count_if(size(missing_columns) > 0) AS files_without_core_columns",
         )
-        change.report.update(totals.first().asDict())
+        change.report.update(totals.first().asDict(), bad_rules=book.bad_rules)
     return folder

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.operators.links import combined_probes
-from firmfold.plans.sheets import report_quality, report_uploaded_sheets
+from firmfold.plans.sheets import report_cases, report_quality, report_uploaded_sheets
 from firmfold.queries.exports import formatted_sheet
 from firmfold.queries.ingest import uploads_of_kind
 from firmfold.rules import standard
-from firmfold.rules.cases import case_verdicts
 from firmfold.rules.configured import RuleBook
 from firmfold.rules.grading import grade
+from firmfold.rules.ranges import grade_ranges
 from firmfold.runtime import scratch_path
 from firmfold.sources.csv_files import read_flat_sheet
 from firmfold.sources.tables import (
@@ -53,8 +53,9 @@ def uploaded_sheet_quality(spark: SparkSession, tables: str, year: int = REPORTI
 def rule_case_verdicts(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Each acceptance case with its first sample, and whether it passed, failed or was skipped."""
     rules, cases, probes, more = read_tables(spark, tables, "sheet_rules", "rule_cases", "url_probes", "extra_probes")
-    book = RuleBook(read_extended_sheet(spark, tables), rules)
-    return case_verdicts(book, cases, combined_probes(probes, more), year)
+    inputs = read_extended_sheet(spark, tables), rules, cases, combined_probes(probes, more)
+    verdicts = report_cases(*inputs, scratch_path(spark, "cases"), year).table("case_verdicts")
+    return verdicts.select("case_id", "row_no", "actual", "verdict")
 
 
 def private_company_rules(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
@@ -98,6 +99,11 @@ def length_rules(spark: SparkSession, tables: str) -> DataFrame:
     return grade(read_sheet(spark, tables), standard.LENGTH_RULES).selectExpr(*_VERDICT, "length(cell) AS text_length")
 
 
+def numeric_range_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether ratings lie within their scales, and sizes, ranges included, read as figures that aren't negative."""
+    return grade_ranges(read_sheet(spark, tables))
+
+
 def recency_rules(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Whether records that tell of last year's events are complete and well formed."""
     return standard.grade_recent_events(read_whole_sheet(spark, tables), year - 1)

@@ -25,7 +25,7 @@ from firmfold.operators.links import PROBE_FLAGS, cell_url, probe_outcomes
 from firmfold.operators.profiling import extreme_rows
 from firmfold.operators.reshape import populated_cells, sheet_cells
 from firmfold.rules.configured import MAX_RULES, RuleBook, first_rows
-from firmfold.rules.grading import FAIL, PASS, grade
+from firmfold.rules.grading import FAIL, PASS, WARNING, grade
 from firmfold.rules.standard import (
     CELL_FAMILIES,
     NUMBER_SUM,
@@ -52,12 +52,17 @@ TOLERANCE = 1e-9
 
 # The kinds of cell that each declared type allows.
 ALLOWED_KINDS = {
-    "text": ("text", "boolean"),
+    "text": ("text",),
     "integer": ("integer",),
     "number": ("integer", "decimal"),
     "boolean": ("boolean",),
 }
 
+# A link with one of these flags fails; with any other it passes.
+FAILING_FLAGS = ("broken", "timed_out", "restricted")
+
+VERDICTS = ("passed", "failed", "skipped")
+
 _SAMPLES = "subject: string, row_no: bigint, cell: string, status: string, family: string"
 _SETTINGS = (
     "case_id: string, family: string, rule: string, subject: string, column_name: string, expected: string,"
@@ -70,6 +75,17 @@ def _declared_types(case: Row) -> list[Row]:
     return [entry for entry in case.types or () if entry and entry.column_name and entry.type in ALLOWED_KINDS]
 
 
+def _with_own_conditions(case: Row) -> Row:
+    """Namesakes are judged as a group and have no cell, so their cases' conditions don't count."""
+    unset = ("selector", "first_cells", "seek", "measure") if case.family == "namesake_rules" else ()
+    return Row(**case.asDict() | dict.fromkeys(unset))
+
+
+def _columns(case: Row) -> set[str]:
+    declared = _declared_types(case) if case.family == "types" else ()
+    return {case.column_name, *(entry.column_name for entry in declared)}
+
+
 def _subject(case: Row) -> str:
     """What a case's samples are listed under within its family."""
     if case.family == "types":
@@ -116,11 +132,11 @@ def _type_samples(sheet: DataFrame, cases: Sequence[Row]) -> DataFrame:
 def _family_samples(
     family: str, cases: Sequence[Row], book: RuleBook, probes: DataFrame, year: int, company: str | None
 ) -> DataFrame | None:
-    """A family's samples: ``subject``, ``row_no``, ``cell`` and, if the family grades them, ``status``."""
+    """A family's samples: ``subject``, ``row_no``, ``cell`` and ``status``."""
     sheet, columns = book.sheet, sorted({case.column_name for case in cases})
     match family:
         case "private":
-            return _listed(sheet_cells(private_records(sheet, company), columns), "column_name", "NULL")
+            return _listed(sheet_cells(private_records(sheet, company), columns), "column_name", f"'{PASS}'")
         case "private_company_rules":
             return _listed(grade_private_companies(private_records(sheet, company), year))
         case "types":
@@ -141,11 +157,12 @@ def _family_samples(
             # There are two extremes for each column.
             ends = F.broadcast(extreme_rows(sheet, columns).select("position", "row_no", "direction"))
             cells = sheet_cells(sheet, columns).join(ends, ["position", "row_no"])
-            return _listed(cells, "concat(direction, ' ', column_name)", "NULL")
+            return _listed(cells, "concat(direction, ' ', column_name)", f"'{PASS}'")
         case "url_probe_outcomes":
             links = populated_cells(sheet, columns).select("row_no", "column_name", "cell", cell_url().alias("url"))
             flags = probe_outcomes(links, probes).unpivot(links.columns, list(PROBE_FLAGS), "flag", "holds")
-            return _listed(flags.where("holds"), "concat(flag, ' ', column_name)", "NULL")
+            status = f"IF(flag IN {FAILING_FLAGS}, '{FAIL}', '{PASS}')"
+            return _listed(flags.where("holds"), "concat(flag, ' ', column_name)", status)
     return _listed(grade(sheet, CELL_FAMILIES[family], this_year=year)) if family in CELL_FAMILIES else None
 
 
@@ -185,7 +202,7 @@ def _meeting_conditions(offered: DataFrame, selectors: Mapping[str, StoredPatter
     conditions = (
         F.expr(f"CASE{selects} ELSE true END" if selects else "true")
         & (F.isnull("last_row") | (is_populated("text") & (F.col("row_no") <= F.col("last_row"))))
-        & F.expr("seek IS NOT TRUE OR coalesce(status, expected) = expected")
+        & F.expr("seek IS NOT TRUE OR status = expected")
         & _meets_measure()
     )
     return computed_once(facts, met=conditions).where("met")
@@ -194,17 +211,20 @@ def _meeting_conditions(offered: DataFrame, selectors: Mapping[str, StoredPatter
 def case_verdicts(
     book: RuleBook, case_table: DataFrame, probes: DataFrame, this_year: int, company: str | None = None
 ) -> DataFrame:
-    """One row per case: the ``row_no`` of its first sample, that sample's ``actual`` status, and the ``outcome``.
+    """One row per case: the ``row_no`` of its first sample, that sample's ``actual`` status, and the ``verdict``.
 
-    Extremes, probe flags and the free cells of private companies have no status; such a case only asks
-    for a sample, and passes if there is one. Private cases look at the named ``company`` if one is given.
-    A case is skipped if it has no sample, a malformed selector, or a column that the sheet lacks.
+    Extremes and the free cells of private companies pass. A link has the status of its flag, except that a
+    reachable one is only a warning to a case that expects one. Private cases look at the named ``company`` if
+    one is given. A skipped case has its ``reason``: no sample, a bad selector, or a column that the sheet lacks.
     """
-    cases = collect_at_most(case_table, MAX_RULES, "cases")
-    selectors = {case.case_id: book.pattern(case.selector, "anywhere") for case in cases if case.selector is not None}
-    obstacles = {case_id: "skipped_bad_selector" for case_id, pattern in selectors.items() if pattern is None}
-    present = set(book.sheet.columns)
-    obstacles |= {case.case_id: "skipped_missing_column" for case in cases if case.column_name not in present}
+    cases = list(map(_with_own_conditions, collect_at_most(case_table, MAX_RULES, "cases")))
+    obstacles = {case.case_id: "missing_column" for case in cases if not _columns(case).issubset(book.sheet.columns)}
+    selectors = {
+        case.case_id: book.pattern(case.case_id, case.selector, "anywhere", case.column_name)
+        for case in cases
+        if case.selector is not None and case.case_id not in obstacles
+    }
+    obstacles |= {case_id: "bad_selector" for case_id, pattern in selectors.items() if pattern is None}
     runnable = [case for case in cases if case.case_id not in obstacles]
     last_rows = _last_rows(book.sheet, runnable)
 
@@ -222,14 +242,13 @@ def case_verdicts(
             samples.append(found.withColumn("family", F.lit(family)))
 
     runnable_settings = F.broadcast(settings.where("obstacle IS NULL"))
-    offered = reduce(DataFrame.union, samples).join(runnable_settings, ["family", "subject"])
-    met = _meeting_conditions(offered, selectors)
+    offered = reduce(DataFrame.union, samples).dropna(subset="status").join(runnable_settings, ["family", "subject"])
+    doubted = F.expr(f"family = 'url_probe_outcomes' AND rule = 'reachable' AND expected = '{WARNING}'")
+    judged = offered.withColumn("status", F.when(doubted, WARNING).otherwise(F.col("status")))
+    met = _meeting_conditions(judged, selectors)
     first = met.groupBy("case_id").agg(F.min(F.struct("row_no", "status")).alias("sample"))
-    unexpected = F.col("sample.status") != F.col("expected")
-    verdict = F.when(F.isnull("sample"), "skipped_no_sample").when(unexpected, "failed")
-    return settings.join(first, "case_id", "left").select(
-        *("case_id", "family", "rule", "column_name", "expected"),
-        F.col("sample.status").alias("actual"),
-        "sample.row_no",
-        F.coalesce("obstacle", verdict.otherwise("passed")).alias("outcome"),
+    return settings.join(first, "case_id", "left").selectExpr(
+        *("case_id", "family", "rule", "column_name", "expected", "sample.row_no", "sample.status AS actual"),
+        "IF(sample IS NULL, 'skipped', IF(sample.status = expected, 'passed', 'failed')) AS verdict",
+        "IF(sample IS NULL, coalesce(obstacle, 'no_sample'), NULL) AS reason",
     )

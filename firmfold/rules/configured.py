@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import constant_rows, sql_name, sql_text
-from firmfold.functions.patterns import ANYTHING, Anchor, StoredPattern, literally, stored_pattern
+from firmfold.functions.patterns import ANYTHING, MALFORMED, TOO_SLOW, Anchor, StoredPattern, literally, stored_pattern
 from firmfold.functions.text import is_populated, trim_sql, trimmed
 from firmfold.operators.grouping import latest
 from firmfold.operators.reshape import attribute_columns
@@ -26,12 +26,13 @@ def _own_cells(rule: Row) -> str:
 
 
 class RuleBook:
-    """A rule table applied to one sheet."""
+    """A rule table applied to one sheet. ``bad_rules`` tells, for the families used so far, which can't run and why."""
 
     def __init__(self, sheet: DataFrame, rules: DataFrame):
         self.sheet = sheet
         self.spark = sheet.sparkSession
         self.columns = set(attribute_columns(sheet))
+        self.bad_rules: dict[str, str] = {}
         self._rules = sorted(collect_at_most(rules, MAX_RULES, "rules"), key=lambda rule: rule.rule_id)
 
     def family(self, name: str) -> list[Row]:
@@ -41,16 +42,26 @@ class RuleBook:
     def _applicable(self, family: str) -> list[Row]:
         return [rule for rule in self.family(family) if rule.column_name in self.columns]
 
-    def pattern(self, pattern: str | None, anchor: Anchor, ignore_case: bool = False) -> StoredPattern | None:
-        """A rule's pattern: one that matches anything if there is none, and None if it is malformed."""
-        return ANYTHING if pattern is None else stored_pattern(self.spark, pattern, anchor, ignore_case)
+    def pattern(
+        self, rule: str, pattern: str | None, anchor: Anchor, column: str, tested: str = "text", any_case: bool = False
+    ) -> StoredPattern | None:
+        """A rule's pattern: one that matches anything if there is none, and None if it makes a bad rule.
+
+        ``tested`` is SQL for the texts that it will be given, over the facts about the column's cells.
+        """
+        ready = ANYTHING if pattern is None else stored_pattern(self.spark, pattern, anchor, any_case)
+        if ready and ready.keeps_time(lambda: grade(self.sheet, [Rule(column, {})]).selectExpr(tested)):
+            return ready
+        self.bad_rules[rule] = TOO_SLOW if ready else MALFORMED
+        return None
 
     def url_formats(self) -> DataFrame:
         """The graded cells of the 'url' rules; ``wrong_kind`` marks a person's page given for a company."""
         rules = [
             Rule(rule.column_name, {pattern.matches("url", _own_cells(rule)): PASS}, rule_id=rule.rule_id)
             for rule in self._applicable("url")
-            if rule.pattern is not None and (pattern := self.pattern(rule.pattern, "whole"))
+            if rule.pattern is not None
+            and (pattern := self.pattern(rule.rule_id, rule.pattern, "whole", rule.column_name, "url"))
         ]
         wrong_kind = F.expr("column_name = 'linkedin_url' AND contains(url, '/in/')")
         return grade(self.sheet, rules).withColumn("wrong_kind", wrong_kind)
@@ -67,13 +78,13 @@ class RuleBook:
         """The graded cells of the 'list' rules, with the ``parts`` into which each rule splits its cell."""
         rules = []
         for rule in self._applicable("list"):
-            pattern = self.pattern(rule.pattern, "whole")
-            if pattern is None:
-                continue
             parts = "array(text)"
             if rule.item_separator:
                 pieces = f"split(text, {sql_text(literally(rule.item_separator))})"
                 parts = f"array_remove(transform({pieces}, piece -> {trim_sql('piece')}), '')"
+            pattern = self.pattern(rule.rule_id, rule.pattern, "whole", rule.column_name, f"explode({parts})")
+            if pattern is None:
+                continue
             sound = f"size(parts) >= {rule.min_count or 0} AND {pattern.match_all('parts', _own_cells(rule))}"
             rules.append(Rule(rule.column_name, {sound: PASS}, rule_id=rule.rule_id, details={"parts": parts}))
         return grade(self.sheet, rules, {"parts": "array<string>"})
@@ -97,14 +108,17 @@ class RuleBook:
 
     def custom_outcomes(self) -> DataFrame:
         """Per 'custom' rule: of the cells that its selector finds, how many wholly match its pattern."""
-        rules, malformed = [], []
+        rules, unusable = [], []
         for rule in self._applicable("custom"):
-            patterns = self.pattern(rule.selector, "anywhere"), self.pattern(rule.pattern, "whole")
+            patterns = [
+                self.pattern(rule.rule_id, rule.selector, "anywhere", rule.column_name),
+                self.pattern(rule.rule_id, rule.pattern, "whole", rule.column_name),
+            ]
             if all(patterns):
                 selected, valid = (pattern.matches("text", _own_cells(rule)) for pattern in patterns)
                 rules.append(Rule(rule.column_name, {f"NOT {selected}": None, valid: PASS}, rule_id=rule.rule_id))
             else:
-                malformed.append(rule.rule_id)
+                unusable.append(rule.rule_id)
         status = F.col("status")
         counted = grade(self.sheet, rules).groupBy(F.col("rule").alias("rule_id")).agg(
             F.count(status).alias("selected"),
@@ -113,15 +127,15 @@ class RuleBook:
             F.min(F.when(status.isNotNull(), F.col("row_no"))).alias("first_selected_row"),
             F.min(F.when(status == FAIL, F.col("row_no"))).alias("first_failed_row"),
         )
-        joined = self._listed("custom", malformed).join(counted, "rule_id", "left")
+        joined = self._listed("custom", unusable).join(counted, "rule_id", "left")
         verdict = "CASE WHEN selected = 0 THEN 'no_sample' WHEN failed > 0 THEN 'fail' ELSE 'pass' END"
         return joined.fillna(0, ["selected", "passed", "failed"]).selectExpr(
             "rule_id", f"coalesce(obstacle, {verdict}) AS outcome", *counted.columns[1:]
         )
 
-    def _listed(self, family: str, malformed: Sequence[str] = ()) -> DataFrame:
+    def _listed(self, family: str, unusable: Sequence[str] = ()) -> DataFrame:
         """Every rule of a family, with the ``obstacle`` that keeps it from running."""
-        obstacles = dict.fromkeys(malformed, "bad_rule")
+        obstacles = dict.fromkeys(unusable, "bad_rule")
         obstacles |= {r.rule_id: "missing_column" for r in self.family(family) if r.column_name not in self.columns}
         rows = [{"rule_id": rule.rule_id, "obstacle": obstacles.get(rule.rule_id)} for rule in self.family(family)]
         return constant_rows(self.spark, rows, "rule_id: string, obstacle: string")
@@ -136,7 +150,8 @@ class RuleBook:
         finders = [
             f"IF({selector.matches('name')}, {sql_text(rule.rule_id)}, NULL)"
             for rule in rules
-            if rule.selector is not None and (selector := self.pattern(rule.selector, "anywhere", ignore_case=True))
+            if rule.selector is not None
+            and (selector := self.pattern(rule.rule_id, rule.selector, "anywhere", "name", "cell", any_case=True))
         ]
         needed = map(sql_name, dict.fromkeys(["company_id", "row_no", "name", *compared]))
         current = latest(self.sheet.selectExpr(*needed), ["company_id"], "row_no")

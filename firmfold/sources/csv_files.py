@@ -10,8 +10,9 @@ from firmfold.functions.delimited import BYTE_ORDER_MARK, fields
 from firmfold.functions.literals import sql_name
 from firmfold.functions.text import WHITE_SPACE, or_empty
 from firmfold.model import HEADERS
-from firmfold.operators.grouping import number_rows
+from firmfold.operators.grouping import computed_once, number_rows
 from firmfold.runtime import require_columns, staged
+from firmfold.sources.csv_records import read_csv_records
 
 LONG_HEADERS = {"company_name": "company_name", **HEADERS}
 
@@ -19,30 +20,35 @@ LONG_HEADERS = {"company_name": "company_name", **HEADERS}
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _require_one_header(spark: SparkSession, path: str) -> None:
-    """Refuse files whose headers differ, since Spark would read them all by the positions of one."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''").select(
-        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")
-    )
-    firsts = lines.groupBy("file").agg(F.ltrim(F.min_by("value", "place"), F.lit(BYTE_ORDER_MARK)).alias("line"))
-    examples = firsts.groupBy(fields(F.col("line"), ",")).agg(F.min("file").alias("file")).orderBy("file").take(2)
+def _common_header(found: DataFrame) -> list[str]:
+    """The column names that all files' headers give, told apart where they are empty or repeat."""
+    header = fields(F.ltrim("text", F.lit(BYTE_ORDER_MARK)), ",").alias("header")
+    headers = found.where("is_header").groupBy(header).agg(F.min("line_no.file").alias("file"))
+    examples, names = headers.orderBy("file").take(2), []
     if len(examples) > 1:
         raise InputError(f"{examples[0].file} and {examples[1].file} have different headers")
+    for name in examples[0].header if examples else ():
+        taken = name.lower() in ("", "line_no", *map(str.lower, names))
+        names.append(f"{name} ({len(names) + 1})" if taken else name)
+    return names
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """CSV files of one layout as string columns, named by ``columns`` or else by their common header.
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with one header as string columns, with the ``line_no`` of ``read_csv_records``.
 
-    ``line_no`` is added: it sorts the records by file and then by their place in the file.
-    Shorter paths come first, so that part 99999 precedes part 100000.
+    A file of any size is read by many tasks. Empty and absent cells are null, and surplus ones are ignored.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=columns is None)
-    if columns is None:
-        _require_one_header(spark, path)
-        columns = [name.lstrip(BYTE_ORDER_MARK).strip('"') for name in reader.csv(path).columns]
+    found = read_csv_records(spark, path)
+    cells = (f"nullif(get(cells, {at}), '') AS {sql_name(name)}" for at, name in enumerate(_common_header(found)))
+    return computed_once(found.where("NOT is_header"), cells=fields(F.col("text"), ",")).selectExpr(*cells, "line_no")
+
+
+def read_own_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``read_text_csv`` for an export of ours with these columns. One task wrote each file, so one can read it."""
     schema = StructType([StructField(name, StringType()) for name in columns])
     file = F.col("_metadata.file_path")
     place = F.struct(F.octet_length(file).alias("length"), file, F.monotonically_increasing_id().alias("place"))
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
     return reader.schema(schema).csv(path).withColumn("line_no", place)
 
 
@@ -51,7 +57,7 @@ def read_long_csv(spark: SparkSession, path: str, own: bool = False) -> DataFram
 
     An export of our ``own`` has a known layout, so its headers are only checked as its rows are read.
     """
-    rows = read_text_csv(spark, path, list(LONG_HEADERS.values()) if own else None)
+    rows = read_own_csv(spark, path, list(LONG_HEADERS.values())) if own else read_text_csv(spark, path)
     require_columns(rows.columns, LONG_HEADERS.values(), "the export")
     return rows.select("line_no", *(or_empty(sql_name(header)).alias(name) for name, header in LONG_HEADERS.items()))
 

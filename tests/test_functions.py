@@ -106,8 +106,9 @@ def test_stored_patterns_match_as_in_perl_style_engines(spark, pattern):
     ("pattern", "on_heap"),
     [
         ("a+(,a+)*", False),
-        ("b|a?(?:,a?[ab]?b)+", False),
-        (".*(,)*", False),
+        ("b|a?(?:,a?b)+", False),
+        ("b|a?(?:,a?[ab]?b)+", True),
+        (".*(,)*", True),
         (r"[^,]+(,\s*\w*)*", False),
         ("a(,[^b]+)*", True),
         ("a(,.)*", True),
