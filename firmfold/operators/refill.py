@@ -14,7 +14,8 @@ from firmfold.catalog import LABELS, Catalog, own_labels
 from firmfold.functions.providers import api_source, provider_key
 from firmfold.functions.text import id_number, is_blank, trimmed, unfenced
 from firmfold.model import CONTENT, DELIVERY, NOT_FOUND, PROVIDERS, SLOT
-from firmfold.operators.grouping import computed_once, lookup
+from firmfold.operators.grouping import lookup
+from firmfold.operators.layout import NO_ID, SlotLayout
 from firmfold.operators.row_contract import (
     EMPTY_FIELD,
     REQUIRED_MISSING,
@@ -23,7 +24,7 @@ from firmfold.operators.row_contract import (
     required_gap,
 )
 from firmfold.operators.validation import attribute_issues, issue_order, row_issues
-from firmfold.runtime import checkpoint, staged
+from firmfold.runtime import checkpoint
 
 # Recorded answers, or a function that gets them for a stage and its questions. A question is a row of
 # company_name, provider, sr_no and own_issues.
@@ -83,16 +84,16 @@ def worklist(rows: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVI
     )
 
 
-def open_slots(
-    rows: DataFrame, outline: DataFrame, catalog: Catalog, providers: Sequence[str] = PROVIDERS
-) -> DataFrame:
+def open_slots(layout: SlotLayout, catalog: Catalog, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """The slots that have issues or will be asked for again, before any retry.
 
     ``asked`` is the provider to ask, or null for a delivery that retries never change.
     """
-    failures = checkpoint(attribute_issues(rows, outline, catalog))
+    present = layout.apply(lambda rows: attribute_issues(rows.where(F.col("sr_no") != NO_ID), catalog))
+    absent = layout.outline.selectExpr(*DELIVERY, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
+    failures = checkpoint(present.unionByName(absent, allowMissingColumns=True))
     asked = F.when(provider_key().isin(*providers), provider_key())
-    requested = _shared_failures(failures, outline.where(asked.isNotNull()), catalog)
+    requested = _shared_failures(failures, layout.outline.where(asked.isNotNull()), catalog)
     slots = failures.join(requested, list(SLOT), "full").fillna(0, ["issues", "issues_if_kept"])
     return slots.withColumns(
         {
@@ -185,24 +186,19 @@ def failing_deliveries(deliveries: DataFrame, slots: DataFrame) -> DataFrame:
     return deliveries.join(slots.select(*_COMPANY_IN_RUN).distinct(), _COMPANY_IN_RUN, "left_semi")
 
 
-def overlay(rows: DataFrame, patch: DataFrame, slots: DataFrame, tidied: DataFrame, catalog: Catalog) -> DataFrame:
+def overlay(layout: SlotLayout, patch: DataFrame, slots: DataFrame, tidied: DataFrame, catalog: Catalog) -> DataFrame:
     """The rows with the ``patch`` of a first retry laid over them, given the ``slots`` after it.
 
     Each of the ``tidied`` deliveries keeps one row per attribute, the patch's or else its own last, and
-    none without a known id. Rows are neither sorted nor grouped: the slots tell which few of them go,
-    and that list is stored so that Spark knows its size and broadcasts it if it is small.
+    none without a known id. Rows are neither shuffled nor sorted: the slots tell which of them go, and
+    that list is filed in the same buckets.
     """
-    no_id = -1
     emptied = (F.col("refilled_in") > 0) | ~catalog.knows()
     changed = slots.where(F.isnotnull("asked") & (emptied | F.isnotnull("last_row_id")))
     dropped = changed.select(*SLOT, F.when(~emptied, F.col("last_row_id")).alias("spared")).unionByName(
-        tidied.select(*DELIVERY, F.lit(no_id).alias("sr_no")), allowMissingColumns=True
-    )
-    marked = computed_once(rows.drop("sr_no"), sr_no=F.coalesce(id_number("id"), F.lit(no_id))).alias("row")
-    goes = [F.col(f"row.{name}") == F.col(f"slot.{name}") for name in SLOT] + [F.expr("NOT row_id <=> spared")]
-    kept = marked.join(staged(dropped).alias("slot"), goes, "left_anti").withColumns(
-        {"sr_no": F.nullif("sr_no", F.lit(no_id)), "refilled": F.lit(False)}
+        tidied.select(*DELIVERY, F.lit(NO_ID).alias("sr_no")), allowMissingColumns=True
     )
+    kept = layout.without(dropped).withColumns({"sr_no": F.nullif("sr_no", F.lit(NO_ID)), "refilled": F.lit(False)})
     return kept.select(*patch.columns).unionByName(patch)
 
 

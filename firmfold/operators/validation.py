@@ -141,15 +141,16 @@ def issue_digest(rows: DataFrame, catalog: Catalog, shown: int = DIGEST_MESSAGES
 
 
 def delivery_outline(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per delivery, ``absent``: the attributes that none of its rows names. No cell but the id is read."""
+    """Per delivery: its ``size``, and the attributes ``absent`` from its rows. No cell but the id is read."""
     bits = _attribute_bits(catalog)
     named = catalog.join(with_sr_no(rows), "position", how="left")
-    seen = named.groupBy(*DELIVERY).agg(F.array(*map(F.bit_or, bits.values())).alias("seen"))
-    return seen.select(*DELIVERY, _absent_from("seen", catalog).alias("absent"))
+    words = F.array(*map(F.bit_or, bits.values()))
+    seen = named.groupBy(*DELIVERY).agg(F.count("*").alias("size"), words.alias("seen"))
+    return seen.select(*DELIVERY, "size", _absent_from("seen", catalog).alias("absent"))
 
 
-def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per delivery and sr_no with issues, given the rows' ``delivery_outline``.
+def attribute_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per delivery and sr_no whose rows have issues. Those without rows are in the ``delivery_outline``.
 
     ``issues`` is their number. ``issues_if_kept`` is what would remain of them if the attribute
     kept only its last row and unknown ids were dropped, which is what a refill does. ``last_row_id``
@@ -175,8 +176,7 @@ def attribute_issues(rows: DataFrame, outline: DataFrame, catalog: Catalog) -> D
     )
     if_kept = F.when(known, F.col("of_last_row")).otherwise(0)
     present = named.select(*SLOT, issues.alias("issues"), if_kept.alias("issues_if_kept"), "last_row_id")
-    absent = outline.selectExpr(*DELIVERY, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
-    return present.where("issues > 0").unionByName(absent, allowMissingColumns=True)
+    return present.where("issues > 0")
 
 
 def delivery_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = DELIVERY) -> DataFrame:

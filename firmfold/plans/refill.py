@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.providers import provider_key, requested_providers
 from firmfold.model import PROVIDERS, SLOT
+from firmfold.operators.layout import SlotLayout
 from firmfold.operators.refill import (
     Answers,
     Retry,
@@ -20,8 +21,7 @@ from firmfold.operators.refill import (
     worklist,
 )
 from firmfold.operators.row_contract import triage_rows
-from firmfold.operators.validation import delivery_outline
-from firmfold.runtime import checkpoint, concurrently
+from firmfold.runtime import concurrently
 from firmfold.sinks.folder import Change, OutputFolder
 
 
@@ -46,13 +46,15 @@ def plan_refills(
     return folder
 
 
-def _write_rows(change: Change, retry: Retry, candidates: DataFrame, tidied: DataFrame, catalog: Catalog) -> None:
-    """The first retry writes all rows; later ones write only those that they refilled."""
-    patch = answer_rows(retry.slots.where(F.col("refilled_in") == retry.number), catalog)
-    if retry.number <= 1:
-        change.replace("rows", overlay(candidates, patch, retry.slots, tidied, catalog), SLOT)
+def _write_rows(
+    change: Change, retry: Retry, layout: SlotLayout, tidied: DataFrame, catalog: Catalog, is_last: bool
+) -> None:
+    """The first retry writes all rows, and so does the last, for its readers. The others write what they refilled."""
+    if retry.number <= 1 or is_last:
+        patch = answer_rows(retry.slots.where("refilled_in > 0"), catalog)
+        change.replace("rows", overlay(layout, patch, retry.slots, tidied, catalog), SLOT)
     else:
-        change.upsert("rows", patch, SLOT)
+        change.upsert("rows", answer_rows(retry.slots.where(F.col("refilled_in") == retry.number), catalog), SLOT)
 
 
 def _write_failing_ids(change: Change, retry: Retry) -> None:
@@ -62,7 +64,7 @@ def _write_failing_ids(change: Change, retry: Retry) -> None:
 
 
 def refill(
-    candidates: DataFrame,
+    candidates: DataFrame | SlotLayout,
     answers: Answers,
     catalog: Catalog,
     output: str,
@@ -76,22 +78,25 @@ def refill(
     with, the 'issues_left' and the 'outcome' per delivery. In a company with an issue, or with
     ``tidy_all`` in any, a delivery of ``providers`` keeps one row per attribute and none without a known
     id. All other deliveries stay exactly as they were. Without any issue, no retry is recorded.
+
+    The candidates are shuffled once, into a ``SlotLayout``, or not at all if they are given as one.
     """
     providers = requested_providers(providers)
-    outline = checkpoint(delivery_outline(candidates, catalog))
+    layout = candidates if isinstance(candidates, SlotLayout) else SlotLayout.of(candidates, catalog)
     folder = OutputFolder(catalog.spark, output)
-    asked, totals = outline.where(provider_key().isin(*providers)), []
-    for retry in retries(open_slots(candidates, outline, catalog, providers), answers, catalog, retry_limit):
+    asked, totals = layout.outline.where(provider_key().isin(*providers)), []
+    for retry in retries(open_slots(layout, catalog, providers), answers, catalog, retry_limit):
         if retry.number:
             totals.append(retry.issues_left)
         tidied = asked if tidy_all else failing_deliveries(asked, retry.slots)
+        is_last = not retry.issues_left or retry.number >= retry_limit
         with folder.commit() as change:
             concurrently(
                 folder.spark,
-                lambda: _write_rows(change, retry, candidates, tidied, catalog),
+                lambda: _write_rows(change, retry, layout, tidied, catalog, is_last),
                 lambda: _write_failing_ids(change, retry),
                 lambda: change.replace("issues_left", retry.slots.where("issues > 0").select(*SLOT, "issues")),
-                lambda: change.replace("outcome", retry_outcome(retry.slots, outline)),
+                lambda: change.replace("outcome", retry_outcome(retry.slots, layout.outline)),
             )
             change.report.update(issues_before=retry.issues_before, issues_after_each_retry=list(totals))
     return folder

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -36,6 +36,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """The path, after making sure that it is a folder, so that it can be read before anything is written there."""
+    folder = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -49,6 +56,19 @@ def staged(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``staged``, but filed by the keys' hash, so that grouping and joining by them needs no shuffle.
+
+    Spark learns of buckets only from its catalog. The entry is taken out again at once; the files stay.
+    """
+    spark, table = frame.sparkSession, f"firmfold_{uuid.uuid4().hex}"
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(table, "parquet", path=scratch_path(spark, "bucketed"))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def spread(table: DataFrame, unique_id: str) -> DataFrame:
     """Deal a freshly read table out to all cores if its files make too few tasks. Large tables are left alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism
