@@ -1,6 +1,7 @@
 """Run a batch job and print its report. The exit status is 1 if the job's checks failed, 2 if it couldn't start."""
 
 import json
+import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -12,15 +13,20 @@ from firmfold.errors import InputError
 from firmfold.model import PROVIDERS
 from firmfold.operators.golden import BY_REVIEW, BY_RULE
 from firmfold.plans import sheets
+from firmfold.plans.audit import audit_published
+from firmfold.plans.calls import make_calls
 from firmfold.plans.collect import collect_payloads
 from firmfold.plans.consolidate import consolidate, consolidate_payloads
 from firmfold.plans.links import audit_links
+from firmfold.plans.publish import PAYLOAD_TABLE, WIDE_TABLE, name_published_tables
 from firmfold.plans.refresh import refresh_published
 from firmfold.plans.research import collect_with_retries, research
 from firmfold.session import session_builder
 from firmfold.sinks.folder import OutputFolder
 from firmfold.sources.csv_files import read_flat_sheet
+from firmfold.sources.journal import Recording
 from firmfold.sources.payloads import read_payload_folder
+from firmfold.sources.probes import CALLS_PER_HOST
 from firmfold.sources.tables import read_sheet, read_table
 from firmfold.sources.uploads import company_list_entries, parse_spec_files, read_uploads, spec_records
 
@@ -40,6 +46,12 @@ _OPTIONS = {
     "published": {"required": True, "help": "the folder of the published tables"},
     "store": {"required": True, "help": "the folder that keeps the outcome of every fetch"},
     "year": {"type": int, "help": "the year that counts as the present"},
+    "client": {"help": "a live client, as module:function; without one the recorded replies are replayed"},
+    "calls-per-second": {"type": float, "help": "the most calls that each provider gets"},
+    "attempts": {"type": int, "default": 3, "help": "how often to try a call that fails"},
+    "calls-per-host": {"type": int, "default": CALLS_PER_HOST, "help": "the most fetches from one host at once"},
+    "payload-table": {"default": PAYLOAD_TABLE, "help": "the SQL name of the published payloads"},
+    "wide-table": {"default": WIDE_TABLE, "help": "the SQL name of the published records"},
 }
 
 
@@ -66,8 +78,9 @@ class _Jobs:
             raise InputError(f"{fault.path}: {fault.problem}")
         return entries
 
-    def _collect_inputs(self) -> tuple[DataFrame, ...]:
-        return self._specs(), self._companies(), self._table("provider_responses"), self._table("refill_answers")
+    def _collect_inputs(self, recorded: bool = True) -> tuple[DataFrame, ...]:
+        replies = ("provider_responses", "refill_answers") if recorded else ()
+        return self._specs(), self._companies(), *map(self._table, replies)
 
     def _consolidation(self) -> dict:
         given = self.given
@@ -90,6 +103,13 @@ class _Jobs:
         retrying = {"providers": self.given.providers, "retry_limit": self.given.retry_limit}
         return research(*self._collect_inputs(), self.given.output, **retrying, **self._consolidation())
 
+    def call(self) -> OutputFolder:
+        """make all provider calls of a run, or those that the journal in the output folder lacks"""
+        given, (specs, companies, *recorded) = self.given, self._collect_inputs(recorded=not self.given.client)
+        client = pkgutil.resolve_name(given.client) if given.client else Recording(*recorded)
+        limits = {"calls_per_second": given.calls_per_second, "attempts": given.attempts}
+        return make_calls(specs, companies, given.output, client, given.providers, given.retry_limit, **limits)
+
     def collect(self) -> OutputFolder:
         """turn provider replies into checked payloads"""
         return collect_payloads(*self._collect_inputs(), self.given.output, self.given.providers)
@@ -115,6 +135,12 @@ class _Jobs:
         inputs = self._specs(), self._table("candidate_rows"), self.given.output
         return refresh_published(*inputs, self.given.published, self._table("refill_answers"))
 
+    def audit_published(self) -> OutputFolder:
+        """give the published tables SQL names, and check each record against its payloads"""
+        catalog, names = Catalog.checked(self._specs()), (self.given.payload_table, self.given.wide_table)
+        name_published_tables(catalog, self.given.published, *names)
+        return audit_published(catalog, *names, self.given.output)
+
     def format_sheet(self) -> OutputFolder:
         """turn a long CSV export into the flat sheet"""
         return sheets.format_flat_sheet(self.given.input, Catalog.checked(self._specs()), self.given.output)
@@ -135,11 +161,13 @@ class _Jobs:
 
     def audit_links(self) -> OutputFolder:
         """fetch the sheet's new links and report each record's link health"""
-        return audit_links(self._sheet(), self.given.store, self.given.output, history=self._table("url_probes"))
+        settings = {"history": self._table("url_probes"), "calls_per_host": self.given.calls_per_host}
+        return audit_links(self._sheet(), self.given.store, self.given.output, **settings)
 
 
 _COMMANDS = {
     _Jobs.research: ["specs", "companies", "providers", "retry-limit", "method", "strict", "first-id", "target"],
+    _Jobs.call: ["specs", "companies", "providers", "retry-limit", "client", "calls-per-second", "attempts"],
     _Jobs.collect: ["specs", "companies", "providers"],
     _Jobs.retry: ["specs", "companies", "providers", "retry-limit"],
     _Jobs.consolidate: ["specs", "method", "repair-provider", "strict", "first-id", "target"],
@@ -147,11 +175,12 @@ _COMMANDS = {
         "input", "specs", "method", "redo-by-review", "repair-provider", "strict", "first-id", "target"
     ],
     _Jobs.refresh: ["specs", "published"],
+    _Jobs.audit_published: ["specs", "published", "payload-table", "wide-table"],
     _Jobs.format_sheet: ["input", "specs"],
     _Jobs.import_wide: ["input", "specs", "first-id"],
     _Jobs.report_quality: ["sheet", "specs", "year"],
     _Jobs.report_uploads: ["input", "specs", "year"],
-    _Jobs.audit_links: ["sheet", "specs", "store"],
+    _Jobs.audit_links: ["sheet", "specs", "store", "calls-per-host"],
 }
 
 

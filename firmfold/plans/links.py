@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firmfold.operators.grouping import lookup
 from firmfold.operators.links import LINK_COLUMNS, probe_outcomes, probe_worklist, sheet_links
 from firmfold.sinks.folder import OutputFolder, Outputs
-from firmfold.sources.calls import Fetcher, fetch_page, probe
+from firmfold.sources.fetching import fetch_page
+from firmfold.sources.probes import CALLS_PER_HOST, Fetcher, probe
 from firmfold.sources.tables import SCHEMAS
 
 AUDITED_COLUMNS = (*LINK_COLUMNS, "registry_url", "press_kit_url")
@@ -42,6 +43,7 @@ def audit_links(
     fetch: Fetcher | DataFrame = fetch_page,
     history: DataFrame | None = None,
     columns: Sequence[str] = AUDITED_COLUMNS,
+    calls_per_host: int = CALLS_PER_HOST,
 ) -> OutputFolder:
     """Probe what the ``store`` lacks, then write each link's flags as 'links' and each record's as 'link_health'.
 
@@ -54,7 +56,8 @@ def audit_links(
     with probes.commit() as change:
         change.create(PROBE_TABLE, SCHEMAS["url_probes"])
         known = _all_probes(change, history)
-        change.append(PROBE_TABLE, probe(probe_worklist(links, known), fetch, known.agg(F.max("probe_id")).first()[0]))
+        due, last_id = probe_worklist(links, known), known.agg(F.max("probe_id")).first()[0]
+        change.append(PROBE_TABLE, probe(due, fetch, last_id, calls_per_host, replayed_bytes=None))
         fetched = change.last_added(PROBE_TABLE).select("url", F.lit(True).alias("fetched"))
     with folder.commit() as change:
         classified = lookup(probe_outcomes(links, _all_probes(probes, history)), fetched, ["url"])

@@ -1,14 +1,18 @@
 """The batch jobs, each run on a folder of input tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.literals import sql_array
 from firmfold.model import CONTENT
-from firmfold.operators.collection import call_rows
+from firmfold.operators.collection import CALL, call_rows
 from firmfold.operators.golden import BY_REVIEW, PAIR
 from firmfold.operators.reshape import attribute_columns
 from firmfold.plans import incremental
+from firmfold.plans.audit import publish_and_audit
+from firmfold.plans.calls import make_calls
 from firmfold.plans.collect import collect_payloads
 from firmfold.plans.consolidate import consolidate, consolidate_and_publish, profile_rows, repair_export
 from firmfold.plans.links import audit_links
@@ -17,9 +21,13 @@ from firmfold.plans.refresh import publish_export, published_records, refresh_pu
 from firmfold.plans.research import collect_with_retries, research
 from firmfold.runtime import scratch_path
 from firmfold.sinks.folder import OutputFolder
+from firmfold.sources.journal import Recording
 from firmfold.sources.payloads import current_files
 from firmfold.sources.tables import read_catalog, read_extended_sheet, read_sheet, read_table, read_tables
 
+# Replaying a call again costs nothing, so a task may take many more of them than of live ones.
+REPLAYED_PER_TASK = 10_000
+
 _COLLECT_INPUTS = ("attribute_specs", "company_list", "provider_responses", "refill_answers")
 
 
@@ -42,6 +50,14 @@ def research_retry_log(spark: SparkSession, tables: str) -> DataFrame:
     return collect_with_retries(*inputs, scratch_path(spark, "retried")).table("retry_log")
 
 
+def provider_call_journal(spark: SparkSession, tables: str) -> DataFrame:
+    """Every provider call of a whole run as the journal holds it, with the recorded replies standing in."""
+    specs, companies, *recorded = read_tables(spark, tables, *_COLLECT_INPUTS)
+    journal = scratch_path(spark, "journal")
+    outputs = make_calls(specs, companies, journal, Recording(*recorded), calls_per_task=REPLAYED_PER_TASK)
+    return outputs.table("calls").select(*CALL, "stage", "sr_no", "request", "outcome", "recorded_id", "reply")
+
+
 def consolidate_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each company's best row per attribute after repairs, as exported, with whether it is valid."""
     specs, candidates, answers = read_tables(spark, tables, "attribute_specs", "candidate_rows", "refill_answers")
@@ -100,6 +116,17 @@ def publish_profiles(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def published_tables_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per published record, read by its table's SQL name: how many of its values the stored payloads back."""
+    inputs = read_tables(
+        spark, tables, "attribute_specs", "payload_files", "export_rows", "candidate_rows", "refill_answers"
+    )
+    run = uuid.uuid4().hex
+    names = f"{PAYLOAD_TABLE}_{run}", f"{WIDE_TABLE}_{run}"
+    outputs = publish_and_audit(*inputs, scratch_path(spark, "published"), *names, scratch_path(spark, "audit"))
+    return outputs.table("audit")
+
+
 def upsert_provider_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """The payload table after upserting all payload files month by month."""
     batches = incremental.monthly_batches(read_table(spark, tables, "payload_files"), "written_at")

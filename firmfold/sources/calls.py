@@ -1,86 +1,24 @@
-"""Calls to the outside world from the executors: asking providers and probing links.
+"""The requests that jobs put to providers, and their replies in the shape of the input tables.
 
-``ask`` and ``probe`` make their calls at once and store what came back, failures included, each with an id
-and the time of its own call. A task makes a bounded number of calls, since a retried task repeats them all.
-The ``*_from`` functions pass their ``limits`` to ``ask``.
+The functions that take a client pass their ``journal`` and ``limits`` on to ``journal.ask``.
 """
 
-import math
-import time
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
-from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.request import Request, urlopen
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold.catalog import Catalog
-from firmfold.functions.literals import zoneless
 from firmfold.model import HEADERS, NOT_FOUND
-from firmfold.operators.grouping import latest, number_rows
+from firmfold.operators.collection import CALL
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers
-from firmfold.runtime import staged
 from firmfold.sinks.documents import review_requests
 from firmfold.sinks.folder import OutputFolder
+from firmfold.sources.journal import Client, ask
 from firmfold.sources.tables import SCHEMAS
 
-# Takes a provider's name and a request, and returns the reply or raises.
-Client = Callable[[str, str], str]
-
-# Takes a URL and returns its status, final URL, content type, the start of its page, and an error.
-Fetcher = Callable[[str], tuple[int | None, str, str | None, str, str | None]]
-
-PROBE_SECONDS = 2
-PROBE_BYTES = 4096
-
-CALLS_PER_TASK = 500
-
-_FETCHED = "status int, final_url string, content_type string, body string, error string"
-
-
-def fresh_id(above: int | None = None) -> int:
-    """Where a run's ids start: the clock in microseconds, which rises faster than any run uses ids up."""
-    return max(time.time_ns() // 1000, (above or 0) + 1)
-
-
-def _call_each(
-    numbered: DataFrame,
-    call: Callable[..., tuple],
-    inputs: Sequence[str],
-    outputs: str,
-    calls_per_task: int,
-    threads: int,
-) -> DataFrame:
-    """Store rows with the ``outputs`` of calling a function on their ``inputs``; the last output is the call's time.
-
-    The rows come from ``number_rows``, and ``threads`` calls are in flight per running task.
-    """
-    added = StructType.fromDDL(outputs)
-    arrow_fields = list(to_arrow_schema(added))
-
-    def timed(*arguments) -> tuple:
-        return *call(*arguments), datetime.now(UTC).replace(tzinfo=None)
-
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                results = list(pool.map(timed, *(batch[name].to_pylist() for name in inputs)))
-                for at, field in enumerate(arrow_fields):
-                    batch = batch.append_column(field, pa.array([result[at] for result in results], field.type))
-                yield batch
-
-    due, cores = numbered.count(), numbered.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(due / calls_per_task), min(cores, math.ceil(due / threads)), 1)
-    dealt = numbered.repartitionById(tasks, F.pmod(numbered.columns[-1], F.lit(tasks)).cast("int"))
-    return staged(dealt.mapInArrow(in_task, StructType(numbered.schema.fields + added.fields)))
-
 
 def profile_requests(company_list: DataFrame, catalog: Catalog, providers: str | Sequence[str]) -> DataFrame:
     """One ``request`` for a whole profile per listed company and provider."""
@@ -103,6 +41,7 @@ def refill_requests(worklist: DataFrame, catalog: Catalog) -> DataFrame:
     """Add to each item of a refill worklist the ``request`` for that one attribute."""
     facts = {
         "Company": "company_name",
+        "ID": "sr_no",
         "Attribute": "spec_parameter",
         "Category": "spec_category",
         "Meaning": "description",
@@ -120,57 +59,76 @@ def refill_requests(worklist: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.join(worklist, *traits).select(*worklist.columns, request.alias("request"))
 
 
-def ask(requests: DataFrame, client: Client, calls_per_task: int = CALLS_PER_TASK, threads: int = 8) -> DataFrame:
-    """Send each ``request`` to its ``provider``; record ``call_id``, ``received_at`` and the ``body`` or ``error``.
+def ask_for_profiles(
+    client: Client,
+    company_list: DataFrame,
+    catalog: Catalog,
+    providers: str | Sequence[str],
+    journal: str | None = None,
+    **limits,
+) -> DataFrame:
+    """The call for each listed company's whole profile to each provider. Its ``sr_no`` is 0."""
+    requests = profile_requests(company_list, catalog, providers).withColumn("sr_no", F.lit(0).cast("bigint"))
+    return ask(requests, client, journal, **limits)
+
 
-    Ids follow the order of the requests' other columns and exceed those of earlier runs. A failed call
-    never stops the others.
-    """
+def ask_for_attributes(
+    client: Client, questions: DataFrame, catalog: Catalog, stage: str, journal: str | None = None, **limits
+) -> DataFrame:
+    """The call for each distinct company, provider and attribute among a stage's questions."""
+    once = questions.groupBy(*CALL, "sr_no").agg(F.min("own_issues").alias("own_issues"))
+    return ask(refill_requests(once, catalog).drop("own_issues"), client, journal, stage, **limits)
+
+
+def as_responses(calls: DataFrame) -> DataFrame:
+    """Calls for profiles as provider responses."""
+    return calls.withColumnRenamed("call_id", "response_id").to(StructType.fromDDL(SCHEMAS["provider_responses"]))
 
-    def attempt(provider: str, request: str) -> tuple[str | None, str | None]:
-        try:
-            return client(provider, request), None
-        except Exception as failure:
-            return None, str(failure) or type(failure).__name__
 
-    numbered = number_rows(requests, requests.drop("request").columns, "call_id", fresh_id())
-    outputs = "body string, error string, received_at timestamp_ntz"
-    return _call_each(numbered, attempt, ["provider", "request"], outputs, calls_per_task, threads).drop("request")
+def as_answers(calls: DataFrame, stage: str) -> DataFrame:
+    """Calls for attributes as refill answers. A failed call keeps its ``error``, and jobs count it as no answer."""
+    return calls.withColumn("stage", F.lit(stage)).selectExpr(
+        *("call_id AS answer_id", "company_name", "provider", "string(sr_no) AS sr_no", "stage"),
+        *("received_at AS answered_at", "body AS answer", "error"),
+    )
 
 
 def responses_from(
-    client: Client, company_list: DataFrame, catalog: Catalog, providers: str | Sequence[str], **limits: int
+    client: Client,
+    company_list: DataFrame,
+    catalog: Catalog,
+    providers: str | Sequence[str],
+    journal: str | None = None,
+    **limits,
 ) -> DataFrame:
     """Ask for every listed company's profile now, and return the replies as provider responses."""
-    replies = ask(profile_requests(company_list, catalog, providers), client, **limits)
-    return replies.withColumnRenamed("call_id", "response_id").to(StructType.fromDDL(SCHEMAS["provider_responses"]))
+    return as_responses(ask_for_profiles(client, company_list, catalog, providers, journal, **limits))
 
 
-def answers_from(client: Client, catalog: Catalog, record: str | None = None, **limits: int) -> Answers:
+def answers_from(
+    client: Client, catalog: Catalog, record: str | None = None, journal: str | None = None, **limits
+) -> Answers:
     """Answers for a job that are asked for when it needs them, each question once.
 
-    A failed call gives a row with its ``error``, which jobs count as no answer. If ``record`` names an
-    output folder, all calls are appended to its 'refill_calls', and its report counts the 'failed_calls'.
+    If ``record`` names an output folder, the calls that were sent are appended to its 'refill_calls', and its
+    report counts the 'failed_calls'.
     """
 
     def answer(stage: str, questions: DataFrame) -> DataFrame:
-        once = questions.groupBy("company_name", "provider", "sr_no").agg(F.min("own_issues").alias("own_issues"))
-        replies = ask(refill_requests(once, catalog), client, **limits).withColumn("stage", F.lit(stage))
-        calls = replies.selectExpr(
-            *("call_id AS answer_id", "company_name", "provider", "string(sr_no) AS sr_no", "stage"),
-            *("received_at AS answered_at", "body AS answer", "error"),
-        )
+        calls = ask_for_attributes(client, questions, catalog, stage, journal, **limits)
         if record:
             with OutputFolder(catalog.spark, record).commit() as change:
-                change.append("refill_calls", calls)
+                change.append("refill_calls", as_answers(calls.where("NOT reused"), stage))
                 failed = calls.where("error IS NOT NULL").count()
                 change.report["failed_calls"] = change.report.get("failed_calls", 0) + failed
-        return calls
+        return as_answers(calls, stage)
 
     return answer
 
 
-def reviews_from(client: Client, candidates: DataFrame, provider: str, **limits: int) -> DataFrame:
+def reviews_from(
+    client: Client, candidates: DataFrame, provider: str, journal: str | None = None, **limits
+) -> DataFrame:
     """Have a provider review each run's candidates for each company now; a later run's review is the later one."""
     instructions = (
         "Of the rows below, pick the most informative one for each ID and copy it unchanged."
@@ -179,54 +137,4 @@ def reviews_from(client: Client, candidates: DataFrame, provider: str, **limits:
     requests = review_requests(candidates).withColumns(
         {"provider": F.lit(provider), "request": F.concat(F.lit(instructions), "request")}
     )
-    return ask(requests, client, **limits).withColumnRenamed("call_id", "review_id")
-
-
-def fetch_page(url: str) -> tuple[int | None, str, str | None, str, str | None]:
-    """The default ``Fetcher``: follow redirects and read the start of the page, within the time limit."""
-    deadline = time.monotonic() + PROBE_SECONDS
-    start = b""
-    try:
-        with urlopen(Request(url, headers={"User-Agent": "firmfold-link-check"}), timeout=PROBE_SECONDS) as page:
-            while len(start) < PROBE_BYTES and time.monotonic() < deadline:
-                piece = page.read1(PROBE_BYTES - len(start))
-                if not piece:
-                    break
-                start += piece
-            return page.status, page.url, page.headers.get("Content-Type"), start.decode(errors="ignore"), None
-    except HTTPError as refusal:
-        return refusal.code, url, None, "", "http"
-    except (OSError, HTTPException, ValueError):
-        return None, url, None, "", "network"
-
-
-def _replayed(numbered: DataFrame, recording: DataFrame) -> DataFrame:
-    """Each URL's latest outcome in a recording, as if fetched now. A URL that isn't there is unreachable."""
-    newest = latest(recording, ["url"], F.struct("probed_at", "probe_id")).drop("probe_id")
-    now = zoneless(datetime.now(UTC).replace(tzinfo=None))
-    error = F.when(F.isnull("probed_at"), "network").otherwise(F.col("error"))
-    return numbered.join(newest, "url", "left").withColumns({"error": error, "probed_at": now})
-
-
-def probe(
-    urls: DataFrame,
-    fetch: Fetcher | DataFrame = fetch_page,
-    above_id: int | None = None,
-    calls_per_task: int = CALLS_PER_TASK,
-    threads: int = 32,
-) -> DataFrame:
-    """Fetch each distinct ``url`` once, and return the outcomes as probes whose ids exceed ``above_id``.
-
-    ``fetch`` is a ``Fetcher``, which is given only http and https links, or recorded probes to replay.
-    """
-
-    def attempt(url: str) -> tuple:
-        return fetch(url) if url.startswith(("http://", "https://")) else (None, url, None, "", "invalid-scheme")
-
-    numbered = number_rows(urls.select("url").dropna().distinct(), ["url"], "probe_id", fresh_id(above_id))
-    if isinstance(fetch, DataFrame):
-        probed = _replayed(numbered, fetch)
-    else:
-        outputs = f"{_FETCHED}, probed_at timestamp_ntz"
-        probed = _call_each(numbered, attempt, ["url"], outputs, calls_per_task, threads)
-    return probed.to(StructType.fromDDL(SCHEMAS["url_probes"]))
+    return ask(requests, client, journal, "review", **limits).drop("request").withColumnRenamed("call_id", "review_id")

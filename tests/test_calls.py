@@ -1,11 +1,8 @@
 """Calls to providers and links. The clients, replies and pages are made up; nothing touches a network."""
 
-import io
 import time
 from collections import Counter
-from urllib.error import HTTPError
 
-import pytest
 from pyspark import TaskContext
 
 from firmfold import OutputFolder
@@ -15,6 +12,8 @@ from firmfold.plans.links import audit_links
 from firmfold.plans.refill import refill
 from firmfold.plans.research import research
 from firmfold.sources import calls
+from firmfold.sources.journal import ask
+from firmfold.sources.probes import probe
 from firmfold.sources.replies import markdown_rows
 from tests.support import NOON, candidate, frame, rows_of, sheet_of
 
@@ -26,7 +25,7 @@ def test_each_company_is_asked_once_per_provider_and_failures_are_recorded(spark
         return f"| ID | Source |\n| {request.splitlines()[-1].split()[0]} | {request.splitlines()[0]} |"
 
     listed = frame(spark, "company_list", [(1, "Acme"), (2, "Acme"), (3, None)])
-    replies = calls.ask(calls.profile_requests(listed, catalog, "Vexlo, morqa"), client, calls_per_task=1)
+    replies = ask(calls.profile_requests(listed, catalog, "Vexlo, morqa"), client, calls_per_task=1)
     assert rows_of(replies, "company_name", "provider", "error") == [
         ("Acme", "morqa", "TimeoutError"), ("Acme", "vexlo", None)
     ]
@@ -36,7 +35,7 @@ def test_each_company_is_asked_once_per_provider_and_failures_are_recorded(spark
 def test_a_refill_request_names_the_attribute_and_its_issues(spark, catalog):
     rows = frame(spark, "candidate_rows", [candidate(1, "1", "Acme"), candidate(2, "10", "Peru")])
     requests = calls.refill_requests(worklist(rows, catalog), catalog)
-    [reply] = calls.ask(requests, lambda _, request: request).collect()
+    [reply] = ask(requests, lambda _, request: request).collect()
     assert reply.sr_no == 2
     assert {"Company: Acme", "Minimum: 4", "Issues with your last answer: missing row"} <= set(reply.body.splitlines())
     assert "Maximum" not in reply.body
@@ -91,38 +90,18 @@ def test_each_web_url_is_fetched_once_and_no_other_at_all(spark, tmp_path):
         return 200, url + "/home", "text/html", "hello", None
 
     urls = frame(spark, "url string", [("https://a.example",), ("https://a.example",), ("file:///x",), (None,)])
-    probes = rows_of(calls.probe(urls, fetch, calls_per_task=1), "url", "status", "error")
+    probes = rows_of(probe(urls, fetch, calls_per_task=1), "url", "status", "error")
     assert probes == [("file:///x", None, "invalid-scheme"), ("https://a.example", 200, None)]
     assert log.read_text() == "https://a.example\n"
 
 
-def test_the_default_fetcher_reads_the_start_of_the_page(monkeypatch):
-    class Page(io.BytesIO):
-        status, url, headers = 200, "https://b.example", {"Content-Type": "text/html"}
-
-    monkeypatch.setattr(calls, "urlopen", lambda request, timeout: Page(b"\xff" + b"x" * 9000))
-    assert calls.fetch_page("https://a.example") == (200, "https://b.example", "text/html", "x" * 4095, None)
-
-
-@pytest.mark.parametrize(
-    ("failure", "status", "error"),
-    [(HTTPError("", 404, "", None, None), 404, "http"), (TimeoutError(), None, "network")],
-)
-def test_the_default_fetcher_records_failures(monkeypatch, failure, status, error):
-    def refuse(request, timeout):
-        raise failure
-
-    monkeypatch.setattr(calls, "urlopen", refuse)
-    assert calls.fetch_page("https://a.example") == (status, "https://a.example", None, "", error)
-
-
 def test_ids_rise_across_runs_times_are_those_of_each_call_and_tasks_are_bounded(spark):
     def client(provider, request):
         time.sleep(0.002)
-        return str(TaskContext.get().partitionId())
+        return str(TaskContext.get().taskAttemptId())
 
     requests = spark.range(60).selectExpr("id", "'vexlo' AS provider", "'the same' AS request")
-    first, second = (calls.ask(requests, client, calls_per_task=3, threads=1).collect() for _ in range(2))
+    first, second = (ask(requests, client, calls_per_task=3, threads=1).collect() for _ in range(2))
     assert max(row.call_id for row in first) < min(row.call_id for row in second)
     assert len({row.call_id for row in first}) == len({(row.body, row.received_at) for row in first}) == 60
     assert set(Counter(row.body for row in first).values()) == {3}

@@ -74,3 +74,16 @@ def test_retries_and_refreshes_report_what_they_did(run, sheet_file, tmp_path):
     assert run("retry", "--specs", sheet_file, "--retry-limit", 0)[1]["retries_run"] == 0
     report = run("refresh", "--specs", sheet_file, "--published", tmp_path / "published")[1]
     assert report["records"]["inserted"] == report["record_count"] > 0
+    names = "--wide-table", f"wide_{tmp_path.name}", "--payload-table", f"payloads_{tmp_path.name}"
+    audited = run("audit-published", "--specs", sheet_file, "--published", tmp_path / "published", *names)[1]
+    assert sum(audited["audited_values"].values()) == 2 * report["record_count"]
+
+
+def test_calls_go_through_a_named_client(run, sheet_file, tmp_path):
+    (tmp_path / "companies.json").write_text('[{"company_name": "Acme"}]')
+    options = ["--specs", sheet_file, "--companies", tmp_path / "companies.json", "--providers", "dunik"]
+    # Joining the provider's name to the request stands in for a reply.
+    report = run("call", *options, "--client", "operator:concat", "--calls-per-second", 50, "--retry-limit", 0)[1]
+    assert {stage: counts["dunik"]["sent"] for stage, counts in report["calls"].items()} == {
+        "profile": 1, "collect": 2, "consolidate": 0
+    }
