@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.model import CELLS, CONTENT
+from firmfold.operators.reply_format import format_faults
 from firmfold.operators.specs import with_spec_issues
 from firmfold.plans import intake
 from firmfold.plans.collect import merge_payload_files
@@ -66,6 +67,13 @@ def parse_markdown_responses(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("response_id", "row_pos", "company_name", "provider", *CELLS)
 
 
+def reply_format_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per reply without an error: how it departs from the format that the request demands."""
+    replies = read_table(spark, tables, "provider_responses").where("error IS NULL")
+    bodies = spread(replies.select("response_id", "provider", "body"), "response_id")
+    return format_faults(bodies, read_catalog(spark, tables)).distinct()
+
+
 def parse_review_responses(spark: SparkSession, tables: str) -> DataFrame:
     """The rows that each review picked."""
     reviews = read_table(spark, tables, "review_responses")

@@ -1,17 +1,3 @@
-WITH split AS (
-    SELECT response_id, company_name, provider, list_transform(
-        list_filter(list_transform(string_split(body, chr(10)), lambda line: {{trimmed line}}), lambda line: line LIKE '|%'),
-        lambda line: list_transform(
-            regexp_extract_all('|' || trim(line, '|'), '\|((?:"(?:[^"]|"")*")?[^|]*)', 1),
-            lambda cell: {{trimmed CASE WHEN cell LIKE '"%'
-                THEN replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(cell, '^"(?:[^"]|"")*"?', '')
-                ELSE cell END}})) AS lines
-    FROM (SELECT DISTINCT * FROM provider_responses)
-), parted AS (
-    SELECT * EXCLUDE (lines), list_transform(lines[1], lambda cell: replace(lower(cell), '  ', ' ')) AS head,
-        list_filter(lines[2:], lambda cells: NOT regexp_full_match(array_to_string(cells, ''), '[-:]*')) AS data
-    FROM split
-)
 SELECT response_id, CAST(row_pos AS INT) AS row_pos, company_name, provider,
     coalesce(cells[list_position(head, 'id')], '') AS id,
     coalesce(cells[list_position(head, 'category')], '') AS category,
@@ -19,4 +5,6 @@ SELECT response_id, CAST(row_pos AS INT) AS row_pos, company_name, provider,
     coalesce(cells[list_position(head, 'parameter')], '') AS parameter,
     coalesce(cells[list_position(head, 'research output / data')], '') AS value,
     coalesce(cells[list_position(head, 'source')], '') AS source
-FROM (SELECT * EXCLUDE (data), unnest(data) AS cells, generate_subscripts(data, 1) AS row_pos FROM parted)
+FROM (
+    SELECT response_id, company_name, provider, head, unnest(data) AS cells, generate_subscripts(data, 1) AS row_pos FROM {{markdown_tables}}
+)

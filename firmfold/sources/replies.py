@@ -23,22 +23,26 @@ def _holds_data(line: Column) -> Column:
     return line.rlike(r'(?U)[^\s|:"-]') | has_text
 
 
+def table_lines(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by its table's ``lines``, those that hold ``data``, and each cell's place in a line or -1."""
+    tables = computed_once(responses, lines=F.regexp_extract_all("body", F.lit(_TABLE_LINE), 1))
+    titles = fields(F.lower(F.get("lines", 0)), "|")
+    header = F.transform(titles, lambda title: F.replace(trimmed(title), F.lit("  "), F.lit(" ")))
+    places = [(F.array_position("header", HEADERS[name].lower()) - 1).cast("int").alias(name) for name in CELLS]
+    placed = tables.withColumn("header", header).select(*responses.drop("body").columns, *places, "lines")
+    return placed.withColumn("data", F.filter("lines", lambda line, index: (index > 0) & _holds_data(line)))
+
+
 def markdown_rows(responses: DataFrame) -> DataFrame:
     """One row per data line of the table in ``body``: the other columns, ``row_pos`` and the six cells.
 
     Cells are found by the table's own header, so columns may be reordered; an absent one gives ''.
     """
     others = [name for name in responses.columns if name != "body"]
-    tables = computed_once(responses, lines=F.regexp_extract_all("body", F.lit(_TABLE_LINE), 1))
-
-    titles = fields(F.lower(F.get("lines", 0)), "|")
-    header = F.transform(titles, lambda title: F.replace(trimmed(title), F.lit("  "), F.lit(" ")))
-    places = [(F.array_position("header", HEADERS[name].lower()) - 1).cast("int").alias(name) for name in CELLS]
-    data = F.filter("lines", lambda line, index: (index > 0) & _holds_data(line))
     lines = (
-        tables.withColumn("header", header)
-        .select(*others, *places, "lines")
-        .select(*others, *CELLS, F.posexplode(data).alias("index", "line"))
+        table_lines(responses)
+        .select(*others, *CELLS, F.posexplode_outer("data").alias("index", "line"))
+        .where("line IS NOT NULL")
         .withColumn("cells", fields(F.col("line"), "|"))
     )
     picked = lines.selectExpr(*others, "index + 1 AS row_pos", *(f"get(cells, {name}) AS {name}" for name in CELLS))
