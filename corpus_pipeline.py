@@ -33,7 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, its ``ids`` as little-endian 32-bit integers, with digests of them and of their decoded text."""
+    """Per row, its ``ids`` as little-endian 32-bit integers, with digests of them and of their decoded text.
+
+    Null and empty texts have no ids and decode to nothing. Repeated rows, such as mixed copies, each give a row.
+    """
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return bpe.round_trip(docs).select("doc_id", "n_tokens", *digests, "ids")
 
