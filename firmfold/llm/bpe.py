@@ -14,12 +14,14 @@ import sys
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 from itertools import accumulate, chain, count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,7 +88,6 @@ class PrefixEncoder:
         self.ids = array("I", (model["vocab"][name] for name in names))
         self.word_end = _WORD_END if suffix else ""
         self.fits = _Cache(lambda pair: self._compatible(*divmod(pair, self.n_tokens), self.n_tokens))
-        self.tested = np.full(_PAIR_SLOTS, -1, np.int64)
 
         # A token that merging can never reach is spelled as empty, and stays out of the automaton.
         letters = names[: self.n_letters]
@@ -97,6 +98,11 @@ class PrefixEncoder:
         self.lengths = array("i", map(len, spelled))
         self.suffixes = SuffixAutomaton(spelled)
 
+    @cached_property
+    def tested(self) -> np.ndarray:
+        """The slots of ``_fit_all``, made where they are used."""
+        return np.full(_PAIR_SLOTS, -1, np.int64)
+
     def _compatible(self, left: int, right: int, before: int) -> bool:
         """Whether no merge earlier than ``before`` would reach across the border between two tokens.
 
@@ -282,6 +288,16 @@ def _as_lists(rows: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(rows), "<i4"))
 
 
+@lru_cache(4)
+def _built(definition: str, *kinds: type) -> bytes:
+    return cloudpickle.dumps([kind(definition) for kind in kinds])
+
+
+def _models(rows: DataFrame, tokenizer: str | None, *kinds: type) -> Callable[[], list]:
+    """Give each worker finished models. Building the automaton takes many times the memory that using it does."""
+    return once_per_worker(rows.sparkSession, cloudpickle.loads, _built(read_tokenizer(tokenizer), *kinds))
+
+
 def encode(docs: DataFrame, tokenizer: str | None = None, as_bytes: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, and ``n_tokens``. ``tokenizer`` is the path of its JSON file.
 
@@ -289,10 +305,10 @@ def encode(docs: DataFrame, tokenizer: str | None = None, as_bytes: bool = False
     back, as training loaders read them. Nothing is added, cut or padded, but a special token spelled out
     in a text gets its id. A null or empty text has no ids. Rows are encoded one by one, without a shuffle.
     """
-    encoder = once_per_worker(docs.sparkSession, _TextEncoder, read_tokenizer(tokenizer))
+    models = _models(docs, tokenizer, _TextEncoder)
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        rows = list(encoder().encode(texts.to_pylist()))
+        rows = list(models()[0].encode(texts.to_pylist()))
         return pa.array(rows, pa.binary()) if as_bytes else _as_lists(rows)
 
     encoded = packed(docs, ids=per_slice(ids_of, "binary" if as_bytes else "array<int>", decodable("text")))
@@ -305,18 +321,17 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     Null or no ids give an empty text. An id beyond the vocabulary fails the job.
     """
-    decoder = once_per_worker(encoded.sparkSession, _Decoder, read_tokenizer(tokenizer))
-    decoded = per_slice(lambda ids: decoder().decode(ids), "string", F.col("ids"))
+    models = _models(encoded, tokenizer, _Decoder)
+    decoded = per_slice(lambda ids: models()[0].decode(ids), "string", F.col("ids"))
     return unpacked(packed(encoded, decoded=decoded), "decoded")
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Add what ``encode`` adds with ``as_bytes``, and what ``decode`` then adds.
+    """Add what ``encode`` adds with ``as_bytes``, and what ``decode`` then adds. Repeated rows fare alike.
 
     Chaining the two would give every task two Python workers, each of which comes to hold both models.
     """
-    definition = read_tokenizer(tokenizer)
-    models = once_per_worker(docs.sparkSession, lambda text: (_Decoder(text), _TextEncoder(text)), definition)
+    models = _models(docs, tokenizer, _Decoder, _TextEncoder)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         decoder, encoder = models()

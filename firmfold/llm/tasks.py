@@ -1,5 +1,6 @@
 """Running Python inside Spark's tasks, over Arrow batches and with bounded memory."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
@@ -21,6 +22,14 @@ def slices(batches: Iterator[pa.Array | pa.RecordBatch], rows: int = SLICE_ROWS)
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+        _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    """Workers serve one job after another, and their allocators would keep the largest amount that any needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
