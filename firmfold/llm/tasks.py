@@ -16,6 +16,16 @@ Model = TypeVar("Model")
 # Only so many rows of a batch are Python objects at a time.
 SLICE_ROWS = 256
 
+# A batch is held several times over outside the heap: as vectors, in the socket's buffer and in Python.
+SMALL_BATCH_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python its rows in small batches, unless it has chosen a size. No result changes."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, SMALL_BATCH_BYTES)
+
 
 def slices(batches: Iterator[pa.Array | pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.Array | pa.RecordBatch]:
     """The batches in pieces of at most so many rows."""
