@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All but the
 last return the columns that they were given, extra ones included. An empty table passes through empty.
+
+The same executors serve all stages, and the joins of one leave their heap full for the next. So the stages
+that read texts in Python ask the session for small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +12,13 @@ from pyspark.sql import functions as F
 
 from firmfold.llm import bpe, exact_dedup, mixing, quality, simhash
 from firmfold.llm.queries import SOURCE_WEIGHTS, read_documents
+from firmfold.llm.tasks import use_small_batches
 from firmfold.runtime import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, very short, repetitive or unlike every language. Repeated rows fare alike."""
+    use_small_batches(spark)
     return quality.drop_low_quality(docs)
 
 
@@ -24,6 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose fingerprints are linked, keep the smallest id, and that row once. Null ids rank last."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -37,6 +43,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids and decode to nothing. Repeated rows, such as mixed copies, each give a row.
     """
+    use_small_batches(spark)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return bpe.round_trip(docs).select("doc_id", "n_tokens", *digests, "ids")
 
