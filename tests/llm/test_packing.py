@@ -26,7 +26,7 @@ ODD_TEXTS = [
     None,
     "",
     " \t\n",
-    "It's 3.14, Mr. J̌... À la <|endoftext|> <|ENDOFTEXT|> ΟΔΟΣ a.,b 'S 😀\x1c\x00",
+    "It's 3.14, Mr. J\u030c... A\u0300 la\u00a0<|endoftext|> <|ENDOFTEXT|> ΟΔΟΣ a.,b 'S 😀\x1c\x00",
     "x" * 3000,
 ]
 
@@ -81,7 +81,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 def test_ids_equal_the_library_s_also_while_words_are_being_forgotten(monkeypatch):
     monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 200)
-    parts = [*"aZJ.,'s7 \n\ť̀  Σé<|", " A", "<|endoftext|>", "<|EndOfText|>", "ll", "İ"]
+    parts = [*"aZJ.,'s7 \n\t\u030c\u0300\u00a0\u2000Σé<|", " A", "<|endoftext|>", "<|EndOfText|>", "ll", "İ"]
     draw, encoder = random.Random(3), token_ids._Encoder(Path(path_of()).read_text(encoding="utf-8"))
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(6000)]
     batches = [texts[:1], [""], texts[1:3], *(texts[at : at + 100] for at in range(3, len(texts), 100))]

@@ -117,7 +117,7 @@ def test_a_sum_that_only_seems_zero_makes_no_run(monkeypatch):
 
 def test_the_digests_of_odd_rows_equal_those_of_the_plain_search(spark):
     tied = "a b " * 4 + "-\t" + "é\n" * 8
-    rows = [(1, None), (2, ""), (3, " \r\n"), (4, tied), (4, tied), (None, "no no " * 7), (6, prose(1, 30) * 5)]
+    rows = [(1, None), (2, ""), (3, " \r\n"), (4, tied), (4, tied), (None, "no\u00a0no " * 7), (6, prose(1, 30) * 5)]
     result = run_digests(with_clashing_columns(documents(spark, rows)))
     assert sorted(rows_of(result), key=repr) == sorted((plain_digests(n, words_of(text)) for n, text in rows), key=repr)
     assert run_digests(documents(spark, [])).collect() == []

@@ -59,7 +59,7 @@ def test_groups_equal_those_of_trying_every_edit_however_the_trie_is_cut(spark,
 
 def test_forms_need_twice_the_count_ties_go_by_code_point_and_roots_end_long_chains(spark):
     chain = {"z" * size: 2**size for size in range(1, 40)}
-    counts = {"house": 10, "horse": 19, "table": 5, "fable": 10, "cable": 10, "￮able": 10, "form": 3, "from": 9}
+    counts = {"house": 10, "horse": 19, "table": 5, "fable": 10, "cable": 10, "\uffeeable": 10, "form": 3, "from": 9}
     found = {row[0]: row[1:] for row in rows_of(group_variants(frame(spark, VOCABULARY, [*(counts | chain).items()])))}
     assert found["house"] == (None, "house", 10, 1, None)
     assert found["table"] == ("cable", "cable", 5, 3, 10)
