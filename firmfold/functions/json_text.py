@@ -3,10 +3,10 @@
 Documents are taken apart one level at a time, with every value read as text. So no value of an unexpected
 type spoils its neighbours, and of a repeated key the last value counts.
 
-Spark's parser limits the length of strings, numbers and keys, and the depth of nesting. The first two limits
-are lifted. A valid document that breaks one of the others is *folded* until it keeps them: a long key becomes
-a string value, and what lies too deep becomes the string that spells it. No reader looks for such keys or
-that deep, and ``unfolded`` gives the original back. All of this runs in the JVM, and only for such documents.
+Spark's parser limits the length of strings, numbers and keys, and the depth of nesting. The first limit is
+lifted. A valid document that breaks one of the others is *folded* until it keeps them: a long key or number
+becomes a string value, and so does whatever lies too deep. No reader looks for such keys or numbers, or that
+deep, and ``unfolded`` gives the original back. All of this runs in the JVM, and only for refused documents.
 """
 
 import uuid
@@ -19,19 +19,22 @@ from firmfold.functions.literals import sql_name
 
 _END_MARK = uuid.uuid4().hex
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UNLIMITED = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+_LIFTED = dict.fromkeys(["maxStringLen", "maxNestingDepth"], str(2**31 - 1))
 
-# The limits that no option lifts: on keys, and on the depth of a value that is read as text.
+# No option lifts the limits on keys and on the depth of a value that is read as text. That on numbers is only
+# raised, since reading one takes time that grows with the square of its length.
 _MAX_KEY_BYTES = 50_000
 _MAX_DEPTH = 990
+_MAX_DIGITS = 50_000
 
 # What folded parts lie between. The marks start with code points that Unicode reserves for a program's own use.
 _FOLDED_KEY = '"\ufdd0key":', ',"\ufdd1key"'
-_FOLDED_DEPTH = '"\ufdd0deep', '\ufdd1deep"'
+_FOLDED_VALUE = '"\ufdd0value', '\ufdd1value"'
 
 _IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING = rf'"(?:({_IN_QUOTES})"(?=\s*+:)|{_IN_QUOTES}")'
 _STRING_OR_BETWEEN = rf'(?s)"{_IN_QUOTES}"(?:\s*+:)?|[^"]++|".*+'
+_LONG_NUMBER = rf"(?<![\w.+-])(?=[\d.eE+-]{{{_MAX_DIGITS}}})-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
 _UP_TO_A_BRACKET = rf'(?:[^"\[\]{{}}]++|"{_IN_QUOTES}")*+(?:[\[\]{{}}]|\z)'
 _STRING_LIKE_A_CONTAINER = r'"(?:[\[{]|\\u00[57][bB])'
 
@@ -40,8 +43,8 @@ _ISO_OFFSET = r"(?<=\d:\d\d|\.\d{1,18})(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def from_json(text: Column, data_type: str) -> Column:
-    """Spark's ``from_json`` for standard JSON, with strings and numbers of any length."""
-    return F.from_json(text, data_type, _STRICT | _UNLIMITED)
+    """Spark's ``from_json`` for standard JSON, with strings of any length."""
+    return F.from_json(text, data_type, _STRICT | _LIFTED | {"maxNumLen": str(_MAX_DIGITS)})
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,13 +73,17 @@ def _every_other(parts: Column, change: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(parts, lambda part, at: F.when(at % 2 == 1, change(part)).otherwise(part)), "")
 
 
-def _keys_folded(text: Column) -> Column:
+def _lengths_folded(text: Column) -> Column:
     def folded(token: Column) -> Column:
         as_value = F.concat(F.lit(_FOLDED_KEY[0]), F.rtrim(token, F.lit(":")), F.lit(_FOLDED_KEY[1] + ":"))
-        return F.when((F.octet_length(token) > _MAX_KEY_BYTES) & token.endswith(":"), as_value).otherwise(token)
+        return (
+            F.when(~token.startswith('"'), F.regexp_replace(token, _LONG_NUMBER, "$0".join(_FOLDED_VALUE)))
+            .when((F.octet_length(token) > _MAX_KEY_BYTES) & token.endswith(":"), as_value)
+            .otherwise(token)
+        )
 
     tokens = F.transform(F.regexp_extract_all(text, F.lit(_STRING_OR_BETWEEN), 0), folded)
-    return F.when(F.octet_length(text) > _MAX_KEY_BYTES, F.array_join(tokens, "")).otherwise(text)
+    return F.when(F.octet_length(text) > min(_MAX_KEY_BYTES, _MAX_DIGITS), F.array_join(tokens, "")).otherwise(text)
 
 
 def _depths_folded(text: Column) -> Column:
@@ -101,7 +108,7 @@ def _depths_folded(text: Column) -> Column:
 
     def as_string(part: Column) -> Column:
         escaped = F.regexp_replace(F.regexp_replace(part, r"[\t\n\r]", ""), r'["\\]', r"\\$0")
-        return F.concat(F.lit(_FOLDED_DEPTH[0]), escaped, F.lit(_FOLDED_DEPTH[1]))
+        return F.concat(F.lit(_FOLDED_VALUE[0]), escaped, F.lit(_FOLDED_VALUE[1]))
 
     found = F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0)
     numbered = F.transform(found, lambda piece, number: F.struct(number.alias("number"), piece.alias("text")))
@@ -110,15 +117,15 @@ def _depths_folded(text: Column) -> Column:
 
 def parse_document(text: Column) -> Column:
     """The JSON object or list that a text is, folded if need be; null if it is anything else, or several values."""
-    folded = _once(_keys_folded(text), lambda short: F.when(_can_be_skipped(short), _depths_folded(short)))
+    folded = _once(_lengths_folded(text), lambda short: F.when(_can_be_skipped(short), _depths_folded(short)))
     return F.when(text.rlike(r"\A\s*+[\[{]"), F.coalesce(_only_value(text), _only_value(folded)))
 
 
 def unfolded(value: Column) -> Column:
     """The JSON of a part of a parsed document, as it was before any folding."""
-    parts = F.split(value, "|".join(_FOLDED_DEPTH))
+    parts = F.split(value, "|".join(_FOLDED_VALUE))
     deep = _every_other(parts, lambda part: F.regexp_replace(part, r'\\(["\\])', "$1"))
-    return F.when(value.contains("﷐"), F.regexp_replace(deep, "|".join(_FOLDED_KEY), "")).otherwise(value)
+    return F.when(value.contains("\ufdd0"), F.regexp_replace(deep, "|".join(_FOLDED_KEY), "")).otherwise(value)
 
 
 def text_fields(names: Iterable[str]) -> str:
