@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the same output folder first; nothing was published."""
+
+
+class CallsStoppedError(RuntimeError):
+    """A client ended the run. Every reply until then is in the journal, and a rerun goes on from there."""

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from firmfold.errors import CallsStoppedError
 from firmfold.functions.text import id_number
 from firmfold.operators.collection import CALL, NO_RESPONSE
 from firmfold.operators.grouping import latest, lookup, number_rows
@@ -59,7 +61,8 @@ class Recording:
 
 
 # A live client takes a provider's name and a request, and returns the reply or raises. If what it raises
-# has a number of seconds as its ``retry_after``, the provider is left alone for that long.
+# has a number of seconds as its ``retry_after``, the provider is left alone for that long. By raising
+# SystemExit, say when a budget is spent, it ends the run after the current wave.
 Client = Callable[[str, str], str | None] | Recording
 
 
@@ -90,15 +93,21 @@ def _caller(client: Client, limits: Limits) -> Callable[[Lane, dict], tuple]:
     return replay if isinstance(client, Recording) else send
 
 
-def _called(wave: DataFrame, lanes: int, client: Client, limits: Limits) -> DataFrame:
-    """A wave's calls with their replies. Each ``lane`` is one task, in which no provider holds up another."""
+def _send(wave: DataFrame, lanes: int, client: Client, limits: Limits, columns: list[str], folder: str) -> None:
+    """Make a wave's calls and journal them. Each ``lane`` is one task, in which no provider holds up another."""
     make_call, reply_type = _caller(client, limits), StructType.fromDDL(_REPLY)
-    arrow_type = to_arrow_type(reply_type)
-
-    def timed(lane: Lane, call: dict) -> tuple:
-        return *make_call(lane, call), datetime.now(UTC).replace(tzinfo=None)
+    arrow_type, stops = to_arrow_type(reply_type), wave.sparkSession.sparkContext.accumulator(0)
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stopped = Event()
+
+        def timed(lane: Lane, call: dict) -> tuple | None:
+            try:
+                return None if stopped.is_set() else (*make_call(lane, call), datetime.now(UTC).replace(tzinfo=None))
+            except (SystemExit, KeyboardInterrupt):
+                stopped.set()
+                return None
+
         with ExitStack() as stack:
             pools, lane_of = defaultdict(lambda: stack.enter_context(ThreadPoolExecutor(limits.threads))), {}
             for batch in batches:
@@ -108,9 +117,14 @@ def _called(wave: DataFrame, lanes: int, client: Client, limits: Limits) -> Data
                         lane_of[provider] = Lane(limits.rate_of(provider), call["lane"], lanes)
                     replies.append(pools[provider].submit(timed, lane_of[provider], call))
                 yield batch.append_column("reply", pa.array([reply.result() for reply in replies], arrow_type))
+        stops.add(int(stopped.is_set()))
 
-    schema = StructType(list(wave.schema)).add("reply", reply_type)
-    return wave.repartitionById(lanes, "lane").mapInArrow(in_task, schema).select("*", "reply.*")
+    with_reply = StructType(list(wave.schema)).add("reply", reply_type)
+    called = wave.repartitionById(lanes, "lane").mapInArrow(in_task, with_reply)
+    entries = called.where("reply IS NOT NULL").select("*", "reply.*").select(*columns)
+    entries.write.options(**_TASK_BY_TASK).parquet(folder, "append")
+    if stops.value:
+        raise CallsStoppedError(f"the client ended the run; the replies so far are in {folder}")
 
 
 def _waves(calls: DataFrame, count: int, first_id: int, limits: Limits) -> Iterator[tuple[DataFrame, int]]:
@@ -149,8 +163,7 @@ def ask(requests: DataFrame, client: Client, journal: str | None = None, stage:
     if isinstance(client, Recording):
         calls = client.replies_to(calls, stage)
     for wave, lanes in _waves(calls, count, first_id, limits):
-        replies = _called(wave, lanes, client, limits).select(*schema.names)
-        replies.write.options(**_TASK_BY_TASK).parquet(folder, "append")
+        _send(wave, lanes, client, limits, schema.names, folder)
 
     entries = spark.read.schema(schema).parquet(folder).join(due, "call_key", "left_semi")
     settled = latest(entries, ["call_key"], F.struct(F.col("outcome") == ANSWERED, "call_id", "received_at"))

@@ -46,7 +46,7 @@ def _replayed(numbered: DataFrame, recording: DataFrame, body_bytes: int | None)
     """Each URL's latest outcome in a recording, as if fetched now. A URL that isn't there is unreachable."""
     if body_bytes is not None:
         start = F.make_valid_utf8(F.substring(F.col("body").cast("binary"), 1, body_bytes).cast("string"))
-        cut = F.when(F.octet_length("body") > body_bytes, F.regexp_replace(start, r"�\z", ""))
+        cut = F.when(F.octet_length("body") > body_bytes, F.regexp_replace(start, r"\ufffd\z", ""))
         recording = recording.withColumn("body", cut.otherwise(F.col("body")))
     newest = latest(recording, ["url"], F.struct("probed_at", "probe_id")).drop("probe_id")
     error = F.when(F.isnull("probed_at"), "network").otherwise(F.col("error"))

@@ -1,7 +1,8 @@
 """Streams that keep the golden, payload and candidate tables current.
 
 Each key's winner so far is kept in Spark's state store. A batch looks up its own keys there and writes
-their new rows; it reads nothing of the stored table, so its cost doesn't grow with the history.
+their new rows; it reads nothing of the stored table, so its cost doesn't grow with the history. Stored rows
+are read only when the output folder joins up its small parts, once in a few dozen batches.
 
 None of the streams has a watermark: rows come months late and must still count. Winners are chosen by
 aggregates that are independent of order, so the tables don't depend on how the stream was cut.

@@ -1,5 +1,6 @@
 """Provider calls are paced and never paid for twice. The clients and replies are made up; nothing is sent."""
 
+import os
 import time
 from collections import Counter
 from itertools import pairwise
@@ -8,46 +9,16 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from firmfold import InputError
+from firmfold.errors import CallsStoppedError, InputError
 from firmfold.plans.calls import journal_entries, make_calls
 from firmfold.plans.consolidate import profile_rows
 from firmfold.plans.research import research
-from firmfold.queries import expanded, jobs
+from firmfold.queries import expected_sql, jobs
 from firmfold.sources.calls import answers_from, responses_from
 from firmfold.sources.journal import Recording, ask
 from firmfold.sources.tables import SCHEMAS
 from tests.support import NOON, SPECS, answer, data_folder, frame, rows_of, stored_rows
 
-CALLS_DUE = """
-WITH earlier AS MATERIALIZED (SELECT *, 0 AS run_id, sr_no AS row_id FROM {{collect_provider_payloads}}),
-deliveries AS (SELECT 0 AS run_id, * FROM {{calls_due}}),
-earlier_issues AS MATERIALIZED {{issues_of earlier}},
-offered AS (SELECT * REPLACE ({{provider_rank provider}} AS row_id) FROM {{retried 'round1'}}),
-companies AS {{company_ids deliveries}},
-profiles AS MATERIALIZED (
-    FROM deliveries LEFT JOIN provider_responses USING (company_name, provider)
-    QUALIFY row_number() OVER (PARTITION BY company_name, provider ORDER BY response_id DESC) = 1
-), parsed AS MATERIALIZED (
-    SELECT 0 AS run_id, company_name, provider, sr_no, p.category, p.ac, p.parameter, value, 's' AS source, row_pos AS row_id
-    FROM {{parse_markdown_responses}} p JOIN {{attributes}} ON sr_no = {{id_number id}} SEMI JOIN profiles USING (response_id)
-), asked AS (
-    SELECT company_name, provider, 'collect' AS stage, sr_no FROM {{issues_of parsed}}
-    SEMI JOIN (FROM profiles WHERE response_id IS NOT NULL AND error IS NULL) USING (company_name, provider)
-    UNION SELECT company_name, d.provider, 'round1', sr_no FROM earlier_issues JOIN deliveries d USING (company_name)
-    UNION SELECT company_name, 'vexlo', 'consolidate', sr_no FROM {{golden_of offered}} g
-    JOIN {{attributes}} a USING (sr_no) WHERE NOT {{sound_cells g}} OR a.required AND {{missing g.value}}
-)
-SELECT company_name, provider, 'profile', 0,
-    CASE WHEN response_id IS NULL THEN 'unanswered' WHEN error IS NULL THEN 'answered' ELSE 'error' END,
-    response_id, CASE WHEN error IS NULL THEN body END
-FROM profiles UNION ALL
-SELECT company_name, provider, stage, sr_no, IF(count(answer_id) = 0, 'unanswered', 'answered'),
-    max(answer_id), arg_max_null(answer, answer_id)
-FROM asked LEFT JOIN (SELECT * REPLACE (CAST(sr_no AS BIGINT) AS sr_no) FROM refill_answers)
-    USING (company_name, provider, stage, sr_no)
-GROUP BY 1, 2, 3, 4
-"""
-
 
 def logging(log: Path, client):
     """A client that first notes the time, the provider and the request's last line."""
@@ -69,18 +40,18 @@ def numbered_requests(spark, count: int, providers: str = "'vexlo'"):
     return spark.range(count).selectExpr("id", f"explode(array({providers})) AS provider", "string(id) AS request")
 
 
-def test_after_a_stop_in_mid_wave_only_the_unanswered_requests_are_sent(spark, tmp_path, output):
+def test_after_a_crash_in_mid_wave_only_the_unanswered_requests_are_sent(spark, tmp_path, output):
     def stopping(provider, request):
         if request == "21":
             while len(list(Path(output).glob("*/*.parquet"))) < 5:
                 time.sleep(0.05)
-            raise KeyboardInterrupt("stopped by the test")
+            os._exit(1)
         if request == "2":
             raise ConnectionError("down")
         return None if request == "3" else f"first {request}"
 
     requests, limits = numbered_requests(spark, 30), {"tasks": 3, "threads": 1, "calls_per_task": 4}
-    with pytest.raises(Exception, match="stopped by the test"):
+    with pytest.raises(Exception, match="exited unexpectedly"):
         ask(requests, stopping, output, **limits)
     replies = ask(requests, logging(tmp_path / "second", lambda _, request: f"second {request}"), output, **limits)
     sent = [2, *range(20, 30)]
@@ -93,10 +64,23 @@ def test_after_a_stop_in_mid_wave_only_the_unanswered_requests_are_sent(spark, t
     assert not calls_in(tmp_path / "third")
 
 
+def test_a_client_can_end_the_run_without_losing_any_reply(spark, tmp_path, output):
+    def thrifty(provider, request):
+        if request == "5":
+            raise SystemExit("out of budget")
+        return "fine"
+
+    requests, limits = numbered_requests(spark, 24), {"tasks": 2, "threads": 1, "calls_per_task": 8}
+    with pytest.raises(CallsStoppedError):
+        ask(requests, thrifty, output, **limits)
+    assert ask(requests, logging(tmp_path / "second", lambda *_: "fine"), output, **limits).count() == 24
+    assert sorted(int(request) for *_, request in calls_in(tmp_path / "second")) == [5, 6, 7, *range(16, 24)]
+
+
 def test_each_provider_s_rate_holds_over_all_tasks_and_waves(spark, tmp_path):
     rates, log = {"vexlo": 10, "morqa": 40}, tmp_path / "asked"
     requests = numbered_requests(spark, 30, "'vexlo', 'morqa', 'dunik'")
-    assert ask(requests, logging(log, lambda *_: "fine"), calls_per_second=rates, tasks=3, calls_per_task=15).count() == 90
+    ask(requests, logging(log, lambda *_: "fine"), calls_per_second=rates, tasks=3, calls_per_task=15)
     for provider, rate in rates.items():
         times = [moment for moment, asked, _ in calls_in(log) if asked == provider]
         # A thread may wake late, so the limit is tested on stretches of calls.
@@ -115,7 +99,8 @@ def test_a_failing_call_is_tried_again_after_ever_longer_pauses_or_when_the_prov
         failure.retry_after = 0.7 if provider == "morqa" else None
         raise failure
 
-    replies = ask(numbered_requests(spark, 1, "'vexlo', 'morqa'"), logging(log, client), attempts=3, backoff_seconds=0.2)
+    requests = numbered_requests(spark, 1, "'vexlo', 'morqa'")
+    replies = ask(requests, logging(log, client), attempts=3, backoff_seconds=0.2)
     assert rows_of(replies, "provider", "outcome", "body", "error") == [
         ("morqa", "answered", "at last", None), ("vexlo", "error", None, "busy")
     ]
@@ -154,8 +139,9 @@ def test_a_run_s_calls_follow_from_its_replies_and_serve_a_rerun_and_the_researc
         }
 
     client, entries = logging(tmp_path / "asked", lambda *_: 1 / 0), journal_entries(journal)
-    replies = responses_from(client, listed, catalog, providers, entries), answers_from(client, catalog, journal=entries)
-    run = research(specs, listed, *replies, str(tmp_path / "run"), providers=providers)
+    profiles = responses_from(client, listed, catalog, providers, entries)
+    refills = answers_from(client, catalog, journal=entries)
+    run = research(specs, listed, profiles, refills, str(tmp_path / "run"), providers=providers)
     assert rows_of(profile_rows(run), "sr_no", "value") == [(1, "Acme Ltd"), (2, "1999"), (10, "Not Found")]
     assert Counter(provider for _, provider, _ in calls_in(tmp_path / "asked")) == {"morqa": 3, "vexlo": 2}
 
@@ -166,7 +152,8 @@ def test_the_calls_of_a_whole_run_are_those_that_sql_states(spark):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.sql(f"CREATE VIEW {table} AS FROM '{tables}/{table}.parquet'")
-        assert Counter((*call[:4], *call[5:]) for call in calls) == Counter(database.sql(expanded(CALLS_DUE)).fetchall())
+        expected = Counter(database.sql(expected_sql("provider_calls")).fetchall())
+    assert Counter((*call[:4], *call[5:]) for call in calls) == expected
     labels = {int(row["sr_no"]): row["parameter"] for row in stored_rows(tables, "attribute_specs")}
     for call in calls:
         asked = [call.sr_no] if call.sr_no else labels

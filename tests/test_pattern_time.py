@@ -87,11 +87,11 @@ def test_hostile_patterns_give_right_verdicts_on_whole_cells_or_are_bad_rules(sp
 
 
 def test_an_attribute_s_hostile_pattern_is_reported_and_fails_no_value(spark):
-    listed = [spec(1, "name", regex_pattern=HOSTILE), spec(2, "category", regex_pattern=r"(?!x)"), spec(3, "short_name")]
+    listed = [spec(1, "name", regex_pattern=HOSTILE), spec(2, "category", regex_pattern=r"(?!x)"), spec(3, "z")]
     catalog, cell = Catalog.of(frame(spark, "attribute_specs", listed)), "a" * 100 + "!c"
     rows = frame(spark, "candidate_rows", [candidate(1, "1", cell), candidate(2, "2", "x")])
     with pytest.warns(UserWarning, match="takes too long"):
         assert rows_of(field_issues(rows, catalog), "sr_no", "issue") == [(2, "regex mismatch")]
-        errors = wide_record_errors(sheet_of(spark, [{"name": cell, "category": "x"}]), catalog)
+        errors = wide_record_errors(sheet_of(spark, [{"name": cell, "category": "x", "z": "x"}]), catalog)
     assert rows_of(errors, "message") == [("Category: regex mismatch",)]
     assert catalog.bad_patterns() == {"name": "too slow"}

@@ -115,7 +115,7 @@ def test_uploaded_sheets_are_mapped_by_their_own_headers_and_judged_apart(spark,
         (0, "incorporation_year", 2, 1, 2), (1, "incorporation_year", 1, 1, 1), (1, "net_margin_pct", 1, 0, None)
     ]
     assert rows_of(folder.table("files"), "upload_id", "unmapped_headers") == [(0, ["Colour"]), (1, []), (2, [])]
-    assert folder.report == {"files": 3, "files_without_records": 1, "files_without_core_columns": 3}
+    assert folder.report == {"files": 3, "files_without_records": 1, "files_without_core_columns": 3, "bad_rules": {}}
 
 
 def test_cells_of_a_hundred_thousand_entries_are_judged_to_their_end(spark):
