@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import regex
 
-# So many paths may meet before a pattern counts as too ambiguous, among so many situations examined.
+# So many paths may meet before a pattern counts as too ambiguous. The proof is given up after so many steps.
 _MAX_PATHS = 16
-_MAX_SITUATIONS = 1000
+_MAX_STEPS = 50_000
 # Counted repetitions above this are examined as if they had no upper limit.
 _MAX_UNROLLED = 32
 
@@ -164,13 +164,14 @@ def backtracks_linearly(shape: Choice, at_start: bool, to_end: bool) -> bool:
         return row
 
     graph = _Paths(Choice([[*([] if at_start else [_ANY_TEXT]), Choice(list(map(needed, shape.rows)))]]))
-    seen, waiting = set(), [graph.reached(graph.start, True)]
+    seen, waiting, steps = set(), [graph.reached(graph.start, True)], 0
     while waiting:
         if (situation := frozenset((paths := waiting.pop()).items())) not in seen:
             seen.add(situation)
-            if len(seen) > _MAX_SITUATIONS or max(paths.values(), default=0) > _MAX_PATHS:
+            if steps > _MAX_STEPS or max(paths.values(), default=0) > _MAX_PATHS:
                 return False
-            waiting += graph.after_any_character(paths)
+            waiting += (outcomes := graph.after_any_character(paths))
+            steps += len(paths) * len(outcomes)
     return True
 
 

@@ -38,6 +38,9 @@ _ANCHORED = {"anywhere": "(?:{})", "start": r"\A(?:{})", "whole": r"\A(?:{})\z"}
 # Why a pattern may be a bad rule.
 MALFORMED, TOO_SLOW = "malformed", "too slow"
 
+# Compiling spells counted repetitions out. A pattern that would grow beyond this size counts as malformed.
+_MAX_UNROLLED_SIZE = 200_000
+
 # In a trial, a task may spend so many seconds of processor time, and so many more for each text and character.
 TRIAL_SECONDS = 2.0
 _SECONDS_PER_TEXT = 1e-4
@@ -160,6 +163,21 @@ def _repeats_a_group(pattern: str) -> bool:
     return bool(re.search(r"\)\s*[*+]", skeleton))
 
 
+def _unrolled_size(pattern: str) -> int:
+    """About how many characters and classes a pattern has once each part is repeated as often as it must be."""
+    skeleton = _TOKEN.sub(lambda token: {"repeat": token[0], "group": "("}.get(token.lastgroup, "_"), pattern)
+    sizes, last = [0], 0
+    for token in re.finditer(r"\{(\d+)[^}]*\}|.", skeleton, re.DOTALL):
+        if token[0] == "(":
+            sizes.append(0)
+        elif token[1]:
+            sizes[-1] += last * max(int(token[1]) - 1, 0)
+        else:
+            last = sizes.pop() if token[0] == ")" and len(sizes) > 1 else 1
+            sizes[-1] += last
+    return sum(sizes)
+
+
 def _without_backtracking(pattern: str) -> str | None:
     """A pattern such as ``a+(,a+)*`` with a repetition that never gives an item back; None for other shapes.
 
@@ -203,11 +221,13 @@ def stored_pattern(
     """A user's pattern, ready to test cells of any length; None if it is malformed."""
     ready = anchored(pattern, anchor, ignore_case).removeprefix(_FLAGS)
     try:
+        if _unrolled_size(pattern) > _MAX_UNROLLED_SIZE:
+            return None
         for spelling in (pattern, ready):
             regex.compile(spelling)
         shape = shape_of(pattern, ignore_case)
         linear = shape and (_in_jvm(spark, pattern, shape, anchor, ignore_case) or _by_automaton(spark, shape, anchor))
-    except (regex.error, RecursionError):
+    except (regex.error, ValueError, KeyError, RecursionError):
         return None
     return linear or _outside_jvm(spark, ready, by_automaton=False)
 

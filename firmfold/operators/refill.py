@@ -5,6 +5,7 @@ in the company's other deliveries, so retries work on the few open slots and not
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,8 @@ Answers = DataFrame | Callable[[str, DataFrame], DataFrame]
 
 ANSWER_KEYS = ("company_name", "asked", "sr_no")
 
+REPAIR_STAGE = "consolidate"
+
 _COMPANY_IN_RUN = ["run_id", "company_name"]
 
 
@@ -214,15 +217,20 @@ def placeholder_rows(failed_calls: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def repair(chosen: DataFrame, answers: Answers, catalog: Catalog, provider: str = PROVIDERS[0]) -> DataFrame:
-    """Replace consolidated rows that break the row contract by ``provider``'s 'consolidate' answers."""
+def _with_own_issues(chosen: DataFrame, catalog: Catalog) -> DataFrame:
     issue = F.coalesce(cell_fault(), F.when(required_gap(), REQUIRED_MISSING))
-    checked = catalog.join(chosen, "required", *LABELS).withColumn("own_issues", issue)
+    return catalog.join(chosen, "required", *LABELS).withColumn("own_issues", issue)
 
-    def questions() -> DataFrame:
-        return checked.where("own_issues IS NOT NULL").withColumn("provider", F.lit(provider))
 
-    offered = latest_answers(answers, "consolidate", questions).where(F.col("asked") == provider).select(
+def repair_questions(chosen: DataFrame, catalog: Catalog, provider: str) -> DataFrame:
+    """The consolidated rows that break the row contract, as questions to a provider."""
+    return _with_own_issues(chosen, catalog).where("own_issues IS NOT NULL").withColumn("provider", F.lit(provider))
+
+
+def repair(chosen: DataFrame, answers: Answers, catalog: Catalog, provider: str = PROVIDERS[0]) -> DataFrame:
+    """Replace consolidated rows that break the row contract by ``provider``'s answers of the ``REPAIR_STAGE``."""
+    checked, questions = _with_own_issues(chosen, catalog), partial(repair_questions, chosen, catalog, provider)
+    offered = latest_answers(answers, REPAIR_STAGE, questions).where(F.col("asked") == provider).select(
         "company_name", "sr_no", F.when(is_blank("answer"), NOT_FOUND).otherwise(trimmed("answer")).alias("answer")
     )
     joined = checked.join(offered, ["company_name", "sr_no"], "left")

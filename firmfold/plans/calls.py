@@ -11,7 +11,7 @@ from firmfold.functions.providers import provider_rank, requested_providers
 from firmfold.model import PROVIDERS
 from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls
 from firmfold.operators.golden import golden_record
-from firmfold.operators.refill import repair
+from firmfold.operators.refill import REPAIR_STAGE, repair_questions
 from firmfold.runtime import staged
 from firmfold.sinks.folder import OutputFolder
 from firmfold.sources.calls import as_answers, as_responses, ask_for_attributes, ask_for_profiles
@@ -53,7 +53,8 @@ def make_calls(
     for number in range(1, retry_limit + 1):
         calls = staged(retry_calls(calls, answers, catalog, number))
     offered = call_rows(calls).withColumn("row_id", provider_rank(providers))
-    repair(golden_record(offered, catalog, calls.select("company_name").distinct()), answers, catalog, providers[0])
+    chosen = golden_record(offered, catalog, calls.select("company_name").distinct())
+    answers(REPAIR_STAGE, repair_questions(chosen, catalog, providers[0]))
 
     made = reduce(DataFrame.unionByName, (rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items()))
     columns = ["stage", "sr_no", "request", "outcome", "recorded_id", "body AS reply", "error", "received_at"]

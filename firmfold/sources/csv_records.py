@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         line.alias("line"),
-        line.rlike(r"[^\r]").alias("filled"),
+        (F.ltrim(line, F.lit("\r")) != "").alias("filled"),
         (quoted & ends_inside_quotes(line, ",")).alias("from_outside"),
         (~quoted | ends_inside_quotes(F.concat(F.lit('"'), line), ",")).alias("from_inside"),
     )

@@ -65,6 +65,12 @@ def test_the_automaton_agrees_with_a_backtracking_engine_on_random_patterns():
         assert found == [bool(re.search(made, text)) for text in texts], made
 
 
+def test_preparing_a_pattern_is_bounded_too(spark):
+    assert patterns.stored_pattern(spark, "((a{999}){999}){999}", "whole") is None
+    assert not patterns.stored_pattern(spark, r"\d{99}-\d{99}-\d{99}-\d{99}", "whole").on_heap
+    assert patterns.stored_pattern(spark, "|".join(f"{n * n:x}" for n in range(2000)), "anywhere").on_heap
+
+
 def test_the_given_attribute_patterns_all_stay_in_the_jvm(spark):
     assert not any(pattern.on_heap for pattern in read_catalog(spark, data_folder("sf0.001")).patterns.values())
 

@@ -56,9 +56,7 @@ def test_upserting_thousands_of_scattered_keys_reads_the_same_few_bytes_of_a_ten
         assert rows_of(stamps) == [(JANUARY, JANUARY, size - 3000), (JANUARY, FEBRUARY, 3000)]
 
 
-def test_a_merge_reads_the_row_groups_of_its_own_companies_while_the_table_grows_tenfold(
-    spark, catalog, tmp_path, monkeypatch
-):
+def test_a_merge_reads_the_row_groups_of_its_own_companies_while_the_table_grows_tenfold(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder_module, "SMALL_TABLE_BYTES", 0)
     schema, keys, costs = "company string, attribute bigint, value string", ["company", "attribute"], []
 
@@ -80,6 +78,23 @@ def test_a_merge_reads_the_row_groups_of_its_own_companies_while_the_table_grows
     assert 100_000 < costs[1] < 1.5 * costs[0]
 
 
+def test_looking_companies_up_by_key_reads_no_more_of_a_tenfold_table(spark, tmp_path, name):
+    costs = []
+    for size in (50_000, 500_000):
+        records = spark.range(0, size, 1, 2).selectExpr("id AS company_id", "md5(string(id)) AS name")
+        folder = OutputFolder(spark, str(tmp_path / str(size)))
+        for rows, now in [(records, JANUARY), (records.where("company_id < 9"), MARCH)]:
+            with folder.commit() as change:
+                change.upsert_stamped(WIDE_TABLE, rows, ["company_id"], now)
+                change.expose(WIDE_TABLE, f"{name}_{size}")
+        with settings(spark, COUNTED_READS):
+            before = bytes_read(spark)
+            found = rows_of(spark.sql(f"SELECT * FROM {name}_{size} WHERE company_id IN (7, {size // 2})"))
+            costs.append(bytes_read(spark) - before)
+        assert [row[2:] for row in found] == [(JANUARY, MARCH), (JANUARY, JANUARY)]
+    assert costs[1] < 1.5 * costs[0]
+
+
 def test_a_search_for_more_keys_than_a_filter_can_list_finds_them_all_the_same(spark):
     stored, wanted = spark.range(100), spark.range(0, 100, 20)
     for limit in (4, 5):
