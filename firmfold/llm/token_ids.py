@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,10 @@ ID_BYTES = 4
 # A worker remembers the ids of so many words, of at most so many bytes each. The less used half then goes.
 REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 48
-_TEXTS_AT_ONCE = 1024
-_WORDS_PER_CALL = 512
+_TEXTS_AT_ONCE = 2048
+
+# A word of these letters is already normal and in one piece, so it goes straight to the tokenizer's model.
+_PLAIN_WORD = re.compile(" ?([a-zß-öø-ÿ]+)")
 
 # This pattern drops white space and never joins a letter to a full stop or comma.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,18 +51,16 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data[data - ord("\t") <= ord("\r") - ord("\t")] = ord(" ")
     starts = np.append(data == ord(" "), True)
     data[1:-1][starts[:-3] & (data[1:-1] - ord("A") < 26) & (data[2:] < 0x80)] += ord("a") - ord("A")
-    starts[1:-1] |= (data[:-1] - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    # In UTF-8, all characters that start with the byte C3 are letters, apart from × and ÷.
+    stops = 2 + np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(",")))
+    ends_accented = (data[stops - 2] == 0xC3) & ~np.isin(data[stops - 1], list("×÷".encode()))
+    starts[stops[(data[stops - 1] - ord("a") < 26) | ends_accented]] = True
     starts[borders] = True
     offsets = np.flatnonzero(starts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
     return words, offsets.searchsorted(borders)
 
 
-def _packed(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = (np.append(0, np.cumsum(sizes)) * ID_BYTES).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-
-
 class _Encoder:
     """A tokenizer with the ids of the words that it has seen, kept in Arrow arrays rather than Python objects."""
 
@@ -69,26 +69,27 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.alphabet = self.tokenizer.model, {}
+        for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256))) if self.by_word else ():
+            self.alphabet[ord(letter)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
         self.words, self.ids, self.uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self.by_word:
-            whole = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-            return pa.array([np.array(ids, "<u4").tobytes() for ids in whole], pa.binary())
+            return pa.array(map(self._ids_of, texts.to_pylist()), pa.binary())
         words, borders = _cut(texts)
         numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
         numbers = numbered.indices[len(self.words) :]
         new = numbered.dictionary[len(self.words) :]
-        calls = (new[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays(list(chain([self.ids], map(self._ids_of, calls))))
+        ids = pa.concat_arrays([self.ids, pa.array(map(self._ids_of, new.to_pylist()), pa.binary())])
         self._remember(numbered.dictionary, ids, np.bincount(numbers, minlength=len(ids)))
         per_text = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), ids.take(numbers))
         return pc.binary_join(per_text, pa.scalar(b""))
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return _packed(np.array(encoded.ids, "<u4"), sizes)
+    def _ids_of(self, text: str) -> bytes:
+        if self.by_word and (plain := _PLAIN_WORD.fullmatch(text)):
+            return array("I", [token.id for token in self.model.tokenize(plain[1].translate(self.alphabet))]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _remember(self, words: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
         uses[: len(self.uses)] += self.uses
