@@ -58,15 +58,14 @@ def scales(n_words: int, min_repeats: int) -> Iterator[Scale]:
         nearest = window - block + 1
 
 
-def _occurrences(words: np.ndarray, starts: np.ndarray, scale: Scale) -> tuple[np.ndarray, np.ndarray]:
-    """Each distance at which a block has no mismatch, with the block's index in ``starts``; sorted that way."""
+def _occurrences(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, scale: Scale) -> np.ndarray:
+    """For each of a scale's distances and each block: whether it recurs there, before the end of its text."""
     offsets, step = np.arange(scale.window)[:, None], max(_NUMBERS_AT_ONCE // scale.window, 1)
-    found = [np.empty(0, np.int64)]
+    recurs = offsets[scale.nearest : scale.window - scale.block + 1] <= ends - starts - scale.block
     for first in range(0, len(starts), step):
         windows = words.take(starts[first : first + step] + offsets, mode="clip")
-        distances, blocks = np.nonzero(squared_differences(windows, scale.block)[scale.nearest :] == 0)
-        found.append((distances + scale.nearest) * len(starts) + blocks + first)
-    return np.divmod(np.sort(np.concatenate(found)), max(len(starts), 1))
+        recurs[:, first : first + step] &= squared_differences(windows, scale.block)[scale.nearest :] == 0
+    return recurs
 
 
 @dataclass(frozen=True)
@@ -116,14 +115,12 @@ class _Finder:
         sizes = np.diff(bounds)
         n_blocks = np.where(sizes >= scale.nearest * self.min_repeats, (sizes - scale.nearest) // scale.block, 0)
         owners, numbers = spelled_out(np.zeros_like(sizes), n_blocks)
-        distances, blocks = _occurrences(words, bounds[owners] + numbers * scale.block, scale)
-        hits = np.array([owners[blocks], numbers[blocks] * scale.block, distances])
-        hits = hits[:, hits[1] + scale.block + distances <= sizes[hits[0]]]
-
-        steps = np.diff(hits, prepend=-1, append=-1)
-        borders = np.flatnonzero((steps.T != [0, scale.block, 0]).any(axis=1))
-        texts, firsts, distances = hits[:, borders[:-1]]
-        lasts = hits[1, borders[1:] - 1] + scale.block
+        recurs = _occurrences(words, bounds[owners] + numbers * scale.block, bounds[owners + 1], scale)
+        joined = np.zeros((len(recurs), len(owners) + 1), bool)
+        joined[:, 1:-1] = recurs[:, :-1] & recurs[:, 1:] & (numbers[1:] > 0)
+        (rows, openers), (_, closers) = np.nonzero(recurs & ~joined[:, :-1]), np.nonzero(recurs & ~joined[:, 1:])
+        texts, distances = owners[openers], rows + scale.nearest
+        firsts, lasts = numbers[openers] * scale.block, (numbers[closers] + 1) * scale.block
         longest = lasts - firsts + 2 * (scale.block - 1) + distances
         promising = longest >= np.maximum(self.min_words, self.min_repeats * distances)
         return np.column_stack([texts, firsts, lasts, distances])[promising].tolist()
