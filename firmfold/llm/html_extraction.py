@@ -5,7 +5,7 @@ which a logistic model learns from labelled pages. Its features are the token's
 title and the densest prose, the nearest telling class word, and whether its container opens with a signature.
 One linear scan then finds the contiguous region with the highest sum, and its blocks are kept whole.
 
-That a page declares an ``<article>`` serves only to label it for learning; no feature looks at it.
+That a page declares an ``<article>`` serves to label it for learning. Lying inside it is no feature.
 """
 
 import math
@@ -133,10 +133,11 @@ def _inherited_hints(page: Page, spared: Sequence[Element] = ()) -> dict[Element
     return hints
 
 
-def _densest_containers(page: Page) -> list[Element]:
+def _densest_containers(page: Page, signed: set[Element]) -> list[Element]:
     """The container with the most prose of its own, and its like-named siblings.
 
-    Sibling divs that hold bare text stand in for paragraphs, so they count together.
+    Sibling divs that hold bare text stand in for paragraphs, so they count together. Siblings without
+    a class belong together only beneath a title of their own, and not if they are ``signed``.
     """
     sizes, members, hints = Counter(), {}, _inherited_hints(page)
     for token in filter(_prose_words, page.tokens):
@@ -147,8 +148,14 @@ def _densest_containers(page: Page) -> list[Element]:
         sizes[part] += token.n_words * (2 if container.holds_title else share)
         members.setdefault(part, {})[container] = None
     parts = list(members[max(sizes, key=sizes.get)]) if sizes else page.elements[:1]
-    _, name, classes = family = _family(parts[0])
-    return [part for part in page.elements if _family(part) == family] if name == "section" or classes else parts
+    parent, name, classes = family = _family(parts[0])
+    siblings = [part for part in page.elements if _family(part) == family]
+    if name == "section" or classes:
+        return siblings
+    if name == "div" and parent.holds_title and parent.name not in _WHOLE_PAGE and not parts[0].holds_title:
+        apart = {part for part in siblings if part in signed or part.hint} - set(parts)
+        return [part for part in siblings if part not in apart and part.start >= parts[0].start]
+    return parts
 
 
 def _with_ancestors(element: Element | None) -> Iterator[Element]:
@@ -161,7 +168,11 @@ def _title(page: Page, first: int, last: int) -> Element | None:
     """The heading that opens the prose between two tokens: an h1 if one does, or else the nearest before it."""
     headings = [part for part in page.elements if part.name in HEADINGS and not part.furniture and part.start < last]
     before = [part for part in headings if part.start < first]
-    for heading in [part for part in before if part.name == "h1"][-1:] + before[-1:]:
+    candidates = [part for part in before if part.name == "h1"][-1:] + before[-1:]
+    # An h1 that a menu parts from a later heading names the site.
+    if candidates and not all(map(_is_shown, page.tokens[candidates[0].end : candidates[-1].start])):
+        candidates.reverse()
+    for heading in candidates:
         around = heading.container.parent if heading.container.name in ("header", "hgroup") else heading.container
         is_near = sum(map(_prose_words, page.tokens[heading.end : first])) <= _WORDS_AFTER_TITLE
         encloses = last < around.end and around.name not in _WHOLE_PAGE
@@ -194,25 +205,29 @@ def _places(page: Page, densest: list[Element]) -> list[str]:
     return places + ["elsewhere"] * (len(page.tokens) - len(places))
 
 
-def _signed_containers(page: Page, spared: Sequence[Element]) -> set[Element]:
-    """The divs that open with a line of a few words and go on with more, as comments do, and all within them."""
+def _signed_divs(page: Page) -> set[Element]:
+    """The divs that open with a line of a few words and go on with more, as comments do."""
     shown = [(span.start, len(text.split())) for span, text in _blocks(page.tokens)]
-    signed, spared, following = set(), set(spared), 0
+    signed, following = set(), 0
     for element in page.elements:
         while following < len(shown) and shown[following][0] <= element.start:
             following += 1
         opening = shown[following][1] if following < len(shown) else 0
-        is_plain = element.name == "div" and not element.heading_words and element not in spared
-        if element.parent in signed or (is_plain and opening <= _SIGNATURE_WORDS and opening < element.n_words):
+        is_plain = element.name == "div" and not element.heading_words
+        if is_plain and opening <= _SIGNATURE_WORDS and opening < element.n_words:
             signed.add(element)
     return signed
 
 
 def token_features(page: Page) -> list[tuple[str, ...]]:
     """The features of each token. The elements around the densest prose wrap the page, so their names say nothing."""
-    densest = _densest_containers(page)
+    signed = _signed_divs(page)
+    densest = _densest_containers(page, signed)
     wrappers = [*densest, *_with_ancestors(densest[0])]
-    hints, signed = _inherited_hints(page, wrappers), _signed_containers(page, wrappers)
+    hints, signed = _inherited_hints(page, wrappers), signed - set(wrappers)
+    for element in page.elements:
+        if element.parent in signed:
+            signed.add(element)
     features = []
     for token, place in zip(page.tokens, _places(page, densest), strict=True):
         own = (_kind(token), place)

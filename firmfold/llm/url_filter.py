@@ -46,8 +46,8 @@ SEED_WORDS = frozenset(re.findall("[a-z]+", " ".join(BLOCKED + ALLOWED)))
 _KNOWN_WORD_SHARE = 1e-4
 # Words meet names by so many of their first letters; the rest of a longer word is then confirmed.
 _KEY_LETTERS = 24
-# Shorter words turn up by accident: in a name that is all known words, and in any other.
-_SHORTEST_SURE_WORD, _SHORTEST_LONE_WORD = 3, 5
+# Shorter words turn up by accident: in a name that is all known words, and at either end of any other.
+_SHORTEST_SURE_WORD, _SHORTEST_END_WORD = 3, 5
 # Each letter of an unknown word makes it this much less likely, as a natural logarithm.
 _UNKNOWN_LETTER = math.log(1 / 26)
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -175,14 +175,14 @@ def _substrings(name: str) -> list[str]:
 
 
 def _splits(names: DataFrame, lexicon: LexiconTable) -> DataFrame:
-    """The ``words`` of each distinct ``name``, and those of them that are too long to be accidents."""
+    """The ``words`` of each distinct ``name``, and those of them that are unlikely to be accidents."""
     names, unknown_word = _numbered(names), lexicon.unknown_word
 
     def split(name: str, candidates: list[dict] | None) -> tuple[list[str], list[str]]:
         known = {candidate["word"]: candidate["log_share"] for candidate in candidates or ()}
         words = Lexicon(known, unknown_word).segment(name)
         is_sure = len(words) == 1 or all(len(word) >= _SHORTEST_SURE_WORD and word in known for word in words)
-        return words, [word for word in words if is_sure or len(word) >= _SHORTEST_LONE_WORD]
+        return words, words if is_sure else [word for word in (words[0], words[-1]) if len(word) >= _SHORTEST_END_WORD]
 
     cut = names.select("id", per_row(_substrings, "array<string>", F.col("name")).alias("substrings"))
     keyed = lexicon.log_shares.withColumn("key", F.left("word", F.lit(_KEY_LETTERS)))

@@ -103,6 +103,8 @@ def test_class_words_alone_delete_nothing_and_unmarked_menus_and_comments_go(spa
         f'<article><h1>{title}</h1>{both}<div id="comments"><h3>Comments</h3><p>{chat}</div></article>': plain,
         f"<article><h1>{title}</h1>{both}<div><p>{chat}</p></div></article>": [*plain, chat],
         f"<article><h1>{title}</h1>{both}<table><tr><td>1<td>2</table></article>": [*plain, "1", "2"],
+        f"<main><h1>{title}</h1><div><p>{a}</div><div><p>End.</div>{comment}</main>": [title, a, "End."],
+        f"<div><h1>Site</h1>{links}<article><h2>{title}</h2>{both}</article><p>{c}</p></div>": plain,
     }
     weights = fit_weights(queries.read_pages(spark, data_folder("sf0.01")))
     for fitted in (PRIOR_WEIGHTS, weights):

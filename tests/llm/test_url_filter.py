@@ -95,7 +95,7 @@ def test_held_out_hosts_with_joined_up_names_are_classified(spark):
 
 
 def test_without_labels_the_seeds_teach_the_model_and_innocent_names_stay(spark):
-    names = [a + b for a in EITHER for b in GOOD] + ["qzads", "bestcasino", "free-bets", "cheappills"]
+    names = [a + b for a in EITHER for b in GOOD] + ["qzads", "socialist", "bestcasino", "free-bets", "cheappills"]
     rows = [(n, f"http://www.{name}.test/en/{n}", " ".join(GOOD)) for n, name in enumerate(names + names[:1] * 30)]
     blocked = judge_urls(pages(spark, rows)).where("verdict = 'block'")
     assert rows_of(blocked, "host_words") == [
