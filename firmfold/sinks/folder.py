@@ -170,15 +170,20 @@ class Change(Outputs):
         layout = _Output({}, declared, list(keys), list(partition_by), file_format, searchable)
         self._manifest.outputs.setdefault(name, layout)
 
-    def start_over(self, name: str, schema: StructType | str) -> None:
-        """Declare an empty table in place of any of that name."""
-        self._manifest.outputs.pop(name, None)
-        self.create(name, schema)
+    def start_over(
+        self, name: str, schema: StructType | str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> None:
+        """Declare an empty table in place of any of that name. One with an SQL name keeps it, and its columns."""
+        before = self._manifest.outputs.pop(name, _Output())
+        self.create(name, schema, keys, partition_by)
+        if before.sql_name:
+            if self._manifest.outputs[name].schema != before.schema:
+                raise InputError(f"the columns of {before.sql_name} can't change")
+            self.expose(name, before.sql_name)
 
     def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self._manifest.outputs.pop(name, None)
-        self.create(name, rows.schema, keys, partition_by)
+        self.start_over(name, rows.schema, keys, partition_by)
         self._write_part(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from firmfold.errors import CallsStoppedError
+from firmfold.errors import CallsStoppedError, InputError
 from firmfold.functions.text import id_number
 from firmfold.operators.collection import CALL, NO_RESPONSE
 from firmfold.operators.grouping import latest, lookup, number_rows
@@ -33,6 +33,7 @@ PROFILE = "profile"
 ANSWERED, FAILED, UNANSWERED = "answered", "error", "unanswered"
 
 _REPLY = "outcome string, recorded_id bigint, body string, error string, received_at timestamp_ntz"
+_WORKING_COLUMNS = ("call_key", "call_id", "lane", "wave", "recorded", "reply", "reused")
 
 # Each task publishes its own file, instead of the job publishing all of them at its end.
 _TASK_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "compression": "zstd"}
@@ -150,6 +151,8 @@ def ask(requests: DataFrame, client: Client, journal: str | None = None, stage:
     """
     spark, limits = requests.sparkSession, checked_limits(**limits)
     keys = requests.drop("request").columns
+    if taken := sorted({*_WORKING_COLUMNS, *StructType.fromDDL(_REPLY).names} & set(map(str.lower, keys))):
+        raise InputError(f"requests can't have the columns: {', '.join(taken)}")
     folder = make_folder(spark, f"{journal or scratch_path(spark, 'journal')}/stage={stage}")
     keyed = requests.withColumn("call_key", F.sha2(F.to_json(F.struct(*sorted(keys))), 256))
     due = staged(keyed).select(*keys, "request", "call_key")

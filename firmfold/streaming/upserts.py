@@ -2,7 +2,8 @@
 
 Each key's winner so far is kept in Spark's state store. A batch looks up its own keys there and writes
 their new rows; it reads nothing of the stored table, so its cost doesn't grow with the history. Stored rows
-are read only when the output folder joins up its small parts, once in a few dozen batches.
+are read only when the output folder joins up its small parts, once in a few dozen batches. An upsert that is
+given a name to be ``known_as`` keeps its table readable by plain SQL.
 
 None of the streams has a watermark: rows come months late and must still count. Winners are chosen by
 aggregates that are independent of order, so the tables don't depend on how the stream was cut.
@@ -25,7 +26,9 @@ from firmfold.sources.replies import markdown_rows
 from firmfold.streaming.batches import commit_batches
 
 
-def _keep_current(updates: DataFrame, name: str, keys: Sequence[str], output: str, every: str | None) -> StreamingQuery:
+def _keep_current(
+    updates: DataFrame, name: str, keys: Sequence[str], output: str, every: str | None, known_as: str | None
+) -> StreamingQuery:
     """Upsert the struct ``current`` of each update into a table, and append its ``rejected`` to 'quarantine'."""
 
     def apply(change: Change, batch: DataFrame) -> None:
@@ -35,11 +38,15 @@ def _keep_current(updates: DataFrame, name: str, keys: Sequence[str], output: st
                 lambda: change.upsert(name, rows.where("current IS NOT NULL").select("current.*"), keys),
                 lambda: change.append("quarantine", rows.where("rejected IS NOT NULL").select("rejected.*")),
             )
+        if known_as:
+            change.expose(name, known_as)
 
     return commit_batches(updates, output, apply, every, "update")
 
 
-def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: str | None = None) -> StreamingQuery:
+def upsert_golden(
+    candidates: DataFrame, catalog: Catalog, output: str, every: str | None = None, known_as: str | None = None
+) -> StreamingQuery:
     """Keep 'golden': the best row and the candidate count per company and attribute.
 
     Rows without a known id go to 'quarantine'. The state is one row per company and attribute.
@@ -49,10 +56,12 @@ def upsert_golden(candidates: DataFrame, catalog: Catalog, output: str, every: s
     current = F.struct(*PAIR, *(F.col("winner")[name].alias(name) for name in best), "candidates")
     strays = with_sr_no(candidates).where(~catalog.knows()).select(F.struct(*candidates.columns).alias("rejected"))
     updates = winners.select(current.alias("current")).unionByName(strays, allowMissingColumns=True)
-    return _keep_current(updates, "golden", PAIR, output, every)
+    return _keep_current(updates, "golden", PAIR, output, every, known_as)
 
 
-def upsert_payloads(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def upsert_payloads(
+    files: DataFrame, output: str, every: str | None = None, known_as: str | None = None
+) -> StreamingQuery:
     """Keep 'payloads': the file with the highest file_id per company and provider.
 
     Unreadable files go to 'quarantine'. The state is the ids seen, by which replayed files are recognised,
@@ -71,7 +80,7 @@ def upsert_payloads(files: DataFrame, output: str, every: str | None = None) ->
         F.when(F.isnull("unreadable"), F.struct(*PAYLOAD_KEY, *newest, "versions", "created_at")).alias("current"),
         F.when(F.isnotnull("unreadable"), rejected).alias("rejected"),
     )
-    return _keep_current(updates, "payloads", PAYLOAD_KEY, output, every)
+    return _keep_current(updates, "payloads", PAYLOAD_KEY, output, every, known_as)
 
 
 def ingest_responses(responses: DataFrame, catalog: Catalog, output: str, every: str | None = None) -> StreamingQuery:

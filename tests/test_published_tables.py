@@ -135,6 +135,18 @@ def test_a_stop_leaves_the_previous_rows_and_a_new_catalog_needs_no_publishing(s
     assert (later.version, rows_of(later.spark.table(name))) == (1, expected)
 
 
+def test_a_table_that_is_replaced_keeps_its_name_and_its_columns(spark, output, name):
+    folder = OutputFolder(spark, output)
+    with folder.commit() as change:
+        change.replace("numbers", spark.range(3))
+        change.expose("numbers", name)
+    with folder.commit() as change:
+        change.replace("numbers", spark.range(7, 8))
+    with pytest.raises(InputError, match="can't change"), folder.commit() as change:
+        change.replace("numbers", spark.range(1).selectExpr("string(id)"))
+    assert rows_of(spark.table(name)) == [(7,)]
+
+
 def test_named_tables_start_empty_and_typed_and_never_take_another_s_name(spark, catalog, tmp_path, name):
     name_published_tables(catalog, str(tmp_path / "ours"), f"{name}_payloads", name)
     assert spark.table(name).isEmpty() and spark.table(name).dtypes[::10] == [
