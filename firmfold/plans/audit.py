@@ -45,5 +45,5 @@ def publish_and_audit(
     name_published_tables(catalog, target, payload_table, wide_table)
     upsert_payload_batches(catalog.spark, monthly_batches(payload_files, "written_at", "file_id"), target)
     publish_export(specs, export, target)
-    refresh_published(specs, candidates, output, target, answers)
+    refresh_published(specs, candidates, output, target, answers, exports=())
     return audit_published(catalog, payload_table, wide_table, output)

@@ -1,5 +1,7 @@
 """Follow-up runs against a published wide table, in which a company keeps the id that it was first given."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from firmfold.catalog import Catalog
 from firmfold.functions.literals import constant_rows, sql_array
 from firmfold.operators.golden import companies_of, golden_record
 from firmfold.operators.refill import Answers, repair
-from firmfold.operators.reshape import wide_records
-from firmfold.plans.consolidate import export_profiles, numbered
+from firmfold.operators.reshape import wide_records, wide_values
+from firmfold.plans.consolidate import ALL_EXPORTS, export_profiles, numbered
 from firmfold.plans.publish import WIDE_TABLE, publish
 from firmfold.runtime import checkpoint
 from firmfold.sinks.folder import OutputFolder, Outputs
@@ -51,7 +53,12 @@ def record_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def refresh_published(
-    specs: DataFrame, candidates: DataFrame, output: str, target: str, answers: Answers | None = None
+    specs: DataFrame,
+    candidates: DataFrame,
+    output: str,
+    target: str,
+    answers: Answers | None = None,
+    exports: Sequence[str] = ALL_EXPORTS,
 ) -> OutputFolder:
     """Consolidate candidates into ``output``, and upsert their records into the wide table at ``target``.
 
@@ -69,8 +76,10 @@ def refresh_published(
 
     folder = OutputFolder(catalog.spark, output)
     with folder.commit() as change:
-        export_profiles(change, chosen if answers is None else repair(chosen, answers, catalog), catalog)
-        change.replace("changes", record_changes(stored, change.table("profiles")))
+        repaired = chosen if answers is None else repair(chosen, answers, catalog)
+        export_profiles(change, repaired, catalog, exports=exports)
+        fresh = change.table("profiles").withColumn("attribute_values", wide_values(catalog))
+        change.replace("changes", record_changes(stored, fresh))
         counts = dict(change.table("changes").groupBy("action").count().collect())
         change.report["records"] = {action: counts.get(action, 0) for action in ACTIONS}
     publish(folder.table("profiles"), None, catalog, target)
