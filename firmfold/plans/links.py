@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmfold.operators.grouping import lookup
 from firmfold.operators.links import LINK_COLUMNS, probe_outcomes, probe_worklist, sheet_links
 from firmfold.sinks.folder import OutputFolder, Outputs
-from firmfold.sources.fetching import fetch_page
+from firmfold.sources.fetching import fetch_on_host
 from firmfold.sources.probes import CALLS_PER_HOST, Fetcher, probe
 from firmfold.sources.tables import SCHEMAS
 
@@ -40,7 +40,7 @@ def audit_links(
     sheet: DataFrame,
     store: str,
     output: str,
-    fetch: Fetcher | DataFrame = fetch_page,
+    fetch: Fetcher | DataFrame = fetch_on_host,
     history: DataFrame | None = None,
     columns: Sequence[str] = AUDITED_COLUMNS,
     calls_per_host: int = CALLS_PER_HOST,

@@ -3,12 +3,16 @@
 A host's links are dealt into a few queues. A queue lies in one task, where one thread works through it, so
 the host never sees more calls at once than it has queues. A host with very many links goes on in further
 waves, one after the other, and no task or queue grows with it.
+
+Many links may lead to one host, as parked domains and shortened links do. So a link that is redirected to
+another host queues up again there, with what is left of its time. Waiting in a queue uses up none of it.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import chain
 
 import pyarrow as pa
@@ -22,19 +26,22 @@ from firmfold.functions.literals import zoneless
 from firmfold.operators.grouping import gather, latest, lookup, number_rows
 from firmfold.operators.links import is_web_url
 from firmfold.runtime import make_folder, scratch_path, staged
-from firmfold.sources.fetching import PROBE_BYTES, Outcome, fetch_page
+from firmfold.sources.fetching import PROBE_BYTES, Outcome, Redirect, fetch_on_host
 from firmfold.sources.journal import fresh_id
 from firmfold.sources.pacing import CALLS_PER_TASK
 from firmfold.sources.tables import SCHEMAS
 
-Fetcher = Callable[[str], Outcome]
+# A fetcher takes a URL. If it returns a redirect, it is later called with that one's URL and seconds.
+Fetcher = Callable[..., Outcome | Redirect]
 
 CALLS_PER_HOST = 4
+# A link that changes its host more often counts as a loop, and fails with the status of its last redirect.
+MAX_HOST_CHANGES = 10
 
 
-def _host() -> Column:
-    """The machine that the ``url`` column names, whatever its scheme, user, port and case."""
-    named = F.regexp_extract("url", r"\Ahttps?://(?:[^/?#]*@)?+(\[[^\]]*+\]|[^/?#:]*+)", 1)
+def _host(url: str) -> Column:
+    """The machine that a column of URLs names, whatever its scheme, user, port and case."""
+    named = F.regexp_extract(url, r"\Ahttps?://(?:[^/?#]*@)?+(\[[^\]]*+\]|[^/?#:]*+)", 1)
     return F.rtrim(F.lower(named), F.lit("."))
 
 
@@ -53,17 +60,25 @@ def _replayed(numbered: DataFrame, recording: DataFrame, body_bytes: int | None)
     return numbered.join(newest, "url", "left").withColumns({"error": error, "probed_at": _now()})
 
 
-def _fetched(numbered: DataFrame, fetch: Fetcher, per_host: int, per_task: int, threads: int) -> DataFrame:
-    """The stored outcomes of fetching URLs whose ids run without gaps within each ``host``."""
-    spark, schema = numbered.sparkSession, StructType.fromDDL(SCHEMAS["url_probes"])
+def _visited(due: DataFrame, fetch: Fetcher, per_host: int, per_task: int, threads: int) -> DataFrame:
+    """The stored outcome of fetching each link's ``target``, with its next target and ``seconds`` if it has moved.
+
+    The links' numbers in ``turn`` run without gaps within each ``host``.
+    """
+    spark, schema = due.sparkSession, StructType.fromDDL(f"{SCHEMAS['url_probes']}, target string, seconds double")
     arrow_type = to_arrow_type(schema)
 
     def attempt(link: dict) -> tuple:
+        probe_id, url, target, seconds = link.values()
         try:
-            outcome = fetch(link["url"])
+            outcome = fetch(target) if seconds is None else fetch(target, seconds)
         except Exception:
-            outcome = None, link["url"], None, "", "network"
-        return link["probe_id"], link["url"], datetime.now(UTC).replace(tzinfo=None), *outcome
+            outcome = None, url, None, "", "network"
+        probed = probe_id, url, datetime.now(UTC).replace(tzinfo=None)
+        if isinstance(outcome, Redirect):
+            return *probed, outcome.status, url, None, "", "http", outcome.url, outcome.seconds
+        status, final_url, *page, error = outcome
+        return *probed, status, url if error and final_url == target else final_url, *page, error, None, None
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
@@ -71,20 +86,34 @@ def _fetched(numbered: DataFrame, fetch: Fetcher, per_host: int, per_task: int,
                 done = pool.map(lambda queue: list(map(attempt, queue)), batch["links"].to_pylist())
                 yield pa.RecordBatch.from_struct_array(pa.array(list(chain.from_iterable(done)), arrow_type))
 
-    firsts = numbered.groupBy("host").agg(F.min("probe_id").alias("first_id"))
-    turns = f"(probe_id - first_id) % {per_host} AS queue", f"(probe_id - first_id) DIV {per_host * per_task} AS wave"
-    planned = staged(lookup(numbered, firsts, ["host"]).selectExpr("*", *turns), partition_by=["wave"])
-    folder = make_folder(spark, scratch_path(spark, "probes"))
-    for wave, due in sorted(planned.groupBy("wave").count().collect()):
-        queues = gather(planned.where(F.col("wave") == wave), ["host", "queue"], F.struct("probe_id", "url"), "links")
-        tasks = max(math.ceil(due / per_task), min(spark.sparkContext.defaultParallelism, math.ceil(due / threads)))
+    firsts = due.groupBy("host").agg(F.min("turn").alias("first_turn"))
+    turns = f"(turn - first_turn) % {per_host} AS queue", f"(turn - first_turn) DIV {per_host * per_task} AS wave"
+    planned = staged(lookup(due, firsts, ["host"]).selectExpr("*", *turns), partition_by=["wave"])
+    folder, link = make_folder(spark, scratch_path(spark, "probes")), F.struct("probe_id", "url", "target", "seconds")
+    for wave, size in sorted(planned.groupBy("wave").count().collect()):
+        queues = gather(planned.where(F.col("wave") == wave), ["host", "queue"], link, "links")
+        tasks = max(math.ceil(size / per_task), min(spark.sparkContext.defaultParallelism, math.ceil(size / threads)))
         queues.repartition(tasks, "host", "queue").mapInArrow(in_task, schema).write.parquet(folder, "append")
     return spark.read.schema(schema).parquet(folder)
 
 
+def _fetched(numbered: DataFrame, fetch: Fetcher, per_host: int, per_task: int, threads: int) -> DataFrame:
+    """The stored outcomes of following, host by host, URLs whose ids run without gaps within each ``host``."""
+    due = numbered.selectExpr("*", "url AS target", "double(NULL) AS seconds", "probe_id AS turn")
+    visited, settled = _visited(due, fetch, per_host, per_task, threads), []
+    for _ in range(MAX_HOST_CHANGES):
+        moved = visited.where("target IS NOT NULL").select("probe_id", "url", "target", "seconds")
+        if moved.isEmpty():
+            break
+        settled.append(visited.where("target IS NULL"))
+        due = number_rows(moved.withColumn("host", _host("target")), ["host", "probe_id"], "turn")
+        visited = _visited(due, fetch, per_host, per_task, threads)
+    return reduce(lambda rows, more: rows.union(more), settled, visited).drop("target", "seconds")
+
+
 def probe(
     urls: DataFrame,
-    fetch: Fetcher | DataFrame = fetch_page,
+    fetch: Fetcher | DataFrame = fetch_on_host,
     above_id: int | None = None,
     calls_per_host: int = CALLS_PER_HOST,
     calls_per_task: int = CALLS_PER_TASK,
@@ -95,11 +124,12 @@ def probe(
 
     ``fetch`` is a ``Fetcher``, or recorded probes to replay with at most ``replayed_bytes`` of each page.
     Either is asked only for http and https links. Over the whole cluster, a fetcher is never at work on more
-    than ``calls_per_host`` links of one host; if it raises, the link counts as unreachable.
+    than ``calls_per_host`` links of one host, those that it hands back as a ``Redirect`` to it included.
+    If it raises, the link counts as unreachable.
     """
     if min(calls_per_host, calls_per_task, threads) < 1:
         raise InputError("calls per host, calls per task and threads must be above zero")
-    distinct = urls.select("url").dropna().distinct().withColumn("host", _host())
+    distinct = urls.select("url").dropna().distinct().withColumn("host", _host("url"))
     numbered = number_rows(distinct, ["host", is_web_url(), "url"], "probe_id", fresh_id(above_id))
     if isinstance(fetch, DataFrame):
         probed = _replayed(numbered.where(is_web_url()), fetch, replayed_bytes)

@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import pytest
 
-from firmfold.sources.fetching import fetch_page
+from firmfold.sources.fetching import Redirect, fetch_on_host, fetch_page
 from firmfold.sources.probes import probe
 from tests.support import NOON, frame, rows_of
 
@@ -51,6 +51,7 @@ def hosts(monkeypatch):
     """By host, the pieces of its response and their delay."""
     known = {}
     monkeypatch.setenv("no_proxy", "*")
+    monkeypatch.setattr(socket, "getaddrinfo", lambda *address, **_: [(address,)])
     monkeypatch.setattr(socket, "create_connection", lambda address, *_: Wire(*known[address[0]]))
     return known
 
@@ -84,6 +85,64 @@ def test_one_deadline_covers_all_redirects_and_a_trickle_of_bytes(hosts):
         assert time.monotonic() - began < 1.2
 
 
+def test_the_deadline_covers_a_slow_name_lookup_and_many_dead_addresses(hosts, monkeypatch):
+    def look_up(host, port, **_):
+        if host == "unknown":
+            raise socket.gaierror()
+        time.sleep(3 if host == "slow" else 0)
+        return [((name, port),) for name in (["refusing", "alive"] if host == "second" else ["silent"] * 9)]
+
+    def connect(address, seconds):
+        if address[0] == "alive":
+            return Wire([PAGE], 0)
+        time.sleep(seconds if address[0] == "silent" else 0)
+        raise ConnectionError()
+
+    monkeypatch.setattr(socket, "getaddrinfo", look_up)
+    monkeypatch.setattr(socket, "create_connection", connect)
+    for host, error in [("slow", "network"), ("dead", "network"), ("unknown", "network"), ("second", None)]:
+        began = time.monotonic()
+        assert fetch_page(f"http://{host}", seconds=0.3)[-1] == error
+        assert time.monotonic() - began < 1.2
+
+
+def test_a_redirect_to_another_host_is_handed_back_with_the_time_left(hosts, monkeypatch):
+    replies = iter([redirect("/next"), redirect("http://A.:8080/last"), redirect("https://b/page")])
+    monkeypatch.setattr(socket, "create_connection", lambda *_: Wire([next(replies)], 0.1))
+    status, url, seconds = fetch_on_host("http://a", seconds=5)
+    assert (status, url) == (302, "https://b/page") and 0 < seconds <= 4.7
+    assert fetch_on_host(url, seconds=0) == (None, url, None, "", "network")
+
+
+def test_links_that_lead_to_one_host_keep_its_limit_and_their_own_time(spark, tmp_path, monkeypatch):
+    log = tmp_path / "fetched"
+
+    def fetch(url, seconds=2.0):
+        host = url.split("/")[2]
+        if host in ("ping", "pong"):
+            return Redirect(307, "http://pong/" if host == "ping" else "http://ping/", seconds)
+        if host.startswith("parked"):
+            return Redirect(301, f"http://market/{host}", seconds - 0.5)
+        began = time.time()
+        time.sleep(0.05)
+        with log.open("a") as file:
+            file.write(f"{began} {time.time()} {host}\n")
+        return (404, url, None, "", "http") if url.endswith("parked0") else (200, url, None, str(seconds), None)
+
+    monkeypatch.setattr("firmfold.sources.probes.MAX_HOST_CHANGES", 2)
+    expected = [(f"http://parked{n}/", 200, f"http://market/parked{n}", "1.5", None) for n in range(1, 30)]
+    expected += [
+        ("http://parked0/", 404, "http://parked0/", "", "http"),
+        ("http://ping/", 307, "http://ping/", "", "http"),
+        ("http://plain/", 200, "http://plain/", "2.0", None),
+    ]
+    probes = probe(frame(spark, "url string", [row[:1] for row in expected]), fetch, calls_per_host=2)
+    assert rows_of(probes, "url", "status", "final_url", "body", "error") == sorted(expected)
+    calls = [line.split() for line in log.read_text().splitlines() if line.endswith("market")]
+    changes = sorted((float(call[end]), 1 - 2 * end) for call in calls for end in (0, 1))
+    assert len(calls) == 30 and max(accumulate(change for _, change in changes)) <= 2
+
+
 def test_no_host_sees_more_calls_at_once_than_allowed_while_others_go_on(spark, tmp_path):
     log = tmp_path / "fetched"
 
