@@ -277,6 +277,7 @@ class OutputFolder(Outputs):
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         super().__init__(spark, root, _Manifest())
+        self._attached: dict[str, _Output] = {}
         wanted = "*" if version is None else f"{version:010d}"
         manifests = self._files.globStatus(self._as_path(f"{self.root}/commits/{wanted}.json"))
         if manifests:
@@ -299,10 +300,16 @@ class OutputFolder(Outputs):
 
         Every commit does so. Call it yourself in a later application that shares no metastore with the writer.
         """
+        self._attached.clear()
+        self._attach_changed()
+
+    def _attach_changed(self) -> None:
+        """Defining a wide view is costly, so a run of commits leaves alone the names that it has already set."""
         for name, output in self._manifest.outputs.items():
-            if output.sql_name:
+            if output.sql_name and output != self._attached.get(name):
                 shape = StructType.fromJson(output.schema), list(output.parts), output.keys, bool(output.stamped_at)
                 self._named(name, output.sql_name).show(*shape)
+                self._attached[name] = output
 
     @contextmanager
     def commit(self, batch: int | str | None = None) -> Iterator[Change]:
@@ -313,7 +320,7 @@ class OutputFolder(Outputs):
             manifest.batch = batch
         yield Change(self.spark, self.root, manifest)
         self._publish(manifest)
-        self.attach()
+        self._attach_changed()
 
     def _publish(self, manifest: _Manifest) -> None:
         draft = self._as_path(f"{self.root}/commits/{uuid.uuid4().hex}.draft")

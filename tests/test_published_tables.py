@@ -12,6 +12,7 @@ from firmfold.plans import incremental
 from firmfold.plans.audit import publish_and_audit
 from firmfold.plans.publish import PAYLOAD_TABLE, WIDE_TABLE, name_published_tables
 from firmfold.sinks import folder as folder_module
+from firmfold.sinks.named import NamedTable
 from tests.support import NOON, bytes_read, candidate, frame, rows_of, settings
 
 JANUARY, FEBRUARY, MARCH = (datetime(2026, month, 1) for month in (1, 2, 3))
@@ -147,6 +148,22 @@ def test_a_table_that_is_replaced_keeps_its_name_and_its_columns(spark, output,
     assert rows_of(spark.table(name)) == [(7,)]
 
 
+def test_a_run_of_commits_redefines_only_the_names_of_tables_that_changed(spark, output, name, monkeypatch):
+    folder, shown, show = OutputFolder(spark, output), [], NamedTable.show
+    with folder.commit() as change:
+        for table in ("still", "busy"):
+            change.replace(table, spark.range(1))
+            change.expose(table, f"{name}_{table}")
+    monkeypatch.setattr(NamedTable, "show", lambda table, *shape: shown.append(table.name) or show(table, *shape))
+    with folder.commit() as change:
+        change.append("busy", spark.range(1, 2))
+    assert shown == [f"{name}_busy"]
+    assert [rows_of(spark.table(f"{name}_{table}")) for table in ("still", "busy")] == [[(0,)], [(0,), (1,)]]
+    spark.sql(f"DROP VIEW {name}_still")
+    folder.attach()
+    assert rows_of(spark.table(f"{name}_still")) == [(0,)]
+
+
 def test_named_tables_start_empty_and_typed_and_never_take_another_s_name(spark, catalog, tmp_path, name):
     name_published_tables(catalog, str(tmp_path / "ours"), f"{name}_payloads", name)
     assert spark.table(name).isEmpty() and spark.table(name).dtypes[::10] == [
