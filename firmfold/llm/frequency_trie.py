@@ -16,7 +16,7 @@ import numpy as np
 LEVELS = 21
 
 _BITS = 3
-_BRANCHES = 1 << _BITS
+COUNT_MODULUS = _BRANCHES = 1 << _BITS
 _SURPLUS, _DEFICIT = 1, 2
 _STATES_AT_ONCE = 1 << 15
 
@@ -24,7 +24,7 @@ _STATES_AT_ONCE = 1 << 15
 def paths_of(owners: np.ndarray, groups: np.ndarray, n_words: int) -> np.ndarray:
     """Each word's path, given the word and the group of every letter."""
     counts = np.bincount(owners * LEVELS + groups, minlength=n_words * LEVELS).reshape(n_words, LEVELS)
-    return (counts % _BRANCHES) @ (1 << _BITS * np.arange(LEVELS - 1, -1, -1))
+    return (counts % COUNT_MODULUS) @ (1 << _BITS * np.arange(LEVELS - 1, -1, -1))
 
 
 class _Level(NamedTuple):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from firmfold.errors import InputError
 from firmfold.llm.frames import shuffle_partitions
-from firmfold.llm.frequency_trie import LEVELS, FrequencyTrie, paths_of
+from firmfold.llm.frequency_trie import COUNT_MODULUS, LEVELS, FrequencyTrie, paths_of
 from firmfold.llm.tasks import once_per_worker, per_slice, spelled_out
 from firmfold.llm.text import ascii_lower, or_empty
 from firmfold.operators.grouping import lookup, number_rows
@@ -40,8 +40,9 @@ MAX_SHARDS = 1 << 16
 _DEALT_LETTERS = 512
 _WORDS_AT_ONCE = 8192
 _MEMBERS_AT_ONCE = 1 << 18
-# An odd number with well-mixed bits, for hashing.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CROWDED_LEAF_WORDS = 64
+# Odd numbers with well-mixed bits, for hashing.
+_MULTIPLIER, _HEAD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 _MEETINGS = "rank bigint, n_near bigint, best_n bigint, best string"
 
@@ -91,16 +92,16 @@ class _Words(_Spellings):
         self.by_preference = pc.sort_indices(rows, [("n", "descending"), ("word", "ascending")]).to_numpy().astype(int)
         self.preference = np.argsort(self.by_preference)
 
-    def end_key(self, side: int, words: np.ndarray, size: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """A hash of a leaf with so many of a word's first letters (side 0) or last letters (side 1)."""
-        size = np.minimum(size, self.lengths[words])
-        start = self.starts[words] + side * (self.lengths[words] - size)
-        letters = self._sums[side][start + size] - self._sums[side][start]
+    def gap_key(self, words: np.ndarray, heads: np.ndarray, tails: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """A hash of a leaf with so many of a word's first and so many of its last letters."""
+        start, end = self.starts[words], self.starts[words] + self.lengths[words]
+        forward, backward = self._sums
+        letters = (forward[start + heads] - forward[start]) * _HEAD_MULTIPLIER + backward[end] - backward[end - tails]
         return leaves.astype(np.uint64) << np.uint64(32) | letters >> np.uint64(32)
 
 
-def _one_edit_apart(left: _Words, a: np.ndarray, right: _Words, b: np.ndarray) -> np.ndarray:
-    """For pairs of different words: whether their common start and common end leave at most one letter of each."""
+def _edit_places(left: _Words, a: np.ndarray, right: _Words, b: np.ndarray) -> np.ndarray:
+    """For pairs of different words: the length of their common start if they are one edit apart, else -1."""
     shorter, longer = np.sort([left.lengths[a], right.lengths[b]], axis=0)
     head, tail = shorter.copy(), shorter.copy()
     for pairs, places in _in_portions(np.zeros_like(shorter), shorter):
@@ -110,7 +111,7 @@ def _one_edit_apart(left: _Words, a: np.ndarray, right: _Words, b: np.ndarray) -
         own, other = own + left.lengths[a[pairs]] - 1, other + right.lengths[b[pairs]] - 1
         differs = left.letters[own - places] != right.letters[other - places]
         np.minimum.at(tail, pairs[differs], places[differs])
-    return (longer - shorter <= 1) & (head + tail >= longer - 1)
+    return np.where((longer - shorter <= 1) & (head + tail >= longer - 1), head, -1)
 
 
 class _Tally:
@@ -134,40 +135,62 @@ class _Tally:
 class _Shard:
     """One stretch of the trie's leaves, with their words.
 
-    A leaf may hold very many anagrams. An edit leaves one half of a word alone, so a visitor is verified
-    against those of the leaf's words that start or end as it does, and never against them all.
+    A leaf may hold very many anagrams, so a visitor is never verified against them all. Each word is cut into
+    gaps, one of which holds the edit, and meets those of the leaf's words that agree with it around a gap. Two
+    halves suffice in most leaves. In a crowded one every letter is a gap, so not even a shared stem makes pairs.
     """
 
     def __init__(self, rows: pa.RecordBatch):
         self.residents = own = _Words(rows)
         self.trie = FrequencyTrie(own.paths, own.paths)
-        self.half = np.maximum(np.minimum.reduceat(own.lengths, own.first_on_path) - 1, 0) // 2
-        everyone, leaves = np.arange(len(rows)), own.path_of_word
-        self.keys = [own.end_key(side, everyone, self.half[leaves], leaves) for side in (0, 1)]
-        self.by_key = [np.argsort(keys) for keys in self.keys]
-        self.sorted_keys = [np.sort(keys) for keys in self.keys]
-
-    def _candidates(self, visitors: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words, heads, tails, _ = map(np.concatenate, zip(*self._gaps(own.path_of_word, own.lengths), strict=True))
+        keys = own.gap_key(words, heads, tails, own.path_of_word[words])
+        order = np.argsort(keys)
+        self.keys, self.key_words, self.key_heads = keys[order], words[order], heads[order]
+
+    def _gaps(self, leaves: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For words of these leaves and lengths, each gap's word, the letters before and after it, and its width."""
+        last = np.maximum(lengths - 1, 0)
+        widths = np.where(self.residents.n_on_path[leaves] > _CROWDED_LEAF_WORDS, 1, last // 2 + 1)
+        for words, numbers in _in_portions(np.zeros_like(last), last // widths + 1):
+            heads = numbers * widths[words]
+            yield words, heads, np.maximum(lengths[words] - heads - widths[words], 0), widths[words]
+
+    def _arrivals(self, visitors: _Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each visitor and leaf that it reaches: the length of its near words there, and each of their gaps."""
+        leaf_lengths = self.residents.lengths[self.residents.first_on_path]
         for seekers, found, _ in self.trie.search(visitors.paths):
             for arrivals, words in _in_portions(visitors.first_on_path[seekers], visitors.n_on_path[seekers]):
-                leaves = found[arrivals]
-                wanted = [visitors.end_key(side, words, self.half[leaves], leaves) for side in (0, 1)]
-                for side, keys in enumerate(self.sorted_keys):
-                    first = keys.searchsorted(wanted[side])
-                    for asked, places in _in_portions(first, keys.searchsorted(wanted[side], "right") - first):
-                        residents = self.by_key[side][places]
-                        fresh = visitors.ranks[words[asked]] < self.residents.ranks[residents]
-                        if side:
-                            fresh &= self.keys[0][residents] != wanted[0][asked]
-                        yield words[asked[fresh]], residents[fresh]
+                leaves, shortest = found[arrivals], visitors.lengths[words] - 1
+                # A leaf fixes the length up to the modulus of its counts, which leaves one of the three near ones.
+                lengths = shortest + (leaf_lengths[leaves] - shortest) % COUNT_MODULUS
+                for at, heads, tails, widths in self._gaps(leaves, lengths):
+                    yield words[at], lengths[at], heads, widths, visitors.gap_key(words[at], heads, tails, leaves[at])
+
+    def _near_pairs(self, visitors: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Two words may agree around several gaps. They count at the one in which they first differ."""
+        own = self.residents
+        for *sought, keys in self._arrivals(visitors):
+            first = self.keys.searchsorted(keys)
+            for asked, entries in _in_portions(first, self.keys.searchsorted(keys, "right") - first):
+                words, lengths, heads, widths = (column[asked] for column in sought)
+                residents = self.key_words[entries]
+                due = visitors.ranks[words] < own.ranks[residents]
+                due &= (own.lengths[residents] == lengths) & (self.key_heads[entries] == heads)
+                single = np.flatnonzero(due & (widths == 1) & (heads < lengths - 1))
+                seen = visitors.letters[visitors.starts[words[single]] + heads[single]]
+                due[single] = seen != own.letters[own.starts[residents[single]] + heads[single]]
+                words, residents, heads = words[due], residents[due], heads[due]
+                places = np.minimum(_edit_places(visitors, words, own, residents), np.maximum(lengths[due] - 1, 0))
+                near = (heads <= places) & (places < heads + widths[due])
+                yield words[near], residents[near]
 
     def meet(self, visitors: _Words) -> Iterator[pa.RecordBatch]:
         """What both sides learn from the pairs of a visitor and a near resident of a higher rank."""
         of_visitors, of_residents = _Tally(visitors, self.residents), _Tally(self.residents, visitors)
-        for words, residents in self._candidates(visitors):
-            near = _one_edit_apart(visitors, words, self.residents, residents)
-            of_visitors.add(words[near], residents[near])
-            of_residents.add(residents[near], words[near])
+        for words, residents in self._near_pairs(visitors):
+            of_visitors.add(words, residents)
+            of_residents.add(residents, words)
         yield from (of_visitors.meetings(), of_residents.meetings())
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,38 @@ def test_a_crowd_of_anagrams_is_spread_over_shards_and_loses_no_link(spark):
     assert [count for _, count in residents.collect()] == [500] * 10
 
 
+def near_counts_in_one_shard(words: set[str]) -> dict[str, int]:
+    paths = spelling._paths(pa.array(list(words)), np.arange(LEVELS, dtype=np.uint8))
+    rows = pa.record_batch({"word": list(words), "n": [1] * len(words), "path": paths}).sort_by("path")
+    shard, counts = spelling._Shard(rows.append_column("rank", pa.array(range(len(words))))), dict.fromkeys(words, 0)
+    for meeting in pa.Table.from_batches(shard.meet(shard.residents)).to_pylist():
+        counts[rows["word"][meeting["rank"]].as_py()] += meeting["n_near"]
+    return counts
+
+
+@pytest.mark.parametrize("crowded", [0, 3, 10**9])
+def test_each_link_counts_once_whichever_leaves_are_taken_for_crowded(monkeypatch, crowded):
+    monkeypatch.setattr(spelling, "_CROWDED_LEAF_WORDS", crowded)
+    monkeypatch.setattr(spelling, "_MEMBERS_AT_ONCE", 500)
+    draw = random.Random(crowded)
+    words = {"".join(draw.choices(letters, k=draw.randint(0, 19))) for letters in ["aaaaab", "abv", "a"] * 500}
+    expected = {word: n_near for word, *_, n_near, _ in plain_variants(dict.fromkeys(words, 1))}
+    assert near_counts_in_one_shard(words) == expected
+    monkeypatch.setattr(spelling, "_MULTIPLIER", np.uint64(0))
+    few = set(sorted(words)[:200])
+    expected = {word: n_near for word, *_, n_near, _ in plain_variants(dict.fromkeys(few, 1))}
+    assert near_counts_in_one_shard(few) == expected
+
+
+def test_anagrams_with_a_shared_stem_are_not_compared_pair_by_pair(monkeypatch):
+    compared, verify, stem = [], spelling._edit_places, "international"
+    monkeypatch.setattr(spelling, "_edit_places", lambda *pairs: compared.append(len(pairs[1])) or verify(*pairs))
+    words = {stem + "".join(ending) for ending in permutations("abcdefg")} | {stem + "abcdef"}
+    counts = near_counts_in_one_shard(words)
+    assert counts[stem + "abcdef"] == 7 and sum(counts.values()) == 14
+    assert sum(compared) < len(words)
+
+
 def test_words_come_from_whole_texts_and_odd_rows_disturb_nothing(spark):
     giant = "q" * 50_000
     texts = [
