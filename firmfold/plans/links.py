@@ -48,8 +48,8 @@ def audit_links(
     """Probe what the ``store`` lacks, then write each link's flags as 'links' and each record's as 'link_health'.
 
     The store is an output folder whose 'probes' continue those in ``history``. A URL in either is never
-    fetched again, even if it failed. New probes are committed before anything else is written, so a run
-    that stops afterwards repeats no call. Of the ``columns``, those that the sheet lacks are skipped.
+    fetched again, even if it failed. Fetches are journalled in the store and committed before anything else
+    is written, so a stopped run goes on where it was. Of the ``columns``, those that the sheet lacks are skipped.
     """
     links = sheet_links(sheet, [name for name in columns if name in sheet.columns])
     probes, folder = OutputFolder(sheet.sparkSession, store), OutputFolder(sheet.sparkSession, output)
@@ -57,7 +57,8 @@ def audit_links(
         change.create(PROBE_TABLE, SCHEMAS["url_probes"])
         known = _all_probes(change, history)
         due, last_id = probe_worklist(links, known), known.agg(F.max("probe_id")).first()[0]
-        change.append(PROBE_TABLE, probe(due, fetch, last_id, calls_per_host, replayed_bytes=None))
+        journal = f"{change.root}/fetching/{change.version}"
+        change.append(PROBE_TABLE, probe(due, fetch, last_id, calls_per_host, replayed_bytes=None, journal=journal))
         fetched = change.last_added(PROBE_TABLE).select("url", F.lit(True).alias("fetched"))
     with folder.commit() as change:
         classified = lookup(probe_outcomes(links, _all_probes(probes, history)), fetched, ["url"])

@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 from threading import Event
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,7 +28,7 @@ from firmfold.functions.text import id_number
 from firmfold.operators.collection import CALL, NO_RESPONSE
 from firmfold.operators.grouping import latest, lookup, number_rows
 from firmfold.runtime import make_folder, scratch_path, staged
-from firmfold.sources.pacing import Lane, Limits, checked_limits
+from firmfold.sources.pacing import Lane, LatestPauses, Limits, checked_limits
 
 PROFILE = "profile"
 ANSWERED, FAILED, UNANSWERED = "answered", "error", "unanswered"
@@ -36,7 +37,7 @@ _REPLY = "outcome string, recorded_id bigint, body string, error string, receive
 _WORKING_COLUMNS = ("call_key", "call_id", "lane", "wave", "recorded", "reply", "reused")
 
 # Each task publishes its own file, instead of the job publishing all of them at its end.
-_TASK_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "compression": "zstd"}
+TASK_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,8 @@ class Recording:
 
 
 # A live client takes a provider's name and a request, and returns the reply or raises. If what it raises
-# has a number of seconds as its ``retry_after``, the provider is left alone for that long. By raising
-# SystemExit, say when a budget is spent, it ends the run after the current wave.
+# has a number of seconds as its ``retry_after``, its task and all later waves leave the provider alone for that
+# long. By raising SystemExit, say when a budget is spent, it ends the run after the current wave.
 Client = Callable[[str, str], str | None] | Recording
 
 
@@ -94,10 +95,13 @@ def _caller(client: Client, limits: Limits) -> Callable[[Lane, dict], tuple]:
     return replay if isinstance(client, Recording) else send
 
 
-def _send(wave: DataFrame, lanes: int, client: Client, limits: Limits, columns: list[str], folder: str) -> None:
+def _send(
+    wave: DataFrame, lanes: int, client: Client, limits: Limits, pauses: Accumulator, columns: list[str], folder: str
+) -> None:
     """Make a wave's calls and journal them. Each ``lane`` is one task, in which no provider holds up another."""
     make_call, reply_type = _caller(client, limits), StructType.fromDDL(_REPLY)
     arrow_type, stops = to_arrow_type(reply_type), wave.sparkSession.sparkContext.accumulator(0)
+    paused = defaultdict(float, pauses.value)
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stopped = Event()
@@ -115,15 +119,16 @@ def _send(wave: DataFrame, lanes: int, client: Client, limits: Limits, columns:
                 replies = []
                 for call in batch.to_pylist():
                     if (provider := call["provider"]) not in lane_of:
-                        lane_of[provider] = Lane(limits.rate_of(provider), call["lane"], lanes)
+                        lane_of[provider] = Lane(limits.rate_of(provider), call["lane"], lanes, paused[provider])
                     replies.append(pools[provider].submit(timed, lane_of[provider], call))
                 yield batch.append_column("reply", pa.array([reply.result() for reply in replies], arrow_type))
         stops.add(int(stopped.is_set()))
+        pauses.add({provider: lane.paused_until for provider, lane in lane_of.items() if lane.paused_until})
 
     with_reply = StructType(list(wave.schema)).add("reply", reply_type)
     called = wave.repartitionById(lanes, "lane").mapInArrow(in_task, with_reply)
     entries = called.where("reply IS NOT NULL").select("*", "reply.*").select(*columns)
-    entries.write.options(**_TASK_BY_TASK).parquet(folder, "append")
+    entries.write.options(**TASK_BY_TASK).parquet(folder, "append")
     if stops.value:
         raise CallsStoppedError(f"the client ended the run; the replies so far are in {folder}")
 
@@ -165,8 +170,9 @@ def ask(requests: DataFrame, client: Client, journal: str | None = None, stage:
     count = calls.count()
     if isinstance(client, Recording):
         calls = client.replies_to(calls, stage)
+    pauses = spark.sparkContext.accumulator({}, LatestPauses())
     for wave, lanes in _waves(calls, count, first_id, limits):
-        _send(wave, lanes, client, limits, schema.names, folder)
+        _send(wave, lanes, client, limits, pauses, schema.names, folder)
 
     entries = spark.read.schema(schema).parquet(folder).join(due, "call_key", "left_semi")
     settled = latest(entries, ["call_key"], F.struct(F.col("outcome") == ANSWERED, "call_id", "received_at"))

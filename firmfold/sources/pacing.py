@@ -13,7 +13,7 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import AccumulatorParam, cloudpickle
 
 from firmfold.errors import InputError
 
@@ -58,20 +58,30 @@ def checked_limits(**settings) -> Limits:
     return limits
 
 
+class LatestPauses(AccumulatorParam):
+    """By provider, the latest time until which any lane was paused. A task that reports twice changes nothing."""
+
+    def zero(self, value: dict[str, float]) -> dict[str, float]:
+        return {}
+
+    def addInPlace(self, known: dict[str, float], more: dict[str, float]) -> dict[str, float]:
+        return known | {provider: max(until, known.get(provider, 0.0)) for provider, until in more.items()}
+
+
 class Lane:
     """One task's share of one provider's rate: every ``lanes``-th slot, counted from its ``number``."""
 
-    def __init__(self, rate: float | None, number: int, lanes: int):
+    def __init__(self, rate: float | None, number: int, lanes: int, paused_until: float = 0.0):
         self._rate, self._number, self._lanes = rate, number, lanes
         self._queue = threading.Lock()
-        self._next_slot, self._paused_until = 0, 0.0
+        self._next_slot, self.paused_until = 0, paused_until
 
     def wait_for_turn(self) -> None:
         """Return when the calling thread may start a call."""
         with self._queue:
             due = 0.0
-            while not due or due < self._paused_until:
-                due = max(time.time(), self._paused_until)
+            while not due or due < self.paused_until:
+                due = max(time.time(), self.paused_until)
                 if self._rate:
                     slot = max(math.ceil(due * self._rate), self._next_slot)
                     slot += (self._number - slot) % self._lanes
@@ -80,4 +90,4 @@ class Lane:
 
     def back_off(self, seconds: float) -> None:
         """Let none of the lane's threads call for a while."""
-        self._paused_until = max(self._paused_until, time.time() + min(seconds, MAX_BACKOFF_SECONDS))
+        self.paused_until = max(self.paused_until, time.time() + min(seconds, MAX_BACKOFF_SECONDS))

@@ -9,10 +9,11 @@ another host queues up again there, with what is left of its time. Waiting in a
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from firmfold.operators.grouping import gather, latest, lookup, number_rows
 from firmfold.operators.links import is_web_url
 from firmfold.runtime import make_folder, scratch_path, staged
 from firmfold.sources.fetching import PROBE_BYTES, Outcome, Redirect, fetch_on_host
-from firmfold.sources.journal import fresh_id
+from firmfold.sources.journal import TASK_BY_TASK, fresh_id
 from firmfold.sources.pacing import CALLS_PER_TASK
 from firmfold.sources.tables import SCHEMAS
 
@@ -38,6 +39,8 @@ CALLS_PER_HOST = 4
 # A link that changes its host more often counts as a loop, and fails with the status of its last redirect.
 MAX_HOST_CHANGES = 10
 
+_VISIT = f"{SCHEMAS['url_probes']}, target string, seconds double"
+
 
 def _host(url: str) -> Column:
     """The machine that a column of URLs names, whatever its scheme, user, port and case."""
@@ -60,12 +63,12 @@ def _replayed(numbered: DataFrame, recording: DataFrame, body_bytes: int | None)
     return numbered.join(newest, "url", "left").withColumns({"error": error, "probed_at": _now()})
 
 
-def _visited(due: DataFrame, fetch: Fetcher, per_host: int, per_task: int, threads: int) -> DataFrame:
+def _visited(due: DataFrame, fetch: Fetcher, journal: str, per_host: int, per_task: int, threads: int) -> DataFrame:
     """The stored outcome of fetching each link's ``target``, with its next target and ``seconds`` if it has moved.
 
     The links' numbers in ``turn`` run without gaps within each ``host``.
     """
-    spark, schema = due.sparkSession, StructType.fromDDL(f"{SCHEMAS['url_probes']}, target string, seconds double")
+    spark, schema = due.sparkSession, StructType.fromDDL(_VISIT)
     arrow_type = to_arrow_type(schema)
 
     def attempt(link: dict) -> tuple:
@@ -89,28 +92,36 @@ def _visited(due: DataFrame, fetch: Fetcher, per_host: int, per_task: int, threa
     firsts = due.groupBy("host").agg(F.min("turn").alias("first_turn"))
     turns = f"(turn - first_turn) % {per_host} AS queue", f"(turn - first_turn) DIV {per_host * per_task} AS wave"
     planned = staged(lookup(due, firsts, ["host"]).selectExpr("*", *turns), partition_by=["wave"])
-    folder, link = make_folder(spark, scratch_path(spark, "probes")), F.struct("probe_id", "url", "target", "seconds")
+    folder = make_folder(spark, f"{journal}/{uuid.uuid4().hex}")
+    link = F.struct("probe_id", "url", "target", "seconds")
     for wave, size in sorted(planned.groupBy("wave").count().collect()):
         queues = gather(planned.where(F.col("wave") == wave), ["host", "queue"], link, "links")
         tasks = max(math.ceil(size / per_task), min(spark.sparkContext.defaultParallelism, math.ceil(size / threads)))
-        queues.repartition(tasks, "host", "queue").mapInArrow(in_task, schema).write.parquet(folder, "append")
+        visits = queues.repartition(tasks, "host", "queue").mapInArrow(in_task, schema)
+        visits.write.options(**TASK_BY_TASK).parquet(folder, "append")
     return spark.read.schema(schema).parquet(folder)
 
 
-def _fetched(numbered: DataFrame, fetch: Fetcher, per_host: int, per_task: int, threads: int) -> DataFrame:
+def _followed(numbered: DataFrame, visit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The stored outcomes of following, host by host, URLs whose ids run without gaps within each ``host``."""
     due = numbered.selectExpr("*", "url AS target", "double(NULL) AS seconds", "probe_id AS turn")
-    visited, settled = _visited(due, fetch, per_host, per_task, threads), []
+    visited, settled = visit(due), []
     for _ in range(MAX_HOST_CHANGES):
         moved = visited.where("target IS NOT NULL").select("probe_id", "url", "target", "seconds")
         if moved.isEmpty():
             break
         settled.append(visited.where("target IS NULL"))
-        due = number_rows(moved.withColumn("host", _host("target")), ["host", "probe_id"], "turn")
-        visited = _visited(due, fetch, per_host, per_task, threads)
+        visited = visit(number_rows(moved.withColumn("host", _host("target")), ["host", "probe_id"], "turn"))
     return reduce(lambda rows, more: rows.union(more), settled, visited).drop("target", "seconds")
 
 
+def _journalled(urls: DataFrame, journal: str, above_id: int | None) -> DataFrame:
+    """The probes above an id that the journal now holds of these URLs, if they were followed to their end."""
+    visits = urls.sparkSession.read.schema(_VISIT).parquet(journal, recursiveFileLookup=True)
+    ended = visits.where(F.isnull("target") & (F.col("probe_id") > (above_id or 0))).drop("target", "seconds")
+    return staged(latest(ended, ["url"], "probe_id").join(urls, "url", "left_semi"))
+
+
 def probe(
     urls: DataFrame,
     fetch: Fetcher | DataFrame = fetch_on_host,
@@ -119,22 +130,29 @@ def probe(
     calls_per_task: int = CALLS_PER_TASK,
     threads: int = 32,
     replayed_bytes: int | None = PROBE_BYTES,
+    journal: str | None = None,
 ) -> DataFrame:
     """Fetch each distinct ``url`` once, and return the outcomes as probes whose ids exceed ``above_id``.
 
     ``fetch`` is a ``Fetcher``, or recorded probes to replay with at most ``replayed_bytes`` of each page.
     Either is asked only for http and https links. Over the whole cluster, a fetcher is never at work on more
     than ``calls_per_host`` links of one host, those that it hands back as a ``Redirect`` to it included.
-    If it raises, the link counts as unreachable.
+    If it raises, the link counts as unreachable. A fetcher's outcomes join the ``journal`` task by task, and a
+    run after a stop takes them from there; only links that were cut off, or between two hosts, start again.
     """
     if min(calls_per_host, calls_per_task, threads) < 1:
         raise InputError("calls per host, calls per task and threads must be above zero")
     distinct = urls.select("url").dropna().distinct().withColumn("host", _host("url"))
-    numbered = number_rows(distinct, ["host", is_web_url(), "url"], "probe_id", fresh_id(above_id))
+    number = partial(number_rows, order=["host", is_web_url(), "url"], name="probe_id", start=fresh_id(above_id))
     if isinstance(fetch, DataFrame):
+        numbered = number(distinct)
         probed = _replayed(numbered.where(is_web_url()), fetch, replayed_bytes)
     else:
-        probed = _fetched(numbered.where(is_web_url()), fetch, calls_per_host, calls_per_task, threads)
+        folder = make_folder(urls.sparkSession, journal or scratch_path(urls.sparkSession, "probes"))
+        earlier, limits = _journalled(distinct, folder, above_id), (calls_per_host, calls_per_task, threads)
+        numbered = number(distinct.join(earlier, "url", "left_anti"))
+        fetched = _followed(numbered.where(is_web_url()), lambda due: _visited(due, fetch, folder, *limits))
+        probed = fetched.unionByName(earlier)
     refused = numbered.where(~is_web_url()).withColumns(
         {"probed_at": _now(), "final_url": F.col("url"), "body": F.lit(""), "error": F.lit("invalid-scheme")}
     )

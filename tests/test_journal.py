@@ -111,6 +111,19 @@ def test_a_failing_call_is_tried_again_after_ever_longer_pauses_or_when_the_prov
         ask(numbered_requests(spark, 1), client, calls_per_second={"vexlo": 0})
 
 
+def test_a_pause_that_a_provider_asks_for_binds_all_tasks_of_later_waves_and_no_other_provider(spark, tmp_path):
+    def client(provider, request):
+        if (provider, request) == ("vexlo", "0"):
+            failure = ConnectionError("busy")
+            failure.retry_after = 6
+            raise failure
+
+    log, requests = tmp_path / "asked", numbered_requests(spark, 4, "'vexlo', 'morqa'")
+    ask(requests, logging(log, client), tasks=2, threads=1, calls_per_task=2)
+    began = {(provider, int(request)): moment for moment, provider, request in calls_in(log)}
+    assert min(began["vexlo", 2], began["vexlo", 3]) >= began["vexlo", 0] + 6 > began["morqa", 3]
+
+
 def test_a_run_s_calls_follow_from_its_replies_and_serve_a_rerun_and_the_research_job(spark, specs, catalog, tmp_path):
     table = "| ID | A/C | Parameter | Research Output / Data |\n| 1 | Atomic | p | Acme |\n| 2 | Atomic | p | 1999 |"
     responses = [(1, "Acme", "vexlo", NOON, "old", None), *[(2, "Acme", "vexlo", NOON, table, None)] * 2]

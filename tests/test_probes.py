@@ -1,6 +1,7 @@
 """Links are fetched politely and in time. All hosts, pages and sockets are made up; nothing touches a network."""
 
 import io
+import os
 import socket
 import time
 from collections import Counter
@@ -171,6 +172,29 @@ def test_no_host_sees_more_calls_at_once_than_allowed_while_others_go_on(spark,
     assert most_at_once(busy=True) <= 3 < most_at_once(busy=False)
 
 
+def test_after_a_crash_only_the_links_without_an_outcome_are_fetched(spark, tmp_path, output):
+    log = tmp_path / "fetched"
+
+    def crashing(url):
+        if url.endswith("/5"):
+            os._exit(1)
+        return Redirect(302, "https://b.example", 1.0) if url.endswith("/1") else (200, url, None, "first", None)
+
+    def fetch(url):
+        with log.open("a") as file:
+            file.write(url[-1])
+        return 200, url, None, "second", None
+
+    urls = spark.range(7).selectExpr("'https://a.example/' || id AS url")
+    settings = {"calls_per_host": 1, "calls_per_task": 4, "journal": output}
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        probe(urls, crashing, **settings)
+    probes = probe(urls.where("url NOT LIKE '%/0'"), fetch, **settings)
+    assert sorted(log.read_text()) == ["1", "4", "5", "6"]
+    assert [body for _, body in rows_of(probes, "url", "body")] == ["second", "first", "first", *["second"] * 3]
+    assert len(set(rows_of(probes, "probe_id"))) == 6
+
+
 def test_a_replayed_page_is_cut_like_a_fetched_one(spark):
     recorded = [{"probe_id": 1, "url": "https://a.example", "probed_at": NOON, "body": "x" + "é" * 3000}]
     recording = frame(spark, "url_probes", recorded)
