@@ -53,6 +53,7 @@ class _Output:
     searchable: bool = False
     stamped_at: str | None = None
     sql_name: str | None = None
+    parts_with_key_list: list[str] = field(default_factory=list)
 
     def search_options(self) -> dict[str, Any]:
         """What lets Parquet tell, without reading a row group, that it lacks some values of the first key."""
@@ -220,10 +221,12 @@ class Change(Outputs):
         new key. Of a large searchable table, a small batch reads only the row groups with its keys.
         """
         output = self._manifest.outputs[name]
-        versions = self._read(name, self.paths(name))
         with ExitStack() as held:
             if sum(output.parts.values()) > SMALL_TABLE_BYTES:
-                versions = searched(versions, held.enter_context(cached(rows)), output.keys[0])
+                wanted = held.enter_context(cached(rows))
+                versions = searched(self._read(name, self._paths_with(name, wanted)), wanted, output.keys[0])
+            else:
+                versions = self._read(name, self.paths(name))
             stored = versions.groupBy(*output.keys).agg(F.max_by(F.struct(*columns), PART).alias("stored"))
             self.upsert(name, merged(rows.join(stored, output.keys, "left")), output.keys)
 
@@ -258,6 +261,30 @@ class Change(Outputs):
             rows, options = rows.sortWithinPartitions(*output.partition_by, *output.keys), output.search_options()
         rows.write.partitionBy(*output.partition_by).save(self.path(name), output.file_format, **options)
         output.parts[part] = self._files.getContentSummary(self._as_path(self.path(name))).getLength()
+        takes_merges = output.searchable and not output.stamped_at and not output.partition_by
+        if takes_merges and output.parts[part] * MAX_PARTS > SMALL_TABLE_BYTES:
+            self._list_keys(name, part)
+
+    def _key_list(self, name: str, part: str) -> str:
+        return f"{self.root}/{name}.keys/{part}"
+
+    def _list_keys(self, name: str, part: str) -> None:
+        """Note which files of the newest part hold each first key. Asking the files costs a read per row group."""
+        output = self._manifest.outputs[name]
+        file = F.concat_ws("/", PART, "_metadata.file_name").alias(PART)
+        listed = self._read(name, [self.path(name)]).select(output.keys[0], file).distinct()
+        writer = listed.sortWithinPartitions(output.keys[0]).write.options(**output.search_options())
+        writer.parquet(self._key_list(name, part))
+        output.parts_with_key_list = [own for own in output.parts if own in (*output.parts_with_key_list, part)]
+
+    def _paths_with(self, name: str, wanted: DataFrame) -> list[str]:
+        """The parts without a key list, and of the others the files that hold a wanted first key."""
+        output = self._manifest.outputs[name]
+        places = [part for part in output.parts if part not in output.parts_with_key_list]
+        if lists := [self._key_list(name, part) for part in output.parts if part in output.parts_with_key_list]:
+            found = searched(self.spark.read.parquet(*lists), wanted, output.keys[0])
+            places += [file for (file,) in found.select(PART).distinct().collect()]
+        return [f"{self.root}/{name}/{PART}={place}" for place in places]
 
     def _join_up(self, name: str) -> None:
         """Rewrite the newest parts as one. An old part that outweighs all later ones together is left alone."""

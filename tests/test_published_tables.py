@@ -79,6 +79,41 @@ def test_a_merge_reads_the_row_groups_of_its_own_companies_while_the_table_grows
     assert 100_000 < costs[1] < 1.5 * costs[0]
 
 
+def test_a_merge_of_thousands_of_recent_companies_skips_a_tenfold_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_module, "SMALL_TABLE_BYTES", 0)
+    keys, costs = ["company", "attribute"], []
+
+    def rows(companies):
+        # Hashed names lie all over the range of the keys, so no row group's bounds rule them out.
+        grid = companies.selectExpr("md5(string(id)) AS company", "explode(sequence(1L, 163L)) AS attribute")
+        return grid.selectExpr("*", "xxhash64(company, attribute) AS value")
+
+    recent = rows(spark.range(-2000, 0, 1, 2))
+    for size in (1000, 10_000):
+        folder = OutputFolder(spark, str(tmp_path / str(size)))
+        with folder.commit() as change:
+            change.create("best", recent.schema, keys, searchable=True)
+            for part in (rows(spark.range(0, size, 1, size // 1000)), recent):
+                change.upsert("best", part, keys)
+        with settings(spark, COUNTED_READS), folder.commit() as change:
+            before = bytes_read(spark)
+            change.merge("best", recent, lambda met: met.where("stored.value = value").drop("stored"), "value")
+            costs.append(bytes_read(spark) - before)
+            assert change.last_added("best").count() == 2000 * 163
+    assert 2000 * 163 * 8 < costs[1] < 1.2 * costs[0]
+
+
+def test_merges_find_their_rows_in_parts_with_and_without_key_lists_and_after_joining_up(spark, output, monkeypatch):
+    monkeypatch.setattr(folder_module, "MAX_PARTS", 3)
+    for small_table, batch in [(2**40, "ab"), (0, "bc"), (0, ""), (0, "acd"), (0, "abde")]:
+        monkeypatch.setattr(folder_module, "SMALL_TABLE_BYTES", small_table)
+        with OutputFolder(spark, output).commit() as change:
+            change.create("seen", "key string, n int", ["key"], searchable=True)
+            rows = frame(spark, "key string", [(key,) for key in batch])
+            change.merge("seen", rows, lambda met: met.selectExpr("key", "coalesce(stored.n, 0) + 1 AS n"), "n")
+    assert rows_of(OutputFolder(spark, output).table("seen")) == [("a", 3), ("b", 3), ("c", 2), ("d", 2), ("e", 1)]
+
+
 def test_looking_companies_up_by_key_reads_no_more_of_a_tenfold_table(spark, tmp_path, name):
     costs = []
     for size in (50_000, 500_000):
