@@ -2,34 +2,60 @@
 
 A *call* is one request to one provider about one company. Only its last reply counts, so all of its
 rows come from a single document. They stay together as an array ``rows`` with at most one entry per
-attribute, and checking or refilling them shuffles no individual rows.
+attribute, and checking or refilling them shuffles no individual rows. Replies are dealt out by company before
+they are parsed, and every later step works company by company: calls that are stored in buckets
+``BY_COMPANY`` are never shuffled again.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.catalog import Catalog
-from firmfold.functions.providers import api_source
+from firmfold.functions.providers import api_source, requested_providers
 from firmfold.model import CONTENT
 from firmfold.operators.grouping import computed_once, gather, latest, narrowed
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers, answer_rows, placeholder_rows, refill_values, retry_stage
 from firmfold.operators.reshape import nest_rows, nested_row
 from firmfold.operators.row_contract import nested_issue_messages
-from firmfold.runtime import checkpoint
+from firmfold.runtime import bucketed, checkpoint
 from firmfold.sources.replies import markdown_rows
 
 CALL = ("company_name", "provider")
 NO_RESPONSE = "no response"
 
+BY_COMPANY = ("company_name",)
+
+# A call holds a row for every attribute, so a task gets few calls.
+CALLS_PER_BUCKET = 1500
+
 # Where a row came from: the reply, an answer given later, or nowhere because the call failed.
 PARSED, REFILLED, FAILED = "parsed", "refill", "failed"
 
 _FINE_IDS = "filter(rows, row -> row.fault IS NULL AND NOT row.gap).sr_no"
 
 
+def call_buckets(company_list: DataFrame, providers: Sequence[str]) -> int:
+    """In how many buckets the listed companies' calls keep all cores busy and every task small."""
+    spark, calls = company_list.sparkSession, calls_due(company_list, providers).count()
+    cores = spark.sparkContext.defaultParallelism
+    wanted = cores * math.ceil(calls / (cores * CALLS_PER_BUCKET))
+    return max(2, min(wanted, calls, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
+
+
+def _beside(calls: DataFrame, other: DataFrame) -> DataFrame:
+    """Add to each call the columns of its row in ``other``, or nulls.
+
+    The providers are compared as a range, since Spark would shuffle both sides by every column of an equality.
+    """
+    theirs, provider = other.withColumnsRenamed({name: f"_{name}" for name in CALL}), F.col("_provider")
+    same_call = (F.col("company_name") == F.col("_company_name")) & F.col("provider").between(provider, provider)
+    return calls.join(theirs.hint("merge"), same_call, "left").drop("_company_name", "_provider")
+
+
 def _parsed_rows(replies: DataFrame, catalog: Catalog) -> DataFrame:
     """Per reply: ``rows``, its last row for each known id, and the ids that it ``repeated``."""
     lines = catalog.known_rows(markdown_rows(replies), "required").withColumns(
@@ -58,7 +84,7 @@ def _refilled(calls: DataFrame, answers: Answers, stage: str, catalog: Catalog)
     values = refill_values(answers, stage, questions).selectExpr("*", "asked AS provider", "new_value AS value")
     answered = answer_rows(values, catalog, CALL).withColumn("origin", F.lit(REFILLED))
     offers = nest_rows(answered, CALL, catalog, ["origin"]).withColumnRenamed("rows", "offers")
-    offered = calls.join(offers, list(CALL), "left")
+    offered = _beside(calls, offers)
     taken = computed_once(offered, taken=F.coalesce(F.array_intersect("offers.sr_no", "failing"), F.array()))
     kept = F.filter("rows", lambda row: ~F.array_contains("taken", row["sr_no"]))
     new = F.filter("offers", lambda row: F.array_contains("taken", row["sr_no"]))
@@ -72,14 +98,19 @@ def _checked(calls: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def collect_calls(
-    company_list: DataFrame, responses: DataFrame, answers: Answers, catalog: Catalog, providers: Sequence[str]
+    company_list: DataFrame,
+    responses: DataFrame,
+    answers: Answers,
+    catalog: Catalog,
+    providers: Sequence[str],
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per listed company and provider, with ``generated_at``, ``error``, ``rows`` and their ``issues``.
 
     Attributes that fail in a reply take the 'collect' answers. A failed call gets placeholders.
-    ``outages`` is empty until a retry goes unanswered.
+    ``outages`` is empty until a retry goes unanswered. The result is dealt out to ``buckets`` by company.
     """
-    due = calls_due(company_list, providers)
+    due, buckets = calls_due(company_list, providers), buckets or call_buckets(company_list, providers)
     newest = latest(responses.select(*CALL, "response_id", "received_at", "error"), CALL, "response_id")
     chosen = checkpoint(due.join(newest, list(CALL), "left"))
     error = F.when(F.isnull("response_id"), NO_RESPONSE).otherwise(F.col("error"))
@@ -88,18 +119,24 @@ def collect_calls(
     wanted = chosen.where("error IS NULL AND response_id IS NOT NULL").select("response_id")
     bodies = narrowed(responses.select(*CALL, "response_id", "body"), wanted, ["response_id"])
     replies = bodies.join(wanted, "response_id", "left_semi").dropDuplicates(["response_id"])
-    answered = calls.where("error IS NULL").join(_parsed_rows(replies, catalog), list(CALL), "left")
-    settled = F.coalesce(F.array_except(F.expr(_FINE_IDS), "repeated"), F.array())
-    judged = answered.withColumns(
-        {"rows": F.coalesce("rows", F.array()), "failing": F.array_except(catalog.all_sr_nos(), settled)}
+    parsed = _parsed_rows(replies.repartition(buckets, *BY_COMPANY), catalog)
+    failed, settled = F.isnotnull("error"), F.coalesce(F.array_except(F.expr(_FINE_IDS), "repeated"), F.array())
+    failing = F.when(failed, F.array()).otherwise(F.array_except(catalog.all_sr_nos(), settled))
+    judged = _beside(calls.repartition(buckets, *BY_COMPANY), parsed).withColumns(
+        {"rows": F.coalesce("rows", F.array()), "failing": failing}
     )
+    if not isinstance(answers, DataFrame):
+        # The questions are read off these rows too, which must not parse every reply a second time.
+        judged = bucketed(judged, BY_COMPANY, buckets)
 
-    stand_ins = placeholder_rows(calls.where("error IS NOT NULL"), catalog).withColumns(
+    named = catalog.spark.range(1).select(F.explode(F.lit(list(requested_providers(providers)))).alias("provider"))
+    placeholders = placeholder_rows(named, catalog).withColumns(
         {"source": api_source(F.col("provider")), "origin": F.lit(FAILED)}
     )
-    failed = nest_rows(stand_ins, calls.columns, catalog, ["origin"])
-    refilled = _refilled(judged, answers, "collect", catalog).select(*failed.columns)
-    return _checked(refilled.unionByName(failed), catalog).withColumn("outages", F.array().cast("array<string>"))
+    stand_ins = nest_rows(placeholders, ["provider"], catalog, ["origin"]).withColumnRenamed("rows", "stand_ins")
+    refilled = _refilled(judged, answers, "collect", catalog).join(F.broadcast(stand_ins), "provider")
+    filled = refilled.select(*calls.columns, F.when(failed, F.col("stand_ins")).otherwise(F.col("rows")).alias("rows"))
+    return _checked(filled, catalog).withColumn("outages", F.array().cast("array<string>"))
 
 
 def _is_outage() -> Column:
@@ -113,10 +150,11 @@ def retry_calls(calls: DataFrame, answers: Answers, catalog: Catalog, number: in
     provider answered nothing at all, its rows stay as they were and a note is added to its ``outages``.
     """
     stage = retry_stage(number)
-    own = calls.select("company_name", F.array_except(catalog.all_sr_nos(), F.expr(_FINE_IDS)).alias("failing"))
-    failing = F.sort_array(F.array_distinct(F.flatten(F.collect_list("failing"))))
-    shared = own.groupBy("company_name").agg(failing.alias("failing"))
-    asked = calls.drop("failing").withColumn("issues_before", F.size("issues")).join(shared, "company_name")
+    own = F.array_except(catalog.all_sr_nos(), F.expr(_FINE_IDS))
+    shared = F.flatten(F.collect_list(own).over(Window.partitionBy(*BY_COMPANY)))
+    asked = calls.drop("failing").withColumns(
+        {"issues_before": F.size("issues"), "failing": F.sort_array(F.array_distinct(shared))}
+    )
     noted = F.array_append("outages", f"regeneration_error: no answer in {stage}")
     retried = _checked(_refilled(asked, answers, stage, catalog), catalog)
     return retried.withColumn("outages", F.when(_is_outage(), noted).otherwise(F.col("outages")))

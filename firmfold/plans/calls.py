@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.providers import provider_rank, requested_providers
 from firmfold.model import PROVIDERS
-from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls
+from firmfold.operators.collection import BY_COMPANY, CALL, call_buckets, call_rows, collect_calls, retry_calls
 from firmfold.operators.golden import golden_record
 from firmfold.operators.refill import REPAIR_STAGE, repair_questions
-from firmfold.runtime import staged
+from firmfold.runtime import bucketed
 from firmfold.sinks.folder import OutputFolder
 from firmfold.sources.calls import as_answers, as_responses, ask_for_attributes, ask_for_profiles
 from firmfold.sources.journal import PROFILE, Client
@@ -43,15 +43,17 @@ def make_calls(
     """
     catalog, providers = Catalog.checked(specs), requested_providers(providers)
     entries = journal_entries(journal)
-    stages = {PROFILE: staged(ask_for_profiles(client, company_list, catalog, providers, entries, **limits))}
+    stages = {PROFILE: ask_for_profiles(client, company_list, catalog, providers, entries, **limits)}
 
     def answers(stage: str, questions: DataFrame) -> DataFrame:
-        stages[stage] = staged(ask_for_attributes(client, questions, catalog, stage, entries, **limits))
+        stages[stage] = ask_for_attributes(client, questions, catalog, stage, entries, **limits)
         return as_answers(stages[stage], stage)
 
-    calls = staged(collect_calls(company_list, as_responses(stages[PROFILE]), answers, catalog, providers))
+    buckets = call_buckets(company_list, providers)
+    collected = collect_calls(company_list, as_responses(stages[PROFILE]), answers, catalog, providers, buckets)
+    calls = bucketed(collected, BY_COMPANY, buckets)
     for number in range(1, retry_limit + 1):
-        calls = staged(retry_calls(calls, answers, catalog, number))
+        calls = bucketed(retry_calls(calls, answers, catalog, number), BY_COMPANY, buckets)
     offered = call_rows(calls).withColumn("row_id", provider_rank(providers))
     chosen = golden_record(offered, catalog, calls.select("company_name").distinct())
     answers(REPAIR_STAGE, repair_questions(chosen, catalog, providers[0]))

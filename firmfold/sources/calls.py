@@ -5,7 +5,7 @@ The functions that take a client pass their ``journal`` and ``limits`` on to ``j
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,7 @@ from firmfold.sources.journal import Client, ask
 from firmfold.sources.tables import SCHEMAS
 
 
-def profile_requests(company_list: DataFrame, catalog: Catalog, providers: str | Sequence[str]) -> DataFrame:
-    """One ``request`` for a whole profile per listed company and provider."""
+def _profile_request(catalog: Catalog) -> Column:
     header = ("ID", "Category", "Parameter", "Description", "Content", "A/C", "Fewest items", "Most items")
     lines = [
         (a.sr_no, a.category, a.parameter, a.description, a.content_type, a.ac, a.minimum_element, a.maximum_element)
@@ -33,8 +32,12 @@ def profile_requests(company_list: DataFrame, catalog: Catalog, providers: str |
         "Give each attribute below exactly one line of plain text. An Atomic attribute takes one value;"
         f" a Composite one takes values separated by ';'. Write '{NOT_FOUND}' where you have no value.\n\n{table}"
     )
-    request = F.concat(F.lit("Profile this company: "), "company_name", F.lit(instructions))
-    return calls_due(company_list, providers).withColumn("request", request)
+    return F.concat(F.lit("Profile this company: "), "company_name", F.lit(instructions))
+
+
+def profile_requests(company_list: DataFrame, catalog: Catalog, providers: str | Sequence[str]) -> DataFrame:
+    """One ``request`` for a whole profile per listed company and provider."""
+    return calls_due(company_list, providers).withColumn("request", _profile_request(catalog))
 
 
 def refill_requests(worklist: DataFrame, catalog: Catalog) -> DataFrame:
@@ -68,16 +71,24 @@ def ask_for_profiles(
     **limits,
 ) -> DataFrame:
     """The call for each listed company's whole profile to each provider. Its ``sr_no`` is 0."""
-    requests = profile_requests(company_list, catalog, providers).withColumn("sr_no", F.lit(0).cast("bigint"))
-    return ask(requests, client, journal, **limits)
+
+    def profile_wording(calls: DataFrame) -> DataFrame:
+        return calls.withColumn("request", _profile_request(catalog))
+
+    due = calls_due(company_list, providers).selectExpr(*CALL, "0L AS sr_no", "string(NULL) AS request")
+    return ask(due, client, journal, wording=profile_wording, **limits)
 
 
 def ask_for_attributes(
     client: Client, questions: DataFrame, catalog: Catalog, stage: str, journal: str | None = None, **limits
 ) -> DataFrame:
     """The call for each distinct company, provider and attribute among a stage's questions."""
-    once = questions.groupBy(*CALL, "sr_no").agg(F.min("own_issues").alias("own_issues"))
-    return ask(refill_requests(once, catalog).drop("own_issues"), client, journal, stage, **limits)
+
+    def refill_wording(calls: DataFrame) -> DataFrame:
+        return refill_requests(calls.withColumnRenamed("request", "own_issues"), catalog).drop("own_issues")
+
+    once = questions.groupBy(*CALL, "sr_no").agg(F.min("own_issues").alias("request"))
+    return ask(once, client, journal, stage, refill_wording, **limits)
 
 
 def as_responses(calls: DataFrame) -> DataFrame:

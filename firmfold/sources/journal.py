@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from firmfold.errors import CallsStoppedError, InputError
 from firmfold.functions.text import id_number
 from firmfold.operators.collection import CALL, NO_RESPONSE
-from firmfold.operators.grouping import latest, lookup, number_rows
+from firmfold.operators.grouping import latest, number_rows
 from firmfold.runtime import make_folder, scratch_path, staged
 from firmfold.sources.pacing import Lane, LatestPauses, Limits, checked_limits
 
@@ -59,7 +59,7 @@ class Recording:
             keys, reply = (*CALL, "sr_no"), ["answer_id AS recorded_id", "answer AS body", "string(NULL) AS error"]
             recorded = self.answers.where(F.col("stage") == stage).withColumn("sr_no", id_number("sr_no"))
         newest = latest(recorded.selectExpr(*keys, *reply), keys, "recorded_id")
-        return lookup(requests, newest.selectExpr(*keys, "struct(recorded_id, body, error) AS recorded"), keys)
+        return requests.join(newest.selectExpr(*keys, "struct(recorded_id, body, error) AS recorded"), [*keys], "left")
 
 
 # A live client takes a provider's name and a request, and returns the reply or raises. If what it raises
@@ -67,6 +67,9 @@ class Recording:
 # long. By raising SystemExit, say when a budget is spent, it ends the run after the current wave.
 Client = Callable[[str, str], str | None] | Recording
 
+# Replaces the short note in each call's ``request`` by the whole text, without shuffling the calls.
+Wording = Callable[[DataFrame], DataFrame]
+
 
 def _caller(client: Client, limits: Limits) -> Callable[[Lane, dict], tuple]:
     """A function that makes one call in its turn, and returns its outcome, recorded id, body and error."""
@@ -98,7 +101,7 @@ def _caller(client: Client, limits: Limits) -> Callable[[Lane, dict], tuple]:
 def _send(
     wave: DataFrame, lanes: int, client: Client, limits: Limits, pauses: Accumulator, columns: list[str], folder: str
 ) -> None:
-    """Make a wave's calls and journal them. Each ``lane`` is one task, in which no provider holds up another."""
+    """Make a wave's calls and journal them. Each partition is one ``lane``, where no provider holds up another."""
     make_call, reply_type = _caller(client, limits), StructType.fromDDL(_REPLY)
     arrow_type, stops = to_arrow_type(reply_type), wave.sparkSession.sparkContext.accumulator(0)
     paused = defaultdict(float, pauses.value)
@@ -126,7 +129,7 @@ def _send(
         pauses.add({provider: lane.paused_until for provider, lane in lane_of.items() if lane.paused_until})
 
     with_reply = StructType(list(wave.schema)).add("reply", reply_type)
-    called = wave.repartitionById(lanes, "lane").mapInArrow(in_task, with_reply)
+    called = wave.mapInArrow(in_task, with_reply)
     entries = called.where("reply IS NOT NULL").select("*", "reply.*").select(*columns)
     entries.write.options(**TASK_BY_TASK).parquet(folder, "append")
     if stops.value:
@@ -134,7 +137,7 @@ def _send(
 
 
 def _waves(calls: DataFrame, count: int, first_id: int, limits: Limits) -> Iterator[tuple[DataFrame, int]]:
-    """Calls that are numbered without gaps, wave by wave, each with its ``lane``; and each wave's number of lanes."""
+    """Calls that are numbered without gaps, wave by wave, a partition per ``lane``; and the number of lanes."""
     lanes = limits.tasks or calls.sparkSession.sparkContext.defaultParallelism
     per_task = min(limits.calls_per_task, max(limits.threads, math.ceil(count / lanes)))
     task, tasks = f"(call_id - {first_id}) DIV {per_task}", math.ceil(count / per_task)
@@ -142,10 +145,18 @@ def _waves(calls: DataFrame, count: int, first_id: int, limits: Limits) -> Itera
     if tasks > lanes:
         planned = staged(planned.hint("rebalance", "wave"), partition_by=["wave"])
     for wave, first_task in enumerate(range(0, tasks, lanes)):
-        yield planned.where(F.col("wave") == wave), min(lanes, tasks - first_task)
-
-
-def ask(requests: DataFrame, client: Client, journal: str | None = None, stage: str = PROFILE, **limits) -> DataFrame:
+        in_use = min(lanes, tasks - first_task)
+        yield planned.where(F.col("wave") == wave).repartitionById(in_use, "lane"), in_use
+
+
+def ask(
+    requests: DataFrame,
+    client: Client,
+    journal: str | None = None,
+    stage: str = PROFILE,
+    wording: Wording | None = None,
+    **limits,
+) -> DataFrame:
     """Send each ``request`` to its ``provider`` now, unless the ``journal`` holds it as answered in this ``stage``.
 
     Requests that agree in all columns but their wording are one call. Each call is returned with its
@@ -153,30 +164,38 @@ def ask(requests: DataFrame, client: Client, journal: str | None = None, stage:
     Ids follow the order of those columns and exceed the ids of earlier runs. A failed call never stops the
     others, and is sent again by the next run. ``limits`` are the fields of ``Limits``. Without a journal
     the replies go to a new folder under ``spark.checkpoint.dir``, which no later run finds.
+
+    With a ``wording``, requests are written out only in the task that sends them, so that their long texts
+    are never sorted or shuffled on the way there.
     """
     spark, limits = requests.sparkSession, checked_limits(**limits)
     keys = requests.drop("request").columns
     if taken := sorted({*_WORKING_COLUMNS, *StructType.fromDDL(_REPLY).names} & set(map(str.lower, keys))):
         raise InputError(f"requests can't have the columns: {', '.join(taken)}")
     folder = make_folder(spark, f"{journal or scratch_path(spark, 'journal')}/stage={stage}")
-    keyed = requests.withColumn("call_key", F.sha2(F.to_json(F.struct(*sorted(keys))), 256))
-    due = staged(keyed).select(*keys, "request", "call_key")
+    call_key = F.sha2(F.to_json(F.struct(*sorted(keys))), 256).alias("call_key")
+    due = staged(requests.dropDuplicates(keys)).select(*keys, "request", call_key)
     schema = StructType([*due.schema, *StructType.fromDDL(f"call_id bigint, {_REPLY}")])
 
     known = spark.read.schema(schema).parquet(folder)
-    first_id = fresh_id(known.agg(F.max("call_id")).first()[0])
-    unanswered = due.join(known.where(F.col("outcome") == ANSWERED), "call_key", "left_anti")
-    calls = number_rows(unanswered.dropDuplicates(["call_key"]), keys, "call_id", first_id)
+    last_id = known.agg(F.max("call_id")).first()[0]
+    first_id, answered = fresh_id(last_id), F.col("outcome") == ANSWERED
+    unanswered = due if last_id is None else due.join(known.where(answered), "call_key", "left_anti")
+    calls = number_rows(unanswered.drop("call_key"), keys, "call_id", first_id)
     count = calls.count()
     if isinstance(client, Recording):
         calls = client.replies_to(calls, stage)
     pauses = spark.sparkContext.accumulator({}, LatestPauses())
     for wave, lanes in _waves(calls, count, first_id, limits):
-        _send(wave, lanes, client, limits, pauses, schema.names, folder)
-
-    entries = spark.read.schema(schema).parquet(folder).join(due, "call_key", "left_semi")
-    settled = latest(entries, ["call_key"], F.struct(F.col("outcome") == ANSWERED, "call_id", "received_at"))
-    return settled.drop("call_key").withColumn("reused", F.col("call_id") < first_id)
+        worded = wording(wave) if wording else wave
+        _send(worded.select("*", call_key), lanes, client, limits, pauses, schema.names, folder)
+
+    # Every call now has an entry, so only a journal with more entries than calls holds any to leave out.
+    entries = spark.read.schema(schema).parquet(folder)
+    if entries.count() > due.count():
+        own = entries.join(due, "call_key", "left_semi")
+        entries = staged(latest(own, ["call_key"], F.struct(answered, "call_id", "received_at")))
+    return entries.drop("call_key").withColumn("reused", F.col("call_id") < first_id)
 
 
 def fresh_id(above: int | None = None) -> int:
