@@ -30,12 +30,12 @@ def _documents(payloads: DataFrame, *head: str) -> DataFrame:
     )
 
 
-def _write_merged(change: Change, merged: DataFrame) -> None:
+def _write_merged(change: Change, merged: DataFrame, compression: str | None = None) -> None:
     documents = _documents(merged.withColumn("path", file_name("company_name")), "path", "company_name", "providers")
-    write_json(documents, change.new_path("merged_json"))
+    write_json(documents, change.new_path("merged_json"), compression)
 
 
-def write_payloads(change: Change, calls: DataFrame, providers: Sequence[str]) -> None:
+def write_payloads(change: Change, calls: DataFrame, providers: Sequence[str], compression: str | None = None) -> None:
     """Write collected calls as 'provider_json' and, merged per company, as 'merged_json': one document per line.
 
     The placeholders of a failed call count as one issue, its error, unless some were refilled since.
@@ -47,10 +47,11 @@ def write_payloads(change: Change, calls: DataFrame, providers: Sequence[str]) -
     totals = payloads.selectExpr(
         "count(*) AS payloads", "count(error) AS failed_calls", "coalesce(sum(size(issues)), 0) AS payload_issues"
     )
+    documents = _documents(payloads, "path", *CALL, "error")
     concurrently(
         change.spark,
-        lambda: write_json(_documents(payloads, "path", *CALL, "error"), change.new_path("provider_json")),
-        lambda: _write_merged(change, merge_payloads(payloads, providers)),
+        lambda: write_json(documents, change.new_path("provider_json"), compression),
+        lambda: _write_merged(change, merge_payloads(payloads, providers), compression),
         lambda: change.report.update(totals.first().asDict()),
     )
 

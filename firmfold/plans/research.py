@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmfold.catalog import Catalog
 from firmfold.functions.providers import provider_rank, requested_providers
 from firmfold.model import PROVIDERS
-from firmfold.operators.collection import CALL, call_rows, collect_calls, retry_calls, retry_log
+from firmfold.operators.collection import BY_COMPANY, CALL, call_buckets, call_rows, collect_calls, retry_calls, retry_log
 from firmfold.operators.golden import BY_REVIEW, BY_RULE, companies_of, golden_record
 from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers, repair
@@ -44,18 +44,20 @@ def _retry_is_due(outputs: Outputs, limit: int) -> bool:
     return outputs.report["issues_left"] > 0 and outputs.report["retries_run"] < limit
 
 
-def _retry(change: Change, answers: Answers, catalog: Catalog) -> None:
-    """Retry the stored 'calls' once, and add what happened to the 'retry_log' and the report."""
+def _retry(change: Change, calls: DataFrame, buckets: int, answers: Answers, catalog: Catalog) -> DataFrame:
+    """The stored 'calls' after one more retry. What happened is added to the 'retry_log' and the report."""
     report = change.report
     report["retries_run"] += 1
-    change.replace("calls", retry_calls(change.table("calls"), answers, catalog, report["retries_run"]))
-    change.append("retry_log", retry_log(change.table("calls"), report["retries_run"]))
+    retried = retry_calls(calls, answers, catalog, report["retries_run"])
+    calls = change.replace_bucketed("calls", retried, BY_COMPANY, buckets)
+    change.append("retry_log", retry_log(calls, report["retries_run"]))
     logged = change.last_added("retry_log")
     left, updated, outages = logged.selectExpr("sum(issues_after)", "count_if(NOT outage)", "count_if(outage)").first()
     report["issues_left"] = left
     report["issues_after_each_retry"].append(left)
     report["payloads_updated"] += updated
     report["outages"] += outages
+    return calls
 
 
 def collect_with_retries(
@@ -66,24 +68,27 @@ def collect_with_retries(
     output: str,
     providers: str | Sequence[str] = PROVIDERS,
     retry_limit: int = 3,
+    compression: str | None = None,
 ) -> OutputFolder:
     """Collect, then ask again for what fails until no issue remains or ``retry_limit`` is hit.
 
     Each retry is one version of the folder, with the payloads after it and the 'retry_log' so far: per
     call, the failing and the unanswered ids. A provider's outage is noted and never stops the run.
+    Every version holds all payloads twice, so a large run should give them a ``compression`` such as 'gzip'.
     """
     catalog, providers = Catalog.checked(specs), requested_providers(providers)
-    folder = OutputFolder(catalog.spark, output)
+    folder, buckets = OutputFolder(catalog.spark, output), call_buckets(company_list, providers)
     with folder.commit() as change:
-        change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
+        collected = collect_calls(company_list, responses, answers, catalog, providers, buckets)
+        calls = change.replace_bucketed("calls", collected, BY_COMPANY, buckets)
         _begin_retries(change)
         if _retry_is_due(change, retry_limit):
-            _retry(change, answers, catalog)
-        write_payloads(change, change.table("calls"), providers)
+            calls = _retry(change, calls, buckets, answers, catalog)
+        write_payloads(change, calls, providers, compression)
     while _retry_is_due(folder, retry_limit):
         with folder.commit() as change:
-            _retry(change, answers, catalog)
-            write_payloads(change, change.table("calls"), providers)
+            calls = _retry(change, calls, buckets, answers, catalog)
+            write_payloads(change, calls, providers, compression)
     return folder
 
 
@@ -121,18 +126,19 @@ def research(
     'retry_log', and neither stops the run; only an unsound attribute sheet does, before anything is written.
     """
     catalog, providers = Catalog.checked(specs), requested_providers(providers)
-    folder = OutputFolder(catalog.spark, output)
+    folder, buckets = OutputFolder(catalog.spark, output), call_buckets(company_list, providers)
     with folder.commit() as change:
-        change.replace("calls", collect_calls(company_list, responses, answers, catalog, providers))
-        listed = companies_of(change.table("calls"))
+        collected = collect_calls(company_list, responses, answers, catalog, providers, buckets)
+        stored = change.replace_bucketed("calls", collected, BY_COMPANY, buckets)
 
-        def retry_failures() -> None:
+        def retry_failures() -> DataFrame:
+            retried = stored
             _begin_retries(change)
             while _retry_is_due(change, retry_limit):
-                _retry(change, answers, catalog)
+                retried = _retry(change, retried, buckets, answers, catalog)
+            return retried
 
-        companies, _ = concurrently(catalog.spark, lambda: numbered(listed, first_id), retry_failures)
-        calls = change.table("calls")
+        companies, calls = concurrently(catalog.spark, lambda: numbered(companies_of(stored), first_id), retry_failures)
 
         def store_payloads() -> None:
             write_payloads(change, calls, providers)

@@ -47,7 +47,7 @@ def collect_provider_payloads(spark: SparkSession, tables: str) -> DataFrame:
 def research_retry_log(spark: SparkSession, tables: str) -> DataFrame:
     """Per retry and call of a company with issues: what failed, what went unanswered, and the issues left."""
     inputs = read_tables(spark, tables, *_COLLECT_INPUTS)
-    return collect_with_retries(*inputs, scratch_path(spark, "retried")).table("retry_log")
+    return collect_with_retries(*inputs, scratch_path(spark, "retried"), compression="gzip").table("retry_log")
 
 
 def provider_call_journal(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,9 +16,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS, quoteAll=True, emptyValue="").csv(path)
 
 
-def write_json(documents: DataFrame, path: str) -> None:
-    """JSON Lines, one document per row."""
-    documents.write.options(**JSON_OPTIONS).json(path)
+def write_json(documents: DataFrame, path: str, compression: str | None = None) -> None:
+    """JSON Lines, one document per row, as plain text or with a ``compression`` such as 'gzip'."""
+    documents.write.options(**JSON_OPTIONS).json(path, compression=compression)
 
 
 def write_long_csv(rows: DataFrame, path: str) -> None:

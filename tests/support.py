@@ -9,10 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmfold.functions.text import WHITE_SPACE
 from firmfold.model import CORE_COLUMNS
 from firmfold.sources.tables import SCHEMAS
 
@@ -89,6 +90,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString()
 
 
+def steps_of(result: DataFrame) -> str:
+    """``plan_of`` without the characters that trimming lists, whose line breaks would cut steps in two."""
+    return plan_of(result).replace(WHITE_SPACE, "")
+
+
+def plans_written(monkeypatch, method: str) -> list[str]:
+    """A list that from now on gets the plan of everything that is written by a method such as 'parquet'."""
+    plans, write = [], getattr(DataFrameWriter, method)
+
+    def noting(writer, *given, **options):
+        plans.append(steps_of(writer._df))
+        return write(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, method, noting)
+    return plans
+
+
 def bytes_read(spark: SparkSession) -> int:
     """How many bytes Spark has so far read from files."""
     file_system = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
