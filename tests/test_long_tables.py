@@ -18,6 +18,7 @@ BUSY_CLUSTER = {"spark.sql.files.minPartitionNum": "1"}
 
 CHOOSING_QUERIES = [
     jobs.consolidate_profiles,
+    jobs.consolidate_reviewed,
 ]
 
 
