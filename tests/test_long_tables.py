@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold import Catalog
-from firmfold.queries import jobs
+from firmfold.queries import consolidation, jobs
 from firmfold.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import SPECS, candidate, settings
 
@@ -19,6 +19,7 @@ BUSY_CLUSTER = {"spark.sql.files.minPartitionNum": "1"}
 CHOOSING_QUERIES = [
     jobs.consolidate_profiles,
     jobs.consolidate_reviewed,
+    consolidation.consolidation_summary,
 ]
 
 
