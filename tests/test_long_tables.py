@@ -20,6 +20,7 @@ CHOOSING_QUERIES = [
     jobs.consolidate_profiles,
     jobs.consolidate_reviewed,
     consolidation.consolidation_summary,
+    consolidation.golden_record,
 ]
 
 
