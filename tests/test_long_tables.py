@@ -21,6 +21,7 @@ CHOOSING_QUERIES = [
     jobs.consolidate_reviewed,
     consolidation.consolidation_summary,
     consolidation.golden_record,
+    consolidation.golden_strict_errors,
 ]
 
 
