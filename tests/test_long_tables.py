@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold import Catalog
-from firmfold.queries import consolidation, jobs
+from firmfold.queries import consolidation, exports, jobs
 from firmfold.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import SPECS, candidate, settings
 
@@ -22,6 +22,7 @@ CHOOSING_QUERIES = [
     consolidation.consolidation_summary,
     consolidation.golden_record,
     consolidation.golden_strict_errors,
+    exports.nested_json_export,
 ]
 
 
