@@ -23,6 +23,7 @@ CHOOSING_QUERIES = [
     consolidation.golden_record,
     consolidation.golden_strict_errors,
     exports.nested_json_export,
+    jobs.publish_profiles,
 ]
 
 
