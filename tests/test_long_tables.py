@@ -24,6 +24,7 @@ CHOOSING_QUERIES = [
     consolidation.golden_strict_errors,
     exports.nested_json_export,
     jobs.publish_profiles,
+    jobs.refresh_published_profiles,
 ]
 
 
