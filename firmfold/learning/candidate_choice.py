@@ -23,6 +23,7 @@ from firmfold.operators.grouping import latest, lookup
 from firmfold.runtime import checkpoint, concurrently, staged
 from firmfold.sinks.folder import OutputFolder, Outputs
 from firmfold.sources.replies import parse_reviews, picked_rows
+from firmfold.sources.tables import LONG_SPLIT_BYTES
 
 REGULARISATION = 1e-3
 
@@ -106,10 +107,11 @@ def learn_choice(
     spark = candidates.sparkSession
     earlier = F.col("received_at") < zoneless(cutoff)
     parsed = picked_rows(parse_reviews(reviews.dropDuplicates(["review_id"]), catalog))
+    picked = parsed.select(*PAIR, trimmed("value").alias("text"), "review_id", "row_pos", "received_at")
     values, picks = concurrently(
         spark,
-        lambda: staged(describe_values(candidates, catalog, providers)),
-        lambda: staged(parsed.select(*PAIR, trimmed("value").alias("text"), "review_id", "row_pos", "received_at")),
+        lambda: staged(describe_values(candidates, catalog, providers), split_bytes=LONG_SPLIT_BYTES),
+        lambda: staged(picked, split_bytes=LONG_SPLIT_BYTES),
     )
     seen = reviews.where(earlier).select("company_name").distinct()
     held_out = lookup(picks.where(~earlier), seen, ["company_name"], "left_anti")

@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmfold import Catalog
-from firmfold.queries import consolidation, exports, jobs
+from firmfold.queries import consolidation, exports, jobs, learning
+from firmfold.runtime import staged
 from firmfold.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import SPECS, candidate, settings
 
@@ -25,6 +26,7 @@ CHOOSING_QUERIES = [
     exports.nested_json_export,
     jobs.publish_profiles,
     jobs.refresh_published_profiles,
+    learning.learned_candidate_choice,
 ]
 
 
@@ -59,6 +61,12 @@ def test_a_session_with_still_smaller_splits_keeps_them(spark, tables):
         assert read_table(spark, tables, "candidate_rows").rdd.getNumPartitions() == 10
 
 
+def test_staged_rows_can_be_read_back_in_small_splits(spark):
+    with settings(spark, BUSY_CLUSTER):
+        rows = spark.range(0, 400, 1, 4)
+        assert [staged(rows, split_bytes=size).rdd.getNumPartitions() for size in (None, 2**20)] == [1, 4]
+
+
 @pytest.mark.parametrize("query", CHOOSING_QUERIES)
 def test_candidates_are_ranked_in_small_splits(spark, tables, monkeypatch, query):
     def stop(catalog, rows, *traits):
