@@ -27,6 +27,7 @@ CHOOSING_QUERIES = [
     jobs.publish_profiles,
     jobs.refresh_published_profiles,
     learning.learned_candidate_choice,
+    jobs.published_tables_audit,
 ]
 
 
