@@ -39,7 +39,8 @@ def trigrams(name: str) -> Column:
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Each name with its ``size`` and its ``grams``, those in fewest names first."""
     uses = names.select("name", F.explode(trigrams("name")).alias("gram"))
-    counted = lookup(uses, uses.groupBy("gram").count(), ["gram"], "inner")
+    # Spark sizes exploded rows like the names that they came from. In a left join it can't broadcast them.
+    counted = lookup(uses, uses.groupBy("gram").count(), ["gram"])
     ordered = counted.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
     return ordered.withColumn("size", F.size("grams"))
 
@@ -97,14 +98,15 @@ def similar_pairs(
     filed = _signatures(ordered, needed(2 * size), lengths_from(size), longest_key)
     seeking = _signatures(ordered, smallest_partner, lengths_from(smallest_partner), longest_key)
 
-    lots = filed.groupBy("signature").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
+    # Signatures far outnumber the names by which Spark sizes them, so their joins must not be broadcast.
+    lots = filed.groupBy("signature").agg(F.ceil(F.count("*") / lot_size).alias("lots")).hint("merge")
     small = lookup(filed, lots, ["signature"], "inner").withColumn("lot", F.pmod(F.xxhash64("name"), "lots") + 1)
     large = lookup(seeking, lots, ["signature"], "inner").withColumn("lot", F.explode(F.sequence(F.lit(1), "lots")))
     ordered_by_size = F.struct("small.size", "small.name") < F.struct("large.size", "large.name")
     within_reach = F.least("small.reach", "large.reach") >= needed(F.col("small.size") + F.col("large.size"))
     candidates = (
         small.alias("small")
-        .join(large.alias("large"), ["signature", "lot"])
+        .join(large.hint("merge").alias("large"), ["signature", "lot"])
         .where(ordered_by_size & within_reach)
         .selectExpr("least(small.name, large.name) AS name_a", "greatest(small.name, large.name) AS name_b")
         .distinct()
