@@ -1,7 +1,7 @@
 """Candidate rows laid out once by slot, so that checking and patching them never shuffles them again."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,21 @@ NO_ID = -1
 # A bucket holds about so many rows. A delivery with more might have them all in one slot.
 BUCKET_ROWS = 1 << 21
 
+# A delivery's slots are filed in bands of 256 numbers. Its rows then stay together, where they compress far better.
+BAND = (*DELIVERY, "_band")
+_BAND_BITS = 8
+
+
+def _by_band(rows: DataFrame, buckets: int) -> DataFrame:
+    return bucketed(rows.withColumn("_band", F.shiftright("sr_no", _BAND_BITS)), BAND, buckets)
+
 
 @dataclass(frozen=True)
 class SlotLayout:
-    """Rows with their ``sr_no``, in a table that is bucketed by run, company, provider and attribute.
+    """Rows with their ``sr_no``, in a table that is bucketed by run, company, provider and ``BAND`` of attributes.
 
-    Grouping the ``filed`` rows by slot needs no shuffle, and neither does joining them to a table in the same
-    ``buckets``. The rows of ``oversized`` deliveries, if there are any, would crowd a bucket. They are kept
+    Grouping the ``filed`` rows by band and slot needs no shuffle, and neither does joining them to a table in the
+    same ``buckets``. The rows of ``oversized`` deliveries, if there are any, would crowd a bucket. They are kept
     apart, for partial aggregates and skew joins to split.
     """
 
@@ -49,18 +57,25 @@ class SlotLayout:
             hashes = F.broadcast(hashes) if n_oversized <= MAX_BROADCAST_KEYS else hashes
             among = F.xxhash64(*DELIVERY) == F.col("_oversized")
             oversized, rows = staged(rows.join(hashes, among, "left_semi")), rows.join(hashes, among, "left_anti")
-        return cls(bucketed(rows, SLOT, buckets), oversized, buckets, outline)
+        return cls(_by_band(rows, buckets), oversized, buckets, outline)
 
-    def apply(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """What a step that works slot by slot makes of all rows."""
-        return step(self.filed) if self.oversized is None else step(self.filed).unionByName(step(self.oversized))
+    def apply(self, step: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        """What a step that works slot by slot makes of all rows. It gets rows and the keys to group them by."""
+        of_filed = step(self.filed, (*BAND, "sr_no"))
+        return of_filed if self.oversized is None else of_filed.unionByName(step(self.oversized, SLOT))
 
     def without(self, slots: DataFrame) -> DataFrame:
         """All rows but those of the given slots, apart from the row_id that a slot names as ``spared``."""
-        goes = [F.col(f"row.{name}") == F.col(f"slot.{name}") for name in SLOT] + [F.expr("NOT row_id <=> spared")]
-        alongside = bucketed(slots, SLOT, self.buckets)
+        same = {name: F.col(f"row.{name}") == F.col(f"slot.{name}") for name in (*BAND, "sr_no")}
+        # Stated as a range, since Spark would shuffle both sides by every column of an equality.
+        goes = F.expr("`row`.sr_no >= slot.sr_no AND `row`.sr_no <= slot.sr_no AND NOT row_id <=> spared")
+
+        def kept(rows: DataFrame, going: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return rows.alias("row").join(going.alias("slot"), [*map(same.get, keys), goes], "left_anti").drop("_band")
+
+        alongside = _by_band(slots, self.buckets)
         # A bucket's slots are fewer than its rows, so hashing them is safe, and spares the rows a sort.
-        kept = self.filed.alias("row").join(alongside.hint("shuffle_hash").alias("slot"), goes, "left_anti")
+        of_filed = kept(self.filed, alongside.hint("shuffle_hash"), BAND)
         if self.oversized is None:
-            return kept
-        return kept.unionByName(self.oversized.alias("row").join(staged(alongside).alias("slot"), goes, "left_anti"))
+            return of_filed
+        return of_filed.unionByName(kept(self.oversized, staged(alongside), SLOT))

@@ -92,7 +92,7 @@ def open_slots(layout: SlotLayout, catalog: Catalog, providers: Sequence[str] =
 
     ``asked`` is the provider to ask, or null for a delivery that retries never change.
     """
-    present = layout.apply(lambda rows: attribute_issues(rows.where(F.col("sr_no") != NO_ID), catalog))
+    present = layout.apply(lambda rows, keys: attribute_issues(rows.where(F.col("sr_no") != NO_ID), catalog, keys))
     absent = layout.outline.selectExpr(*DELIVERY, "explode(absent) AS sr_no", "1L AS issues", "1 AS issues_if_kept")
     failures = checkpoint(present.unionByName(absent, allowMissingColumns=True))
     asked = F.when(provider_key().isin(*providers), provider_key())

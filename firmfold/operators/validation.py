@@ -149,17 +149,17 @@ def delivery_outline(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return seen.select(*DELIVERY, "size", _absent_from("seen", catalog).alias("absent"))
 
 
-def attribute_issues(rows: DataFrame, catalog: Catalog) -> DataFrame:
+def attribute_issues(rows: DataFrame, catalog: Catalog, keys: Sequence[str] = SLOT) -> DataFrame:
     """One row per delivery and sr_no whose rows have issues. Those without rows are in the ``delivery_outline``.
 
     ``issues`` is their number. ``issues_if_kept`` is what would remain of them if the attribute
     kept only its last row and unknown ids were dropped, which is what a refill does. ``last_row_id``
-    names that row where there are several.
+    names that row where there are several. The ``keys`` may add columns that follow from the slot.
     """
     sound_id = F.when(F.isnull("fault"), F.col("row_id"))
     named = (
         check_rows(rows, catalog)
-        .groupBy(*SLOT)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("size"),
             F.when(F.count("*") > 1, F.max("row_id")).alias("last_row_id"),

@@ -54,3 +54,12 @@ def test_a_delivery_that_would_crowd_a_bucket_is_kept_apart_with_the_same_result
     assert rows_of(folder.table("outcome"), "provider", "issues_before", "issues_after") == [
         ("morqa", 1, 1), ("vexlo", 301, 1)
     ]
+
+
+def test_a_delivery_lies_in_one_file_and_only_the_named_slots_leave_it(spark, catalog):
+    numbers = [*range(1, 100), 257, 10**17]
+    layout = SlotLayout.of(frame(spark, "candidate_rows", [candidate(at, str(at), "x") for at in numbers]), catalog)
+    assert layout.filed.where("sr_no < 100").selectExpr("input_file_name()").distinct().count() == 1
+    going = [(1, "Acme", "vexlo", sr_no, spared) for sr_no, spared in ((1, None), (2, 2), (3, 4), (10**17, None))]
+    slots = frame(spark, "run_id long, company_name string, provider string, sr_no long, spared long", going)
+    assert [sr_no for (sr_no,) in rows_of(layout.without(slots), "sr_no")] == [2, *range(4, 100), 257]
