@@ -118,8 +118,9 @@ def collect_calls(
 
     wanted = chosen.where("error IS NULL AND response_id IS NOT NULL").select("response_id")
     bodies = narrowed(responses.select(*CALL, "response_id", "body"), wanted, ["response_id"])
-    replies = bodies.join(wanted, "response_id", "left_semi").dropDuplicates(["response_id"])
-    parsed = _parsed_rows(replies.repartition(buckets, *BY_COMPANY), catalog)
+    replies = bodies.join(wanted, "response_id", "left_semi").repartition(buckets, *BY_COMPANY)
+    # Copies of a reply meet in its company's bucket. Dropping them there also leaves the replies in order of call.
+    parsed = _parsed_rows(replies.dropDuplicates([*CALL, "response_id"]), catalog)
     failed, settled = F.isnotnull("error"), F.coalesce(F.array_except(F.expr(_FINE_IDS), "repeated"), F.array())
     failing = F.when(failed, F.array()).otherwise(F.array_except(catalog.all_sr_nos(), settled))
     judged = _beside(calls.repartition(buckets, *BY_COMPANY), parsed).withColumns(

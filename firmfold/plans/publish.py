@@ -49,7 +49,7 @@ def upsert_payloads(change: Change, files: DataFrame, order: Column | str, now:
     """Upsert payload files, of which the last in ``order`` wins its key, and set the unreadable ones aside."""
     fields = ["readable", *PAYLOAD_KEY, "generated_at", "row_count", "validation"]
     columns = ["generated_at", "row_count", "path AS source_file", "content AS payload", "validation"]
-    with cached(parse_payloads(files).select(*files.columns, *fields)) as parsed:
+    with cached(parse_payloads(files, with_rows=False).select(*files.columns, *fields)) as parsed:
         winners = latest(parsed.where("readable"), PAYLOAD_KEY, order).selectExpr(*PAYLOAD_KEY, *columns)
         unreadable = latest(parsed.where("NOT readable"), ["path"], order).select("path", "content")
         concurrently(

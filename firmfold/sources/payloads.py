@@ -48,15 +48,18 @@ def current_files(writes: DataFrame) -> DataFrame:
     return latest(writes, ["path"], "file_id")
 
 
-def parse_payloads(files: DataFrame) -> DataFrame:
-    """Add ``readable`` and the payload's fields to each file. A count or list of the wrong type reads as absent."""
+def parse_payloads(files: DataFrame, with_rows: bool = True) -> DataFrame:
+    """Add ``readable`` and the payload's fields to each file. A count or list of the wrong type reads as absent.
+
+    The ``rows`` are nearly all of a payload. Unless ``with_rows``, their syntax is checked but they aren't extracted.
+    """
     document, payload, check = F.col("document"), F.col("payload"), F.col("check")
+    members = [name for name in PAYLOAD_FIELDS if with_rows or name != "rows"]
     parsed = computed_once(files, document=parse_document(F.col("content")))
-    parsed = computed_once(parsed, payload=json_members(document, PAYLOAD_FIELDS))
-    parsed = parsed.withColumns({
-        "listed": json_container(document, "rows", payload["rows"]),
-        "check": json_members(payload["validation"], ["issue_count", "issues"]),
-    })
+    parsed = computed_once(parsed, payload=json_members(document, members))
+    parsed = parsed.withColumn("check", json_members(payload["validation"], ["issue_count", "issues"]))
+    if with_rows:
+        parsed = parsed.withColumn("listed", json_container(document, "rows", payload["rows"]))
     rows = json_objects(F.col("listed"), _FILE_ROW).cast(f"array<{text_fields(CELLS)}>")
     return parsed.select(
         *files.columns,
@@ -65,7 +68,7 @@ def parse_payloads(files: DataFrame) -> DataFrame:
         or_empty(trimmed(payload["provider"])).alias("provider"),
         utc_time(payload["generated_at"]).alias("generated_at"),
         F.coalesce(payload["row_count"].try_cast("int"), F.lit(0)).alias("row_count"),
-        F.coalesce(rows, F.array()).alias("rows"),
+        *([F.coalesce(rows, F.array()).alias("rows")] if with_rows else []),
         F.coalesce(unfolded(payload["validation"]), F.lit("{}")).alias("validation"),
         F.coalesce(check["issue_count"].try_cast("int"), F.lit(0)).alias("issue_count"),
         F.coalesce(from_json(check["issues"], "array<string>"), F.array()).alias("issues"),

@@ -45,7 +45,9 @@ def markdown_rows(responses: DataFrame) -> DataFrame:
         .where("line IS NOT NULL")
         .withColumn("cells", fields(F.col("line"), "|"))
     )
-    picked = lines.selectExpr(*others, "index + 1 AS row_pos", *(f"get(cells, {name}) AS {name}" for name in CELLS))
+    # Nearly every cell is padded with plain spaces. Once those are gone, ``trimmed`` can take its quick way.
+    unpadded = [f"trim(get(cells, {name})) AS {name}" for name in CELLS]
+    picked = lines.selectExpr(*others, "index + 1 AS row_pos", *unpadded)
     return picked.withColumns({name: or_empty(trimmed(name)) for name in CELLS})
 
 
