@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmfold.queries import jobs
 from firmfold.sources.calls import ask_for_profiles
 from firmfold.sources.journal import Recording
 from firmfold.sources.tables import SCHEMAS, read_catalog, read_table, read_tables, table_path
@@ -45,3 +46,9 @@ def test_recorded_replies_are_picked_in_small_splits(spark, tables, monkeypatch)
     with settings(spark, BUSY_CLUSTER), pytest.raises(PickingReached, match="^3$"):
         recording = Recording(*read_tables(spark, tables, "provider_responses", "refill_answers"))
         ask_for_profiles(recording, read_table(spark, tables, "company_list"), read_catalog(spark, tables), "vexlo")
+
+
+def test_reviews_are_picked_in_small_splits(spark, tables, monkeypatch):
+    monkeypatch.setattr("firmfold.operators.review.latest", stop)
+    with settings(spark, BUSY_CLUSTER), pytest.raises(PickingReached, match="^3$"):
+        jobs.consolidate_reviewed(spark, tables)
