@@ -52,3 +52,9 @@ def test_reviews_are_picked_in_small_splits(spark, tables, monkeypatch):
     monkeypatch.setattr("firmfold.operators.review.latest", stop)
     with settings(spark, BUSY_CLUSTER), pytest.raises(PickingReached, match="^3$"):
         jobs.consolidate_reviewed(spark, tables)
+
+
+def test_current_payload_files_are_picked_in_small_splits(spark, tables, monkeypatch):
+    monkeypatch.setattr("firmfold.sources.payloads.latest", stop)
+    with settings(spark, BUSY_CLUSTER), pytest.raises(PickingReached, match="^3$"):
+        jobs.publish_profiles(spark, tables)
