@@ -21,16 +21,20 @@ from firmfold.operators.review import prefer_reviewed
 from firmfold.operators.row_contract import nested_issue_messages
 from firmfold.operators.strict import with_strict_errors
 from firmfold.plans.publish import publish
-from firmfold.runtime import cached, concurrently, staged
+from firmfold.runtime import cached, concurrently, read_in_splits, staged
 from firmfold.sinks.documents import file_rows, validation_block
 from firmfold.sinks.exports import write_json, write_long_csv, write_wide
 from firmfold.sinks.folder import Change, OutputFolder, Outputs
 from firmfold.sources.csv_files import read_long_csv
 from firmfold.sources.payloads import parse_payloads, payload_rows
+from firmfold.sources.tables import LONG_SPLIT_BYTES
 
 FROM_EXPORT = "export"
 ALL_EXPORTS = ("long_json", "long_csv", "wide")
 
+# A profile holds a row for every attribute, so a row group gets few of them.
+PROFILES_PER_ROW_GROUP = 1000
+
 _COMPANY = ("company_id", "company_name", "generated_at")
 _RUN_HEADER = (
     "consolidation_method: string, strict_validation: boolean, row_count_target: bigint, record_count: bigint,"
@@ -66,6 +70,11 @@ def _long_rows(profiles: DataFrame) -> DataFrame:
     return profiles.select(*(name for name in _COMPANY if name in profiles.columns), F.inline("rows"))
 
 
+def stored_profiles(outputs: Outputs) -> DataFrame:
+    """A job's 'profiles' in small splits, since publishing sorts the wide records of all that a task has read."""
+    return read_in_splits(outputs.spark, outputs.path("profiles"), outputs.table("profiles").schema, LONG_SPLIT_BYTES)
+
+
 def profile_rows(outputs: Outputs) -> DataFrame:
     """A job's 'profiles' in long form; a row is ``valid`` if it keeps the row contract."""
     return _long_rows(outputs.table("profiles")).withColumn("valid", F.isnull("fault") & ~F.col("gap"))
@@ -129,7 +138,11 @@ def export_profiles(
             "wide": lambda: write_wide(profiles, catalog, change),
         }
         _write_run_header(change, profiles, catalog, method, strict)
-        concurrently(change.spark, lambda: change.replace("profiles", profiles), *(writers[name] for name in exports))
+        concurrently(
+            change.spark,
+            lambda: change.replace("profiles", profiles, row_group_rows=PROFILES_PER_ROW_GROUP),
+            *(writers[name] for name in exports),
+        )
     report["passed"] = report["row_issues"] == 0 and all(report["export_checks"].values())
 
 
@@ -171,7 +184,7 @@ def consolidate(
     with folder.commit() as change:
         export_profiles(change, chosen, catalog, method, strict, exports)
     if target:
-        publish(folder.table("profiles"), None, catalog, target)
+        publish(stored_profiles(folder), None, catalog, target)
     return folder
 
 
@@ -226,7 +239,7 @@ def consolidate_payloads(
         if method == BY_RULE and reviews is not None and not (change.report["passed"] or change.report["row_issues"]):
             export(BY_REVIEW)
     if target:
-        publish(folder.table("profiles"), files, catalog, target)
+        publish(stored_profiles(folder), files, catalog, target)
     return folder
 
 

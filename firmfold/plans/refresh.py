@@ -10,7 +10,7 @@ from firmfold.functions.literals import constant_rows, sql_array
 from firmfold.operators.golden import companies_of, golden_record
 from firmfold.operators.refill import Answers, repair
 from firmfold.operators.reshape import wide_records, wide_values
-from firmfold.plans.consolidate import ALL_EXPORTS, export_profiles, numbered
+from firmfold.plans.consolidate import ALL_EXPORTS, export_profiles, numbered, stored_profiles
 from firmfold.plans.publish import WIDE_TABLE, publish
 from firmfold.runtime import checkpoint
 from firmfold.sinks.folder import OutputFolder, Outputs
@@ -82,5 +82,5 @@ def refresh_published(
         change.replace("changes", record_changes(stored, fresh))
         counts = dict(change.table("changes").groupBy("action").count().collect())
         change.report["records"] = {action: counts.get(action, 0) for action in ACTIONS}
-    publish(folder.table("profiles"), None, catalog, target)
+    publish(stored_profiles(folder), None, catalog, target)
     return folder

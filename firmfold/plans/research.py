@@ -14,7 +14,7 @@ from firmfold.operators.payloads import calls_due
 from firmfold.operators.refill import Answers, repair
 from firmfold.operators.review import prefer_reviewed
 from firmfold.plans.collect import write_payloads
-from firmfold.plans.consolidate import export_profiles, numbered
+from firmfold.plans.consolidate import export_profiles, numbered, stored_profiles
 from firmfold.plans.publish import publish
 from firmfold.runtime import concurrently
 from firmfold.sinks.folder import Change, OutputFolder, Outputs
@@ -154,5 +154,5 @@ def research(
         concurrently(catalog.spark, store_payloads, store_profiles)
     if target:
         payload_files = read_payload_lines(catalog.spark, folder.path("provider_json"))
-        publish(folder.table("profiles"), payload_files, catalog, target)
+        publish(stored_profiles(folder), payload_files, catalog, target)
     return folder
