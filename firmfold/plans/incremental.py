@@ -20,6 +20,7 @@ from firmfold.operators.reshape import attribute_columns
 from firmfold.plans.publish import WIDE_TABLE, upsert_payloads
 from firmfold.runtime import staged
 from firmfold.sinks.folder import Change, OutputFolder
+from firmfold.sources.tables import LONG_SPLIT_BYTES
 
 BEST_ROWS = "best_rows"
 _BEST_ROWS_SCHEMA = (
@@ -45,10 +46,10 @@ def monthly_batches(rows: DataFrame, time_column: str, arrival: str | None = Non
     """The rows of each calendar month, oldest first; a table without rows is one empty batch.
 
     ``arrival`` names the integer that rises as rows arrive, by default the first column. The rows are
-    laid out by month in one pass, so that no batch has to read another's rows.
+    laid out by month in one pass, so that no batch has to read another's rows, and read back in small splits.
     """
     arrival, month = arrival or rows.columns[0], F.trunc(F.col(time_column).cast("date"), "month")
-    laid_out = staged(rows.withColumn("batch_month", month), partition_by=["batch_month"])
+    laid_out = staged(rows.withColumn("batch_month", month), partition_by=["batch_month"], split_bytes=LONG_SPLIT_BYTES)
     spans = sorted(laid_out.groupBy("batch_month").agg(F.min(arrival), F.max(arrival)).collect())
     for first_day, *span in spans or [(date(1970, 1, 1), 0, -1)]:
         yield Batch(first_day, laid_out.where(F.col("batch_month") == first_day).drop("batch_month"), arrival, *span)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmfold.plans.incremental import monthly_batches
 from firmfold.queries import jobs
 from firmfold.sources.calls import ask_for_profiles
 from firmfold.sources.journal import Recording
@@ -58,3 +59,9 @@ def test_current_payload_files_are_picked_in_small_splits(spark, tables, monkeyp
     monkeypatch.setattr("firmfold.sources.payloads.latest", stop)
     with settings(spark, BUSY_CLUSTER), pytest.raises(PickingReached, match="^3$"):
         jobs.publish_profiles(spark, tables)
+
+
+def test_a_month_of_payload_files_is_read_back_whole_and_in_small_splits(spark, tables):
+    with settings(spark, BUSY_CLUSTER):
+        [batch] = monthly_batches(read_table(spark, tables, "payload_files"), "written_at")
+        assert (batch.rows.rdd.getNumPartitions(), batch.rows.count()) == (3, 2000)
